@@ -74,3 +74,12 @@ def messy_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_bank(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+
+
+@pytest.fixture(params=["generated", "messy", "messy and huge", "empty"])
+def any_bank(request: pytest.FixtureRequest) -> str:
+    """Runs a test once on each kind of bank."""
+    if "huge" in request.param:
+        request.getfixturevalue("as_if_huge")
+    kind = {"generated": "medium"}.get(request.param, request.param.split()[0])
+    return request.getfixturevalue(f"{kind}_bank")

@@ -32,14 +32,13 @@ def segment(used: DataFrame, segments: int, seed: int) -> DataFrame:
     An account's point holds the logarithms of its three counts and of its mean amount.
     """
     used = materialise(used, "usage")
-    if used.isEmpty():
-        return used.withColumn("segment", F.lit(0))
-
     mean_amount = (F.col("total_amount") / sum(map(F.col, _COUNTS))).cast("double")
     points = used.withColumn("point", F.array(*map(F.log1p, (*_COUNTS, mean_amount))))
     features = array_to_vector("point").alias("features")
     # Equal points are merged, so that a crowd of them cannot supply several starting centres.
     weighted = points.groupBy("point").count().select(features, "count")
+    if weighted.limit(2).count() < 2:
+        return used.withColumn("segment", F.lit(0))
     model = KMeans(
         k=segments, seed=seed, weightCol="count", tol=TOLERANCE, maxIter=MAX_ITERATIONS
     ).fit(weighted)

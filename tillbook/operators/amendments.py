@@ -1,42 +1,29 @@
 """Corrections to the amount or type of logged transactions. A null new value keeps the old."""
 
-from decimal import Decimal
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import CHEQUE_DEPOSIT, TXN_TYPES, is_teller
-from tillbook.functions.money import MONEY, signed_amount, total
+from tillbook.functions.codes import is_teller
+from tillbook.functions.money import signed_amount, total
 from tillbook.functions.rules import lacks_cheque_details
+from tillbook.operators import steps
 from tillbook.operators.changes import apply_updates, differs, last_changes
 from tillbook.operators.posting import BALANCES, move_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, lookup
-from tillbook.skew.state import State
 from tillbook.sources.scratch import materialise
 
 AMENDMENT_ORDER = ("amended_at", "amendment_id")
 
-STEP_READS = (
-    "txn_id",
-    "in_log",
-    "txn_type",
-    "amount",
-    "new_txn_type",
-    "new_amount",
-    "lacks_cheque",
-    "by_teller",
-)
-_STEP_RETURNS = f"reason string, amount_before {MONEY}, amount_after {MONEY}, txn_type_after string"
-
 
 def judge_amendments(
     amendments: DataFrame, log: DataFrame, users: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Try each row's amendments in turn, each on the row as the accepted ones left it."""
-    fold = Fold("txn_id", AMENDMENT_ORDER, partial(_amend, policy), STEP_READS, _STEP_RETURNS)
+    step = partial(steps.amend_row, policy)
+    fold = Fold("txn_id", AMENDMENT_ORDER, step, steps.AMENDMENT_READS, steps.AMENDMENT_RETURNS)
     return fold.over(materialise(with_targets(amendments, log, users), "amendments")).select(
         *amendments.columns, "reason", "amount_before", "amount_after", "txn_type_after"
     )
@@ -57,7 +44,8 @@ def with_targets(amendments: DataFrame, log: DataFrame, users: DataFrame) -> Dat
     )
     grades = users.select("user_id", is_teller().alias("by_teller"))
     graded = lookup(targets, grades, "user_id", "left", row_id="txn_id").drop("user_id")
-    return lookup(amendments, graded, "txn_id", "left", row_id="amendment_id")
+    aimed = lookup(amendments, graded, "txn_id", "left", row_id="amendment_id")
+    return aimed.withColumn("defect", F.when(F.isnull("in_log"), "UNKNOWN_TXN")).drop("in_log")
 
 
 def corrected_rows(amendments: DataFrame, log: DataFrame, *extra: str) -> DataFrame:
@@ -113,54 +101,3 @@ def teller_limit_breaches(
     return lookup(beyond, tellers, "user_id", "left_semi", row_id="txn_id").select(
         "txn_id", "account_id", "user_id", "old_amount", "new_amount", "amendment_count"
     )
-
-
-class Form(NamedTuple):
-    """The two fields of a logged row that can be amended."""
-
-    txn_type: str | None
-    amount: Decimal | None
-
-
-def forms(state: State, amendment) -> tuple[Form, Form]:
-    """The amended row as it stands, and as it would become."""
-    old = Form(
-        state.read("txn_type", amendment.txn_id, amendment.txn_type),
-        state.read("amount", amendment.txn_id, amendment.amount),
-    )
-    return old, Form(
-        old.txn_type if amendment.new_txn_type is None else amendment.new_txn_type,
-        old.amount if amendment.new_amount is None else amendment.new_amount,
-    )
-
-
-def refusal(policy: Policy, amendment, old: Form, new: Form) -> str | None:
-    """Why the row may not change from ``old`` to ``new``, if it may not."""
-    if new.txn_type is not None and new.txn_type not in TXN_TYPES:
-        return "BAD_TYPE"
-    if new.amount is not None and new.amount < 0:
-        return "NEGATIVE_AMOUNT"
-    if new.txn_type == CHEQUE_DEPOSIT and amendment.lacks_cheque:
-        return "CHEQUE_DETAILS"
-    if amendment.by_teller and old.amount is not None:
-        if abs(new.amount - old.amount) > policy.teller_tolerance * old.amount:
-            return "TELLER_LIMIT"
-    return None
-
-
-def accept(state: State, amendment, new: Form) -> None:
-    """Make ``new`` the form that the row's later amendments start from."""
-    if amendment.new_txn_type is not None:
-        state.put("txn_type", new.txn_type, amendment.txn_id)
-    if amendment.new_amount is not None:
-        state.put("amount", new.amount, amendment.txn_id)
-
-
-def _amend(policy: Policy, state: State, amendment) -> tuple:
-    if not amendment.in_log:
-        return "UNKNOWN_TXN", None, None, None
-    old, new = forms(state, amendment)
-    if reason := refusal(policy, amendment, old, new):
-        return reason, old.amount, old.amount, old.txn_type
-    accept(state, amendment, new)
-    return None, old.amount, new.amount, new.txn_type

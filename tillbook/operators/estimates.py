@@ -1,9 +1,12 @@
 """Branch figures from sketches: one scan of the log, and a shuffle that does not grow with it."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import TXN_TYPES, is_type
+from tillbook.functions.money import MONEY
 from tillbook.functions.periods import month_of
 from tillbook.functions.rules import is_high_value
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -15,6 +18,9 @@ HLL_PRECISION = 14
 RANK_ACCURACY = 4000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Below this, an amount has at most 15 digits and comes back unchanged from a double.
+EXACT_AS_DOUBLE = Decimal(10**11)
+
 
 def active_accounts(log: DataFrame) -> DataFrame:
     """Distinct accounts per branch and month; a null month stands for all months together."""
@@ -37,15 +43,31 @@ def active_accounts(log: DataFrame) -> DataFrame:
 
 def amount_percentiles(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The median and upper percentiles of amounts per branch and type, beside exact counts."""
-    found = F.percentile_approx("amount", list(PERCENTILES.values()), RANK_ACCURACY)
-    return (
+    group = ["branch_id", "txn_type"]
+    txns = (
         log.where(is_type(*TXN_TYPES))
         .dropna(subset=["branch_id", "amount"])
-        .groupBy("branch_id", "txn_type")
+        .withColumn("size", F.col("amount").cast("double"))
+    )
+    sketched = txns.groupBy(*group).agg(
+        F.count("*").alias("txn_count"),
+        F.count_if(is_high_value(policy)).alias("high_value_count"),
+        F.percentile_approx("size", list(PERCENTILES.values()), RANK_ACCURACY).alias("sizes"),
+    )
+    # The sketch holds doubles. An amount too long for one is looked up again, in a scan that
+    # Parquet's statistics make all but free.
+    too_long = (F.col("amount") >= EXACT_AS_DOUBLE) | (F.col("amount") <= -EXACT_AS_DOUBLE)
+    originals = txns.where(too_long).groupBy(*group, "size").agg(F.min("amount").alias("original"))
+    amount = F.coalesce("original", F.col("size").try_cast(MONEY))
+    return (
+        sketched.select("*", F.posexplode("sizes").alias("index", "size"))
+        .join(originals, [*group, "size"], "left")
+        .groupBy(*group, "txn_count", "high_value_count")
         .agg(
-            F.count("*").alias("txn_count"),
-            F.count_if(is_high_value(policy)).alias("high_value_count"),
-            *(found[index].alias(name) for index, name in enumerate(PERCENTILES)),
+            *(
+                F.max(F.when(F.col("index") == index, amount)).alias(name)
+                for index, name in enumerate(PERCENTILES)
+            )
         )
     )
 

@@ -7,14 +7,13 @@ state: its status and balances, and its tallies per day and month.
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from decimal import ROUND_HALF_UP, Decimal
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, OPEN, is_type
-from tillbook.functions.money import WIDE_MONEY, or_zero, signed_amount, total, wide
+from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, is_type
+from tillbook.functions.money import or_zero, signed_amount, total, wide
 from tillbook.functions.periods import Period, day_of, during, month_number
 from tillbook.functions.rules import (
     Rule,
@@ -23,22 +22,15 @@ from tillbook.functions.rules import (
     missing_field,
     transaction_rules,
 )
+from tillbook.operators import steps
 from tillbook.operators.posting import BALANCES, move_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold
-from tillbook.skew.state import NAME, NUMBER, PART, TEXT, State, state_rows, state_value
+from tillbook.skew.state import NAME, NUMBER, PART, TEXT, state_rows, state_value
 
 TIME_ORDER = ("txn_ts", "entry_id")
 STATE_KEY = ("account_id", NAME, PART)
 
-STEP_READS = ("defect", "txn_type", "amount", "day", "month")
-STEP_RETURNS = ", ".join(
-    ["reason string", *(f"{n} {WIDE_MONEY}" for n in ("activity_fee", "withdrawal_fee", *BALANCES))]
-)
-
-NO_FEE = Decimal(0)
-CENT = Decimal("0.01")
-
 
 def post_entries(
     entries: DataFrame,
@@ -54,7 +46,8 @@ def post_entries(
     """
     rules = [missing_field(), *transaction_rules(F.col("submitted_at"), policy), *extra_rules]
     screened = with_periods(entries).withColumn("defect", first_broken(rules))
-    fold = Fold("account_id", order, partial(post_entry, policy), STEP_READS, STEP_RETURNS)
+    step = partial(steps.post_entry, policy)
+    fold = Fold("account_id", order, step, steps.ENTRY_READS, steps.POSTING_RETURNS)
     return (
         fold.over(screened, needed_by(state, screened))
         .drop("defect", "day", "month")
@@ -145,7 +138,7 @@ def needed_by(state: DataFrame, rows: DataFrame) -> DataFrame:
     return state.join(needed, ["account_id", PART], "left_semi")
 
 
-def _tallies() -> list:
+def _tallies() -> list[Column]:
     day, month = F.col("day"), F.col("month")
     deposit, withdrawal = is_type(CASH_DEPOSIT), is_type(CASH_WITHDRAWAL)
     return [
@@ -154,77 +147,3 @@ def _tallies() -> list:
         state_value("withdrawals", number=F.when(withdrawal, 1), part=day),
         state_value("withdrawn", number=F.when(withdrawal, F.col("amount")), part=day),
     ]
-
-
-def post_entry(policy: Policy, state: State, entry) -> tuple:
-    """The step of the fold: judge one entry and, if it passes, post it and charge for it."""
-    reason = entry.defect or _refusal(policy, state, entry)
-    if reason:
-        return outcome(state, reason)
-
-    chargeable = state.add("txns", 1, entry.month) > policy.free_txns_per_month
-    activity_fee = policy.activity_fee if chargeable else NO_FEE
-    change, withdrawal_fee = entry.amount, NO_FEE
-    if entry.txn_type == CASH_WITHDRAWAL:
-        before = state.tally("withdrawn", entry.day)
-        withdrawal_fee = _cash_fee(policy, before + entry.amount) - _cash_fee(policy, before)
-        change = -entry.amount
-    use_allowance(state, entry, entry.txn_type, entry.amount)
-    for balance in BALANCES:
-        state.add(balance, change - activity_fee - withdrawal_fee)
-    return outcome(state, None, activity_fee, withdrawal_fee)
-
-
-def outcome(
-    state: State, reason: str | None, activity_fee: Decimal = NO_FEE, cash_fee: Decimal = NO_FEE
-) -> tuple:
-    """A step's result, in the order of ``STEP_RETURNS``."""
-    cleared, uncleared = state.read("cleared_balance"), state.read("uncleared_balance")
-    return reason, activity_fee, cash_fee, cleared, uncleared
-
-
-def count_refusal(policy: Policy, state: State, when, txn_type: str | None) -> str | None:
-    """Why one more transaction of this type on ``when``'s day and month is too many, if it is."""
-    if txn_type == CASH_WITHDRAWAL:
-        if state.tally("withdrawals", when.day) >= policy.withdrawals_per_day:
-            return "DAILY_WITHDRAWAL_COUNT"
-    elif txn_type == CASH_DEPOSIT:
-        if state.tally("deposits", when.month) >= policy.deposits_per_month:
-            return "MONTHLY_DEPOSIT_COUNT"
-    return None
-
-
-def funds_refusal(policy: Policy, state: State, debit: Decimal) -> str | None:
-    """Why the account cannot part with this much, if it cannot."""
-    cleared = state.read("cleared_balance")
-    if cleared is None or cleared < debit:
-        return "INSUFFICIENT_FUNDS"
-    return "BELOW_MINIMUM" if cleared - debit < policy.withdrawal_floor else None
-
-
-def use_allowance(
-    state: State, when, txn_type: str | None, amount: Decimal | None, times: int = 1
-) -> None:
-    """Count a cash transaction on ``when``'s day or month; ``times=-1`` takes it back."""
-    if txn_type == CASH_WITHDRAWAL:
-        state.add("withdrawals", times, when.day)
-        state.add("withdrawn", times * (amount or 0), when.day)
-    elif txn_type == CASH_DEPOSIT:
-        state.add("deposits", times, when.month)
-
-
-def _refusal(policy: Policy, state: State, entry) -> str | None:
-    if state.read("status") != OPEN:
-        return "ACCOUNT_NOT_OPEN"
-    reason = count_refusal(policy, state, entry, entry.txn_type)
-    if reason is None and entry.txn_type == CASH_WITHDRAWAL:
-        return funds_refusal(policy, state, entry.amount)
-    return reason
-
-
-def _cash_fee(policy: Policy, withdrawn: Decimal | int) -> Decimal:
-    """``fees.withdrawal_fee`` for a single value."""
-    chargeable = Decimal(withdrawn).quantize(CENT, ROUND_HALF_UP) - policy.free_cash_per_day
-    if chargeable <= 0:
-        return NO_FEE
-    return (chargeable * policy.withdrawal_fee_rate).quantize(CENT, ROUND_HALF_UP)

@@ -5,37 +5,25 @@ and allowances that later entries find, and a closure is judged by the balances
 """
 
 from collections.abc import Mapping
-from decimal import Decimal
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, CHEQUE_DEPOSIT, CLOSED, OPEN
 from tillbook.functions.money import wide
 from tillbook.functions.rules import Rule, first_broken, missing_field, transaction_rules
-from tillbook.operators import accounts as account_rules
-from tillbook.operators import amendments as amendment_rules
-from tillbook.operators import ledger
+from tillbook.operators import ledger, steps
+from tillbook.operators.accounts import judge_openings, with_master_defect
+from tillbook.operators.amendments import with_targets
 from tillbook.operators.posting import BALANCES
+from tillbook.operators.steps import AMENDMENT, KINDS, OPENING, TRANSACTION, UPDATE
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, lookup
-from tillbook.skew.state import State, state_rows, state_value
+from tillbook.skew.state import state_rows, state_value
 from tillbook.sources.scratch import materialise
 
-# The kinds of write, in the order in which those of the same instant are applied.
-OPENING, TRANSACTION, AMENDMENT, UPDATE = KINDS = ("opening", "transaction", "amendment", "update")
-
 WRITE_ORDER = ("written_at", "precedence", "write_id")
 
-_ACCOUNT_STATE = ("status", "product_id", *BALANCES)
-_STEP_READS = tuple(
-    dict.fromkeys(
-        ("kind", *ledger.STEP_READS, *amendment_rules.STEP_READS)
-        + tuple(f"new_{name}" for name in _ACCOUNT_STATE)
-    )
-)
-
 
 def judge_writes(
     entries: DataFrame,
@@ -61,7 +49,8 @@ def judge_writes(
     state = ledger.opening_state(accounts, log, writes).unionByName(
         state_rows(accounts, "account_id", particulars)
     )
-    fold = Fold("account_id", WRITE_ORDER, partial(_apply, policy), _STEP_READS, ledger.STEP_RETURNS)
+    step = partial(steps.apply_write, policy)
+    fold = Fold("account_id", WRITE_ORDER, step, steps.WRITE_READS, steps.POSTING_RETURNS)
     return fold.over(writes, ledger.needed_by(state, writes)).select(
         "kind",
         "write_id",
@@ -119,9 +108,8 @@ def _transactions(entries: DataFrame, tables: Mapping[str, DataFrame], policy: P
 
 
 def _amendments(amendments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    aimed = amendment_rules.with_targets(amendments, tables["txn_log"], tables["bank_users"])
-    defect = F.when(F.isnull("in_log"), "UNKNOWN_TXN").alias("defect")
-    fields = ("txn_ts", *amendment_rules.STEP_READS, defect)
+    aimed = with_targets(amendments, tables["txn_log"], tables["bank_users"])
+    fields = ("txn_ts", *steps.AMENDMENT_READS)
     return _as_writes(aimed, AMENDMENT, "amendment_id", "amended_at", *fields)
 
 
@@ -129,79 +117,10 @@ def _account_changes(
     changes: DataFrame, tables: Mapping[str, DataFrame], policy: Policy
 ) -> list[DataFrame]:
     masters = (tables["branches"], tables["products"])
-    openings = account_rules.judge_openings(changes, tables["accounts"], *masters, policy)
-    updates = account_rules.with_master_defect(changes.where(~F.col("is_opening")), *masters)
-    fields = [F.col(name).alias(f"new_{name}") for name in _ACCOUNT_STATE]
+    openings = judge_openings(changes, tables["accounts"], *masters, policy)
+    updates = with_master_defect(changes.where(~F.col("is_opening")), *masters)
+    fields = [F.col(name).alias(f"new_{name}") for name in steps.ACCOUNT_STATE]
     return [
         _as_writes(rows, kind, "change_id", "changed_at", *fields, F.col(defect).alias("defect"))
         for rows, kind, defect in ((openings, OPENING, "reason"), (updates, UPDATE, "master_defect"))
     ]
-
-
-def _apply(policy: Policy, state: State, write) -> tuple:
-    if write.kind == TRANSACTION:
-        return ledger.post_entry(policy, state, write)
-    attempt = _amend if write.kind == AMENDMENT else _change_account
-    return ledger.outcome(state, write.defect or attempt(policy, state, write))
-
-
-def _amend(policy: Policy, state: State, write) -> str | None:
-    """Reverse the row's old form and post the new one. Fees are not revised."""
-    if state.read("status") != OPEN:
-        return "ACCOUNT_NOT_OPEN"
-    old, new = amendment_rules.forms(state, write)
-    change = _effect(new) - _effect(old)
-    reason = amendment_rules.refusal(policy, write, old, new)
-    is_dated = write.day is not None
-    if reason is None and is_dated and new.txn_type != old.txn_type:
-        reason = ledger.count_refusal(policy, state, write, new.txn_type)
-    if reason is None and change < 0:
-        reason = ledger.funds_refusal(policy, state, -change)
-    if reason:
-        return reason
-
-    amendment_rules.accept(state, write, new)
-    if is_dated:
-        ledger.use_allowance(state, write, *old, times=-1)
-        ledger.use_allowance(state, write, *new)
-    for balance in BALANCES:
-        state.add(balance, change)
-    return None
-
-
-def _effect(form: amendment_rules.Form) -> Decimal | int:
-    sign = {CASH_DEPOSIT: 1, CHEQUE_DEPOSIT: 1, CASH_WITHDRAWAL: -1}.get(form.txn_type, 0)
-    return sign * (form.amount or 0)
-
-
-def _change_account(policy: Policy, state: State, write) -> str | None:
-    asked = {name: getattr(write, f"new_{name}") for name in _ACCOUNT_STATE}
-    given = {name: value for name, value in asked.items() if value is not None}
-    if write.kind == OPENING:
-        state.put("exists", 1)
-    elif reason := _update_refusal(policy, state, given):
-        return reason
-    for name, value in given.items():
-        state.put(name, value)
-    return None
-
-
-def _update_refusal(policy: Policy, state: State, given: dict) -> str | None:
-    """An update answers only for the rules on the fields that it sets."""
-    if not state.read("exists"):
-        return "UNKNOWN_ACCOUNT"
-    held = [state.read(name) for name in BALANCES]
-    cleared, uncleared = (given.get(name, value) for name, value in zip(BALANCES, held))
-    if given.get("status") == CLOSED and (_in_transit(*held) or _in_transit(cleared, uncleared)):
-        return "CHEQUES_IN_TRANSIT"
-    if given.keys() & BALANCES and _in_transit(cleared, uncleared) < 0:
-        return "BALANCE_ORDER"
-    if given.keys() & {"cleared_balance", "product_id"} and cleared is not None:
-        product_id = given.get("product_id", state.read("product_id"))
-        if cleared < policy.product_minimums.get(product_id, cleared):
-            return "BELOW_MINIMUM"
-    return None
-
-
-def _in_transit(cleared: Decimal | None, uncleared: Decimal | None) -> Decimal | int:
-    return 0 if cleared is None or uncleared is None else uncleared - cleared

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.rules import is_high_value
 from tillbook.operators import accounts, amendments, posting, timeline
 from tillbook.operators.changes import apply_updates, generate_ids
+from tillbook.operators.steps import AMENDMENT, OPENING, TRANSACTION, UPDATE
 from tillbook.plans.feed import pending_entries
 from tillbook.plans.masters import apply_deletes
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -66,15 +67,13 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
             judged, F.isnull("reason"), "accepted_writes", "refused_writes", append=True
         ).read()
 
-        changes = timeline.accepted(
-            changes, "change_id", decisions, timeline.OPENING, timeline.UPDATE
-        )
+        changes = timeline.accepted(changes, "change_id", decisions, OPENING, UPDATE)
         master = accounts.upsert_accounts(tables["accounts"], changes)
         balances = timeline.closing_balances(decisions)
         release.replace("accounts", apply_updates(master, balances, "account_id"))
 
-        entries = timeline.accepted(entries, "entry_id", decisions, timeline.TRANSACTION)
-        corrections = timeline.accepted(corrections, "amendment_id", decisions, timeline.AMENDMENT)
+        entries = timeline.accepted(entries, "entry_id", decisions, TRANSACTION)
+        corrections = timeline.accepted(corrections, "amendment_id", decisions, AMENDMENT)
         old_log = tables["txn_log"].select("txn_id", *TXN_FIELDS)
         added = posting.number_entries(materialise(entries, "accepted"), old_log).drop("entry_id")
         merged = amendments.amended_log(old_log, corrections).unionByName(added)
