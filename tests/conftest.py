@@ -59,6 +59,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Makes small tables take the paths of large ones: no broadcasts, thin slices, many batches."""
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         MIN_SLICE_ROWS: "4",
     }

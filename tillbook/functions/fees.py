@@ -1,13 +1,22 @@
 """The two penalties: for many transactions in a month, and for much cash in a day."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import to_cents, wide
 from tillbook.policy import Policy
 
+FEES = ("activity_fee", "withdrawal_fee")
+
+
+def both_fees() -> Column:
+    """The sum of a row's two fee columns."""
+    return wide(F.col("activity_fee") + F.col("withdrawal_fee"))
+
 
-def excess(value: Column, allowance: object) -> Column:
+def excess(value: Column, allowance: Column | Decimal | int) -> Column:
     """How far a count or an amount goes beyond an allowance; 0 if it does not."""
     return F.greatest(value - allowance, F.lit(0))
 

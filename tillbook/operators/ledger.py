@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, is_type
+from tillbook.functions.fees import both_fees
 from tillbook.functions.money import or_zero, signed_amount, total, wide
 from tillbook.functions.periods import Period, day_of, during, month_number
 from tillbook.functions.rules import (
@@ -58,12 +59,11 @@ def post_entries(
 def account_totals(decisions: DataFrame) -> DataFrame:
     """Per account: its accepted and rejected entries, its fees, and the ``change`` in balance."""
     accepted = F.isnull("reason")
-    fees = F.col("activity_fee") + F.col("withdrawal_fee")
     return decisions.groupBy("account_id").agg(
         F.count_if(accepted).alias("accepted_count"),
         F.count("reason").alias("rejected_count"),
-        total(fees).alias("fees"),
-        total(F.when(accepted, signed_amount() - fees)).alias("change"),
+        total(both_fees()).alias("fees"),
+        total(F.when(accepted, signed_amount() - both_fees())).alias("change"),
     )
 
 
@@ -103,7 +103,7 @@ def tally_state(txns: DataFrame) -> DataFrame:
 
 def state_changes(decisions: DataFrame) -> DataFrame:
     """What each decision added to the tallies and balances, for ``sum_state``."""
-    change = wide(signed_amount() - F.col("activity_fee") - F.col("withdrawal_fee"))
+    change = wide(signed_amount() - both_fees())
     values = [*_tallies(), *(state_value(name, number=change) for name in BALANCES)]
     accepted = with_periods(decisions.where(F.isnull("reason")))
     return state_rows(accepted, "account_id", values)

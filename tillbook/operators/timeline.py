@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import wide
+from tillbook.functions.fees import FEES
 from tillbook.functions.rules import Rule, first_broken, missing_field, transaction_rules
 from tillbook.operators import ledger, steps
 from tillbook.operators.accounts import judge_openings, with_master_defect
@@ -32,7 +32,7 @@ def judge_writes(
     tables: Mapping[str, DataFrame],
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """One row per write: the ``reason`` for its refusal or null, its fee and the balances after."""
+    """One row per write: the ``reason`` for its refusal or null, its fees and the new balances."""
     accounts, log = tables["accounts"], tables["txn_log"]
     by_kind = [
         _transactions(entries, tables, policy),
@@ -56,8 +56,9 @@ def judge_writes(
         "write_id",
         "written_at",
         "account_id",
+        "txn_ts",
         "reason",
-        wide(F.col("activity_fee") + F.col("withdrawal_fee")).alias("fee"),
+        *FEES,
         *BALANCES,
     )
 

@@ -141,7 +141,7 @@ def append_feed_to_log(
         entries = materialise(pending_entries(books, LOGGED), "entries")
         release.append(LOGGED, entries.select("entry_id"))
         numbered = posting.number_entries(entries, books.read("txn_log"))
-        appended = release.append("appended_entries", numbered)
+        appended = release.append("appended_entries", numbered, laid_out_as="txn_log")
         release.share("txn_log", appended)
     return appended.read()
 

@@ -3,8 +3,8 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tillbook.functions.fees import both_fees
 from tillbook.functions.periods import Period
 from tillbook.operators import fees, posting
 from tillbook.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
@@ -37,15 +37,16 @@ def month_end_fee_run(
 ) -> DataFrame:
     """Debit both penalties of a calendar month, named by any of its days, from both balances.
 
-    The charges are kept as ``fees/<month>``. A month that has that table is not charged again.
+    Fees that the rule chain took at posting are not taken again. The charges are kept as
+    ``fees/<month>``, and a month that has that table is left alone.
     """
     books = Books.for_job(spark, input_dir, output_dir)
     table = f"fees/{month:%Y-%m}"
     if not books.has(table):
         with books.release("month_end_fee_run") as release:
-            accounts = books.stored("accounts")
-            due = fees.charge_month(accounts, books.read("txn_log"), Period.month(month), policy)
+            accounts, log = books.stored("accounts"), books.read("txn_log")
+            taken = map(books.stored, filter(books.has, ("accepted_entries", "accepted_writes")))
+            due = fees.charge_month(accounts, log, Period.month(month), policy, taken)
             charged = release.replace(table, due).read()
-            debit = -(F.col("activity_fee") + F.col("withdrawal_fee"))
-            release.replace("accounts", posting.posted_master(accounts, charged, debit))
+            release.replace("accounts", posting.posted_master(accounts, charged, -both_fees()))
     return books.stored(table)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.fees import both_fees
 from tillbook.functions.rules import is_high_value
 from tillbook.operators import accounts, amendments, posting, timeline
 from tillbook.operators.changes import apply_updates, generate_ids
@@ -47,7 +48,7 @@ def replay_all_writes(
         "account_id",
         F.isnull("reason").alias("accepted"),
         "reason",
-        "fee",
+        both_fees().alias("fee"),
         *posting.BALANCES,
     )
 

@@ -64,9 +64,13 @@ class Books:
         if self._source:
             return self._source.table(name)
         if name in schemas.TABLES:
-            return Table(schemas.ddl(name), (Part(f"{self.folder}/{name}.parquet"),))
+            return Table(schemas.ddl(name), (Part(self.delivered_path(name)),))
         return None
 
+    def delivered_path(self, name: str) -> str:
+        """The file or folder to which the bank delivers a table."""
+        return self._source.delivered_path(name) if self._source else f"{self.folder}/{name}.parquet"
+
     def has(self, name: str) -> bool:
         return self.table(name) is not None
 

@@ -61,9 +61,9 @@ class Release:
         self.tables[name] = output.table
         return output
 
-    def append(self, name: str, rows: DataFrame) -> Output:
-        """Add ``rows`` to a table, without rewriting what it holds."""
-        output = self._write(name, rows, self._is_by_month(name))
+    def append(self, name: str, rows: DataFrame, laid_out_as: str | None = None) -> Output:
+        """Add ``rows`` to a table without rewriting it, in its layout or that of another table."""
+        output = self._write(name, rows, self._is_by_month(laid_out_as or name))
         self.tables[name] = replace(output.table, parts=self._parts(name) + output.table.parts)
         return output
 

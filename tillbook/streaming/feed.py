@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
-from tillbook.functions.money import wide
+from tillbook.functions.fees import both_fees
 from tillbook.functions.rules import Rule
 from tillbook.operators import fees, ledger, posting, validation
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -42,7 +42,7 @@ def stream_validate_and_route(
         screened = validation.screen_entries(entries, books.read("accounts"), policy, extra_rules)
         _route(release, "screened", screened)
 
-    entries = _once_each(read_stream(books, input_dir, "txn_feed", pace))
+    entries = _once_each(read_stream(books, "txn_feed", pace))
     run_stream(books, "stream_validate_and_route", entries, publish, pace)
     return _routed(books, "screened").select(
         "entry_id", "account_id", "txn_ts", "amount", "destination", "reason", "high_value"
@@ -78,13 +78,13 @@ def stream_ledger(
         updated = ledger.sum_state(so_far.unionByName(changes))
         release.upsert(LEDGER_STATE, updated, ledger.STATE_KEY)
 
-    entries = _once_each(read_stream(books, input_dir, "txn_feed", pace))
+    entries = _once_each(read_stream(books, "txn_feed", pace))
     run_stream(books, "stream_ledger", entries, publish, pace)
     return _routed(books, "ledger").select(
         "entry_id",
         "account_id",
         F.isnull("reason").alias("accepted"),
-        wide(F.col("activity_fee") + F.col("withdrawal_fee")).alias("fee"),
+        both_fees().alias("fee"),
         *posting.BALANCES,
     )
 
@@ -103,7 +103,7 @@ def stream_daily_withdrawals(
     def publish(release: Release, days: DataFrame) -> None:
         release.upsert("daily_withdrawals", days, ["account_id", "txn_date"])
 
-    withdrawals = read_stream(books, input_dir, "txn_feed", pace).where(is_type(CASH_WITHDRAWAL))
+    withdrawals = read_stream(books, "txn_feed", pace).where(is_type(CASH_WITHDRAWAL))
     days = fees.daily_withdrawals(_once_each(withdrawals, "txn_type", "amount"), policy)
     run_stream(books, "stream_daily_withdrawals", days, publish, pace, "update")
     return books.stored("daily_withdrawals")
@@ -128,7 +128,7 @@ def stream_monthly_limits(
         limits = fees.continue_months(books.stored("monthly_limits_base"), months, policy)
         release.upsert("monthly_limits", limits, ["account_id", "month_start"])
 
-    entries = _once_each(read_stream(books, input_dir, "txn_feed", pace), "txn_type")
+    entries = _once_each(read_stream(books, "txn_feed", pace), "txn_type")
     run_stream(books, "stream_monthly_limits", fees.monthly_counts(entries), publish, pace, "update")
     return books.stored("monthly_limits")
 

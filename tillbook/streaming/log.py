@@ -18,6 +18,6 @@ def stream_account_activity(
         named = views.with_holder(totals, books.read("accounts"))
         release.upsert("account_activity", named, ["account_id"])
 
-    totals = views.activity_totals(read_stream(books, input_dir, "txn_log", pace))
+    totals = views.activity_totals(read_stream(books, "txn_log", pace))
     run_stream(books, "stream_account_activity", totals, publish, pace, "update")
     return books.stored("account_activity")

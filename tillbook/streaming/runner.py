@@ -1,6 +1,5 @@
 """Reading a table as a stream, and publishing each delivery exactly once."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,13 +22,12 @@ class Pace:
     every: str | None = None
 
 
-def read_stream(books: Books, input_dir: str, table: str, pace: Pace) -> DataFrame:
+def read_stream(books: Books, table: str, pace: Pace) -> DataFrame:
     """The delivered file or folder of a table as a stream, with its codes normalised."""
-    files = Files(books.spark, str(input_dir))
-    path = files.qualified(f"{input_dir}/{table}.parquet")
-    if not files.is_folder(path):
+    path = books.delivered_path(table)
+    if not Files(books.spark, path).is_folder(path):
         # The source takes a folder or a pattern, so a lone file is named by a pattern that fits it.
-        path = re.sub(r"t$", "[t]", path)
+        path = path.removesuffix("t") + "[t]"
     reader = books.spark.readStream.schema(schemas.ddl(table))
     if pace.files_per_delivery:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_delivery)
