@@ -9,7 +9,7 @@ from tests.bank import write_bank
 from tests.checks import settings
 from tests.messy_bank import messy_tables
 from tillbook import build_session
-from tillbook.skew.slices import MIN_SLICE_ROWS
+from tillbook.skew.slices import TASK_ROWS
 from tillbook.sources.schemas import TABLES
 
 
@@ -61,7 +61,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        MIN_SLICE_ROWS: "4",
+        TASK_ROWS: "8",
     }
     with settings(spark, scaled_down):
         yield

@@ -77,9 +77,9 @@ def score_entries(
         known.withColumn("bank", bank)
         .select(
             *("entry_id", "account_id", "txn_ts", "branch_id", "txn_type", "amount"),
-            *(F.round(or_zero(value), 4).alias(name) for name, value in zip(names, surprises)),
+            *(_tidy(or_zero(value)).alias(name) for name, value in zip(names, surprises)),
         )
-        .withColumn("score", F.round(sum(map(F.col, names)), 4))
+        .withColumn("score", _tidy(sum(map(F.col, names))))
         .withColumn("main_signal", F.element_at(F.lit(list(SIGNALS)), strongest))
     )
     ordered = materialise(scored, "scores").withColumn("calm", -F.col("score"))
@@ -135,6 +135,11 @@ def _daily_pace() -> Column:
     return F.col("dated_txns") / (F.date_diff("last_day", "first_day") + SPAN_PADDING_DAYS)
 
 
+def _tidy(value: Column) -> Column:
+    """Four decimals, so that the order in which sums were added up doesn't decide a rank."""
+    return F.rint(value * 10000) / 10000
+
+
 def _blend(own_sum: Column, own_count: Column, prior_mean: Column) -> Column:
     return (own_sum + PRIOR_WEIGHT * prior_mean) / (own_count + PRIOR_WEIGHT)
 

@@ -28,6 +28,8 @@ from tillbook.skew import lookup, running_totals
 from tillbook.skew.slices import task_rows
 from tillbook.sources.scratch import materialise
 
+_LEG = ("batch_id", "account_id", "change", "slack")
+
 
 def replay_batches(
     entries: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT_POLICY
@@ -38,13 +40,13 @@ def replay_batches(
     a known type and an amount of at least 0, and a withdrawal must leave the policy's floor.
     """
     steps = materialise(_steps(entries, accounts, policy), "batch-steps")
-    verdicts = _decide(materialise(_legs(steps), "batch-legs"))
+    verdicts = _decide(steps)
 
     # With the verdicts known, the balance that every entry met is a plain running total.
     committed = verdicts.where("committed")
     judged = lookup(steps, committed, "batch_id", "left", row_id="entry_id")
     kept = {"earlier": _if(F.col("committed"), F.col("change"))}
-    met = running_totals(judged, ["account_id"], ["batch_id", "entry_id"], kept)
+    met = running_totals(judged, ["account_id"], ["batch_id", "entry_id"], kept, like=steps)
     fails = F.isnull("committed") & (~F.col("sound") | (F.col("slack") + F.col("earlier") < 0))
     return met.groupBy("batch_id").agg(
         F.count("*").alias("entry_count"),
@@ -80,50 +82,55 @@ def _steps(entries: DataFrame, accounts: DataFrame, policy: Policy) -> DataFrame
     )
 
 
-def _legs(steps: DataFrame) -> DataFrame:
-    """The legs of the batches that can only fail for funds, each with its tightest slack."""
-    doomed = steps.where(~F.col("sound")).select("batch_id").distinct()
-    return (
-        lookup(steps, doomed, "batch_id", "left_anti", row_id="entry_id")
-        .groupBy("batch_id", "account_id")
-        .agg(total("change").alias("change"), F.min("slack").alias("slack"))
+def _decide(steps: DataFrame) -> DataFrame:
+    """``batch_id`` and ``committed`` for every batch that can only fail for funds."""
+    legs = steps.groupBy("batch_id", "account_id").agg(
+        total("change").alias("change"), F.min("slack").alias("slack")
     )
-
-
-def _decide(legs: DataFrame) -> DataFrame:
-    """``batch_id`` and ``committed`` for every batch that has legs."""
+    doomed = steps.where(~F.col("sound")).select("batch_id", F.lit(False).alias("committed"))
+    legs = _still_open(materialise(legs, "batch-legs"), doomed.distinct())
     verdicts = []
     while True:
         # The first undecided batch has equal bounds, so every pass decides something.
         verdicts.append(materialise(_verdicts_by_bounds(legs), "batch-verdicts"))
-        legs = materialise(_undecided(legs, verdicts[-1]), "batch-legs")
+        legs = _still_open(legs, verdicts[-1])
         if legs.count() <= task_rows(legs.sparkSession):
             break
     # The rest has just been counted, and is quicker to try in order than to narrow further.
-    in_order = legs.repartition(1).sortWithinPartitions("batch_id")
+    in_order = legs.select(*_LEG).repartition(1).sortWithinPartitions("batch_id")
     rest = in_order.mapInArrow(_verdicts_in_order, "batch_id bigint, committed boolean")
     return reduce(DataFrame.unionByName, verdicts, materialise(rest, "batch-verdicts"))
 
 
-def _verdicts_by_bounds(legs: DataFrame) -> DataFrame:
-    debit, credit = F.least("change", F.lit(0)), F.greatest("change", F.lit(0))
-    bounded = running_totals(legs, ["account_id"], ["batch_id"], {"worst": debit, "best": credit})
-    may_fail = F.col("slack") + F.col("worst") - debit < 0
-    must_fail = F.col("slack") + F.col("best") - credit < 0
-    verdict = F.when(F.count_if(must_fail) > 0, False).when(F.count_if(may_fail) == 0, True)
-    return bounded.groupBy("batch_id").agg(verdict.alias("committed")).dropna()
-
+def _still_open(legs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The legs without a verdict, with whether their bounds say they ``may_fail`` or ``must_fail``.
 
-def _undecided(legs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The legs still open, with the effect of the newly committed ones moved into their slack."""
+    What the newly committed legs did to an account moves into the slack of those after them.
+    """
+    is_open = F.isnull("committed")
+    debit, credit = F.least("change", F.lit(0)), F.greatest("change", F.lit(0))
+    totals = {
+        "kept": _if(F.col("committed"), F.col("change")),
+        "worst": _if(is_open, debit),
+        "best": _if(is_open, credit),
+    }
     judged = lookup(legs, verdicts, "batch_id", "left", row_id="account_id")
-    kept = {"earlier": _if(F.col("committed"), F.col("change"))}
-    return (
-        running_totals(judged, ["account_id"], ["batch_id"], kept)
-        .where(F.isnull("committed"))
-        .withColumn("slack", wide(F.col("slack") + F.col("earlier")))
-        .select(*legs.columns)
+    bounded = (
+        running_totals(judged, ["account_id"], ["batch_id"], totals, like=legs)
+        .where(is_open)
+        .withColumn("slack", wide(F.col("slack") + F.col("kept")))
+        .select(
+            *_LEG,
+            (F.col("slack") + F.col("worst") - debit < 0).alias("may_fail"),
+            (F.col("slack") + F.col("best") - credit < 0).alias("must_fail"),
+        )
     )
+    return materialise(bounded, "batch-legs")
+
+
+def _verdicts_by_bounds(legs: DataFrame) -> DataFrame:
+    verdict = F.when(F.count_if("must_fail") > 0, False).when(F.count_if("may_fail") == 0, True)
+    return legs.groupBy("batch_id").agg(verdict.alias("committed")).dropna()
 
 
 def _verdicts_in_order(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import both_fees
-from tillbook.functions.money import or_zero, signed_amount, total, wide
-from tillbook.functions.periods import Period, day_of, during, month_number
+from tillbook.functions.money import or_zero, signed_amount, total, total_or_zero
+from tillbook.functions.periods import Period, during
 from tillbook.functions.rules import (
     Rule,
     first_broken,
@@ -27,10 +27,12 @@ from tillbook.operators import steps
 from tillbook.operators.posting import BALANCES, move_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold
-from tillbook.skew.state import NAME, NUMBER, PART, TEXT, state_rows, state_value
+from tillbook.skew.state import NUMBER, state_rows, state_value
 
 TIME_ORDER = ("txn_ts", "entry_id")
-STATE_KEY = ("account_id", NAME, PART)
+
+TALLY_KEY = ("account_id", "period")
+TALLIES = ("txns", "deposits", "withdrawals", "withdrawn")
 
 
 def post_entries(
@@ -50,7 +52,7 @@ def post_entries(
     step = partial(steps.post_entry, policy)
     fold = Fold("account_id", order, step, steps.ENTRY_READS, steps.POSTING_RETURNS)
     return (
-        fold.over(screened, needed_by(state, screened))
+        fold.over(screened, state)
         .drop("defect", "day", "month")
         .withColumn("high_value", F.isnull("reason") & is_high_value(policy))
     )
@@ -76,9 +78,12 @@ def account_outcomes(accounts: DataFrame, decisions: DataFrame) -> DataFrame:
     return move_balances(outcomes, "change").drop("change")
 
 
-def opening_state(accounts: DataFrame, log: DataFrame, entries: DataFrame) -> DataFrame:
-    """The stored balances, with every logged row counting towards the limits as accepted."""
-    return account_state(accounts).unionByName(tally_state(same_months(log, entries)))
+def opening_state(
+    accounts: DataFrame, log: DataFrame, entries: DataFrame, *extra: Column
+) -> DataFrame:
+    """What the entries start from: stored balances, and limits as the log has used them up."""
+    logged = needed_by(tallies(same_months(log, entries)), entries)
+    return account_state(accounts, entries, *extra).unionByName(tally_state(logged))
 
 
 def same_months(log: DataFrame, entries: DataFrame) -> DataFrame:
@@ -90,60 +95,55 @@ def same_months(log: DataFrame, entries: DataFrame) -> DataFrame:
     return during(log, Period(Period.month(first).start, end))
 
 
-def account_state(accounts: DataFrame) -> DataFrame:
-    """Each account's status and balances."""
-    values = [state_value(name, number=F.col(name)) for name in BALANCES]
-    return state_rows(accounts, "account_id", [state_value("status", text=F.col("status")), *values])
-
-
-def tally_state(txns: DataFrame) -> DataFrame:
-    """What accepted transactions have used of each day's and month's allowances."""
-    return sum_state(state_rows(with_periods(txns), "account_id", _tallies()))
-
+def account_state(accounts: DataFrame, rows: DataFrame, *extra: Column) -> DataFrame:
+    """The status, balances and ``extra`` state values of the accounts that the rows name."""
+    named = accounts.join(rows.select("account_id").distinct(), "account_id", "left_semi")
+    balances = (state_value(name, number=F.col(name)) for name in BALANCES)
+    status = state_value("status", text=F.col("status"))
+    return state_rows(named, "account_id", [status, *balances, *extra])
 
-def state_changes(decisions: DataFrame) -> DataFrame:
-    """What each decision added to the tallies and balances, for ``sum_state``."""
-    change = wide(signed_amount() - both_fees())
-    values = [*_tallies(), *(state_value(name, number=change) for name in BALANCES)]
-    accepted = with_periods(decisions.where(F.isnull("reason")))
-    return state_rows(accepted, "account_id", values)
 
+def tallies(txns: DataFrame) -> DataFrame:
+    """What accepted transactions have used of each month's and each day's allowances.
 
-def sum_state(state: DataFrame) -> DataFrame:
-    """Add up the numbers that have the same place in an account's state."""
+    There is a row per account and ``period``. A month's has ``txns`` and ``deposits``, and a day's
+    has ``withdrawals`` and ``withdrawn``.
+    """
+    is_month = F.col("period") == F.col("month")
     return (
-        state.where(F.isnotnull(NUMBER))
-        .groupBy(*STATE_KEY)
-        .agg(total(NUMBER).alias(NUMBER), F.lit(None).cast("string").alias(TEXT))
+        _per_period(with_periods(txns), is_type(CASH_WITHDRAWAL))
+        .groupBy(*TALLY_KEY)
+        .agg(
+            F.count_if(is_month).alias("txns"),
+            F.count_if(is_month & is_type(CASH_DEPOSIT)).alias("deposits"),
+            F.count_if(~is_month).alias("withdrawals"),
+            total_or_zero(F.when(~is_month, F.col("amount"))).alias("withdrawn"),
+        )
     )
 
 
-def advanced_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """A state after summed changes. A null balance stays null, and a new tally starts at 0."""
-    added = changes.select(*STATE_KEY, F.col(NUMBER).alias("added"))
-    number = F.when(F.col("held"), F.col(NUMBER) + or_zero("added")).otherwise(F.col("added"))
-    merged = state.withColumn("held", F.lit(True)).join(added, list(STATE_KEY), "full")
-    return merged.select(*STATE_KEY, wide(number).alias(NUMBER), TEXT)
+def tally_state(counted: DataFrame) -> DataFrame:
+    """Rows of ``tallies`` as state. Zeros are left out, since a tally starts there anyway."""
+    values = (state_value(name, number=F.col(name), part=F.col("period")) for name in TALLIES)
+    return state_rows(counted, "account_id", values).where(F.col(NUMBER) != 0)
+
+
+def needed_by(counted: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``tallies`` that transactions, or amendments to them, can come up against."""
+    may_withdraw = is_type(CASH_WITHDRAWAL)
+    if "new_txn_type" in rows.columns:
+        may_withdraw |= F.col("new_txn_type") == CASH_WITHDRAWAL
+    needed = _per_period(with_periods(rows), may_withdraw).select(*TALLY_KEY).distinct()
+    return counted.join(needed, list(TALLY_KEY), "left_semi")
 
 
 def with_periods(txns: DataFrame) -> DataFrame:
-    """Add the ``day`` and ``month`` numbers under which a transaction is tallied."""
-    return txns.withColumns({"day": F.unix_date(day_of("txn_ts")), "month": month_number("txn_ts")})
-
-
-def needed_by(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of the state that rows of these accounts, days and months can read."""
-    parts = F.explode(F.array(F.lit(0), "day", "month").cast("array<bigint>"))
-    needed = rows.select("account_id", parts.alias(PART)).distinct()
-    return state.join(needed, ["account_id", PART], "left_semi")
-
-
-def _tallies() -> list[Column]:
-    day, month = F.col("day"), F.col("month")
-    deposit, withdrawal = is_type(CASH_DEPOSIT), is_type(CASH_WITHDRAWAL)
-    return [
-        state_value("txns", number=F.lit(1), part=month),
-        state_value("deposits", number=F.when(deposit, 1), part=month),
-        state_value("withdrawals", number=F.when(withdrawal, 1), part=day),
-        state_value("withdrawn", number=F.when(withdrawal, F.col("amount")), part=day),
-    ]
+    """Add the periods under which a transaction is tallied, such as 20240400 and 20240418."""
+    month = F.year("txn_ts").cast("bigint") * 10000 + F.month("txn_ts") * 100
+    return txns.withColumns({"month": month, "day": month + F.dayofmonth("txn_ts")})
+
+
+def _per_period(txns: DataFrame, with_day: Column) -> DataFrame:
+    """A row for each transaction's month, and one for its day if asked."""
+    periods = F.when(with_day, F.array("month", "day")).otherwise(F.array("month"))
+    return txns.withColumn("period", F.explode(periods))

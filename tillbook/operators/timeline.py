@@ -19,7 +19,7 @@ from tillbook.operators.posting import BALANCES
 from tillbook.operators.steps import AMENDMENT, KINDS, OPENING, TRANSACTION, UPDATE
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, lookup
-from tillbook.skew.state import state_rows, state_value
+from tillbook.skew.state import state_value
 from tillbook.sources.scratch import materialise
 
 WRITE_ORDER = ("written_at", "precedence", "write_id")
@@ -46,12 +46,10 @@ def judge_writes(
         state_value("exists", number=F.lit(1)),
         state_value("product_id", text=F.col("product_id")),
     ]
-    state = ledger.opening_state(accounts, log, writes).unionByName(
-        state_rows(accounts, "account_id", particulars)
-    )
+    state = ledger.opening_state(accounts, log, writes, *particulars)
     step = partial(steps.apply_write, policy)
     fold = Fold("account_id", WRITE_ORDER, step, steps.WRITE_READS, steps.POSTING_RETURNS)
-    return fold.over(writes, ledger.needed_by(state, writes)).select(
+    return fold.over(writes, state).select(
         "kind",
         "write_id",
         "written_at",

@@ -54,6 +54,7 @@ class Fold:
         slices = find_slices(rows, [self.key], self.order)
         if slices is None:
             return self._decide(_one_slice(rows), _one_slice(state))
+        state = materialise(state, "state")
         settled = self._settle(
             materialise(slices.label(rows, hot_only=True).select(*self._needed), "hot-rows"),
             slices.replicate(state, hot_only=True),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.skew.slices import SLICE, find_slices
+from tillbook.skew.slices import SLICE, estimated_bytes, find_slices
 
 
 def lookup(
@@ -35,5 +35,5 @@ def lookup(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= threshold

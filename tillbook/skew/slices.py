@@ -16,13 +16,16 @@ from tillbook.session import shuffle_partitions
 
 SLICE = "_slice"
 
-# Session setting: slices are never planned smaller than this many rows.
-MIN_SLICE_ROWS = "spark.tillbook.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 20_000
+# Session setting: up to this many rows, splitting work costs more than doing it in one task.
+TASK_ROWS = "spark.tillbook.taskRows"
+DEFAULT_TASK_ROWS = 40_000
+# Files with no more than this many bytes for each of those rows are not even counted.
+BYTES_PER_ROW = 64
 
-# A key is hot once it would fill a shuffle partition alone, which takes this many slices.
-SLICES_PER_PARTITION = 2
-SAMPLES_PER_SLICE = 32
+# A key is hot once it would fill a shuffle partition alone. Its slices are this many times
+# smaller, so that the partitions come out even although slices land on them by hash.
+SLICES_PER_PARTITION = 6
+SAMPLES_PER_SLICE = 24
 
 
 @dataclass(frozen=True)
@@ -66,12 +69,14 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
     This counts and samples ``rows`` at once, so materialise them first if they are costly.
     """
     spark = rows.sparkSession
+    if estimated_bytes(rows) <= task_rows(spark) * BYTES_PER_ROW:
+        return None
     row_count = rows.count()
-    fair_share = math.ceil(row_count / (SLICES_PER_PARTITION * shuffle_partitions(spark)))
-    slice_rows = max(_min_slice_rows(spark), fair_share)
-    if row_count <= SLICES_PER_PARTITION * slice_rows:
+    hot_rows = max(task_rows(spark), row_count / shuffle_partitions(spark))
+    if row_count <= hot_rows:
         return None
 
+    slice_rows = math.ceil(hot_rows / SLICES_PER_PARTITION)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     same_key = Window.partitionBy("_key")
     rank, sampled = F.col("_rank"), F.col("_sampled")
@@ -84,7 +89,7 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
     )
-    # At most about two cuts per shuffle partition. Fetching them pins them, so that a task that
+    # A few cuts per shuffle partition at most. Fetching them pins them, so that a task that
     # is run again after losing its executor slices its rows as before.
     pinned = cuts.toArrow()
     if pinned.num_rows == 0:
@@ -95,11 +100,12 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows up to which splitting work costs more than doing it in one task."""
-    return SLICES_PER_PARTITION * _min_slice_rows(spark)
+    return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of a size: from the files for a scan, and far too large after a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _key(keys: Sequence[str]) -> Column:

@@ -18,7 +18,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.codes import normalise_codes
+from tillbook.functions.codes import code_columns, normalise_codes
 from tillbook.functions.periods import MONTH_COLUMN
 from tillbook.sources import schemas
 from tillbook.sources.files import Files
@@ -95,8 +95,8 @@ class Books:
         """The distinct rows of a request table, less the requests that a journal lists as done."""
         self.verify(name)
         key = schemas.key_of(name)
-        # Where the id alone tells copies apart, unused columns are still pruned from the scan.
-        rows = self.read(name).dropDuplicates([key] if name in schemas.RESENT_WHOLE else None)
+        rows = self.read(name)
+        rows = without_copies(rows, key) if name in schemas.RESENT_WHOLE else rows.distinct()
         for journal in filter(self.has, journals):
             rows = rows.join(self.stored(journal), key, "left_anti")
         return rows
@@ -152,3 +152,12 @@ class Books:
                 part["path"] = self.folder + part["path"].removeprefix(".")
         parts = tuple(Part(**part) for part in entry["parts"])
         return Table(entry["schema"], parts, tuple(entry["key"]), entry["format"])
+
+
+def without_copies(requests: DataFrame, key: str) -> DataFrame:
+    """One row per id, of requests in which equal ids mean exact copies.
+
+    Naming the codes too changes no result, but lets filters on them run before the shuffle and
+    spares Spark a sort. Unlike with ``distinct``, other columns are read only if they are used.
+    """
+    return requests.dropDuplicates([key, *code_columns(requests)])

@@ -13,14 +13,13 @@ from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import both_fees
 from tillbook.functions.rules import Rule
 from tillbook.operators import fees, ledger, posting, validation
+from tillbook.operators.changes import apply_updates
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.release import Release
 from tillbook.sources.scratch import materialise
 from tillbook.streaming.runner import Pace, read_stream, run_stream
 
-LEDGER_STATE = "stream_ledger_state"
-
 
 def stream_validate_and_route(
     spark: SparkSession,
@@ -60,23 +59,24 @@ def stream_ledger(
 ) -> DataFrame:
     """Accept or refuse each entry in order of arrival, keeping balances, limits and fees current.
 
-    The outputs are ``ledger_accepted``, ``ledger_rejected`` and ``ledger_high_value``. What the
-    stream has added to each balance and tally is a table that is published with them. Spark's keyed
-    state would send all of an account's entries through one task; this way a hot one is split.
+    The outputs are ``ledger_accepted``, ``ledger_rejected`` and ``ledger_high_value``. Its state is
+    published with them, as ``ledger_balances`` and ``ledger_tallies``. Spark's keyed state would
+    send all of an account's entries through one task; with tables, a hot account can be split.
     """
     books = Books.for_job(spark, input_dir, output_dir)
 
     def publish(release: Release, entries: DataFrame) -> None:
-        state = ledger.account_state(books.read("accounts"))
-        so_far = state.limit(0)
-        if books.has(LEDGER_STATE):
-            needed = ledger.needed_by(books.stored(LEDGER_STATE), ledger.with_periods(entries))
-            so_far = materialise(needed, "ledger-state")
-            state = ledger.advanced_state(state, so_far)
+        accounts, counted = _ledger_so_far(books, entries)
+        state = ledger.account_state(accounts, entries).unionByName(ledger.tally_state(counted))
         decided = ledger.post_entries(entries, state, posting.ARRIVAL_ORDER, policy, extra_rules)
-        changes = ledger.state_changes(_route(release, "ledger", decided))
-        updated = ledger.sum_state(so_far.unionByName(changes))
-        release.upsert(LEDGER_STATE, updated, ledger.STATE_KEY)
+        accepted = _route(release, "ledger", decided).where(F.isnull("reason"))
+
+        moved = accounts.join(ledger.account_totals(accepted), "account_id")
+        balances = posting.move_balances(moved, "change").select("account_id", *posting.BALANCES)
+        release.upsert("ledger_balances", balances, ["account_id"])
+        sums = (F.sum(name).alias(name) for name in ledger.TALLIES)
+        counted = counted.unionByName(ledger.tallies(accepted)).groupBy(*ledger.TALLY_KEY).agg(*sums)
+        release.upsert("ledger_tallies", counted, ledger.TALLY_KEY)
 
     entries = _once_each(read_stream(books, "txn_feed", pace))
     run_stream(books, "stream_ledger", entries, publish, pace)
@@ -133,6 +133,15 @@ def stream_monthly_limits(
     return books.stored("monthly_limits")
 
 
+def _ledger_so_far(books: Books, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts as earlier deliveries left them, and the tallies that these entries meet."""
+    accounts = books.read("accounts")
+    if not books.has("ledger_balances"):
+        return accounts, ledger.tallies(entries.limit(0))
+    counted = materialise(ledger.needed_by(books.stored("ledger_tallies"), entries), "tallies")
+    return apply_updates(accounts, books.stored("ledger_balances"), "account_id"), counted
+
+
 def _once_each(feed: DataFrame, *only: str) -> DataFrame:
     """Each entry at its first arrival, dated. ``only`` narrows it to those further columns."""
     entries = posting.dated(feed)
