@@ -12,7 +12,7 @@ from tillbook.sources.schemas import TABLES
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():

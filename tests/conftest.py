@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.bank import write_bank
-from tests.checks import settings
+from tests.checks import session_settings
 from tests.messy_bank import messy_tables
 from tillbook import build_session
 from tillbook.skew.slices import TASK_ROWS
@@ -63,7 +63,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
         TASK_ROWS: "8",
     }
-    with settings(spark, scaled_down):
+    with session_settings(spark, scaled_down):
         yield
 
 

@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.bank import account, arrow_table, entry
-from tests.checks import assert_matches_sql, assert_same_rows, by, settings, tuples
+from tests.bank import account, amendment, arrow_table, entry, txn
+from tests.checks import assert_matches_sql, assert_same_rows, by, session_settings, tuples
 from tillbook import Books
 from tillbook.catalog import JOBS, sql_of
+from tillbook.plans.corrections import merge_amendments_with_images
 from tillbook.plans.feed import append_feed_to_log, post_balances
 from tillbook.plans.loading import load_bank_tables
 from tillbook.sources.release import MAX_UPSERT_PARTS
@@ -89,8 +90,8 @@ def test_a_job_can_publish_into_its_input_folder(spark, bank):
 
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "someone-elses").mkdir()
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), scratch_scope():
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), scratch_scope():
             stored = materialise(spark.range(3), "numbers")
             assert all(str(tmp_path) in path for path in stored.inputFiles())
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
@@ -138,3 +139,20 @@ def test_rows_appended_to_a_monthly_log_are_stored_by_month(spark, loaded, out):
     books = Books(spark, out)
     assert books.stored("txn_log").count() == Books(spark, loaded).stored("txn_log").count() + appended
     assert all(part.by_month for part in books.table("txn_log").parts)
+
+
+def test_corrections_rewrite_only_their_months(spark, bank, out):
+    days = {1: "2024-01-05", 2: "2024-02-05", 3: "2024-02-06", 4: None}
+    log = [txn(txn_id, "CD", 5, day) for txn_id, day in days.items()]
+    first, second = amendment(1, 2, 6), amendment(2, 4, 7)
+    load_bank_tables(spark, bank(txn_log=log), out)
+    for requests in ([first], [first], [first, second]):
+        merge_amendments_with_images(spark, bank(txn_log=log, txn_amendments=requests), out)
+
+    books, expected = Books(spark, out), {1: 5, 2: 6, 3: 5, 4: 7}
+    assert by(books.stored("txn_log"), "txn_id", "amount") == expected
+    assert [spark.read.parquet(path).count() for path in books.paths("txn_log")] == [4, 2, 1]
+
+    books.compact("txn_log")
+    assert by(Books(spark, out).stored("txn_log"), "txn_id", "amount") == expected
+    assert [part.by_month for part in books.table("txn_log").parts] == [True]

@@ -1,6 +1,7 @@
 """The skew-proof building blocks against their plain counterparts."""
 
 import random
+import time
 from collections import defaultdict
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.checks import assert_same_rows, by, tuples
+from tests.checks import assert_same_rows, by, session_settings, tuples
 from tillbook.skew import Fold, lookup, number_rows, running_totals
 from tillbook.skew.components import connected_components
 from tillbook.skew.slices import SLICE, find_slices
@@ -37,6 +38,15 @@ def test_no_slice_is_much_more_than_a_fair_share(skewed):
     assert max(sizes) < 6000 / 8
 
 
+def test_thousands_of_slices_are_planned_in_good_time(spark):
+    rows = spark.range(200_000)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        numbered = number_rows(rows, [], ["id"], "n")
+    started = time.monotonic()
+    assert numbered.where(F.col("n") == F.col("id") + 1).count() == 200_000
+    assert time.monotonic() - started < 60
+
+
 def test_even_keys_are_left_alone(spark):
     even = spark.range(6000).withColumn("key", F.col("id") % 100)
     assert find_slices(even, ["key"], ["id"]) is None

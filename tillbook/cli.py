@@ -49,6 +49,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(name, *books.paths(name), sep="\n    ")
     elif command == "show":
         Books(spark, input_dir).stored(options["table"]).show(shown, truncate=False)
+    elif command == "compact":
+        Books(spark, input_dir).compact(options["table"])
     else:
         if "every" in options:
             options["pace"] = Pace(options.pop("files_per_delivery"), options.pop("every"))
@@ -63,8 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--master", help="Spark master; leave out under spark-submit")
     common.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
 
-    commands.add_parser("tables", parents=[common], help="List the published tables and their files.")
-    commands.add_parser("show", parents=[common], help="Print a table.").add_argument("table")
+    commands.add_parser("tables", parents=[common], help="List the published tables' files.")
+    for name, about in (("show", "Print a table."), ("compact", "Merge the parts of a table.")):
+        commands.add_parser(name, parents=[common], help=about).add_argument("table")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(

@@ -17,15 +17,9 @@ from tillbook.functions.rules import (
     product_minimum,
     transaction_rules,
 )
-from tillbook.operators.validation import (
-    LIMIT_GROUP,
-    count_limit,
-    count_rules,
-    limited_txns,
-    with_status,
-)
+from tillbook.operators.validation import LIMIT_GROUP, count_limit, count_rules, limited_txns
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.skew import number_rows
+from tillbook.skew import lookup, number_rows
 from tillbook.sources.schemas import DEPENDENTS, key_of
 
 
@@ -67,14 +61,17 @@ def all_orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def broken_rules(log: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """One row per logged transaction and rule that it breaks."""
-    rules = [*transaction_rules(F.col("txn_ts"), policy), account_not_open()]
-    return (
-        with_status(log, accounts, "txn_id")
-        .where(first_broken(rules).isNotNull())
+    """One row per logged transaction and rule that it breaks. Only the two ids meet a join."""
+    rules = transaction_rules(F.col("txn_ts"), policy)
+    own_faults = (
+        log.where(first_broken(rules).isNotNull())
         .select("txn_id", F.explode(all_broken(rules)).alias("reason"), "account_id")
         .where(F.isnotnull("reason"))
     )
+    not_open = account_not_open()
+    open_ids = accounts.where(~not_open.broken).select("account_id")
+    barred = lookup(log, open_ids, "account_id", "left_anti", row_id="txn_id")
+    return own_faults.union(barred.select("txn_id", F.lit(not_open.reason), "account_id"))
 
 
 def over_count_limits(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -10,8 +10,7 @@ from tillbook.functions.money import or_zero
 from tillbook.functions.periods import Period, day_of, during
 from tillbook.functions.text import date_text, line, money_text, padded
 from tillbook.operators import loans as loan_rules
-from tillbook.operators.statements import COUNTS, LINE_ORDER, last_day
-from tillbook.skew import lookup, number_rows
+from tillbook.operators.statements import COUNTS, LINE_COLUMNS, last_day, numbered
 
 # A statement stays in one file up to this many lines; a longer one carries on in the next file.
 LINES_PER_VOLUME = 100_000
@@ -29,10 +28,9 @@ def statement_text(accounts: DataFrame, log: DataFrame, month: Period) -> DataFr
     ``section`` is header, body or footer, and ``place`` numbers the lines of the first and last.
     """
     txns = during(log, month)
-    known = lookup(txns, accounts.select("account_id"), "account_id", "left_semi", row_id="txn_id")
-    body = number_rows(known, ["account_id"], LINE_ORDER, "number", like=txns).select(
+    body = numbered(txns.select(*LINE_COLUMNS), accounts.select("account_id")).select(
         "account_id",
-        (F.col("number") + _HEADER_LINES).alias("line_no"),
+        (F.col("line_no") + _HEADER_LINES).alias("line_no"),
         _txn_line().alias("line_text"),
         F.lit("body").alias("section"),
         F.lit(None).cast("int").alias("place"),
@@ -144,7 +142,7 @@ def _header() -> list[Column]:
 
 def _txn_line() -> Column:
     return line(
-        F.col("number"),
+        F.col("line_no"),
         " " * 5,
         date_text(day_of("txn_ts")),
         " " * 5,

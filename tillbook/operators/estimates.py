@@ -1,4 +1,4 @@
-"""Branch figures from sketches: one scan of the log, and a shuffle that does not grow with it."""
+"""Branch figures from sketches: a task sends on a summary of bounded size, not its rows."""
 
 from decimal import Decimal
 

@@ -3,7 +3,6 @@
 Balances here are rebuilt from the log: an account stands at 0 before its first dated row.
 """
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +17,7 @@ from tillbook.skew import running_totals
 from tillbook.sources.scratch import materialise
 
 LINE_ORDER = ("txn_ts", "txn_id")
+LINE_COLUMNS = ("account_id", *LINE_ORDER, "txn_type", "cheque_no", "amount")
 COUNTS = ("txn_count", "cash_deposits", "cash_withdrawals", "cheque_deposits")
 
 
@@ -54,7 +54,7 @@ def summaries(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
 
 def lines(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
     """The month's transactions, numbered within each account, with the balance after each."""
-    return _with_running_balance(accounts, log, month).select(
+    return _with_running_balance(accounts.select("account_id"), log, month).select(
         "account_id",
         "line_no",
         "txn_id",
@@ -72,7 +72,7 @@ def days_below_minimum(
     """The days on which a line left an account under its product's minimum, even briefly."""
     bound = accounts.select("account_id", product_minimum(policy).alias("minimum")).dropna()
     return (
-        _with_running_balance(bound, log, month, carry=["minimum"])
+        _with_running_balance(bound, log, month)
         .where(F.col("running_balance") < F.col("minimum"))
         .groupBy("account_id", day_of("txn_ts").alias("txn_date"))
         .agg(F.count("*").alias("lines_below"), F.min("running_balance").alias("lowest_balance"))
@@ -113,38 +113,31 @@ def daily_balance_figures(
     )
 
 
-def _with_running_balance(
-    accounts: DataFrame, log: DataFrame, month: Period, carry: Sequence[str] = ()
-) -> DataFrame:
-    """The accounts' transactions of the month, with ``line_no`` and ``running_balance``.
+def numbered(txns: DataFrame, starts: DataFrame) -> DataFrame:
+    """The transactions of the accounts in ``starts``, with ``line_no`` and the starts' numbers.
 
-    Each account's balance brought forward goes in as an undated row, which sorts first. The same
-    row marks the account as known and hands down the numbers named in ``carry``, so the
-    transactions are shuffled once and never joined.
+    A number that the transactions also have runs on from its start. An account's start goes in as
+    an undated row, which sorts first, so the transactions are shuffled once and never joined.
     """
-    earlier = (
+    is_line = F.col("is_line")
+    rows = txns.withColumn("is_line", F.lit(1)).unionByName(
+        starts.withColumn("is_line", F.lit(0)), allowMissingColumns=True
+    )
+    totals = {"line_no": is_line, "has_start": 1 - is_line}
+    totals |= {name: or_zero(name) for name in starts.columns if name != "account_id"}
+    running = running_totals(materialise(rows, "lines"), ["account_id"], LINE_ORDER, totals)
+    return running.where((is_line == 1) & (F.col("has_start") == 1))
+
+
+def _with_running_balance(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
+    """``numbered`` with a ``running_balance`` that starts from the balance brought forward."""
+    brought_forward = (
         during(log, Period(end=month.start))
         .groupBy("account_id")
-        .agg(total(signed_amount()).alias("change"))
-    )
-    brought_forward = accounts.join(earlier, "account_id", "left").select(
-        "account_id", *carry, or_zero("change").alias("change"), F.lit(0).alias("is_line")
+        .agg(total(signed_amount()).alias("running_balance"))
     )
-    txns = during(log, month).select(
-        "account_id",
-        *LINE_ORDER,
-        "txn_type",
-        "cheque_no",
-        "amount",
-        wide(signed_amount()).alias("change"),
-        F.lit(1).alias("is_line"),
-    )
-    movements = materialise(txns.unionByName(brought_forward, allowMissingColumns=True), "lines")
-    is_line = F.col("is_line")
-    totals = {"line_no": is_line, "running_balance": F.col("change"), "known": 1 - is_line}
-    totals |= {name: or_zero(name) for name in carry}
-    running = running_totals(movements, ["account_id"], LINE_ORDER, totals)
-    return running.where((is_line == 1) & (F.col("known") == 1))
+    txns = during(log, month).select(*LINE_COLUMNS, wide(signed_amount()).alias("running_balance"))
+    return numbered(txns, accounts.join(brought_forward, "account_id", "left"))
 
 
 def _days_where(condition: Column) -> Column:

@@ -25,12 +25,6 @@ from tillbook.skew import first_rows, lookup
 LIMIT_GROUP = ["account_id", "txn_type", "period_start"]
 
 
-def with_status(rows: DataFrame, accounts: DataFrame, row_id: str) -> DataFrame:
-    """Add the account's ``status``, which is null for an unknown account."""
-    statuses = accounts.select("account_id", "status")
-    return lookup(rows, statuses, "account_id", "left", row_id=row_id)
-
-
 def limited_txns(txns: DataFrame) -> DataFrame:
     """The transactions that count towards a limit, with the ``period_start`` of that limit."""
     period = F.when(is_type(CASH_WITHDRAWAL), day_of("txn_ts")).otherwise(month_of("txn_ts"))
@@ -71,7 +65,7 @@ def label_entries(
         *extra_rules,
     ]
     return (
-        with_status(entries, accounts, "entry_id")
+        _with_status(entries, accounts)
         .join(_within_limits(entries, log, policy), "entry_id", "left")
         .select(*entries.columns, F.array_join(all_broken(rules), ",").alias("reasons"))
         .withColumn("valid", F.col("reasons") == "")
@@ -110,7 +104,7 @@ def screen_entries(
     ]
     accepted = F.isnull("reason")
     return (
-        with_status(entries, accounts, "entry_id")
+        _with_status(entries, accounts)
         .select(*entries.columns, first_broken(rules).alias("reason"))
         .withColumn("destination", F.when(accepted, "accepted").otherwise("rejected"))
         .withColumn("high_value", accepted & is_high_value(policy))
@@ -142,6 +136,12 @@ def unfunded_withdrawals(
     )
 
 
+def _with_status(entries: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add the account's ``status``, which is null for an unknown account."""
+    statuses = accounts.select("account_id", "status")
+    return lookup(entries, statuses, "account_id", "left", row_id="entry_id")
+
+
 def _within_limits(entries: DataFrame, log: DataFrame, policy: Policy) -> DataFrame:
     """The entries that fit their count limit. Only a period's first few can, however many it has."""
     most = max(policy.withdrawals_per_day, policy.deposits_per_month)

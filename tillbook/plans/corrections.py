@@ -1,5 +1,7 @@
 """Jobs that apply amendments to logged transactions. Each amendment is taken by only one of them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def amend_transactions(
             judged, F.isnull("reason"), "accepted_amendments", "refused_amendments", append=True
         ).read()
         accepted = decisions.where(F.isnull("reason"))
-        release.replace("txn_log", amendments.amended_log(books.stored("txn_log"), accepted))
+        merge_into_log(release, accepted)
         if repost:
             _repost(books, release, accepted)
     return decisions.select(
@@ -49,7 +51,7 @@ def merge_amendments_with_images(
     books = Books.for_job(spark, input_dir, output_dir)
     with books.release("merge_amendments_with_images") as release:
         pending = _take_pending(books, release)
-        release.replace("txn_log", amendments.amended_log(books.stored("txn_log"), pending))
+        merge_into_log(release, pending)
         corrected = amendments.corrected_rows(pending, books.read("txn_log"))
         images = release.append("amendment_images", amendments.changed_only(corrected))
     return images.read()
@@ -65,7 +67,7 @@ def repost_amended_balances(
     books = Books.for_job(spark, input_dir, output_dir)
     with books.release("repost_amended_balances") as release:
         pending = _take_pending(books, release)
-        release.replace("txn_log", amendments.amended_log(books.stored("txn_log"), pending))
+        merge_into_log(release, pending)
         return _repost(books, release, pending)
 
 
@@ -79,6 +81,12 @@ def teller_amendment_audit(
     return amendments.teller_limit_breaches(corrected, books.read("bank_users"), policy)
 
 
+def merge_into_log(release: Release, applied: DataFrame) -> None:
+    """Publish the log with these amendments merged in."""
+    merge = partial(amendments.amended_log, amendments=applied)
+    release.revise("txn_log", applied.select("txn_id"), merge)
+
+
 def _take_pending(books: Books, release: Release) -> DataFrame:
     pending = books.requests("txn_amendments", AMENDED)
     release.append(AMENDED, pending.select("amendment_id"))

@@ -10,11 +10,9 @@ from tillbook.operators import batches, ledger, posting, validation
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.journals import LOGGED, POSTED
-from tillbook.sources.schemas import TABLES, TXN_FIELDS
+from tillbook.sources.schemas import TXN_FIELDS
 from tillbook.sources.scratch import materialise
 
-FEED_COLUMNS = tuple(TABLES["txn_feed"])
-
 
 def pending_entries(books: Books, *journals: str) -> DataFrame:
     """The feed's entries, once each and all dated, that the journals don't list yet."""
@@ -112,8 +110,8 @@ def replay_atomic_batches(
 ) -> DataFrame:
     """Post batches all or nothing in batch order, where each undone one changes later funds.
 
-    ``accounts`` gets the effect of the committed batches on both balances. The entries of the
-    others go to ``undone_batches``.
+    ``accounts`` gets the effect of the committed batches on both balances, and the entries are
+    sorted into ``committed_batches`` and ``undone_batches``.
     """
     books = Books.for_job(spark, input_dir, output_dir)
     with books.release("replay_atomic_batches") as release:
@@ -122,8 +120,10 @@ def replay_atomic_batches(
         replayed = batches.replay_batches(entries, books.read("accounts"), policy)
         verdicts = release.append("replayed_batches", replayed).read()
         judged = validation.with_batch_verdict(entries, verdicts)
-        release.append("undone_batches", judged.where(~F.col("committed")).select(*FEED_COLUMNS))
-        net = posting.net_postings(judged.where("committed"))
+        sorted_out = release.split(
+            judged, F.col("committed"), "committed_batches", "undone_batches", append=True
+        ).read()
+        net = posting.net_postings(sorted_out.where("committed"))
         master = posting.posted_master(books.stored("accounts"), net, F.col("net_amount"))
         release.replace("accounts", master)
     return verdicts

@@ -8,12 +8,13 @@ from tillbook.functions.rules import is_high_value
 from tillbook.operators import accounts, amendments, posting, timeline
 from tillbook.operators.changes import apply_updates, generate_ids
 from tillbook.operators.steps import AMENDMENT, OPENING, TRANSACTION, UPDATE
+from tillbook.plans.corrections import merge_into_log
 from tillbook.plans.feed import pending_entries
 from tillbook.plans.masters import apply_deletes
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.journals import AMENDED, CHANGED, LOGGED, POSTED
-from tillbook.sources.schemas import TXN_FIELDS
+from tillbook.sources.release import Release
 from tillbook.sources.scratch import materialise
 
 
@@ -73,21 +74,28 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
         balances = timeline.closing_balances(decisions)
         release.replace("accounts", apply_updates(master, balances, "account_id"))
 
-        entries = timeline.accepted(entries, "entry_id", decisions, TRANSACTION)
         corrections = timeline.accepted(corrections, "amendment_id", decisions, AMENDMENT)
-        old_log = tables["txn_log"].select("txn_id", *TXN_FIELDS)
-        added = posting.number_entries(materialise(entries, "accepted"), old_log).drop("entry_id")
-        merged = amendments.amended_log(old_log, corrections).unionByName(added)
-        new_log = release.replace("txn_log", merged).read()
-        release.append("high_value_txns", _newly_large(old_log, new_log, tables, policy))
+        entries = timeline.accepted(entries, "entry_id", decisions, TRANSACTION)
+        _publish_transactions(release, tables, materialise(entries, "accepted"), corrections, policy)
     return decisions
 
 
-def _newly_large(
-    old_log: DataFrame, new_log: DataFrame, tables: dict[str, DataFrame], policy: Policy
-) -> DataFrame:
-    """Copies of the rows that were added above the high-value threshold, or amended across it."""
+def _publish_transactions(
+    release: Release,
+    tables: dict[str, DataFrame],
+    entries: DataFrame,
+    corrections: DataFrame,
+    policy: Policy,
+) -> None:
+    """Correct and extend the log. Rows that come to be above the threshold are copied as well."""
+    log = tables["txn_log"]
+    merge_into_log(release, corrections)
+    added = release.append("txn_log", posting.number_entries(entries, log)).read()
+
     large = is_high_value(policy)
-    fresh = new_log.where(large).join(old_log.where(large), "txn_id", "left_anti")
-    fresh = materialise(fresh.withColumnRenamed("txn_id", "log_txn_id"), "high-values")
-    return generate_ids(fresh, tables["high_value_txns"], "txn_id", ["log_txn_id"])
+    raised = corrections.where(is_high_value(policy, "new_amount")).select("txn_id").distinct()
+    amended = amendments.amended_log(log.where(~large).join(raised, "txn_id"), corrections)
+    copies = added.unionByName(amended.select(*added.columns)).where(large)
+    copies = materialise(copies.withColumnRenamed("txn_id", "log_txn_id"), "high-values")
+    numbered = generate_ids(copies, tables["high_value_txns"], "txn_id", ["log_txn_id"])
+    release.append("high_value_txns", numbered)

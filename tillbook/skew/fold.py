@@ -30,6 +30,8 @@ from tillbook.sources.scratch import materialise
 # Steps travel with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules["tillbook"])
 
+_HOPEFUL_PASSES = 4
+_LOOK_AHEAD = 4
 _ENDING = f"overwritten boolean, end_number {WIDE_MONEY}, end_text string"
 
 
@@ -56,10 +58,10 @@ class Fold:
             return self._decide(_one_slice(rows), _one_slice(state))
         state = materialise(state, "state")
         settled = self._settle(
-            materialise(slices.label(rows, hot_only=True).select(*self._needed), "hot-rows"),
-            slices.replicate(state, hot_only=True),
+            materialise(slices.label(slices.hot(rows)).select(*self._needed), "hot-rows"),
+            slices.replicate(slices.hot(state)),
         )
-        starts = _one_slice(slices.without_hot(state)).unionByName(settled)
+        starts = _one_slice(slices.cold(state)).unionByName(settled)
         return self._decide(slices.label(rows), starts)
 
     @property
@@ -73,16 +75,24 @@ class Fold:
     def _settle(self, rows: DataFrame, first_guess: DataFrame) -> DataFrame:
         """Find the true starting state of every slice of the hot keys."""
         group = F.struct(self.key, SLICE)
+        is_stale = group == F.col("_group")
+        place_in_key = F.row_number().over(Window.partitionBy(self.key).orderBy(SLICE))
         reports = materialise(self._report(rows, first_guess), "slice-reports")
+        wrong_counts = []
         while True:
             guesses = self._next_guesses(reports)
-            wrong = guesses.where("corrected").select(group.alias("_group")).distinct()
+            wrong = (
+                guesses.where("corrected")
+                .dropDuplicates([self.key, SLICE])
+                .select(group.alias("_group"), place_in_key.alias("_place"))
+            )
             # One row per slice at most, so no more than there are cuts.
             pinned = wrong.toArrow()
             if pinned.num_rows == 0:
                 return reports.select(self.key, SLICE, *STATE_COLUMNS)
-            stale = F.broadcast(rows.sparkSession.createDataFrame(pinned, wrong.schema))
-            is_stale = group == F.col("_group")
+            wrong_counts.append(pinned.num_rows)
+            wrong = rows.sparkSession.createDataFrame(pinned, wrong.schema)
+            stale = F.broadcast(wrong.where(F.col("_place") <= _reach(wrong_counts)))
             again = self._report(
                 rows.join(stale, is_stale, "left_semi"),
                 guesses.join(stale, is_stale, "left_semi").drop("corrected"),
@@ -134,5 +144,16 @@ class Fold:
         )
 
 
+def _reach(wrong_counts: list[int]) -> int:
+    """How many of a key's wrong slices to fold again, given how many each pass has left.
+
+    At first, all. If guessing then turns out not to help, only a few times as many as the last pass
+    settled, so that the work stays within a fixed multiple of a serial fold.
+    """
+    if len(wrong_counts) <= _HOPEFUL_PASSES:
+        return wrong_counts[-1]
+    return _LOOK_AHEAD * max(wrong_counts[-2] - wrong_counts[-1], 1)
+
+
 def _one_slice(rows: DataFrame) -> DataFrame:
     return rows.withColumn(SLICE, F.lit(0))

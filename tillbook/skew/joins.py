@@ -20,7 +20,7 @@ def lookup(
     """An inner, left, semi or anti join in which a key may hold any share of ``rows``.
 
     A table within the session's broadcast threshold is broadcast. A larger one is shuffled: hot
-    keys, null among them, are then spread over slices of ``row_id``, and only their rows of the
+    keys, null among them, are then salted by ``row_id``, and only their rows of the
     table are copied. If ``rows`` are costly to compute, name a cheaper DataFrame that has the same
     keys and ids in ``like``, and hot keys are looked for there.
     """
@@ -30,7 +30,7 @@ def lookup(
     slices = find_slices(rows if like is None else like, keys, [row_id])
     if slices is None:
         return rows.join(table, keys, how)
-    return slices.label(rows).join(slices.replicate(table), [*keys, SLICE], how).drop(SLICE)
+    return slices.scatter(rows).join(slices.replicate(table), [*keys, SLICE], how).drop(SLICE)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -8,7 +8,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,30 +36,40 @@ class Slices:
     cuts: DataFrame
     most_cuts: int
 
-    def label(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+    def label(self, rows: DataFrame) -> DataFrame:
         """Give each row its slice, numbered from 0 in order. Other keys are all in slice 0."""
         position = F.struct(*self.order)
-        labelled = self._with_cuts(rows, hot_only).withColumn(SLICE, F.lit(0))
+        labelled = self._join(rows, "left", "_cuts").withColumn(SLICE, F.lit(0))
         # A binary search for the number of cuts before the row, one bit at a time.
         for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(SLICE) + (1 << bit)
-            passed = F.try_element_at("_cuts", further) < position
-            labelled = labelled.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-        return labelled.drop("_cuts")
-
-    def replicate(self, rows: DataFrame, hot_only: bool = False) -> DataFrame:
+            passed = F.try_element_at("_cuts", F.col(SLICE) + (1 << bit)) < position
+            further = F.col(SLICE) + F.when(passed, 1 << bit).otherwise(0)
+            labelled = labelled.withColumn(SLICE, further)
+        # Spark traces a join key back through every projection, which doubles the search with each
+        # bit. It stops at a generator, so the result is passed through one.
+        return labelled.drop("_cuts").withColumn(SLICE, F.explode(F.array(SLICE)))
+
+    def scatter(self, rows: DataFrame) -> DataFrame:
+        """Like ``label``, but by hash, which is cheaper where the order doesn't matter."""
+        salt = F.pmod(F.hash(*self.order), F.coalesce("_slices", F.lit(1)))
+        return self._join(rows, "left", "_slices").withColumn(SLICE, salt).drop("_slices")
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every slice of its key."""
-        last = F.coalesce(F.array_size("_cuts"), F.lit(0))
-        every_slice = F.explode(F.sequence(F.lit(0), last))
-        return self._with_cuts(rows, hot_only).withColumn(SLICE, every_slice).drop("_cuts")
+        every_slice = F.explode(F.sequence(F.lit(0), F.coalesce("_slices", F.lit(1)) - 1))
+        return self._join(rows, "left", "_slices").withColumn(SLICE, every_slice).drop("_slices")
+
+    def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows of the keys that are cut."""
+        return self._join(rows, "left_semi")
 
-    def without_hot(self, rows: DataFrame) -> DataFrame:
+    def cold(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are not cut."""
-        return rows.join(F.broadcast(self.cuts), _key(self.keys) == F.col("_key"), "left_anti")
+        return self._join(rows, "left_anti")
 
-    def _with_cuts(self, rows: DataFrame, hot_only: bool) -> DataFrame:
-        how = "inner" if hot_only else "left"
-        return rows.join(F.broadcast(self.cuts), _key(self.keys) == F.col("_key"), how).drop("_key")
+    def _join(self, rows: DataFrame, how: str, *columns: str) -> DataFrame:
+        cuts = F.broadcast(self.cuts.select("_key", *columns))
+        return rows.join(cuts, _key(self.keys) == F.col("_key"), how).drop("_key")
 
 
 def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
@@ -88,13 +97,14 @@ def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> S
         .where((sampled > SLICES_PER_PARTITION * stride) & (rank % stride == 0) & (rank < sampled))
         .groupBy("_key")
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+        .withColumn("_slices", F.array_size("_cuts") + 1)
     )
     # A few cuts per shuffle partition at most. Fetching them pins them, so that a task that
     # is run again after losing its executor slices its rows as before.
     pinned = cuts.toArrow()
     if pinned.num_rows == 0:
         return None
-    most_cuts = pc.max(pc.list_value_length(pinned["_cuts"])).as_py()
+    most_cuts = max(pinned["_slices"].to_pylist()) - 1
     return Slices(keys, order, spark.createDataFrame(pinned, cuts.schema), most_cuts)
 
 

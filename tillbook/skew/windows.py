@@ -72,7 +72,7 @@ def _carried_in(rows: DataFrame, slices: Slices, totals: Mapping[str, Column]) -
         Window.partitionBy(*slices.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        slices.label(rows, hot_only=True)
+        slices.label(slices.hot(rows))
         .groupBy(*slices.keys, SLICE)
         .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
         .select(

@@ -13,7 +13,7 @@ import json
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,6 +116,13 @@ class Books:
             yield release
         self._publish(job, release.tables, delivery)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many releases as a single part."""
+        table = self._require(name)
+        with self.release("compact") as release:
+            output = release.replace(name, self.stored(name))
+            release.tables[name] = replace(output.table, key=table.key)
+
     def _require(self, name: str) -> Table:
         table = self.table(name)
         if table is None:

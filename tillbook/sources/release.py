@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.periods import MONTH_COLUMN, month_of
 from tillbook.sources import schemas
 from tillbook.sources.files import Files
-from tillbook.sources.tables import Part, Table
+from tillbook.sources.tables import Part, Table, month_label
 
 CONCURRENT_WRITES = 8
 
@@ -67,6 +67,22 @@ class Release:
         self.tables[name] = replace(output.table, parts=self._parts(name) + output.table.parts)
         return output
 
+    def revise(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite a table through ``change``, which may alter only the rows with these keys.
+
+        Of a table that is stored by month, only the months that hold such rows are rewritten.
+        """
+        table = self.tables.get(name) or self._current(name)
+        rows = table.read(self._spark)
+        if not all(part.by_month for part in table.parts):
+            self.replace(name, change(rows))
+            return
+        touched = rows.join(keys.distinct(), keys.columns, "left_semi")
+        months = [month for (month,) in touched.select(month_label()).distinct().collect()]
+        if months:
+            self.tables[name] = table.without_months(months)
+            self.append(name, change(rows.where(month_label().isin(months))))
+
     def share(self, name: str, output: Output, append: bool = True) -> None:
         """Use an output's files for a second table too, which may have fewer columns."""
         schema = schemas.ddl(name) if name in schemas.TABLES else output.table.schema

@@ -1,20 +1,29 @@
 """Where a table's files are, and how they make up its rows."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from functools import reduce
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import MONTH_COLUMN, month_of
 
 
+def month_label() -> Column:
+    """The month under which a transaction is stored, as text that is never null."""
+    return F.coalesce(F.col(MONTH_COLUMN).cast("string"), F.lit("undated"))
+
+
 @dataclass(frozen=True)
 class Part:
     """One folder of files, written once and never changed."""
 
     path: str
     by_month: bool = False
+    # The months, by ``month_label``, that a later part holds in a revised form.
+    superseded: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -34,7 +43,7 @@ class Table:
         """The rows. Where parts are stored by month, the month column comes along for pruning."""
         if self.key and len(self.parts) > 1:
             return self._latest(spark)
-        monthly = [self._load(spark, [part.path], True) for part in self.parts if part.by_month]
+        monthly = [self._load_monthly(spark, part) for part in self.parts if part.by_month]
         plain = [part.path for part in self.parts if not part.by_month]
         if not monthly:
             return self._load(spark, plain)
@@ -42,9 +51,17 @@ class Table:
             monthly.append(self._load(spark, plain).withColumn(MONTH_COLUMN, month_of("txn_ts")))
         return reduce(DataFrame.unionByName, monthly)
 
-    def _load(self, spark: SparkSession, paths: list[str], by_month: bool = False) -> DataFrame:
-        schema = f"{self.schema}, {MONTH_COLUMN} date" if by_month else self.schema
-        return spark.read.schema(schema).format(self.format).load(paths)
+    def without_months(self, months: Collection[str]) -> Self:
+        """A table that is stored by month, less some of its months."""
+        parts = (replace(part, superseded=tuple({*part.superseded, *months})) for part in self.parts)
+        return replace(self, parts=tuple(parts))
+
+    def _load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.schema(self.schema).format(self.format).load(paths)
+
+    def _load_monthly(self, spark: SparkSession, part: Part) -> DataFrame:
+        rows = spark.read.schema(f"{self.schema}, {MONTH_COLUMN} date").parquet(part.path)
+        return rows.where(~month_label().isin(*part.superseded)) if part.superseded else rows
 
     def _latest(self, spark: SparkSession) -> DataFrame:
         """Lay the later parts over the first, which holds the bulk and need not be sorted."""
