@@ -20,6 +20,7 @@ _TYPES = [*("CD", "CW", "CQD") * 5, "CW", "cw", "CD ", "cqd ", " CD", "TRFX", ""
 _BRANCHES = [*("BR1",) * 4, "br1", "BR2", "BR2 ", "BR3", "BR4", "BR5", "ZZZ", "  ", None]
 _PRODUCTS = [*("SB",) * 4, "sb ", "FD", "fd", "CA", "XX", None]
 _STATUSES = [*("O",) * 9, "o ", "I", "C", "c", "X", None]
+_DESIGNATIONS = ["Teller", "manager ", "trainee", None, "Assistant Manager", " Teller", ""]
 _NAMES = [None, "", "  ", "asha rao", "Asha Rao ", "Zoë", "Zoë", "आशा", "1 Hill Road"]
 _ADDRESSES = [None, "", " ", "\t", "1 Hill Road", 'The "Nest",\nLane 2', "x" * 3000]
 _LOG_TIMES = [
@@ -39,7 +40,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         return value if draw.random() < 1 / 3 else pick(others)
 
     def soon() -> datetime:
-        return datetime(2024, 4, 18, 15) + timedelta(pick([0, 1, 1, 2, 12, 13]), pick([0, 60, 7200]))
+        delay = timedelta(days=pick([0, 1, 1, 2, 12, 13]), seconds=pick([0, 60, 7200]))
+        return datetime(2024, 4, 18, 15) + delay
 
     def transaction(times: list, account_ids: range) -> tuple:
         txn_type = pick(_TYPES)
@@ -124,9 +126,7 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             *(("BR4", "Adrift", None), ("BR5", "Lost", 55), ("BR9", "Unused", 3)),
         ],
         "products": [("SB", "Savings"), ("fd", None), ("CA ", "Current"), ("RD", "Unused")],
-        "bank_users": list(
-            enumerate(["Teller", "manager ", "trainee", None, "Assistant Manager", " Teller", ""], 1)
-        ),
+        "bank_users": list(enumerate(_DESIGNATIONS, 1)),
         "accounts": accounts,
         "txn_log": log,
         "high_value_txns": [(txn_id, *row) for txn_id, row in zip(ids(len(diverted)), diverted)],

@@ -14,7 +14,7 @@ from tests.bank import read_bank
 SIGNS = {"CD": 1, "CQD": 1, "CW": -1}
 CODES = ("branch_id", "product_id", "txn_type", "new_txn_type", "status")
 BALANCES = ("cleared_balance", "uncleared_balance")
-ACCOUNT_FIELDS = ("holder_name", "address", "branch_id", "product_id", "opened_at", *BALANCES, "status")
+FIELDS = ("holder_name", "address", "branch_id", "product_id", "opened_at", *BALANCES, "status")
 
 
 def cents(amount) -> Decimal:
@@ -76,8 +76,9 @@ class SerialBank:
     def too_many(self, row: dict) -> str | None:
         if row["txn_type"] == "CW" and len(self.withdrawals_that_day(row)) >= 3:
             return "DAILY_WITHDRAWAL_COUNT"
-        if row["txn_type"] == "CD" and sum(r["txn_type"] == "CD" for r in self.that_month(row)) >= 3:
-            return "MONTHLY_DEPOSIT_COUNT"
+        if row["txn_type"] == "CD":
+            deposits = sum(r["txn_type"] == "CD" for r in self.that_month(row))
+            return "MONTHLY_DEPOSIT_COUNT" if deposits >= 3 else None
         return None
 
     def short_of(self, account_id, debit) -> str | None:
@@ -95,7 +96,8 @@ class SerialBank:
             return "NEGATIVE_AMOUNT"
         if lacks_cheque(row):
             return "CHEQUE_DETAILS"
-        if row["cheque_date"] and row["cheque_date"] < row["submitted_at"] - relativedelta(months=6):
+        oldest = row["submitted_at"] - relativedelta(months=6)
+        if row["cheque_date"] and row["cheque_date"] < oldest:
             return "STALE_CHEQUE"
         if check_masters and self.is_unknown(row, "branches", "branch_id"):
             return "UNKNOWN_BRANCH"
@@ -113,7 +115,8 @@ class SerialBank:
             return reason, 0, 0
         fee_before = self.cash_fee_that_day(row)
         self.history[row["account_id"]].append(row)
-        fees = (50 if len(self.that_month(row)) > 5 else 0, self.cash_fee_that_day(row) - fee_before)
+        activity_fee = 50 if len(self.that_month(row)) > 5 else 0
+        fees = (activity_fee, self.cash_fee_that_day(row) - fee_before)
         self.move(row["account_id"], effect(row) - sum(fees))
         return None, *fees
 
@@ -131,9 +134,9 @@ class SerialBank:
             return "NEGATIVE_AMOUNT"
         if lacks_cheque(new):
             return "CHEQUE_DETAILS"
-        grades = [u["designation"] for u in self.tables["bank_users"] if u["user_id"] == old["user_id"]]
-        if any((grade or "").startswith(("T", "t")) for grade in grades):
-            if old["amount"] is not None and abs(new["amount"] - old["amount"]) * 10 > old["amount"]:
+        grades = {user["user_id"]: user["designation"] for user in self.tables["bank_users"]}
+        if (grades.get(old["user_id"]) or "").startswith(("T", "t")) and old["amount"] is not None:
+            if abs(new["amount"] - old["amount"]) * 10 > old["amount"]:
                 return "TELLER_LIMIT"
         if old["txn_ts"] and new["txn_type"] != old["txn_type"] and (reason := self.too_many(new)):
             return reason
@@ -146,7 +149,7 @@ class SerialBank:
 
     def change(self, request: dict) -> str | None:
         account_id, is_opening = request["account_id"], request["is_opening"]
-        given = {name: request[name] for name in ACCOUNT_FIELDS if request[name] is not None}
+        given = {name: request[name] for name in FIELDS if request[name] is not None}
         if is_opening and account_id is None:
             return "MISSING_ID"
         if self.is_unknown(request, "branches", "branch_id"):
@@ -156,8 +159,8 @@ class SerialBank:
         if not is_opening and account_id not in self.accounts:
             return "UNKNOWN_ACCOUNT"
 
-        blank = {"account_id": account_id, **dict.fromkeys(ACCOUNT_FIELDS)}
-        old = blank | {"opened_at": request["changed_at"]} if is_opening else self.accounts[account_id]
+        fresh = {"account_id": account_id, "opened_at": request["changed_at"]}
+        old = dict.fromkeys(FIELDS) | fresh if is_opening else self.accounts[account_id]
         new = old | given
         pairs = [[row[name] for name in BALANCES] for row in (old, new)]
         gaps = [0 if None in pair else pair[1] - pair[0] for pair in pairs]
@@ -179,8 +182,8 @@ class SerialBank:
         for row in sorted(self.entries, key=lambda row: (row[time_column], row["entry_id"])):
             reason, *fees = self.post(row)
             high_value = reason is None and row["amount"] > 50000
-            after = self.balances(row["account_id"])
-            decisions.append((row["entry_id"], row["account_id"], reason, high_value, *fees, *after))
+            ids, after = (row["entry_id"], row["account_id"]), self.balances(row["account_id"])
+            decisions.append((*ids, reason, high_value, *fees, *after))
         return decisions
 
     def replay_batches(self) -> list[tuple]:
@@ -207,7 +210,9 @@ class SerialBank:
 
     def replay_writes(self) -> list[tuple]:
         """Per write: its kind, id, account, reason, fee and both balances."""
-        queue = [(row["submitted_at"], 1, row["entry_id"], "transaction", row) for row in self.entries]
+        queue = []
+        for row in self.entries:
+            queue.append((row["submitted_at"], 1, row["entry_id"], "transaction", row))
         for row in self.once("txn_amendments", "amendment_id"):
             queue.append((row["amended_at"], 2, row["amendment_id"], "amendment", row))
         for row in self.once("account_changes", "change_id"):

@@ -28,9 +28,9 @@ def test_equals_a_serial_run(spark, any_bank, out):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_accounts_near_their_floor_that_depend_on_each_other(spark, bank, out, as_if_huge, seed):
-    pick = random.Random(seed).choice
+    pick, account_ids = random.Random(seed).choice, [1, 1, 1, *range(2, 8)]
     feed = [
-        entry(n, pick(["CD", "CW"]), pick([100, 200, 300]), account_id=pick([1, 1, 1, *range(2, 8)]))
+        entry(n, pick(["CD", "CW"]), pick([100, 200, 300]), account_id=pick(account_ids))
         | {"batch_id": pick(range(40))}
         for n in range(100)
     ]

@@ -137,7 +137,8 @@ def test_a_log_stored_by_month_gives_the_same_answers(spark, messy_bank, loaded,
 def test_rows_appended_to_a_monthly_log_are_stored_by_month(spark, loaded, out):
     appended = append_feed_to_log(spark, loaded, out).count()
     books = Books(spark, out)
-    assert books.stored("txn_log").count() == Books(spark, loaded).stored("txn_log").count() + appended
+    before = Books(spark, loaded).stored("txn_log").count()
+    assert books.stored("txn_log").count() == before + appended
     assert all(part.by_month for part in books.table("txn_log").parts)
 
 

@@ -11,6 +11,10 @@ from tillbook.cli import build_parser, main
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+def run(job: str, folder: str, out: str, *options: str) -> None:
+    main([job, "--input", folder, "--output", out, *options])
+
+
 def test_every_job_is_a_command():
     parser = build_parser()
     assert all(name in parser.format_help() for name in JOBS)
@@ -21,7 +25,7 @@ def test_a_job_with_a_policy_file(spark, bank, out, tmp_path, capsys):
     policy = tmp_path / "policy.toml"
     policy.write_text("free_txns_per_month = 0\nactivity_fee = 0.1\n")
     folder = bank(txn_feed=[entry(1, "CD", 5), entry(2, "XX", 5)])
-    main(["post_incoming_transactions", "--input", folder, "--output", out, "--policy", str(policy)])
+    run("post_incoming_transactions", folder, out, "--policy", str(policy))
     balances = by(Books(spark, out).stored("accounts"), "account_id", "cleared_balance")
     assert balances[101] == Decimal("100004.9")
 
@@ -34,11 +38,12 @@ def test_a_job_with_a_policy_file(spark, bank, out, tmp_path, capsys):
 
 def test_a_report_is_kept_under_its_name(spark, bank, out):
     folder = bank(txn_log=[txn(1, "CD", 5, "2020-02-02 20:00")])
-    main(["today_totals", "--input", folder, "--output", out, "--as-of", "2020-02-02"])
-    assert by(Books(spark, out).stored("results/today_totals"), "txn_type", "total_amount") == {"CD": 5}
+    run("today_totals", folder, out, "--as-of", "2020-02-02")
+    totals = Books(spark, out).stored("results/today_totals")
+    assert by(totals, "txn_type", "total_amount") == {"CD": 5}
 
 
 def test_a_stream(spark, bank, out):
     folder = bank(txn_feed=[entry(1, "CW", 5)])
-    main(["stream_daily_withdrawals", "--input", folder, "--output", out, "--files-per-delivery", "1"])
+    run("stream_daily_withdrawals", folder, out, "--files-per-delivery", "1")
     assert Books(spark, out).stored("daily_withdrawals").count() == 1

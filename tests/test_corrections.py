@@ -57,13 +57,15 @@ def test_a_long_series_in_which_each_step_needs_the_one_before(spark, bank, as_i
 
 
 def test_merging_keeps_images_and_is_not_repeated(spark, bank, out):
-    requests = [amendment(1, 1, 9), amendment(2, 1, None, "cw"), amendment(3, 2, 1), amendment(4, 2, 5000)]
+    there_and_back = [amendment(3, 2, 1), amendment(4, 2, 5000)]
+    requests = [amendment(1, 1, 9), amendment(2, 1, None, "cw"), *there_and_back]
     folder = bank(txn_log=LOG, txn_amendments=requests)
     corrections.merge_amendments_with_images(spark, folder, out)
     assert corrections.merge_amendments_with_images(spark, folder, out).isEmpty()
 
     assert log_of(spark, out) == {1: ("CW", 9), 2: ("CD", 5000), 3: ("cw ", 70)}
-    assert tuples(Books(spark, out).stored("amendment_images")) == [(1, 101, 5000, 9, "CD", "CW", 2)]
+    images = Books(spark, out).stored("amendment_images")
+    assert tuples(images) == [(1, 101, 5000, 9, "CD", "CW", 2)]
 
 
 def test_a_second_correction_reverses_the_first_one(spark, bank, out):

@@ -23,7 +23,8 @@ def test_each_month_is_charged_once(spark, bank, out):
     fees.month_end_fee_run(spark, folder, out, month=APRIL)
 
     assert (cleared(spark, out)[101], cleared(spark, out)[102]) == (99900, 99700)
-    assert by(Books(spark, out).stored("fees/2024-04"), "account_id", "withdrawal_fee") == {102: 300}
+    charged = Books(spark, out).stored("fees/2024-04")
+    assert by(charged, "account_id", "withdrawal_fee") == {102: 300}
 
 
 def test_fees_taken_at_posting_are_not_taken_again(spark, bank, out):

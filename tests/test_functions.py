@@ -15,10 +15,11 @@ from tillbook.functions.text import money_text, padded
 from tillbook.operators.changes import append_rows, apply_updates, change_images
 
 LARGEST = Decimal("999999999999999.9999")
+AMOUNTS = st.decimals(-LARGEST, LARGEST, places=4)
 
 
 @settings(max_examples=10, deadline=None, derandomize=True)
-@given(st.lists(st.tuples(st.decimals(-LARGEST, LARGEST, places=4), st.integers(-1, 10**12)), min_size=20))
+@given(st.lists(st.tuples(AMOUNTS, st.integers(-1, 10**12)), min_size=20))
 def test_division_is_cut_toward_zero(spark, cases):
     rows = spark.createDataFrame(cases, "amount decimal(19,4), parts bigint")
     for amount, parts, quotient in tuples(rows.select("*", divide_down(rows.amount, rows.parts))):

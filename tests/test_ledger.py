@@ -58,7 +58,8 @@ def test_each_reason_in_its_order(spark, bank):
 def test_fees_on_many_transactions_and_on_much_cash(spark, bank):
     days = (1, 5, 10, 15, 20, 25, 30)
     often = [entry(day, "CW", 2000, f"2024-04-{day:02}") for day in days]
-    much = [entry(41 + n, "CW", amount, account_id=102) for n, amount in enumerate((30000, 30000, 20000))]
+    amounts = {41: 30000, 42: 30000, 43: 20000}
+    much = [entry(n, "CW", amount, account_id=102) for n, amount in amounts.items()]
     decisions = post_incoming_transactions(spark, bank(txn_feed=often + much))
 
     found = by(decisions, "entry_id", "activity_fee", "withdrawal_fee", "cleared_balance")

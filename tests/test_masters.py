@@ -36,7 +36,8 @@ def test_a_refused_opening_leaves_its_id_free(spark, bank, out):
 
 
 def test_cheques_in_transit_keep_an_account_open(spark, bank, out):
-    requests = [update(n, key, status="C", cleared_balance=0) for n, key in enumerate([123, 101, 101])]
+    named = enumerate([123, 101, 101])
+    requests = [update(n, account_id, status="C", cleared_balance=0) for n, account_id in named]
     masters.close_accounts(spark, bank(account_changes=requests), out)
 
     accounts = accounts_of(spark, out, "status", "cleared_balance")
@@ -66,7 +67,8 @@ def test_a_product_in_use_blocks_its_request(spark, bank, out, per_key, outcome,
         delete_requests=rows_of("delete_requests", (1, "SB"), (1, "Rd"), (1, "ZZ")),
     )
     outcomes = masters.guarded_master_delete(spark, folder, out, per_key=per_key)
-    assert by(outcomes, "key_value", "outcome") == {"SB": "IN_USE", "RD": outcome, "ZZ": "NOT_FOUND"}
+    expected = {"SB": "IN_USE", "RD": outcome, "ZZ": "NOT_FOUND"}
+    assert by(outcomes, "key_value", "outcome") == expected
     assert Books(spark, out).stored("products").count() == left
 
 

@@ -16,8 +16,7 @@ def plan_of(rows: DataFrame) -> str:
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    widths = {"spark.sql.maxMetadataStringLength": "2000", "spark.sql.debug.maxToStringFields": "200"}
-    with session_settings(spark, widths):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
@@ -35,8 +34,8 @@ def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, small_bank, monkey
 
 
 def test_only_the_needed_columns_are_read(spark, small_bank):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(JOBS["account_activity"](spark, small_bank)))
-    assert sorted(schemas) == [
+    plan = plan_of(JOBS["account_activity"](spark, small_bank))
+    assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [
         "account_id:bigint,holder_name:string",
         "txn_ts:timestamp_ntz,account_id:bigint",
     ]

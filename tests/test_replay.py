@@ -50,7 +50,10 @@ def a_week(bank):
             entry(14, "CW", 9000, "2024-04-21", 154),
             entry(15, "CW", 9000, "2024-04-23", 154),
         ],
-        delete_requests=[{"request_id": 41, "account_id": 200}, {"request_id": 42, "account_id": 135}],
+        delete_requests=[
+            {"request_id": 41, "account_id": 200},
+            {"request_id": 42, "account_id": 135},
+        ],
     )
 
 

@@ -38,15 +38,16 @@ def test_a_lone_account_is_both_extremes_and_has_no_second(spark, bank):
 
 
 def test_all_types_when_the_bank_saw_only_two(spark, bank):
-    log = [txn(1, "CD", 5, "2024-04-10"), txn(2, "CW", 3, "2024-04-11"), txn(3, "CQD", 1, "2024-01-01")]
+    recent = [txn(1, "CD", 5, "2024-04-10"), txn(2, "CW", 3, "2024-04-11")]
+    log = [*recent, txn(3, "CQD", 1, "2024-01-01")]
     found = customers.accounts_using_all_types(spark, bank(txn_log=log))
     assert tuples(found) == [(101, "Holder 101", 8, True, False)]
 
 
 def test_an_unknown_product_does_not_stand_in_for_a_missing_one(spark, bank):
     held = {"All": ["SB", "fd", "RD", "RD"], "Almost": ["SB", "FD", "XX"], None: ["SB", "FD", "RD"]}
-    pairs = [(name, product) for name, codes in held.items() for product in codes]
-    accounts = [account(n, holder_name=name, product_id=code) for n, (name, code) in enumerate(pairs)]
+    pairs = enumerate((name, product) for name, codes in held.items() for product in codes)
+    accounts = [account(n, holder_name=name, product_id=code) for n, (name, code) in pairs]
     assert tuples(customers.holders_of_all_products(spark, bank(accounts=accounts))) == [("All", 4)]
 
 
@@ -75,7 +76,8 @@ def test_branch_day_and_time_are_parameters(spark, bank):
         txn(4, "CD", 9, "2023-12-30"),
     ]
     folder, eve, new_year = bank(txn_log=log), date(2023, 12, 31), datetime(2024, 1, 1)
-    assert branches.branch_previous_month(spark, folder, branch_id="br2 ", as_of=new_year).count() == 3
+    december = branches.branch_previous_month(spark, folder, branch_id="br2 ", as_of=new_year)
+    assert december.count() == 3
     average = branches.average_amount_by_type(spark, folder, branch_id="BR2", day=eve)
     assert tuples(average) == [("CD", 3, Decimal("0.6666"))]
     heaviest = branches.heaviest_branch_days(spark, folder, branch_id="BR2", as_of=new_year)
@@ -85,7 +87,8 @@ def test_branch_day_and_time_are_parameters(spark, bank):
 
 
 def test_searches_take_any_subset_of_their_criteria(spark, bank):
-    folder = bank(txn_log=[txn(1, "cw", 0, None), txn(2, None, 0, None, 102), txn(3, "CW", 5, None)])
+    log = [txn(1, "cw", 0, None), txn(2, None, 0, None, 102), txn(3, "CW", 5, None)]
+    folder = bank(txn_log=log)
 
     def found(job, **criteria):
         return sorted(row[1] for row in tuples(job(spark, folder, **criteria)))

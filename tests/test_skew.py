@@ -21,7 +21,7 @@ pytestmark = pytest.mark.usefixtures("as_if_huge")
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows have key 7 and a third a null key. Half share one time; some have none."""
+    """A third of the rows have key 7 and a third a null key. Half share a time; some have none."""
     row = F.col("id")
     return spark.range(6000).select(
         "id",

@@ -102,7 +102,8 @@ def test_a_statement_longer_than_a_file_stays_whole_and_in_order(
     spark, medium_bank, out, as_if_huge, monkeypatch
 ):
     monkeypatch.setattr(documents, "LINES_PER_VOLUME", 10)
-    expected = [text for *_, text in sorted(tuples(statements.statement_documents(spark, medium_bank, out)))]
+    returned = statements.statement_documents(spark, medium_bank, out)
+    expected = [text for *_, text in sorted(tuples(returned))]
     content = set(expected)
     lines = printed(spark, out, "statement_documents/2024-03").split("\n")
     assert [line for line in lines if line in content] == expected
@@ -118,7 +119,8 @@ def test_loan_terms_at_simple_interest(spark, bank):
 
 
 def test_due_dates_count_from_the_start(spark, bank, out):
-    loans.loan_schedule(spark, bank(loans=[loan(1, 1200, 0, 1, "2024-01-31"), loan(2, 5, 5, 0)]), out)
+    folder = bank(loans=[loan(1, 1200, 0, 1, "2024-01-31"), loan(2, 5, 5, 0)])
+    loans.loan_schedule(spark, folder, out)
     due = by(Books(spark, out).stored("loan_schedule"), "month_no", "due_date")
     assert (len(due), due[1], due[2]) == (12, date(2024, 2, 29), date(2024, 3, 31))
 

@@ -49,7 +49,7 @@ def learn_habits(log: DataFrame) -> DataFrame:
 def score_entries(
     entries: DataFrame, log: DataFrame, accounts: DataFrame, branches: DataFrame
 ) -> DataFrame:
-    """Valid, complete entries with a surprise per signal, their ``score``, and its ``rank`` from 1."""
+    """Valid, complete entries with a surprise per signal, a ``score``, and a ``rank`` from 1."""
     entries = materialise(entries.withColumn("day", day_of("txn_ts")), "entries")
     habits = materialise(learn_habits(log), "habits")
     own_sums = habits.schema["own"].dataType.names

@@ -28,7 +28,8 @@ def active_accounts(log: DataFrame) -> DataFrame:
         log.dropna(subset=["branch_id", "account_id", "txn_ts"])
         .groupBy("branch_id", month_of("txn_ts").alias("month"))
         .agg(
-            F.count("*").alias("txns"), F.hll_sketch_agg("account_id", HLL_PRECISION).alias("sketch")
+            F.count("*").alias("txns"),
+            F.hll_sketch_agg("account_id", HLL_PRECISION).alias("sketch"),
         )
     )
     return (

@@ -21,8 +21,8 @@ def activity_fees(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """
     group = ["account_id", "month_start"]
     txns = log.dropna(subset=["account_id", "txn_ts"]).withColumn("month_start", month_of("txn_ts"))
-    banks_first = first_rows(txns, ["month_start"], ["txn_ts", "txn_id"], policy.free_txns_per_month)
-    free = banks_first.groupBy(*group).agg(F.count("*").alias("free"))
+    earliest = first_rows(txns, ["month_start"], ["txn_ts", "txn_id"], policy.free_txns_per_month)
+    free = earliest.groupBy(*group).agg(F.count("*").alias("free"))
     charged = F.col("txn_count") - or_zero("free")
     return (
         txns.groupBy(*group)

@@ -122,6 +122,12 @@ def tallies(txns: DataFrame) -> DataFrame:
     )
 
 
+def tallies_after(counted: DataFrame, txns: DataFrame) -> DataFrame:
+    """Rows of ``tallies`` with further accepted transactions added."""
+    sums = (F.sum(name).alias(name) for name in TALLIES)
+    return counted.unionByName(tallies(txns)).groupBy(*TALLY_KEY).agg(*sums)
+
+
 def tally_state(counted: DataFrame) -> DataFrame:
     """Rows of ``tallies`` as state. Zeros are left out, since a tally starts there anyway."""
     values = (state_value(name, number=F.col(name), part=F.col("period")) for name in TALLIES)

@@ -107,7 +107,7 @@ def trend_lines(
 
 
 def opening_counts(accounts: DataFrame) -> DataFrame:
-    """Accounts by product and opening month, by product, by month and in all, named by ``grain``."""
+    """Accounts by product and opening month, by product, by month and in all: the ``grain``."""
     product, month = ["product_id"], ["opened_year", "opened_month"]
     finest = accounts.groupBy(
         "product_id",

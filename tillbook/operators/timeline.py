@@ -64,7 +64,7 @@ def judge_writes(
 def accepted(requests: DataFrame, request_id: str, decisions: DataFrame, *kinds: str) -> DataFrame:
     """The requests of the given kinds that went through."""
     passed = decisions.where(F.col("kind").isin(*kinds) & F.isnull("reason"))
-    return requests.join(passed.select(F.col("write_id").alias(request_id)), request_id, "left_semi")
+    return requests.join(passed.select("write_id").toDF(request_id), request_id, "left_semi")
 
 
 def closing_balances(decisions: DataFrame) -> DataFrame:
@@ -119,7 +119,8 @@ def _account_changes(
     openings = judge_openings(changes, tables["accounts"], *masters, policy)
     updates = with_master_defect(changes.where(~F.col("is_opening")), *masters)
     fields = [F.col(name).alias(f"new_{name}") for name in steps.ACCOUNT_STATE]
+    sources = ((openings, OPENING, "reason"), (updates, UPDATE, "master_defect"))
     return [
         _as_writes(rows, kind, "change_id", "changed_at", *fields, F.col(defect).alias("defect"))
-        for rows, kind, defect in ((openings, OPENING, "reason"), (updates, UPDATE, "master_defect"))
+        for rows, kind, defect in sources
     ]

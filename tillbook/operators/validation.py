@@ -53,7 +53,7 @@ def label_entries(
     policy: Policy = DEFAULT_POLICY,
     extra_rules: Iterable[Rule] = (),
 ) -> DataFrame:
-    """Each entry with all the ``reasons`` against it, joined by commas, and whether it is ``valid``.
+    """Each entry with all ``reasons`` against it, joined by commas, and whether it is ``valid``.
 
     For the count limits the logged rows of a period come first, then the entries, valid or not.
     """
@@ -143,7 +143,7 @@ def _with_status(entries: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _within_limits(entries: DataFrame, log: DataFrame, policy: Policy) -> DataFrame:
-    """The entries that fit their count limit. Only a period's first few can, however many it has."""
+    """The entries that fit their count limit. Only a period's first few can, however long."""
     most = max(policy.withdrawals_per_day, policy.deposits_per_month)
     logged = limited_txns(same_months(log, entries)).groupBy(*LIMIT_GROUP).count()
     return (

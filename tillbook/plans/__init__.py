@@ -1,4 +1,4 @@
-"""The batch jobs. Each takes a session and the folder of the bank's tables, and returns a DataFrame.
+"""The batch jobs. Each takes a session and a folder of tables, and returns a DataFrame.
 
 A job that changes the books also takes ``output_dir``. It reads that folder laid over the input
 folder, publishes all its outputs there in one release, and returns what this run did. Without an

@@ -1,4 +1,4 @@
-"""Jobs that apply amendments to logged transactions. Each amendment is taken by only one of them."""
+"""Jobs that apply amendments to logged transactions. Only one of them takes any amendment."""
 
 from functools import partial
 

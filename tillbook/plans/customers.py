@@ -39,7 +39,7 @@ def no_recent_cash_deposit(
 def earlier_non_deposit_types(
     spark: SparkSession, input_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days: int = 15
 ) -> DataFrame:
-    """List each name and address with the types other than cash deposit used before the last days."""
+    """List the types other than cash deposit that each holder used before the last days."""
     period = Period(end=as_of - timedelta(days))
     return customers.other_types_used(*_inputs(spark, input_dir), period)
 

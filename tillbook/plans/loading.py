@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.codes import normalise_codes
-from tillbook.operators import audits
+from tillbook.operators.audits import control_totals
 from tillbook.sources.books import Books
 from tillbook.sources.schemas import STORED_TABLES
 
@@ -24,5 +24,5 @@ def load_bank_tables(
         for name, rows in delivered.items():
             source.verify(name)
             release.replace(name, normalise_codes(rows), by_month=name == "txn_log")
-    totals = (audits.control_totals(name, books.stored(name), delivered[name]) for name in delivered)
+    totals = (control_totals(name, books.stored(name), rows) for name, rows in delivered.items())
     return reduce(DataFrame.unionByName, totals)

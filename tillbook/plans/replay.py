@@ -76,7 +76,8 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
 
         corrections = timeline.accepted(corrections, "amendment_id", decisions, AMENDMENT)
         entries = timeline.accepted(entries, "entry_id", decisions, TRANSACTION)
-        _publish_transactions(release, tables, materialise(entries, "accepted"), corrections, policy)
+        entries = materialise(entries, "accepted")
+        _publish_transactions(release, tables, entries, corrections, policy)
     return decisions
 
 

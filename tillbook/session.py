@@ -3,6 +3,7 @@
 The jobs give the same results in any session; these settings only affect speed.
 """
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A single job can generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Streams remember every entry id, because a copy may arrive at any time. That outgrows a heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +24,17 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine tasks are short, so what counts is the cost of starting one.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:NewSize=1g"
+        " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tillbook",
@@ -28,8 +42,15 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether a master runs everything in one process."""
+    return master.split("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -69,7 +69,9 @@ class Books:
 
     def delivered_path(self, name: str) -> str:
         """The file or folder to which the bank delivers a table."""
-        return self._source.delivered_path(name) if self._source else f"{self.folder}/{name}.parquet"
+        if self._source:
+            return self._source.delivered_path(name)
+        return f"{self.folder}/{name}.parquet"
 
     def has(self, name: str) -> bool:
         return self.table(name) is not None

@@ -53,8 +53,11 @@ class Table:
 
     def without_months(self, months: Collection[str]) -> Self:
         """A table that is stored by month, less some of its months."""
-        parts = (replace(part, superseded=tuple({*part.superseded, *months})) for part in self.parts)
-        return replace(self, parts=tuple(parts))
+        parts = tuple(
+            replace(part, superseded=tuple(sorted({*part.superseded, *months})))
+            for part in self.parts
+        )
+        return replace(self, parts=parts)
 
     def _load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.read.schema(self.schema).format(self.format).load(paths)

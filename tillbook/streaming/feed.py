@@ -74,9 +74,7 @@ def stream_ledger(
         moved = accounts.join(ledger.account_totals(accepted), "account_id")
         balances = posting.move_balances(moved, "change").select("account_id", *posting.BALANCES)
         release.upsert("ledger_balances", balances, ["account_id"])
-        sums = (F.sum(name).alias(name) for name in ledger.TALLIES)
-        counted = counted.unionByName(ledger.tallies(accepted)).groupBy(*ledger.TALLY_KEY).agg(*sums)
-        release.upsert("ledger_tallies", counted, ledger.TALLY_KEY)
+        release.upsert("ledger_tallies", ledger.tallies_after(counted, accepted), ledger.TALLY_KEY)
 
     entries = _once_each(read_stream(books, "txn_feed", pace))
     run_stream(books, "stream_ledger", entries, publish, pace)
@@ -129,7 +127,8 @@ def stream_monthly_limits(
         release.upsert("monthly_limits", limits, ["account_id", "month_start"])
 
     entries = _once_each(read_stream(books, "txn_feed", pace), "txn_type")
-    run_stream(books, "stream_monthly_limits", fees.monthly_counts(entries), publish, pace, "update")
+    months = fees.monthly_counts(entries)
+    run_stream(books, "stream_monthly_limits", months, publish, pace, "update")
     return books.stored("monthly_limits")
 
 
