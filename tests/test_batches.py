@@ -6,6 +6,7 @@ from tests.bank import account, entry
 from tests.checks import assert_same_rows, by, tuples
 from tests.serial import BALANCES, SerialBank
 from tillbook import Books
+from tillbook.operators import batches
 from tillbook.plans.feed import replay_atomic_batches
 
 
@@ -39,6 +40,16 @@ def test_accounts_near_their_floor_that_depend_on_each_other(spark, bank, out, a
     assert min(verdicts.count(True), verdicts.count(False)) > 4
 
 
+def test_a_long_chain_does_not_take_a_pass_per_link(spark, bank, out, as_if_huge, monkeypatch):
+    passes, by_bounds = [], batches._verdicts_by_bounds
+    monkeypatch.setattr(
+        batches, "_verdicts_by_bounds", lambda legs: passes.append(1) or by_bounds(legs)
+    )
+    feed = [entry(n, *(("CW", 150 + n % 7) if n % 2 else ("CD", 100))) for n in range(900)]
+    assert_like_serial(spark, bank(accounts=[account(101, 1000)], txn_feed=feed), out)
+    assert len(passes) <= 5
+
+
 def test_an_undone_batch_takes_back_the_funds_that_the_next_needed(spark, bank, out):
     feed = [
         entry(1, "CD", 5000, account_id=154, batch_id=1),

@@ -97,6 +97,7 @@ def test_searches_take_any_subset_of_their_criteria(spark, bank):
     assert found(search.find_transactions, account_id=101, txn_type="cw ") == [1, 3]
     assert found(search.find_accounts, below=Decimal(2000)) == [135, 154]
     assert found(search.find_accounts, account_id=135, above=Decimal(0)) == [135]
+    assert found(search.find_accounts, branch_id="br1", product_id="FD") == [105]
 
 
 def test_views_and_tables_can_be_queried_by_name(spark, bank):

@@ -53,6 +53,11 @@ def transaction_rules(presented_at: Column, policy: Policy) -> list[Rule]:
     ]
 
 
+def entry_rules(policy: Policy) -> list[Rule]:
+    """The rules on the own fields of an incoming entry that is about to be posted."""
+    return [missing_field(), *transaction_rules(F.col("submitted_at"), policy)]
+
+
 def account_not_open() -> Rule:
     """Only open accounts transact. ``status`` is null for an unknown account, which fails too."""
     return Rule("ACCOUNT_NOT_OPEN", ~F.col("status").eqNullSafe(OPEN))

@@ -9,7 +9,7 @@ from tillbook.functions.codes import CLOSED, INOPERATIVE, OPEN
 from tillbook.functions.money import MONEY, or_zero, wide
 from tillbook.functions.periods import months_since
 from tillbook.functions.rules import Rule, balance_order, below_product_minimum, first_broken
-from tillbook.operators.changes import default_date, last_changes
+from tillbook.operators.changes import default_date, last_changes, with_unknown_key
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import first_rows, lookup
 from tillbook.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_FIELDS
@@ -19,19 +19,6 @@ CHANGE_ORDER = ("changed_at", "change_id")
 _PARTICULARS = ("account_id", "holder_name", "address", "branch_id", "product_id")
 
 
-def with_master_defect(changes: DataFrame, branches: DataFrame, products: DataFrame) -> DataFrame:
-    """Add as ``master_defect`` the reason, if any, why a change's branch or product won't do."""
-    checked, rules = changes, []
-    for master, key, reason in (
-        (branches, "branch_id", "UNKNOWN_BRANCH"),
-        (products, "product_id", "UNKNOWN_PRODUCT"),
-    ):
-        known = master.select(key, F.lit(True).alias(f"known_{key}"))
-        checked = lookup(checked, known, key, "left", row_id="change_id", like=changes)
-        rules.append(Rule(reason, F.isnotnull(key) & F.isnull(f"known_{key}")))
-    return checked.select(*changes.columns, first_broken(rules).alias("master_defect"))
-
-
 def judge_openings(
     changes: DataFrame,
     accounts: DataFrame,
@@ -41,10 +28,10 @@ def judge_openings(
 ) -> DataFrame:
     """Each opening with the ``reason`` for its refusal, or null. A refused one takes no id."""
     own_rules = first_broken([balance_order(), below_product_minimum(policy)])
-    defect = F.coalesce(F.when(F.isnull("account_id"), "MISSING_ID"), "master_defect", own_rules)
-    openings = with_master_defect(_openings(changes), branches, products).withColumn(
-        "defect", defect
-    )
+    defect = F.coalesce(F.when(F.isnull("account_id"), "MISSING_ID"), "unknown_key", own_rules)
+    masters = {"branch_id": branches, "product_id": products}
+    checked = with_unknown_key(_openings(changes), "change_id", **masters)
+    openings = checked.withColumn("defect", defect)
     sound = openings.where(F.isnull("defect")).select("account_id", *CHANGE_ORDER)
     winners = (
         first_rows(sound, ["account_id"], CHANGE_ORDER, 1)

@@ -7,13 +7,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import code_columns, normal_code
+from tillbook.functions.codes import TXN_TYPES, code_columns, is_type, normal_code
 from tillbook.functions.money import MONEY, total, wide
+from tillbook.functions.periods import day_of
 from tillbook.functions.rules import (
     account_not_open,
     all_broken,
     below_product_minimum,
     first_broken,
+    is_high_value,
     product_minimum,
     transaction_rules,
 )
@@ -83,6 +85,21 @@ def over_count_limits(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
     ).where(F.isnotnull("reason"))
 
 
+def split_payments(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """An account's amounts of one type and day that are high in value together but not alone."""
+    return (
+        log.where(is_type(*TXN_TYPES) & (F.col("amount") > 0) & ~is_high_value(policy))
+        .dropna(subset=["account_id", "txn_ts"])
+        .groupBy("account_id", day_of("txn_ts").alias("txn_date"), "txn_type")
+        .agg(
+            F.count("*").alias("part_count"),
+            F.max("amount").alias("largest_part"),
+            total("amount").alias("total_amount"),
+        )
+        .where(is_high_value(policy, "total_amount"))
+    )
+
+
 def under_minimum(accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The accounts that hold less than their product's minimum, and by how much."""
     shortfall = wide(product_minimum(policy) - F.col("cleared_balance"))

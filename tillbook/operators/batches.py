@@ -7,9 +7,11 @@ It is reached in parallel by narrowing bounds. A *leg* is the part of a batch th
 account. The balance that a leg meets lies between a worst case, in which every undecided earlier
 debit goes through and no credit does, and the opposite best case. A batch whose legs all pass in
 the worst case commits, and one with a leg that fails even in the best case is undone. Each verdict
-narrows the bounds of the rest, and only undecided legs go on to the next pass.
+narrows the bounds of the rest, and only undecided legs go on to the next pass. Where each batch
+of a long chain hangs on the last, bounds help little, and a bounded stretch is tried in order.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable
 from decimal import Decimal, localcontext
@@ -28,6 +30,11 @@ from tillbook.skew import lookup, running_totals
 from tillbook.skew.slices import task_rows
 from tillbook.sources.scratch import materialise
 
+# A pass has stalled if it leaves more than this share of the legs open. The earliest batches are
+# then tried in order, up to this many times the rows that one task is normally given.
+STALLED_SHARE = 0.75
+STALLED_TASKS = 25
+
 _LEG = ("batch_id", "account_id", "change", "slack")
 
 
@@ -89,17 +96,19 @@ def _decide(steps: DataFrame) -> DataFrame:
     )
     doomed = steps.where(~F.col("sound")).select("batch_id", F.lit(False).alias("committed"))
     legs = _still_open(materialise(legs, "batch-legs"), doomed.distinct())
-    verdicts = []
+    enough_for_a_task = task_rows(steps.sparkSession)
+    verdicts, open_legs = [], math.inf
     while True:
         # The first undecided batch has equal bounds, so every pass decides something.
-        verdicts.append(materialise(_verdicts_by_bounds(legs), "batch-verdicts"))
+        verdicts.append(_verdicts_by_bounds(legs))
         legs = _still_open(legs, verdicts[-1])
-        if legs.count() <= task_rows(legs.sparkSession):
-            break
-    # The rest has just been counted, and is quicker to try in order than to narrow further.
-    in_order = legs.select(*_LEG).repartition(1).sortWithinPartitions("batch_id")
-    rest = in_order.mapInArrow(_verdicts_in_order, "batch_id bigint, committed boolean")
-    return reduce(DataFrame.unionByName, verdicts, materialise(rest, "batch-verdicts"))
+        before, open_legs = open_legs, legs.count()
+        if open_legs > max(STALLED_SHARE * before, enough_for_a_task):
+            verdicts.append(_verdicts_in_order(_earliest(legs, STALLED_TASKS * enough_for_a_task)))
+            legs = _still_open(legs, verdicts[-1])
+            open_legs = legs.count()
+        if open_legs <= enough_for_a_task:
+            return reduce(DataFrame.unionByName, verdicts, _verdicts_in_order(legs))
 
 
 def _still_open(legs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -130,10 +139,26 @@ def _still_open(legs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def _verdicts_by_bounds(legs: DataFrame) -> DataFrame:
     verdict = F.when(F.count_if("must_fail") > 0, False).when(F.count_if("may_fail") == 0, True)
-    return legs.groupBy("batch_id").agg(verdict.alias("committed")).dropna()
+    decided = legs.groupBy("batch_id").agg(verdict.alias("committed")).dropna()
+    return materialise(decided, "batch-verdicts")
+
+
+def _earliest(legs: DataFrame, most: int) -> DataFrame:
+    """The legs of the first batches: as many whole batches as have at most ``most`` legs."""
+    sizes = materialise(legs.groupBy("batch_id").count(), "batch-sizes")
+    counted = running_totals(sizes, [], ["batch_id"], {"so_far": F.col("count")})
+    last = counted.where(F.col("so_far") <= most).agg(F.max("batch_id")).scalar()
+    return legs.where(F.col("batch_id") <= last)
+
+
+def _verdicts_in_order(legs: DataFrame) -> DataFrame:
+    """Try the first undecided batches one by one, in one task. The caller has bounded them."""
+    in_order = legs.select(*_LEG).repartition(1).sortWithinPartitions("batch_id")
+    decided = in_order.mapInArrow(_try_batches, "batch_id bigint, committed boolean")
+    return materialise(decided, "batch-verdicts")
 
 
-def _verdicts_in_order(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+def _try_batches(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     moved: dict[int, Decimal] = defaultdict(Decimal)
     verdicts = {}
     all_legs = (leg for batch in batches for leg in batch.to_pylist())

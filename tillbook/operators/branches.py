@@ -13,6 +13,7 @@ from tillbook.functions.codes import (
     CASH_DEPOSIT,
     CASH_WITHDRAWAL,
     CHEQUE_DEPOSIT,
+    OPEN,
     TXN_TYPES,
     has_code,
     is_manager,
@@ -31,6 +32,15 @@ def transactions_at(log: DataFrame, branch_id: str, period: Period) -> DataFrame
     return during(log, period).where(has_code("branch_id", branch_id)).select(*TXN_COLUMNS)
 
 
+def customer_base(accounts: DataFrame) -> DataFrame:
+    """The distinct holder names and the accounts of each home branch."""
+    return accounts.groupBy("branch_id").agg(
+        F.count_distinct("holder_name").alias("customer_count"),
+        F.count("*").alias("account_count"),
+        F.count_if(F.col("status") == OPEN).alias("open_accounts"),
+    )
+
+
 def cash_deposits(log: DataFrame, period: Period) -> DataFrame:
     """The cash paid in at each branch."""
     deposits = during(log, period).where(is_type(CASH_DEPOSIT))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
-from tillbook.skew import number_rows
+from tillbook.functions.rules import Rule, first_broken
+from tillbook.skew import lookup, number_rows
 
 
 def default_date(rows: DataFrame, column: str, written_at: Column | str) -> DataFrame:
@@ -33,6 +34,20 @@ def append_rows(
     return table.unionByName(rows.select(*shared), allowMissingColumns=True)
 
 
+def with_unknown_key(rows: DataFrame, row_id: str, **masters: DataFrame) -> DataFrame:
+    """Add as ``unknown_key`` a reason, such as UNKNOWN_BRANCH, if a row would be an orphan.
+
+    Each keyword names a column and the master that must hold its value, unless that is null.
+    """
+    checked, rules = rows, []
+    for key, master in masters.items():
+        known = master.select(key, F.lit(True).alias(f"known_{key}"))
+        checked = lookup(checked, known, key, "left", row_id=row_id, like=rows)
+        reason = f"UNKNOWN_{key.removesuffix('_id').upper()}"
+        rules.append(Rule(reason, F.isnotnull(key) & F.isnull(f"known_{key}")))
+    return checked.select(*rows.columns, first_broken(rules).alias("unknown_key"))
+
+
 def last_changes(changes: DataFrame, key: str, order: Sequence[str], *fields: str) -> DataFrame:
     """Per key, each field's last non-null value, and the number of changes as ``change_count``."""
     position = F.struct(*order)

@@ -16,13 +16,7 @@ from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import both_fees
 from tillbook.functions.money import or_zero, signed_amount, total, total_or_zero
 from tillbook.functions.periods import Period, during
-from tillbook.functions.rules import (
-    Rule,
-    first_broken,
-    is_high_value,
-    missing_field,
-    transaction_rules,
-)
+from tillbook.functions.rules import Rule, entry_rules, first_broken, is_high_value
 from tillbook.operators import steps
 from tillbook.operators.posting import BALANCES, move_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -47,7 +41,7 @@ def post_entries(
     ``state`` is what the accounts start from; see ``opening_state``. ``extra_rules`` are judged
     after the built-in rules on the entry's own fields.
     """
-    rules = [missing_field(), *transaction_rules(F.col("submitted_at"), policy), *extra_rules]
+    rules = [*entry_rules(policy), *extra_rules]
     screened = with_periods(entries).withColumn("defect", first_broken(rules))
     step = partial(steps.post_entry, policy)
     fold = Fold("account_id", order, step, steps.ENTRY_READS, steps.POSTING_RETURNS)

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import or_zero
+from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
+from tillbook.functions.money import or_zero, signed_amount
 from tillbook.functions.periods import Period, during, month_of, months_since
 
 
@@ -106,6 +107,29 @@ def trend_lines(
     )
 
 
+def flows(products: DataFrame, accounts: DataFrame, log: DataFrame, period: Period) -> DataFrame:
+    """Every product's transactions in a period, and the money paid in, paid out and kept."""
+    per_account = (
+        during(log, period)
+        .groupBy("account_id")
+        .agg(
+            F.count("*").alias("txns"),
+            F.sum(F.when(is_type(CASH_WITHDRAWAL), F.col("amount"))).alias("withdrawn"),
+            F.sum(signed_amount()).alias("net"),
+        )
+    )
+    sums = (F.sum(name).alias(name) for name in ("txns", "withdrawn", "net"))
+    per_product = per_account.join(accounts, "account_id").groupBy("product_id").agg(*sums)
+    return products.join(per_product, "product_id", "left").select(
+        "product_id",
+        "product_name",
+        or_zero("txns").alias("txn_count"),
+        (or_zero("net") + or_zero("withdrawn")).alias("paid_in"),
+        or_zero("withdrawn").alias("paid_out"),
+        or_zero("net").alias("net_inflow"),
+    )
+
+
 def opening_counts(accounts: DataFrame) -> DataFrame:
     """Accounts by product and opening month, by product, by month and in all: the ``grain``."""
     product, month = ["product_id"], ["opened_year", "opened_month"]

@@ -31,8 +31,13 @@ def matching_accounts(
     account_ids: Iterable[int] | None = None,
     above: Decimal | None = None,
     below: Decimal | None = None,
+    branch_id: str | None = None,
+    product_id: str | None = None,
 ) -> DataFrame:
-    """The accounts with one of the ids and a cleared balance strictly inside the band."""
+    """The accounts with one of the ids, a cleared balance strictly inside a band, and the codes."""
+    for column, code in (("branch_id", branch_id), ("product_id", product_id)):
+        if code is not None:
+            accounts = accounts.where(has_code(column, code))
     if account_ids is not None:
         accounts = accounts.where(F.col("account_id").isin(*account_ids))
     if above is not None:

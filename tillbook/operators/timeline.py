@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.fees import FEES
-from tillbook.functions.rules import Rule, first_broken, missing_field, transaction_rules
+from tillbook.functions.rules import entry_rules, first_broken
 from tillbook.operators import ledger, steps
-from tillbook.operators.accounts import judge_openings, with_master_defect
+from tillbook.operators.accounts import judge_openings
 from tillbook.operators.amendments import with_targets
+from tillbook.operators.changes import with_unknown_key
 from tillbook.operators.posting import BALANCES
 from tillbook.operators.steps import AMENDMENT, KINDS, OPENING, TRANSACTION, UPDATE
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.skew import Fold, lookup
+from tillbook.skew import Fold
 from tillbook.skew.state import state_value
 from tillbook.sources.scratch import materialise
 
@@ -93,16 +94,10 @@ def _as_writes(
 
 def _transactions(entries: DataFrame, tables: Mapping[str, DataFrame], policy: Policy) -> DataFrame:
     """Entries under the usual rules, and two more that keep new orphans out of the log."""
-    checked = entries
-    rules = [missing_field(), *transaction_rules(F.col("submitted_at"), policy)]
-    for master, key, reason in (
-        ("branches", "branch_id", "UNKNOWN_BRANCH"),
-        ("bank_users", "user_id", "UNKNOWN_USER"),
-    ):
-        known = tables[master].select(key, F.lit(True).alias(f"known_{key}"))
-        checked = lookup(checked, known, key, "left", row_id="entry_id", like=entries)
-        rules.append(Rule(reason, F.isnotnull(key) & F.isnull(f"known_{key}")))
-    fields = ("txn_ts", "txn_type", "amount", first_broken(rules).alias("defect"))
+    masters = {"branch_id": tables["branches"], "user_id": tables["bank_users"]}
+    checked = with_unknown_key(entries, "entry_id", **masters)
+    defect = F.coalesce(first_broken(entry_rules(policy)), "unknown_key")
+    fields = ("txn_ts", "txn_type", "amount", defect.alias("defect"))
     return _as_writes(checked, TRANSACTION, "entry_id", "submitted_at", *fields)
 
 
@@ -115,11 +110,11 @@ def _amendments(amendments: DataFrame, tables: Mapping[str, DataFrame]) -> DataF
 def _account_changes(
     changes: DataFrame, tables: Mapping[str, DataFrame], policy: Policy
 ) -> list[DataFrame]:
-    masters = (tables["branches"], tables["products"])
-    openings = judge_openings(changes, tables["accounts"], *masters, policy)
-    updates = with_master_defect(changes.where(~F.col("is_opening")), *masters)
+    masters = {"branch_id": tables["branches"], "product_id": tables["products"]}
+    openings = judge_openings(changes, tables["accounts"], *masters.values(), policy)
+    updates = with_unknown_key(changes.where(~F.col("is_opening")), "change_id", **masters)
     fields = [F.col(name).alias(f"new_{name}") for name in steps.ACCOUNT_STATE]
-    sources = ((openings, OPENING, "reason"), (updates, UPDATE, "master_defect"))
+    sources = ((openings, OPENING, "reason"), (updates, UPDATE, "unknown_key"))
     return [
         _as_writes(rows, kind, "change_id", "changed_at", *fields, F.col(defect).alias("defect"))
         for rows, kind, defect in sources

@@ -12,9 +12,9 @@ from tillbook.functions.rules import (
     Rule,
     account_not_open,
     all_broken,
+    entry_rules,
     first_broken,
     is_high_value,
-    missing_field,
     transaction_rules,
 )
 from tillbook.operators.ledger import TIME_ORDER, same_months
@@ -96,12 +96,7 @@ def screen_entries(
     extra_rules: Iterable[Rule] = (),
 ) -> DataFrame:
     """Judge each entry alone, so that neither order nor other entries matter."""
-    rules = [
-        missing_field(),
-        *transaction_rules(F.col("submitted_at"), policy),
-        account_not_open(),
-        *extra_rules,
-    ]
+    rules = [*entry_rules(policy), account_not_open(), *extra_rules]
     accepted = F.isnull("reason")
     return (
         _with_status(entries, accounts)

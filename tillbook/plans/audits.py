@@ -65,6 +65,13 @@ def high_value_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return reconciliation.match_high_values(books.read("high_value_txns"), books.read("txn_log"))
 
 
+def split_payment_audit(
+    spark: SparkSession, input_dir: str, *, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Find days on which an account moved a high value in parts that each escaped the threshold."""
+    return audits.split_payments(Books(spark, input_dir).read("txn_log"), policy)
+
+
 def double_entry_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find transactions that were logged more than once, and the money posted in excess."""
     return reconciliation.double_entries(Books(spark, input_dir).read("txn_log"))

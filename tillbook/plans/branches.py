@@ -25,6 +25,11 @@ def branch_previous_month(
     return branches.transactions_at(log, branch_id, Period.month(as_of, -1))
 
 
+def customers_per_branch(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each home branch's customers, accounts and open accounts."""
+    return branches.customer_base(Books(spark, input_dir).read("accounts"))
+
+
 def recent_cash_deposits(
     spark: SparkSession, input_dir: str, *, as_of: datetime = DEFAULT_AS_OF, days: int = 5
 ) -> DataFrame:

@@ -37,6 +37,14 @@ def product_trend_fit(
     return products.trend_lines(*_inputs(spark, input_dir), as_of, months)
 
 
+def product_year_to_date(
+    spark: SparkSession, input_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Total what was paid into and out of each product since the start of the year."""
+    year_so_far = Period(datetime(as_of.year, 1, 1), as_of)
+    return products.flows(*_inputs(spark, input_dir), year_so_far)
+
+
 def account_opening_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count accounts by product and opening month, by product, by month and for the whole bank."""
     return products.opening_counts(Books(spark, input_dir).read("accounts"))

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,14 +35,15 @@ def daily_report_pack(
         with books.release("daily_report_pack"):
             pass
 
-    def produce(report: partial) -> tuple:
+    def produce(report: partial) -> dict:
         name = report.func.__name__
         table = f"reports/{as_of:%Y-%m-%dT%H%M%S}-{branch_id}/{name}"
         resumed = books.has(table)
         if not resumed:
             with books.release("daily_report_pack") as release:
                 release.replace(table, report(spark, books.folder))
-        return name, table, books.stored(table).count(), resumed
+        row_count = books.stored(table).count()
+        return {"report": name, "table_name": table, "row_count": row_count, "resumed": resumed}
 
     with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
         runs = [
@@ -50,9 +52,7 @@ def daily_report_pack(
         ]
     index = [run.result() for run in runs]
     views.register_views(spark, books.folder, as_of)
-    return spark.createDataFrame(
-        index, "report string, table_name string, row_count bigint, resumed boolean"
-    )
+    return spark.createDataFrame(pa.Table.from_pylist(index))
 
 
 def _reports(as_of: datetime, branch_id: str) -> list[partial]:

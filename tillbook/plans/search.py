@@ -42,10 +42,13 @@ def find_accounts(
     account_id: int | None = None,
     above: Decimal | None = None,
     below: Decimal | None = None,
+    branch_id: str | None = None,
+    product_id: str | None = None,
 ) -> DataFrame:
-    """Look up accounts by number, by either end of a band of cleared balance, or by all three."""
+    """Look up accounts by any of number, band of cleared balance, branch and product."""
     account_ids = None if account_id is None else [account_id]
     criteria = {"account_ids": account_ids, "above": above, "below": below}
+    criteria |= {"branch_id": branch_id, "product_id": product_id}
     accounts = Books(spark, input_dir).read("accounts")
     return _run(search.matching_accounts, accounts, criteria, STANDING_ACCOUNT_SEARCHES)
 

@@ -72,12 +72,13 @@ class Release:
 
         Of a table that is stored by month, only the months that hold such rows are rewritten.
         """
-        table = self.tables.get(name) or self._current(name)
+        table = self._table(name)
         rows = table.read(self._spark)
         if not all(part.by_month for part in table.parts):
             self.replace(name, change(rows))
             return
         touched = rows.join(keys.distinct(), keys.columns, "left_semi")
+        # One row per calendar month at most.
         months = [month for (month,) in touched.select(month_label()).distinct().collect()]
         if months:
             self.tables[name] = table.without_months(months)
@@ -129,8 +130,11 @@ class Release:
         self._start(save, path)
         self.tables[name] = Table(schema, (Part(path),), format=file_format)
 
+    def _table(self, name: str) -> Table | None:
+        return self.tables.get(name) or self._current(name)
+
     def _parts(self, name: str) -> tuple[Part, ...]:
-        table = self.tables.get(name) or self._current(name)
+        table = self._table(name)
         return table.parts if table else ()
 
     def _is_by_month(self, name: str) -> bool:
