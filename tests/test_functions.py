@@ -63,4 +63,4 @@ def test_appending_updating_and_imaging_any_table(spark):
     updates = spark.createDataFrame([(5, 3), (9, None), (77, 4)], "id bigint, n int")
     updated = apply_updates(table, updates, "id")
     assert sorted(tuples(updated)) == [(5, "a", 3), (9, "b", 1)]
-    assert tuples(change_images(table, updated, "id", "name", "n")) == [(5, "a", None, "a", 3)]
+    assert tuples(change_images(table, updated, "id", "name", "n")) == [(5, "a", "a", None, 3)]

@@ -96,7 +96,7 @@ def teller_limit_breaches(
     This also catches a series of small corrections that each stay within the tolerance.
     """
     change = F.col("new_amount") - F.col("old_amount")
-    beyond = corrected.where(F.abs(change) > F.col("old_amount") * policy.teller_tolerance)
+    beyond = corrected.where(F.abs(change) > F.abs("old_amount") * policy.teller_tolerance)
     tellers = users.where(is_teller()).select("user_id")
     return lookup(beyond, tellers, "user_id", "left_semi", row_id="txn_id").select(
         "txn_id", "account_id", "user_id", "old_amount", "new_amount", "amendment_count"

@@ -76,7 +76,8 @@ def change_images(before: DataFrame, after: DataFrame, key: str, *fields: str) -
         rows.select(key, *(F.col(name).alias(f"{age}_{name}") for name in fields))
         for rows, age in ((before, "old"), (after, "new"))
     )
-    return old.join(new, key).where(differs(*fields))
+    side_by_side = (f"{age}_{name}" for name in fields for age in ("old", "new"))
+    return old.join(new, key).where(differs(*fields)).select(key, *side_by_side)
 
 
 def differs(*fields: str) -> Column:

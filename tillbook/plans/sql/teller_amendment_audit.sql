@@ -7,4 +7,4 @@ WITH latest AS (
 )
 SELECT txn_id, account_id, user_id, amount AS old_amount, new_amount, amendment_count
 FROM txn_log JOIN latest USING (txn_id) JOIN bank_users USING (user_id)
-WHERE left(designation, 1) IN ('T', 't') AND abs(new_amount - amount) * 10 > amount
+WHERE left(designation, 1) IN ('T', 't') AND abs(new_amount - amount) * 10 > abs(amount)
