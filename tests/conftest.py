@@ -1,12 +1,13 @@
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.bank import write_bank
-from tests.checks import session_settings
+from tests.checks import plan_of, session_settings
 from tests.messy_bank import messy_tables
 from tillbook import build_session
 from tillbook.skew.slices import TASK_ROWS
@@ -84,3 +85,20 @@ def any_bank(request: pytest.FixtureRequest) -> str:
         request.getfixturevalue("as_if_huge")
     kind = {"generated": "medium"}.get(request.param, request.param.split()[0])
     return request.getfixturevalue(f"{kind}_bank")
+
+
+@pytest.fixture
+def scalable(monkeypatch: pytest.MonkeyPatch) -> Callable[[DataFrame], DataFrame]:
+    """Fails on a plan that pairs all rows or calls Python per row: any written, and any given."""
+    write = DataFrameWriter.parquet
+
+    def checked(rows: DataFrame) -> DataFrame:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+        return rows
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        checked(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    return checked

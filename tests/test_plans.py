@@ -3,34 +3,22 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.checks import session_settings
-from tillbook.catalog import JOBS
+from tests.checks import plan_of, session_settings
+from tillbook.catalog import JOBS, sql_of
 from tillbook.plans.loading import load_bank_tables
 
 
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, small_bank, monkeypatch, name):
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, path):
-        plans.append(plan_of(writer._df))
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    plans.append(plan_of(JOBS[name](spark, small_bank)))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(plans))
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not sql_of(job)])
+def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, small_bank, scalable, name):
+    """The jobs that have SQL get the same check when they are compared with it."""
+    scalable(JOBS[name](spark, small_bank))
 
 
 def test_only_the_needed_columns_are_read(spark, small_bank):

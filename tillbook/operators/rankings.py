@@ -1,10 +1,12 @@
 """Who holds the largest and smallest cleared balances. Null balances take no part.
 
 "Second" can be counted by row, when it is still the extreme if that is tied, or by distinct value.
-Both are reported. No ranking here sorts the account master.
+Both are reported. No ranking here brings the accounts of a bank or branch into one task.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.skew import first_rows, lookup
@@ -12,6 +14,7 @@ from tillbook.sources.scratch import materialise
 
 _BALANCE = "cleared_balance"
 _HOLDER = ("account_id", "holder_name", "address", "branch_id")
+_WAYS = ("by_row", "by_value")
 
 
 def extremes(accounts: DataFrame, branches: DataFrame) -> DataFrame:
@@ -26,12 +29,17 @@ def extremes(accounts: DataFrame, branches: DataFrame) -> DataFrame:
 
 def second_extremes(accounts: DataFrame, branches: DataFrame) -> DataFrame:
     """All accounts at the second-highest balance (side ``high``) or second-lowest (``low``)."""
-    values = accounts.where(F.isnotnull(_BALANCE)).groupBy(_BALANCE).count()
-    high, low = _seconds(values, "high", F.desc(_BALANCE)), _seconds(values, "low", F.asc(_BALANCE))
-    # Two sides of two balances each: four rows at most.
-    holders = accounts.join(F.broadcast(high.unionByName(low)), _BALANCE)
+    sides = {"high": F.max, "low": F.min}
+    firsts = {side: accounts.agg(extreme(_BALANCE)).scalar() for side, extreme in sides.items()}
+    both_seconds = F.array(*(_second(side, extreme) for side, extreme in sides.items()))
+    holders = (
+        accounts.withColumn("seconds", accounts.withColumns(firsts).agg(both_seconds).scalar())
+        .select("*", F.inline("seconds"))
+        .withColumns({way: (F.col(_BALANCE) == F.col(way)).eqNullSafe(True) for way in _WAYS})
+        .where(F.col("by_row") | F.col("by_value"))
+    )
     return _with_branch_name(holders, branches).select(
-        "side", *_HOLDER, "branch_name", _BALANCE, "by_row", "by_value"
+        "side", *_HOLDER, "branch_name", _BALANCE, *_WAYS
     )
 
 
@@ -65,21 +73,13 @@ def branch_runners_up(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _seconds(values: DataFrame, side: str, order: Column) -> DataFrame:
-    """Of the two most extreme balances, those that are second by row or by value."""
-    in_order = Window.orderBy(order)
-    last_row = F.sum("count").over(in_order)
-    return (
-        values.orderBy(order)
-        .limit(2)
-        .select(
-            F.lit(side).alias("side"),
-            _BALANCE,
-            F.lit(2).between(last_row - F.col("count") + 1, last_row).alias("by_row"),
-            (F.row_number().over(in_order) == 2).alias("by_value"),
-        )
-        .where(F.col("by_row") | F.col("by_value"))
-    )
+def _second(side: str, extreme: Callable[[Column], Column]) -> Column:
+    """An aggregate for a side's second balance, given its first in the column named ``side``."""
+    balance = F.col(_BALANCE)
+    is_first = balance == F.col(side)
+    by_value = extreme(F.when(~is_first, balance))
+    by_row = F.when(F.count_if(is_first) > 1, extreme(balance)).otherwise(by_value)
+    return F.struct(F.lit(side).alias("side"), by_row.alias("by_row"), by_value.alias("by_value"))
 
 
 def _of_second(column: str) -> Column:

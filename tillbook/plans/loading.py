@@ -16,7 +16,8 @@ def load_bank_tables(
     """Store the seven tables with normalised codes, and return control totals of the copies.
 
     The log is stored by month, so that later jobs read only the months that they ask about.
-    A missing column or a wrong type fails the job, and a rerun replaces the copies.
+    A missing column or a wrong type fails the job. A rerun replaces the copies but keeps the
+    journals, so what it loads must already include any requests that the books have applied.
     """
     source, books = Books(spark, input_dir), Books.for_job(spark, input_dir, output_dir)
     delivered = {name: source.stored(name) for name in STORED_TABLES}

@@ -144,11 +144,7 @@ class Release:
         if name in schemas.TABLES:
             rows = rows.select(*schemas.TABLES[name])
             schemas.check_schema(name, rows.schema)
-        writer = rows.write
-        if by_month:
-            # Rebalancing gathers each month into files of even size, splitting the busy months.
-            monthly = rows.withColumn(MONTH_COLUMN, month_of("txn_ts"))
-            writer = monthly.hint("rebalance", MONTH_COLUMN).write.partitionBy(MONTH_COLUMN)
+        writer = _clustered(rows).write.partitionBy(MONTH_COLUMN) if by_month else rows.write
         path = self._new_path(name)
         writing = self._start(writer.parquet, path)
         return Output(self._spark, Table(_ddl(rows), (Part(path, by_month),)), writing)
@@ -162,5 +158,16 @@ class Release:
         return writing
 
 
+def _clustered(txns: DataFrame) -> DataFrame:
+    """Transactions by month and account, in even ranges that also split a hot account.
+
+    With an account's rows side by side, sums per account shrink well before their shuffle, and a
+    search for one account skips nearly every file.
+    """
+    order = (MONTH_COLUMN, "account_id", "txn_id")
+    monthly = txns.withColumn(MONTH_COLUMN, month_of("txn_ts"))
+    return monthly.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _ddl(rows: DataFrame) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
