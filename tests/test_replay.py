@@ -72,6 +72,12 @@ def test_each_write_finds_what_the_earlier_ones_left(spark, a_week, out):
     assert by(books.stored("high_value_txns"), "txn_id", "amount") == {1: 60000}
 
 
+def test_an_opening_goes_before_an_update_of_the_same_instant(spark, bank, out):
+    changes = [update(1, 200, holder_name="New Name"), opening(2, 200)]
+    replay_all_writes(spark, bank(account_changes=changes), out)
+    assert by(Books(spark, out).stored("accounts"), "account_id", "holder_name")[200] == "New Name"
+
+
 def test_a_restart_does_only_what_is_left(spark, a_week, out, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt

@@ -9,7 +9,13 @@ from tillbook.functions.codes import CLOSED, INOPERATIVE, OPEN
 from tillbook.functions.money import MONEY, or_zero, wide
 from tillbook.functions.periods import months_since
 from tillbook.functions.rules import Rule, balance_order, below_product_minimum, first_broken
-from tillbook.operators.changes import default_date, last_changes, with_unknown_key
+from tillbook.operators.changes import (
+    append_rows,
+    apply_updates,
+    default_date,
+    last_changes,
+    with_unknown_key,
+)
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import first_rows, lookup
 from tillbook.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_FIELDS
@@ -97,6 +103,18 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def with_openings(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The account master with the openings among the changes added, unchecked."""
+    return append_rows(accounts, _openings(changes))
+
+
+def with_updates(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The account master with the updates among the changes applied in order, unchecked."""
+    updates = changes.where(~F.col("is_opening"))
+    latest = last_changes(updates, "account_id", CHANGE_ORDER, *ACCOUNT_FIELDS)
+    return apply_updates(accounts, latest, "account_id")
+
+
 def balance_repairs(accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The accounts whose uncleared balance is below the cleared one, with its repaired value."""
     return accounts.where(balance_order().broken).select(

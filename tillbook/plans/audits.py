@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import audits, reconciliation
-from tillbook.operators.changes import append_rows
+from tillbook.operators.accounts import with_openings
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.journals import CHANGED
@@ -17,8 +17,8 @@ def duplicate_key_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find master keys that would be null or repeated once the waiting openings are added."""
     books = Books(spark, input_dir)
     masters = {name: books.read(name) for name in ("accounts", "branches", "products", "regions")}
-    openings = books.requests("account_changes", CHANGED).where("is_opening")
-    masters["accounts"] = append_rows(masters["accounts"], openings)
+    changes = books.requests("account_changes", CHANGED)
+    masters["accounts"] = with_openings(masters["accounts"], changes)
     findings = (
         audits.bad_keys(rows, key_of(name)).select(F.lit(name).alias("table_name"), "*")
         for name, rows in masters.items()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators import accounts, deletes
-from tillbook.operators.changes import apply_updates, change_images, last_changes
+from tillbook.operators.changes import apply_updates, change_images
 from tillbook.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.journals import CHANGED, DELETED
@@ -75,9 +75,7 @@ def account_change_preview(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each stored account that the waiting updates would alter, before and after."""
     books = Books(spark, input_dir)
     before = books.read("accounts")
-    updates = _pending_changes(books).where(~F.col("is_opening"))
-    latest = last_changes(updates, "account_id", accounts.CHANGE_ORDER, *ACCOUNT_FIELDS)
-    after = apply_updates(before, latest, "account_id")
+    after = accounts.with_updates(before, _pending_changes(books))
     return change_images(before, after, "account_id", *ACCOUNT_FIELDS)
 
 

@@ -70,7 +70,7 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
         ).read()
 
         changes = timeline.accepted(changes, "change_id", decisions, OPENING, UPDATE)
-        master = accounts.upsert_accounts(tables["accounts"], changes)
+        master = accounts.with_updates(accounts.with_openings(tables["accounts"], changes), changes)
         balances = timeline.closing_balances(decisions)
         release.replace("accounts", apply_updates(master, balances, "account_id"))
 
