@@ -18,7 +18,7 @@ from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.release import Release
 from tillbook.sources.scratch import materialise
-from tillbook.streaming.runner import Pace, read_stream, run_stream
+from tillbook.streaming.runner import Pace, first_arrivals, read_stream, run_stream
 
 
 def stream_validate_and_route(
@@ -146,7 +146,7 @@ def _once_each(feed: DataFrame, *only: str) -> DataFrame:
     entries = posting.dated(feed)
     if only:
         entries = entries.select("entry_id", "account_id", "txn_ts", *only)
-    return entries.dropDuplicates(["entry_id"])
+    return first_arrivals(entries, "entry_id")
 
 
 def _route(release: Release, prefix: str, decided: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Reading a table as a stream, and publishing each delivery exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.functions.codes import normalise_codes
@@ -35,6 +37,21 @@ def read_stream(books: Books, table: str, pace: Pace) -> DataFrame:
     return normalise_codes(reader.option("maxFileAge", "36500d").parquet(path))
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each non-null integer key's first row, however late its copies come.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a row that is resent in a loop
+    would send all its copies to one task. They are first thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def run_stream(
     books: Books,
     job: str,
