@@ -1,5 +1,6 @@
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from tillbook.plans.feed import append_feed_to_log, post_balances
 from tillbook.plans.loading import load_bank_tables
 from tillbook.sources.release import MAX_UPSERT_PARTS
 from tillbook.sources.schemas import STORED_TABLES, SchemaError
-from tillbook.sources.scratch import materialise, scratch_scope
+from tillbook.sources.scratch import materialise, scratch_scope, shared_root
 
 
 def ids(books: Books, name: str) -> list[int]:
@@ -97,6 +98,12 @@ def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark,
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_loading_again_doubles_and_changes_nothing(spark, messy_bank, out):
     first = tuples(load_bank_tables(spark, messy_bank, out))
     assert_same_rows(tuples(load_bank_tables(spark, messy_bank, out)), first)
