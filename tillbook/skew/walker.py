@@ -6,6 +6,7 @@ It holds one batch and one slice's state at a time, whatever the size of the par
 from collections import defaultdict, namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from decimal import localcontext
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -27,20 +28,25 @@ class Walker:
 
     def decide(self, kept: list[str], added: pa.Schema, batches: Batches) -> Batches:
         """The ``kept`` columns of each row, followed by the step's outcome."""
-        for rows, outcomes, _ in self._walk(batches):
+        for rows, outcomes in self._walk(batches, lambda group, state: None):
             if outcomes:
                 columns = [*rows.select(kept).columns, *_columns(outcomes, added)]
                 yield pa.record_batch(columns, kept + added.names)
 
     def report(self, schema: pa.Schema, batches: Batches) -> Batches:
         """Each group's state values: as assumed, whether overwritten, and as left."""
-        for _, _, finished in self._walk(batches):
-            lines = [line for group, state in finished for line in _report_lines(group, state)]
+        lines: list[tuple] = []
+        walk = self._walk(batches, lambda group, state: lines.extend(_report_lines(group, state)))
+        # The extra turn sends the last group, which ends only with the input.
+        for _ in chain(walk, [None]):
             if lines:
                 yield pa.record_batch(_columns(lines, schema), schema.names)
+                lines.clear()
 
-    def _walk(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch | None, list, list]]:
-        """Yield each batch's rows, their outcomes, and the groups that ended with their states."""
+    def _walk(
+        self, batches: Batches, finish: Callable[[tuple, State], None]
+    ) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+        """Yield each batch's rows with their outcomes, and ``finish`` each group as it ends."""
         step, as_row = self._step, namedtuple("Row", self._reads)._make
         starts: dict[tuple, dict] = defaultdict(dict)
         current, state = None, None
@@ -50,19 +56,19 @@ class Walker:
                 starts[group][name, part] = number if text is None else text
 
             rows = batch.filter(batch[NAME].is_null())
-            outcomes, finished = [], []
+            outcomes = []
             with localcontext(prec=DECIMAL_DIGITS):
                 for group, row in self._grouped(rows, self._reads):
                     if group != current:
                         if state is not None:
-                            finished.append((current, state))
+                            finish(current, state)
                         current, state = group, State(starts.pop(group, {}))
                     outcomes.append(step(state, as_row(row)))
             # Of the states that found no rows, only the last can have them in the next batch.
             starts = defaultdict(dict, [starts.popitem()] if starts else [])
-            yield rows, outcomes, finished
+            yield rows, outcomes
         if state is not None:
-            yield None, [], [(current, state)]
+            finish(current, state)
 
     def _grouped(self, batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
         return zip(_tuples(batch, self._group_columns), _tuples(batch, names))
