@@ -1,15 +1,26 @@
 """Ways to look at and compare results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from tillbook.skew.slices import TASK_ROWS
 from tillbook.sources.schemas import TABLES
 
+# Makes small tables take the paths of large ones: no broadcasts, thin slices, many batches.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    TASK_ROWS: "8",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -31,6 +42,25 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    """Fail on a plan that pairs all rows or calls Python once per row."""
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
+    return rows
+
+
+@contextmanager
+def scalable_writes() -> Iterator[None]:
+    """Hold everything that is written inside the block to ``scalable``."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        scalable(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", checked_write):
+        yield
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with a folder's tables as views."""
     with duckdb.connect() as connection:

@@ -1,16 +1,15 @@
 import os
-import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from tests.bank import write_bank
-from tests.checks import plan_of, session_settings
+from tests.checks import AS_IF_HUGE, scalable_writes, session_settings
 from tests.messy_bank import messy_tables
 from tillbook import build_session
-from tillbook.skew.slices import TASK_ROWS
+from tillbook.plans.loading import load_bank_tables
 from tillbook.sources.schemas import TABLES
 
 
@@ -57,14 +56,7 @@ def out(tmp_path: Path) -> str:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Makes small tables take the paths of large ones: no broadcasts, thin slices, many batches."""
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
-        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        TASK_ROWS: "8",
-    }
-    with session_settings(spark, scaled_down):
+    with session_settings(spark, AS_IF_HUGE), scalable_writes():
         yield
 
 
@@ -87,18 +79,9 @@ def any_bank(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{kind}_bank")
 
 
-@pytest.fixture
-def scalable(monkeypatch: pytest.MonkeyPatch) -> Callable[[DataFrame], DataFrame]:
-    """Fails on a plan that pairs all rows or calls Python per row: any written, and any given."""
-    write = DataFrameWriter.parquet
-
-    def checked(rows: DataFrame) -> DataFrame:
-        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
-        return rows
-
-    def checked_write(writer: DataFrameWriter, path: str) -> None:
-        checked(writer._df)
-        write(writer, path)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
-    return checked
+@pytest.fixture(scope="session")
+def loaded_books(spark, messy_bank: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The messy bank after loading, with its log stored by month."""
+    folder = str(tmp_path_factory.mktemp("loaded"))
+    load_bank_tables(spark, messy_bank, folder)
+    return folder

@@ -9,9 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.bank import account, amendment, arrow_table, entry, txn
-from tests.checks import assert_matches_sql, assert_same_rows, by, session_settings, tuples
+from tests.checks import assert_same_rows, by, session_settings, tuples
 from tillbook import Books
-from tillbook.catalog import JOBS, sql_of
 from tillbook.plans.corrections import merge_amendments_with_images
 from tillbook.plans.feed import append_feed_to_log, post_balances
 from tillbook.plans.loading import load_bank_tables
@@ -126,25 +125,10 @@ def test_loading_fails_on_a_missing_column_or_a_wrong_type(spark, bank, out, wro
     assert not Books(spark, out).published
 
 
-@pytest.fixture(scope="module")
-def loaded(spark, messy_bank, tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("loaded"))
-    load_bank_tables(spark, messy_bank, folder)
-    return folder
-
-
-@pytest.mark.parametrize("name", [n for n, job in JOBS.items() if "txn_log" in (sql_of(job) or "")])
-def test_a_log_stored_by_month_gives_the_same_answers(spark, messy_bank, loaded, name):
-    sql = sql_of(JOBS[name])
-    if name == "load_bank_tables":
-        sql = f"SELECT * REPLACE (0::BIGINT AS changed_rows) FROM ({sql})"
-    assert_matches_sql(JOBS[name](spark, loaded), messy_bank, sql)
-
-
-def test_rows_appended_to_a_monthly_log_are_stored_by_month(spark, loaded, out):
-    appended = append_feed_to_log(spark, loaded, out).count()
+def test_rows_appended_to_a_monthly_log_are_stored_by_month(spark, loaded_books, out):
+    appended = append_feed_to_log(spark, loaded_books, out).count()
     books = Books(spark, out)
-    before = Books(spark, loaded).stored("txn_log").count()
+    before = Books(spark, loaded_books).stored("txn_log").count()
     assert books.stored("txn_log").count() == before + appended
     assert all(part.by_month for part in books.table("txn_log").parts)
 

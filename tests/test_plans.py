@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.checks import plan_of, session_settings
+from tests.checks import plan_of, scalable, scalable_writes, session_settings
 from tillbook.catalog import JOBS, sql_of
 from tillbook.plans.loading import load_bank_tables
 
@@ -16,9 +16,10 @@ def unabridged_plans(spark):
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not sql_of(job)])
-def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, small_bank, scalable, name):
+def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, small_bank, name):
     """The jobs that have SQL get the same check when they are compared with it."""
-    scalable(JOBS[name](spark, small_bank))
+    with scalable_writes():
+        scalable(JOBS[name](spark, small_bank))
 
 
 def test_only_the_needed_columns_are_read(spark, small_bank):

@@ -68,6 +68,10 @@ class Slices:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str, *columns: str) -> DataFrame:
+        if not self.keys:
+            # The whole table is one hot key, so there is nothing to join on.
+            values = (self.cuts.select(name).scalar().alias(name) for name in columns)
+            return rows.limit(0) if how == "left_anti" else rows.select("*", *values)
         cuts = F.broadcast(self.cuts.select("_key", *columns))
         return rows.join(cuts, _key(self.keys) == F.col("_key"), how).drop("_key")
 
