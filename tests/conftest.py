@@ -17,7 +17,8 @@ from tillbook.sources.schemas import TABLES
 def spark() -> SparkSession:
     session = build_session(
         "tillbook-tests",
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

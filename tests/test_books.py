@@ -88,6 +88,21 @@ def test_a_job_can_publish_into_its_input_folder(spark, bank):
         assert by(posted, "account_id", "cleared_balance")[101] == 100_005
 
 
+def test_books_cannot_be_laid_over_themselves(spark, bank, out):
+    folder = bank()
+    post_balances(spark, folder, out)
+    with pytest.raises(ValueError, match="cannot be its source"):
+        post_balances(spark, out, folder)
+
+
+def test_a_balance_too_large_to_store_fails_the_job_instead_of_turning_null(spark, bank, out):
+    folder = bank(accounts=[account(101, 10**15 - 1)], txn_feed=[entry(1, "CD", 1)])
+    with session_settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        with pytest.raises(PySparkException, match="Too large to store"):
+            post_balances(spark, folder, out)
+    assert not Books(spark, out).published
+
+
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark, tmp_path):
     (tmp_path / "someone-elses").mkdir()
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

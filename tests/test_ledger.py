@@ -3,6 +3,7 @@ from dataclasses import replace
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.bank import account, entry, txn
@@ -10,7 +11,7 @@ from tests.checks import assert_same_rows, by, tuples
 from tests.serial import SerialBank
 from tillbook import DEFAULT_POLICY, Books
 from tillbook.functions.rules import Rule
-from tillbook.operators import posting
+from tillbook.operators import posting, steps
 from tillbook.plans.feed import ledger_account_snapshot, post_incoming_transactions
 
 CHEQUE = {"cheque_no": 7, "cheque_date": "2024-04-01"}
@@ -97,6 +98,20 @@ def test_a_hot_account_that_lives_at_its_floor(spark, bank, as_if_huge):
     assert_same_rows(tuples(post_incoming_transactions(spark, folder)), expected)
 
 
+def test_tasks_that_die_half_way_change_nothing(spark, messy_bank, as_if_huge, monkeypatch):
+    post_entry = steps.post_entry
+
+    def unreliable(policy, state, row):
+        outcome = post_entry(policy, state, row)
+        if row.amount == 2200 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+        return outcome
+
+    monkeypatch.setattr(steps, "post_entry", unreliable)
+    decisions = post_incoming_transactions(spark, messy_bank)
+    assert_same_rows(tuples(decisions), SerialBank(messy_bank).post_feed("txn_ts"))
+
+
 def test_own_policy_and_rules(spark, bank):
     policy = replace(DEFAULT_POLICY, free_txns_per_month=0, activity_fee=Decimal("1.5"))
     night = Rule("OUT_OF_HOURS", F.hour("txn_ts") < 6)

@@ -1,5 +1,6 @@
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -29,9 +30,10 @@ class Sender:
     def send(self, files: int) -> None:
         for _ in range(files):
             number, rows = self.waiting.pop(0)
-            path = self.folder / f"{number}.parquet"
-            pq.write_table(arrow_table(self.table, rows), path)
-            os.utime(path, (1_700_000_000 + number,) * 2)
+            draft = self.folder.parent / "draft"
+            pq.write_table(arrow_table(self.table, rows), draft)
+            os.utime(draft, (1_700_000_000 + number,) * 2)
+            draft.rename(self.folder / f"{number}.parquet")
 
 
 def serial_ledger(folder: str) -> list[tuple]:
@@ -103,6 +105,24 @@ def test_a_delivery_that_was_cut_short_counts_once(spark, bank, out, monkeypatch
     assert by(decisions, "entry_id", "cleared_balance") == {1: 99900, 2: 99800, 3: 99700}
 
 
+def test_a_stream_with_an_interval_keeps_taking_files(spark, bank, out):
+    folder = bank(txn_feed=None)
+    sender = Sender(folder, "txn_feed", [entry(1, "CW", 5), entry(2, "CW", 7)], files=2)
+    job = feed.stream_daily_withdrawals
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, folder, out, pace=Pace(every="1 second"))
+        try:
+            for delivery in range(2):
+                sender.send(1)
+                while Books(spark, out).deliveries.get(job.__name__) != delivery:
+                    assert not wait([running], timeout=0.2).done, running.exception()
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert by(running.result(), "account_id", "total_withdrawn") == {101: 12}
+
+
 @pytest.mark.parametrize(
     "job, prefix", [(feed.stream_validate_and_route, "screened"), (feed.stream_ledger, "ledger")]
 )

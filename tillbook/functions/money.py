@@ -20,6 +20,13 @@ def wide(amount: Column) -> Column:
     return amount.cast(WIDE_MONEY)
 
 
+def storable(amount: Column) -> Column:
+    """An amount in the stored type. One that doesn't fit fails the job, also without ANSI mode."""
+    stored = amount.try_cast(MONEY)
+    too_large = F.concat(F.lit("Too large to store: "), amount.cast("string"))
+    return F.when(stored.isNull() & amount.isNotNull(), F.raise_error(too_large)).otherwise(stored)
+
+
 def or_zero(value: Column | str) -> Column:
     """A count or an amount, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))

@@ -1,5 +1,5 @@
-"""The bank's work as functions from DataFrames to DataFrames.
+"""The bank's work as functions from DataFrames to DataFrames. They publish nothing.
 
-Operators expect normalised codes, as ``Books.read`` and ``normalise_codes`` give them, and request
-tables without resent copies, as ``Books.requests`` gives them. They publish nothing.
+Operators expect normalised codes, as ``Books.read`` and ``normalise_codes`` give them. Requests
+must be free of resent copies (``Books.requests``), and entries must be dated (``posting.dated``).
 """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CLOSED, INOPERATIVE, OPEN
-from tillbook.functions.money import MONEY, or_zero, wide
+from tillbook.functions.money import or_zero, storable, wide
 from tillbook.functions.periods import months_since
 from tillbook.functions.rules import Rule, balance_order, below_product_minimum, first_broken
 from tillbook.operators.changes import (
@@ -127,7 +127,7 @@ def balance_repairs(accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 def repaired(accounts: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The account master with the ``balance_repairs`` made."""
-    raised = (F.col("cleared_balance") + policy.repair_margin).cast(MONEY)
+    raised = storable(F.col("cleared_balance") + policy.repair_margin)
     uncleared = F.when(balance_order().broken, raised).otherwise(F.col("uncleared_balance"))
     return accounts.withColumn("uncleared_balance", uncleared)
 

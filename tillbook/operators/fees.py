@@ -53,6 +53,7 @@ def continue_months(
     before = or_zero("logged.txns")
     deposits = or_zero("logged.deposits") + F.col("new.deposits")
     added_fee = activity_fee(before + F.col("new.txns"), policy) - activity_fee(before, policy)
+    logged = logged.where(F.col("month_start") >= new.agg(F.min("month_start")).scalar())
     months = new.alias("new").join(logged.alias("logged"), ["account_id", "month_start"], "left")
     return months.select(
         "account_id",

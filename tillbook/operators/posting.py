@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import MONEY, or_zero, signed_amount, total, wide
+from tillbook.functions.money import or_zero, signed_amount, storable, total, wide
 from tillbook.functions.rules import is_high_value
 from tillbook.operators.changes import default_date, generate_ids
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -41,7 +41,7 @@ def move_balances(accounts: DataFrame, change: str) -> DataFrame:
 def posted_master(accounts: DataFrame, per_account: DataFrame, change: Column) -> DataFrame:
     """The account master after adding a ``change`` per account, with all else as it was."""
     changes = per_account.select("account_id", change.alias("change")).where(F.col("change") != 0)
-    moved = {name: (F.col(name) + or_zero("change")).cast(MONEY) for name in BALANCES}
+    moved = {name: storable(F.col(name) + or_zero("change")) for name in BALANCES}
     return accounts.join(changes, "account_id", "left").withColumns(moved).drop("change")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.fees import FEES
+from tillbook.functions.money import storable
 from tillbook.functions.rules import entry_rules, first_broken
 from tillbook.operators import ledger, steps
 from tillbook.operators.accounts import judge_openings
@@ -72,7 +73,8 @@ def closing_balances(decisions: DataFrame) -> DataFrame:
     """Each written account's balances after its last write."""
     position = F.struct("written_at", _precedence(F.col("kind")), "write_id")
     last = F.max_by(F.struct(*BALANCES), position).alias("last")
-    return decisions.groupBy("account_id").agg(last).select("account_id", "last.*")
+    balances = (storable(F.col("last")[name]).alias(name) for name in BALANCES)
+    return decisions.groupBy("account_id").agg(last).select("account_id", *balances)
 
 
 def _precedence(kind: Column) -> Column:

@@ -6,8 +6,8 @@ shuffles and sorts the rows, and they stream through a small step function a bat
 A hot key is cut into slices that are folded in parallel, each from a guess of the state that it
 starts with. The slices report what they did to the state, a window adds those reports up into
 better guesses, and the slices that guessed wrong are folded again. When no guess changes, the
-result is exactly that of one serial fold. Every pass settles at least the first wrong slice, and
-where decisions don't hang on the exact balance, about three passes settle any number of slices.
+result is exactly that of one serial fold. Where decisions don't hang on the exact balance, about
+three passes settle any number of slices; at worst, the slices settle one after another.
 """
 
 import sys
@@ -30,8 +30,11 @@ from tillbook.sources.scratch import materialise
 # Steps travel with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules["tillbook"])
 
+# See ``_reach``.
 _HOPEFUL_PASSES = 4
 _LOOK_AHEAD = 4
+
+# How a slice left a value, beside how it assumed it.
 _ENDING = f"overwritten boolean, end_number {WIDE_MONEY}, end_text string"
 
 

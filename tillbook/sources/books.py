@@ -47,6 +47,8 @@ class Books:
         source = source or listing.get("source")
         below = Books(spark, source) if source else None
         self._source = below._source if below and below.folder == self.folder else below
+        if self._source and self._source._rests_on(self.folder):
+            raise ValueError(f"{source} is built on {self.folder}, so it cannot be its source.")
 
     @classmethod
     def for_job(cls, spark: SparkSession, input_dir: str, output_dir: str | None) -> Self:
@@ -125,6 +127,9 @@ class Books:
             output = release.replace(name, self.stored(name))
             release.tables[name] = replace(output.table, key=table.key)
 
+    def _rests_on(self, folder: str) -> bool:
+        return self.folder == folder or bool(self._source and self._source._rests_on(folder))
+
     def _require(self, name: str) -> Table:
         table = self.table(name)
         if table is None:
