@@ -13,6 +13,7 @@ from tests.messy_bank import messy_tables
 from tests.serial import SerialBank
 from tillbook import Books
 from tillbook.catalog import sql_of
+from tillbook.sources.schemas import SchemaError
 from tillbook.streaming import feed, log
 from tillbook.streaming.runner import Pace
 
@@ -105,6 +106,14 @@ def test_a_delivery_that_was_cut_short_counts_once(spark, bank, out, monkeypatch
     assert by(decisions, "entry_id", "cleared_balance") == {1: 99900, 2: 99800, 3: 99700}
 
 
+def test_a_feed_that_lacks_a_column_is_not_streamed(spark, bank):
+    folder = bank(txn_feed=None)
+    rows = arrow_table("txn_feed", [entry(1, "CW", 5)]).drop_columns("amount")
+    pq.write_table(rows, f"{folder}/txn_feed.parquet/0.parquet")
+    with pytest.raises(SchemaError, match="amount is missing"):
+        feed.stream_ledger(spark, folder)
+
+
 def test_a_stream_with_an_interval_keeps_taking_files(spark, bank, out):
     folder = bank(txn_feed=None)
     sender = Sender(folder, "txn_feed", [entry(1, "CW", 5), entry(2, "CW", 7)], files=2)

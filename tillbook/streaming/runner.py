@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillbook.functions.codes import normalise_codes
@@ -27,6 +28,12 @@ class Pace:
 def read_stream(books: Books, table: str, pace: Pace) -> DataFrame:
     """The delivered file or folder of a table as a stream, with its codes normalised."""
     path = books.delivered_path(table)
+    try:
+        schemas.check_schema(table, books.spark.read.parquet(path).schema)
+    except AnalysisException as error:
+        # A folder that has had no file yet has no schema to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if not Files(books.spark, path).is_folder(path):
         # The source takes a folder or a pattern, so a lone file is named by a pattern that fits it.
         path = path.removesuffix("t") + "[t]"
