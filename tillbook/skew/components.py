@@ -2,18 +2,14 @@
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
 component analysis", ICDE 2020): every node merges into whichever of itself and its neighbours
-hashes lowest. Each pass removes a steady share of the nodes whatever the graph's shape, so the
+ranks lowest. Each pass removes a steady share of the nodes whatever the graph's shape, so the
 number of passes grows with the logarithm of its size, and each is cheaper than the last.
 """
 
-from collections.abc import Iterable
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.skew.joins import lookup
-from tillbook.skew.slices import task_rows
 from tillbook.sources.scratch import materialise
 
 
@@ -24,17 +20,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _simplified(edges)
     merges: list[DataFrame] = []
-    while edges.count() > task_rows(edges.sparkSession):
-        merged = materialise(_merge_targets(edges, seed=len(merges)), "merges")
+    while not merges or not edges.isEmpty():
+        merged = materialise(_merge_targets(edges, len(merges)), "merges")
         merges.append(merged)
+        moved = edges
         for end, other in (("a", "b"), ("b", "a")):
-            moved = lookup(edges, merged.withColumnRenamed("node", end), end, row_id=other)
-            edges = moved.select(other, F.col("target").alias(end))
-        edges = _simplified(edges)
+            targets = merged.select(F.col("node").alias(end), F.col("target").alias(f"new_{end}"))
+            moved = lookup(moved, targets, end, row_id=other, like=edges)
+        edges = _simplified(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 
-    # What is left has just been counted, and is small enough to finish in one task.
-    labels = edges.repartition(1).mapInArrow(_union_find, "node bigint, component bigint")
-    labels = materialise(labels, "components")
+    labels = merges.pop().withColumnRenamed("target", "component")
     for merged in reversed(merges):
         of_target = labels.withColumnRenamed("node", "target")
         labelled = lookup(merged, of_target, "target", "left", row_id="node")
@@ -49,9 +44,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialise(ordered.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For every node, the lowest-hashing end of any of its edges."""
-    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
+def _merge_targets(edges: DataFrame, passes_done: int) -> DataFrame:
+    """For every node, the lowest-ranking end of any of its edges."""
+    ends = (F.struct(_rank(end, passes_done).alias("rank"), F.col(end).alias("id")) for end in "ab")
     return (
         edges.select(F.least(*ends).alias("lowest"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
@@ -59,17 +54,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = node = parent[above]
-        return node
+def _rank(node: str, passes_done: int) -> Column:
+    """First the id, since callers link groups to their smallest; then a new hash every other pass.
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    nodes = list(parent)
-    columns = [pa.array(values, pa.int64()) for values in (nodes, [root(node) for node in nodes])]
-    yield pa.record_batch(columns, ["node", "component"])
+    Two passes under one ranking collapse any star: its hub takes the lowest name, and then the
+    other points follow.
+    """
+    return F.xxhash64(F.lit((passes_done + 1) // 2), node) if passes_done else F.col(node)
