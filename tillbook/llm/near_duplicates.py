@@ -108,7 +108,7 @@ def _connect(
             doubtful = store(failed.select("bucket").distinct(), "doubtful-buckets")
             if doubtful.isEmpty():
                 break
-            members = lookup(unsettled, doubtful, "bucket", "left_semi", row_id="doc_id")
+            members = lookup(members, doubtful, "bucket", "left_semi", row_id="doc_id")
     return components
 
 
