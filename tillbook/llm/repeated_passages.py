@@ -89,13 +89,14 @@ def _shared_runs(docs: DataFrame, window: int, gram: int) -> DataFrame:
     """Per document, the ``runs`` of windows whose bucket may hold an equal window."""
 
     def runs_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        buckets, texts, starts, counts = bucket_runs(*bytes_of(chunk["text"]), window, gram)
+        found = bucket_runs(*bytes_of(chunk["text"]), window, gram)
         return pa.record_batch(
             {
-                "bucket": buckets,
-                "doc_id": chunk["doc_id"].take(texts),
-                "start": starts.astype(np.int32),
-                "windows": counts.astype(np.int32),
+                "bucket": found.buckets,
+                "doc_id": chunk["doc_id"].take(found.texts),
+                "start": found.starts.astype(np.int32),
+                "windows": found.counts.astype(np.int32),
+                "periodic": found.periodic,
             }
         )
 
@@ -104,8 +105,9 @@ def _shared_runs(docs: DataFrame, window: int, gram: int) -> DataFrame:
             dealt = pa.concat_batches([runs_of(chunk) for chunk in chunks([batch], _CHUNK_BYTES)])
             dealt = dealt.take(np.argsort(dealt["bucket"].to_numpy()))
             first = changes(dealt["bucket"].to_numpy())
-            alone = first & np.append(first[1:], True)
-            yield dealt.append_column("first", pa.array(first)).append_column("alone", pa.array(alone))
+            alone = pc.and_not(first & np.append(first[1:], True), dealt["periodic"])
+            dealt = dealt.drop_columns("periodic").append_column("first", pa.array(first))
+            yield dealt.append_column("alone", alone)
 
     schema = "bucket bigint, doc_id bigint, start int, windows int, first boolean, alone boolean"
     # Only a bucket's first run in each batch goes to the bucket. The others are known to have
@@ -146,7 +148,7 @@ def _deal_again(segments: DataFrame, window: int, gram: int) -> DataFrame:
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES, "segment"):
             data, offsets = bytes_of(chunk["segment"])
-            buckets, texts, starts, counts = bucket_runs(data, offsets, window, gram)
+            buckets, texts, starts, counts, _ = bucket_runs(data, offsets, window, gram)
             sizes = counts + window - 1
             parts = data[ranges(offsets[texts] + starts, sizes)]
             yield pa.record_batch(

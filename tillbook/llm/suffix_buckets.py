@@ -5,6 +5,8 @@ hashes lowest names a bucket in which they all meet. Neighbouring windows mostly
 so they travel together as one short segment of text instead of one row each.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 from tillbook.llm.arrays import changes, ranges, scramble
@@ -14,16 +16,22 @@ _LONGEST_RUN = 256
 _FIRST_GRAM = 5
 
 
-def bucket_runs(
-    data: np.ndarray, offsets: np.ndarray, window: int, gram: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Part the windows of the texts between ``offsets`` into runs that share a bucket.
+class Runs(NamedTuple):
+    """Runs of neighbouring windows that share a bucket, as one array per field."""
 
-    Gives each run's bucket, its text, its start in that text and its number of windows.
-    """
+    buckets: np.ndarray
+    texts: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    # Whether the run meets its q-gram again, which it must if two of its own windows are equal.
+    periodic: np.ndarray
+
+
+def bucket_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Runs:
+    """Part the windows of the texts between ``offsets`` into runs. Starts count within a text."""
     if len(data) < window:
-        return (np.zeros(0, np.int64),) * 4
-    lowest = _gram_hashes(data, gram)
+        return Runs(*[np.zeros(0, np.int64)] * 4, np.zeros(0, bool))
+    lowest = hashes = _gram_hashes(data, gram)
     covered = 1
     while step := min(covered, window - gram + 1 - covered):
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -34,12 +42,13 @@ def bucket_runs(
     starts = np.flatnonzero(opens)
     texts = np.searchsorted(offsets, starts, "right") - 1
     ends = np.minimum(np.append(starts[1:], len(lowest)), offsets[texts + 1] - window + 1)
+    periodic = np.logical_or.reduceat((hashes[window - gram :] == lowest) & ~opens, starts)
 
     parts = -(-np.maximum(ends - starts, 0) // _LONGEST_RUN)
-    texts, ends = np.repeat(texts, parts), np.repeat(ends, parts)
+    texts, ends, periodic = (np.repeat(field, parts) for field in (texts, ends, periodic))
     starts = np.repeat(starts, parts) + ranges(0, parts) * _LONGEST_RUN
     counts = np.minimum(ends - starts, _LONGEST_RUN)
-    return lowest[starts].view(np.int64), texts, starts - offsets[texts], counts
+    return Runs(lowest[starts].view(np.int64), texts, starts - offsets[texts], counts, periodic)
 
 
 def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
