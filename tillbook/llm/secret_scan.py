@@ -41,7 +41,9 @@ _BASE64_RUN = re.compile(
     rf"(?:\\n)?([\w+/-]{{40,}}(?:{_BREAK.pattern}[\w+/-]+)*+={{0,2}})", re.ASCII
 )
 _HEX_RUN = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2}){20,}+)")
-_TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{10,})\.([\w-]*)\.([\w-]{40,})", re.ASCII)
+_TOKEN = re.compile(
+    r"(?:(?<![\w-])|(?<=\\n))(e[wy][\w-]{10,})\.([\w-]*)\.([\w-]{40,})", re.ASCII
+)
 # The longest encoding that is tried as one key. A 16,384-bit RSA key takes under a third of it.
 _LONGEST_KEY = 1 << 16
 # How a DER sequence, an OpenSSH key and PEM armour begin in base64, and a DER sequence in hex.
