@@ -147,6 +147,13 @@ def test_a_later_run_scores_with_the_saved_model(spark, small_bank, out, monkeyp
     assert by(insight.inoperative_risk_model(spark, small_bank, out), "account_id", "risk") == first
 
 
+def test_a_saved_model_is_not_used_for_an_earlier_cut_off(spark, bank, out):
+    folder = bank(txn_log=[txn(1, "CD", 5, "2023-05-01"), txn(2, "CD", 5, "2023-11-01")])
+    assert by(insight.inoperative_risk_model(spark, folder, out), "account_id", "risk") == {101: 0}
+    earlier = insight.inoperative_risk_model(spark, folder, out, cut_off=date(2023, 10, 1))
+    assert by(earlier, "account_id", "risk") == {101: 1}
+
+
 DEMAND = f"""
     SELECT code, day,
            coalesce(sum(amount) FILTER (txn_ts::DATE = day), 0),
@@ -183,6 +190,24 @@ def test_the_forecast_does_not_see_the_future(spark, small_bank, bank):
     assert cut == pytest.approx(full, rel=1e-9)
 
 
+def daily_cash(branch_id: str, days_ago: range) -> list[dict]:
+    days = (datetime(2024, 4, 1) - timedelta(n) for n in days_ago)
+    return [txn(n, "CW", 1000, day, branch_id=branch_id) for n, day in zip(days_ago, days)]
+
+
+def test_a_flat_month_is_forecast_at_its_level(spark, bank):
+    forecasts = insight.branch_cash_forecast(spark, bank(txn_log=daily_cash("BR1", range(1, 31))))
+    assert all(900 <= row[3] <= 1100 for row in tuples(forecasts) if row[0] == "BR1")
+
+
+@pytest.mark.parametrize("recent_days", [0, 112])
+def test_old_demand_is_not_forgotten(spark, bank, recent_days):
+    log = daily_cash("BR1", range(113, 453)) + daily_cash("BR2", range(1, recent_days + 1))
+    forecasts = tuples(insight.branch_cash_forecast(spark, bank(txn_log=log)))
+    assert all(0 < row[3] < 1000 for row in forecasts if row[0] == "BR1")
+    assert all(row[3] == 0 for row in forecasts if row[0] == "BR3")
+
+
 def test_one_withdrawal_does_not_make_a_runaway_trend(spark, bank):
     folder = bank(txn_log=[txn(1, "CW", 1000, "2024-03-31")])
     assert max(row[3] for row in tuples(insight.branch_cash_forecast(spark, folder))) <= 1000

@@ -2,14 +2,15 @@
 
 One branch's days are too noisy to show a pattern, so the rhythm is learned from the whole bank:
 a Poisson regression of its daily demand on the weekday, the days after pay day, and a trend.
-A branch's forecast is that rhythm scaled to its own recent demand.
+A branch's forecast is that rhythm scaled to its own demand. All history counts, from the first day
+with demand on, and recent days count most.
 """
 
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
@@ -17,8 +18,11 @@ from tillbook.functions.money import or_zero, total
 from tillbook.functions.periods import Period, day_of, during
 from tillbook.sources.scratch import materialise
 
-HISTORY_DAYS = 112
 HALF_LIFE_DAYS = 56
+# Days older than this all count as being this old, so that none is forgotten or bends the trend.
+OLD_AGE_DAYS = 20 * HALF_LIFE_DAYS
+# A branch's first withdrawal is weighed against at least this many of the bank's days.
+SETTLING_DAYS = 28
 # Salaries are drawn in the first days of a month.
 PAY_DAYS = 6
 REGULARISATION = 0.005
@@ -26,23 +30,27 @@ REGULARISATION = 0.005
 
 def forecast(log: DataFrame, branches: DataFrame, first_day: date, days: int) -> DataFrame:
     """Every branch's ``forecast`` per day, from earlier rows only, beside the ``actual`` demand."""
-    oldest, last_day = first_day - timedelta(HISTORY_DAYS), first_day + timedelta(days - 1)
-    demand = materialise(_daily_demand(log, Period.days(oldest, last_day)), "cash-demand")
-    past = F.col("day") < first_day
-    rhythm = _rhythm(demand.where(past), _calendar(log, oldest, last_day), first_day)
-
-    weight = F.pow(0.5, F.date_diff(F.lit(first_day), "day") / HALF_LIFE_DAYS)
-    expected = rhythm.where(past).agg(F.sum(weight * F.col("rhythm"))).scalar()
+    last_day = first_day + timedelta(days - 1)
+    demand = materialise(_daily_demand(log, Period(end=Period.day(last_day).end)), "cash-demand")
+    history = demand.where(F.col("day") < first_day)
+    oldest = history.agg(F.min("day")).first()[0] or first_day - timedelta(1)
+    # One row per calendar day, which bounds both its window and its broadcast.
+    rhythm = F.broadcast(_rhythm(history, _calendar(log, oldest, last_day), first_day))
+
+    latest_start = max(oldest, first_day - timedelta(SETTLING_DAYS))
     levels = (
-        demand.where(past)
-        .groupBy("branch_id")
-        .agg(F.sum(weight * F.col("demand")).alias("seen"))
-        .select("branch_id", F.try_divide("seen", expected).alias("level"))
+        history.groupBy("branch_id")
+        .agg(
+            F.sum(_weight(first_day) * F.col("demand")).alias("seen"),
+            F.least(F.min("day"), F.lit(latest_start)).alias("since"),
+        )
+        .join(rhythm, F.col("since") == F.col("day"))
+        .select("branch_id", F.try_divide("seen", "expected_since").alias("level"))
     )
     return (
         branches.join(levels, "branch_id", "left")
         .withColumn("day", _each_day(first_day, last_day))
-        .join(F.broadcast(rhythm), "day")
+        .join(rhythm, "day")
         .join(demand, ["branch_id", "day"], "left")
         .select(
             "branch_id",
@@ -63,23 +71,39 @@ def _daily_demand(log: DataFrame, period: Period) -> DataFrame:
 
 
 def _rhythm(history: DataFrame, calendar: DataFrame, first_day: date) -> DataFrame:
-    """For each day of the calendar, the bank's expected demand relative to its mean day."""
+    """For each day, the bank's expected demand relative to its mean day.
+
+    ``expected_since`` is the weighted sum of that from the day up to the forecast.
+    """
     signals = [F.weekday("day") == weekday for weekday in range(1, 7)]
-    signals.append(F.dayofmonth("day") <= PAY_DAYS)
-    signals.append(F.date_diff("day", F.lit(first_day)) / HISTORY_DAYS)
+    signals += [F.dayofmonth("day") <= PAY_DAYS, _half_lives(first_day)]
     features = array_to_vector(F.array(*(signal.cast("double") for signal in signals)))
-    days = calendar.withColumn("features", features)
+    weight = F.when(F.col("day") < first_day, _weight(first_day))
+    days = calendar.withColumns({"features": features, "weight": weight})
 
     bank = history.groupBy("day").agg(F.sum("demand").cast("double").alias("demand"))
-    mean = history.agg(F.sum("demand").cast("double") / HISTORY_DAYS).scalar()
+    examples = days.dropna(subset="weight").join(bank, "day", "left")
+    mean = examples.agg(F.sum(F.col("weight") * F.col("demand")) / F.sum("weight")).scalar()
     # A bank without any demand gets a flat rhythm.
     label = F.coalesce(F.try_divide(or_zero("demand"), mean), F.lit(1.0))
-    examples = days.where(F.col("day") < first_day).join(bank, "day", "left")
     regression = GeneralizedLinearRegression(
-        family="poisson", regParam=REGULARISATION, tol=1e-3, predictionCol="rhythm"
+        family="poisson",
+        regParam=REGULARISATION,
+        tol=1e-3,
+        weightCol="weight",
+        predictionCol="rhythm",
     )
     model = regression.fit(materialise(examples.withColumn("label", label), "bank-demand"))
-    return model.transform(days).select("day", "rhythm")
+    since = F.sum(F.col("weight") * F.col("rhythm")).over(Window.orderBy(F.desc("day")))
+    return model.transform(days).select("day", "rhythm", since.alias("expected_since"))
+
+
+def _half_lives(first_day: date) -> Column:
+    return F.least(F.date_diff(F.lit(first_day), "day"), F.lit(OLD_AGE_DAYS)) / HALF_LIFE_DAYS
+
+
+def _weight(first_day: date) -> Column:
+    return F.pow(0.5, _half_lives(first_day))
 
 
 def _calendar(like: DataFrame, first: date, last: date) -> DataFrame:

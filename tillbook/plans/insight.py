@@ -17,6 +17,7 @@ from tillbook.sources.journals import LOGGED, POSTED
 from tillbook.sources.scratch import materialise
 
 RISK_MODEL = "inoperative_risk_model"
+RISK_SETTINGS = "inoperative_risk_settings"
 
 
 def approx_active_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,12 +51,15 @@ def inoperative_risk_model(
     """Score each account's risk of staying silent for some months from a cut-off.
 
     The model learns from the same span just before the cut-off, and is saved in the books. A later
-    run scores with the saved model unless ``retrain`` is set.
+    run scores with the saved model, unless ``retrain`` is set, the span differs, or the model has
+    seen rows from after this cut-off.
     """
     books = Books.for_job(spark, input_dir, output_dir)
     tables = (books.read("accounts"), books.read("txn_log"))
     model = None
-    if books.has(RISK_MODEL) and not retrain:
+    usable = (F.col("cut_off") <= cut_off) & (F.col("months") == months)
+    is_saved = books.has(RISK_SETTINGS) and books.stored(RISK_SETTINGS).where(usable).count()
+    if is_saved and not retrain:
         model = PipelineModel.load(books.paths(RISK_MODEL)[0])
     else:
         with books.release("inoperative_risk_model") as release:
@@ -64,6 +68,8 @@ def inoperative_risk_model(
             if not examples.isEmpty():
                 model = dormancy.train(examples)
                 release.replace_files(RISK_MODEL, "model", model.save)
+                settings = {"cut_off": F.lit(cut_off), "months": F.lit(months)}
+                release.replace(RISK_SETTINGS, spark.range(1).withColumns(settings).drop("id"))
     return dormancy.score(model, dormancy.observations(*tables, cut_off, months))
 
 
