@@ -50,6 +50,25 @@ def test_a_long_chain_does_not_take_a_pass_per_link(spark, bank, out, as_if_huge
     assert len(passes) <= 5
 
 
+def test_independent_chains_are_tried_side_by_side(spark, bank, out, as_if_huge, monkeypatch):
+    files, in_order = [], batches._verdicts_in_order
+
+    def watched(legs):
+        verdicts = in_order(legs)
+        files.append(len(verdicts.inputFiles()))
+        return verdicts
+
+    monkeypatch.setattr(batches, "_verdicts_in_order", watched)
+    feed = [
+        entry(4 * n + leg, *move, account_id=2 * (n % 12) + (n // 12 + leg) % 2, batch_id=n)
+        for n in range(12 * 60)
+        for leg, move in enumerate([("CW", 100 + n % 7), ("CD", 100 + n % 5)])
+    ]
+    folder = bank(accounts=[account(n, 1106) for n in range(24)], txn_feed=feed)
+    assert_like_serial(spark, folder, out)
+    assert len(files) == 1 and files[0] > 2
+
+
 def test_an_undone_batch_takes_back_the_funds_that_the_next_needed(spark, bank, out):
     feed = [
         entry(1, "CD", 5000, account_id=154, batch_id=1),

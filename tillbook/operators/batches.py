@@ -8,10 +8,10 @@ account. The balance that a leg meets lies between a worst case, in which every
 debit goes through and no credit does, and the opposite best case. A batch whose legs all pass in
 the worst case commits, and one with a leg that fails even in the best case is undone. Each verdict
 narrows the bounds of the rest, and only undecided legs go on to the next pass. Where each batch
-of a long chain hangs on the last, bounds help little, and a bounded stretch is tried in order.
+of a long chain hangs on the last, bounds help little. The open batches are then split into groups
+that share no account at risk, and a bounded stretch of every group is tried in order, side by side.
 """
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable
 from decimal import Decimal, localcontext
@@ -27,11 +27,12 @@ from tillbook.functions.codes import CASH_WITHDRAWAL, OPEN, TXN_TYPES, is_type
 from tillbook.functions.money import DECIMAL_DIGITS, or_zero, signed_amount, total, wide
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import lookup, running_totals
+from tillbook.skew.components import connected_components
 from tillbook.skew.slices import task_rows
 from tillbook.sources.scratch import materialise
 
-# A pass has stalled if it leaves more than this share of the legs open. The earliest batches are
-# then tried in order, up to this many times the rows that one task is normally given.
+# A pass has stalled if it leaves more than this share of the legs open. Each group's earliest
+# batches are then tried in order, up to this many times the rows that one task is normally given.
 STALLED_SHARE = 0.75
 STALLED_TASKS = 25
 
@@ -96,19 +97,18 @@ def _decide(steps: DataFrame) -> DataFrame:
     )
     doomed = steps.where(~F.col("sound")).select("batch_id", F.lit(False).alias("committed"))
     legs = _still_open(materialise(legs, "batch-legs"), doomed.distinct())
-    enough_for_a_task = task_rows(steps.sparkSession)
-    verdicts, open_legs = [], math.inf
-    while True:
-        # The first undecided batch has equal bounds, so every pass decides something.
-        verdicts.append(_verdicts_by_bounds(legs))
+    most_in_order = STALLED_TASKS * task_rows(steps.sparkSession)
+    verdicts, open_legs, stalled = [], legs.count(), False
+    while open_legs or not verdicts:
+        # The first undecided batch has equal bounds, so every pass by bounds decides something.
+        if stalled:
+            verdicts.append(_verdicts_in_order(_earliest(_in_groups(legs), most_in_order)))
+        else:
+            verdicts.append(_verdicts_by_bounds(legs))
         legs = _still_open(legs, verdicts[-1])
         before, open_legs = open_legs, legs.count()
-        if open_legs > max(STALLED_SHARE * before, enough_for_a_task):
-            verdicts.append(_verdicts_in_order(_earliest(legs, STALLED_TASKS * enough_for_a_task)))
-            legs = _still_open(legs, verdicts[-1])
-            open_legs = legs.count()
-        if open_legs <= enough_for_a_task:
-            return reduce(DataFrame.unionByName, verdicts, _verdicts_in_order(legs))
+        stalled = not stalled and open_legs > STALLED_SHARE * before
+    return reduce(DataFrame.unionByName, verdicts)
 
 
 def _still_open(legs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -143,36 +143,52 @@ def _verdicts_by_bounds(legs: DataFrame) -> DataFrame:
     return materialise(decided, "batch-verdicts")
 
 
+def _in_groups(legs: DataFrame) -> DataFrame:
+    """The legs on accounts where one may fail, with the ``group`` of batches that those link."""
+    at_risk = legs.where("may_fail").groupBy("account_id").agg(F.min("batch_id").alias("b"))
+    linked = lookup(legs.select(*_LEG), at_risk, "account_id", row_id="batch_id")
+    linked = materialise(linked, "batch-links")
+    groups = connected_components(linked.select(F.col("batch_id").alias("a"), "b"))
+    groups = groups.withColumnRenamed("node", "batch_id")
+    grouped = lookup(linked, groups, "batch_id", "left", row_id="account_id")
+    group = F.coalesce("component", "batch_id").alias("group")
+    return materialise(grouped.select(*_LEG, group), "batch-groups")
+
+
 def _earliest(legs: DataFrame, most: int) -> DataFrame:
-    """The legs of the first batches: as many whole batches as have at most ``most`` legs."""
-    sizes = materialise(legs.groupBy("batch_id").count(), "batch-sizes")
-    counted = running_totals(sizes, [], ["batch_id"], {"so_far": F.col("count")})
-    last = counted.where(F.col("so_far") <= most).agg(F.max("batch_id")).scalar()
-    return legs.where(F.col("batch_id") <= last)
+    """The legs of each group's first batches: as many whole ones as have at most ``most`` legs."""
+    sizes = legs.groupBy("group", "batch_id").count()
+    counted = running_totals(sizes, ["group"], ["batch_id"], {"so_far": F.col("count")}, like=legs)
+    firsts = counted.where(F.col("so_far") <= most).select("batch_id")
+    return lookup(legs, firsts, "batch_id", "left_semi", row_id="account_id")
 
 
 def _verdicts_in_order(legs: DataFrame) -> DataFrame:
-    """Try the first undecided batches one by one, in one task. The caller has bounded them."""
-    in_order = legs.select(*_LEG).repartition(1).sortWithinPartitions("batch_id")
-    decided = in_order.mapInArrow(_try_batches, "batch_id bigint, committed boolean")
+    """Try each group's batches one by one. The caller has bounded them."""
+    in_order = legs.repartition("group").sortWithinPartitions("group", "batch_id")
+    decided = in_order.mapInArrow(_try_groups, "batch_id bigint, committed boolean")
     return materialise(decided, "batch-verdicts")
 
 
-def _try_batches(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-    moved: dict[int, Decimal] = defaultdict(Decimal)
-    verdicts = {}
+def _try_groups(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
     all_legs = (leg for batch in batches for leg in batch.to_pylist())
-    with localcontext(prec=DECIMAL_DIGITS):
-        for batch_id, group in groupby(all_legs, itemgetter("batch_id")):
-            legs = list(group)
-            verdicts[batch_id] = all(
-                leg["slack"] is None or leg["slack"] + moved[leg["account_id"]] >= 0 for leg in legs
-            )
-            if verdicts[batch_id]:
-                for leg in legs:
-                    moved[leg["account_id"]] += leg["change"]
-    columns = [pa.array(verdicts.keys(), pa.int64()), pa.array(verdicts.values(), pa.bool_())]
-    yield pa.record_batch(columns, ["batch_id", "committed"])
+    for _, legs in groupby(all_legs, itemgetter("group")):
+        with localcontext(prec=DECIMAL_DIGITS):
+            batch_ids, verdicts = zip(*_try_batches(legs))
+        yield pa.record_batch({"batch_id": batch_ids, "committed": verdicts})
+
+
+def _try_batches(all_legs: Iterable[dict]) -> Iterable[tuple[int, bool]]:
+    moved: dict[int, Decimal] = defaultdict(Decimal)
+    for batch_id, group in groupby(all_legs, itemgetter("batch_id")):
+        legs = list(group)
+        committed = all(
+            leg["slack"] is None or leg["slack"] + moved[leg["account_id"]] >= 0 for leg in legs
+        )
+        if committed:
+            for leg in legs:
+                moved[leg["account_id"]] += leg["change"]
+        yield batch_id, committed
 
 
 def _if(condition: Column, amount: Column) -> Column:
