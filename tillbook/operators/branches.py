@@ -118,22 +118,24 @@ def busy_regions(
     )
 
 
-def away_from_home(
-    log: DataFrame, accounts: DataFrame, branches: DataFrame, same_region: bool
-) -> DataFrame:
-    """Transactions at another branch than the account's own, inside its region or outside it."""
+def away_from_home(log: DataFrame, accounts: DataFrame, branches: DataFrame) -> DataFrame:
+    """Transactions at another branch than the account's own, and whether in the ``same_region``."""
     regions = branches.select("branch_id", "region_id").dropna()
     home_regions = regions.toDF("home_branch_id", "home_region_id")
     homed = _with_home_branch(log, accounts, "inner", "holder_name")
     away = homed.where(F.col("branch_id") != F.col("home_branch_id"))
     placed = lookup(away, regions, "branch_id", row_id="txn_id", like=log)
-    return (
-        lookup(placed, home_regions, "home_branch_id", row_id="txn_id")
-        .where((F.col("region_id") == F.col("home_region_id")) == same_region)
-        .select(*TXN_COLUMNS, "home_branch_id", "holder_name")
+    same_region = (F.col("region_id") == F.col("home_region_id")).alias("same_region")
+    return lookup(placed, home_regions, "home_branch_id", row_id="txn_id").select(
+        *TXN_COLUMNS, "home_branch_id", "holder_name", same_region
     )
 
 
+def by_distance(away: DataFrame, same_region: bool) -> DataFrame:
+    """The rows of ``away_from_home`` inside the account's region, or those outside it."""
+    return away.where(F.col("same_region") == same_region).drop("same_region")
+
+
 def daily_close(
     log: DataFrame, accounts: DataFrame, users: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

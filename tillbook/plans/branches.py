@@ -98,13 +98,13 @@ def busy_region_breakdown(
 def cross_branch_same_region(spark: SparkSession, input_dir: str) -> DataFrame:
     """List transactions made away from the account's home branch but inside its region."""
     tables = map(Books(spark, input_dir).read, ("txn_log", "accounts", "branches"))
-    return branches.away_from_home(*tables, same_region=True)
+    return branches.by_distance(branches.away_from_home(*tables), same_region=True)
 
 
 def cross_region_transactions(spark: SparkSession, input_dir: str) -> DataFrame:
     """List transactions made in another region than that of the account's home branch."""
     tables = map(Books(spark, input_dir).read, ("txn_log", "accounts", "branches"))
-    return branches.away_from_home(*tables, same_region=False)
+    return branches.by_distance(branches.away_from_home(*tables), same_region=False)
 
 
 def branch_daily_close(

@@ -1,7 +1,7 @@
 """The daily pack of views and reports."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 
@@ -9,12 +9,17 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators.branches import away_from_home, by_distance
 from tillbook.plans import branches, customers, products, views
 from tillbook.policy import DEFAULT_AS_OF
 from tillbook.sources.books import Books
+from tillbook.sources.scratch import materialise, scratch_scope
 
 CONCURRENT_REPORTS = 6
 
+# The two reports that share one join of the whole log, and whether each stays within a region.
+_AWAY_REPORTS = {"cross_branch_same_region": True, "cross_region_transactions": False}
+
 
 def daily_report_pack(
     spark: SparkSession,
@@ -30,25 +35,33 @@ def daily_report_pack(
     stopped resumes with those that are missing. Several run at once to keep the cluster busy.
     """
     books = Books.for_job(spark, input_dir, output_dir)
+    folder = f"reports/{as_of:%Y-%m-%dT%H%M%S}-{branch_id}"
     # An empty release ties the output folder to the input, so that reports can read through it.
     with books.release("daily_report_pack"):
         pass
 
-    def produce(report: partial) -> dict:
-        name = report.func.__name__
-        table = f"reports/{as_of:%Y-%m-%dT%H%M%S}-{branch_id}/{name}"
+    def produce(name: str, report: Callable[[], DataFrame]) -> dict:
+        table = f"{folder}/{name}"
         resumed = books.has(table)
         if not resumed:
             with books.release("daily_report_pack") as release:
-                release.replace(table, report(spark, books.folder))
+                release.replace(table, report())
         row_count = books.stored(table).count()
         return {"report": name, "table_name": table, "row_count": row_count, "resumed": resumed}
 
-    with ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
-        runs = [
-            pool.submit(inheritable_thread_target(spark)(produce), report)
-            for report in _reports(as_of, branch_id)
-        ]
+    with scratch_scope(), ThreadPoolExecutor(CONCURRENT_REPORTS) as pool:
+
+        def start(name: str, report: Callable, *arguments) -> Future:
+            task = inheritable_thread_target(spark)(produce)
+            return pool.submit(task, name, partial(report, *arguments))
+
+        reports = _reports(as_of, branch_id)
+        runs = [start(report.func.__name__, report, spark, books.folder) for report in reports]
+        away = None
+        if not all(books.has(f"{folder}/{name}") for name in _AWAY_REPORTS):
+            tables = map(books.read, ("txn_log", "accounts", "branches"))
+            away = materialise(away_from_home(*tables), "away-from-home")
+        runs += [start(name, by_distance, away, near) for name, near in _AWAY_REPORTS.items()]
     index = [run.result() for run in runs]
     views.register_views(spark, books.folder, as_of)
     return spark.createDataFrame(pa.Table.from_pylist(index))
@@ -56,8 +69,6 @@ def daily_report_pack(
 
 def _reports(as_of: datetime, branch_id: str) -> list[partial]:
     timeless: list[Callable] = [
-        branches.cross_branch_same_region,
-        branches.cross_region_transactions,
         views.account_details,
         views.account_activity,
         views.branch_product_balances,
