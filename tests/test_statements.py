@@ -140,3 +140,37 @@ def test_a_printed_loan_statement(spark, bank, out):
         RULE,
         "",
     ]
+
+
+def test_the_complete_statement(spark, bank, out):
+    log = [
+        txn(1, "CD", 1500, "2024-02-29"),
+        txn(2, "cw", 500, "2024-03-02"),
+        txn(3, "CW", "0.005", "2024-03-05 09:00"),
+        txn(4, "CQD", 2000, "2024-03-05 10:00", cheque_no=77),
+        txn(5, "CW", 2500, "2024-04-01"),
+    ]
+    printed = statements.complete_statement_documents(
+        spark, bank(txn_log=log), out, account_id=101, bank_name="TEST BANK", closing_message="Bye"
+    )
+    expected = [
+        "Product Name : SB",
+        "Account No : 101                              Branch : BR1",
+        "Customer Name : Holder 101                          Cleared balance : 100000.00 INR",
+        "1     Mar 02, 2024     CW        0        500.00        1000.00",
+        "2     Mar 05, 2024     CW        0        0.01        1000.00",
+        "3     Mar 05, 2024     CQD       77        2000.00        3000.00",
+        "Total Number of Transactions :     3",
+        "Total Number of Cash Deposits :    0",
+        "Total Number of Cash Withdrawals : 2",
+        "Total Number of Cheque Deposits :  1",
+        "Dates when the Balance dropped below the Minimum Balance for the Product:",
+        "Mar 05, 2024",
+        "Closing Balance :3000.00",
+    ]
+    assert by(printed, "line_no", "line_text") == dict(enumerate(expected, 1))
+
+    files = Books(spark, out).stored("complete_statement_documents/2024-03-account-101")
+    written = [row[0].strip() for row in tuples(files)]
+    assert [text for text in written if text in expected] == expected
+    assert (written[1], written[-3]) == ("TEST BANK", "Bye")

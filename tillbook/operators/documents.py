@@ -8,73 +8,77 @@ from pyspark.sql import functions as F
 from tillbook.functions.codes import counts_by_type
 from tillbook.functions.money import or_zero
 from tillbook.functions.periods import Period, day_of, during
+from tillbook.functions.rules import product_minimum
 from tillbook.functions.text import date_text, line, money_text, padded
 from tillbook.operators import loans as loan_rules
-from tillbook.operators.statements import COUNTS, LINE_COLUMNS, last_day, numbered
+from tillbook.operators.statements import COUNTS, LINE_COLUMNS, last_day, lines, numbered, summaries
+from tillbook.policy import DEFAULT_POLICY, Policy
+from tillbook.sources.scratch import materialise
 
 # A statement stays in one file up to this many lines; a longer one carries on in the next file.
 LINES_PER_VOLUME = 100_000
 
+HEADING = "No.   Date             Type      Cheque   Amount"
+COMPLETE_HEADING = f"{HEADING}         Balance"
+
 _HEADER_LINES = 3
 # What the footer calls the counts, in the order of ``COUNTS``, and the width of its labels.
 _COUNT_LABELS = ("Transactions", "Cash Deposits", "Cash Withdrawals", "Cheque Deposits")
 _LABEL_WIDTH = 35
+_LOW_DAYS_TITLE = "Dates when the Balance dropped below the Minimum Balance for the Product:"
 _RULE = "-" * 90
 
 
 def statement_text(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
     """Every account's statement as one row per printed line, so that its length is no concern.
 
-    ``section`` is header, body or footer, and ``place`` numbers the lines of the first and last.
+    ``section`` is header, body or footer. In the first and last, ``place`` numbers the lines and
+    ``is_last`` marks the final one.
     """
     txns = during(log, month)
-    body = numbered(txns.select(*LINE_COLUMNS), accounts.select("account_id")).select(
-        "account_id",
-        (F.col("line_no") + _HEADER_LINES).alias("line_no"),
-        _txn_line().alias("line_text"),
-        F.lit("body").alias("section"),
-        F.lit(None).cast("int").alias("place"),
-    )
-
+    body = numbered(txns.select(*LINE_COLUMNS), accounts.select("account_id"))
     counts = txns.groupBy("account_id").agg(F.count("*").alias("txn_count"), *counts_by_type())
-    footer_start = or_zero("txn_count") + _HEADER_LINES
-    fixed_lines = [
-        F.struct(
-            (start + place).alias("line_no"),
-            text.alias("line_text"),
-            F.lit(section).alias("section"),
-            F.lit(place).alias("place"),
-        )
-        for section, start, texts in (
-            ("header", F.lit(0).cast("bigint"), _header()),
-            ("footer", footer_start, _footer()),
-        )
-        for place, text in enumerate(texts, 1)
-    ]
-    around = accounts.join(counts, "account_id", "left").select(
-        "account_id", F.inline(F.array(*fixed_lines))
+    return _printed(body, _txn_line(), accounts.join(counts, "account_id", "left"), _counts())
+
+
+def complete_statement_text(
+    accounts: DataFrame, log: DataFrame, month: Period, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """``statement_text`` with running and closing balances, and the days below the minimum."""
+    body = materialise(lines(accounts, log, month), "statement-lines")
+    lowest = body.groupBy("account_id", day_of("txn_ts").alias("day")).agg(
+        F.min("running_balance").alias("lowest")
     )
-    return body.unionByName(around)
+    days = lowest.groupBy("account_id").agg(F.collect_list(F.struct("day", "lowest")).alias("days"))
+    low_days = F.filter("days", lambda day: day["lowest"] < product_minimum(policy))["day"]
+    footer = F.concat(
+        _counts(),
+        F.array(F.lit(_LOW_DAYS_TITLE)),
+        F.coalesce(F.transform(F.sort_array(low_days), date_text), F.array()),
+        F.array(line("Closing Balance :", money_text("closing_balance"))),
+    )
+    with_balance = line(_txn_line(), " " * 8, money_text("running_balance"))
+    figures = summaries(accounts, log, month).join(days, "account_id", "left")
+    return _printed(body, with_balance, figures, footer)
 
 
 def framed_statements(
-    text: DataFrame, month: Period, bank_name: str, closing_message: str
+    text: DataFrame, month: Period, bank_name: str, closing_message: str, heading: str = HEADING
 ) -> DataFrame:
-    """The lines of ``statement_text`` in print order, within a title, headings and a sign-off."""
+    """The lines of statements in print order, within a title, column headings and a sign-off."""
     title = f"Transactions from {month.start:%b %d} to {last_day(month):%b %d, %Y}"
     banner = [_RULE, bank_name.center(len(_RULE)).rstrip(), title, _RULE, ""]
-    headings = ["", _RULE, "No.   Date             Type      Cheque   Amount", _RULE]
-    sign_off = ["", _RULE, closing_message, _RULE, ""]
+    first, last = F.col("place") == 1, F.col("is_last")
 
-    def at(section: str, place: int, frame: list[str]) -> Column:
-        return F.when((F.col("section") == section) & (F.col("place") == place), "\n".join(frame))
+    def at(section: str, place: Column, frame: list[str]) -> Column:
+        return F.when((F.col("section") == section) & place, "\n".join(frame))
 
     printed = line(
-        at("header", 1, banner),
-        at("footer", 1, [_RULE, ""]),
+        at("header", first, banner),
+        at("footer", first, [_RULE, ""]),
         F.col("line_text"),
-        at("header", _HEADER_LINES, headings),
-        at("footer", len(COUNTS), sign_off),
+        at("header", last, ["", _RULE, heading, _RULE]),
+        at("footer", last, ["", _RULE, closing_message, _RULE, ""]),
     )
     return (
         text.repartitionByRange("account_id", F.floor(F.col("line_no") / LINES_PER_VOLUME))
@@ -125,6 +129,34 @@ def framed_loans(text: DataFrame) -> DataFrame:
     )
 
 
+def _printed(body: DataFrame, body_line: Column, accounts: DataFrame, footer: Column) -> DataFrame:
+    """Numbered transactions as lines, between each account's header and a list of footer lines."""
+
+    def section(name: str, lines_before: Column, texts: str) -> Column:
+        return F.transform(
+            texts,
+            lambda text, index: F.struct(
+                (lines_before + index + 1).cast("bigint").alias("line_no"),
+                text.alias("line_text"),
+                F.lit(name).alias("section"),
+                (index + 1).alias("place"),
+                (index + 1 == F.size(texts)).alias("is_last"),
+            ),
+        )
+
+    both = F.concat(
+        section("header", F.lit(0), "header"),
+        section("footer", or_zero("txn_count") + _HEADER_LINES, "footer"),
+    )
+    around = accounts.withColumns({"header": F.array(*_header()), "footer": footer})
+    return body.select(
+        "account_id",
+        (F.col("line_no") + _HEADER_LINES).alias("line_no"),
+        body_line.alias("line_text"),
+        F.lit("body").alias("section"),
+    ).unionByName(around.select("account_id", F.inline(both)), allowMissingColumns=True)
+
+
 def _header() -> list[Column]:
     return [
         line("Product Name : ", F.col("product_id")),
@@ -154,8 +186,6 @@ def _txn_line() -> Column:
     )
 
 
-def _footer() -> list[Column]:
-    return [
-        line(f"Total Number of {label} :".ljust(_LABEL_WIDTH), or_zero(count))
-        for label, count in zip(_COUNT_LABELS, COUNTS)
-    ]
+def _counts() -> Column:
+    labels = (f"Total Number of {label} :".ljust(_LABEL_WIDTH) for label in _COUNT_LABELS)
+    return F.array(*(line(label, or_zero(count)) for label, count in zip(labels, COUNTS)))

@@ -13,6 +13,9 @@ from tillbook.operators import documents, statements
 from tillbook.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 
+BANK_NAME = "TILLBOOK BANK"
+CLOSING_MESSAGE = "Please tell your branch of any entry that you do not recognise."
+
 
 def monthly_statements(
     spark: SparkSession,
@@ -53,8 +56,8 @@ def statement_documents(
     *,
     as_of: datetime = DEFAULT_AS_OF,
     account_id: int | None = None,
-    bank_name: str = "TILLBOOK BANK",
-    closing_message: str = "Please tell your branch of any entry that you do not recognise.",
+    bank_name: str = BANK_NAME,
+    closing_message: str = CLOSING_MESSAGE,
 ) -> DataFrame:
     """Render each account's statement as text files, and return its lines without the frame.
 
@@ -69,6 +72,32 @@ def statement_documents(
     return text.select("account_id", "line_no", "line_text")
 
 
+def complete_statement_documents(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: datetime = DEFAULT_AS_OF,
+    account_id: int | None = None,
+    bank_name: str = BANK_NAME,
+    closing_message: str = CLOSING_MESSAGE,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Render statements with running balances, the days below the minimum and the closing balance.
+
+    The files and the returned lines are laid out like those of ``statement_documents``.
+    """
+    books, month = Books.for_job(spark, input_dir, output_dir), Period.month(as_of, -1)
+    with books.release("complete_statement_documents") as release:
+        rendered = documents.complete_statement_text(*_inputs(books, account_id), month, policy)
+        table = _table("complete_statement_text", month, account_id)
+        text = release.replace(table, rendered).read()
+        frame = (bank_name, closing_message, documents.COMPLETE_HEADING)
+        framed = documents.framed_statements(text, month, *frame)
+        release.replace_text(_table("complete_statement_documents", month, account_id), framed)
+    return text.select("account_id", "line_no", "line_text")
+
+
 def below_minimum_dates(
     spark: SparkSession,
     input_dir: str,
