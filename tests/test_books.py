@@ -14,7 +14,8 @@ from tillbook import Books
 from tillbook.plans.corrections import merge_amendments_with_images
 from tillbook.plans.feed import append_feed_to_log, post_balances
 from tillbook.plans.loading import load_bank_tables
-from tillbook.sources.release import MAX_UPSERT_PARTS
+from tillbook.sources.files import Files
+from tillbook.sources.release import MAX_UPSERT_PARTS, PARTS_PER_MERGE
 from tillbook.sources.schemas import STORED_TABLES, SchemaError
 from tillbook.sources.scratch import materialise, scratch_scope, shared_root
 
@@ -73,6 +74,19 @@ def test_upserts_keep_the_latest_row_and_few_parts(spark, out):
         assert len(books.paths("a")) <= MAX_UPSERT_PARTS
 
 
+def test_the_listing_stays_short_over_many_deliveries(spark, out, monkeypatch):
+    books, most_parts = Books(spark, out), 0
+    for delivery in range(50):
+        with books.release("stream", delivery) as release:
+            release.append("a", spark.range(delivery, delivery + 1, numPartitions=1))
+        most_parts = max(most_parts, len(books.paths("a")))
+    assert most_parts < 2 * PARTS_PER_MERGE
+
+    monkeypatch.delattr(Files, "last_match")
+    reopened = Books(spark, out)
+    assert (reopened.deliveries, ids(reopened, "a")) == ({"stream": 49}, list(range(50)))
+
+
 def test_books_can_be_copied_elsewhere(spark, out, tmp_path):
     with Books(spark, out).release("first") as release:
         release.replace("a", spark.range(2))

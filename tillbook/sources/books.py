@@ -11,12 +11,14 @@ folder ``<table>.parquet`` that the bank delivered.
 
 import json
 import threading
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, replace
+from itertools import count
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillbook.functions.codes import code_columns, normalise_codes
 from tillbook.functions.periods import MONTH_COLUMN
@@ -36,7 +38,7 @@ class Books:
         self.folder = self.files.qualified(str(folder))
         self._publishing = threading.Lock()
 
-        latest = self.files.last_match(f"{self.folder}/_releases/*.json")
+        latest = self._latest_release()
         listing = json.loads(self.files.read_text(latest)) if latest else {}
         self.number: int = listing.get("number", 0)
         self.deliveries: dict[str, int] = listing.get("deliveries", {})
@@ -92,15 +94,20 @@ class Books:
 
     def verify(self, name: str) -> None:
         """Fail unless the files have the declared columns; Spark would read a gap as nulls."""
-        for path in self.paths(name):
+        # Parts stored by month were checked when they were written, and may hold no file at all.
+        for path in (part.path for part in self._require(name).parts if not part.by_month):
             schemas.check_schema(name, self.spark.read.parquet(path, mergeSchema=True).schema)
 
-    def requests(self, name: str, *journals: str) -> DataFrame:
+    def requests(self, name: str, *journals: str, where: Column | None = None) -> DataFrame:
         """The distinct rows of a request table, less the requests that a journal lists as done."""
         self.verify(name)
         key = schemas.key_of(name)
-        rows = self.read(name)
+        rows = self.read(name) if where is None else self.read(name).where(where)
         rows = without_copies(rows, key) if name in schemas.RESENT_WHOLE else rows.distinct()
+        return self.unlisted(rows, key, *journals)
+
+    def unlisted(self, rows: DataFrame, key: str, *journals: str) -> DataFrame:
+        """The rows whose key is in none of the journals."""
         for journal in filter(self.has, journals):
             rows = rows.join(self.stored(journal), key, "left_anti")
         return rows
@@ -118,6 +125,7 @@ class Books:
         """
         with scratch_scope(), Release(self.spark, self.folder, self.table) as release:
             yield release
+            release.merge_small_parts()
         self._publish(job, release.tables, delivery)
 
     def compact(self, name: str) -> None:
@@ -127,6 +135,21 @@ class Books:
             output = release.replace(name, self.stored(name))
             release.tables[name] = replace(output.table, key=table.key)
 
+    def _release_path(self, number: int) -> str:
+        return f"{self.folder}/_releases/{number:010d}.json"
+
+    def _latest_release(self) -> str | None:
+        """Releases are numbered without gaps, so the last is found without listing them all."""
+        if not self.files.exists(self._release_path(1)):
+            # There are none, or the oldest have been cleared away.
+            return self.files.last_match(f"{self.folder}/_releases/*.json")
+
+        def is_missing(number: int) -> bool:
+            return not self.files.exists(self._release_path(number))
+
+        beyond = next(filter(is_missing, (2**power for power in count(1))))
+        return self._release_path(bisect_left(range(beyond), True, beyond // 2, key=is_missing) - 1)
+
     def _rests_on(self, folder: str) -> bool:
         return self.folder == folder or bool(self._source and self._source._rests_on(folder))
 
@@ -148,8 +171,7 @@ class Books:
                 "deliveries": deliveries,
                 "tables": {name: self._to_listing(table) for name, table in tables.items()},
             }
-            path = f"{self.folder}/_releases/{number:010d}.json"
-            self.files.create_text(path, json.dumps(listing, indent=1))
+            self.files.create_text(self._release_path(number), json.dumps(listing, indent=1))
             self.number, self.published, self.deliveries = number, tables, deliveries
 
     def _to_listing(self, table: Table) -> dict:

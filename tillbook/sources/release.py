@@ -19,6 +19,8 @@ CONCURRENT_WRITES = 8
 
 # An upsert adds a part that readers lay over the earlier ones. At this many, they are merged.
 MAX_UPSERT_PARTS = 8
+# Appended parts are merged once this many in a row have been merged equally often.
+PARTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,9 @@ class Release:
     def append(self, name: str, rows: DataFrame, laid_out_as: str | None = None) -> Output:
         """Add ``rows`` to a table without rewriting it, in its layout or that of another table."""
         output = self._write(name, rows, self._is_by_month(laid_out_as or name))
-        self.tables[name] = replace(output.table, parts=self._parts(name) + output.table.parts)
+        key = table.key if (table := self._table(name)) else ()
+        parts = self._parts(name) + output.table.parts
+        self.tables[name] = replace(output.table, parts=parts, key=key)
         return output
 
     def revise(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -118,6 +122,24 @@ class Release:
             table = replace(table, parts=merged.table.parts)
         self.tables[name] = table
 
+    def merge_small_parts(self) -> None:
+        """Keep the parts of growing tables few, carrying like the digits of a counter.
+
+        After n appends a table has a few parts for each digit of n, and a row has been rewritten
+        at most once for each. The first part, which holds the bulk, is never touched.
+        """
+        for name, table in self.tables.items():
+            while not table.key and len(table.parts) > PARTS_PER_MERGE:
+                kept, last = table.parts[:-PARTS_PER_MERGE], table.parts[-PARTS_PER_MERGE:]
+                if len({part.merges for part in last}) > 1:
+                    break
+                for write in self._writes:
+                    write.result()
+                rows = replace(table, parts=last).read(self._spark).drop(MONTH_COLUMN)
+                (merged,) = self._write(name, rows, self._is_by_month(name)).table.parts
+                merged = replace(merged, merges=last[0].merges + 1)
+                table = self.tables[name] = replace(table, parts=(*kept, merged))
+
     def replace_text(self, name: str, lines: DataFrame) -> None:
         """Store a single string column as text files, in the order of its partitions."""
         self.replace_files(name, "text", lines.write.text, "value string")

@@ -24,6 +24,8 @@ class Part:
     by_month: bool = False
     # The months, by ``month_label``, that a later part holds in a revised form.
     superseded: tuple[str, ...] = ()
+    # How many times its rows have been merged from smaller parts.
+    merges: int = 0
 
 
 @dataclass(frozen=True)
