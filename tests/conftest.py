@@ -10,6 +10,7 @@ from tests.checks import AS_IF_HUGE, scalable_writes, session_settings
 from tests.messy_bank import messy_tables
 from tillbook import build_session
 from tillbook.plans.loading import load_bank_tables
+from tillbook.skew import Fold
 from tillbook.sources.schemas import TABLES
 
 
@@ -31,6 +32,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -61,6 +64,14 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def fold_passes(monkeypatch: pytest.MonkeyPatch) -> list:
+    """Gains an item each time a fold goes over the slices of its hot keys."""
+    passes, report = [], Fold._report
+    monkeypatch.setattr(Fold, "_report", lambda *arguments: passes.append(1) or report(*arguments))
+    return passes
+
+
 @pytest.fixture(scope="session")
 def messy_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_bank(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))

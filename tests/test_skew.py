@@ -89,12 +89,10 @@ def test_a_sliced_fold_equals_a_serial_one(spark, moves):
     assert_same_rows(tuples(folded), expected)
 
 
-def test_a_fold_that_only_adds_settles_in_two_passes(spark, skewed, monkeypatch):
-    passes, report = [], Fold._report
-    monkeypatch.setattr(Fold, "_report", lambda *arguments: passes.append(1) or report(*arguments))
+def test_a_fold_that_only_adds_settles_in_two_passes(spark, skewed, fold_passes):
     fold = Fold("key", ["id"], lambda state, _: (int(state.add("n", 1)),), ["id"], "n int")
     assert by(fold.over(skewed).where("key is null"), "n", "id")[2000] == 5999
-    assert len(passes) == 2
+    assert len(fold_passes) == 2
 
 
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):

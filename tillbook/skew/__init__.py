@@ -2,6 +2,6 @@
 
 from tillbook.skew.fold import Fold
 from tillbook.skew.joins import lookup
-from tillbook.skew.windows import first_rows, number_rows, running_totals
+from tillbook.skew.windows import earlier_values, first_rows, number_rows, running_totals
 
-__all__ = ["Fold", "first_rows", "lookup", "number_rows", "running_totals"]
+__all__ = ["Fold", "earlier_values", "first_rows", "lookup", "number_rows", "running_totals"]

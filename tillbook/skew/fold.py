@@ -7,11 +7,12 @@ A hot key is cut into slices that are folded in parallel, each from a guess of t
 starts with. The slices report what they did to the state, a window adds those reports up into
 better guesses, and the slices that guessed wrong are folded again. When no guess changes, the
 result is exactly that of one serial fold. Where decisions don't hang on the exact balance, about
-three passes settle any number of slices; at worst, the slices settle one after another.
+three passes settle any number of slices. Where they do, a fold that can condense its rows takes its
+next guesses from those, and is settled as quickly. At worst, the slices settle one after another.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,14 +31,30 @@ from tillbook.sources.scratch import materialise
 # Steps travel with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules["tillbook"])
 
+_PASSES_BEFORE_SHORTCUT = 3
 # See ``_reach``.
-_HOPEFUL_PASSES = 4
+_HOPEFUL_PASSES = 5
 _LOOK_AHEAD = 4
 
 # How a slice left a value, beside how it assumed it.
 _ENDING = f"overwritten boolean, end_number {WIDE_MONEY}, end_text string"
 
 
+@dataclass(frozen=True)
+class Shortcut:
+    """A way to follow a hot key from end to end in a few of its rows.
+
+    ``condense`` picks them from the sliced rows, each slice's last among them, and ``step`` folds
+    them to about the same states. Those only serve as guesses, so they cannot change the result.
+    """
+
+    condense: Callable[[DataFrame], DataFrame]
+    step: Step
+    reads: Sequence[str]
+    # A key that keeps more rows than this is too long for one task, and gets no shortcut.
+    most_rows: int = 2_000_000
+
+
 @dataclass(frozen=True)
 class Fold:
     """``step(state, row)`` applied to each key's rows in ``order``.
@@ -51,12 +68,18 @@ class Fold:
     step: Step
     reads: Sequence[str]
     returns: str
+    shortcut: Shortcut | None = None
+
+    def over(
+        self, rows: DataFrame, state: DataFrame | None = None, like: DataFrame | None = None
+    ) -> DataFrame:
+        """``rows`` with the step's columns added, each key starting from its rows of ``state``.
 
-    def over(self, rows: DataFrame, state: DataFrame | None = None) -> DataFrame:
-        """``rows`` with the step's columns added, each key starting from its rows of ``state``."""
+        If ``rows`` are costly to compute, hot keys can be looked for in a cheaper ``like`` instead.
+        """
         if state is None:
             state = state_rows(rows.limit(0), self.key, [state_value("none")])
-        slices = find_slices(rows, [self.key], self.order)
+        slices = find_slices(rows if like is None else like, [self.key], self.order)
         if slices is None:
             return self._decide(_one_slice(rows), _one_slice(state))
         state = materialise(state, "state")
@@ -96,6 +119,9 @@ class Fold:
             wrong_counts.append(pinned.num_rows)
             wrong = rows.sparkSession.createDataFrame(pinned, wrong.schema)
             stale = F.broadcast(wrong.where(F.col("_place") <= _reach(wrong_counts)))
+            if self.shortcut and len(wrong_counts) == _PASSES_BEFORE_SHORTCUT:
+                reports = self._by_shortcut(rows, first_guess, reports, wrong)
+                continue
             again = self._report(
                 rows.join(stale, is_stale, "left_semi"),
                 guesses.join(stale, is_stale, "left_semi").drop("corrected"),
@@ -103,6 +129,28 @@ class Fold:
             kept = reports.join(stale, is_stale, "left_anti")
             reports = materialise(kept.unionByName(again), "slice-reports")
 
+    def _by_shortcut(
+        self, rows: DataFrame, origins: DataFrame, reports: DataFrame, wrong: DataFrame
+    ) -> DataFrame:
+        """The reports after the unsettled keys have started again from their condensed rows."""
+        key, shortcut = F.struct(self.key), self.shortcut
+
+        def among(keyed: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+            return keyed.join(F.broadcast(keys), key == F.col("_key"), how)
+
+        unsettled = wrong.select("_group.*").select(key.alias("_key"))
+        condensed = materialise(shortcut.condense(among(rows, unsettled)), "condensed")
+        sizes = condensed.groupBy(key.alias("_key")).count()
+        short = materialise(sizes.where(F.col("count") <= shortcut.most_rows).drop("count"), "keys")
+
+        starts = among(origins.where(F.col(SLICE) == 0), short)
+        schema = starts.select(self.key, SLICE, *STATE_COLUMNS).schema.toNullable()
+        walker = Walker((self.key,), shortcut.step, shortcut.reads)
+        trace = partial(walker.trace, SLICE, to_arrow_schema(schema))
+        in_order = self._in_order(among(condensed, short), starts, [self.key])
+        again = self._report(among(rows, short), in_order.mapInArrow(trace, schema))
+        return materialise(among(reports, short, "left_anti").unionByName(again), "slice-reports")
+
     def _next_guesses(self, reports: DataFrame) -> DataFrame:
         """Start each value from its last overwrite, or its origin, plus all changes since."""
         history = Window.partitionBy(self.key, NAME, PART).orderBy(SLICE)
@@ -138,12 +186,13 @@ class Fold:
         report = partial(self._walker.report, to_arrow_schema(schema))
         return self._in_order(rows, starts).mapInArrow(report, schema)
 
-    def _in_order(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
-        """Bring each slice together: its starting state first, then its rows in order."""
+    def _in_order(self, rows: DataFrame, starts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Bring each slice or group together: its starting state, then its rows in order."""
+        group = by or (self.key, SLICE)
         return (
             rows.unionByName(starts, allowMissingColumns=True)
-            .repartition(self.key, SLICE)
-            .sortWithinPartitions(self.key, SLICE, F.isnull(NAME), *self.order)
+            .repartition(*group)
+            .sortWithinPartitions(*group, F.isnull(NAME), *self.order)
         )
 
 

@@ -71,3 +71,26 @@ class State:
         self.read(name, part)
         self.values[name, part] = value
         self.overwritten.add((name, part))
+
+
+class Trial:
+    """Additions to a state that are held back until they are committed."""
+
+    def __init__(self, state: State):
+        self._state = state
+        self._added: dict[tuple[str, int], Decimal | int] = {}
+
+    def read(self, name: str, part: int = 0, default: Value = None) -> Value:
+        value, added = self._state.read(name, part, default), self._added.get((name, part))
+        return value if value is None or added is None else value + added
+
+    def tally(self, name: str, part: int = 0) -> Decimal | int:
+        return self.read(name, part, 0)
+
+    def add(self, name: str, change: Decimal | int, part: int = 0) -> Value:
+        self._added[name, part] = self._added.get((name, part), 0) + change
+        return self.tally(name, part)
+
+    def commit(self) -> None:
+        for (name, part), change in self._added.items():
+            self._state.add(name, change, part)

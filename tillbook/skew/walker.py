@@ -43,11 +43,31 @@ class Walker:
                 yield pa.record_batch(_columns(lines, schema), schema.names)
                 lines.clear()
 
+    def trace(self, column: str, schema: pa.Schema, batches: Batches) -> Batches:
+        """Each group's state values as they stand wherever ``column`` takes a new value."""
+        lines: list[tuple] = []
+        marks, reached = [*self._group_columns, column], None
+        as_row = namedtuple("Row", self._reads)._make
+
+        def step(state: State, row: tuple) -> tuple:
+            nonlocal reached
+            if row[: len(marks)] != reached:
+                reached = row[: len(marks)]
+                for place, value in state.values.items():
+                    lines.append((*reached, *place, *_number_and_text(value)))
+            return self._step(state, as_row(row[len(marks) :]))
+
+        tracer = Walker(self._group_columns, step, [*marks, *self._reads])
+        for _ in tracer._walk(batches, lambda group, state: None):
+            if lines:
+                yield pa.record_batch(_columns(lines, schema), schema.names)
+                lines.clear()
+
     def _walk(
         self, batches: Batches, finish: Callable[[tuple, State], None]
     ) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
         """Yield each batch's rows with their outcomes, and ``finish`` each group as it ends."""
-        step, as_row = self._step, namedtuple("Row", self._reads)._make
+        step, as_row = self._step, namedtuple("Row", self._reads, rename=True)._make
         starts: dict[tuple, dict] = defaultdict(dict)
         current, state = None, None
         for batch in batches:

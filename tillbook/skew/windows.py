@@ -47,6 +47,33 @@ def number_rows(
     return running_totals(rows, keys, order, {name: F.lit(1)}, like)
 
 
+def earlier_values(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, str]
+) -> DataFrame:
+    """Add, under each name, the last non-null value of a column in the key's earlier rows."""
+
+    def fill(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*order)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        lasts = {name: F.last(column, True).over(earlier) for name, column in values.items()}
+        return rows.withColumns(lasts)
+
+    slices = find_slices(rows, keys, order)
+    if slices is None:
+        return fill(rows, keys, order)
+
+    position, group = F.struct(*order), F.struct(*keys, SLICE)
+    lasts = (F.max_by(c, F.when(F.isnotnull(c), position)).alias(c) for c in values.values())
+    carried = fill(slices.label(slices.hot(rows)).groupBy(*keys, SLICE).agg(*lasts), keys, [SLICE])
+    carried = carried.select(group.alias("_group"), F.struct(*values).alias("_carried"))
+    return (
+        fill(slices.label(rows), [*keys, SLICE], order)
+        .join(F.broadcast(carried), group == F.col("_group"), "left")
+        .withColumns({name: F.coalesce(name, f"_carried.{name}") for name in values})
+        .drop(SLICE, "_group", "_carried")
+    )
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
