@@ -114,7 +114,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_bank(folder: Path, **tables: list[dict] | None) -> str:
-    """Write all twelve tables. A table given as ``None`` is made an empty folder, for a stream."""
+    """Write all the tables. A table given as ``None`` is made an empty folder, for a stream."""
     folder.mkdir(exist_ok=True)
     for name in TABLES:
         rows = (DEFAULT_TABLES | tables).get(name, [])

@@ -119,6 +119,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         )
         for loan_id in range(60)
     ]
+    cheques = [row[0] for row in log if row[4] == "CQD"]
+    notices = [
+        (n, soon(), hot(cheques[0], [*amended[:20], *cheques]), pick([None, True, False, False]))
+        for n in ids(400)
+    ]
     tables = {
         "regions": [(1, "North"), (2, None), (3, "North"), (4, "Empty")],
         "branches": [
@@ -135,5 +140,6 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "account_changes": resent([change(change_id) for change_id in ids(240)]),
         "delete_requests": resent(deletes),
         "loans": loans,
+        "cheque_clearings": resent(notices),
     }
     return {name: rows_of(name, *rows) for name, rows in tables.items()}

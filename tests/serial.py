@@ -5,7 +5,9 @@ Nothing here is shared with the library.
 
 from collections import defaultdict
 from copy import deepcopy
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 from dateutil.relativedelta import relativedelta
 
@@ -29,6 +31,11 @@ def lacks_cheque(row: dict) -> bool:
     return row["txn_type"] == "CQD" and None in (row["cheque_no"], row["cheque_date"])
 
 
+def amended(row: dict, request: dict) -> dict:
+    asked = {name: request[f"new_{name}"] for name in ("amount", "txn_type")}
+    return row | {name: value for name, value in asked.items() if value is not None}
+
+
 class SerialBank:
     def __init__(self, folder: str):
         self.tables = read_bank(folder)
@@ -120,14 +127,7 @@ class SerialBank:
         self.move(row["account_id"], effect(row) - sum(fees))
         return None, *fees
 
-    def amend(self, request: dict) -> str | None:
-        old = self.by_txn_id.get(request["txn_id"])
-        if old is None:
-            return "UNKNOWN_TXN"
-        if not self.is_open(old["account_id"]):
-            return "ACCOUNT_NOT_OPEN"
-        asked = {name: request[f"new_{name}"] for name in ("amount", "txn_type")}
-        new = old | {name: value for name, value in asked.items() if value is not None}
+    def amendment_refusal(self, old: dict, new: dict) -> str | None:
         if new["txn_type"] not in (*SIGNS, None):
             return "BAD_TYPE"
         if (new["amount"] or 0) < 0:
@@ -138,14 +138,108 @@ class SerialBank:
         if (grades.get(old["user_id"]) or "").startswith(("T", "t")) and old["amount"] is not None:
             if abs(new["amount"] - old["amount"]) * 10 > old["amount"]:
                 return "TELLER_LIMIT"
+        return None
+
+    def repost(self, old: dict, new: dict) -> tuple:
+        """The change in the row's effect, and in its day's fee."""
+        change = effect(new) - effect(old)
+        fee_before = old["txn_ts"] and self.cash_fee_that_day(old)
+        old.update(new)
+        fee = self.cash_fee_that_day(old) - fee_before if old["txn_ts"] else 0
+        self.move(old["account_id"], change - fee)
+        return change, fee
+
+    def amend(self, request: dict) -> tuple:
+        """Under the limits of a new entry: the reason for refusal or ``None``, and the fee."""
+        old = self.by_txn_id.get(request["txn_id"])
+        if old is None:
+            return "UNKNOWN_TXN", 0
+        if not self.is_open(old["account_id"]):
+            return "ACCOUNT_NOT_OPEN", 0
+        new = amended(old, request)
+        if reason := self.amendment_refusal(old, new):
+            return reason, 0
         if old["txn_ts"] and new["txn_type"] != old["txn_type"] and (reason := self.too_many(new)):
-            return reason
+            return reason, 0
         change = effect(new) - effect(old)
         if change < 0 and (reason := self.short_of(old["account_id"], -change)):
-            return reason
-        old.update(new)
-        self.move(old["account_id"], change)
-        return None
+            return reason, 0
+        return None, self.repost(old, new)[1]
+
+    def post_amendments(self) -> list[tuple]:
+        """Per amendment: its id, reason, adjustment, change in fee and both balances."""
+        decisions, requests = [], self.once("txn_amendments", "amendment_id")
+        for request in sorted(requests, key=itemgetter("amended_at", "amendment_id")):
+            old = self.by_txn_id.get(request["txn_id"])
+            if old is None:
+                decisions.append((request["amendment_id"], "UNKNOWN_TXN", 0, 0, None, None))
+                continue
+            new, account_id = amended(old, request), old["account_id"]
+            debit, reason = effect(old) - effect(new), self.amendment_refusal(old, new)
+            if not reason and not self.is_open(account_id):
+                reason = "ACCOUNT_NOT_OPEN"
+            if not reason and new["txn_type"] == "CW" and debit > 0:
+                reason = self.short_of(account_id, debit) and "BELOW_MINIMUM"
+            amounts = (0, 0) if reason else self.repost(old, new)
+            after = self.balances(account_id)
+            decisions.append((request["amendment_id"], reason, *amounts, *after))
+        return decisions
+
+    def clear_cheques(self) -> list[tuple]:
+        """Per later notice: its ids, the amount, the outcome and both balances."""
+        outcomes, decided, notices = [], set(), self.once("cheque_clearings", "clearing_id")
+        for notice in sorted(notices, key=itemgetter("cleared_at", "clearing_id")):
+            row = self.by_txn_id.get(notice["txn_id"], {})
+            if notice["cleared_at"] > datetime(2024, 4, 18, 15):
+                outcome = self.settle(notice, row, notice["txn_id"] in decided)
+                ids = (notice["clearing_id"], notice["txn_id"], row.get("account_id"))
+                outcomes.append((*ids, row.get("amount"), outcome, *self.balances(ids[2])))
+            if notice["bounced"] is not None:
+                decided.add(notice["txn_id"])
+        return outcomes
+
+    def settle(self, notice: dict, row: dict, decided: bool) -> str:
+        if not row:
+            return "UNKNOWN_TXN"
+        if row["txn_type"] != "CQD":
+            return "NOT_A_CHEQUE"
+        if row["amount"] is None or row["amount"] < 0:
+            return "BAD_AMOUNT"
+        if row["account_id"] not in self.accounts:
+            return "UNKNOWN_ACCOUNT"
+        if notice["bounced"] is None:
+            return "UNDECIDED"
+        if decided:
+            return "DUPLICATE"
+        cleared, uncleared = self.balances(row["account_id"])
+        if None in (cleared, uncleared) or cleared + row["amount"] > uncleared:
+            return "NOT_IN_TRANSIT"
+        if notice["bounced"]:
+            self.accounts[row["account_id"]]["uncleared_balance"] -= row["amount"]
+            return "BOUNCED"
+        self.accounts[row["account_id"]]["cleared_balance"] += row["amount"]
+        return "CLEARED"
+
+    def post_batches(self) -> list[tuple]:
+        """Per batch, under all rules: its id, whether it committed, the failed entry and fees."""
+        batches = defaultdict(list)
+        for row in sorted(self.entries, key=itemgetter("submitted_at", "batch_id")):
+            batches[row["batch_id"]].append(row)
+        verdicts = []
+        for batch_id, rows in batches.items():
+            touched = {row["account_id"] for row in rows} & self.accounts.keys()
+            saved = {key: (dict(self.accounts[key]), list(self.history[key])) for key in touched}
+            failed, fees = None, 0
+            for row in sorted(rows, key=itemgetter("entry_id")):
+                reason, *charged = self.post(row)
+                fees += sum(charged)
+                if reason:
+                    failed, fees = row["entry_id"], 0
+                    for key in touched:
+                        self.accounts[key], self.history[key] = saved[key]
+                    break
+            verdicts.append((batch_id, failed is None, failed, fees))
+        return verdicts
 
     def change(self, request: dict) -> str | None:
         account_id, is_opening = request["account_id"], request["is_opening"]
@@ -225,7 +319,7 @@ class SerialBank:
             if kind == "transaction":
                 reason, *fees = self.post(row, check_masters=True)
             elif kind == "amendment":
-                reason = self.amend(row)
+                reason, *fees = self.amend(row)
                 account_id = self.by_txn_id.get(row["txn_id"], {}).get("account_id")
             else:
                 reason = self.change(row)

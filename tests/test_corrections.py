@@ -1,7 +1,9 @@
+from datetime import date
 from decimal import Decimal
 
 from tests.bank import MANAGER, amendment, txn
-from tests.checks import assert_matches_sql, by, tuples
+from tests.checks import assert_matches_sql, assert_same_rows, by, tuples
+from tests.serial import BALANCES, SerialBank
 from tillbook import Books
 from tillbook.catalog import sql_of
 from tillbook.plans import corrections
@@ -74,3 +76,28 @@ def test_a_second_correction_reverses_the_first_one(spark, bank, out):
         corrections.repost_amended_balances(spark, bank(txn_log=LOG, txn_amendments=requests), out)
         accounts = Books(spark, out).stored("accounts")
         assert by(accounts, "account_id", "uncleared_balance")[101] == balance
+
+
+def test_posting_with_fees_equals_a_serial_run(spark, any_bank, out):
+    serial = SerialBank(any_bank)
+    decisions = corrections.post_amendments_with_fees(spark, any_bank, out)
+    assert_same_rows(tuples(decisions), serial.post_amendments())
+    books = Books(spark, out)
+    balances = by(books.stored("accounts"), "account_id", *BALANCES)
+    assert balances == {account_id: serial.balances(account_id) for account_id in serial.accounts}
+    log = {txn_id: (row["txn_type"], row["amount"]) for txn_id, row in serial.by_txn_id.items()}
+    assert by(books.read("txn_log"), "txn_id", "txn_type", "amount") == log
+
+
+def test_fees_are_charged_and_refunded_once_under_their_day(spark, bank, out):
+    log = [txn(n, "CW", 30000, "2024-03-05 09:00", user_id=MANAGER) for n in (1, 2)]
+    requests = [amendment(1, 1, "129000.0001"), amendment(2, 1, 129000), amendment(3, 2, 5, "CD")]
+    folder = bank(txn_log=log, txn_amendments=requests)
+    assert sorted(tuples(corrections.post_amendments_with_fees(spark, folder, out))) == [
+        (1, "BELOW_MINIMUM", 0, 0, 100_000, 100_000),
+        (2, None, -99_000, 990, 10, 10),
+        (3, None, 30_005, -300, 30_315, 30_315),
+    ]
+    assert corrections.post_amendments_with_fees(spark, folder, out).isEmpty()
+    revisions = sorted(tuples(Books(spark, out).stored("fee_revisions")))
+    assert revisions == [(2, 101, date(2024, 3, 5), 990), (3, 101, date(2024, 3, 5), -300)]

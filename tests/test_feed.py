@@ -6,6 +6,7 @@ from tests.checks import by, tuples
 from tillbook import Books
 from tillbook.functions.rules import Rule
 from tillbook.plans import feed
+from tillbook.sources.journals import OutOfStepError
 
 
 def entry_ids(spark, out, table) -> list[int]:
@@ -88,8 +89,10 @@ def test_bulk_posting_happens_once_and_touches_only_balances(spark, bank, out):
     }
 
 
-def test_what_one_job_posted_another_leaves_alone(spark, bank, out):
+def test_entries_that_are_posted_but_not_logged_are_reported(spark, bank, out):
     folder = bank(txn_feed=[entry(1, "CD", 5)])
     feed.post_balances(spark, folder, out)
-    assert feed.post_incoming_transactions(spark, folder, out).isEmpty()
+    with pytest.raises(OutOfStepError, match="Run append_feed_to_log"):
+        feed.post_incoming_transactions(spark, folder, out)
     assert feed.append_feed_to_log(spark, folder, out).count() == 1
+    assert feed.post_incoming_transactions(spark, folder, out).isEmpty()

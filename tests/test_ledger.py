@@ -1,5 +1,7 @@
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -7,14 +9,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.bank import account, entry, txn
-from tests.checks import assert_same_rows, by, tuples
+from tests.checks import assert_same_rows, by, session_settings, tuples
 from tests.serial import SerialBank
 from tillbook import DEFAULT_POLICY, Books
 from tillbook.functions.rules import Rule
 from tillbook.operators import posting, steps
 from tillbook.plans.feed import ledger_account_snapshot, post_incoming_transactions
+from tillbook.skew.slices import SLICES_PER_PARTITION
 
 CHEQUE = {"cheque_no": 7, "cheque_date": "2024-04-01"}
+_MOVES = [("CQD", (60, 250)), ("CD", (60, 250)), ("CW", (900, 2500))]
 
 
 def test_decisions_equal_a_serial_run(spark, any_bank):
@@ -98,6 +102,29 @@ def test_a_hot_account_that_lives_at_its_floor(spark, bank, as_if_huge):
     assert_same_rows(tuples(post_incoming_transactions(spark, folder)), expected)
 
 
+def life_at_the_floor(entries: int, per_day: int) -> list[dict]:
+    draw = random.Random(1)
+    return [
+        entry(n, kind, draw.randrange(*amounts), datetime(2024, 1, 1) + timedelta(n // per_day))
+        | {"cheque_no": 7, "cheque_date": "2030-01-01"}
+        for n in range(entries)
+        for kind, amounts in draw.choices(_MOVES, weights=(5, 1, 5))
+    ]
+
+
+@pytest.mark.parametrize("per_day", [4, 40])
+def test_passes_do_not_grow_with_the_slices(spark, bank, as_if_huge, fold_passes, per_day):
+    folder = bank(accounts=[account(101, 1000)], txn_feed=life_at_the_floor(2400, per_day))
+    expected = SerialBank(folder).post_feed("txn_ts")
+    assert sum(row[2] in ("BELOW_MINIMUM", "INSUFFICIENT_FUNDS") for row in expected) > 400
+    for slices in (24, 96):
+        fold_passes.clear()
+        partitions = {"spark.sql.shuffle.partitions": str(slices // SLICES_PER_PARTITION)}
+        with session_settings(spark, partitions):
+            assert_same_rows(tuples(post_incoming_transactions(spark, folder)), expected)
+        assert len(fold_passes) <= 5
+
+
 def test_tasks_that_die_half_way_change_nothing(spark, messy_bank, as_if_huge, monkeypatch):
     post_entry = steps.post_entry
 

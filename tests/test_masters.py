@@ -109,3 +109,28 @@ def test_an_account_marked_inoperative_refuses_transactions(spark, bank, out):
     assert masters.mark_inoperative_accounts(spark, folder, out, as_of=new_year).isEmpty()
     assert accounts_of(spark, out, "status") == {101: "I", 102: "O"}
     assert by(feed.validate_feed(spark, out), "entry_id", "reasons") == {1: "ACCOUNT_NOT_OPEN"}
+
+
+def test_history_survives_reruns_upserts_and_late_changes(spark, bank, out):
+    changes = [
+        update(1, 200, "2024-04-19", address="Too early"),
+        opening(2, 200, address="First"),
+        update(3, 200, address=""),
+        update(4, 200, "2024-04-22", status="o "),
+        update(5, 101, "2024-04-23", address="Moved"),
+    ]
+    late = update(6, 101, "2024-04-21", address="In between")
+    folder = bank(accounts=[account(101)], account_changes=changes)
+    masters.account_history(spark, folder, out)
+    masters.upsert_account_changes(spark, folder, out)
+    folder = bank(accounts=[account(101)], account_changes=[*changes, late])
+    versions = masters.account_history(spark, folder, out)
+
+    opened, first, second = datetime(2024, 4, 20, 10), datetime(2024, 4, 21), datetime(2024, 4, 23)
+    assert sorted(tuples(versions.select(*versions.columns[:4], "address"))) == [
+        (101, 1, None, first, "101 Test Street"),
+        (101, 2, first, second, "In between"),
+        (101, 3, second, None, "Moved"),
+        (200, 1, opened, opened, "First"),
+        (200, 2, opened, None, ""),
+    ]

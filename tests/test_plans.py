@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.bank import entry, txn
 from tests.checks import plan_of, scalable, scalable_writes, session_settings
+from tillbook import Books
 from tillbook.catalog import JOBS, sql_of
+from tillbook.operators import ledger
 from tillbook.plans.loading import load_bank_tables
 
 
@@ -41,6 +45,27 @@ def test_a_loaded_log_is_read_a_month_at_a_time(spark, small_bank, out):
     assert re.search(r"PartitionFilters: \[.*>= 2024-03-01\), .* <= 2024-03-31\)\]", plan)
 
 
+def test_posting_reads_only_the_months_and_accounts_of_its_entries(spark, bank, out):
+    feed = [entry(1, "CD", 5, "1970-01-01"), entry(2, "CD", 5)]
+    load_bank_tables(spark, bank(txn_log=[txn(1, "CD", 5, "2024-04-02")], txn_feed=feed), out)
+    plan = plan_of(ledger.logged_tallies(*map(Books(spark, out).read, ("txn_log", "txn_feed"))))
+    months = re.search(r"PartitionFilters: \[.* IN \((.*?)\)", plan)[1]
+    assert sorted(months.split(",")) == ["1970-01-01", "2024-04-01"]
+    assert re.search(r"partial_count.*BroadcastHashJoin \[account_id#\d+L\].*LeftSemi", plan, re.S)
+
+
+def test_the_report_pack_joins_the_log_to_home_branches_once(spark, bank, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    JOBS["daily_report_pack"](spark, bank())
+    assert sum("home_region_id" in plan for plan in plans) == 1
+
+
 def test_first_rows_are_picked_before_the_shuffle(spark, small_bank):
     plan = plan_of(JOBS["monthly_activity_fees"](spark, small_bank))
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)

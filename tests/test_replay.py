@@ -1,11 +1,16 @@
+from datetime import date
+
 import pytest
 
-from tests.bank import MANAGER, amendment, entry, opening, txn, update
+from tests.bank import MANAGER, account, amendment, entry, opening, txn, update
 from tests.checks import assert_same_rows, by, tuples
 from tests.serial import SerialBank
+from tests.test_ledger import life_at_the_floor
 from tillbook import Books
 from tillbook.plans import replay
-from tillbook.plans.audits import orphan_reference_audit
+from tillbook.plans.audits import high_value_reconciliation, orphan_reference_audit
+from tillbook.plans.corrections import post_amendments_with_fees
+from tillbook.plans.fees import month_end_fee_run
 from tillbook.plans.replay import replay_all_writes
 from tillbook.sources.schemas import ACCOUNT_COLUMNS, TXN_FIELDS
 
@@ -91,3 +96,42 @@ def test_a_restart_does_only_what_is_left(spark, a_week, out, monkeypatch):
     books = Books(spark, out)
     assert [books.stored(name).count() for name in ("txn_log", "high_value_txns")] == [3, 1]
     assert by(books.stored("accounts"), "account_id", "cleared_balance")[154] == 52000
+
+
+def test_a_hot_account_at_its_floor_among_other_writes(spark, bank, as_if_huge, fold_passes):
+    pause = [update(1, 101, "2024-03-01", status="I"), update(2, 101, "2024-03-09", status="O")]
+    folder = bank(
+        accounts=[account(101, 1000)],
+        txn_log=[txn(1, "CD", 500, "2023-12-01", user_id=MANAGER)],
+        txn_feed=life_at_the_floor(1200, 8),
+        txn_amendments=[amendment(1, 1, 4000, at="2024-02-10")],
+        account_changes=pause,
+    )
+    writes = replay_all_writes(spark, folder).drop("target", "written_at", "accepted")
+    assert_same_rows(tuples(writes), SerialBank(folder).replay_writes())
+    assert len(fold_passes) <= 5
+
+
+@pytest.mark.parametrize("job", [replay_all_writes, post_amendments_with_fees])
+def test_high_value_copies_follow_their_rows(spark, bank, out, job):
+    amounts = {1: (60000, 70000), 2: (60000, None), 3: (40000, 50001), 4: (80000, 50000)}
+    log = [txn(n, "CD", old, "2024-03-01", user_id=MANAGER) for n, (old, _) in amounts.items()]
+    folder = bank(
+        txn_log=log,
+        high_value_txns=[log[n - 1] | {"txn_id": 10 + n} for n in (1, 2, 4)],
+        txn_amendments=[amendment(n, n, new) for n, (_, new) in amounts.items() if new],
+    )
+    job(spark, folder, out)
+    matched = by(high_value_reconciliation(spark, out), "high_value_id", "amount", "log_txn_id")
+    assert matched == {11: (70000, 1), 12: (60000, 2), 15: (50001, 3)}
+
+
+@pytest.mark.parametrize("job", [replay_all_writes, post_amendments_with_fees])
+def test_a_correction_revises_the_cash_fee_whether_or_not_it_was_charged(spark, bank, out, job):
+    log = [txn(1, "CW", 70000, "2024-03-01"), txn(2, "CW", 50000, "2024-04-01", 102)]
+    folder = bank(txn_log=log, txn_amendments=[amendment(1, 1, 65000), amendment(2, 2, 55000)])
+    month_end_fee_run(spark, folder, out)
+    job(spark, folder, out)
+    month_end_fee_run(spark, folder, out, month=date(2024, 4, 1))
+    balances = by(Books(spark, out).stored("accounts"), "account_id", "cleared_balance")
+    assert (balances[101], balances[102]) == (105_000 - 150, 95_000 - 50)

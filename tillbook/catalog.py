@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tillbook.plans import (
     audits,
     branches,
+    cheques,
     corrections,
     customers,
     feed,
@@ -30,7 +31,7 @@ from tillbook.streaming import log as log_streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(loading, feed, corrections, masters, replay, fees, statements, loans),
+    *(loading, feed, corrections, cheques, masters, replay, fees, statements, loans),
     *(audits, search, views, branches, customers, products, report_pack, insight),
     *(feed_streams, log_streams),
 )

@@ -6,6 +6,7 @@ All times are without a zone, so the session's time zone plays no part.
 """
 
 import calendar
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from typing import Self, TypeVar
@@ -103,3 +104,12 @@ def during(txns: DataFrame, period: Period) -> DataFrame:
         if period.end is not None:
             txns = txns.where(F.col(MONTH_COLUMN) <= (period.end - timedelta.resolution).date())
     return txns.where(period.covers("txn_ts"))
+
+
+def during_months(txns: DataFrame, months: Collection[date]) -> DataFrame:
+    """The transactions of the calendar months that begin on the given days, and no others."""
+    if not months:
+        return txns.limit(0)
+    month = F.col(MONTH_COLUMN) if MONTH_COLUMN in txns.columns else month_of("txn_ts")
+    # The range lets a table that isn't stored by month skip files by their statistics.
+    return during(txns, Period(datetime.combine(min(months), time()))).where(month.isin(*months))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CLOSED, INOPERATIVE, OPEN
@@ -13,12 +13,14 @@ from tillbook.operators.changes import (
     append_rows,
     apply_updates,
     default_date,
+    differs,
     last_changes,
     with_unknown_key,
 )
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.skew import first_rows, lookup
+from tillbook.skew import earlier_values, first_rows, lookup, number_rows
 from tillbook.sources.schemas import ACCOUNT_COLUMNS, ACCOUNT_FIELDS
+from tillbook.sources.scratch import materialise
 
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -80,15 +82,7 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     An unknown account starts as its first opening and takes only the updates that follow it.
     Nothing is validated, and an update never creates an account.
     """
-    position = F.struct(*CHANGE_ORDER)
-    openings = _openings(changes).where(F.isnotnull("account_id"))
-    inserted = first_rows(openings, ["account_id"], CHANGE_ORDER, 1).join(
-        accounts, "account_id", "left_anti"
-    )
-    opened = inserted.select("account_id", position.alias("opening"))
-    updates = lookup(
-        changes.where(~F.col("is_opening")), opened, "account_id", "left", row_id="change_id"
-    ).where(F.isnull("opening") | (position > F.col("opening")))
+    inserted, updates = _effective(accounts, changes)
     latest = last_changes(updates, "account_id", CHANGE_ORDER, *ACCOUNT_FIELDS)
 
     starts = accounts.select(*ACCOUNT_COLUMNS, F.lit(False).alias("inserted")).unionByName(
@@ -103,6 +97,54 @@ def upsert_accounts(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def history(accounts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each ``version`` that ``upsert_accounts`` goes through, from ``valid_from`` to ``valid_to``.
+
+    A stored account's first version has no start, and the last has no end. An update that alters
+    nothing makes no version.
+    """
+    inserted, updates = _effective(accounts, changes)
+    starts = accounts.select(*ACCOUNT_COLUMNS, F.lit(True).alias("is_opening"))
+    events = starts.unionByName(inserted.unionByName(updates), allowMissingColumns=True)
+    events = events.withColumn("opens", F.when(F.col("is_opening"), True))
+    olds = {"exists": "opens"} | {f"old_{name}": name for name in ACCOUNT_FIELDS}
+    news = {f"new_{name}": F.coalesce(name, f"old_{name}") for name in ACCOUNT_FIELDS}
+    altered = (
+        earlier_values(materialise(events, "events"), ["account_id"], CHANGE_ORDER, olds)
+        .withColumns(news)
+        .where(F.col("is_opening") | (F.col("exists") & differs(*ACCOUNT_FIELDS)))
+        .select("account_id", *CHANGE_ORDER, *(F.col(f"new_{n}").alias(n) for n in ACCOUNT_FIELDS))
+    )
+    altered = materialise(altered, "versions")
+    versions = number_rows(altered, ["account_id"], CHANGE_ORDER, "version")
+    ends = versions.selectExpr("account_id", "version - 1 AS version", "changed_at AS valid_to")
+    key, start = ["account_id", "version"], F.col("changed_at").alias("valid_from")
+    return versions.join(ends, key, "left").select(*key, start, "valid_to", *ACCOUNT_FIELDS)
+
+
+def fields_set(changes: DataFrame) -> DataFrame:
+    """Per updated account and field, the position of the last update that sets it."""
+    position = F.struct(*CHANGE_ORDER)
+    lasts = (F.max(F.when(F.isnotnull(name), position)).alias(name) for name in ACCOUNT_FIELDS)
+    return changes.where(~F.col("is_opening")).groupBy("account_id").agg(*lasts)
+
+
+def without_superseded(changes: DataFrame, applied: DataFrame) -> DataFrame:
+    """Blank the fields of updates that a later one, among rows of ``fields_set``, has set since."""
+    lasts = (F.max(name).alias(f"last_{name}") for name in ACCOUNT_FIELDS)
+    latest = applied.groupBy("account_id").agg(*lasts)
+
+    def unless_superseded(name: str) -> Column:
+        superseded = ~F.col("is_opening") & (F.struct(*CHANGE_ORDER) < F.col(f"last_{name}"))
+        return F.when(superseded, None).otherwise(F.col(name))
+
+    return (
+        lookup(changes, latest, "account_id", "left", row_id="change_id")
+        .withColumns({name: unless_superseded(name) for name in ACCOUNT_FIELDS})
+        .select(*changes.columns)
+    )
+
+
 def with_openings(accounts: DataFrame, changes: DataFrame) -> DataFrame:
     """The account master with the openings among the changes added, unchecked."""
     return append_rows(accounts, _openings(changes))
@@ -165,6 +207,20 @@ def _openings(changes: DataFrame) -> DataFrame:
     return default_date(changes.where("is_opening"), "opened_at", "changed_at")
 
 
+def _effective(accounts: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first opening of each unknown account, and the updates that don't precede such a one."""
+    position = F.struct(*CHANGE_ORDER)
+    openings = _openings(changes).where(F.isnotnull("account_id"))
+    inserted = first_rows(openings, ["account_id"], CHANGE_ORDER, 1).join(
+        accounts, "account_id", "left_anti"
+    )
+    opened = inserted.select("account_id", position.alias("opening"))
+    updates = lookup(
+        changes.where(~F.col("is_opening")), opened, "account_id", "left", row_id="change_id"
+    ).where(F.isnull("opening") | (position > F.col("opening")))
+    return inserted.drop("position"), updates.drop("opening")
+
+
 def _with_idle_months(accounts: DataFrame, log: DataFrame, as_of: date) -> DataFrame:
     """Open accounts with their last activity: the latest transaction, or else the opening."""
     latest = log.groupBy("account_id").agg(F.max("txn_ts").alias("last_txn_at"))

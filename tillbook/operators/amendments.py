@@ -1,5 +1,6 @@
 """Corrections to the amount or type of logged transactions. A null new value keeps the old."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.codes import is_teller
 from tillbook.functions.money import signed_amount, total
 from tillbook.functions.rules import lacks_cheque_details
-from tillbook.operators import steps
+from tillbook.operators import ledger, steps
 from tillbook.operators.changes import apply_updates, differs, last_changes
 from tillbook.operators.posting import BALANCES, move_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -29,6 +30,20 @@ def judge_amendments(
     )
 
 
+def post_amendments(
+    amendments: DataFrame, tables: Mapping[str, DataFrame], policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Try each account's amendments in turn, on the log and balances that earlier ones left."""
+    aimed = with_targets(amendments, tables["txn_log"], tables["bank_users"])
+    aimed = materialise(ledger.with_periods(aimed), "amendments")
+    state = ledger.opening_state(tables["accounts"], tables["txn_log"], aimed)
+    step, reads = partial(steps.post_amendment, policy), (*steps.AMENDMENT_READS, "day", "month")
+    fold = Fold("account_id", AMENDMENT_ORDER, step, reads, steps.REPOSTING_RETURNS)
+    return fold.over(aimed, state).select(
+        *amendments.columns, "account_id", "txn_ts", "reason", "adjustment", "fee_change", *BALANCES
+    )
+
+
 def with_targets(amendments: DataFrame, log: DataFrame, users: DataFrame) -> DataFrame:
     """Add what the rules need to know of the logged row that each amendment names."""
     named = amendments.select("txn_id").distinct()
@@ -82,7 +97,7 @@ def repost(accounts: DataFrame, corrected: DataFrame) -> DataFrame:
     """The owners of corrected rows, with the old form reversed and the new one posted."""
     new, old = (signed_amount(f"{age}_txn_type", f"{age}_amount") for age in ("new", "old"))
     adjustments = corrected.groupBy("account_id").agg(
-        F.count("*").alias("amended_txns"), total(new - old).alias("adjustment")
+        F.count_distinct("txn_id").alias("amended_txns"), total(new - old).alias("adjustment")
     )
     owners = adjustments.join(accounts.select("account_id", *BALANCES), "account_id")
     return move_balances(owners, "adjustment")

@@ -5,22 +5,29 @@ need only the entry are column expressions. The rest are one step of a fold over
 state: its status and balances, and its tallies per day and month.
 """
 
-from collections.abc import Iterable, Sequence
-from datetime import datetime
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, is_type
-from tillbook.functions.fees import both_fees
-from tillbook.functions.money import or_zero, signed_amount, total, total_or_zero
-from tillbook.functions.periods import Period, during
-from tillbook.functions.rules import Rule, entry_rules, first_broken, is_high_value
-from tillbook.operators import steps
+from tillbook.functions.fees import FEES, both_fees
+from tillbook.functions.money import or_zero, signed_amount, total, total_or_zero, wide
+from tillbook.functions.periods import during_months, month_of
+from tillbook.functions.rules import (
+    Rule,
+    account_not_open,
+    entry_rules,
+    first_broken,
+    is_high_value,
+)
+from tillbook.operators import contenders, steps
 from tillbook.operators.posting import BALANCES, move_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.skew import Fold
+from tillbook.skew import Fold, lookup
+from tillbook.skew.fold import Shortcut
+from tillbook.skew.joins import fits_broadcast
 from tillbook.skew.state import NUMBER, state_rows, state_value
 
 TIME_ORDER = ("txn_ts", "entry_id")
@@ -31,27 +38,48 @@ TALLIES = ("txns", "deposits", "withdrawals", "withdrawn")
 
 def post_entries(
     entries: DataFrame,
-    state: DataFrame,
+    accounts: DataFrame,
+    counted: DataFrame,
     order: Sequence[str] = TIME_ORDER,
     policy: Policy = DEFAULT_POLICY,
     extra_rules: Iterable[Rule] = (),
 ) -> DataFrame:
     """Each entry with the ``reason`` for its refusal or null, its fees and the balances after it.
 
-    ``state`` is what the accounts start from; see ``opening_state``. ``extra_rules`` are judged
+    ``counted`` holds the ``tallies`` so far; see ``logged_tallies``. ``extra_rules`` are judged
     after the built-in rules on the entry's own fields.
     """
-    rules = [*entry_rules(policy), *extra_rules]
-    screened = with_periods(entries).withColumn("defect", first_broken(rules))
-    step = partial(steps.post_entry, policy)
-    fold = Fold("account_id", order, step, steps.ENTRY_READS, steps.POSTING_RETURNS)
+    rules = [*entry_rules(policy), *extra_rules, account_not_open()]
+    stored = accounts.select("account_id", "status", *BALANCES)
+    screened = lookup(entries, stored, "account_id", "left", row_id="entry_id")
+    screened = screened.withColumn("defect", first_broken(rules))
+
+    # Nothing moves on an account that is not open, so its entries need no fold.
+    no_fees = (wide(F.lit(0)).alias(fee) for fee in FEES)
+    refused = screened.where(account_not_open().broken).select(
+        *entries.columns, F.col("defect").alias("reason"), *no_fees, *BALANCES
+    )
+    live = screened.where(~account_not_open().broken).select(*entries.columns, "defect")
+    state = account_state(accounts, entries).unionByName(tally_state(counted))
+    fold = account_fold(steps.post_entry, steps.ENTRY_READS, order, policy, F.lit(True))
     return (
-        fold.over(screened, state)
+        fold.over(with_periods(live), state, like=entries)
         .drop("defect", "day", "month")
+        .unionByName(refused)
         .withColumn("high_value", F.isnull("reason") & is_high_value(policy))
     )
 
 
+def account_fold(
+    step: Callable, reads: Sequence[str], order: Sequence[str], policy: Policy, is_entry: Column
+) -> Fold:
+    """A fold of each account's writes that stays quick when a hot account lives at its floor."""
+    step = partial(step, policy)
+    condense = partial(contenders.condense, order=order, policy=policy, is_entry=is_entry)
+    shortcut = Shortcut(condense, partial(steps.after_cheques, step), (*reads, "carried"))
+    return Fold("account_id", order, step, reads, steps.POSTING_RETURNS, shortcut)
+
+
 def account_totals(decisions: DataFrame) -> DataFrame:
     """Per account: its accepted and rejected entries, its fees, and the ``change`` in balance."""
     accepted = F.isnull("reason")
@@ -76,17 +104,28 @@ def opening_state(
     accounts: DataFrame, log: DataFrame, entries: DataFrame, *extra: Column
 ) -> DataFrame:
     """What the entries start from: stored balances, and limits as the log has used them up."""
-    logged = needed_by(tallies(same_months(log, entries)), entries)
-    return account_state(accounts, entries, *extra).unionByName(tally_state(logged))
+    logged = tally_state(logged_tallies(log, entries))
+    return account_state(accounts, entries, *extra).unionByName(logged)
+
 
+def logged_tallies(log: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``tallies`` of the log that these entries, or amendments, can come up against."""
+    return needed_by(tallies(bearing_on(log, entries)), entries)
 
-def same_months(log: DataFrame, entries: DataFrame) -> DataFrame:
-    """The part of the log that can bear on the entries' limits: the months that they span."""
-    first, last = entries.agg(F.min("txn_ts"), F.max("txn_ts")).first()
-    if first is None:
-        return log.limit(0)
-    end = Period.month(last).end if last.year < datetime.max.year else None
-    return during(log, Period(Period.month(first).start, end))
+
+def bearing_on(log: DataFrame, entries: DataFrame) -> DataFrame:
+    """The part of the log that can bear on the entries' limits: their months and their accounts.
+
+    If the accounts are too many to broadcast, others stay in; adding the log up first then
+    shuffles less than a join of its rows would.
+    """
+    # One row per calendar month at most.
+    months = entries.select(month_of("txn_ts")).dropna().distinct().collect()
+    rows = during_months(log, [month for (month,) in months])
+    named = entries.select("account_id").distinct()
+    if fits_broadcast(named):
+        return rows.join(F.broadcast(named), "account_id", "left_semi")
+    return rows
 
 
 def account_state(accounts: DataFrame, rows: DataFrame, *extra: Column) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, signed_amount, total, wide
+from tillbook.functions.rules import is_high_value
+from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import lookup, number_rows
-from tillbook.sources.schemas import TXN_FIELDS
+from tillbook.sources.schemas import TXN_COLUMNS, TXN_FIELDS
 from tillbook.sources.scratch import materialise
 
 
@@ -61,6 +63,29 @@ def match_high_values(high_values: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def revised_high_values(
+    high_values: DataFrame, before: DataFrame, after: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> tuple[DataFrame, DataFrame]:
+    """The high-value table once some log rows have changed, and the log rows to add to it.
+
+    A row's copy changes with it, or goes if the row is no longer a high value. A row that has
+    become one needs a copy. One that was a high value without a copy stays without.
+    """
+    large = is_high_value(policy)
+    old = before.select(F.struct(*TXN_FIELDS).alias("content")).distinct()
+    copies = high_values.withColumn("content", F.struct(*TXN_FIELDS))
+    copies = materialise(lookup(copies, old, "content", "left_semi", row_id="txn_id"), "copies")
+    matched = match_high_values(copies, before).where("in_log")
+    matched = materialise(matched.select("high_value_id", "log_txn_id"), "matches")
+
+    untouched = high_values.join(matched, F.col("txn_id") == F.col("high_value_id"), "left_anti")
+    has_copy = F.col("txn_id") == F.col("log_txn_id")
+    revised = after.where(large).join(matched, has_copy).select("high_value_id", *TXN_FIELDS)
+    risen = after.where(large).join(before.where(~large), "txn_id", "left_semi")
+    table = untouched.select(*TXN_COLUMNS).union(revised)
+    return table, risen.join(matched, has_copy, "left_anti")
+
+
 def double_entries(log: DataFrame) -> DataFrame:
     """Groups of log rows that are equal but for their id, and what the extra copies posted."""
     extra_copies = F.col("copies") - 1

@@ -5,13 +5,15 @@ judge has been judged before, and arrives as the row's ``defect``.
 """
 
 from decimal import ROUND_HALF_UP, Decimal
+from types import SimpleNamespace
 from typing import NamedTuple
 
 from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, CHEQUE_DEPOSIT, CLOSED, OPEN
 from tillbook.functions.money import MONEY, WIDE_MONEY
 from tillbook.operators.posting import BALANCES
 from tillbook.policy import Policy
-from tillbook.skew.state import State
+from tillbook.skew.state import State, Trial
+from tillbook.skew.walker import Step
 
 # The kinds of write, in the order in which those of the same instant are applied.
 OPENING, TRANSACTION, AMENDMENT, UPDATE = KINDS = ("opening", "transaction", "amendment", "update")
@@ -32,6 +34,14 @@ POSTING_RETURNS = "reason string, " + ", ".join(
 AMENDMENT_RETURNS = (
     f"reason string, amount_before {MONEY}, amount_after {MONEY}, txn_type_after string"
 )
+REPOSTING_RETURNS = "reason string, " + ", ".join(
+    f"{name} {WIDE_MONEY}" for name in ("adjustment", "fee_change", *BALANCES)
+)
+LEG_RETURNS = "failed_entry_id bigint, reason string"
+CLEARING_RETURNS = "outcome string, " + ", ".join(f"{name} {WIDE_MONEY}" for name in BALANCES)
+
+# The outcomes of a clearing notice that move money.
+CLEARED, BOUNCED = "CLEARED", "BOUNCED"
 
 _SIGNS = {CASH_DEPOSIT: 1, CHEQUE_DEPOSIT: 1, CASH_WITHDRAWAL: -1}
 _NO_FEE = Decimal(0)
@@ -44,22 +54,64 @@ class _Form(NamedTuple):
     txn_type: str | None
     amount: Decimal | None
 
+    @property
+    def effect(self) -> Decimal | int:
+        return _SIGNS.get(self.txn_type, 0) * (self.amount or 0)
+
 
 def post_entry(policy: Policy, state: State, entry) -> tuple:
     """Judge one of an account's entries and, if it passes, post it and charge for it."""
     if reason := entry.defect or _entry_refusal(policy, state, entry):
         return _outcome(state, reason)
-
-    chargeable = state.add("txns", 1, entry.month) > policy.free_txns_per_month
-    activity_fee = policy.activity_fee if chargeable else _NO_FEE
-    change, cash_fee = entry.amount, _NO_FEE
-    if entry.txn_type == CASH_WITHDRAWAL:
-        before = state.tally("withdrawn", entry.day)
-        cash_fee = _cash_fee(policy, before + entry.amount) - _cash_fee(policy, before)
-        change = -entry.amount
-    _use_allowance(state, entry, entry.txn_type, entry.amount)
-    _move(state, change - activity_fee - cash_fee)
-    return _outcome(state, None, activity_fee, cash_fee)
+    return _outcome(state, None, *_post_and_charge(policy, state, entry))
+
+
+def try_leg(policy: Policy, state: State, leg) -> tuple:
+    """Try a batch's entries on one account, and keep them unless one fails or it is vetoed."""
+    trial = Trial(state)
+    for fields in leg.items:
+        item = SimpleNamespace(**fields)
+        if reason := _entry_refusal(policy, trial, item):
+            return item.entry_id, reason
+        _post_and_charge(policy, trial, item, item.entries)
+    if not leg.vetoed:
+        trial.commit()
+    return None, None
+
+
+def after_cheques(step: Step, state: State, row) -> tuple:
+    """``step`` for a condensed row, after the cheques that were added up before it."""
+    if state.read("status") == OPEN:
+        _move(state, row.carried)
+    return step(state, row)
+
+
+def settle_cheque(state: State, notice) -> tuple:
+    """Apply the verdict on a cheque, if the account has that much in transit."""
+    cleared, uncleared = map(state.read, BALANCES)
+    if notice.defect:
+        return notice.defect, cleared, uncleared
+    if cleared is None or uncleared is None or uncleared - cleared < notice.amount:
+        return "NOT_IN_TRANSIT", cleared, uncleared
+    if notice.bounced:
+        return BOUNCED, cleared, state.add("uncleared_balance", -notice.amount)
+    return CLEARED, state.add("cleared_balance", notice.amount), uncleared
+
+
+def post_amendment(policy: Policy, state: State, amendment) -> tuple:
+    """Judge an amendment on its account's live balance, and post the difference and its fee."""
+    if amendment.defect:
+        return _outcome(state, amendment.defect)
+    old, new = _forms(state, amendment)
+    adjustment = new.effect - old.effect
+    if reason := _amendment_refusal(policy, amendment, old, new):
+        return _outcome(state, reason)
+    if state.read("status") != OPEN:
+        return _outcome(state, "ACCOUNT_NOT_OPEN")
+    if new.txn_type == CASH_WITHDRAWAL and adjustment < 0:
+        if _funds_refusal(policy, state, -adjustment):
+            return _outcome(state, "BELOW_MINIMUM")
+    return _outcome(state, None, adjustment, _repost(policy, state, amendment, old, new))
 
 
 def amend_row(policy: Policy, state: State, amendment) -> tuple:
@@ -77,13 +129,17 @@ def apply_write(policy: Policy, state: State, write) -> tuple:
     """Apply one of an account's writes, of any kind."""
     if write.kind == TRANSACTION:
         return post_entry(policy, state, write)
-    attempt = _amend_and_repost if write.kind == AMENDMENT else _change_account
-    return _outcome(state, write.defect or attempt(policy, state, write))
+    if write.defect:
+        return _outcome(state, write.defect)
+    if write.kind == AMENDMENT:
+        return _amend_and_repost(policy, state, write)
+    return _outcome(state, _change_account(policy, state, write))
 
 
-def _outcome(state: State, reason: str | None, activity_fee=_NO_FEE, cash_fee=_NO_FEE) -> tuple:
+def _outcome(state: State, reason: str | None, first=_NO_FEE, second=_NO_FEE) -> tuple:
+    """The reason, the step's two amounts, and the balances."""
     cleared, uncleared = state.read("cleared_balance"), state.read("uncleared_balance")
-    return reason, activity_fee, cash_fee, cleared, uncleared
+    return reason, first, second, cleared, uncleared
 
 
 def _move(state: State, change: Decimal | int) -> None:
@@ -91,6 +147,20 @@ def _move(state: State, change: Decimal | int) -> None:
         state.add(balance, change)
 
 
+def _post_and_charge(policy: Policy, state: State | Trial, entry, entries: int = 1) -> tuple:
+    """Post what passed, which may be several cheques in one, and return both fees."""
+    beyond_free = state.add("txns", entries, entry.month) - policy.free_txns_per_month
+    activity_fee = policy.activity_fee * min(beyond_free, entries) if beyond_free > 0 else _NO_FEE
+    change, cash_fee = entry.amount, _NO_FEE
+    if entry.txn_type == CASH_WITHDRAWAL:
+        before = state.tally("withdrawn", entry.day)
+        cash_fee = _cash_fee(policy, before + entry.amount) - _cash_fee(policy, before)
+        change = -entry.amount
+    _use_allowance(state, entry, entry.txn_type, entry.amount)
+    _move(state, change - activity_fee - cash_fee)
+    return activity_fee, cash_fee
+
+
 def _entry_refusal(policy: Policy, state: State, entry) -> str | None:
     if state.read("status") != OPEN:
         return "ACCOUNT_NOT_OPEN"
@@ -168,27 +238,32 @@ def _keep_form(state: State, amendment) -> None:
         state.put("amount", amendment.new_amount, amendment.txn_id)
 
 
-def _amend_and_repost(policy: Policy, state: State, write) -> str | None:
-    """Reverse the row's old form and post the new one. Fees are not revised."""
+def _amend_and_repost(policy: Policy, state: State, write) -> tuple:
+    """Hold an amendment to the limits and funds that a new entry would meet, and repost it."""
     if state.read("status") != OPEN:
-        return "ACCOUNT_NOT_OPEN"
+        return _outcome(state, "ACCOUNT_NOT_OPEN")
     old, new = _forms(state, write)
-    old_effect, new_effect = (_SIGNS.get(kind, 0) * (amount or 0) for kind, amount in (old, new))
-    is_dated = write.day is not None
     reason = _amendment_refusal(policy, write, old, new)
-    if reason is None and is_dated and new.txn_type != old.txn_type:
+    if reason is None and write.day is not None and new.txn_type != old.txn_type:
         reason = _count_refusal(policy, state, write, new.txn_type)
-    if reason is None and new_effect < old_effect:
-        reason = _funds_refusal(policy, state, old_effect - new_effect)
+    if reason is None and new.effect < old.effect:
+        reason = _funds_refusal(policy, state, old.effect - new.effect)
     if reason:
-        return reason
+        return _outcome(state, reason)
+    return _outcome(state, None, _NO_FEE, _repost(policy, state, write, old, new))
 
-    _keep_form(state, write)
-    if is_dated:
-        _use_allowance(state, write, *old, times=-1)
-        _use_allowance(state, write, *new)
-    _move(state, new_effect - old_effect)
-    return None
+
+def _repost(policy: Policy, state: State, amendment, old: _Form, new: _Form) -> Decimal:
+    """Reverse a row's old form, post the new one, and return the change in its day's cash fee."""
+    _keep_form(state, amendment)
+    fee_change = _NO_FEE
+    if amendment.day is not None:
+        fee_before = _cash_fee(policy, state.tally("withdrawn", amendment.day))
+        _use_allowance(state, amendment, *old, times=-1)
+        _use_allowance(state, amendment, *new)
+        fee_change = _cash_fee(policy, state.tally("withdrawn", amendment.day)) - fee_before
+    _move(state, new.effect - old.effect - fee_change)
+    return fee_change
 
 
 def _change_account(policy: Policy, state: State, write) -> str | None:

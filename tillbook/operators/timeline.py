@@ -20,7 +20,6 @@ from tillbook.operators.changes import with_unknown_key
 from tillbook.operators.posting import BALANCES
 from tillbook.operators.steps import AMENDMENT, KINDS, OPENING, TRANSACTION, UPDATE
 from tillbook.policy import DEFAULT_POLICY, Policy
-from tillbook.skew import Fold
 from tillbook.skew.state import state_value
 from tillbook.sources.scratch import materialise
 
@@ -49,8 +48,8 @@ def judge_writes(
         state_value("product_id", text=F.col("product_id")),
     ]
     state = ledger.opening_state(accounts, log, writes, *particulars)
-    step = partial(steps.apply_write, policy)
-    fold = Fold("account_id", WRITE_ORDER, step, steps.WRITE_READS, steps.POSTING_RETURNS)
+    is_entry = F.col("kind") == TRANSACTION
+    fold = ledger.account_fold(steps.apply_write, steps.WRITE_READS, WRITE_ORDER, policy, is_entry)
     return fold.over(writes, state).select(
         "kind",
         "write_id",

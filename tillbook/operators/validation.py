@@ -17,7 +17,7 @@ from tillbook.functions.rules import (
     is_high_value,
     transaction_rules,
 )
-from tillbook.operators.ledger import TIME_ORDER, same_months
+from tillbook.operators.ledger import TIME_ORDER, bearing_on
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import first_rows, lookup
 
@@ -140,7 +140,7 @@ def _with_status(entries: DataFrame, accounts: DataFrame) -> DataFrame:
 def _within_limits(entries: DataFrame, log: DataFrame, policy: Policy) -> DataFrame:
     """The entries that fit their count limit. Only a period's first few can, however long."""
     most = max(policy.withdrawals_per_day, policy.deposits_per_month)
-    logged = limited_txns(same_months(log, entries)).groupBy(*LIMIT_GROUP).count()
+    logged = limited_txns(bearing_on(log, entries)).groupBy(*LIMIT_GROUP).count()
     return (
         first_rows(limited_txns(entries), LIMIT_GROUP, TIME_ORDER, most)
         .join(logged, LIMIT_GROUP, "left")

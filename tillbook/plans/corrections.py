@@ -1,15 +1,26 @@
-"""Jobs that apply amendments to logged transactions. Only one of them takes any amendment."""
+"""Jobs that apply amendments to logged transactions.
 
+Only one of them merges any amendment into the log. If it leaves the balances alone, the corrected
+rows wait for ``repost_amended_balances``.
+"""
+
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.operators import amendments, posting
+from tillbook.functions.money import total
+from tillbook.functions.periods import day_of
+from tillbook.functions.rules import is_high_value
+from tillbook.operators import amendments, posting, reconciliation
+from tillbook.operators.changes import generate_ids
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
-from tillbook.sources.journals import AMENDED
+from tillbook.sources.journals import AMENDED, UNPOSTED_CORRECTIONS
 from tillbook.sources.release import Release
+from tillbook.sources.schemas import TXN_COLUMNS
+from tillbook.sources.scratch import materialise
 
 
 def amend_transactions(
@@ -34,8 +45,11 @@ def amend_transactions(
         ).read()
         accepted = decisions.where(F.isnull("reason"))
         merge_into_log(release, accepted)
+        corrected = amendments.corrected_rows(accepted, log)
         if repost:
-            _repost(books, release, accepted)
+            _repost(books, release, corrected)
+        else:
+            release.append(UNPOSTED_CORRECTIONS, corrected)
     return decisions.select(
         "amendment_id", "txn_id", "reason", "amount_before", "amount_after", "txn_type_after"
     )
@@ -53,7 +67,8 @@ def merge_amendments_with_images(
         pending = _take_pending(books, release)
         merge_into_log(release, pending)
         corrected = amendments.corrected_rows(pending, books.read("txn_log"))
-        images = release.append("amendment_images", amendments.changed_only(corrected))
+        waiting = release.append(UNPOSTED_CORRECTIONS, corrected).read()
+        images = release.append("amendment_images", amendments.changed_only(waiting))
     return images.read()
 
 
@@ -62,13 +77,48 @@ def repost_amended_balances(
 ) -> DataFrame:
     """Carry corrections through to balances, reversing each old row and posting its new form.
 
-    The log is corrected in the same release, so a later amendment reverses the right amount.
+    This covers the corrections that other jobs merged into the log only, and those still waiting.
+    The latter are merged in the same release, so a later amendment reverses the right amount.
     """
     books = Books.for_job(spark, input_dir, output_dir)
     with books.release("repost_amended_balances") as release:
         pending = _take_pending(books, release)
         merge_into_log(release, pending)
-        return _repost(books, release, pending)
+        return _repost(books, release, amendments.corrected_rows(pending, books.read("txn_log")))
+
+
+def post_amendments_with_fees(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Judge corrections on live balances, post each difference, and revise that day's cash fee.
+
+    The log, its high-value copies and the balances change together. Amendments are sorted into
+    ``posted_amendments`` and ``unposted_amendments``, and ``fee_revisions`` gets each charge or
+    refund under its account and day.
+    """
+    books = Books.for_job(spark, input_dir, output_dir)
+    with books.release("post_amendments_with_fees") as release:
+        tables = books.read_all()
+        judged = amendments.post_amendments(_take_pending(books, release), tables, policy)
+        decisions = release.split(
+            judged, F.isnull("reason"), "posted_amendments", "unposted_amendments", append=True
+        ).read()
+        accepted = decisions.where(F.isnull("reason"))
+        revisions = accepted.where(F.col("fee_change") != 0).select(
+            "amendment_id", "account_id", day_of("txn_ts").alias("txn_date"), "fee_change"
+        )
+        release.append("fee_revisions", revisions)
+        change = total(F.col("adjustment") - F.col("fee_change")).alias("change")
+        moved = accepted.groupBy("account_id").agg(change)
+        master = posting.posted_master(books.stored("accounts"), moved, F.col("change"))
+        release.replace("accounts", master)
+        merge_into_log(release, accepted)
+        revise_high_values(release, tables, accepted, policy)
+    return decisions.select("amendment_id", "reason", "adjustment", "fee_change", *posting.BALANCES)
 
 
 def teller_amendment_audit(
@@ -87,15 +137,37 @@ def merge_into_log(release: Release, applied: DataFrame) -> None:
     release.revise("txn_log", applied.select("txn_id"), merge)
 
 
+def revise_high_values(
+    release: Release,
+    tables: Mapping[str, DataFrame],
+    applied: DataFrame,
+    policy: Policy,
+    added: DataFrame | None = None,
+) -> None:
+    """Publish the high-value table as amendments, and rows ``added`` to the log, leave it."""
+    log, stored = tables["txn_log"], tables["high_value_txns"]
+    before = log.join(applied.select("txn_id").distinct(), "txn_id", "left_semi")
+    before = materialise(before.select(*TXN_COLUMNS), "amended-rows")
+    after = amendments.amended_log(before, applied)
+    revised, missing = reconciliation.revised_high_values(stored, before, after, policy)
+    release.replace("high_value_txns", revised)
+    if added is not None:
+        missing = missing.unionByName(added.where(is_high_value(policy)))
+    missing = materialise(missing.withColumnRenamed("txn_id", "log_txn_id"), "high-values")
+    release.append("high_value_txns", generate_ids(missing, stored, "txn_id", ["log_txn_id"]))
+
+
 def _take_pending(books: Books, release: Release) -> DataFrame:
     pending = books.requests("txn_amendments", AMENDED)
     release.append(AMENDED, pending.select("amendment_id"))
     return pending
 
 
-def _repost(books: Books, release: Release, applied: DataFrame) -> DataFrame:
+def _repost(books: Books, release: Release, corrected: DataFrame) -> DataFrame:
     accounts = books.stored("accounts")
-    corrected = amendments.corrected_rows(applied, books.read("txn_log"))
+    if books.has(UNPOSTED_CORRECTIONS):
+        corrected = corrected.unionByName(books.stored(UNPOSTED_CORRECTIONS))
+        release.replace(UNPOSTED_CORRECTIONS, corrected.limit(0))
     adjusted = release.append("balance_adjustments", amendments.repost(accounts, corrected)).read()
     release.replace("accounts", posting.posted_master(accounts, adjusted, F.col("adjustment")))
     return adjusted

@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.fees import both_fees
+from tillbook.functions.money import or_zero, total
 from tillbook.functions.rules import Rule
-from tillbook.operators import batches, ledger, posting, validation
+from tillbook.operators import atomic, batches, ledger, posting, validation
 from tillbook.policy import DEFAULT_POLICY, Policy
+from tillbook.skew import lookup
 from tillbook.sources.books import Books
-from tillbook.sources.journals import LOGGED, POSTED
+from tillbook.sources.journals import LOGGED, POSTED, OutOfStepError
+from tillbook.sources.release import Release
 from tillbook.sources.schemas import TXN_FIELDS
 from tillbook.sources.scratch import materialise
 
@@ -19,6 +23,26 @@ def pending_entries(books: Books, *journals: str) -> DataFrame:
     return posting.dated(books.requests("txn_feed", *journals))
 
 
+def unjudged_entries(books: Books) -> DataFrame:
+    """The entries that have reached neither the log nor the balances, as a working table.
+
+    An entry that has reached only one of the two can no longer be judged, and would make limits
+    and funds disagree for the others. So that raises ``OutOfStepError``.
+    """
+    require_in_step(books, LOGGED, POSTED)
+    require_in_step(books, POSTED, LOGGED)
+    return materialise(pending_entries(books, POSTED), "entries")
+
+
+def require_in_step(books: Books, done: str, owed: str) -> None:
+    """Fail if one of the feed's two journals lists entries that the other still lacks."""
+    if books.has(done) and (count := books.unlisted(books.stored(done), "entry_id", owed).count()):
+        remedy = post_balances if owed == POSTED else append_feed_to_log
+        raise OutOfStepError(
+            f"{count} entries are in {done} but not in {owed}. Run {remedy.__name__} first."
+        )
+
+
 def post_incoming_transactions(
     spark: SparkSession,
     input_dir: str,
@@ -111,9 +135,11 @@ def replay_atomic_batches(
     """Post batches all or nothing in batch order, where each undone one changes later funds.
 
     ``accounts`` gets the effect of the committed batches on both balances, and the entries are
-    sorted into ``committed_batches`` and ``undone_batches``.
+    sorted into ``committed_batches`` and ``undone_batches``. The log is left to
+    ``append_feed_to_log``, which will take only the committed ones.
     """
     books = Books.for_job(spark, input_dir, output_dir)
+    require_in_step(books, LOGGED, POSTED)
     with books.release("replay_atomic_batches") as release:
         entries = materialise(pending_entries(books, POSTED), "entries")
         release.append(POSTED, entries.select("entry_id"))
@@ -123,12 +149,46 @@ def replay_atomic_batches(
         sorted_out = release.split(
             judged, F.col("committed"), "committed_batches", "undone_batches", append=True
         ).read()
+        release.append(LOGGED, sorted_out.where(~F.col("committed")).select("entry_id"))
         net = posting.net_postings(sorted_out.where("committed"))
         master = posting.posted_master(books.stored("accounts"), net, F.col("net_amount"))
         release.replace("accounts", master)
     return verdicts
 
 
+def post_atomic_batches(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Post each batch all or nothing under the whole rule chain, in order of submission.
+
+    Committed batches are published as by ``post_incoming_transactions``. An undone one uses no
+    limit and pays no fee, and goes whole to ``refused_batches`` with the rule that failed.
+    """
+    books = Books.for_job(spark, input_dir, output_dir)
+    with books.release("post_atomic_batches") as release:
+        entries, accounts = unjudged_entries(books), books.read("accounts")
+        release.share(LOGGED, release.append(POSTED, entries.select("entry_id")))
+        screened = atomic.screen_batches(entries, accounts, policy)
+        counted = materialise(ledger.logged_tallies(books.read("txn_log"), entries), "tallies")
+        state = ledger.account_state(accounts, entries).unionByName(ledger.tally_state(counted))
+        verdicts = atomic.judge_batches(screened, materialise(state, "state"), policy)
+        verdicts = materialise(verdicts, "verdicts")
+
+        judged = lookup(screened.drop("flaw"), verdicts, "batch_id", row_id="entry_id")
+        release.append("refused_batches", judged.where(~F.col("committed")).drop("committed"))
+        kept = materialise(judged.where("committed").select(*entries.columns, "batch_at"), "kept")
+        decided = ledger.post_entries(kept, accounts, counted, atomic.ENTRY_ORDER, policy)
+        decisions = _publish_decisions(books, release, decided.drop("batch_at"))
+        fees = decisions.groupBy("batch_id").agg(total(both_fees()).alias("fees"))
+        charged = verdicts.join(fees, "batch_id", "left").withColumn("fees", or_zero("fees"))
+        outcomes = release.append("batch_outcomes", charged)
+    return outcomes.read().drop("reason")
+
+
 def append_feed_to_log(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -170,12 +230,16 @@ def route_high_value(
 
 
 def post_balances(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Post the feed to both balances of every account in bulk, without checks or fees."""
+    """Post the feed to both balances of every account in bulk, without checks or fees.
+
+    ``bulk_postings`` gains a row for each account that had entries.
+    """
     books = Books.for_job(spark, input_dir, output_dir)
     with books.release("post_balances") as release:
         entries, accounts = pending_entries(books, POSTED), books.stored("accounts")
         release.append(POSTED, entries.select("entry_id"))
-        posted = release.replace("bulk_postings", posting.post_in_bulk(accounts, entries)).read()
+        posted = release.replace("last_bulk_run", posting.post_in_bulk(accounts, entries)).read()
+        release.append("bulk_postings", posted.where(F.col("entry_count") > 0))
         release.replace("accounts", posting.posted_master(accounts, posted, F.col("net_amount")))
     return posted
 
@@ -197,19 +261,24 @@ def _labelled(books: Books, policy: Policy, extra_rules: Sequence[Rule]) -> Data
 
 def _post_feed(books: Books, policy: Policy, extra_rules: Sequence[Rule]) -> DataFrame:
     with books.release("post_incoming_transactions") as release:
-        entries = materialise(pending_entries(books, POSTED, LOGGED), "entries")
+        entries = unjudged_entries(books)
         release.share(LOGGED, release.append(POSTED, entries.select("entry_id")))
-        log = books.read("txn_log")
-        state = ledger.opening_state(books.read("accounts"), log, entries)
-        decided = ledger.post_entries(entries, state, ledger.TIME_ORDER, policy, extra_rules)
-        decisions = release.split(
-            decided, F.isnull("reason"), "accepted_entries", "refused_entries", append=True
-        ).read()
-
-        totals = ledger.account_totals(decisions)
-        master = posting.posted_master(books.stored("accounts"), totals, F.col("change"))
-        release.replace("accounts", master)
-        release.append("txn_log", posting.number_entries(decisions.where(F.isnull("reason")), log))
-        large = posting.number_entries(decisions.where("high_value"), books.read("high_value_txns"))
-        release.append("high_value_txns", large)
+        counted = ledger.logged_tallies(books.read("txn_log"), entries)
+        decided = ledger.post_entries(
+            entries, books.read("accounts"), counted, ledger.TIME_ORDER, policy, extra_rules
+        )
+        return _publish_decisions(books, release, decided)
+
+
+def _publish_decisions(books: Books, release: Release, decided: DataFrame) -> DataFrame:
+    """Store the rule chain's decisions with all their effects, and return the stored copy."""
+    accepted = F.isnull("reason")
+    decisions = release.split(
+        decided, accepted, "accepted_entries", "refused_entries", append=True
+    ).read()
+    totals = ledger.account_totals(decisions)
+    master = posting.posted_master(books.stored("accounts"), totals, F.col("change"))
+    release.replace("accounts", master)
+    for table, bound in (("txn_log", accepted), ("high_value_txns", F.col("high_value"))):
+        release.append(table, posting.number_entries(decisions.where(bound), books.read(table)))
     return decisions

@@ -1,14 +1,18 @@
 """Jobs that work out and debit the penalties earned by logged transactions."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.functions.fees import both_fees
 from tillbook.functions.periods import Period
 from tillbook.operators import fees, posting
+from tillbook.plans.feed import require_in_step
 from tillbook.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
+from tillbook.sources.journals import LOGGED, POSTED
 
 _PREVIOUS_MONTH = Period.month(DEFAULT_AS_OF, -1).start.date()
 
@@ -37,16 +41,28 @@ def month_end_fee_run(
 ) -> DataFrame:
     """Debit both penalties of a calendar month, named by any of its days, from both balances.
 
-    Fees that the rule chain took at posting are not taken again. The charges are kept as
+    Fees that were taken at posting or at a correction are not taken again. The charges are kept as
     ``fees/<month>``, and a month that has that table is left alone.
     """
     books = Books.for_job(spark, input_dir, output_dir)
     table = f"fees/{month:%Y-%m}"
     if not books.has(table):
+        require_in_step(books, POSTED, LOGGED)
         with books.release("month_end_fee_run") as release:
             accounts, log = books.stored("accounts"), books.read("txn_log")
-            taken = map(books.stored, filter(books.has, ("accepted_entries", "accepted_writes")))
-            due = fees.charge_month(accounts, log, Period.month(month), policy, taken)
+            due = fees.charge_month(accounts, log, Period.month(month), policy, _fees_taken(books))
             charged = release.replace(table, due).read()
             release.replace("accounts", posting.posted_master(accounts, charged, -both_fees()))
     return books.stored(table)
+
+
+def _fees_taken(books: Books) -> Iterator[DataFrame]:
+    at_posting = ("accepted_entries", "accepted_writes", "ledger_accepted")
+    yield from map(books.stored, filter(books.has, at_posting))
+    if books.has("fee_revisions"):
+        yield books.stored("fee_revisions").select(
+            "account_id",
+            F.col("txn_date").cast("timestamp_ntz").alias("txn_ts"),
+            F.lit(0).alias("activity_fee"),
+            F.col("fee_change").alias("withdrawal_fee"),
+        )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.codes import normalise_codes
 from tillbook.operators.audits import control_totals
 from tillbook.sources.books import Books
+from tillbook.sources.journals import OutOfStepError, records_a_change
 from tillbook.sources.schemas import STORED_TABLES
 
 
@@ -16,10 +17,16 @@ def load_bank_tables(
     """Store the seven tables with normalised codes, and return control totals of the copies.
 
     The log is stored by month, so that later jobs read only the months that they ask about.
-    A missing column or a wrong type fails the job. A rerun replaces the copies but keeps the
-    journals, so what it loads must already include any requests that the books have applied.
+    A missing column or a wrong type fails the job. A rerun replaces the copies, unless other jobs
+    have changed them since: that would erase their work, so it raises ``OutOfStepError``.
     """
     source, books = Books(spark, input_dir), Books.for_job(spark, input_dir, output_dir)
+    traces = sorted(filter(records_a_change, books.published))
+    if traces and source.folder != books.folder:
+        raise OutOfStepError(
+            f"Loading would erase the work that {books.folder} records in {', '.join(traces)}. "
+            "Load into a new folder."
+        )
     delivered = {name: source.stored(name) for name in STORED_TABLES}
     with books.release("load_bank_tables") as release:
         for name, rows in delivered.items():

@@ -9,7 +9,7 @@ from tillbook.operators import accounts, deletes
 from tillbook.operators.changes import apply_updates, change_images
 from tillbook.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
-from tillbook.sources.journals import CHANGED, DELETED
+from tillbook.sources.journals import APPLIED_UPDATES, CHANGED, CLOSURES, DELETED
 from tillbook.sources.release import Release
 from tillbook.sources.schemas import ACCOUNT_FIELDS, DEPENDENTS
 
@@ -28,7 +28,7 @@ def open_accounts(
     books = Books.for_job(spark, input_dir, output_dir)
     with books.release("open_accounts") as release:
         masters = map(books.read, ("accounts", "branches", "products"))
-        judged = accounts.judge_openings(_pending_changes(books), *masters, policy)
+        judged = accounts.judge_openings(pending_changes(books), *masters, policy)
         decisions = release.split(
             judged, F.isnull("reason"), "accepted_openings", "refused_openings", append=True
         ).read()
@@ -42,16 +42,21 @@ def open_accounts(
 def close_accounts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close accounts on request, unless they have cheques in transit.
 
-    The other requests go to ``refused_closures`` with their outcome.
+    The other requests go to ``refused_closures`` with their outcome. Any further fields of a
+    request, such as a forwarding address, stay waiting for ``upsert_account_changes``.
     """
     books = Books.for_job(spark, input_dir, output_dir)
     allowed = F.col("outcome") == "CLOSED"
     with books.release("close_accounts") as release:
-        judged = accounts.judge_closures(_pending_changes(books), books.read("accounts"))
+        changes = pending_changes(books)
+        judged = accounts.judge_closures(changes, books.read("accounts"))
         decisions = release.split(
             judged, allowed, "accepted_closures", "refused_closures", append=True
         ).read()
-        release.append(CHANGED, decisions.select("change_id"))
+        release.append(CLOSURES, decisions.select("change_id"))
+        blanks = {name: F.lit(None) for name in ACCOUNT_FIELDS if name != "status"}
+        closures = changes.join(decisions.where(allowed), "change_id", "left_semi")
+        release.append(APPLIED_UPDATES, accounts.fields_set(closures.withColumns(blanks)))
         closed = decisions.where(allowed).select("account_id", "status_after").distinct()
         _update_accounts(books, release, closed, status="status_after")
     return decisions
@@ -63,19 +68,43 @@ def upsert_account_changes(
     """Merge openings and partial updates, unchecked and in time order, into the account master."""
     books = Books.for_job(spark, input_dir, output_dir)
     with books.release("upsert_account_changes") as release:
-        changes = _pending_changes(books)
+        changes = pending_changes(books)
         release.append(CHANGED, changes.select("change_id"))
+        release.append(APPLIED_UPDATES, accounts.fields_set(changes))
         merged = accounts.upsert_accounts(books.read("accounts"), changes)
         upserted = release.replace("upserted_accounts", merged)
         release.share("accounts", upserted, append=False)
     return upserted.read()
 
 
+def account_history(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep every version of each account with its period of validity, as ``account_history``.
+
+    The first run notes the accounts as they stand, and each run the changes that are new since.
+    The history is rebuilt from those, so a change that arrives late still takes its place in time.
+    """
+    books = Books.for_job(spark, input_dir, output_dir)
+    with books.release("account_history") as release:
+        unseen = books.requests("account_changes", "history/seen")
+        release.append("history/seen", unseen.select("change_id"))
+        if books.has("history/start"):
+            start, earlier = books.stored("history/start"), books.stored("history/changes")
+        else:
+            start, earlier = books.read("accounts"), unseen.limit(0)
+            release.replace("history/start", start)
+            unseen = pending_changes(books)
+        changes = release.append("history/changes", unseen).read().unionByName(earlier)
+        versions = release.replace("account_history", accounts.history(start, changes))
+    return versions.read()
+
+
 def account_change_preview(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each stored account that the waiting updates would alter, before and after."""
     books = Books(spark, input_dir)
     before = books.read("accounts")
-    after = accounts.with_updates(before, _pending_changes(books))
+    after = accounts.with_updates(before, pending_changes(books))
     return change_images(before, after, "account_id", *ACCOUNT_FIELDS)
 
 
@@ -135,8 +164,20 @@ def mark_inoperative_accounts(
     return marked
 
 
-def _pending_changes(books: Books) -> DataFrame:
-    return books.requests("account_changes", CHANGED)
+def pending_changes(books: Books) -> DataFrame:
+    """What is left to do of the account changes.
+
+    A request to close that has been judged keeps only its other fields, and no update keeps a
+    field that a later one has set already.
+    """
+    changes = books.requests("account_changes", CHANGED)
+    if books.has(CLOSURES):
+        judged = changes.join(books.stored(CLOSURES), "change_id", "left_semi")
+        rest = judged.withColumn("status", F.lit(None).cast("string"))
+        changes = books.unlisted(changes, "change_id", CLOSURES).unionByName(rest)
+    if books.has(APPLIED_UPDATES):
+        changes = accounts.without_superseded(changes, books.stored(APPLIED_UPDATES))
+    return changes
 
 
 def _update_accounts(books: Books, release: Release, rows: DataFrame, **fields: str) -> None:

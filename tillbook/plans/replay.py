@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.fees import both_fees
-from tillbook.functions.rules import is_high_value
-from tillbook.operators import accounts, amendments, posting, timeline
-from tillbook.operators.changes import apply_updates, generate_ids
+from tillbook.operators import accounts, posting, timeline
+from tillbook.operators.changes import apply_updates
 from tillbook.operators.steps import AMENDMENT, OPENING, TRANSACTION, UPDATE
-from tillbook.plans.corrections import merge_into_log
-from tillbook.plans.feed import pending_entries
-from tillbook.plans.masters import apply_deletes
+from tillbook.plans.corrections import merge_into_log, revise_high_values
+from tillbook.plans.feed import unjudged_entries
+from tillbook.plans.masters import apply_deletes, pending_changes
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
-from tillbook.sources.journals import AMENDED, CHANGED, LOGGED, POSTED
-from tillbook.sources.release import Release
+from tillbook.sources.journals import AMENDED, APPLIED_UPDATES, CHANGED, LOGGED, POSTED
 from tillbook.sources.scratch import materialise
 
 
@@ -56,9 +54,9 @@ def replay_all_writes(
 
 def _apply_writes(books: Books, policy: Policy) -> DataFrame:
     with books.release("replay_all_writes") as release:
-        entries = materialise(pending_entries(books, POSTED, LOGGED), "entries")
+        entries = unjudged_entries(books)
         corrections = materialise(books.requests("txn_amendments", AMENDED), "amendments")
-        changes = materialise(books.requests("account_changes", CHANGED), "changes")
+        changes = materialise(pending_changes(books), "changes")
         release.share(LOGGED, release.append(POSTED, entries.select("entry_id")))
         release.append(AMENDED, corrections.select("amendment_id"))
         release.append(CHANGED, changes.select("change_id"))
@@ -70,6 +68,7 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
         ).read()
 
         changes = timeline.accepted(changes, "change_id", decisions, OPENING, UPDATE)
+        release.append(APPLIED_UPDATES, accounts.fields_set(changes))
         master = accounts.with_updates(accounts.with_openings(tables["accounts"], changes), changes)
         balances = timeline.closing_balances(decisions)
         release.replace("accounts", apply_updates(master, balances, "account_id"))
@@ -77,26 +76,8 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
         corrections = timeline.accepted(corrections, "amendment_id", decisions, AMENDMENT)
         entries = timeline.accepted(entries, "entry_id", decisions, TRANSACTION)
         entries = materialise(entries, "accepted")
-        _publish_transactions(release, tables, entries, corrections, policy)
+        corrections = materialise(corrections, "accepted")
+        merge_into_log(release, corrections)
+        added = release.append("txn_log", posting.number_entries(entries, tables["txn_log"]))
+        revise_high_values(release, tables, corrections, policy, added.read())
     return decisions
-
-
-def _publish_transactions(
-    release: Release,
-    tables: dict[str, DataFrame],
-    entries: DataFrame,
-    corrections: DataFrame,
-    policy: Policy,
-) -> None:
-    """Correct and extend the log. Rows that come to be above the threshold are copied as well."""
-    log = tables["txn_log"]
-    merge_into_log(release, corrections)
-    added = release.append("txn_log", posting.number_entries(entries, log)).read()
-
-    large = is_high_value(policy)
-    raised = corrections.where(is_high_value(policy, "new_amount")).select("txn_id").distinct()
-    amended = amendments.amended_log(log.where(~large).join(raised, "txn_id"), corrections)
-    copies = added.unionByName(amended.select(*added.columns)).where(large)
-    copies = materialise(copies.withColumnRenamed("txn_id", "log_txn_id"), "high-values")
-    numbered = generate_ids(copies, tables["high_value_txns"], "txn_id", ["log_txn_id"])
-    release.append("high_value_txns", numbered)

@@ -2,12 +2,36 @@
 
 A job skips what its journals list, and extends them in the same release as its other outputs.
 So nothing is applied twice: not by a rerun, not by another job, and not when it is sent again.
+A request with two effects has a journal for each, so that doing one never hides the other.
 """
 
 # Feed entries that have had their turn at the balances, and at the log.
 POSTED = "posted_entries"
 LOGGED = "logged_entries"
 
+# Amendments that have had their turn at the log. Rows that they corrected wait, before and after,
+# in ``UNPOSTED_CORRECTIONS`` until the difference has reached the balances.
 AMENDED = "handled_amendments"
+UNPOSTED_CORRECTIONS = "unposted_corrections"
+
+# Account changes that are done, and those of which only the request to close has been judged.
 CHANGED = "handled_changes"
+CLOSURES = "handled_closures"
+# The updates that took effect, against which one that arrives late is held.
+APPLIED_UPDATES = "applied_updates"
+
 DELETED = "handled_deletes"
+NOTICES = "handled_notices"
+
+# Tables that show that the stored tables have moved on from those that were delivered.
+_TRACES = (POSTED, LOGGED, AMENDED, CHANGED, CLOSURES, DELETED, NOTICES)
+_TRACES += ("fees/", "balance_repairs", "inoperative_marks")
+
+
+class OutOfStepError(RuntimeError):
+    """Running a job on these books would lose money or count it twice. Nothing was changed."""
+
+
+def records_a_change(table: str) -> bool:
+    """Whether a published table is the trace of a job that changed the stored tables."""
+    return table.startswith(_TRACES)

@@ -71,12 +71,18 @@ REQUEST_TABLES = {
         "tenure_years": "int",
         "start_date": "date",
     },
+    "cheque_clearings": {
+        "clearing_id": "bigint",
+        "cleared_at": _TIME,
+        "txn_id": "bigint",
+        "bounced": "boolean",
+    },
 }
 
 TABLES = {**STORED_TABLES, **REQUEST_TABLES}
 
 # In these tables, rows with the same id are exact copies of one request that was sent again.
-RESENT_WHOLE = ("txn_feed", "txn_amendments", "account_changes")
+RESENT_WHOLE = ("txn_feed", "txn_amendments", "account_changes", "cheque_clearings")
 
 TXN_FIELDS = tuple(_TXN_FIELDS)
 TXN_COLUMNS = tuple(TABLES["txn_log"])

@@ -13,9 +13,10 @@ from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import both_fees
 from tillbook.functions.rules import Rule
 from tillbook.operators import fees, ledger, posting, validation
-from tillbook.operators.changes import apply_updates
+from tillbook.plans.feed import require_in_step
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
+from tillbook.sources.journals import LOGGED, POSTED
 from tillbook.sources.release import Release
 from tillbook.sources.scratch import materialise
 from tillbook.streaming.runner import Pace, first_arrivals, read_stream, run_stream
@@ -60,20 +61,30 @@ def stream_ledger(
     """Accept or refuse each entry in order of arrival, keeping balances, limits and fees current.
 
     The outputs are ``ledger_accepted``, ``ledger_rejected`` and ``ledger_high_value``. Its state is
-    published with them, as ``ledger_balances`` and ``ledger_tallies``. Spark's keyed state would
-    send all of an account's entries through one task; with tables, a hot account can be split.
+    published with them: the balances in ``accounts`` itself, and the limits as ``ledger_tallies``.
+    Spark's keyed state would send all of an account's entries through one task; with tables, a hot
+    account can be split. ``append_feed_to_log`` then logs the accepted entries and no others.
     """
     books = Books.for_job(spark, input_dir, output_dir)
+    require_in_step(books, LOGGED, POSTED)
+    # The stream remembers its own entries, so only what was posted before it starts is looked up.
+    at_start = Books.for_job(spark, input_dir, books.folder)
 
     def publish(release: Release, entries: DataFrame) -> None:
-        accounts, counted = _ledger_so_far(books, entries)
-        state = ledger.account_state(accounts, entries).unionByName(ledger.tally_state(counted))
-        decided = ledger.post_entries(entries, state, posting.ARRIVAL_ORDER, policy, extra_rules)
-        accepted = _route(release, "ledger", decided).where(F.isnull("reason"))
-
-        moved = accounts.join(ledger.account_totals(accepted), "account_id")
-        balances = posting.move_balances(moved, "change").select("account_id", *posting.BALANCES)
-        release.upsert("ledger_balances", balances, ["account_id"])
+        if at_start.has(POSTED):
+            entries = materialise(at_start.unlisted(entries, "entry_id", POSTED), "entries")
+        release.append(POSTED, entries.select("entry_id"))
+        counted, accounts = _tallies_so_far(books, entries), books.read("accounts")
+        order = posting.ARRIVAL_ORDER
+        decided = ledger.post_entries(entries, accounts, counted, order, policy, extra_rules)
+        decisions = _route(release, "ledger", decided)
+        accepted = decisions.where(F.isnull("reason"))
+        release.append(LOGGED, decisions.where(F.isnotnull("reason")).select("entry_id"))
+
+        totals = ledger.account_totals(accepted)
+        moved = books.stored("accounts").join(totals, "account_id", "left_semi")
+        moved = posting.posted_master(moved, totals, F.col("change"))
+        release.upsert("accounts", moved, ["account_id"])
         release.upsert("ledger_tallies", ledger.tallies_after(counted, accepted), ledger.TALLY_KEY)
 
     entries = _once_each(read_stream(books, "txn_feed", pace))
@@ -132,13 +143,11 @@ def stream_monthly_limits(
     return books.stored("monthly_limits")
 
 
-def _ledger_so_far(books: Books, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accounts as earlier deliveries left them, and the tallies that these entries meet."""
-    accounts = books.read("accounts")
-    if not books.has("ledger_balances"):
-        return accounts, ledger.tallies(entries.limit(0))
-    counted = materialise(ledger.needed_by(books.stored("ledger_tallies"), entries), "tallies")
-    return apply_updates(accounts, books.stored("ledger_balances"), "account_id"), counted
+def _tallies_so_far(books: Books, entries: DataFrame) -> DataFrame:
+    """The tallies of earlier deliveries that these entries meet."""
+    if not books.has("ledger_tallies"):
+        return ledger.tallies(entries.limit(0))
+    return materialise(ledger.needed_by(books.stored("ledger_tallies"), entries), "tallies")
 
 
 def _once_each(feed: DataFrame, *only: str) -> DataFrame:
