@@ -81,7 +81,7 @@ def test_a_large_group_is_not_checked_pair_by_pair(spark, as_if_huge, monkeypatc
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(2, "a b", "en"), (2, "a b", "en"), (None, "a b", None), (3, "A\nb", None)]
     grouped = Counter(tuples(group_near_duplicates(document_rows(spark, rows))))
-    assert grouped == {(2, 1, 2, True): 2, (3, 1, 2, False): 1}
+    assert grouped == {(2, 1, 2, True): 2, (3, 1, 2, False): 1, (None, 1, None, True): 1}
     assert group_near_duplicates(documents(spark, [])).isEmpty()
 
 

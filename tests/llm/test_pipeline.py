@@ -31,9 +31,10 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
         45: f"{own}\n{passage}",
         46: f"{prose(6, 200)} password: made-up-1",
         47: prose(7, 20_000),
+        None: prose(8, 200),
     }
     rows = [(n, text, "en" if n != 12 else None) for n, text in texts.items()]
-    docs = document_rows(spark, [*rows, rows[0], (None, prose(8, 200), "en")]).withColumns(
+    docs = document_rows(spark, [*rows, rows[0]]).withColumns(
         {"n_chars": F.length("text").cast("bigint")} | dict.fromkeys(CLASHING, F.lit("mine"))
     )
     *filtered, packed = stage_by_stage(spark, docs)

@@ -33,11 +33,11 @@ def group_near_duplicates(
     """Per ``doc_id``: ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     A component holds all documents that a chain of links connects, and is named after its smallest
-    id, which is the one kept. A null or wordless text is linked with nothing. Rows that share an id
-    are taken to be copies, and each gets that document's result; rows without one are left out.
+    id, which is the one kept. A null or wordless text is linked with nothing, and so is a row
+    without an id. Rows that share an id are taken to be copies, and each gets that one's result.
     ``block_bytes`` bounds the sketches that meet in a task, and never changes the result.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
 
     def sign_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (sign(chunk, similarity) for chunk in chunks(batches, _CHUNK_BYTES))
@@ -51,19 +51,21 @@ def group_near_duplicates(
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(components, smallest, "component", row_id="node")
     of_set = sets.join(named, "node", "left").select("digest", "node", "smallest")
-    labelled = lookup(
-        signatures.select("doc_id", "n_shingles", "digest"), of_set, "digest", "left", row_id="doc_id"
+    sizes = signatures.select("doc_id", "n_shingles", "digest")
+    component = F.when(F.isnotnull("doc_id"), F.coalesce("smallest", "node", "doc_id"))
+    return (
+        lookup(sizes, of_set, "digest", "left", row_id="doc_id")
+        .select("doc_id", "n_shingles", component.alias("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
-    component = F.coalesce("smallest", "node", "doc_id")
-    kept = F.col("doc_id") == component
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, with all its columns. Rows without an id are left out."""
+    """One row of each group, with all its columns. Rows without an id all stay."""
     kept = group_near_duplicates(docs, similarity).where("kept").select("doc_id")
-    rows = boxed(docs, "doc_id").join(kept, "doc_id", "left_semi")
-    return unboxed(rows.dropDuplicates(["doc_id"]))
+    rows = boxed(docs, "doc_id")
+    chosen = rows.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return unboxed(chosen.unionByName(rows.where(F.isnull("doc_id"))))
 
 
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
