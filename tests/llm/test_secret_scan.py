@@ -94,6 +94,7 @@ def test_the_table(spark, tables, texts):
         ("der_key", b64(RSA)),
         ("der_key", wrapped(RSA)),
         ("der_key", wrapped(RSA, "\\n")),
+        ("der_key", wrapped(RSA, " ")),
         ("der_key", wrapped(CURVE, "\r\n    ")),
         ("der_key", b64(PKCS8)),
         ("der_key", PKCS8.hex().upper()),
@@ -109,6 +110,11 @@ def test_a_key_is_found_to_its_last_character(kind, secret):
         assert confirmed(before + secret + after) == [(kind, secret)]
 
 
+def test_keys_in_armour_on_one_line_and_side_by_side():
+    text = ARMOURED.replace("\n", "") + f" {b64(PKCS8)} {b64(RSA)}"
+    assert confirmed(text) == [("der_key", b64(key)) for key in (PKCS8, PKCS8, RSA)]
+
+
 @pytest.mark.parametrize(
     "lookalike",
     [

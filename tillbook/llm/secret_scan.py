@@ -35,10 +35,11 @@ _SHORTEST_ASSIGNED = 6
 _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
 
-# Encoded keys are often wrapped over lines, and in JSON the line breaks are escaped.
-_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*")
+# Encoded keys are often wrapped over lines. In JSON the breaks are escaped, and in text taken from
+# a page they have become spaces.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*| ")
 _BASE64_RUN = re.compile(
-    rf"(?:\\n)?([\w+/-]{{40,}}(?:{_BREAK.pattern}[\w+/-]+)*+={{0,2}})", re.ASCII
+    rf"(?:\\n|KEY-----)?([\w+/-]{{40,}}(?:(?:{_BREAK.pattern})[\w+/-]+)*+={{0,2}})", re.ASCII
 )
 _HEX_RUN = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2}){20,}+)")
 _TOKEN = re.compile(
