@@ -37,7 +37,8 @@ def test_lines_are_weighted_by_length_and_odd_rows_are_scored(spark):
     known = [(n, int(n % 3 > 0)) for n in range(90)]
     weights = train_classifier(docs, labels(spark, known), Training(max_documents=60))
     noisy = labels(spark, [*known, *known, (None, 1), (500, 0), (1, None), (2, 7)])
-    assert train_classifier(docs.union(docs), noisy, Training(max_documents=60)) == pytest.approx(weights)
+    again = train_classifier(docs.union(docs), noisy, Training(max_documents=60))
+    assert again == pytest.approx(weights)
 
     good, bad = prose(100, 300), junk(101, 100)
     texts = [f"{good}\n{bad}", good, bad, "x\n" * 20_000, *ODD_TEXTS]
@@ -63,11 +64,12 @@ def test_forward_backward_equals_listing_every_labelling():
     links = [link for chain in ([0, 1, 2], [4, 5, 6, 7, 8]) for link in pairwise(chain)]
     chances = np.exp(paths @ scores + sum(pairs[paths[:, a], paths[:, b]] for a, b in links))
     chances /= chances.sum()
-    assert crf.marginals(features, lengths, weights) == pytest.approx(chances @ paths)
+    assert crf.marginals(scores, lengths, pairs) == pytest.approx(chances @ paths)
 
     def loss(point):
         return crf.negative_log_likelihood(features, paths[300], lengths, point)
 
-    slopes = [(loss(weights + step)[0] - loss(weights - step)[0]) / 2e-6 for step in np.eye(6) * 1e-6]
+    steps = np.eye(6) * 1e-6
+    slopes = [(loss(weights + step)[0] - loss(weights - step)[0]) / 2e-6 for step in steps]
     assert loss(weights)[0] == pytest.approx(-np.log(chances[300]))
     assert loss(weights)[1] == pytest.approx(slopes, abs=1e-6)

@@ -15,9 +15,13 @@ _PAIRS = 4
 _HISTORY = 10
 
 
-def marginals(features: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The chance of label 1 for each item of consecutive chains of the given lengths."""
-    scores, pairs = _potentials(features, weights)
+def split_weights(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The feature weights, and the pair weights by earlier and later label."""
+    return weights[:-_PAIRS], weights[-_PAIRS:].reshape(2, 2)
+
+
+def marginals(scores: np.ndarray, lengths: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The chance of label 1 for each scored item of consecutive chains of the given lengths."""
     forward, backward = _messages(scores, lengths, pairs)
     return _sigmoid(forward + scores + backward)
 
@@ -38,7 +42,8 @@ def negative_log_likelihood(
     features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, weights: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The loss of labelled chains, and its gradient: expected less observed feature counts."""
-    scores, pairs = _potentials(features, weights)
+    of_features, pairs = split_weights(weights)
+    scores = features @ of_features
     forward, backward = _messages(scores, lengths, pairs)
     later = np.flatnonzero(ranges(0, lengths) > 0)
     before, after = (forward + scores)[later - 1], (scores + backward)[later]
@@ -57,11 +62,6 @@ def negative_log_likelihood(
     return float(loss), np.concatenate([errors @ features, expected - observed])
 
 
-def _potentials(features: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    # Unlike a matrix product, this rounds a row the same way wherever it stands in a batch.
-    return np.einsum("ij,j->i", features, weights[:-_PAIRS]), weights[-_PAIRS:].reshape(2, 2)
-
-
 def _messages(
     scores: np.ndarray, lengths: np.ndarray, pairs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

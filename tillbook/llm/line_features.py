@@ -44,14 +44,14 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     # Most bytes are a-z, so the classes are looked for among the others.
     places = np.flatnonzero((data < ord("a")) | (data > ord("z")))
     others, other_offsets = data[places], np.searchsorted(places, byte_offsets)
-    shares = [sums_between(table[others], other_offsets) / np.maximum(sizes, 1) for table in _IN_CLASS]
+    in_classes = np.array([sums_between(table[others], other_offsets) for table in _IN_CLASS])
 
     word_bytes = pc.binary_length(distinct).to_numpy()[codes]
     in_line = np.repeat(np.arange(len(lines)), words) * len(distinct) + codes
     in_text = np.repeat(np.arange(len(texts)), line_counts) * len(lines)
     _, firsts = np.unique(in_text + lines.dictionary_encode().indices.to_numpy(), return_index=True)
     features = [
-        *np.sqrt(shares),
+        *np.sqrt(in_classes / np.maximum(sizes, 1)),
         per_word(word_bytes <= _SHORT_WORD_BYTES),
         per_word(~changes(in_line)),
         per_word(~changes(np.sort(in_line))),
@@ -61,7 +61,8 @@ def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         pc.ends_with(pc.ascii_rtrim_whitespace(lines), ".").to_numpy(zero_copy_only=False),
         (np.bincount(firsts, minlength=len(lines)) == 0) & (words > 0),
     ]
-    return np.stack(features, axis=1, dtype=np.float32), pc.utf8_length(lines).to_numpy(), line_counts
+    characters = pc.utf8_length(lines).to_numpy()
+    return np.stack(features, axis=1, dtype=np.float32), characters, line_counts
 
 
 def with_neighbours(features: np.ndarray, line_counts: np.ndarray) -> np.ndarray:
@@ -69,8 +70,23 @@ def with_neighbours(features: np.ndarray, line_counts: np.ndarray) -> np.ndarray
 
     At the ends of a text a line stands in for the neighbour that it lacks.
     """
+    around = (features[lines] for lines in _neighbourhood(line_counts))
+    return np.hstack([*around, np.ones((len(features), 1))])
+
+
+def weighted_sums(features: np.ndarray, line_counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``with_neighbours(...) @ weights``, without that wide array.
+
+    Unlike a matrix product, this also rounds a line the same way wherever it stands in a batch.
+    """
+    parts = zip(_neighbourhood(line_counts), weights[:-1].reshape(-1, len(FEATURES)))
+    return weights[-1] + sum(np.einsum("ij,j->i", features, own)[lines] for lines, own in parts)
+
+
+def _neighbourhood(line_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     offsets = offsets_of(line_counts)
-    before, after = np.arange(len(features)) - 1, np.arange(len(features)) + 1
+    lines = np.arange(offsets[-1])
+    before, after = lines - 1, lines + 1
     before[offsets[:-1]] += 1
     after[offsets[1:] - 1] -= 1
-    return np.hstack([features, features[before], features[after], np.ones((len(features), 1))])
+    return lines, before, after

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import crf
 from tillbook.llm.arrays import chunks, list_array, offsets_of, ranges, sums_between
-from tillbook.llm.line_features import FEATURES, line_features, with_neighbours
+from tillbook.llm.line_features import FEATURES, line_features, weighted_sums, with_neighbours
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -89,12 +89,17 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, _CHUNK_BYTES):
             features, characters, counts = line_features(chunk["text"])
-            good = crf.marginals(with_neighbours(features, counts), counts, weights)
+            good = crf.marginals(weighted_sums(features, counts, of_features), counts, pairs)
             offsets, weight = offsets_of(counts), characters + 1
-            shares = sums_between(good * weight, offsets, np.float64) / sums_between(weight, offsets)
+            in_good_lines = sums_between(good * weight, offsets, np.float64)
             yield pa.record_batch(
-                {"doc_id": chunk["doc_id"], "score": shares, "line_scores": list_array(good, offsets)}
+                {
+                    "doc_id": chunk["doc_id"],
+                    "score": in_good_lines / sums_between(weight, offsets),
+                    "line_scores": list_array(good, offsets),
+                }
             )
 
+    of_features, pairs = crf.split_weights(weights)
     schema = "doc_id bigint, score double, line_scores array<double>"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, schema)
