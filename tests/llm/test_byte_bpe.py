@@ -29,10 +29,10 @@ def tokenizer(ranks_file):
 def other_library(ranks_file) -> tiktoken.Encoding:
     lines = map(bytes.split, ranks_file.read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_the_table_is_encoded_like_tiktoken_and_decoded_exactly(spark, tables, texts, other_library):
+def test_the_table_is_encoded_like_tiktoken_and_comes_back(spark, tables, texts, other_library):
     expected = {}
     for doc_id, text in texts.items():
         ids = other_library.encode_ordinary(text)
@@ -70,5 +70,6 @@ def test_split_characters_and_unknown_ids(spark, tokenizer, other_library):
 
 def test_repeated_rows_null_ids_and_no_rows(spark, tokenizer):
     nothing = document_rows(spark, [(None, None, None)] * 2)
-    assert tuples(encode_documents(nothing, tokenizer, round_trip=True)) == [(None, [], [], [], b"")] * 2
+    encoded = encode_documents(nothing, tokenizer, round_trip=True)
+    assert tuples(encoded) == [(None, [], [], [], b"")] * 2
     assert encode_documents(documents(spark, []), tokenizer).isEmpty()

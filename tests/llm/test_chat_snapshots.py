@@ -15,7 +15,8 @@ BRIEF = ChatTemplate(before_role="<", after_role=":", after_text=">")
 
 
 def turns(spark, rows):
-    return frame(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    number, text = pa.int64(), pa.string()
+    return frame(spark, rows, conv_id=number, turn=number, role=text, text=text)
 
 
 def test_equals_comparing_every_pair_of_conversations(spark, as_if_huge):
@@ -56,7 +57,8 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
 
 
 def test_a_long_conversation_comes_in_parts_with_their_own_loss_spans(spark):
-    rows = [(1, n, ["user", "assistant"][n % 2], f"é{n}" * (n if n != 9 else 9999)) for n in range(40)]
+    roles = ["user", "assistant"] * 20
+    rows = [(1, n, role, f"é{n}" * (9999 if n == 9 else n)) for n, role in enumerate(roles)]
     parts = sorted(tuples(format_chats(turns(spark, rows), BRIEF, part_chars=300).drop("conv_id")))
     assert len(parts) > 5
     assert "".join(part[3] for part in parts) == "".join(f"<{r}:{text}>" for _, _, r, text in rows)

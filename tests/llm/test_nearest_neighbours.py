@@ -46,12 +46,12 @@ def test_many_blocks_with_uneven_lengths_an_offset_and_a_hot_vector(spark):
     assert_near_exhaustive(found, by_id, list(by_id)[::5], 10)
 
 
-def test_bounds_spare_most_exact_products(spark, monkeypatch):
+def test_bounds_spare_most_exact_products(spark):
     matrix = np.random.default_rng(2).normal(size=(4000, 64))
     index = build_index(vectors(spark, enumerate(matrix.tolist())))
     block, reranked = nearest_neighbours._Block(index.rows.toArrow(), index.codes), []
     exact = block._exact
-    monkeypatch.setattr(block, "_exact", lambda *args: reranked.append(len(args[2])) or exact(*args))
+    block._exact = lambda *arguments: reranked.append(len(arguments[2])) or exact(*arguments)
     block.nearest(np.arange(50), matrix[:50], 20, skip_own_id=True)
     assert sum(reranked) < 0.1 * 50 * 4000
 

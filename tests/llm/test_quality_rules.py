@@ -91,4 +91,5 @@ def test_the_distance(spark):
     pairs = [([1, 1], [5, 5]), ([1, 0], [0, 3]), ([1, 0], [1, 1]), ([0, 0], [1, 1])]
     distances = (jensen_shannon_distance(F.lit(left), F.lit(right)) for left, right in pairs)
     partly = math.sqrt(1.5 - 0.75 * math.log2(3))
-    assert spark.range(1).select(F.array(*distances)).first()[0] == pytest.approx([0, 1, partly, None])
+    (found,) = spark.range(1).select(F.array(*distances)).first()
+    assert found == pytest.approx([0, 1, partly, None])

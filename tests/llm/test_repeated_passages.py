@@ -47,7 +47,7 @@ def test_the_table_equals_remembering_every_window(spark, tables, texts):
 
 def test_crowded_buckets_and_odd_texts(spark):
     passage, line = prose(1, 60), prose(2, 12)
-    shared = [f"{prose(n, 20)} {[passage, line][n % 2]} {prose(-n, 30, 'fr')}" for n in range(9, 99)]
+    shared = [f"{prose(n, 20)} {[passage, line][n % 2]} {prose(n, 30, 'fr')}" for n in range(9, 99)]
     near = [edited(prose(3, 200, "fr"), seed, 4) for seed in range(10)]
     exactly = [f"{mark}{prose(size, 40)[:size]}{mark}" for size in (99, 100, 101) for mark in "<>"]
     long = [prose(4, 30_000) + prose(4, 50), "é" * 100_000]

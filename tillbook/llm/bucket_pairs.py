@@ -118,7 +118,8 @@ def _members(rows: list[dict]) -> list[_Member]:
     for size, doc_id, component, sketch in map(dict.values, rows):
         half = len(sketch) // 2
         folded = int.from_bytes(sketch[:half]) ^ int.from_bytes(sketch[half:])
-        members.append(_Member(size, doc_id, component, len(sketch), int.from_bytes(sketch), folded))
+        bits = int.from_bytes(sketch)
+        members.append(_Member(size, doc_id, component, len(sketch), bits, folded))
     return sorted(members)
 
 

@@ -77,7 +77,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     rolled = running_totals(numbered, ["conv_id"], order, own | {"end": F.col("chars")}, distinct)
 
     def lanes(values: dict[str, Column]) -> Column:
-        return F.struct(*(value.cast("decimal(32,0)").alias(lane) for lane, value in values.items()))
+        return F.struct(*(values[lane].cast("decimal(32,0)").alias(lane) for lane in _LANES))
 
     prefixes = rolled.select(
         *_TURN_KEY,

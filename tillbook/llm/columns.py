@@ -44,8 +44,8 @@ def unboxed(docs: DataFrame, text: Column | None = None) -> DataFrame:
         row = row.withField("text", text)
         if "n_chars" in fields.names:
             length = F.length(text).cast(fields["n_chars"].dataType)
-            unchanged = text.eqNullSafe(F.col("row.text"))
-            row = row.withField("n_chars", F.when(unchanged, F.col("row.n_chars")).otherwise(length))
+            same = text.eqNullSafe(F.col("row.text"))
+            row = row.withField("n_chars", F.when(same, F.col("row.n_chars")).otherwise(length))
     return docs.select(row.alias("row")).select("row.*")
 
 

@@ -139,7 +139,7 @@ def write_levels(levels: list[Level], sink: pa.NativeFile) -> None:
 
 
 def read_levels(source: pa.NativeFile) -> list[Level]:
-    """The levels of a file. If that is memory-mapped, they are views of it and nothing is copied."""
+    """The levels of a file. If that is memory-mapped, they are views of it, not copies."""
     levels = []
     for batch in pa.ipc.open_file(source).read_all().to_batches():
         *arrays, codes = (column.values.to_numpy() for column in batch.columns)

@@ -84,7 +84,7 @@ def build_index(vectors: DataFrame, codes: Codes = Codes()) -> VectorIndex:
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
-    """The ``k`` largest inner products of each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries are rows like those of ``build_index``, under the same rules, and meet only vectors of
     their own length. Scores are exact, in double precision, and ties go to the smaller id.

@@ -70,6 +70,7 @@ def pack_pieces(
     A lane arrives in waves that about half fill the open bins, each longest piece first, so that
     short pieces find the gaps that long ones left before those bins are closed.
     """
+    # Until they are placed, rows are numbered under this name, which no carried column can have.
     rows = pieces.drop("sequence_id", "offset")
     rows = store(rows.withColumn("sequence_id", F.monotonically_increasing_id()), "pieces")
     tokens, shortest, longest = rows.agg(F.sum("length"), F.min("length"), F.max("length")).first()
@@ -112,7 +113,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     grouped = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("parts"))
     return grouped.select(
         "sequence_id",
-        F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+        F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
         F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
     )
 

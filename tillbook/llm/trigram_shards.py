@@ -1,7 +1,7 @@
 """The shards of a trigram model: how n-grams are dealt to them, stored and looked up.
 
-An n-gram ``u v w`` is one integer key that sorts by ``v``, then ``u``, then ``w``, and those are the
-three levels of a shard's trie. A bigram has ``NO_WORD`` for ``u``. The second level holds each
+An n-gram ``u v w`` is one integer key that sorts by ``v``, then ``u``, then ``w``, and those are
+the three levels of a shard's trie. A bigram has ``NO_WORD`` for ``u``. The second level holds each
 context's back-off weight, and the third each n-gram's discounted probability, one byte apiece.
 """
 
@@ -130,7 +130,7 @@ class Shards:
 
 
 def _look_up(levels: list[Level], keys: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    """Walk down the trie, searching each distinct prefix once. An unseen context changes nothing."""
+    """Walk down the trie, searching each prefix once. An unseen context changes nothing."""
     contexts, key_pointers = _grouped(keys >> ID_BITS)
     words, context_pointers = _grouped(contexts >> ID_BITS)
     word_nodes = levels[0].find(np.array([0]), np.array([len(words)]), words)
