@@ -162,6 +162,16 @@ def test_rows_appended_to_a_monthly_log_are_stored_by_month(spark, loaded_books,
     assert all(part.by_month for part in books.table("txn_log").parts)
 
 
+def test_the_largest_id_of_a_part_is_looked_up_once(spark, bank, out):
+    log = [txn(40, "CD", 5, "2024-01-05")]
+    load_bank_tables(spark, bank(txn_log=log), out)
+    for entry_id in (1, 2):
+        append_feed_to_log(spark, bank(txn_log=log, txn_feed=[entry(entry_id, "CD", 5)]), out)
+    books = Books(spark, out)
+    assert [part.largest_id for part in books.table("txn_log").parts] == [40, 41, None]
+    assert ids(books, "txn_log") == [40, 41, 42]
+
+
 def test_corrections_rewrite_only_their_months(spark, bank, out):
     days = {1: "2024-01-05", 2: "2024-02-05", 3: "2024-02-06", 4: None}
     log = [txn(txn_id, "CD", 5, day) for txn_id, day in days.items()]

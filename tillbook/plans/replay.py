@@ -78,6 +78,7 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
         entries = materialise(entries, "accepted")
         corrections = materialise(corrections, "accepted")
         merge_into_log(release, corrections)
-        added = release.append("txn_log", posting.number_entries(entries, tables["txn_log"]))
+        numbered = posting.number_entries(entries, release.largest_ids("txn_log"))
+        added = release.append("txn_log", numbered)
         revise_high_values(release, tables, corrections, policy, added.read())
     return decisions

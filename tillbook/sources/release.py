@@ -47,6 +47,7 @@ class Release:
         self._current = current
         self._pool = ThreadPoolExecutor(CONCURRENT_WRITES)
         self._writes: list[Future] = []
+        self._largest_ids: dict[str, int | None] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -122,6 +123,22 @@ class Release:
             table = replace(table, parts=merged.table.parts)
         self.tables[name] = table
 
+    def largest_ids(self, name: str) -> DataFrame:
+        """The largest id of each part that a table had before this release, to number on from.
+
+        The figures of the books' own parts are published with the table, so each is scanned once.
+        """
+        table, key = self._current(name), schemas.key_of(name)
+        found = []
+        for part in table.parts:
+            largest = part.largest_id
+            if largest is None:
+                (largest,) = replace(table, parts=(part,)).read(self._spark).agg(F.max(key)).first()
+            if part.path.startswith(f"{self._folder}/") and not part.path.endswith(".parquet"):
+                self._largest_ids[part.path] = largest
+            found.append(F.lit(largest).cast("bigint"))
+        return self._spark.range(1, numPartitions=1).select(F.explode(F.array(*found)).alias(key))
+
     def merge_small_parts(self) -> None:
         """Keep the parts of growing tables few, carrying like the digits of a counter.
 
@@ -157,7 +174,10 @@ class Release:
 
     def _parts(self, name: str) -> tuple[Part, ...]:
         table = self._table(name)
-        return table.parts if table else ()
+        return tuple(
+            replace(part, largest_id=self._largest_ids.get(part.path, part.largest_id))
+            for part in (table.parts if table else ())
+        )
 
     def _is_by_month(self, name: str) -> bool:
         return any(part.by_month for part in self._parts(name))

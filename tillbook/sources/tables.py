@@ -26,6 +26,8 @@ class Part:
     superseded: tuple[str, ...] = ()
     # How many times its rows have been merged from smaller parts.
     merges: int = 0
+    # Its largest id, once a job has had to look that up.
+    largest_id: int | None = None
 
 
 @dataclass(frozen=True)
