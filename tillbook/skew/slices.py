@@ -76,16 +76,20 @@ class Slices:
         return rows.join(cuts, _key(self.keys) == F.col("_key"), how).drop("_key")
 
 
-def find_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
+def find_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], few_rows: int | None = None
+) -> Slices | None:
     """Plan slices along ``order`` for the keys that are too big for one task, if there are any.
 
     This counts and samples ``rows`` at once, so materialise them first if they are costly.
+    For heavy rows, give in ``few_rows`` a smaller number than the session's ``task_rows``.
     """
     spark = rows.sparkSession
-    if estimated_bytes(rows) <= task_rows(spark) * BYTES_PER_ROW:
+    few_rows = min(few_rows or math.inf, task_rows(spark))
+    if estimated_bytes(rows) <= few_rows * BYTES_PER_ROW:
         return None
     row_count = rows.count()
-    hot_rows = max(task_rows(spark), row_count / shuffle_partitions(spark))
+    hot_rows = max(few_rows, row_count / shuffle_partitions(spark))
     if row_count <= hot_rows:
         return None
 

@@ -14,13 +14,15 @@ def running_totals(
     order: Sequence[str],
     totals: Mapping[str, Column],
     like: DataFrame | None = None,
+    few_rows: int | None = None,
 ) -> DataFrame:
     """Add, under each name, the sum of a non-null value over the key's rows up to this one.
 
     ``order`` must tell a key's rows apart. With no keys the totals run over the whole table.
     If ``rows`` are costly to compute, hot keys can be looked for in a cheaper ``like`` instead.
+    See ``find_slices`` for ``few_rows``.
     """
-    slices = find_slices(rows if like is None else like, keys, order)
+    slices = find_slices(rows if like is None else like, keys, order, few_rows)
     if slices is None:
         return _accumulate(rows, keys, order, totals)
 
