@@ -50,7 +50,7 @@ def test_the_table_is_packed_whole_and_tightly(spark, tables, texts):
 
 @pytest.mark.parametrize("name", [queries.PACKING_VOCABULARY, "byte_bpe_50k.json"])
 def test_odd_rows_are_cut_like_whole_texts(spark, name):
-    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "x ́y ΟΔΟΣ Σ", prose(1, 20_000)]
+    texts = [*ODD_TEXTS, "a " * 63, "a " * 64, "x ́y ΟΔΟΣ Σ", prose(1, 20_000), "\x01 a\x01"]
     rows = [*((n, text, None) for n, text in enumerate(texts)), *[(None, "twice", None)] * 2]
     pieces = cut_pieces(document_rows(spark, rows), vocabulary(name), 64, end_id=1)
     assert_same_rows(tuples(pieces), plain_pieces(rows, 64, vocabulary(name)))

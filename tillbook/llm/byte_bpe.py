@@ -8,7 +8,6 @@ All work is per Arrow batch: there is no shuffle, and only the vocabulary is bro
 """
 
 import base64
-import json
 import math
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
@@ -28,7 +27,7 @@ from tillbook.llm.arrays import (
     list_array,
     offsets_of,
 )
-from tillbook.llm.word_cache import WordCache
+from tillbook.llm.word_cache import worker_cache
 
 # Each match of this is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -73,14 +72,14 @@ def encode_documents(
     that share a character all cover it. With ``round_trip``, ``decoded`` holds the bytes that the
     ids decode to. A null text is empty. Null and repeated ids are passed through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    cache = worker_cache(docs.sparkSession, tokenizer.to_str())
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, tokens = WordCache(shared.value), _token_bytes(shared.value)
+        tokens = _token_bytes(cache().tokenizer.get_vocab())
         token_sizes = np.diff(bytes_of(tokens)[1])
         for chunk in chunks(batches, _CHUNK_BYTES):
             data, text_offsets = bytes_of(chunk["text"])
-            ids, bounds = cache.encode(*_words(data, text_offsets))
+            ids, bounds = cache().encode(*_words(data, text_offsets))
             columns = {"doc_id": chunk["doc_id"], "ids": list_array(ids, bounds)}
             if offsets:
                 starts, ends = _character_spans(data, token_sizes[ids], bounds)
@@ -101,7 +100,7 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     Where the ids begin or end inside a character, ``text`` has U+FFFD for the fragment, as both
     columns do for a null or unknown id. A null list is empty.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer.get_vocab())
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -150,9 +149,8 @@ def _character_spans(
     return starts.astype(np.int32), ends.astype(np.int32)
 
 
-def _token_bytes(definition: str) -> pa.Array:
+def _token_bytes(vocabulary: dict[str, int]) -> pa.Array:
     """The bytes of each id, and last those that stand in for an unknown one."""
-    vocabulary = json.loads(definition)["model"]["vocab"]
     tokens = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(vocabulary.values()) + 2)
     for token, token_id in vocabulary.items():
         tokens[token_id] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")

@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import binary_array, chunks, offsets_of, ranges, runs, split_words
 from tillbook.llm.columns import store
-from tillbook.llm.word_cache import WordCache
+from tillbook.llm.word_cache import ignores_blanks, worker_cache
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 4 << 20
 _ID_BYTES = 4
 _SEQUENCE_BITS = 32
 
@@ -32,15 +32,14 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     pieces, even with a null or repeated id.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _ignores_blanks(Tokenizer.from_str(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    by_word = ignores_blanks(Tokenizer.from_str(definition))
+    cache = worker_cache(docs.sparkSession, definition)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(shared.value) if by_word else WordCache(shared.value, capacity=0)
         for chunk in chunks(batches, _CHUNK_BYTES):
             texts = chunk["text"].fill_null("")
             words = split_words(texts) if by_word else (texts, np.arange(len(texts) + 1))
-            ids, offsets = cache.encode(*words)
+            ids, offsets = cache().encode(*words)
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
             owner, piece = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
@@ -155,11 +154,3 @@ class BestFit:
             self._spaces ^= 1 << free
         self._room += 1
         return number, free
-
-
-def _ignores_blanks(tokenizer: Tokenizer) -> bool:
-    """Whether blanks only part words, so that words can be encoded one by one."""
-    words = ["One", "two,", "3", "(four)", "'s", "é", "seven"]
-    text = "".join(word + blanks for word, blanks in zip(words, [*" \t\n\v\f\r", "  "]))
-    whole, *parts = tokenizer.encode_batch([text, *words], add_special_tokens=False)
-    return whole.ids == [token for part in parts for token in part.ids]

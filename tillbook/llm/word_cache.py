@@ -1,49 +1,99 @@
 """Sending each distinct word through a tokenizer only once."""
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import lengths_of, offsets_of
+from tillbook.llm.arrays import lengths_of, list_array, offsets_of
 
 _IDS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 4096
+_WORDS_PER_TEXT = 64
+_MARK = "\x01"
 
 
 class WordCache:
-    """The token ids of the words that a task has met.
+    """The token ids of the words that have been met so far.
 
     A word is any stretch of text that the tokenizer encodes the same way wherever it stands. Most
-    words of a corpus are repeats, so this spares the tokenizer nine tenths of its work.
+    words of a corpus are repeats, so this spares the tokenizer over nine tenths of its work.
     """
 
-    def __init__(self, definition: str, capacity: int = 1 << 20):
+    def __init__(self, definition: str, capacity: int):
         # Spark gives a task one core, so the library's own threads would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        mark = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        self._mark = mark[0] if len(mark) == 1 and ignores_blanks(self.tokenizer) else None
         self._capacity = capacity
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _IDS)
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and ``offsets`` among the words turned into offsets among those."""
-        if len(self._words) > self._capacity:
+        if len(self._words) > self._capacity or self._words.nbytes > 32 * self._capacity:
             # Common words are met early, so the older half is the one worth keeping.
-            kept = self._capacity // 2
+            kept = len(self._words) // 2
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        self._words = coded.dictionary
-        calls = range(known, len(self._words), _WORDS_PER_CALL)
-        new = (self._tokenize(self._words[start : start + _WORDS_PER_CALL]) for start in calls)
-        self._ids = pa.concat_arrays([self._ids, *new])
-        ids = self._ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.string())
+        # Probing the small table with the large one is far cheaper than the other way round.
+        matches = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = distinct.filter(pa.array(places < 0))
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        calls = (new[start:][:_WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
+        all_ids = pa.concat_arrays([self._ids, *(self._tokenize(c.to_pylist()) for c in calls)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), all_ids
+        ids = all_ids.take(places).take(coded.indices)
         return ids.flatten().to_numpy(), offsets_of(lengths_of(ids))[offsets]
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], _IDS)
+    def _tokenize(self, words: list[str]) -> pa.Array:
+        """Much of the cost is per text, so if possible many words go as one, with marks."""
+        if self._mark is not None:
+            starts = range(0, len(words), _WORDS_PER_TEXT)
+            texts = [f" {_MARK} ".join([*words[n : n + _WORDS_PER_TEXT], ""]) for n in starts]
+            ids = pa.array(self._ids_of(texts), _IDS).flatten().to_numpy()
+            marks = np.flatnonzero(ids == self._mark)
+            if len(marks) == len(words):
+                ends = marks - np.arange(len(words))
+                return list_array(np.delete(ids, marks), np.append(0, ends))
+        return pa.array(self._ids_of(words), _IDS)
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+def worker_cache(
+    spark: SparkSession, definition: str, capacity: int = 1 << 21
+) -> Callable[[], WordCache]:
+    """A function that gives a task its worker's cache for a tokenizer, which is broadcast.
+
+    A worker keeps a broadcast value from task to task, and with it the cache that hangs on it.
+    """
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def cache() -> WordCache:
+        held = shared.value
+        if "cache" not in held:
+            held["cache"] = WordCache(held["definition"], capacity)
+        return held["cache"]
+
+    return cache
+
+
+def ignores_blanks(tokenizer: Tokenizer) -> bool:
+    """Whether blanks only part words, so that words can be encoded one by one."""
+    words = ["One", "two,", "3", "(four)", "'s", "é", "seven"]
+    text = "".join(word + blanks for word, blanks in zip(words, [*" \t\n\v\f\r", "  "]))
+    whole, *parts = (tokenizer.encode(part, add_special_tokens=False) for part in (text, *words))
+    return whole.ids == [token for part in parts for token in part.ids]
