@@ -27,6 +27,8 @@ CHARACTER_CLASSES = {
     "stop": "[.,]",
     "symbol": r"[^\p{L}\p{M}\p{N}\s.,]",
 }
+# Common words are looked for among those of at most this many characters, punctuation included.
+SHORT_WORD = 6
 # Word shares are the median over this many parts of the corpus, which copies never straddle.
 FOLDS = 3
 
@@ -59,7 +61,8 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """
     docs = docs.select("lang", "text").dropna()
     # Rounded shares have few distinct values, which keeps an exact median small.
-    shares = let(_class_counts(F.col("text")), lambda counts: _shares(counts, digits=3))
+    counts = let(_rare_characters(F.col("text")), lambda rare: _class_counts(F.col("text"), rare))
+    shares = let(counts, lambda counts: _shares(counts, digits=3))
     medians = (F.median(F.col("shares")[place]) for place in range(len(CHARACTER_CLASSES) + 2))
     classes = (
         docs.where(F.length("text") >= max(rules.min_chars_to_compare, 1))
@@ -121,12 +124,19 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
         .limit(rules.fallback_languages)
         .agg(F.collect_list("reference"))
     )
-    text = or_empty("text")
+    text, words, rare = or_empty("text"), F.col("words"), F.col("rare")
+    profile = F.struct(
+        _class_counts(text, rare).alias("classes"),
+        F.size(words).alias("n_words"),
+        _short_words(words).alias("short_words"),
+    )
     measured = (
         lookup(docs, references.select("lang", "reference"), "lang", "left", row_id="doc_id")
         .withColumn("largest", once(largest.scalar()))
-        .withColumn("base", once(_base_measures(text)))
-        .withColumn("fit", once(_best_fit(text, F.col("reference"), F.col("largest"), rules)))
+        .withColumn("words", once(_words(text)))
+        .withColumn("rare", once(_rare_characters(text)))
+        .withColumn("base", once(_base_measures(text, words, rare)))
+        .withColumn("fit", once(_best_fit(profile, F.col("reference"), F.col("largest"), rules)))
     )
     base, fit = F.col("base"), F.col("fit")
     base_failed = (base["n_words"] < rules.min_words) | (
@@ -141,28 +151,33 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     return measured.withColumn("verdict", verdict)
 
 
-def _base_measures(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, f"[{BLANKS}]"), "")
 
-    def measures(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-            "n_dup_lines": let(lines, _repeat_count),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
-        }
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return let(F.array_remove(F.split(text, f"[{BLANKS}]"), ""), measures)
+def _rare_characters(text: Column) -> Column:
+    """Most characters are a-z or spaces, so others are counted in the short text without those."""
+    return F.regexp_replace(text, "[ a-z]+", "")
 
 
-def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
-    later = range(1, REPEAT_WINDOW)
-    return F.transform(
-        firsts, lambda word, place: F.concat_ws(" ", word, *(words[place + n] for n in later))
-    )
+def _base_measures(text: Column, words: Column, rare: Column) -> Column:
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
+    windows = let(F.transform(words, lambda word: F.xxhash64(word)), _windows)
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
+        "n_symbols": F.regexp_count(rare, F.lit(SYMBOLS)),
+        "n_dup_lines": let(lines, _repeat_count),
+        "n_repeat_words": let(windows, _words_in_repeats),
+    }
+    return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+
+
+def _windows(hashes: Column) -> Column:
+    """A 64-bit hash of each window, from those of the words."""
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0)))
+    steps = range(REPEAT_WINDOW)
+    return F.transform(firsts, lambda _, place: F.xxhash64(*(hashes[place + n] for n in steps)))
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -192,7 +207,7 @@ def _repeat_count(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _best_fit(text: Column, own: Column, largest: Column, rules: QualityRules) -> Column:
+def _best_fit(profile: Column, own: Column, largest: Column, rules: QualityRules) -> Column:
     """The fit to the document's own reference if that passes, or else the best of all tried."""
 
     def choose(profile: Column) -> Column:
@@ -202,14 +217,13 @@ def _best_fit(text: Column, own: Column, largest: Column, rules: QualityRules) -
             lambda fit: F.when(fit["excess"] <= 1, fit).otherwise(F.least(fit, others)),
         )
 
-    profile = F.struct(_class_counts(text).alias("classes"), _letter_words(text).alias("words"))
     return let(profile, choose)
 
 
 def _fit(profile: Column, reference: Column, rules: QualityRules) -> Column:
     """Both distances, led by the larger one's ``excess``: its multiple of the limit."""
-    chars, words = total(profile["classes"]), F.size(profile["words"])
-    word_counts = _word_counts(profile["words"], reference["words"])
+    chars, words = total(profile["classes"]), profile["n_words"]
+    word_counts = _word_counts(profile["short_words"], reference["words"], words)
     of_classes = jensen_shannon_distance(profile["classes"], reference["class_shares"])
     of_words = jensen_shannon_distance(word_counts, reference["word_shares"])
     distances = F.array(
@@ -237,37 +251,32 @@ def _fit(profile: Column, reference: Column, rules: QualityRules) -> Column:
     return let(distances, report)
 
 
-def _class_counts(text: Column) -> Column:
-    """Most characters are a-z or spaces, so the classes are looked for among the few others."""
+def _class_counts(text: Column, rare: Column) -> Column:
+    spaces = _occurrences(text, F.lit(" ")) + F.regexp_count(rare, F.lit(r"\s"))
+    counts = (F.regexp_count(rare, F.lit(pattern)) for pattern in CHARACTER_CLASSES.values())
+    return _with_rest(F.array(*counts, spaces), F.length(text))
 
-    def listed(rare: Column) -> Column:
-        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-        counts = (F.regexp_count(rare, F.lit(pattern)) for pattern in CHARACTER_CLASSES.values())
-        return F.array(*counts, spaces + F.regexp_count(rare, F.lit(r"\s"))).cast("array<bigint>")
 
-    return let(
-        let(F.regexp_replace(text, "[ a-z]+", ""), listed),
-        lambda counts: F.array_append(counts, F.length(text) - total(counts)),
-    )
-
-
-def _letter_words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}]"), "")
+def _short_words(words: Column) -> Column:
+    """The short words in lower case and without punctuation, each between spaces of its own."""
+    short = F.array_join(F.filter(words, lambda word: F.length(word) <= SHORT_WORD), "  ")
+    bare = F.regexp_replace(F.lower(short), r"[^ a-z\p{L}\p{M}]", "")
+    return F.concat(F.lit(" "), bare, F.lit(" "))
 
 
-def _word_counts(words: Column, common: Column) -> Column:
+def _word_counts(short_words: Column, common: Column, n_words: Column) -> Column:
     """How often each common word occurs, and last all other words."""
+    spaced = F.transform(common, lambda word: F.concat(F.lit(" "), word, F.lit(" ")))
+    return _with_rest(F.transform(spaced, lambda word: _occurrences(short_words, word)), n_words)
 
-    def short_enough(longest: Column) -> Column:
-        return F.filter(words, lambda word: F.octet_length(word) <= longest)
 
-    def counts(short: Column) -> Column:
-        return F.transform(common, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+def _occurrences(text: Column, part: Column) -> Column:
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, part))
+    return (removed / F.octet_length(part)).cast("bigint")
 
-    short = let(F.array_max(F.transform(common, F.octet_length)), short_enough)
-    return let(
-        let(short, counts), lambda found: F.array_append(found, F.size(words) - total(found, "int"))
-    )
+
+def _with_rest(counts: Column, whole: Column) -> Column:
+    return let(counts, lambda counts: F.array_append(counts, whole - total(counts)))
 
 
 def _shares(counts: Column, digits: int | None = None) -> Column:
@@ -275,18 +284,27 @@ def _shares(counts: Column, digits: int | None = None) -> Column:
         exact = F.try_divide(count, whole)
         return exact if digits is None else F.round(exact, digits)
 
-    return let(total(counts, "double"), lambda whole: F.transform(counts, lambda n: share(n, whole)))
+    whole = total(counts, "double")
+    return let(whole, lambda whole: F.transform(counts, lambda count: share(count, whole)))
 
 
 def _common_words(docs: DataFrame, count: int) -> DataFrame:
     """Per language, as ``common``, the words that lead in most folds, with their median shares."""
     fold = F.pmod(F.xxhash64("text"), FOLDS).alias("fold")
-    words = docs.select("lang", fold, once(_letter_words(F.col("text"))).alias("words"))
-    uses = words.select("lang", "fold", F.explode("words").alias("word"))
-    counts = store(uses.groupBy("lang", "fold", "word").count(), "word-counts")
-    totals = counts.groupBy("lang", "fold").agg(F.sum("count").alias("total"))
+    # The empty word stands for all words of a text.
+    short = F.array_append(F.array_remove(F.split(_short_words(F.col("words")), " "), ""), "")
+    is_total = F.col("word") == ""
+    counts = store(
+        docs.select("lang", fold, once(_words(F.col("text"))).alias("words"))
+        .select("lang", "fold", F.size("words").alias("n_words"), once(short).alias("short"))
+        .select("lang", "fold", "n_words", F.explode("short").alias("word"))
+        .groupBy("lang", "fold", "word")
+        .agg(F.sum(F.when(is_total, F.col("n_words")).otherwise(1)).alias("count")),
+        "word-counts",
+    )
+    totals = counts.where(is_total).selectExpr("lang", "fold", "count AS total")
     shares = (
-        first_rows(counts, ["lang", "fold"], [F.desc("count"), "word"], 2 * count)
+        first_rows(counts.where(~is_total), ["lang", "fold"], [F.desc("count"), "word"], 2 * count)
         .join(totals, ["lang", "fold"])
         .groupBy("lang", "word")
         .agg(F.median(F.col("count") / F.col("total")).alias("share"), F.count("*").alias("folds"))
