@@ -25,7 +25,7 @@ _CHUNK_BYTES = 1 << 19
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of the labelled sample, whose features are all that reaches the driver."""
+    """The bounds of the labelled sample, whose features are all that is collected."""
 
     max_documents: int = 5000
     # A longer document gives a stretch of this many lines, from a place drawn by its text.

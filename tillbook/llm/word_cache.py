@@ -53,6 +53,8 @@ class WordCache:
         calls = (new[start:][:_WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
         all_ids = pa.concat_arrays([self._ids, *(self._tokenize(c.to_pylist()) for c in calls)])
         self._words, self._ids = pa.concat_arrays([self._words, new]), all_ids
+        # Each copy of the growing cache has a new size, so the last one's room is of no more use.
+        pa.default_memory_pool().release_unused()
         ids = all_ids.take(places).take(coded.indices)
         return ids.flatten().to_numpy(), offsets_of(lengths_of(ids))[offsets]
 
