@@ -41,7 +41,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_limit: int = 1024
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     gram = -(-3 * min_bytes // 10)
     shared = store(_shared_runs(docs, min_bytes, gram), "shared-runs")
-    segments = _distinct_segments(_fetch_segments(docs, shared, min_bytes))
+    # Neighbouring segments overlap, so this table is small, and it frees the shuffled texts.
+    segments = _distinct_segments(store(_fetch_segments(docs, shared, min_bytes), "segments"))
 
     settled = []
     for longer in (min_bytes - min_bytes // 8, min_bytes):
@@ -113,13 +114,13 @@ def _shared_runs(docs: DataFrame, window: int, gram: int) -> DataFrame:
     # Only a bucket's first run in each batch goes to the bucket. The others are known to have
     # company already, so they are salted, and a passage in every document makes no hot key.
     salt = F.when(~F.col("first"), F.col("doc_id"))
-    company = F.count("*").over(Window.partitionBy(F.xxhash64("bucket", salt))) > 1
+    company = F.count("*").over(Window.partitionBy("bucket", salt)) > 1
     return (
         docs.mapInArrow(deal, schema)
         .withColumn("company", company)
         .where(F.col("company") | ~F.col("alone"))
         .groupBy("doc_id")
-        .agg(F.array_distinct(F.collect_list(F.struct("start", "windows", "bucket"))).alias("runs"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "windows", "bucket"))).alias("runs"))
     )
 
 
