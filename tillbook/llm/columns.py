@@ -1,8 +1,9 @@
 """Column expressions and plan steps that several operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialise
@@ -50,14 +51,20 @@ def unboxed(docs: DataFrame, text: Column | None = None) -> DataFrame:
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write a working table, and free the shuffle files behind it at once.
+    """Write a working table, and free the shuffle files behind it."""
+    with shuffle_files_dropped(rows.sparkSession):
+        return materialise(rows, label)
+
+
+@contextmanager
+def shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each job in the block as soon as it ends.
 
     Those can be larger than the corpus, and would otherwise stay until a garbage collection.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
+    before = spark.conf.get(_DROP_SHUFFLE_FILES)
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialise(rows, label)
+        yield
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
