@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.fees import both_fees
 from tillbook.functions.money import or_zero, total
+from tillbook.functions.periods import Period, during
 from tillbook.functions.rules import Rule
 from tillbook.operators import atomic, batches, ledger, posting, validation
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -34,9 +35,14 @@ def unjudged_entries(books: Books) -> DataFrame:
     return materialise(pending_entries(books, POSTED), "entries")
 
 
-def require_in_step(books: Books, done: str, owed: str) -> None:
-    """Fail if one of the feed's two journals lists entries that the other still lacks."""
-    if books.has(done) and (count := books.unlisted(books.stored(done), "entry_id", owed).count()):
+def require_in_step(books: Books, done: str, owed: str, period: Period | None = None) -> None:
+    """Fail if one feed journal lists entries, of a period or of any, that the other lacks."""
+    if not books.has(done):
+        return
+    halfway = books.unlisted(books.stored(done), "entry_id", owed)
+    if period:
+        halfway = halfway.join(during(pending_entries(books), period), "entry_id", "left_semi")
+    if count := halfway.count():
         remedy = post_balances if owed == POSTED else append_feed_to_log
         raise OutOfStepError(
             f"{count} entries are in {done} but not in {owed}. Run {remedy.__name__} first."

@@ -47,7 +47,7 @@ def month_end_fee_run(
     books = Books.for_job(spark, input_dir, output_dir)
     table = f"fees/{month:%Y-%m}"
     if not books.has(table):
-        require_in_step(books, POSTED, LOGGED)
+        require_in_step(books, POSTED, LOGGED, Period.month(month))
         with books.release("month_end_fee_run") as release:
             accounts, log = books.stored("accounts"), books.read("txn_log")
             due = fees.charge_month(accounts, log, Period.month(month), policy, _fees_taken(books))
