@@ -279,7 +279,8 @@ def _context_gains(docs: DataFrame, model: TrigramModel) -> DataFrame:
             keys, lengths = _keys_of(chunk, named)
             order = np.argsort(keys)
             owners = np.repeat(np.arange(chunk.num_rows), lengths)[order]
-            yield _parcels(shards, keys[order], owners, chunk["doc_id"])
+            parcels = _parcels(shards, keys[order], owners, chunk["doc_id"])
+            yield parcels.append_column("chunk", pa.repeat(chunk["doc_id"][0], parcels.num_rows))
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, counts, unigrams = vocabulary.value
@@ -288,8 +289,21 @@ def _context_gains(docs: DataFrame, model: TrigramModel) -> DataFrame:
             for rows in runs(offsets_of(batch["size"].to_numpy())[:-1] // _LOOKUP_KEYS):
                 yield _answer(batch[rows], shards, unigrams)
 
-    parcels = docs.mapInArrow(ask, _PARCEL_SCHEMA)
-    return _by_shard(parcels, "salt").mapInArrow(answer, "doc_id bigint, gain double")
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            gains = pa.table([batch["doc_ids"].flatten(), batch["gains"].flatten()], ["doc_id", "gain"])
+            sums = gains.group_by("doc_id", use_threads=False).aggregate([("gain", "sum")])
+            yield from sums.rename_columns({"gain_sum": "gain"}).to_batches()
+
+    # Answers go back as parcels too: as rows, a text would have one for every shard that it asks.
+    parcels = docs.mapInArrow(ask, f"{_PARCEL_SCHEMA}, chunk bigint")
+    return (
+        _by_shard(parcels, "salt")
+        .mapInArrow(answer, "chunk bigint, doc_ids array<bigint>, gains array<double>")
+        .repartition("chunk")
+        .sortWithinPartitions("chunk")
+        .mapInArrow(gather, "doc_id bigint, gain double")
+    )
 
 
 def _answer(parcels: pa.RecordBatch, shards: Shards, unigrams: np.ndarray) -> pa.RecordBatch:
@@ -303,7 +317,7 @@ def _answer(parcels: pa.RecordBatch, shards: Shards, unigrams: np.ndarray) -> pa
     lower = shards.interpolate(bigrams, unigrams[bigrams & ID_MASK])[bigram_of]
     gains = np.log10(shards.interpolate(trigrams, lower) / unigrams[trigrams & ID_MASK])
     gains = np.bincount(owners, gains[trigram_of], firsts[-1])
-    return pa.record_batch({"doc_id": parcels["doc_ids"].flatten(), "gain": gains})
+    return parcels.select(["chunk", "doc_ids"]).append_column("gains", list_array(gains, firsts))
 
 
 def _added_up(terms: DataFrame) -> DataFrame:
