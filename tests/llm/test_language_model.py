@@ -11,7 +11,7 @@ from tests.checks import by
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, lowered_words, prose
 from tillbook.llm import queries
 from tillbook.llm.elias_fano import EliasFano
-from tillbook.llm.language_model import score_documents, train_model
+from tillbook.llm.language_model import Settings, open_model, score_documents, train_model
 
 BEGIN, END, RARE = 1, 2, 3
 FIGURES = ("n_tokens", "n_known", "base_score", "score")
@@ -81,10 +81,12 @@ def test_the_table_is_scored_like_the_plain_model_and_context_helps(spark, table
     assert np.median([scored[n][3] - scored[n][2] for n in held_out]) > 0
 
 
-def test_many_shards_rare_words_a_hot_pair_and_odd_texts(spark):
+def test_many_shards_rare_words_a_hot_pair_and_odd_texts(spark, tmp_path):
     training = [prose(n, 150) for n in range(40)] + ODD_TEXTS
     training += [" ".join(f"hot pair {word}" for word in prose(n, 100).split()) for n in range(20)]
-    model = train_model(documents(spark, training), named_words=150, tokens_per_shard=500)
+    settings, folder = Settings(named_words=150, tokens_per_shard=500), str(tmp_path / "a model")
+    train_model(documents(spark, training), settings, folder)
+    model = open_model(spark, folder)
     texts = dict(enumerate([*training, prose(99, 30_000), prose(98, 50, "fr")]))
     scored = by(score_documents(documents(spark, texts), model), "doc_id", *FIGURES)
     assert_figures(scored, PlainModel(training, 150), texts)

@@ -8,12 +8,13 @@ token is counted, no n-gram is pruned, and the probabilities sum to one but for
 
 The n-grams are kept as Elias-Fano tries in shards (``trigram_shards``) that are never broadcast.
 Lookups are shuffled to the shards instead, in compressed parcels, and a task maps only the shards
-that its parcels ask for. Only the commonest words, a bounded number, go through the driver.
+that its parcels ask for. Only the commonest words, a bounded number, are collected.
 """
 
+import json
 import zlib
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import groupby
 from operator import itemgetter
 
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import (
@@ -33,7 +34,7 @@ from tillbook.llm.arrays import (
     runs,
     sums_between,
 )
-from tillbook.llm.columns import store
+from tillbook.llm.columns import shuffle_files_dropped, store
 from tillbook.llm.trigram_shards import (
     BEGIN,
     END,
@@ -48,6 +49,7 @@ from tillbook.llm.trigram_shards import (
     unpack,
 )
 from tillbook.skew import lookup
+from tillbook.sources.files import Files
 from tillbook.sources.scratch import scratch_folder
 
 _CHUNK_BYTES = 4 << 20
@@ -59,59 +61,62 @@ _END_WORD = ""
 _PARCEL_SCHEMA = "shard bigint, salt bigint, size bigint, keys binary, doc_ids array<bigint>"
 
 
+@dataclass(frozen=True)
+class Settings:
+    """How a model is smoothed and stored."""
+
+    # At most this many words get an id of their own. Words that tie in count are treated alike.
+    named_words: int = 1 << 18
+    discount: float = 0.9
+    smoothing: float = 0.1
+    # This bounds the memory of a task, and never changes a score.
+    tokens_per_shard: int = 1 << 20
+
+    def __post_init__(self) -> None:
+        most = ID_MASK - FIRST_WORD
+        if not 0 < self.named_words <= most or not 0 < self.discount < 1:
+            raise ValueError(f"Name 1 to {most} words, and discount by less than 1.")
+
+
 @dataclass(frozen=True)
 class TrigramModel:
-    """A trained model. It lasts as long as the working tables of its session."""
+    """A model that is stored in ``folder``."""
 
+    folder: str
+    settings: Settings
     # ``word`` and ``count`` of every training word.
     word_counts: DataFrame
     # The words that have an id, and the count and the unigram probability of each id.
     vocabulary: Broadcast
     tokens: int
-    smoothing: float
     smoothed_tokens: float
-    folder: str
-    tokens_per_shard: int
 
 
 def train_model(
-    docs: DataFrame,
-    named_words: int = 1 << 18,
-    discount: float = 0.9,
-    smoothing: float = 0.1,
-    tokens_per_shard: int = 1 << 20,
+    docs: DataFrame, settings: Settings = Settings(), folder: str | None = None
 ) -> TrigramModel:
     """Learn from the ``text`` of every row, repeated ones too. A null text is empty.
 
-    At most ``named_words`` words get an id of their own; words that tie in count are treated alike.
-    ``tokens_per_shard`` bounds the memory of a task, and never changes a score. Without any rows,
-    the model gives every token the probability one.
+    The model is stored in a new shared ``folder``, or else lasts as long as the application.
+    Without any rows, it gives every token the probability one.
     """
-    if not 0 < named_words <= ID_MASK - FIRST_WORD or not 0 < discount < 1:
-        raise ValueError(f"Name 1 to {ID_MASK - FIRST_WORD} words, and discount by less than 1.")
     spark, texts = docs.sparkSession, docs.select("text")
+    files = Files(spark, folder := folder or scratch_folder(spark, "trigrams"))
     counts = texts.mapInArrow(_count_words, "word string, count bigint")
-    counts = store(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
-    is_end = F.col("word") == _END_WORD
-    totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
-    tokens, distinct, ends = (value or 0 for value in totals.first())
-    named = _commonest(counts.where(~is_end), named_words)
+    with shuffle_files_dropped(spark):
+        counts.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/words")
+    model = _from_word_counts(spark, files.qualified(folder), settings)
+    _write_tries(texts, model)
+    # Written last, so that a model whose training was cut short cannot be opened.
+    files.create_text(f"{folder}/settings.json", json.dumps(asdict(settings)))
+    return model
 
-    of_id = np.concatenate([np.zeros(FIRST_WORD, np.int64), named["count"].to_numpy()])
-    of_id[RARE] = tokens - ends - of_id.sum()
-    of_id[[BEGIN, END]] = ends
-    slots = np.ones(len(of_id))
-    slots[RARE] += distinct - named.num_rows - bool(ends)
-    smoothed_tokens = tokens + smoothing * (distinct + 1)
-    unigrams = (of_id + smoothing * slots) / smoothed_tokens
-    vocabulary = spark.sparkContext.broadcast((named["word"].combine_chunks(), of_id, unigrams))
 
-    folder = scratch_folder(spark, "tries")
-    model = TrigramModel(
-        counts, vocabulary, tokens, smoothing, smoothed_tokens, folder, tokens_per_shard
-    )
-    _write_tries(texts, model, discount)
-    return model
+def open_model(spark: SparkSession, folder: str) -> TrigramModel:
+    """The model that ``train_model`` stored in a folder."""
+    files = Files(spark, folder)
+    settings = Settings(**json.loads(files.read_text(f"{folder}/settings.json")))
+    return _from_word_counts(spark, files.qualified(folder), settings)
 
 
 def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
@@ -127,6 +132,24 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     return _added_up(terms).withColumn("score", score).drop("gain")
 
 
+def _from_word_counts(spark: SparkSession, folder: str, settings: Settings) -> TrigramModel:
+    counts = spark.read.parquet(f"{folder}/words")
+    is_end = F.col("word") == _END_WORD
+    totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
+    tokens, distinct, ends = (value or 0 for value in totals.first())
+    named = _commonest(counts.where(~is_end), settings.named_words)
+
+    of_id = np.concatenate([np.zeros(FIRST_WORD, np.int64), named["count"].to_numpy()])
+    of_id[RARE] = tokens - ends - of_id.sum()
+    of_id[[BEGIN, END]] = ends
+    slots = np.ones(len(of_id))
+    slots[RARE] += distinct - named.num_rows - bool(ends)
+    smoothed_tokens = tokens + settings.smoothing * (distinct + 1)
+    unigrams = (of_id + settings.smoothing * slots) / smoothed_tokens
+    vocabulary = spark.sparkContext.broadcast((named["word"].combine_chunks(), of_id, unigrams))
+    return TrigramModel(folder, settings, counts, vocabulary, tokens, smoothed_tokens)
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches, 2 * _CHUNK_BYTES):
         words, codes, _ = coded_words(chunk["text"])
@@ -192,18 +215,18 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
             yield shard.as_py(), unpack(keys.as_py(), size.as_py())
 
 
-def _shard_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _shard_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Each shard of a sorted partition, with its keys and their total counts."""
     for shard, parcels in groupby(_opened(batches), itemgetter(0)):
         yield shard, *add_up(contents for _, contents in parcels)
 
 
-def _write_tries(texts: DataFrame, model: TrigramModel, discount: float) -> None:
+def _write_tries(texts: DataFrame, model: TrigramModel) -> None:
     """Count trigrams by chunk, add them up by salt, and add those and their bigrams up by shard."""
-    vocabulary, folder, tokens_per_shard = model.vocabulary, model.folder, model.tokens_per_shard
+    vocabulary, folder, settings = model.vocabulary, model.folder, model.settings
 
     def layout() -> Shards:
-        return Shards(folder, offsets_of(vocabulary.value[1]), tokens_per_shard)
+        return Shards(folder, offsets_of(vocabulary.value[1]), settings.tokens_per_shard)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = layout()
@@ -220,7 +243,7 @@ def _write_tries(texts: DataFrame, model: TrigramModel, discount: float) -> None
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = layout()
         for shard, keys, counts in _shard_counts(batches):
-            shards.write(shard, keys, counts, discount)
+            shards.write(shard, keys, counts, settings.discount)
             yield pa.record_batch({"shard": [shard]})
 
     # Every shard gets a file, so that a missing one is an error and not an empty shard.
@@ -263,18 +286,18 @@ def _unigram_terms(docs: DataFrame, model: TrigramModel) -> DataFrame:
     rare = lookup(rare, model.word_counts, "word", "left", row_id="doc_id").select(
         "doc_id",
         (count > 0).cast("bigint").alias("n_known"),
-        F.log10((count + model.smoothing) / model.smoothed_tokens).alias("base_score"),
+        F.log10((count + model.settings.smoothing) / model.smoothed_tokens).alias("base_score"),
     )
     return store(_added_up(named.drop("rare").unionByName(rare, True)), "unigram-scores")
 
 
 def _context_gains(docs: DataFrame, model: TrigramModel) -> DataFrame:
     """Rows that add up to the ``gain``: log10 of how much likelier the contexts make a text."""
-    vocabulary, folder, tokens_per_shard = model.vocabulary, model.folder, model.tokens_per_shard
+    vocabulary, folder, settings = model.vocabulary, model.folder, model.settings
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         named, counts, _ = vocabulary.value
-        shards = Shards(folder, offsets_of(counts), tokens_per_shard)
+        shards = Shards(folder, offsets_of(counts), settings.tokens_per_shard)
         for chunk in chunks(batches, _CHUNK_BYTES):
             keys, lengths = _keys_of(chunk, named)
             order = np.argsort(keys)
@@ -284,14 +307,15 @@ def _context_gains(docs: DataFrame, model: TrigramModel) -> DataFrame:
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, counts, unigrams = vocabulary.value
-        shards = Shards(folder, offsets_of(counts), tokens_per_shard)
+        shards = Shards(folder, offsets_of(counts), settings.tokens_per_shard)
         for batch in batches:
             for rows in runs(offsets_of(batch["size"].to_numpy())[:-1] // _LOOKUP_KEYS):
                 yield _answer(batch[rows], shards, unigrams)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            gains = pa.table([batch["doc_ids"].flatten(), batch["gains"].flatten()], ["doc_id", "gain"])
+            columns = [batch[name].flatten() for name in ("doc_ids", "gains")]
+            gains = pa.table(columns, ["doc_id", "gain"])
             sums = gains.group_by("doc_id", use_threads=False).aggregate([("gain", "sum")])
             yield from sums.rename_columns({"gain_sum": "gain"}).to_batches()
 
