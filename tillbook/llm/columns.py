@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialise
 
-BLANKS = r"\x20\x09-\x0D"
-
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 

@@ -11,11 +11,12 @@ Only built-in functions are used, and texts are never shuffled.
 
 import math
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import BLANKS, boxed, let, once, or_empty, store, total, unboxed
+from tillbook.llm.columns import boxed, let, once, or_empty, store, total, unboxed
 from tillbook.skew import first_rows, lookup
 
 SYMBOLS = "[#*$%&|<>]"
@@ -27,8 +28,9 @@ CHARACTER_CLASSES = {
     "stop": "[.,]",
     "symbol": r"[^\p{L}\p{M}\p{N}\s.,]",
 }
-# Common words are looked for among those of at most this many characters, punctuation included.
-SHORT_WORD = 6
+# Common words are looked for among those of at most this many letters.
+SHORT_WORD = 5
+_LETTER = r"[\p{L}\p{M}]"
 # Word shares are the median over this many parts of the corpus, which copies never straddle.
 FOLDS = 3
 
@@ -128,7 +130,7 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     profile = F.struct(
         _class_counts(text, rare).alias("classes"),
         F.size(words).alias("n_words"),
-        _short_words(words).alias("short_words"),
+        _lowered(text).alias("lowered"),
     )
     measured = (
         lookup(docs, references.select("lang", "reference"), "lang", "left", row_id="doc_id")
@@ -152,16 +154,18 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{BLANKS}]"), "")
+    """In Spark's patterns, white space is just the space and the controls from tab to return."""
+    return F.array_remove(F.split(text, r"\s"), "")
 
 
 def _rare_characters(text: Column) -> Column:
     """Most characters are a-z or spaces, so others are counted in the short text without those."""
-    return F.regexp_replace(text, "[ a-z]+", "")
+    # Spelled out, the class is one table lookup; with a range it is a chain of tests.
+    return F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
 
 
 def _base_measures(text: Column, words: Column, rare: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     windows = let(F.transform(words, lambda word: F.xxhash64(word)), _windows)
     counts = {
         "n_words": F.size(words),
@@ -223,7 +227,7 @@ def _best_fit(profile: Column, own: Column, largest: Column, rules: QualityRules
 def _fit(profile: Column, reference: Column, rules: QualityRules) -> Column:
     """Both distances, led by the larger one's ``excess``: its multiple of the limit."""
     chars, words = total(profile["classes"]), profile["n_words"]
-    word_counts = _word_counts(profile["short_words"], reference["words"], words)
+    word_counts = _word_counts(profile["lowered"], reference["words"], words)
     of_classes = jensen_shannon_distance(profile["classes"], reference["class_shares"])
     of_words = jensen_shannon_distance(word_counts, reference["word_shares"])
     distances = F.array(
@@ -252,31 +256,29 @@ def _fit(profile: Column, reference: Column, rules: QualityRules) -> Column:
 
 
 def _class_counts(text: Column, rare: Column) -> Column:
-    spaces = _occurrences(text, F.lit(" ")) + F.regexp_count(rare, F.lit(r"\s"))
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+    spaces += F.regexp_count(rare, F.lit(r"\s"))
     counts = (F.regexp_count(rare, F.lit(pattern)) for pattern in CHARACTER_CLASSES.values())
     return _with_rest(F.array(*counts, spaces), F.length(text))
 
 
-def _short_words(words: Column) -> Column:
-    """The short words in lower case and without punctuation, each between spaces of its own."""
-    short = F.array_join(F.filter(words, lambda word: F.length(word) <= SHORT_WORD), "  ")
-    bare = F.regexp_replace(F.lower(short), r"[^ a-z\p{L}\p{M}]", "")
-    return F.concat(F.lit(" "), bare, F.lit(" "))
+def _lowered(text: Column) -> Column:
+    """The text in lower case, with a blank before every word."""
+    return F.concat(F.lit(" "), F.lower(text))
 
 
-def _word_counts(short_words: Column, common: Column, n_words: Column) -> Column:
-    """How often each common word occurs, and last all other words."""
-    spaced = F.transform(common, lambda word: F.concat(F.lit(" "), word, F.lit(" ")))
-    return _with_rest(F.transform(spaced, lambda word: _occurrences(short_words, word)), n_words)
+def _word_counts(lowered: Column, common: Column, n_words: Column) -> Column:
+    """How often each common word occurs, whatever punctuation follows, and last all other words."""
+    pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(f")(?!{_LETTER})"))
 
+    def counts(found: Column) -> Column:
+        return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
 
-def _occurrences(text: Column, part: Column) -> Column:
-    removed = F.octet_length(text) - F.octet_length(F.replace(text, part))
-    return (removed / F.octet_length(part)).cast("bigint")
+    return _with_rest(let(F.regexp_extract_all(lowered, pattern, 1), counts), n_words)
 
 
 def _with_rest(counts: Column, whole: Column) -> Column:
-    return let(counts, lambda counts: F.array_append(counts, whole - total(counts)))
+    return let(counts, lambda counts: F.array_append(counts, whole - total(counts, "int")))
 
 
 def _shares(counts: Column, digits: int | None = None) -> Column:
@@ -291,20 +293,15 @@ def _shares(counts: Column, digits: int | None = None) -> Column:
 def _common_words(docs: DataFrame, count: int) -> DataFrame:
     """Per language, as ``common``, the words that lead in most folds, with their median shares."""
     fold = F.pmod(F.xxhash64("text"), FOLDS).alias("fold")
-    # The empty word stands for all words of a text.
-    short = F.array_append(F.array_remove(F.split(_short_words(F.col("words")), " "), ""), "")
-    is_total = F.col("word") == ""
-    counts = store(
-        docs.select("lang", fold, once(_words(F.col("text"))).alias("words"))
-        .select("lang", "fold", F.size("words").alias("n_words"), once(short).alias("short"))
-        .select("lang", "fold", "n_words", F.explode("short").alias("word"))
-        .groupBy("lang", "fold", "word")
-        .agg(F.sum(F.when(is_total, F.col("n_words")).otherwise(1)).alias("count")),
-        "word-counts",
-    )
-    totals = counts.where(is_total).selectExpr("lang", "fold", "count AS total")
+    # Every word matches, and those that cannot be common ones give the empty word.
+    pattern = F.lit(rf"\s(?:({_LETTER}{{1,{SHORT_WORD}}}+)(?!{_LETTER})|\S)")
+    words = once(F.regexp_extract_all(_lowered(F.col("text")), pattern, 1)).alias("words")
+    uses = docs.select("lang", fold, words).select("lang", "fold", F.explode("words").alias("word"))
+    counts = store(uses.groupBy("lang", "fold", "word").count(), "word-counts")
+    totals = counts.groupBy("lang", "fold").agg(F.sum("count").alias("total"))
+    short = counts.where(F.col("word") != "")
     shares = (
-        first_rows(counts.where(~is_total), ["lang", "fold"], [F.desc("count"), "word"], 2 * count)
+        first_rows(short, ["lang", "fold"], [F.desc("count"), "word"], 2 * count)
         .join(totals, ["lang", "fold"])
         .groupBy("lang", "word")
         .agg(F.median(F.col("count") / F.col("total")).alias("share"), F.count("*").alias("folds"))
