@@ -17,7 +17,7 @@ from tillbook.plans.loading import load_bank_tables
 from tillbook.sources.files import Files
 from tillbook.sources.release import MAX_UPSERT_PARTS, PARTS_PER_MERGE
 from tillbook.sources.schemas import STORED_TABLES, SchemaError
-from tillbook.sources.scratch import materialise, scratch_scope, shared_root
+from tillbook.sources.scratch import materialise, materialised, scratch_scope, shared_root
 
 
 def ids(books: Books, name: str) -> list[int]:
@@ -126,6 +126,24 @@ def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_removed(spark,
     assert [path.name for path in tmp_path.iterdir()] == ["someone-elses"]
 
 
+def test_a_materialised_step_leaves_only_its_result(spark, tmp_path):
+    @materialised("doubled")
+    def doubled(numbers, fail=False):
+        working = materialise(numbers, "working")
+        if fail:
+            raise InterruptedError
+        return working.select((2 * F.col("id")).alias("id"))
+
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}), scratch_scope():
+            result = doubled(spark.range(3))
+            with pytest.raises(InterruptedError):
+                doubled(spark.range(3), fail=True)
+            assert not list(tmp_path.glob("*working*"))
+            assert sorted(tuples(result)) == [(0,), (2,), (4,)]
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.skew.joins import lookup
-from tillbook.sources.scratch import materialise
+from tillbook.sources.scratch import materialise, materialised
 
 
+@materialised("components")
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the ends of bigint edges ``a``, ``b`` as ``node``, ``component``.
 
@@ -30,11 +31,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _simplified(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
 
     labels = merges.pop().withColumnRenamed("target", "component")
-    for merged in reversed(merges):
+    while merges:
         of_target = labels.withColumnRenamed("node", "target")
-        labelled = lookup(merged, of_target, "target", "left", row_id="node")
-        component = F.coalesce("component", "target").alias("component")
-        labels = materialise(labelled.select("node", component), "components")
+        labelled = lookup(merges.pop(), of_target, "target", "left", row_id="node")
+        labels = labelled.select("node", F.coalesce("component", "target").alias("component"))
+        if merges:
+            labels = materialise(labels, "labels")
     return labels
 
 

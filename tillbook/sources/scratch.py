@@ -1,15 +1,18 @@
 """Working tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.session import is_local
 from tillbook.sources.files import Files, OwnFolder
 
+Operator = Callable[..., DataFrame]
+
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,6 +60,30 @@ def materialise(rows: DataFrame, label: str, spark: SparkSession | None = None)
     at a time, and its size is known when a join is planned.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return _stored_in(scratch_folder(spark, label), rows, spark)
+
+
+def materialised(label: str) -> Callable[[Operator], Operator]:
+    """Make a function of a DataFrame store its result, and keep no other working table.
+
+    Those that it made on the way go as soon as the result is written, or the function fails, so a
+    long job holds only the working tables of the step that it is in.
+    """
+
+    def decorate(compute: Operator) -> Operator:
+        @wraps(compute)
+        def run(rows: DataFrame, /, *arguments, **options) -> DataFrame:
+            spark = rows.sparkSession
+            folder = scratch_folder(spark, label)
+            with scratch_scope():
+                return _stored_in(folder, compute(rows, *arguments, **options), spark)
+
+        return run
+
+    return decorate
+
+
+def _stored_in(folder: str, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
