@@ -154,3 +154,10 @@ def test_odd_rows_are_scanned_and_redacted(spark):
     expected = [*rows[:-2], *[(None, masked, "en")] * 2]
     assert Counter(tuples(redact_secrets(docs, "#"))) == Counter(expected)
     assert scan_documents(documents(spark, [])).isEmpty()
+
+
+def test_a_very_long_list_of_checksums_is_redacted_whole(spark):
+    names = [f"pièce-{number}" for number in range(100_000)]
+    listing = "".join(f"{sha256(name.encode()).hexdigest()[:32]} {name}\n" for name in names)
+    redacted = by(redact_secrets(documents(spark, {1: listing}), "#"), "doc_id", "text")
+    assert redacted == {1: "".join(f"# {name}\n" for name in names)}

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import boxed, let, unboxed
+from tillbook.llm.columns import boxed, unboxed
 from tillbook.llm.key_formats import is_signed_token, private_key
 
 # Spans that start at the same place are listed in this order.
@@ -71,9 +71,18 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     Overlapping spans become one mark. A null text stays null.
     """
-    scanned = boxed(docs, "text").withColumn("spans", secret_spans(F.col("text")))
-    redacted = let(F.col("spans"), lambda spans: _redacted(F.col("text"), spans, mark))
-    return unboxed(scanned.select("row", redacted.alias("text")), F.col("text"))
+
+    # Only the texts that change travel back from Python.
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        changed: list[str | None] = [None] * len(texts)
+        for row, text in _suspects(texts):
+            if spans := find_spans(text):
+                changed[row] = mark.join(_between(text, spans))
+        return pa.array(changed, pa.string())
+
+    text = F.coalesce(redact("text"), "text").alias("text")
+    return unboxed(boxed(docs, "text").select("row", text), F.col("text"))
 
 
 def secret_spans(text: Column) -> Column:
@@ -82,8 +91,8 @@ def secret_spans(text: Column) -> Column:
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(texts: pa.Array) -> pa.Array:
         spans: list[list[Span]] = [[]] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
-            spans[row] = find_spans(texts[row].as_py())
+        for row, text in _suspects(texts):
+            spans[row] = find_spans(text)
         return pa.array(spans, _SPANS)
 
     return scan(text)
@@ -95,6 +104,12 @@ def find_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """The texts that may hold a secret, with their places in the batch."""
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist()
+    return ((row, texts[row].as_py()) for row in rows)
+
+
 def _pattern_spans(text: str) -> Iterator[Span]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= _SHORTEST_ASSIGNED:
@@ -156,11 +171,11 @@ def _from_base64(digits: str) -> bytes:
         return b""
 
 
-def _redacted(text: Column, spans: Column, mark: str) -> Column:
-    """Once starts and ends are sorted apart, the gaps lie between an end and the next start."""
-    ends = F.array_prepend(F.sort_array(spans["end"]), 0)
-    starts = F.array_append(spans["start"], F.length(text))
-    gaps = F.zip_with(
-        ends, starts, lambda end, start: F.when(end <= start, text.substr(end + 1, start - end))
-    )
-    return F.when(F.size(spans) > 0, F.array_join(gaps, mark)).otherwise(text)
+def _between(text: str, spans: list[Span]) -> Iterator[str]:
+    """The parts of a text before, between and after its stretches of overlapping spans."""
+    covered = 0
+    for _, start, end in spans:
+        if start >= covered:
+            yield text[covered:start]
+        covered = max(covered, end)
+    yield text[covered:]
