@@ -49,13 +49,26 @@ def test_many_blocks_with_uneven_lengths_an_offset_and_a_hot_vector(spark):
 def test_bounds_spare_most_exact_products(spark):
     matrix = np.random.default_rng(2).normal(size=(4000, 64))
     index = build_index(vectors(spark, enumerate(matrix.tolist())))
-    block, reranked = nearest_neighbours._Block(index.rows.toArrow(), index.codes), []
+    block, reranked = nearest_neighbours._Block(index.rows.toArrow(), index.codes, 21), []
     exact = block._exact
     block._exact = lambda *arguments: reranked.append(len(arguments[2])) or exact(*arguments)
     block.nearest(np.arange(50), matrix[:50], 20, skip_own_id=True)
     assert sum(reranked) < 0.1 * 50 * 4000
 
 
+def test_copies_that_cannot_win_are_not_reranked(spark):
+    matrix = np.random.default_rng(3).normal(size=(3000, 16)).astype(np.float32).astype(float)
+    matrix[::3] = 4 * matrix[0]
+    index = build_index(vectors(spark, enumerate(matrix.tolist())))
+    block, reranked = nearest_neighbours._Block(index.rows.toArrow(), index.codes, 4), []
+    exact = block._exact
+    block._exact = lambda *arguments: reranked.append(len(arguments[2])) or exact(*arguments)
+    asked = np.array([3, 2997])
+    _, neighbours, _ = block.nearest(asked, matrix[asked], 3, skip_own_id=True)
+    assert neighbours.tolist() == [0, 6, 9, 0, 3, 6]
+    assert sum(reranked) < 50
+
+
 def test_odd_vectors_take_no_part(spark):
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
     good = [(1, [1, 0]), (1, [1, 0]), (2, [2, 5]), (3, [2, -5]), (4, [-3e38, 0]), (5, [1, 1, 1])]

@@ -6,7 +6,8 @@ unbiased estimate of any inner product and a bound on its error. Exact products
 best estimates, and then only for vectors whose upper bound reaches the k-th best of those.
 
 Vectors and queries are both cut into blocks of bounded size. Each block of queries meets each
-block of the index in one task, which returns k rows per query; nothing is broadcast.
+block of the index in one task, which returns k rows per query; nothing is broadcast. Ties go to the
+smaller id, so of a vector's copies only the first few can win, and only those are searched.
 """
 
 import math
@@ -22,7 +23,7 @@ from tillbook.llm.columns import store
 from tillbook.session import shuffle_partitions
 from tillbook.skew import first_rows
 
-_INDEX_ARRAYS = ("ids", "vectors", "centre", "codes", "scales", "errors")
+_INDEX_ARRAYS = ("ids", "vectors", "centre", "codes", "scales", "errors", "earlier_copies")
 _INDEX_SCHEMA = "dimension int, block bigint, " + ", ".join(f"{a} binary" for a in _INDEX_ARRAYS)
 # How many estimates, or factors of exact products, a task holds at a time.
 _WORKING_VALUES = 1 << 20
@@ -74,7 +75,8 @@ def build_index(vectors: DataFrame, codes: Codes = Codes()) -> VectorIndex:
         tangents = np.sqrt(np.maximum(1 - cosines**2, 0)) / cosines
         scales = lengths / cosines / math.sqrt(bits)
         errors = lengths * tangents / math.sqrt(bits - 1)
-        arrays = (ids, originals, centre, np.packbits(rotated > 0), scales, errors)
+        signs = np.packbits(rotated > 0)
+        arrays = (ids, originals, centre, signs, scales, errors, _earlier_copies(originals))
         packed = {name: [array.tobytes()] for name, array in zip(_INDEX_ARRAYS, arrays)}
         return pa.table({"dimension": block["dimension"][:1], "block": block["block"][:1]} | packed)
 
@@ -93,7 +95,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = T
     def search_block(block: pa.Table, asked: pa.Table) -> pa.Table:
         found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if block.num_rows and asked.num_rows:
-            searcher, (ids, vectors) = _Block(block, codes), _matrix(asked)
+            searcher, (ids, vectors) = _Block(block, codes, k + skip_own_id), _matrix(asked)
             step = max(_WORKING_VALUES // len(searcher.ids), 1)
             for start in range(0, len(ids), step):
                 part = slice(start, start + step)
@@ -116,18 +118,19 @@ def search(index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = T
 
 
 class _Block:
-    """One block of the index, opened for searching."""
+    """One block of the index, opened for searches that need at most ``copies`` of any vector."""
 
-    def __init__(self, row: pa.Table, codes: Codes):
+    def __init__(self, row: pa.Table, codes: Codes, copies: int):
         def array(name: str, dtype: type = np.float64) -> np.ndarray:
             return np.frombuffer(row[name][0].as_py(), dtype)
 
-        self.ids = array("ids", np.int64)
-        self._vectors = array("vectors").reshape(len(self.ids), -1)
-        self._centre, self._scales = array("centre"), array("scales")
-        self._bounds = array("errors") * codes.confidence
+        may_win = array("earlier_copies", np.int32) < copies
+        self.ids = array("ids", np.int64)[may_win]
+        self._vectors = array("vectors").reshape(len(may_win), -1)[may_win]
+        self._centre, self._scales = array("centre"), array("scales")[may_win]
+        self._bounds = array("errors")[may_win] * codes.confidence
         self._rotation = codes.rotation(len(self._centre))
-        bits = np.unpackbits(array("codes", np.uint8)).reshape(len(self.ids), -1)
+        bits = np.unpackbits(array("codes", np.uint8)).reshape(len(may_win), -1)[may_win]
         self._signs = np.where(bits, np.float32(1), np.float32(-1))
 
     def nearest(
@@ -198,6 +201,15 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), values.reshape(rows.num_rows, -1)
 
 
+def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
+    """For each row, how many rows before it are the same."""
+    whole_rows = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    _, group, sizes = np.unique(whole_rows, return_inverse=True, return_counts=True)
+    earlier = np.empty(len(vectors), np.int32)
+    earlier[np.argsort(group, kind="stable")] = ranges(0, sizes)
+    return earlier
+
+
 def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.linalg.norm(vectors, axis=1)
     return (vectors / np.where(lengths > 0, lengths, 1)[:, None]).astype(np.float32), lengths
