@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import materialise
+from tillbook.sources.scratch import Operator, materialise, materialised
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -54,6 +55,20 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return materialise(rows, label)
 
 
+def stores_result(label: str) -> Callable[[Operator], Operator]:
+    """Make a function of a DataFrame ``store`` its result and remove its other working tables."""
+
+    def decorate(compute: Operator) -> Operator:
+        @wraps(compute)
+        def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+            with shuffle_files_dropped(docs.sparkSession):
+                return materialised(label)(compute)(docs, *arguments, **options)
+
+        return run
+
+    return decorate
+
+
 @contextmanager
 def shuffle_files_dropped(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each job in the block as soon as it ends.

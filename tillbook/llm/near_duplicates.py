@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import chunks
 from tillbook.llm.bucket_pairs import plausible_pairs
-from tillbook.llm.columns import boxed, store, unboxed
+from tillbook.llm.columns import boxed, store, stores_result, unboxed
 from tillbook.llm.signatures import SIGNATURE_SCHEMA, Similarity, sign
 from tillbook.skew import lookup
 from tillbook.skew.components import connected_components
@@ -27,6 +27,7 @@ from tillbook.skew.components import connected_components
 _CHUNK_BYTES = 1 << 20
 
 
+@stores_result("near-duplicates")
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = 1 << 18
 ) -> DataFrame:
@@ -68,6 +69,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unboxed(chosen.unionByName(rows.where(F.isnull("doc_id"))))
 
 
+@stores_result("members")
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
     """``bucket``, ``doc_id`` and the bucket's smallest id as ``leader``, where it has several."""
     banded = store(signatures.select("doc_id", F.explode("buckets").alias("bucket")), "bands")
@@ -77,7 +79,7 @@ def _shared_buckets(signatures: DataFrame) -> DataFrame:
         .where("leader < last")
         .drop("last")
     )
-    return store(lookup(banded, store(leaders, "leaders"), "bucket", row_id="doc_id"), "members")
+    return lookup(banded, store(leaders, "leaders"), "bucket", row_id="doc_id")
 
 
 def _connect(

@@ -16,7 +16,7 @@ from string import ascii_lowercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import boxed, let, once, or_empty, store, total, unboxed
+from tillbook.llm.columns import boxed, let, once, or_empty, store, stores_result, total, unboxed
 from tillbook.skew import first_rows, lookup
 
 SYMBOLS = "[#*$%&|<>]"
@@ -55,6 +55,7 @@ class QualityRules:
     fallback_languages: int = 8
 
 
+@stores_result("references")
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per ``lang``: its number of ``documents`` and its ``reference`` histograms.
 
@@ -82,7 +83,7 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         F.array_append(common["share"], rest).alias("word_shares"),
     )
     both = classes.join(_common_words(docs, rules.common_words), "lang")
-    return store(both.select("lang", "documents", reference.alias("reference")), "references")
+    return both.select("lang", "documents", reference.alias("reference"))
 
 
 def judge_documents(

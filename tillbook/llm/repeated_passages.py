@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import binary_array, bytes_of, changes, chunks, offsets_of, ranges, runs
-from tillbook.llm.columns import boxed, let, once, or_empty, store, total, unboxed
+from tillbook.llm.columns import boxed, let, once, or_empty, store, stores_result, total, unboxed
 from tillbook.llm.suffix_buckets import bucket_runs, first_runs
 from tillbook.skew import lookup
 
@@ -29,6 +29,7 @@ _CHUNK_BYTES = 1 << 16
 _SEGMENT_SCHEMA = "bucket bigint, segment binary, doc_id bigint, start int"
 
 
+@stores_result("repeats")
 def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_limit: int = 1024) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that repeat something.
 
@@ -54,7 +55,7 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_limit: int = 1024
         segments = lookup(segments, crowded, "bucket", "left_semi", row_id="doc_id")
         segments = _distinct_segments(_deal_again(segments, min_bytes, longer))
     firsts = _first_occurrences(reduce(DataFrame.unionByName, settled, segments), min_bytes)
-    return store(_spans(shared, firsts, min_bytes), "repeats")
+    return _spans(shared, firsts, min_bytes)
 
 
 def cut_repeats(docs: DataFrame, min_bytes: int = 100, bucket_limit: int = 1024) -> DataFrame:
