@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-    python corpus_pipeline.py FOLDER_OF_TABLES OUTPUT_FOLDER
+    python corpus_pipeline.py FOLDER_OF_TABLES OUTPUT_FOLDER [--work FOLDER_TO_RESUME_FROM]
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All
 but the last return the columns that they were given. Cheap filters come first, and secrets are
@@ -12,13 +12,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import build_session
-from tillbook.llm.columns import store
 from tillbook.llm.near_duplicates import drop_near_duplicates
 from tillbook.llm.packing import assemble_sequences, pack_pieces
 from tillbook.llm.quality_rules import keep_good_documents
-from tillbook.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
+from tillbook.llm.queries import SEQUENCE_TOKENS, document_pieces
 from tillbook.llm.repeated_passages import remove_repeats
 from tillbook.llm.secret_scan import redact_secrets
+from tillbook.llm.stages import run_stages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,21 +55,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as the next input."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, storing each result as the next input.
+
+    Given a ``work_dir``, a run that was stopped resumes after the last stage that it finished.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("input", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--work", help="a shared folder that keeps each finished stage")
     arguments = parser.parse_args()
     spark = build_session("corpus-pipeline")
-    assemble_sequences(run(spark, arguments.input)).write.parquet(arguments.output)
+    assemble_sequences(run(spark, arguments.input, arguments.work)).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
