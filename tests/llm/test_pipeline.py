@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.checks import assert_same_rows, by, tuples
+from tests.checks import assert_same_rows, by, session_settings, tuples
 from tests.llm.corpus import document_rows, edited, prose
 from tests.llm.test_packing import plain_pieces, sequence_count, vocabulary
 from tillbook.llm.columns import store
@@ -57,6 +57,34 @@ def test_each_stage_alone_without_text(spark, rows):
     assert counts == [0, *[len(rows)] * 4]
 
 
-def test_a_folder_of_tables(spark, data_root):
-    packed = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+def test_a_folder_of_tables_leaves_only_the_results_of_the_stages(spark, data_root, tmp_path):
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            packed = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
+    left = [path.name.split("-")[1] for path in tmp_path.iterdir()]
+    assert sorted(left) == sorted(name for name, _ in corpus_pipeline.STAGES)
     assert sequence_count(tuples(packed.drop("ids")), 4096) > 1
+
+
+def test_a_stopped_run_resumes_after_its_last_whole_stage(spark, data_root, tmp_path, monkeypatch):
+    started, broken = [], {"second"}
+
+    def stage(name: str) -> tuple:
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            text = F.raise_error("stopped").cast("string") if name in broken else F.lit(name)
+            return docs.withColumn(name, text)
+
+        return name, apply
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    tables, work = str(data_root / "sf0.001"), str(tmp_path / "work")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tables, work)
+    broken.clear()
+    result = corpus_pipeline.run(spark, tables, work)
+    assert started == ["first", "second", "second"]
+    assert set(tuples(result.select("first", "second"))) == {("first", "second")}
+    assert result.count() == spark.read.parquet(f"{tables}/documents.parquet").count()
+    with pytest.raises(ValueError, match="was made from"):
+        corpus_pipeline.run(spark, str(data_root / "sf0.01"), work)
