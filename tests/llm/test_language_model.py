@@ -9,11 +9,11 @@ from hypothesis import strategies as st
 
 from tests.checks import by
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, lowered_words, prose
-from tillbook.llm import queries
+from tillbook.llm import queries, trigram_shards
 from tillbook.llm.elias_fano import EliasFano
 from tillbook.llm.language_model import Settings, open_model, score_documents, train_model
 
-BEGIN, END, RARE = 1, 2, 3
+BEGIN, END, UNSEEN = 1, 2, 3
 FIGURES = ("n_tokens", "n_known", "base_score", "score")
 
 
@@ -24,14 +24,10 @@ def quantised(probability: float) -> float:
 class PlainModel:
     """The same model in dictionaries."""
 
-    def __init__(self, texts: list, named_words: int = 1 << 18, rounded=quantised):
+    def __init__(self, texts: list, rounded=quantised):
         self.rounded = rounded
         self.counts = Counter(token for text in texts for token in [*lowered_words(text), END])
         self.total = self.counts.total() + 0.1 * (len(self.counts) + 1)
-        ranked = sorted((count for word, count in self.counts.items() if word != END), reverse=True)
-        too_few = ranked[named_words] if len(ranked) > named_words else 0
-        self.named = {word for word, count in self.counts.items() if count > too_few} | {END}
-        self.rare_mass = 1 - math.fsum(map(self.unigram, self.named))
         self.followers = defaultdict(Counter)
         for text in texts:
             for before, last, word in self.trigrams(text):
@@ -40,10 +36,10 @@ class PlainModel:
         self.totals = {context: seen.total() for context, seen in self.followers.items()}
 
     def unigram(self, word) -> float:
-        return self.rare_mass if word == RARE else (self.counts[word] + 0.1) / self.total
+        return (self.counts[word] + 0.1) / self.total
 
     def trigrams(self, text):
-        words = [word if word in self.named else RARE for word in lowered_words(text)]
+        words = lowered_words(text)
         return zip([BEGIN, BEGIN, *words], [BEGIN, *words], [*words, END])
 
     def probability(self, before, last, word) -> float:
@@ -89,18 +85,42 @@ def test_many_shards_rare_words_a_hot_pair_and_odd_texts(spark, tmp_path):
     model = open_model(spark, folder)
     texts = dict(enumerate([*training, prose(99, 30_000), prose(98, 50, "fr")]))
     scored = by(score_documents(documents(spark, texts), model), "doc_id", *FIGURES)
-    assert_figures(scored, PlainModel(training, 150), texts)
+    assert_figures(scored, PlainModel(training), texts)
 
     twice = document_rows(spark, [(n, training[0], None) for n in (1, 1, None)])
     scores = by(score_documents(twice, model), "doc_id", "score")
     assert scores == pytest.approx({1: 2 * scored[0][3], None: scored[0][3]})
 
 
+def test_words_outside_the_broadcast_keep_their_own_contexts(spark, as_if_huge):
+    # The phrases are made up for the test, the last one as gibberish.
+    texts = dict(enumerate(["quartz vixen jumps", "jumps vixen quartz", "xqz zzk qqv"]))
+    training = [prose(n, 150) for n in range(10)] + [texts[0]]
+    model = train_model(documents(spark, training), Settings(named_words=5))
+    scored = by(score_documents(documents(spark, texts), model), "doc_id", *FIGURES)
+    seen, *others = (scored[n][3] - scored[n][2] for n in texts)
+    assert seen > max(others) + 5
+    assert_figures(scored, PlainModel(training), texts)
+
+
+def test_keys_tell_billions_of_words_apart():
+    ids = np.random.default_rng(1).choice([4, 5, 2**21 + 4, 2**30 + 4, 2**31 - 1], 500).tolist()
+    keys = trigram_shards.trigram_keys(np.array(ids), np.array([0, len(ids)]))
+    keys, counts = trigram_shards.add_up([(keys, np.ones(len(ids) + 1, np.int64))])
+    expected = Counter(zip([BEGIN, *ids], [BEGIN, BEGIN, *ids], [*ids, END]))
+    assert len(counts) == len(expected)
+    keys, counts = trigram_shards.unpack(trigram_shards.pack(keys, counts), len(counts))
+    trigrams = zip(*divmod(keys[0], 1 << trigram_shards.ID_BITS), keys[1])
+    assert list(zip(trigrams, counts)) == sorted(expected.items())
+
+
 def test_the_model_that_scores_are_compared_with_sums_to_one():
     training = [prose(n, 150) for n in range(20)]
-    exact, rounded = PlainModel(training, 50, rounded=float), PlainModel(training, 50)
-    for context in [(BEGIN, BEGIN), ("of", "the"), (RARE, "the"), (RARE, RARE), (END, END)]:
-        sums = [sum(m.probability(*context, w) for w in {*m.named, RARE}) for m in (exact, rounded)]
+    exact, rounded = PlainModel(training, rounded=float), PlainModel(training)
+    words, rare = {*exact.counts, UNSEEN}, tuple(lowered_words(training[0])[:2])
+    unseen = [(UNSEEN, "the"), (UNSEEN, UNSEEN), (END, END)]
+    for context in [(BEGIN, BEGIN), ("of", "the"), rare, *unseen]:
+        sums = [sum(m.probability(*context, w) for w in words) for m in (exact, rounded)]
         assert sums == [pytest.approx(1), pytest.approx(1, abs=0.03)]
 
 

@@ -2,13 +2,13 @@
 
 A text's tokens are its words between ASCII blanks, with A-Z lowered, and one end. The model
 interpolates trigrams, bigrams and unigrams by absolute discounting; the unigrams are smoothed by
-adding a constant, with one slot for unseen words. As is usual, n-grams name the commonest words
-and one class for the rest, and a word's share of that class comes from its exact count. So every
-token is counted, no n-gram is pruned, and the probabilities sum to one but for quantisation.
+adding a constant, with one slot for unseen words. Every training word has an id of its own and no
+n-gram is pruned, so the probabilities sum to one but for quantisation.
 
 The n-grams are kept as Elias-Fano tries in shards (``trigram_shards``) that are never broadcast.
 Lookups are shuffled to the shards instead, in compressed parcels, and a task maps only the shards
-that its parcels ask for. Only the commonest words, a bounded number, are collected.
+that its parcels ask for. The vocabulary is a table too: a bounded number of the commonest words
+are broadcast, and all others get their ids by a join.
 """
 
 import json
@@ -34,23 +34,28 @@ from tillbook.llm.arrays import (
     runs,
     sums_between,
 )
-from tillbook.llm.columns import shuffle_files_dropped, store
+from tillbook.llm.columns import shuffle_files_dropped, store, stores_result
 from tillbook.llm.trigram_shards import (
     BEGIN,
     END,
     FIRST_WORD,
     ID_MASK,
-    RARE,
+    UNSEEN,
+    IdCounts,
     Shards,
     add_up,
     bigram_keys,
+    distinct_keys,
     pack,
+    pack_numbers,
+    sort_keys,
     trigram_keys,
     unpack,
+    unpack_numbers,
 )
-from tillbook.skew import lookup
+from tillbook.skew import number_rows
 from tillbook.sources.files import Files
-from tillbook.sources.scratch import scratch_folder
+from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 _CHUNK_BYTES = 4 << 20
 _LOOKUP_KEYS = 1 << 19
@@ -59,13 +64,15 @@ _END_WORD = ""
 
 # A parcel holds one chunk's keys for one shard, each with its count or its place in ``doc_ids``.
 _PARCEL_SCHEMA = "shard bigint, salt bigint, size bigint, keys binary, doc_ids array<bigint>"
+# A word's code is its id if it is named, and otherwise counts on from those through ``rare``.
+_CHUNK_SCHEMA = "doc_ids array<bigint>, lengths array<bigint>, codes binary, rare array<string>"
 
 
 @dataclass(frozen=True)
 class Settings:
     """How a model is smoothed and stored."""
 
-    # At most this many words get an id of their own. Words that tie in count are treated alike.
+    # This many words are named in a broadcast and spared the join. It never changes a score.
     named_words: int = 1 << 18
     discount: float = 0.9
     smoothing: float = 0.1
@@ -78,18 +85,29 @@ class Settings:
             raise ValueError(f"Name 1 to {most} words, and discount by less than 1.")
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """What every task knows of the words: the commonest in order of id, and the counts of all."""
+
+    named: pa.Array
+    counts: IdCounts
+    smoothing: float
+    smoothed_tokens: float
+
+    def unigrams(self, ids: np.ndarray) -> np.ndarray:
+        return (self.counts.take(ids) + self.smoothing) / self.smoothed_tokens
+
+
 @dataclass(frozen=True)
 class TrigramModel:
     """A model that is stored in ``folder``."""
 
     folder: str
     settings: Settings
-    # ``word`` and ``count`` of every training word.
+    # ``word``, ``count`` and ``id`` of every training word.
     word_counts: DataFrame
-    # The words that have an id, and the count and the unigram probability of each id.
-    vocabulary: Broadcast
+    vocabulary: Broadcast[Vocabulary]
     tokens: int
-    smoothed_tokens: float
 
 
 def train_model(
@@ -100,13 +118,13 @@ def train_model(
     The model is stored in a new shared ``folder``, or else lasts as long as the application.
     Without any rows, it gives every token the probability one.
     """
-    spark, texts = docs.sparkSession, docs.select("text")
+    spark, texts = docs.sparkSession, docs.select(F.lit(None).cast("bigint").alias("doc_id"), "text")
     files = Files(spark, folder := folder or scratch_folder(spark, "trigrams"))
-    counts = texts.mapInArrow(_count_words, "word string, count bigint")
-    with shuffle_files_dropped(spark):
-        counts.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/words")
+    with scratch_scope():
+        _write_words(texts, folder)
     model = _from_word_counts(spark, files.qualified(folder), settings)
-    _write_tries(texts, model)
+    with scratch_scope():
+        _write_tries(_encoded(texts, model), model)
     # Written last, so that a model whose training was cut short cannot be opened.
     files.create_text(f"{folder}/settings.json", json.dumps(asdict(settings)))
     return model
@@ -126,28 +144,44 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     and ``n_known`` counts the tokens seen in training. A null or empty text is one end token. Rows
     that share an id, or that lack one, are scored as separate texts and added up in one row.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint"), "text")
-    terms = _unigram_terms(docs, model).unionByName(_context_gains(docs, model), True)
+    encoded = _encoded(docs.select(F.col("doc_id").cast("bigint"), "text"), model)
+    terms = _unigram_terms(encoded, model).unionByName(_context_gains(encoded, model), True)
     score = F.least(F.col("base_score") + F.col("gain"), F.lit(0.0))
     return _added_up(terms).withColumn("score", score).drop("gain")
 
 
-def _from_word_counts(spark: SparkSession, folder: str, settings: Settings) -> TrigramModel:
-    counts = spark.read.parquet(f"{folder}/words")
+def _write_words(texts: DataFrame, folder: str) -> None:
+    """Count the words, and number them commonest first."""
+    counts = texts.mapInArrow(_count_words, "word string, count bigint")
+    counts = store(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     is_end = F.col("word") == _END_WORD
-    totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
-    tokens, distinct, ends = (value or 0 for value in totals.first())
-    named = _commonest(counts.where(~is_end), settings.named_words)
-
-    of_id = np.concatenate([np.zeros(FIRST_WORD, np.int64), named["count"].to_numpy()])
-    of_id[RARE] = tokens - ends - of_id.sum()
-    of_id[[BEGIN, END]] = ends
-    slots = np.ones(len(of_id))
-    slots[RARE] += distinct - named.num_rows - bool(ends)
+    words = counts.where(~is_end).withColumn("rarity", -F.col("count"))
+    numbered = number_rows(words, [], ["rarity", "word"], "rank").select(
+        "word", "count", (F.col("rank") + (FIRST_WORD - 1)).alias("id")
+    )
+    ends = counts.where(is_end).withColumn("id", F.lit(END))
+    with shuffle_files_dropped(texts.sparkSession):
+        numbered.unionByName(ends).write.parquet(f"{folder}/words")
+
+
+def _from_word_counts(spark: SparkSession, folder: str, settings: Settings) -> TrigramModel:
+    words = spark.read.parquet(f"{folder}/words")
+    alike = words.groupBy("count", F.col("id") == END).agg(F.count("*").alias("ids"), F.min("id"))
+    alike = alike.toArrow().sort_by("min(id)")
+    counts, lengths = alike["count"].to_numpy(), alike["ids"].to_numpy()
+    tokens, distinct = int(counts @ lengths), int(lengths.sum())
+    if FIRST_WORD + distinct > ID_MASK:
+        raise ValueError(f"The keys of the n-grams cannot tell {distinct} words apart.")
+
+    # The end of a text has the lowest id in the table, so it is the first run.
+    marks = np.zeros(FIRST_WORD, np.int64)
+    marks[[BEGIN, END]] = counts[:1].sum()
+    of_id = IdCounts.of(np.append(marks, counts[1:]), np.append(np.ones_like(marks), lengths[1:]))
+    named = words.where(F.col("id").between(FIRST_WORD, FIRST_WORD + settings.named_words - 1))
+    named = named.select("word", "id").toArrow().sort_by("id")["word"].combine_chunks()
     smoothed_tokens = tokens + settings.smoothing * (distinct + 1)
-    unigrams = (of_id + settings.smoothing * slots) / smoothed_tokens
-    vocabulary = spark.sparkContext.broadcast((named["word"].combine_chunks(), of_id, unigrams))
-    return TrigramModel(folder, settings, counts, vocabulary, tokens, smoothed_tokens)
+    vocabulary = Vocabulary(named, of_id, settings.smoothing, smoothed_tokens)
+    return TrigramModel(folder, settings, words, spark.sparkContext.broadcast(vocabulary), tokens)
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,24 +192,54 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "count": counts})
 
 
-def _commonest(counts: DataFrame, most: int) -> pa.Table:
-    """The words above the lowest count that leaves no more than ``most``, commonest first."""
-    sizes = counts.groupBy("count").agg(F.count("*").alias("words"))
-    sizes = sizes.orderBy(F.desc("count")).limit(most).toArrow()
-    fitting = sizes["count"].to_numpy()[np.cumsum(sizes["words"].to_numpy()) <= most]
-    chosen = counts.where(F.col("count") >= int(fitting[-1])) if len(fitting) else counts.limit(0)
-    return chosen.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+@stores_result("word-ids")
+def _encoded(docs: DataFrame, model: TrigramModel) -> DataFrame:
+    """A row per chunk of texts, with the ids that were ``found`` for the words that aren't named.
 
+    A chunk asks for each of those once, so no word is a hot key of the join.
+    """
+    vocabulary, first_rare = model.vocabulary, FIRST_WORD + len(model.vocabulary.value.named)
 
-def _word_ids(distinct: pa.Array, named: pa.Array) -> np.ndarray:
-    places = pc.index_in(distinct, named).fill_null(RARE - FIRST_WORD)
-    return places.to_numpy().astype(np.int64) + FIRST_WORD
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, _CHUNK_BYTES):
+            distinct, places, offsets = coded_words(chunk["text"])
+            named = pc.index_in(distinct, vocabulary.value.named)
+            codes = named.fill_null(-1).to_numpy().astype(np.int64) + FIRST_WORD
+            rare = np.flatnonzero(codes < FIRST_WORD)
+            codes[rare] = first_rare + np.arange(len(rare))
+            yield pa.record_batch(
+                {
+                    "doc_ids": list_array(chunk["doc_id"], offsets_of([chunk.num_rows])),
+                    "lengths": list_array(np.diff(offsets), offsets_of([chunk.num_rows])),
+                    "codes": [pack_numbers(codes[places][None])],
+                    "rare": list_array(distinct.take(rare), offsets_of([len(rare)])),
+                }
+            )
 
+    # Stored, so that the words and the chunks that they go back to agree on the numbering.
+    coded = docs.mapInArrow(encode, _CHUNK_SCHEMA)
+    coded = store(coded.withColumn("chunk", F.monotonically_increasing_id()), "word-codes")
+    found = (
+        coded.select("chunk", F.posexplode("rare").alias("place", "word"))
+        .join(model.word_counts.where(F.col("id") >= first_rare), "word")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("place", "id")).alias("found"))
+    )
+    return coded.drop("rare").join(found, "chunk", "left")
 
-def _keys_of(chunk: pa.RecordBatch, named: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram keys of a chunk's texts, and how many each text has."""
-    distinct, codes, offsets = coded_words(chunk["text"])
-    return trigram_keys(_word_ids(distinct, named)[codes], offsets), np.diff(offsets) + 1
+
+def _texts(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple]:
+    """Each encoded chunk's document ids, its word ids, and the offsets that part those by text."""
+    first_rare = FIRST_WORD + len(vocabulary.named)
+    for batch in batches:
+        for row in range(batch.num_rows):
+            chunk = batch.slice(row, 1)
+            offsets, found = offsets_of(chunk["lengths"].flatten()), chunk["found"].flatten()
+            (codes,) = unpack_numbers(chunk["codes"][0].as_py(), 1, offsets[-1])
+            ids = np.arange(codes.max(initial=0) + 1)
+            ids[first_rare:] = UNSEEN
+            ids[first_rare + found.field("place").to_numpy()] = found.field("id").to_numpy()
+            yield chunk["doc_ids"].flatten(), ids[codes], offsets
 
 
 def _parcels(
@@ -190,9 +254,9 @@ def _parcels(
             own, present = (np.cumsum(used) - 1)[own], doc_ids.filter(pa.array(used))
         numbers.append(shard)
         sizes.append(len(rows))
-        packed.append(pack(keys[rows], own))
+        packed.append(pack(keys.take(rows, axis=1), own))
         owners.append(present)
-    salts = np.maximum(np.array(sizes) * len(shards) // len(keys), 1)
+    salts = np.maximum(np.array(sizes) * len(shards) // len(values), 1)
     return pa.record_batch(
         {
             "shard": numbers,
@@ -221,18 +285,18 @@ def _shard_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield shard, *add_up(contents for _, contents in parcels)
 
 
-def _write_tries(texts: DataFrame, model: TrigramModel) -> None:
+def _write_tries(encoded: DataFrame, model: TrigramModel) -> None:
     """Count trigrams by chunk, add them up by salt, and add those and their bigrams up by shard."""
     vocabulary, folder, settings = model.vocabulary, model.folder, model.settings
 
     def layout() -> Shards:
-        return Shards(folder, offsets_of(vocabulary.value[1]), settings.tokens_per_shard)
+        return Shards(folder, vocabulary.value.counts, settings.tokens_per_shard)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = layout()
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            keys, _ = _keys_of(chunk, vocabulary.value[0])
-            yield _parcels(shards, *np.unique(keys, return_counts=True))
+        for _, ids, offsets in _texts(batches, vocabulary.value):
+            keys = trigram_keys(ids, offsets)
+            yield _parcels(shards, *add_up([(keys, np.ones_like(keys[1]))]))
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = layout()
@@ -247,70 +311,54 @@ def _write_tries(texts: DataFrame, model: TrigramModel) -> None:
             yield pa.record_batch({"shard": [shard]})
 
     # Every shard gets a file, so that a missing one is an error and not an empty shard.
-    nothing = np.zeros(0, np.int64)
-    fields = {"salt": 0, "size": 0, "keys": pack(nothing, nothing), "doc_ids": None}
-    empty = texts.sparkSession.range(len(layout())).select(
+    fields = {"salt": 0, "size": 0, "keys": pack(*add_up([])), "doc_ids": None}
+    empty = encoded.sparkSession.range(len(layout())).select(
         F.col("id").alias("shard"), *(F.lit(value).alias(name) for name, value in fields.items())
     )
-    counted = texts.mapInArrow(count, _PARCEL_SCHEMA)
+    counted = encoded.mapInArrow(count, _PARCEL_SCHEMA)
     combined = _by_shard(counted, "salt").mapInArrow(combine, _PARCEL_SCHEMA)
     store(_by_shard(combined.unionByName(empty)).mapInArrow(write, "shard bigint"), "shards")
 
 
-def _unigram_terms(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """Rows that add up to the unigram figures. Rare words get their counts by a join."""
+def _unigram_terms(encoded: DataFrame, model: TrigramModel) -> DataFrame:
+    """Rows that add up to the unigram figures."""
     vocabulary = model.vocabulary
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named, counts, unigrams = vocabulary.value
-        logs = np.log10(unigrams)
-        logs[RARE] = 0
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            distinct, codes, offsets = coded_words(chunk["text"])
-            ids = _word_ids(distinct, named)[codes]
-            rare = sums_between(ids == RARE, offsets)
+        words = vocabulary.value
+        end_known, end_log = words.counts.take(END) > 0, np.log10(words.unigrams(END))
+        for doc_ids, ids, offsets in _texts(batches, words):
+            logs = np.log10(words.unigrams(ids))
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"],
+                    "doc_id": doc_ids,
                     "n_tokens": np.diff(offsets) + 1,
-                    "n_known": np.diff(offsets) - rare + (counts[END] > 0),
-                    "base_score": sums_between(logs[ids], offsets, np.float64) + logs[END],
-                    "rare": list_array(distinct.take(codes[ids == RARE]), offsets_of(rare)),
+                    "n_known": sums_between(ids != UNSEEN, offsets) + end_known,
+                    "base_score": sums_between(logs, offsets, np.float64) + end_log,
                 }
             )
 
-    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, rare array<string>"
-    named = store(docs.mapInArrow(score, schema), "unigram-scores")
-    rare = named.select("doc_id", F.explode("rare").alias("word"))
-    count = F.coalesce("count", F.lit(0))
-    rare = lookup(rare, model.word_counts, "word", "left", row_id="doc_id").select(
-        "doc_id",
-        (count > 0).cast("bigint").alias("n_known"),
-        F.log10((count + model.settings.smoothing) / model.smoothed_tokens).alias("base_score"),
-    )
-    return store(_added_up(named.drop("rare").unionByName(rare, True)), "unigram-scores")
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
+    return encoded.mapInArrow(score, schema)
 
 
-def _context_gains(docs: DataFrame, model: TrigramModel) -> DataFrame:
+def _context_gains(encoded: DataFrame, model: TrigramModel) -> DataFrame:
     """Rows that add up to the ``gain``: log10 of how much likelier the contexts make a text."""
     vocabulary, folder, settings = model.vocabulary, model.folder, model.settings
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        named, counts, _ = vocabulary.value
-        shards = Shards(folder, offsets_of(counts), settings.tokens_per_shard)
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            keys, lengths = _keys_of(chunk, named)
-            order = np.argsort(keys)
-            owners = np.repeat(np.arange(chunk.num_rows), lengths)[order]
-            parcels = _parcels(shards, keys[order], owners, chunk["doc_id"])
-            yield parcels.append_column("chunk", pa.repeat(chunk["doc_id"][0], parcels.num_rows))
+        shards = Shards(folder, vocabulary.value.counts, settings.tokens_per_shard)
+        for doc_ids, ids, offsets in _texts(batches, vocabulary.value):
+            keys, order = sort_keys(trigram_keys(ids, offsets))
+            owners = np.repeat(np.arange(len(doc_ids)), np.diff(offsets) + 1)[order]
+            parcels = _parcels(shards, keys, owners, doc_ids)
+            yield parcels.append_column("chunk", pa.repeat(doc_ids[0], parcels.num_rows))
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, counts, unigrams = vocabulary.value
-        shards = Shards(folder, offsets_of(counts), settings.tokens_per_shard)
+        shards = Shards(folder, vocabulary.value.counts, settings.tokens_per_shard)
         for batch in batches:
             for rows in runs(offsets_of(batch["size"].to_numpy())[:-1] // _LOOKUP_KEYS):
-                yield _answer(batch[rows], shards, unigrams)
+                yield _answer(batch[rows], shards, vocabulary.value)
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -320,7 +368,7 @@ def _context_gains(docs: DataFrame, model: TrigramModel) -> DataFrame:
             yield from sums.rename_columns({"gain_sum": "gain"}).to_batches()
 
     # Answers go back as parcels too: as rows, a text would have one for every shard that it asks.
-    parcels = docs.mapInArrow(ask, f"{_PARCEL_SCHEMA}, chunk bigint")
+    parcels = encoded.mapInArrow(ask, f"{_PARCEL_SCHEMA}, chunk bigint")
     return (
         _by_shard(parcels, "salt")
         .mapInArrow(answer, "chunk bigint, doc_ids array<bigint>, gains array<double>")
@@ -330,16 +378,17 @@ def _context_gains(docs: DataFrame, model: TrigramModel) -> DataFrame:
     )
 
 
-def _answer(parcels: pa.RecordBatch, shards: Shards, unigrams: np.ndarray) -> pa.RecordBatch:
+def _answer(parcels: pa.RecordBatch, shards: Shards, vocabulary: Vocabulary) -> pa.RecordBatch:
     _, opened = zip(*_opened([parcels]))
-    keys, owners = map(np.concatenate, zip(*opened))
+    keys, owners = map(np.hstack, zip(*opened))
     firsts = offsets_of(lengths_of(parcels["doc_ids"]))
     owners += np.repeat(firsts[:-1], parcels["size"].to_numpy())
 
-    trigrams, trigram_of = np.unique(keys, return_inverse=True)
-    bigrams, bigram_of = np.unique(bigram_keys(trigrams), return_inverse=True)
-    lower = shards.interpolate(bigrams, unigrams[bigrams & ID_MASK])[bigram_of]
-    gains = np.log10(shards.interpolate(trigrams, lower) / unigrams[trigrams & ID_MASK])
+    trigrams, trigram_of = distinct_keys(keys)
+    bigrams, bigram_of = distinct_keys(bigram_keys(trigrams))
+    unigrams = vocabulary.unigrams(bigrams[1])
+    lower = shards.interpolate(bigrams, unigrams)[bigram_of]
+    gains = np.log10(shards.interpolate(trigrams, lower) / unigrams[bigram_of])
     gains = np.bincount(owners, gains[trigram_of], firsts[-1])
     return parcels.select(["chunk", "doc_ids"]).append_column("gains", list_array(gains, firsts))
 

@@ -1,6 +1,7 @@
 """The shards of a trigram model: how n-grams are dealt to them, stored and looked up.
 
-An n-gram ``u v w`` is one integer key that sorts by ``v``, then ``u``, then ``w``, and those are
+An n-gram ``u v w`` is a key of two integers, its context ``v u`` and its word ``w``, and an array
+of keys has a row for each of the two. Keys sort by ``v``, then ``u``, then ``w``, and those are
 the three levels of a shard's trie. A bigram has ``NO_WORD`` for ``u``. The second level holds each
 context's back-off weight, and the third each n-gram's discounted probability, one byte apiece.
 """
@@ -13,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from tillbook.llm.arrays import changes, runs, scramble
+from tillbook.llm.arrays import changes, offsets_of, runs, scramble
 from tillbook.llm.elias_fano import MISSING, Level, read_levels, write_levels
 
-NO_WORD, BEGIN, END, RARE, FIRST_WORD = range(5)
-ID_BITS = 21
+NO_WORD, BEGIN, END, UNSEEN, FIRST_WORD = range(5)
+ID_BITS = 31
 ID_MASK = (1 << ID_BITS) - 1
 
 # A code is this many times the square root of a probability's surprisal in bits. That is finest
@@ -32,37 +33,98 @@ def trigram_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A key for each word of the texts between ``offsets``, and one for the end of each."""
     marks = np.tile([END, BEGIN, BEGIN], len(offsets))
     stream = np.insert(ids, np.repeat(offsets, 3), marks)[1:]
-    keys = (stream[1:-1] << ID_BITS | stream[:-2]) << ID_BITS | stream[2:]
-    return keys[stream[2:] != BEGIN]
+    keys = np.stack([stream[1:-1] << ID_BITS | stream[:-2], stream[2:]])
+    return keys.compress(stream[2:] != BEGIN, axis=1)
 
 
 def bigram_keys(keys: np.ndarray) -> np.ndarray:
-    return keys & ~(ID_MASK << ID_BITS)
+    return np.stack([keys[0] & ~ID_MASK, keys[1]])
+
+
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in order, and the place that each had."""
+    order = np.argsort(keys[0])
+    # Unlike the context itself, its rank leaves room for the word in one integer.
+    ranks = np.cumsum(changes(keys[0][order]))
+    order = order[np.argsort(ranks << ID_BITS | keys[1][order], kind="stable")]
+    return keys.take(order, axis=1), order
+
+
+def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the place of each given key among them."""
+    keys, order = sort_keys(keys)
+    new, places = _key_changes(keys), np.empty_like(order)
+    places[order] = np.cumsum(new) - 1
+    return keys.compress(new, axis=1), places
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Rows of 64-bit integers, compressed byte plane by byte plane. Planes of zeros take a flag."""
+    used = np.bitwise_or.reduce(numbers, axis=1).view(np.uint8).reshape(-1, 8) > 0
+    planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)[used]
+    return used.tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack_numbers(packed: bytes, rows: int, size: int) -> np.ndarray:
+    used = np.frombuffer(packed, bool, 8 * rows).reshape(rows, 8)
+    count = int(used.sum())
+    planes = np.frombuffer(pa.decompress(packed[8 * rows :], count * size, "zstd"), np.uint8)
+    octets = np.zeros((rows, size, 8), np.uint8)
+    octets.transpose(0, 2, 1)[used] = planes.reshape(count, size)
+    return octets.view(np.int64).reshape(rows, size)
 
 
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Sorted keys with a number each, in a few bytes per key: as gaps, byte plane by byte plane."""
-    planes = np.stack([np.diff(keys, prepend=0), values], axis=1).view(np.uint8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Sorted keys with a number each, in a few bytes per key: contexts are stored as gaps."""
+    return pack_numbers(np.stack([np.diff(keys[0], prepend=0), keys[1], values]))
 
 
 def unpack(packed: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(pa.decompress(packed, 16 * size, "zstd"), np.uint8).reshape(16, size)
-    gaps, values = np.frombuffer(planes.T.tobytes(), np.int64).reshape(size, 2).T
-    return np.cumsum(gaps), values.copy()
+    numbers = unpack_numbers(packed, 3, size)
+    numbers[0] = np.cumsum(numbers[0])
+    return numbers[:2], numbers[2]
 
 
 def add_up(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct keys of parts with their total counts, merging as the parts arrive."""
-    held, waiting = [(np.zeros(0, np.int64),) * 2], 0
+    held, waiting = [(np.zeros((2, 0), np.int64), np.zeros(0, np.int64))], 0
     for part in parts:
         held.append(part)
-        waiting += len(part[0])
-        if waiting > _MERGE_KEYS + len(held[0][0]):
+        waiting += len(part[1])
+        if waiting > _MERGE_KEYS + len(held[0][1]):
             held, waiting = [_merged(held)], 0
     return _merged(held) if waiting else held[0]
 
 
+@dataclass(frozen=True)
+class IdCounts:
+    """The count of every id, as runs of ids with the same count.
+
+    Words are numbered commonest first, so n tokens make no more than about sqrt(2n) runs.
+    """
+
+    counts: np.ndarray
+    # How many ids and how many tokens come before each run, and in all.
+    id_offsets: np.ndarray
+    token_offsets: np.ndarray
+
+    @classmethod
+    def of(cls, counts: np.ndarray, lengths: np.ndarray) -> "IdCounts":
+        return cls(counts, offsets_of(lengths), offsets_of(counts * lengths))
+
+    def take(self, ids: np.ndarray) -> np.ndarray:
+        return self.counts[self._runs(ids)]
+
+    def stretches(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The total count of the ids below each id, and its own."""
+        run = self._runs(ids)
+        counts = self.counts[run]
+        return self.token_offsets[run] + (ids - self.id_offsets[run]) * counts, counts
+
+    def _runs(self, ids: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.id_offsets, ids, "right") - 1
+
+
 @dataclass(frozen=True)
 class Shards:
     """Where each context lives.
@@ -73,18 +135,18 @@ class Shards:
     """
 
     folder: str
-    word_offsets: np.ndarray
+    counts: IdCounts
     tokens_per_shard: int
 
     def __len__(self) -> int:
-        return int(self.word_offsets[-1]) // self.tokens_per_shard + 1
+        return int(self.counts.token_offsets[-1]) // self.tokens_per_shard + 1
 
     def split(self, keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
         """Each shard that some keys belong to, with the places of those keys in their order."""
-        last, before = keys >> 2 * ID_BITS, keys >> ID_BITS & ID_MASK
-        starts = self.word_offsets[last]
-        draw = (scramble(before.view(np.uint64)) >> 11) / 2.0**53
-        places = starts + (draw * (self.word_offsets[last + 1] - starts)).astype(np.int64)
+        last, pointers = _grouped(keys[0] >> ID_BITS)
+        starts, lengths = np.repeat(self.counts.stretches(last), np.diff(pointers), axis=1)
+        draw = (scramble((keys[0] & ID_MASK).view(np.uint64)) >> 11) / 2.0**53
+        places = starts + (draw * lengths).astype(np.int64)
         shards = (places // self.tokens_per_shard).astype(np.min_scalar_type(len(self)))
         order = np.argsort(shards, kind="stable")
         return ((int(shards[order[rows.start]]), order[rows]) for rows in runs(shards[order]))
@@ -94,7 +156,7 @@ class Shards:
 
         The file appears whole, and its content is the same whichever attempt of a task wins.
         """
-        contexts, ngram_pointers = _grouped(keys >> ID_BITS)
+        contexts, ngram_pointers = _grouped(keys[0])
         words, context_pointers = _grouped(contexts >> ID_BITS)
         totals, followers = np.add.reduceat(counts, ngram_pointers[:-1]), np.diff(ngram_pointers)
         back_offs = _quantise(discount * followers / totals)
@@ -102,7 +164,7 @@ class Shards:
         levels = [
             Level.of(np.array([0, len(words)]), words, np.zeros(0, np.uint8)),
             Level.of(context_pointers, contexts & ID_MASK, back_offs),
-            Level.of(ngram_pointers, keys & ID_MASK, probabilities),
+            Level.of(ngram_pointers, keys[1], probabilities),
         ]
         files, path = self._locate(shard)
         draft = f"{path}.{uuid.uuid4().hex}.draft"
@@ -119,7 +181,7 @@ class Shards:
             with pa.memory_map(path) if local else files.open_input_file(path) as source:
                 levels = read_levels(source)
                 for part in np.split(rows, range(_LOOKUP_KEYS, len(rows), _LOOKUP_KEYS)):
-                    result[part] = _look_up(levels, keys[part], lower[part])
+                    result[part] = _look_up(levels, keys.take(part, axis=1), lower[part])
         return result
 
     def _locate(self, shard: int) -> tuple[FileSystem, str]:
@@ -131,11 +193,11 @@ class Shards:
 
 def _look_up(levels: list[Level], keys: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
     """Walk down the trie, searching each prefix once. An unseen context changes nothing."""
-    contexts, key_pointers = _grouped(keys >> ID_BITS)
+    contexts, key_pointers = _grouped(keys[0])
     words, context_pointers = _grouped(contexts >> ID_BITS)
     word_nodes = levels[0].find(np.array([0]), np.array([len(words)]), words)
     context_nodes = levels[1].find(word_nodes, np.diff(context_pointers), contexts & ID_MASK)
-    nodes = levels[2].find(context_nodes, np.diff(key_pointers), keys & ID_MASK)
+    nodes = levels[2].find(context_nodes, np.diff(key_pointers), keys[1])
 
     context_nodes = np.repeat(context_nodes, np.diff(key_pointers))
     backed, seen = context_nodes != MISSING, nodes != MISSING
@@ -150,11 +212,15 @@ def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], np.append(starts, len(values))
 
 
+def _key_changes(keys: np.ndarray) -> np.ndarray:
+    return changes(keys[0]) | changes(keys[1])
+
+
 def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys)
-    distinct, offsets = _grouped(keys[order])
-    return distinct, np.add.reduceat(counts[order], offsets[:-1])
+    keys, counts = map(np.hstack, zip(*parts))
+    keys, order = sort_keys(keys)
+    starts = np.flatnonzero(_key_changes(keys))
+    return keys.take(starts, axis=1), np.add.reduceat(counts[order], starts)
 
 
 def _quantise(probabilities: np.ndarray) -> np.ndarray:
