@@ -79,6 +79,17 @@ def test_junk_that_fills_a_third_of_the_rows_does_not_become_the_reference(spark
     assert kept == {doc_id: doc_id < 100 for doc_id, _, _ in rows}
 
 
+def test_common_words_may_have_any_length(spark):
+    # Two languages made up for the test: one has a single long common word, one only long words.
+    rows = [(n, re.sub(r"\bthe\b", "nevertheless", prose(n, 200)), "one") for n in range(15)]
+    rows += [(15 + n, re.sub(r"\w+", r"\g<0>ssaan", prose(n, 200)), "all") for n in range(15)]
+    fitted = fit_references(document_rows(spark, rows))
+    words = by(fitted.select("lang", "reference.words"), "lang", "words")
+    assert words.keys() == {"one", "all"}
+    assert {"nevertheless", "of"} <= set(words["one"])
+    assert {"thessaan", "ofssaan"} <= set(words["all"])
+
+
 def test_without_a_reference_only_the_base_rules_apply(spark):
     shouted = prose(1, 200).upper()
     rows = [(1, shouted, "en"), (1, shouted, "en"), (None, "too short", None)]

@@ -28,8 +28,6 @@ CHARACTER_CLASSES = {
     "stop": "[.,]",
     "symbol": r"[^\p{L}\p{M}\p{N}\s.,]",
 }
-# Common words are looked for among those of at most this many letters.
-SHORT_WORD = 5
 _LETTER = r"[\p{L}\p{M}]"
 # Word shares are the median over this many parts of the corpus, which copies never straddle.
 FOLDS = 3
@@ -294,15 +292,15 @@ def _shares(counts: Column, digits: int | None = None) -> Column:
 def _common_words(docs: DataFrame, count: int) -> DataFrame:
     """Per language, as ``common``, the words that lead in most folds, with their median shares."""
     fold = F.pmod(F.xxhash64("text"), FOLDS).alias("fold")
-    # Every word matches, and those that cannot be common ones give the empty word.
-    pattern = F.lit(rf"\s(?:({_LETTER}{{1,{SHORT_WORD}}}+)(?!{_LETTER})|\S)")
+    # Every word matches, and those that don't begin with a letter give the empty word.
+    pattern = F.lit(rf"\s(?:({_LETTER}++)|\S)")
     words = once(F.regexp_extract_all(_lowered(F.col("text")), pattern, 1)).alias("words")
     uses = docs.select("lang", fold, words).select("lang", "fold", F.explode("words").alias("word"))
     counts = store(uses.groupBy("lang", "fold", "word").count(), "word-counts")
     totals = counts.groupBy("lang", "fold").agg(F.sum("count").alias("total"))
-    short = counts.where(F.col("word") != "")
+    spelled = counts.where(F.col("word") != "")
     shares = (
-        first_rows(short, ["lang", "fold"], [F.desc("count"), "word"], 2 * count)
+        first_rows(spelled, ["lang", "fold"], [F.desc("count"), "word"], 2 * count)
         .join(totals, ["lang", "fold"])
         .groupBy("lang", "word")
         .agg(F.median(F.col("count") / F.col("total")).alias("share"), F.count("*").alias("folds"))
