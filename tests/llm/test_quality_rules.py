@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from string import ascii_letters, ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,22 @@ def test_common_words_may_have_any_length(spark):
     assert {"thessaan", "ofssaan"} <= set(words["all"])
 
 
+def test_a_mistagged_text_is_tried_against_every_language(spark):
+    # The languages are made up for the test, by shifting the alphabet.
+    def shifted(seed: int, words: int, shift: int) -> str:
+        letters = ascii_lowercase[shift:] + ascii_lowercase[:shift]
+        return prose(seed, words).translate(str.maketrans(ascii_letters, letters + letters.upper()))
+
+    corpus = [(n, shifted(n, 200, k), f"l{k}") for k in range(17) for n in range(30 - k)]
+    fitted = fit_references(document_rows(spark, corpus))
+    tags = {0: None, 7: "l16", 8: None, 15: "unknown", 16: "l0"}
+    rows = [(k, shifted(99, 600, k), tag) for k, tag in {**tags, 20: None}.items()]
+    judged = judge_documents(document_rows(spark, rows), fitted)
+    verdicts = by(judged, "doc_id", "kept", "reference_lang")
+    assert not verdicts.pop(20)[0]
+    assert verdicts == {k: (True, f"l{k}") for k in tags}
+
+
 def test_without_a_reference_only_the_base_rules_apply(spark):
     shouted = prose(1, 200).upper()
     rows = [(1, shouted, "en"), (1, shouted, "en"), (None, "too short", None)]

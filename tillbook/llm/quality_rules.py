@@ -49,9 +49,13 @@ class QualityRules:
     common_words: int = 20
     # A language with fewer documents of comparable length has no reference.
     min_reference_documents: int = 10
-    # A text that doesn't fit its own language is also tried against this many of the largest.
+    # A text that doesn't fit its own language is tried against all others, this many at a time.
     fallback_languages: int = 8
 
+    def __post_init__(self) -> None:
+        if self.fallback_languages < 1:
+            raise ValueError("Try at least one language at a time.")
+
 
 @stores_result("references")
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -91,9 +95,9 @@ def judge_documents(
 
     References are fitted on ``docs`` unless given. A document fails the base rules if it has too
     few words, as a null or empty text does, or too many in repeated windows. Otherwise it is kept
-    if it is near the reference of its language or, since the tag may be null or wrong, that of one
-    of the largest languages. With no reference at all, the distances are null and it is kept.
-    Null and repeated ids are passed through.
+    if it is near the reference of its language or, since the tag may be null or wrong, that of any
+    other language, the largest first. With no reference at all, the distances are null and it is
+    kept. Null and repeated ids are passed through.
     """
     docs = docs.select("doc_id", "text", "lang")
     return _judged(docs, references, rules).select("doc_id", "verdict.*")
@@ -120,11 +124,7 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 
 def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
     references = fit_references(docs, rules) if references is None else references
-    largest = (
-        references.orderBy(F.desc("documents"), "lang")
-        .limit(rules.fallback_languages)
-        .agg(F.collect_list("reference"))
-    )
+    blocks = _in_blocks(references, rules.fallback_languages)
     text, words, rare = or_empty("text"), F.col("words"), F.col("rare")
     profile = F.struct(
         _class_counts(text, rare).alias("classes"),
@@ -133,11 +133,11 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     )
     measured = (
         lookup(docs, references.select("lang", "reference"), "lang", "left", row_id="doc_id")
-        .withColumn("largest", once(largest.scalar()))
+        .withColumn("blocks", once(blocks.scalar()))
         .withColumn("words", once(_words(text)))
         .withColumn("rare", once(_rare_characters(text)))
         .withColumn("base", once(_base_measures(text, words, rare)))
-        .withColumn("fit", once(_best_fit(profile, F.col("reference"), F.col("largest"), rules)))
+        .withColumn("fit", once(_best_fit(profile, F.col("reference"), F.col("blocks"), rules)))
     )
     base, fit = F.col("base"), F.col("fit")
     base_failed = (base["n_words"] < rules.min_words) | (
@@ -152,6 +152,17 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     return measured.withColumn("verdict", verdict)
 
 
+def _in_blocks(references: DataFrame, size: int) -> DataFrame:
+    """All references as one list of blocks, from the largest language to the smallest."""
+
+    def cut(ordered: Column) -> Column:
+        starts = F.filter(F.transform(ordered, lambda _, place: place), lambda at: at % size == 0)
+        return F.transform(starts, lambda start: F.slice(ordered, start + 1, size))
+
+    ranked = F.struct((-F.col("documents")).alias("rank"), "lang", "reference")
+    return references.agg(let(F.sort_array(F.collect_list(ranked))["reference"], cut))
+
+
 def _words(text: Column) -> Column:
     """In Spark's patterns, white space is just the space and the controls from tab to return."""
     return F.array_remove(F.split(text, r"\s"), "")
@@ -210,15 +221,15 @@ def _repeat_count(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _best_fit(profile: Column, own: Column, largest: Column, rules: QualityRules) -> Column:
-    """The fit to the document's own reference if that passes, or else the best of all tried."""
+def _best_fit(profile: Column, own: Column, blocks: Column, rules: QualityRules) -> Column:
+    """The best fit of those tried: the own reference, then block after block until one passes."""
 
     def choose(profile: Column) -> Column:
-        others = F.array_min(F.transform(largest, lambda other: _fit(profile, other, rules)))
-        return let(
-            F.when(own.isNotNull(), _fit(profile, own, rules)),
-            lambda fit: F.when(fit["excess"] <= 1, fit).otherwise(F.least(fit, others)),
-        )
+        def improve(fit: Column, block: Column) -> Column:
+            others = F.array_min(F.transform(block, lambda other: _fit(profile, other, rules)))
+            return F.when(fit["excess"] <= 1, fit).otherwise(F.least(fit, others))
+
+        return F.aggregate(blocks, F.when(own.isNotNull(), _fit(profile, own, rules)), improve)
 
     return let(profile, choose)
 
