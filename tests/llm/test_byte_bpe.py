@@ -1,6 +1,7 @@
 import base64
 import os
 import random
+import re
 from hashlib import sha256
 from itertools import accumulate
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from tests.checks import by, tuples
+from tests.checks import by, plan_of, tuples
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, frame, prose
 from tillbook.llm import queries
 from tillbook.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, load_ranks
@@ -42,6 +43,11 @@ def test_the_table_is_encoded_like_tiktoken_and_comes_back(spark, tables, texts,
     assert by(result, *result.columns) == expected
 
 
+def test_the_table_is_encoded_with_offsets(spark, tables):
+    plan = plan_of(queries.byte_bpe_round_trip(spark, tables))
+    assert re.search(r"MapInArrow .*starts#\d+, ends#\d+", plan)
+
+
 def test_odd_texts_with_offsets(spark, tokenizer, other_library):
     draw = random.Random(1)
     parts = [*" \t\n\r\x0b\x1c\x85  　'sé1²!—語😀́", " ", "  ", "'ll", "the", "aa"]

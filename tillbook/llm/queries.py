@@ -126,7 +126,7 @@ def byte_bpe_round_trip(
     """Encode and decode every document, and digest both the ids and the decoded bytes."""
     tokenizer = load_ranks(_vocabulary_file(tokenizer_dir, BYTE_VOCABULARY))
     docs = read_table(spark, input_dir, "documents")
-    return encode_documents(docs, tokenizer, offsets=False, round_trip=True).select(
+    return encode_documents(docs, tokenizer, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
