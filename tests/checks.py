@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -11,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillbook.skew.slices import TASK_ROWS
-from tillbook.sources.schemas import TABLES
 
 # Makes small tables take the paths of large ones: no broadcasts, thin slices, many batches.
 AS_IF_HUGE = {
@@ -64,8 +64,8 @@ def scalable_writes() -> Iterator[None]:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB, with a folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.checks import assert_same_rows, by, session_settings, tuples
 from tillbook.skew import Fold, lookup, number_rows, running_totals
+from tillbook.skew.chains import follow_chains
 from tillbook.skew.components import connected_components
 from tillbook.skew.slices import SLICE, find_slices
 
@@ -107,3 +108,22 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark):
         members[component].add(node)
     assert set(map(frozenset, members.values())) == set(map(frozenset, [chain, hub, *pairs]))
     assert all(component in group for component, group in members.items())
+
+
+def test_chains_and_a_star_are_followed_to_their_roots(spark):
+    parents = {n: n - 1 for n in range(1, 300)} | dict.fromkeys(range(300, 600), 7) | {900: 901}
+    rows = [(node, parent, node % 3) for node, parent in parents.items()]
+    expected = {}
+    for node, parent, distance in rows:
+        root, further = expected.get(parent, (parent, 0))
+        expected[node] = (root, distance + further)
+    links = spark.createDataFrame(rows, "node bigint, parent bigint, distance int")
+    assert by(follow_chains(links), "node", "root", "distance") == expected
+    assert follow_chains(links.limit(0)).isEmpty()
+
+
+def test_links_in_a_circle_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("tillbook.skew.chains._MOST_JUMPS", 3)
+    links = spark.createDataFrame([(1, 2, 1), (2, 1, 1)], "node int, parent int, distance int")
+    with pytest.raises(ValueError, match="circle"):
+        follow_chains(links)
