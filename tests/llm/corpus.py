@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -52,8 +53,12 @@ def edited(text: str, seed: int, edits: int) -> str:
     return " ".join(words)
 
 
+def lowered(text: str | None) -> str:
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+
+
 def lowered_words(text: str | None) -> list[str]:
-    return WORD.findall(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    return WORD.findall(lowered(text))
 
 
 def documents(spark: SparkSession, texts: list | dict, lang: str | None = "en") -> DataFrame:
@@ -74,3 +79,8 @@ def frame(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataF
 def stored(folder: str, table: str, key: str, column: str) -> dict:
     rows = pq.read_table(f"{folder}/{table}.parquet")
     return dict(zip(rows[key].to_pylist(), rows[column].to_pylist()))
+
+
+def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
+    """The rows with further columns under names that an operator uses for its own."""
+    return rows.withColumns(dict.fromkeys((*names, "_slice", "a.b"), F.lit("mine")))

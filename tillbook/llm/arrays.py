@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -84,6 +85,23 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(pa.array(filled)), offsets_of(counts)
 
 
+def byte_class(pattern: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it matches a pattern."""
+    return np.array([bool(re.fullmatch(pattern, bytes([value]))) for value in range(256)])
+
+
+def cut_words(
+    data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray
+) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+    """Each text's runs of the bytes in a ``byte_class``, and where they start and end."""
+    inside = in_word.take(data)
+    joined = np.zeros(len(data) + 1, bool)
+    np.logical_and(inside[:-1], inside[1:], out=joined[1:-1])
+    joined[offsets] = False
+    starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    return binary_array(data.compress(inside), offsets_of(ends - starts)), starts, ends
+
+
 def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Words with A-Z lowered: the distinct ones, each word's place among them, and text offsets."""
     words, offsets = split_words(pc.ascii_lower(texts))

@@ -1,7 +1,8 @@
 """The operators applied to a folder of tables, with large outputs reduced to digests.
 
-The folder holds ``documents``, ``labels``, ``conversations`` and ``embeddings`` as Parquet.
-Vocabulary files are read from ``tokenizer_dir``, or else from the folder in ``TOKENIZER_DIR``.
+The folder holds ``documents``, ``labels``, ``conversations``, ``embeddings`` and ``benchmark`` as
+Parquet. Vocabulary files are read from ``tokenizer_dir``, or else from the folder in
+``TOKENIZER_DIR``. The ``sql`` folder states some results a second time, for the tests.
 """
 
 import os
@@ -11,7 +12,11 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.byte_bpe import encode_documents, load_ranks
 from tillbook.llm.chat_snapshots import format_chats
+from tillbook.llm.collocations import mine_collocations
+from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.language_model import score_documents, train_model
+from tillbook.llm.manifest import build_manifest, verify_documents
+from tillbook.llm.merkle_trees import siblings
 from tillbook.llm.near_duplicates import group_near_duplicates
 from tillbook.llm.nearest_neighbours import build_index, search
 from tillbook.llm.packing import cut_pieces, pack_pieces
@@ -134,6 +139,33 @@ def byte_bpe_round_trip(
     )
 
 
+def phrase_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rank each language's 2,000 strongest phrases of two or three words."""
+    return mine_collocations(read_table(spark, input_dir, "documents")).drop("path_words")
+
+
+def dataset_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Commit to all documents, and check a copy in which half of them lost their line breaks."""
+    docs = read_table(spark, input_dir, "documents")
+    text = F.when(_in_fold(0, of=2), F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
+    return verify_documents(build_manifest(docs), docs.withColumn("text", text)).select(
+        *("doc_id", "leaf", "subroot", "root"),
+        F.sha2(F.array_join(siblings(F.col("proof")), ""), 256).alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )
+
+
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each document's words that repeat ten in a row of a test item, or a short one whole."""
+    docs, items = (read_table(spark, input_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, items).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of the id's digits leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
