@@ -42,6 +42,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame, table: str) -> int:
+    """Run a query, and count the rows that come out of the files of one table."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        and f"/{table}" in scan.relation().location().rootPaths().toString()
+    )
+
+
 def scalable(rows: DataFrame) -> DataFrame:
     """Fail on a plan that pairs all rows or calls Python once per row."""
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))

@@ -14,8 +14,6 @@ from tillbook import Books
 from tillbook.plans.corrections import merge_amendments_with_images
 from tillbook.plans.feed import append_feed_to_log, post_balances
 from tillbook.plans.loading import load_bank_tables
-from tillbook.sources.files import Files
-from tillbook.sources.release import MAX_UPSERT_PARTS, PARTS_PER_MERGE
 from tillbook.sources.schemas import STORED_TABLES, SchemaError
 from tillbook.sources.scratch import materialise, materialised, scratch_scope, shared_root
 
@@ -63,28 +61,18 @@ def test_a_split_with_an_empty_side(spark, out):
     assert (ids(books, "small"), ids(books, "large"), both.read().count()) == ([0, 1, 2], [], 3)
 
 
-def test_upserts_keep_the_latest_row_and_few_parts(spark, out):
-    books, expected = Books(spark, out), {}
-    for version in range(MAX_UPSERT_PARTS + 3):
-        with books.release("upsert") as release:
-            rows = spark.range(version, version + 3).withColumn("version", F.lit(version))
-            release.upsert("a", rows, ["id"])
-        expected |= dict.fromkeys(range(version, version + 3), version)
-        assert by(Books(spark, out).stored("a"), "id", "version") == expected
-        assert len(books.paths("a")) <= MAX_UPSERT_PARTS
-
-
-def test_the_listing_stays_short_over_many_deliveries(spark, out, monkeypatch):
-    books, most_parts = Books(spark, out), 0
-    for delivery in range(50):
+def test_publishing_rewrites_nothing_and_leaves_merging_to_compact(spark, out):
+    books, paths = Books(spark, out), []
+    for delivery in range(20):
         with books.release("stream", delivery) as release:
-            release.append("a", spark.range(delivery, delivery + 1, numPartitions=1))
-        most_parts = max(most_parts, len(books.paths("a")))
-    assert most_parts < 2 * PARTS_PER_MERGE
+            added = release.append("a", spark.range(delivery, delivery + 1, numPartitions=1))
+        paths += [part.path for part in added.table.parts]
+    assert Books(spark, out).paths("a") == paths
 
-    monkeypatch.delattr(Files, "last_match")
+    books.compact("a")
     reopened = Books(spark, out)
-    assert (reopened.deliveries, ids(reopened, "a")) == ({"stream": 49}, list(range(50)))
+    assert len(reopened.paths("a")) == 1
+    assert (reopened.deliveries, ids(reopened, "a")) == ({"stream": 19}, list(range(20)))
 
 
 def test_books_can_be_copied_elsewhere(spark, out, tmp_path):
@@ -180,14 +168,20 @@ def test_rows_appended_to_a_monthly_log_are_stored_by_month(spark, loaded_books,
     assert all(part.by_month for part in books.table("txn_log").parts)
 
 
-def test_the_largest_id_of_a_part_is_looked_up_once(spark, bank, out):
+def test_the_last_id_is_kept_with_a_loaded_log(spark, bank, out):
     log = [txn(40, "CD", 5, "2024-01-05")]
     load_bank_tables(spark, bank(txn_log=log), out)
     for entry_id in (1, 2):
         append_feed_to_log(spark, bank(txn_log=log, txn_feed=[entry(entry_id, "CD", 5)]), out)
     books = Books(spark, out)
-    assert [part.largest_id for part in books.table("txn_log").parts] == [40, 41, None]
-    assert ids(books, "txn_log") == [40, 41, 42]
+    assert (ids(books, "txn_log"), books.table("txn_log").last_id) == ([40, 41, 42], 42)
+
+
+def test_a_delivered_log_is_asked_for_its_last_id_each_time(spark, bank, out):
+    log = [txn(40, "CD", 5, "2024-01-05"), txn(42, "CD", 5, "2024-01-06")]
+    for count in (1, 2):
+        append_feed_to_log(spark, bank(txn_log=log[:count], txn_feed=[entry(count, "CD", 5)]), out)
+    assert ids(Books(spark, out), "txn_log") == [40, 41, 42, 43]
 
 
 def test_corrections_rewrite_only_their_months(spark, bank, out):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.bank import entry, txn
-from tests.checks import plan_of, scalable, scalable_writes, session_settings
+from tests.checks import plan_of, rows_scanned, scalable, scalable_writes, session_settings
 from tillbook import Books
 from tillbook.catalog import JOBS, sql_of
 from tillbook.operators import ledger
@@ -39,6 +39,20 @@ def test_search_criteria_reach_the_scan(spark, small_bank):
     assert re.search(r"PushedFilters: \[.*EqualTo\(account_id,101\), EqualTo\(amount,2000", plan)
 
 
+def test_a_search_of_a_loaded_log_skips_row_groups_by_type_and_amount(spark, bank, out):
+    # Each month has amounts from all over the range, so their least and greatest rule none out.
+    log = [txn(n, "cw " if n % 4 else "cd", n, f"2024-0{n % 4 + 1}-05") for n in range(4000)]
+    load_bank_tables(spark, bank(txn_log=log), out)
+    by_type = JOBS["find_transactions"](spark, out, txn_type="cd ")
+    assert re.search(r"PushedFilters: \[.*EqualTo\(txn_type,CD\)", plan_of(by_type))
+    assert rows_scanned(by_type, "txn_log") == by_type.count() == 1000
+
+    by_amount = JOBS["find_transactions"](spark, out, amount=2001)
+    assert (by_amount.count(), rows_scanned(by_amount, "txn_log")) == (1, 1000)
+    with session_settings(spark, {"parquet.filter.bloom.enabled": "false"}):
+        assert rows_scanned(by_amount, "txn_log") == 4000
+
+
 def test_a_loaded_log_is_read_a_month_at_a_time(spark, small_bank, out):
     load_bank_tables(spark, small_bank, out)
     plan = plan_of(JOBS["branch_previous_month"](spark, out))

@@ -14,7 +14,7 @@ from typing import Self, TypeVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The partition column of transaction tables that are stored by month.
+# The partition column of tables that are stored by month.
 MONTH_COLUMN = "txn_month"
 
 Moment = TypeVar("Moment", date, datetime)
@@ -42,6 +42,17 @@ def month_of(moment: str) -> Column:
     return F.trunc(day_of(moment), "month")
 
 
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the month under which transactions, or rows with a ``month_start``, are stored."""
+    moment = "txn_ts" if "txn_ts" in rows.columns else "month_start"
+    return rows.withColumn(MONTH_COLUMN, month_of(moment))
+
+
+def months_in(rows: DataFrame, moment: str) -> list[date]:
+    """Fetch the first days of the months that a column has values in. The calendar bounds them."""
+    return sorted(month for (month,) in rows.select(month_of(moment)).dropna().distinct().collect())
+
+
 def month_number(moment: Column | str) -> Column:
     """A number that goes up by one at every month boundary."""
     return F.year(moment) * 12 + F.month(moment)

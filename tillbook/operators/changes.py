@@ -17,8 +17,12 @@ def default_date(rows: DataFrame, column: str, written_at: Column | str) -> Data
 
 def generate_ids(rows: DataFrame, table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Number ``rows`` by ``order`` without gaps, carrying on from the largest key of ``table``."""
-    largest = table.agg(or_zero(F.max(key))).scalar()
-    return number_rows(rows, [], order, key).withColumn(key, F.col(key) + largest)
+    return number_on(rows, table.agg(or_zero(F.max(key))).scalar(), key, order)
+
+
+def number_on(rows: DataFrame, last_id: Column | int, key: str, order: Sequence[str]) -> DataFrame:
+    """Number ``rows`` by ``order`` without gaps, starting after ``last_id``."""
+    return number_rows(rows, [], order, key).withColumn(key, F.col(key) + last_id)
 
 
 def append_rows(

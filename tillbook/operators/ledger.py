@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import FEES, both_fees
 from tillbook.functions.money import or_zero, signed_amount, total, total_or_zero, wide
-from tillbook.functions.periods import during_months, month_of
+from tillbook.functions.periods import during_months, months_in
 from tillbook.functions.rules import (
     Rule,
     account_not_open,
@@ -119,9 +119,7 @@ def bearing_on(log: DataFrame, entries: DataFrame) -> DataFrame:
     If the accounts are too many to broadcast, others stay in; adding the log up first then
     shuffles less than a join of its rows would.
     """
-    # One row per calendar month at most.
-    months = entries.select(month_of("txn_ts")).dropna().distinct().collect()
-    rows = during_months(log, [month for (month,) in months])
+    rows = during_months(log, months_in(entries, "txn_ts"))
     named = entries.select("account_id").distinct()
     if fits_broadcast(named):
         return rows.join(F.broadcast(named), "account_id", "left_semi")

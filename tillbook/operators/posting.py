@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, signed_amount, storable, total, wide
 from tillbook.functions.rules import is_high_value
-from tillbook.operators.changes import default_date, generate_ids
+from tillbook.operators.changes import default_date, number_on
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.schemas import TXN_FIELDS
 
@@ -18,9 +18,9 @@ def dated(entries: DataFrame) -> DataFrame:
     return default_date(entries, "txn_ts", "submitted_at")
 
 
-def number_entries(entries: DataFrame, table: DataFrame) -> DataFrame:
+def number_entries(entries: DataFrame, last_id: int) -> DataFrame:
     """Entries as new rows of a transaction table, numbered on from it in order of arrival."""
-    numbered = generate_ids(entries, table, "txn_id", ARRIVAL_ORDER)
+    numbered = number_on(entries, last_id, "txn_id", ARRIVAL_ORDER)
     return numbered.select("entry_id", "txn_id", *TXN_FIELDS)
 
 

@@ -206,7 +206,7 @@ def append_feed_to_log(
     with books.release("append_feed_to_log") as release:
         entries = materialise(pending_entries(books, LOGGED), "entries")
         release.append(LOGGED, entries.select("entry_id"))
-        numbered = posting.number_entries(entries, release.largest_ids("txn_log"))
+        numbered = posting.number_entries(entries, release.take_ids("txn_log", entries.count()))
         appended = release.append("appended_entries", numbered, laid_out_as="txn_log")
         release.share("txn_log", appended)
     return appended.read()
@@ -231,7 +231,8 @@ def route_high_value(
         release.append(LOGGED, routed.select("entry_id"))
         for table in ("txn_log", "high_value_txns"):
             bound = routed.where(F.col("destination") == table)
-            release.append(table, posting.number_entries(bound, release.largest_ids(table)))
+            last_id = release.take_ids(table, bound.count())
+            release.append(table, posting.number_entries(bound, last_id))
     return routed.select("entry_id", "destination", *TXN_FIELDS)
 
 
@@ -286,6 +287,6 @@ def _publish_decisions(books: Books, release: Release, decided: DataFrame) -> Da
     master = posting.posted_master(books.stored("accounts"), totals, F.col("change"))
     release.replace("accounts", master)
     for table, bound in (("txn_log", accepted), ("high_value_txns", F.col("high_value"))):
-        numbered = posting.number_entries(decisions.where(bound), release.largest_ids(table))
-        release.append(table, numbered)
+        rows = decisions.where(bound)
+        release.append(table, posting.number_entries(rows, release.take_ids(table, rows.count())))
     return decisions

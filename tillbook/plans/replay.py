@@ -78,7 +78,7 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
         entries = materialise(entries, "accepted")
         corrections = materialise(corrections, "accepted")
         merge_into_log(release, corrections)
-        numbered = posting.number_entries(entries, release.largest_ids("txn_log"))
+        numbered = posting.number_entries(entries, release.take_ids("txn_log", entries.count()))
         added = release.append("txn_log", numbered)
         revise_high_values(release, tables, corrections, policy, added.read())
     return decisions

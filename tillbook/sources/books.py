@@ -11,11 +11,10 @@ folder ``<table>.parquet`` that the bank delivered.
 
 import json
 import threading
-from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, replace
-from itertools import count
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +37,7 @@ class Books:
         self.folder = self.files.qualified(str(folder))
         self._publishing = threading.Lock()
 
-        latest = self._latest_release()
+        latest = self.files.last_match(f"{self.folder}/_releases/*.json")
         listing = json.loads(self.files.read_text(latest)) if latest else {}
         self.number: int = listing.get("number", 0)
         self.deliveries: dict[str, int] = listing.get("deliveries", {})
@@ -86,7 +85,9 @@ class Books:
 
     def read(self, name: str) -> DataFrame:
         """A table with its codes normalised, as the operators expect it."""
-        return normalise_codes(self._require(name).read(self.spark))
+        table = self._require(name)
+        rows = table.read(self.spark)
+        return rows if table.by_month else normalise_codes(rows)
 
     def stored(self, name: str) -> DataFrame:
         """A table exactly as stored."""
@@ -125,31 +126,25 @@ class Books:
         """
         with scratch_scope(), Release(self.spark, self.folder, self.table) as release:
             yield release
-            release.merge_small_parts()
         self._publish(job, release.tables, delivery)
 
+    def as_after(self, release: Release) -> Self:
+        """The books as they would be with what a release has written so far, for reading."""
+        release.wait()
+        books = copy(self)
+        books.published = {**self.published, **release.tables}
+        return books
+
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many releases as a single part."""
         table = self._require(name)
         with self.release("compact") as release:
             output = release.replace(name, self.stored(name))
-            release.tables[name] = replace(output.table, key=table.key)
+            release.tables[name] = replace(output.table, last_id=table.last_id)
 
     def _release_path(self, number: int) -> str:
         return f"{self.folder}/_releases/{number:010d}.json"
 
-    def _latest_release(self) -> str | None:
-        """Releases are numbered without gaps, so the last is found without listing them all."""
-        if not self.files.exists(self._release_path(1)):
-            # There are none, or the oldest have been cleared away.
-            return self.files.last_match(f"{self.folder}/_releases/*.json")
-
-        def is_missing(number: int) -> bool:
-            return not self.files.exists(self._release_path(number))
-
-        beyond = next(filter(is_missing, (2**power for power in count(1))))
-        return self._release_path(bisect_left(range(beyond), True, beyond // 2, key=is_missing) - 1)
-
     def _rests_on(self, folder: str) -> bool:
         return self.folder == folder or bool(self._source and self._source._rests_on(folder))
 
@@ -187,7 +182,7 @@ class Books:
             if part["path"].startswith("./"):
                 part["path"] = self.folder + part["path"].removeprefix(".")
         parts = tuple(Part(**part) for part in entry["parts"])
-        return Table(entry["schema"], parts, tuple(entry["key"]), entry["format"])
+        return Table(**entry | {"parts": parts})
 
 
 def without_copies(requests: DataFrame, key: str) -> DataFrame:

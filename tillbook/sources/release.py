@@ -1,27 +1,23 @@
 """The outputs of one job run, written side by side and published together."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import MONTH_COLUMN, month_of
+from tillbook.functions.codes import normalise_codes
+from tillbook.functions.periods import MONTH_COLUMN, with_month
 from tillbook.sources import schemas
 from tillbook.sources.files import Files
 from tillbook.sources.tables import Part, Table, month_label
 
 CONCURRENT_WRITES = 8
 
-# An upsert adds a part that readers lay over the earlier ones. At this many, they are merged.
-MAX_UPSERT_PARTS = 8
-# Appended parts are merged once this many in a row have been merged equally often.
-PARTS_PER_MERGE = 8
-
 
 @dataclass(frozen=True)
 class Output:
@@ -47,7 +43,7 @@ class Release:
         self._current = current
         self._pool = ThreadPoolExecutor(CONCURRENT_WRITES)
         self._writes: list[Future] = []
-        self._largest_ids: dict[str, int | None] = {}
+        self._last_ids: dict[str, int] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -55,8 +51,16 @@ class Release:
     def __exit__(self, error_type, error, traceback) -> None:
         self._pool.shutdown(cancel_futures=error is not None)
         if error is None:
-            for write in self._writes:
-                write.result()
+            self.wait()
+            for name, last_id in self._last_ids.items():
+                # The bank may add rows to a table that it delivered, so that one is always asked.
+                if not any(part.path.endswith(".parquet") for part in self._parts(name)):
+                    self.tables[name] = replace(self._table(name), last_id=last_id)
+
+    def wait(self) -> None:
+        """Wait for the writes that have been started, and raise the error of one that failed."""
+        for write in self._writes:
+            write.result()
 
     def replace(self, name: str, rows: DataFrame, by_month: bool | None = None) -> Output:
         """Make ``rows`` the whole table. It keeps its layout unless ``by_month`` says otherwise."""
@@ -67,11 +71,16 @@ class Release:
     def append(self, name: str, rows: DataFrame, laid_out_as: str | None = None) -> Output:
         """Add ``rows`` to a table without rewriting it, in its layout or that of another table."""
         output = self._write(name, rows, self._is_by_month(laid_out_as or name))
-        key = table.key if (table := self._table(name)) else ()
-        parts = self._parts(name) + output.table.parts
-        self.tables[name] = replace(output.table, parts=parts, key=key)
+        self.tables[name] = replace(output.table, parts=self._parts(name) + output.table.parts)
         return output
 
+    def replace_months(self, name: str, months: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of the months with these labels, in a table stored by month."""
+        if months:
+            table = self.tables[name] = self._table(name).without_months(months)
+            self.append(name, rows)
+            self.tables[name] = replace(self.tables[name], last_id=table.last_id)
+
     def revise(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite a table through ``change``, which may alter only the rows with these keys.
 
@@ -79,15 +88,13 @@ class Release:
         """
         table = self._table(name)
         rows = table.read(self._spark)
-        if not all(part.by_month for part in table.parts):
+        if not table.by_month:
             self.replace(name, change(rows))
             return
         touched = rows.join(keys.distinct(), keys.columns, "left_semi")
         # One row per calendar month at most.
         months = [month for (month,) in touched.select(month_label()).distinct().collect()]
-        if months:
-            self.tables[name] = table.without_months(months)
-            self.append(name, change(rows.where(month_label().isin(months))))
+        self.replace_months(name, months, change(rows.where(month_label().isin(months))))
 
     def share(self, name: str, output: Output, append: bool = True) -> None:
         """Use an output's files for a second table too, which may have fewer columns."""
@@ -113,49 +120,14 @@ class Release:
 
         return Output(self._spark, Table(schema, tuple(sides.values())), self._start(save, path))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add ``rows``, one per non-null key, in place of the stored rows with the same keys."""
-        added = self.append(name, rows)
-        table = replace(self.tables[name], key=tuple(key))
-        if len(table.parts) > MAX_UPSERT_PARTS:
-            added.writing.result()
-            merged = self._write(name, table.read(self._spark), by_month=False)
-            table = replace(table, parts=merged.table.parts)
-        self.tables[name] = table
-
-    def largest_ids(self, name: str) -> DataFrame:
-        """The largest id of each part that a table had before this release, to number on from.
-
-        The figures of the books' own parts are published with the table, so each is scanned once.
-        """
-        table, key = self._current(name), schemas.key_of(name)
-        found = []
-        for part in table.parts:
-            largest = part.largest_id
-            if largest is None:
-                (largest,) = replace(table, parts=(part,)).read(self._spark).agg(F.max(key)).first()
-            if part.path.startswith(f"{self._folder}/") and not part.path.endswith(".parquet"):
-                self._largest_ids[part.path] = largest
-            found.append(F.lit(largest).cast("bigint"))
-        return self._spark.range(1, numPartitions=1).select(F.explode(F.array(*found)).alias(key))
-
-    def merge_small_parts(self) -> None:
-        """Keep the parts of growing tables few, carrying like the digits of a counter.
-
-        After n appends a table has a few parts for each digit of n, and a row has been rewritten
-        at most once for each. The first part, which holds the bulk, is never touched.
-        """
-        for name, table in self.tables.items():
-            while not table.key and len(table.parts) > PARTS_PER_MERGE:
-                kept, last = table.parts[:-PARTS_PER_MERGE], table.parts[-PARTS_PER_MERGE:]
-                if len({part.merges for part in last}) > 1:
-                    break
-                for write in self._writes:
-                    write.result()
-                rows = replace(table, parts=last).read(self._spark).drop(MONTH_COLUMN)
-                (merged,) = self._write(name, rows, self._is_by_month(name)).table.parts
-                merged = replace(merged, merges=last[0].merges + 1)
-                table = self.tables[name] = replace(table, parts=(*kept, merged))
+    def take_ids(self, name: str, count: int) -> int:
+        """Set aside the next ids of a table for ``count`` new rows, and return the one before."""
+        table = self._current(name)
+        last_id = self._last_ids.get(name, table.last_id)
+        if last_id is None:
+            last_id = table.read(self._spark).agg(F.max(schemas.key_of(name))).first()[0] or 0
+        self._last_ids[name] = last_id + count
+        return last_id
 
     def replace_text(self, name: str, lines: DataFrame) -> None:
         """Store a single string column as text files, in the order of its partitions."""
@@ -173,11 +145,7 @@ class Release:
         return self.tables.get(name) or self._current(name)
 
     def _parts(self, name: str) -> tuple[Part, ...]:
-        table = self._table(name)
-        return tuple(
-            replace(part, largest_id=self._largest_ids.get(part.path, part.largest_id))
-            for part in (table.parts if table else ())
-        )
+        return table.parts if (table := self._table(name)) else ()
 
     def _is_by_month(self, name: str) -> bool:
         return any(part.by_month for part in self._parts(name))
@@ -186,9 +154,8 @@ class Release:
         if name in schemas.TABLES:
             rows = rows.select(*schemas.TABLES[name])
             schemas.check_schema(name, rows.schema)
-        writer = _clustered(rows).write.partitionBy(MONTH_COLUMN) if by_month else rows.write
         path = self._new_path(name)
-        writing = self._start(writer.parquet, path)
+        writing = self._start((_by_month(rows) if by_month else rows.write).parquet, path)
         return Output(self._spark, Table(_ddl(rows), (Part(path, by_month),)), writing)
 
     def _new_path(self, name: str) -> str:
@@ -200,15 +167,22 @@ class Release:
         return writing
 
 
-def _clustered(txns: DataFrame) -> DataFrame:
-    """Transactions by month and account, in even ranges that also split a hot account.
+def _by_month(rows: DataFrame) -> DataFrameWriter:
+    """Rows by month and account, in even ranges that also split a hot account.
 
     With an account's rows side by side, sums per account shrink well before their shuffle, and a
-    search for one account skips nearly every file.
+    search for one account skips nearly every file. Amounts are in no order, so Parquet keeps a
+    Bloom filter of them. Codes are stored in normal form, so that filters on them reach the scan.
     """
-    order = (MONTH_COLUMN, "account_id", "txn_id")
-    monthly = txns.withColumn(MONTH_COLUMN, month_of("txn_ts"))
-    return monthly.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [MONTH_COLUMN, *(name for name in ("account_id", "txn_id") if name in rows.columns)]
+    monthly = with_month(normalise_codes(rows)).repartitionByRange(*order)
+    return (
+        monthly.sortWithinPartitions(*order)
+        .write.partitionBy(MONTH_COLUMN)
+        .option("parquet.bloom.filter.enabled#amount", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
+        .option("parquet.bloom.filter.candidates.number#amount", "10")
+    )
 
 
 def _ddl(rows: DataFrame) -> str:

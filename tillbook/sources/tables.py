@@ -1,18 +1,18 @@
-"""Where a table's files are, and how they make up its rows."""
+"""Where a table's files are."""
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import MONTH_COLUMN, month_of
+from tillbook.functions.periods import MONTH_COLUMN, with_month
 
 
 def month_label() -> Column:
-    """The month under which a transaction is stored, as text that is never null."""
+    """The month under which a row is stored, as text that is never null."""
     return F.coalesce(F.col(MONTH_COLUMN).cast("string"), F.lit("undated"))
 
 
@@ -24,35 +24,31 @@ class Part:
     by_month: bool = False
     # The months, by ``month_label``, that a later part holds in a revised form.
     superseded: tuple[str, ...] = ()
-    # How many times its rows have been merged from smaller parts.
-    merges: int = 0
-    # Its largest id, once a job has had to look that up.
-    largest_id: int | None = None
 
 
 @dataclass(frozen=True)
 class Table:
-    """A list of parts, oldest first.
-
-    Without a ``key`` the table is the rows of all parts. With one, a row of a later part replaces
-    the row with the same key in an earlier part.
-    """
+    """The rows of a list of parts."""
 
     schema: str
     parts: tuple[Part, ...]
-    key: tuple[str, ...] = ()
     format: str = "parquet"
+    # The last id that was given out, if the books have numbered its rows.
+    last_id: int | None = None
+
+    @property
+    def by_month(self) -> bool:
+        """Whether all of it is stored by month, and so with its codes in normal form."""
+        return all(part.by_month for part in self.parts)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows. Where parts are stored by month, the month column comes along for pruning."""
-        if self.key and len(self.parts) > 1:
-            return self._latest(spark)
         monthly = [self._load_monthly(spark, part) for part in self.parts if part.by_month]
         plain = [part.path for part in self.parts if not part.by_month]
         if not monthly:
             return self._load(spark, plain)
         if plain:
-            monthly.append(self._load(spark, plain).withColumn(MONTH_COLUMN, month_of("txn_ts")))
+            monthly.append(with_month(self._load(spark, plain)))
         return reduce(DataFrame.unionByName, monthly)
 
     def without_months(self, months: Collection[str]) -> Self:
@@ -69,17 +65,3 @@ class Table:
     def _load_monthly(self, spark: SparkSession, part: Part) -> DataFrame:
         rows = spark.read.schema(f"{self.schema}, {MONTH_COLUMN} date").parquet(part.path)
         return rows.where(~month_label().isin(*part.superseded)) if part.superseded else rows
-
-    def _latest(self, spark: SparkSession) -> DataFrame:
-        """Lay the later parts over the first, which holds the bulk and need not be sorted."""
-        base, *later = (self._load(spark, [part.path]) for part in self.parts)
-        numbered = (rows.withColumn("_part", F.lit(number)) for number, rows in enumerate(later))
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_part"))
-        changed = (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_part", "_age")
-        )
-        untouched = base.join(changed, list(self.key), "left_anti")
-        return changed.unionByName(untouched)

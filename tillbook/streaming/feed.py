@@ -19,7 +19,7 @@ from tillbook.sources.books import Books
 from tillbook.sources.journals import LOGGED, POSTED
 from tillbook.sources.release import Release
 from tillbook.sources.scratch import materialise
-from tillbook.streaming.runner import Pace, first_arrivals, read_stream, run_stream
+from tillbook.streaming.runner import Pace, first_arrivals, keep_current, read_stream, run_stream
 
 
 def stream_validate_and_route(
@@ -84,8 +84,9 @@ def stream_ledger(
         totals = ledger.account_totals(accepted)
         moved = books.stored("accounts").join(totals, "account_id", "left_semi")
         moved = posting.posted_master(moved, totals, F.col("change"))
-        release.upsert("accounts", moved, ["account_id"])
-        release.upsert("ledger_tallies", ledger.tallies_after(counted, accepted), ledger.TALLY_KEY)
+        keep_current(books, release, "accounts", moved, ["account_id"])
+        counted = ledger.tallies_after(counted, accepted)
+        keep_current(books, release, "ledger_tallies", counted, ledger.TALLY_KEY)
 
     entries = _once_each(read_stream(books, "txn_feed", pace))
     run_stream(books, "stream_ledger", entries, publish, pace)
@@ -110,7 +111,7 @@ def stream_daily_withdrawals(
     books = Books.for_job(spark, input_dir, output_dir)
 
     def publish(release: Release, days: DataFrame) -> None:
-        release.upsert("daily_withdrawals", days, ["account_id", "txn_date"])
+        keep_current(books, release, "daily_withdrawals", days, ["account_id", "txn_date"])
 
     withdrawals = read_stream(books, "txn_feed", pace).where(is_type(CASH_WITHDRAWAL))
     days = fees.daily_withdrawals(_once_each(withdrawals, "txn_type", "amount"), policy)
@@ -135,7 +136,7 @@ def stream_monthly_limits(
 
     def publish(release: Release, months: DataFrame) -> None:
         limits = fees.continue_months(books.stored("monthly_limits_base"), months, policy)
-        release.upsert("monthly_limits", limits, ["account_id", "month_start"])
+        keep_current(books, release, "monthly_limits", limits, ["account_id", "month_start"])
 
     entries = _once_each(read_stream(books, "txn_feed", pace), "txn_type")
     months = fees.monthly_counts(entries)

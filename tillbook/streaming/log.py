@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.operators import views
 from tillbook.sources.books import Books
 from tillbook.sources.release import Release
-from tillbook.streaming.runner import Pace, read_stream, run_stream
+from tillbook.streaming.runner import Pace, keep_current, read_stream, run_stream
 
 
 def stream_account_activity(
@@ -16,7 +16,7 @@ def stream_account_activity(
 
     def publish(release: Release, totals: DataFrame) -> None:
         named = views.with_holder(totals, books.read("accounts"))
-        release.upsert("account_activity", named, ["account_id"])
+        keep_current(books, release, "account_activity", named, ["account_id"])
 
     totals = views.activity_totals(read_stream(books, "txn_log", pace))
     run_stream(books, "stream_account_activity", totals, publish, pace, "update")

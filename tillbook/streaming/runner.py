@@ -1,6 +1,6 @@
 """Reading a table as a stream, and publishing each delivery exactly once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,6 +59,15 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
+def keep_current(
+    books: Books, release: Release, name: str, rows: DataFrame, key: Sequence[str]
+) -> None:
+    """Publish a table with ``rows`` in place of those that have the same non-null keys."""
+    if books.has(name):
+        rows = rows.unionByName(books.stored(name).join(rows, list(key), "left_anti"))
+    release.replace(name, rows)
+
+
 def run_stream(
     books: Books,
     job: str,
