@@ -11,6 +11,7 @@ from tests.test_streaming import Sender
 from tillbook import Books
 from tillbook.functions.money import signed_amount
 from tillbook.plans import corrections, feed, masters
+from tillbook.plans.audits import high_value_reconciliation
 from tillbook.plans.fees import month_end_fee_run
 from tillbook.plans.loading import load_bank_tables
 from tillbook.plans.replay import replay_all_writes
@@ -112,3 +113,45 @@ def test_a_stream_and_the_other_jobs_share_one_balance(spark, bank, out):
     feed.append_feed_to_log(spark, folder, out)
     month_end_fee_run(spark, folder, out, month=date(2024, 4, 1))
     assert movements(spark, folder, out) == (-59_980, -59_980 - 150 - 100)
+
+
+@pytest.mark.parametrize(
+    "merge", [corrections.amend_transactions, corrections.merge_amendments_with_images]
+)
+def test_no_funds_are_judged_while_corrections_are_owed(spark, bank, out, merge):
+    folder = bank(
+        txn_log=[txn(1, "CD", 90_000, "2024-03-01", user_id=MANAGER)],
+        txn_amendments=[amendment(1, 1, 900)],
+        txn_feed=[entry(1, "CW", 45_000)],
+    )
+    merge(spark, folder, out)
+    for job in (
+        *(feed.post_incoming_transactions, feed.ledger_account_snapshot, stream_ledger),
+        *(feed.post_atomic_batches, feed.replay_atomic_batches, feed.withdrawal_funds_check),
+        *(corrections.post_amendments_with_fees, replay_all_writes),
+    ):
+        with pytest.raises(OutOfStepError, match="1 corrections .* Run repost_amended_balances"):
+            job(spark, out)
+    corrections.repost_amended_balances(spark, folder, out)
+    decisions = feed.post_incoming_transactions(spark, folder, out)
+    assert tuples(decisions.select("reason", "cleared_balance")) == [("INSUFFICIENT_FUNDS", 10_900)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        corrections.amend_transactions,
+        corrections.merge_amendments_with_images,
+        corrections.repost_amended_balances,
+        corrections.post_amendments_with_fees,
+        replay_all_writes,
+    ],
+)
+def test_high_value_copies_follow_every_amendment(spark, bank, out, job):
+    amounts = {1: (90_000, 900), 2: (80_000, 85_000), 3: (500, 60_000)}
+    log = [txn(n, "CD", old, f"2024-0{n}-01", user_id=MANAGER) for n, (old, _) in amounts.items()]
+    copies = [*log[:2], txn(7, "CD", 70_000, "2024-03-09")]
+    requests = [amendment(n, n, new) for n, (_, new) in amounts.items()]
+    job(spark, bank(txn_log=log, high_value_txns=copies, txn_amendments=requests), out)
+    matched = by(high_value_reconciliation(spark, out), "high_value_id", "amount", "log_txn_id")
+    assert matched == {2: (85_000, 2), 7: (70_000, None), 8: (60_000, 3)}

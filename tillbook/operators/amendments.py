@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import is_teller
@@ -44,10 +44,14 @@ def post_amendments(
     )
 
 
+def named_rows(log: DataFrame, amendments: DataFrame) -> DataFrame:
+    """The rows of the log that some amendment names."""
+    return log.join(amendments.select("txn_id").distinct(), "txn_id", "left_semi")
+
+
 def with_targets(amendments: DataFrame, log: DataFrame, users: DataFrame) -> DataFrame:
     """Add what the rules need to know of the logged row that each amendment names."""
-    named = amendments.select("txn_id").distinct()
-    targets = log.join(named, "txn_id", "left_semi").select(
+    targets = named_rows(log, amendments).select(
         "txn_id",
         "txn_ts",
         "account_id",
@@ -93,11 +97,16 @@ def amended_log(log: DataFrame, amendments: DataFrame) -> DataFrame:
     return apply_updates(log, updates, "txn_id")
 
 
+def adjustment() -> Column:
+    """What one of the ``corrected_rows`` does to its account's balance."""
+    new, old = (signed_amount(f"{age}_txn_type", f"{age}_amount") for age in ("new", "old"))
+    return new - old
+
+
 def repost(accounts: DataFrame, corrected: DataFrame) -> DataFrame:
     """The owners of corrected rows, with the old form reversed and the new one posted."""
-    new, old = (signed_amount(f"{age}_txn_type", f"{age}_amount") for age in ("new", "old"))
     adjustments = corrected.groupBy("account_id").agg(
-        F.count_distinct("txn_id").alias("amended_txns"), total(new - old).alias("adjustment")
+        F.count_distinct("txn_id").alias("amended_txns"), total(adjustment()).alias("adjustment")
     )
     owners = adjustments.join(accounts.select("account_id", *BALANCES), "account_id")
     return move_balances(owners, "adjustment")

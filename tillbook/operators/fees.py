@@ -1,15 +1,12 @@
 """Working out the penalties that logged transactions have earned."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, is_type
-from tillbook.functions.fees import FEES, activity_fee, both_fees, excess, withdrawal_fee
-from tillbook.functions.money import or_zero, to_cents, total, wide
-from tillbook.functions.periods import Period, day_of, during, month_of
-from tillbook.operators.posting import BALANCES, move_balances
+from tillbook.functions.fees import activity_fee, excess, withdrawal_fee
+from tillbook.functions.money import or_zero, to_cents, wide
+from tillbook.functions.periods import day_of, month_of
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import first_rows
 
@@ -86,38 +83,3 @@ def withdrawal_fees(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     """The days on which an account withdrew more cash than is free, with the fee."""
     beyond = F.col("total_withdrawn") > policy.free_cash_per_day
     return daily_withdrawals(log, policy).where(beyond).drop("over_count_limit")
-
-
-def charge_month(
-    accounts: DataFrame,
-    log: DataFrame,
-    month: Period,
-    policy: Policy = DEFAULT_POLICY,
-    already_taken: Iterable[DataFrame] = (),
-) -> DataFrame:
-    """The accounts that owe fees for a month, with both fees and the balances after them.
-
-    ``already_taken`` holds transactions with the fees that they paid when they were posted.
-    """
-    cash = F.when(is_type(CASH_WITHDRAWAL), F.col("amount"))
-    owed = (
-        during(log, month)
-        .groupBy("account_id", day_of("txn_ts"))
-        .agg(F.count("*").alias("txns"), or_zero(F.sum(cash)).alias("withdrawn"))
-        .groupBy("account_id")
-        .agg(
-            activity_fee(F.sum("txns"), policy).alias("activity_fee"),
-            total(withdrawal_fee(F.col("withdrawn"), policy)).alias("withdrawal_fee"),
-        )
-    )
-    for taken in already_taken:
-        sums = (F.sum(fee).alias(f"paid_{fee}") for fee in FEES)
-        paid = during(taken, month).groupBy("account_id").agg(*sums)
-        rest = (wide(excess(F.col(fee), or_zero(f"paid_{fee}"))).alias(fee) for fee in FEES)
-        owed = owed.join(paid, "account_id", "left").select("account_id", *rest)
-    debtors = (
-        owed.withColumn("change", -both_fees())
-        .where(F.col("change") < 0)
-        .join(accounts.select("account_id", *BALANCES), "account_id")
-    )
-    return move_balances(debtors, "change").drop("change")

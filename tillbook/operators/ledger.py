@@ -27,7 +27,7 @@ from tillbook.operators.posting import BALANCES, move_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, lookup
 from tillbook.skew.fold import Shortcut
-from tillbook.skew.joins import fits_broadcast
+from tillbook.skew.joins import narrowed_to
 from tillbook.skew.state import NUMBER, state_rows, state_value
 
 TIME_ORDER = ("txn_ts", "entry_id")
@@ -114,16 +114,8 @@ def logged_tallies(log: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def bearing_on(log: DataFrame, entries: DataFrame) -> DataFrame:
-    """The part of the log that can bear on the entries' limits: their months and their accounts.
-
-    If the accounts are too many to broadcast, others stay in; adding the log up first then
-    shuffles less than a join of its rows would.
-    """
-    rows = during_months(log, months_in(entries, "txn_ts"))
-    named = entries.select("account_id").distinct()
-    if fits_broadcast(named):
-        return rows.join(F.broadcast(named), "account_id", "left_semi")
-    return rows
+    """The part of the log that can bear on the entries' limits: their months and their accounts."""
+    return narrowed_to(during_months(log, months_in(entries, "txn_ts")), entries, "account_id")
 
 
 def account_state(accounts: DataFrame, rows: DataFrame, *extra: Column) -> DataFrame:

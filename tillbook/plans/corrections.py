@@ -4,23 +4,16 @@ Only one of them merges any amendment into the log. If it leaves the balances al
 rows wait for ``repost_amended_balances``.
 """
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
 from tillbook.functions.periods import day_of
-from tillbook.functions.rules import is_high_value
-from tillbook.operators import amendments, posting, reconciliation
-from tillbook.operators.changes import generate_ids
+from tillbook.operators import amendments, fee_lines, posting
+from tillbook.plans.bookkeeping import Bookkeeper, bookkeeping
+from tillbook.plans.requests import pending_amendments, require_true_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.journals import AMENDED, UNPOSTED_CORRECTIONS
-from tillbook.sources.release import Release
-from tillbook.sources.schemas import TXN_COLUMNS
-from tillbook.sources.scratch import materialise
 
 
 def amend_transactions(
@@ -37,43 +30,51 @@ def amend_transactions(
     The others go to ``refused_amendments`` with their reason.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    with books.release("amend_transactions") as release:
+    with bookkeeping(books, "amend_transactions", policy) as keeper:
         log, users = books.read("txn_log"), books.read("bank_users")
-        judged = amendments.judge_amendments(_take_pending(books, release), log, users, policy)
-        decisions = release.split(
+        judged = amendments.judge_amendments(_take_pending(keeper), log, users, policy)
+        decisions = keeper.release.split(
             judged, F.isnull("reason"), "accepted_amendments", "refused_amendments", append=True
         ).read()
         accepted = decisions.where(F.isnull("reason"))
-        merge_into_log(release, accepted)
         corrected = amendments.corrected_rows(accepted, log)
         if repost:
-            _repost(books, release, corrected)
+            _repost(keeper, corrected)
         else:
-            release.append(UNPOSTED_CORRECTIONS, corrected)
+            keeper.release.append(UNPOSTED_CORRECTIONS, corrected)
+        keeper.amend(accepted)
     return decisions.select(
         "amendment_id", "txn_id", "reason", "amount_before", "amount_after", "txn_type_after"
     )
 
 
 def merge_amendments_with_images(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Merge corrections into the log unchecked, and return each changed row before and after.
 
     The images are also kept in ``amendment_images``.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    with books.release("merge_amendments_with_images") as release:
-        pending = _take_pending(books, release)
-        merge_into_log(release, pending)
+    with bookkeeping(books, "merge_amendments_with_images", policy) as keeper:
+        pending = _take_pending(keeper)
         corrected = amendments.corrected_rows(pending, books.read("txn_log"))
-        waiting = release.append(UNPOSTED_CORRECTIONS, corrected).read()
-        images = release.append("amendment_images", amendments.changed_only(waiting))
+        waiting = keeper.release.append(UNPOSTED_CORRECTIONS, corrected)
+        keeper.amend(pending)
+        images = keeper.release.append("amendment_images", amendments.changed_only(waiting.read()))
     return images.read()
 
 
 def repost_amended_balances(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Carry corrections through to balances, reversing each old row and posting its new form.
 
@@ -81,10 +82,10 @@ def repost_amended_balances(
     The latter are merged in the same release, so a later amendment reverses the right amount.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    with books.release("repost_amended_balances") as release:
-        pending = _take_pending(books, release)
-        merge_into_log(release, pending)
-        return _repost(books, release, amendments.corrected_rows(pending, books.read("txn_log")))
+    with bookkeeping(books, "repost_amended_balances", policy) as keeper:
+        pending = _take_pending(keeper)
+        keeper.amend(pending)
+        return _repost(keeper, amendments.corrected_rows(pending, books.read("txn_log")))
 
 
 def post_amendments_with_fees(
@@ -97,27 +98,25 @@ def post_amendments_with_fees(
     """Judge corrections on live balances, post each difference, and revise that day's cash fee.
 
     The log, its high-value copies and the balances change together. Amendments are sorted into
-    ``posted_amendments`` and ``unposted_amendments``, and ``fee_revisions`` gets each charge or
-    refund under its account and day.
+    ``posted_amendments`` and ``unposted_amendments``, and ``fee_revisions`` says which of them
+    caused each charge or refund in the fee journal.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    with books.release("post_amendments_with_fees") as release:
-        tables = books.read_all()
-        judged = amendments.post_amendments(_take_pending(books, release), tables, policy)
-        decisions = release.split(
+    require_true_balances(books)
+    with bookkeeping(books, "post_amendments_with_fees", policy) as keeper:
+        judged = amendments.post_amendments(_take_pending(keeper), books.read_all(), policy)
+        decisions = keeper.release.split(
             judged, F.isnull("reason"), "posted_amendments", "unposted_amendments", append=True
         ).read()
         accepted = decisions.where(F.isnull("reason"))
         revisions = accepted.where(F.col("fee_change") != 0).select(
             "amendment_id", "account_id", day_of("txn_ts").alias("txn_date"), "fee_change"
         )
-        release.append("fee_revisions", revisions)
-        change = total(F.col("adjustment") - F.col("fee_change")).alias("change")
-        moved = accepted.groupBy("account_id").agg(change)
-        master = posting.posted_master(books.stored("accounts"), moved, F.col("change"))
-        release.replace("accounts", master)
-        merge_into_log(release, accepted)
-        revise_high_values(release, tables, accepted, policy)
+        keeper.release.append("fee_revisions", revisions)
+        cash_fees = accepted.withColumnRenamed("fee_change", "withdrawal_fee")
+        keeper.charge(fee_lines.lines_of(cash_fees))
+        keeper.move(accepted, F.col("adjustment"))
+        keeper.amend(accepted)
     return decisions.select("amendment_id", "reason", "adjustment", "fee_change", *posting.BALANCES)
 
 
@@ -127,47 +126,22 @@ def teller_amendment_audit(
     """List tellers' transactions that the waiting corrections, taken together, move too far."""
     books = Books(spark, input_dir)
     log = books.read("txn_log")
-    corrected = amendments.corrected_rows(books.requests("txn_amendments", AMENDED), log, "user_id")
+    corrected = amendments.corrected_rows(pending_amendments(books), log, "user_id")
     return amendments.teller_limit_breaches(corrected, books.read("bank_users"), policy)
 
 
-def merge_into_log(release: Release, applied: DataFrame) -> None:
-    """Publish the log with these amendments merged in."""
-    merge = partial(amendments.amended_log, amendments=applied)
-    release.revise("txn_log", applied.select("txn_id"), merge)
-
-
-def revise_high_values(
-    release: Release,
-    tables: Mapping[str, DataFrame],
-    applied: DataFrame,
-    policy: Policy,
-    added: DataFrame | None = None,
-) -> None:
-    """Publish the high-value table as amendments, and rows ``added`` to the log, leave it."""
-    log, stored = tables["txn_log"], tables["high_value_txns"]
-    before = log.join(applied.select("txn_id").distinct(), "txn_id", "left_semi")
-    before = materialise(before.select(*TXN_COLUMNS), "amended-rows")
-    after = amendments.amended_log(before, applied)
-    revised, missing = reconciliation.revised_high_values(stored, before, after, policy)
-    release.replace("high_value_txns", revised)
-    if added is not None:
-        missing = missing.unionByName(added.where(is_high_value(policy)))
-    missing = materialise(missing.withColumnRenamed("txn_id", "log_txn_id"), "high-values")
-    release.append("high_value_txns", generate_ids(missing, stored, "txn_id", ["log_txn_id"]))
-
-
-def _take_pending(books: Books, release: Release) -> DataFrame:
-    pending = books.requests("txn_amendments", AMENDED)
-    release.append(AMENDED, pending.select("amendment_id"))
+def _take_pending(keeper: Bookkeeper) -> DataFrame:
+    pending = pending_amendments(keeper.books)
+    keeper.release.append(AMENDED, pending.select("amendment_id"))
     return pending
 
 
-def _repost(books: Books, release: Release, corrected: DataFrame) -> DataFrame:
-    accounts = books.stored("accounts")
+def _repost(keeper: Bookkeeper, corrected: DataFrame) -> DataFrame:
+    books, release = keeper.books, keeper.release
     if books.has(UNPOSTED_CORRECTIONS):
         corrected = corrected.unionByName(books.stored(UNPOSTED_CORRECTIONS))
         release.replace(UNPOSTED_CORRECTIONS, corrected.limit(0))
-    adjusted = release.append("balance_adjustments", amendments.repost(accounts, corrected)).read()
-    release.replace("accounts", posting.posted_master(accounts, adjusted, F.col("adjustment")))
+    reposted = amendments.repost(books.stored("accounts"), corrected)
+    adjusted = release.append("balance_adjustments", reposted).read()
+    keeper.move(adjusted, F.col("adjustment"))
     return adjusted

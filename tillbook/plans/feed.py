@@ -6,49 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.fees import both_fees
-from tillbook.functions.money import or_zero, total
-from tillbook.functions.periods import Period, during
+from tillbook.functions.money import or_zero, signed_amount, total
 from tillbook.functions.rules import Rule
-from tillbook.operators import atomic, batches, ledger, posting, validation
+from tillbook.operators import atomic, batches, fee_lines, ledger, posting, validation
+from tillbook.plans.bookkeeping import Bookkeeper, bookkeeping
+from tillbook.plans.requests import pending_entries, require_true_balances, unjudged_entries
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import lookup
 from tillbook.sources.books import Books
-from tillbook.sources.journals import LOGGED, POSTED, OutOfStepError
-from tillbook.sources.release import Release
+from tillbook.sources.journals import LOGGED, POSTED
 from tillbook.sources.schemas import TXN_FIELDS
 from tillbook.sources.scratch import materialise
 
 
-def pending_entries(books: Books, *journals: str) -> DataFrame:
-    """The feed's entries, once each and all dated, that the journals don't list yet."""
-    return posting.dated(books.requests("txn_feed", *journals))
-
-
-def unjudged_entries(books: Books) -> DataFrame:
-    """The entries that have reached neither the log nor the balances, as a working table.
-
-    An entry that has reached only one of the two can no longer be judged, and would make limits
-    and funds disagree for the others. So that raises ``OutOfStepError``.
-    """
-    require_in_step(books, LOGGED, POSTED)
-    require_in_step(books, POSTED, LOGGED)
-    return materialise(pending_entries(books, POSTED), "entries")
-
-
-def require_in_step(books: Books, done: str, owed: str, period: Period | None = None) -> None:
-    """Fail if one feed journal lists entries, of a period or of any, that the other lacks."""
-    if not books.has(done):
-        return
-    halfway = books.unlisted(books.stored(done), "entry_id", owed)
-    if period:
-        halfway = halfway.join(during(pending_entries(books), period), "entry_id", "left_semi")
-    if count := halfway.count():
-        remedy = post_balances if owed == POSTED else append_feed_to_log
-        raise OutOfStepError(
-            f"{count} entries are in {done} but not in {owed}. Run {remedy.__name__} first."
-        )
-
-
 def post_incoming_transactions(
     spark: SparkSession,
     input_dir: str,
@@ -145,9 +115,9 @@ def replay_atomic_batches(
     ``append_feed_to_log``, which will take only the committed ones.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    require_in_step(books, LOGGED, POSTED)
-    with books.release("replay_atomic_batches") as release:
-        entries = materialise(pending_entries(books, POSTED), "entries")
+    require_true_balances(books)
+    with bookkeeping(books, "replay_atomic_batches", policy) as keeper:
+        release, entries = keeper.release, materialise(pending_entries(books, POSTED), "entries")
         release.append(POSTED, entries.select("entry_id"))
         replayed = batches.replay_batches(entries, books.read("accounts"), policy)
         verdicts = release.append("replayed_batches", replayed).read()
@@ -156,9 +126,7 @@ def replay_atomic_batches(
             judged, F.col("committed"), "committed_batches", "undone_batches", append=True
         ).read()
         release.append(LOGGED, sorted_out.where(~F.col("committed")).select("entry_id"))
-        net = posting.net_postings(sorted_out.where("committed"))
-        master = posting.posted_master(books.stored("accounts"), net, F.col("net_amount"))
-        release.replace("accounts", master)
+        keeper.move(sorted_out.where("committed"), signed_amount())
     return verdicts
 
 
@@ -175,8 +143,8 @@ def post_atomic_batches(
     limit and pays no fee, and goes whole to ``refused_batches`` with the rule that failed.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    with books.release("post_atomic_batches") as release:
-        entries, accounts = unjudged_entries(books), books.read("accounts")
+    with bookkeeping(books, "post_atomic_batches", policy) as keeper:
+        release, entries, accounts = keeper.release, unjudged_entries(books), books.read("accounts")
         release.share(LOGGED, release.append(POSTED, entries.select("entry_id")))
         screened = atomic.screen_batches(entries, accounts, policy)
         counted = materialise(ledger.logged_tallies(books.read("txn_log"), entries), "tallies")
@@ -188,7 +156,7 @@ def post_atomic_batches(
         release.append("refused_batches", judged.where(~F.col("committed")).drop("committed"))
         kept = materialise(judged.where("committed").select(*entries.columns, "batch_at"), "kept")
         decided = ledger.post_entries(kept, accounts, counted, atomic.ENTRY_ORDER, policy)
-        decisions = _publish_decisions(books, release, decided.drop("batch_at"))
+        decisions = _publish_decisions(keeper, decided.drop("batch_at"))
         fees = decisions.groupBy("batch_id").agg(total(both_fees()).alias("fees"))
         charged = verdicts.join(fees, "batch_id", "left").withColumn("fees", or_zero("fees"))
         outcomes = release.append("batch_outcomes", charged)
@@ -196,19 +164,21 @@ def post_atomic_batches(
 
 
 def append_feed_to_log(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Append the feed to the log unchecked, numbering it without gaps in order of arrival.
 
     ``appended_entries`` keeps the id that each entry was given.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    with books.release("append_feed_to_log") as release:
+    with bookkeeping(books, "append_feed_to_log", policy) as keeper:
         entries = materialise(pending_entries(books, LOGGED), "entries")
-        release.append(LOGGED, entries.select("entry_id"))
-        numbered = posting.number_entries(entries, release.take_ids("txn_log", entries.count()))
-        appended = release.append("appended_entries", numbered, laid_out_as="txn_log")
-        release.share("txn_log", appended)
+        keeper.release.append(LOGGED, entries.select("entry_id"))
+        appended = keeper.log(entries, listed_in="appended_entries")
     return appended.read()
 
 
@@ -225,14 +195,12 @@ def route_high_value(
     With ``keep_in_log`` a large entry goes to both tables, and is returned once for each.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    with books.release("route_high_value") as release:
+    with bookkeeping(books, "route_high_value", policy) as keeper:
         routes = posting.route_by_value(pending_entries(books, LOGGED), policy, keep_in_log)
-        routed = release.append("routed_entries", routes).read()
-        release.append(LOGGED, routed.select("entry_id"))
-        for table in ("txn_log", "high_value_txns"):
-            bound = routed.where(F.col("destination") == table)
-            last_id = release.take_ids(table, bound.count())
-            release.append(table, posting.number_entries(bound, last_id))
+        routed = keeper.release.append("routed_entries", routes).read()
+        keeper.release.append(LOGGED, routed.select("entry_id"))
+        keeper.log(routed.where(F.col("destination") == "txn_log"))
+        keeper.add_high_values(routed.where(F.col("destination") == "high_value_txns"))
     return routed.select("entry_id", "destination", *TXN_FIELDS)
 
 
@@ -256,6 +224,7 @@ def withdrawal_funds_check(
 ) -> DataFrame:
     """List the waiting withdrawals that the stored balance cannot cover, and the shortfall."""
     books = Books(spark, input_dir)
+    require_true_balances(books)
     entries = pending_entries(books, POSTED)
     return validation.unfunded_withdrawals(entries, books.read("accounts"), policy)
 
@@ -267,26 +236,24 @@ def _labelled(books: Books, policy: Policy, extra_rules: Sequence[Rule]) -> Data
 
 
 def _post_feed(books: Books, policy: Policy, extra_rules: Sequence[Rule]) -> DataFrame:
-    with books.release("post_incoming_transactions") as release:
-        entries = unjudged_entries(books)
+    with bookkeeping(books, "post_incoming_transactions", policy) as keeper:
+        release, entries = keeper.release, unjudged_entries(books)
         release.share(LOGGED, release.append(POSTED, entries.select("entry_id")))
         counted = ledger.logged_tallies(books.read("txn_log"), entries)
         decided = ledger.post_entries(
             entries, books.read("accounts"), counted, ledger.TIME_ORDER, policy, extra_rules
         )
-        return _publish_decisions(books, release, decided)
+        return _publish_decisions(keeper, decided)
 
 
-def _publish_decisions(books: Books, release: Release, decided: DataFrame) -> DataFrame:
+def _publish_decisions(keeper: Bookkeeper, decided: DataFrame) -> DataFrame:
     """Store the rule chain's decisions with all their effects, and return the stored copy."""
-    accepted = F.isnull("reason")
-    decisions = release.split(
-        decided, accepted, "accepted_entries", "refused_entries", append=True
+    decisions = keeper.release.split(
+        decided, F.isnull("reason"), "accepted_entries", "refused_entries", append=True
     ).read()
-    totals = ledger.account_totals(decisions)
-    master = posting.posted_master(books.stored("accounts"), totals, F.col("change"))
-    release.replace("accounts", master)
-    for table, bound in (("txn_log", accepted), ("high_value_txns", F.col("high_value"))):
-        rows = decisions.where(bound)
-        release.append(table, posting.number_entries(rows, release.take_ids(table, rows.count())))
+    accepted = decisions.where(F.isnull("reason"))
+    keeper.charge(fee_lines.lines_of(accepted))
+    keeper.move(accepted, signed_amount())
+    keeper.log(accepted)
+    keeper.add_high_values(accepted.where("high_value"))
     return decisions

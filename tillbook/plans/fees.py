@@ -1,18 +1,27 @@
-"""Jobs that work out and debit the penalties earned by logged transactions."""
+"""Jobs that work out and debit the penalties earned by logged transactions.
+
+All jobs keep their charges and refunds in one table, ``fee_journal``; see ``bookkeeping``.
+"""
 
-from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.fees import both_fees
-from tillbook.functions.periods import Period
-from tillbook.operators import fees, posting
-from tillbook.plans.feed import require_in_step
+from tillbook.functions.periods import Period, months_in
+from tillbook.operators import amendments, fee_lines, fees
+from tillbook.plans.bookkeeping import Bookkeeper, bookkeeping
+from tillbook.plans.requests import pending_amendments, pending_entries, require_in_step
 from tillbook.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
+from tillbook.skew import lookup
 from tillbook.sources.books import Books
-from tillbook.sources.journals import LOGGED, POSTED
+from tillbook.sources.journals import (
+    CHARGED_AMENDMENTS,
+    CHARGED_ENTRIES,
+    FEE_JOURNAL,
+    LOGGED,
+    POSTED,
+)
+from tillbook.sources.scratch import materialise
 
 _PREVIOUS_MONTH = Period.month(DEFAULT_AS_OF, -1).start.date()
 
@@ -41,28 +50,65 @@ def month_end_fee_run(
 ) -> DataFrame:
     """Debit both penalties of a calendar month, named by any of its days, from both balances.
 
-    Fees that were taken at posting or at a correction are not taken again. The charges are kept as
-    ``fees/<month>``, and a month that has that table is left alone.
+    Only the difference from the fee journal is taken, so a fee is negative where too much was paid
+    at posting. The charges are kept as ``fees/<month>``. A month that has that table is left alone,
+    since every job that changes it afterwards settles the change.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    table = f"fees/{month:%Y-%m}"
+    table, period = f"fees/{month:%Y-%m}", Period.month(month)
     if not books.has(table):
-        require_in_step(books, POSTED, LOGGED, Period.month(month))
-        with books.release("month_end_fee_run") as release:
-            accounts, log = books.stored("accounts"), books.read("txn_log")
-            due = fees.charge_month(accounts, log, Period.month(month), policy, _fees_taken(books))
-            charged = release.replace(table, due).read()
-            release.replace("accounts", posting.posted_master(accounts, charged, -both_fees()))
+        require_in_step(books, POSTED, LOGGED, period)
+        with bookkeeping(books, "month_end_fee_run", policy) as keeper:
+            lines = keeper.settle_months([period.start.date()]).read()
+            keeper.release.replace(table, fee_lines.debits(lines, books.stored("accounts")))
     return books.stored(table)
 
 
-def _fees_taken(books: Books) -> Iterator[DataFrame]:
-    at_posting = ("accepted_entries", "accepted_writes", "ledger_accepted")
-    yield from map(books.stored, filter(books.has, at_posting))
-    if books.has("fee_revisions"):
-        yield books.stored("fee_revisions").select(
-            "account_id",
-            F.col("txn_date").cast("timestamp_ntz").alias("txn_ts"),
-            F.lit(0).alias("activity_fee"),
-            F.col("fee_change").alias("withdrawal_fee"),
-        )
+def fee_journal(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    runs: str = "log,feed,amendments",
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Journal and debit the fees of the log, of the waiting feed and of the waiting amendments.
+
+    Each of the ``runs`` is a release of its own, and their order makes no difference. The last two
+    charge for requests unchecked and ahead of time. If one is refused later, its fee is refunded.
+
+    Returns, per account, day and kind, the fee on the stored log, the sum of the journal's lines,
+    and the ``adjustment`` from one to the other.
+    """
+    names = runs.split(",")
+    if unknown := set(names) - _RUNS.keys():
+        raise ValueError(f"Unknown runs {sorted(unknown)}; choose from {', '.join(_RUNS)}.")
+    books = Books.for_job(spark, input_dir, output_dir)
+    for name in names:
+        with bookkeeping(books, f"fee_journal:{name}", policy) as keeper:
+            _RUNS[name](keeper)
+    on_log = fee_lines.lines_due(books.read("txn_log"), policy)
+    owed = on_log.join(books.stored("accounts"), "account_id", "left_semi")
+    return fee_lines.side_by_side(owed, fee_lines.net(books.stored(FEE_JOURNAL)))
+
+
+def _journal_log(keeper: Bookkeeper) -> None:
+    keeper.settle_months(months_in(keeper.books.read("txn_log"), "txn_ts"))
+
+
+def _journal_feed(keeper: Bookkeeper) -> None:
+    entries = materialise(pending_entries(keeper.books, LOGGED), "entries")
+    keeper.count_ahead(keeper.books.unlisted(entries, "entry_id", CHARGED_ENTRIES))
+    keeper.settle_for(entries)
+
+
+def _journal_amendments(keeper: Bookkeeper) -> None:
+    books = keeper.books
+    pending = books.unlisted(pending_amendments(books), "amendment_id", CHARGED_AMENDMENTS)
+    named = materialise(amendments.named_rows(books.read("txn_log"), pending), "amended-rows")
+    aimed = lookup(pending, named.select("txn_id"), "txn_id", "left_semi", row_id="amendment_id")
+    keeper.release.append(CHARGED_AMENDMENTS, aimed)
+    keeper.settle_for(named)
+
+
+_RUNS = {"log": _journal_log, "feed": _journal_feed, "amendments": _journal_amendments}

@@ -10,7 +10,7 @@ from tillbook.functions.periods import shift_months
 from tillbook.functions.rules import is_high_value, missing_field
 from tillbook.models import anomalies, cash_forecast, dormancy, segments
 from tillbook.operators import estimates, validation
-from tillbook.plans.feed import pending_entries
+from tillbook.plans.requests import pending_entries
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.journals import LOGGED, POSTED

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.fees import both_fees
-from tillbook.operators import accounts, posting, timeline
+from tillbook.functions.rules import is_high_value
+from tillbook.operators import accounts, fee_lines, posting, timeline
 from tillbook.operators.changes import apply_updates
 from tillbook.operators.steps import AMENDMENT, OPENING, TRANSACTION, UPDATE
-from tillbook.plans.corrections import merge_into_log, revise_high_values
-from tillbook.plans.feed import unjudged_entries
+from tillbook.plans.bookkeeping import bookkeeping
 from tillbook.plans.masters import apply_deletes, pending_changes
+from tillbook.plans.requests import pending_amendments, unjudged_entries
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.journals import AMENDED, APPLIED_UPDATES, CHANGED, LOGGED, POSTED
@@ -53,9 +54,9 @@ def replay_all_writes(
 
 
 def _apply_writes(books: Books, policy: Policy) -> DataFrame:
-    with books.release("replay_all_writes") as release:
-        entries = unjudged_entries(books)
-        corrections = materialise(books.requests("txn_amendments", AMENDED), "amendments")
+    with bookkeeping(books, "replay_all_writes", policy) as keeper:
+        release, entries = keeper.release, unjudged_entries(books)
+        corrections = materialise(pending_amendments(books), "amendments")
         changes = materialise(pending_changes(books), "changes")
         release.share(LOGGED, release.append(POSTED, entries.select("entry_id")))
         release.append(AMENDED, corrections.select("amendment_id"))
@@ -72,13 +73,14 @@ def _apply_writes(books: Books, policy: Policy) -> DataFrame:
         master = accounts.with_updates(accounts.with_openings(tables["accounts"], changes), changes)
         balances = timeline.closing_balances(decisions)
         release.replace("accounts", apply_updates(master, balances, "account_id"))
+        # An update may set a balance outright, so fees were taken in their turn and not at the end.
+        keeper.journal(fee_lines.lines_of(decisions))
 
         corrections = timeline.accepted(corrections, "amendment_id", decisions, AMENDMENT)
         entries = timeline.accepted(entries, "entry_id", decisions, TRANSACTION)
         entries = materialise(entries, "accepted")
         corrections = materialise(corrections, "accepted")
-        merge_into_log(release, corrections)
-        numbered = posting.number_entries(entries, release.take_ids("txn_log", entries.count()))
-        added = release.append("txn_log", numbered)
-        revise_high_values(release, tables, corrections, policy, added.read())
+        keeper.amend(corrections)
+        keeper.log(entries)
+        keeper.add_high_values(entries.where(is_high_value(policy)))
     return decisions

@@ -37,3 +37,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= threshold
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose key is in ``wanted``, for an aggregation that follows.
+
+    If the keys are too many to broadcast, the other rows stay in. Adding them up first then
+    shuffles less than a join would.
+    """
+    keys = wanted.select(key).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows

@@ -13,6 +13,8 @@ LOGGED = "logged_entries"
 # in ``UNPOSTED_CORRECTIONS`` until the difference has reached the balances.
 AMENDED = "handled_amendments"
 UNPOSTED_CORRECTIONS = "unposted_corrections"
+# Amendments that were refused beforehand, because they would break a count limit.
+OVER_LIMIT = "over_limit_amendments"
 
 # Account changes that are done, and those of which only the request to close has been judged.
 CHANGED = "handled_changes"
@@ -23,9 +25,22 @@ APPLIED_UPDATES = "applied_updates"
 DELETED = "handled_deletes"
 NOTICES = "handled_notices"
 
+# Every charge and refund, as a signed line.
+FEE_JOURNAL = "fee_journal"
+# Where those lines are kept equal to what is due: whole months, and months of single accounts.
+SETTLED_MONTHS = "settled_months"
+SETTLED_ACCOUNT_MONTHS = "settled_account_months"
+# Requests that were paid for before they had their turn at the log.
+CHARGED_ENTRIES = "charged_entries"
+CHARGED_AMENDMENTS = "charged_amendments"
+
+# Summaries of all changes to the log since it was loaded, and of those that the last close lacks.
+LOG_SUMMARY = "log_summary"
+SINCE_CLOSE = "changes_since_close"
+
 # Tables that show that the stored tables have moved on from those that were delivered.
 _TRACES = (POSTED, LOGGED, AMENDED, CHANGED, CLOSURES, DELETED, NOTICES)
-_TRACES += ("fees/", "balance_repairs", "inoperative_marks")
+_TRACES += (FEE_JOURNAL, SINCE_CLOSE, "balance_repairs", "inoperative_marks")
 
 
 class OutOfStepError(RuntimeError):

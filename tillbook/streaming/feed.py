@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import both_fees
+from tillbook.functions.money import signed_amount
 from tillbook.functions.rules import Rule
-from tillbook.operators import fees, ledger, posting, validation
-from tillbook.plans.feed import require_in_step
+from tillbook.operators import fee_lines, fees, ledger, posting, validation
+from tillbook.plans.bookkeeping import Bookkeeper
+from tillbook.plans.requests import require_true_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 from tillbook.sources.journals import LOGGED, POSTED
@@ -66,7 +68,7 @@ def stream_ledger(
     account can be split. ``append_feed_to_log`` then logs the accepted entries and no others.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    require_in_step(books, LOGGED, POSTED)
+    require_true_balances(books)
     # The stream remembers its own entries, so only what was posted before it starts is looked up.
     at_start = Books.for_job(spark, input_dir, books.folder)
 
@@ -80,14 +82,15 @@ def stream_ledger(
         decisions = _route(release, "ledger", decided)
         accepted = decisions.where(F.isnull("reason"))
         release.append(LOGGED, decisions.where(F.isnotnull("reason")).select("entry_id"))
-
-        totals = ledger.account_totals(accepted)
-        moved = books.stored("accounts").join(totals, "account_id", "left_semi")
-        moved = posting.posted_master(moved, totals, F.col("change"))
-        keep_current(books, release, "accounts", moved, ["account_id"])
         counted = ledger.tallies_after(counted, accepted)
         keep_current(books, release, "ledger_tallies", counted, ledger.TALLY_KEY)
 
+        keeper = Bookkeeper(books, release, "stream_ledger", policy)
+        keeper.count_ahead(accepted)
+        keeper.charge(fee_lines.lines_of(accepted))
+        keeper.move(accepted, signed_amount())
+        keeper.finish()
+
     entries = _once_each(read_stream(books, "txn_feed", pace))
     run_stream(books, "stream_ledger", entries, publish, pace)
     return _routed(books, "ledger").select(
