@@ -1,10 +1,14 @@
 import random
+from collections import Counter
+
+import pytest
 
 from tests.bank import account, entry, txn
 from tests.checks import assert_same_rows, by, tuples
 from tests.serial import BALANCES, SerialBank
 from tillbook import Books
 from tillbook.plans.feed import post_atomic_batches
+from tillbook.sources import scratch
 from tillbook.sources.schemas import TXN_FIELDS
 
 CHEQUE = {"cheque_no": 7, "cheque_date": "2024-04-01"}
@@ -23,6 +27,27 @@ def assert_like_serial(spark, folder, out) -> list[tuple]:
     return expected
 
 
+def transfer(batch_id: int, *legs: tuple) -> list[dict]:
+    """A batch of entries given as type, amount and account."""
+    return [
+        entry(10 * batch_id + n, kind, amount, account_id=account_id, batch_id=batch_id, **CHEQUE)
+        for n, (kind, amount, account_id) in enumerate(legs)
+    ]
+
+
+@pytest.fixture
+def written(monkeypatch) -> Counter:
+    """How often each kind of working table has been written."""
+    counts, new_folder = Counter(), scratch.scratch_folder
+
+    def counted(spark, label):
+        counts[label] += 1
+        return new_folder(spark, label)
+
+    monkeypatch.setattr(scratch, "scratch_folder", counted)
+    return counts
+
+
 def test_equals_a_serial_run(spark, any_bank, out):
     assert_like_serial(spark, any_bank, out)
 
@@ -68,3 +93,48 @@ def test_an_undone_batch_uses_no_limit_pays_no_fee_and_reaches_no_log(spark, ban
     assert by(books.stored("high_value_txns"), "txn_id", "amount") == {1: 60_000}
     balances = by(books.stored("accounts"), "account_id", "cleared_balance")
     assert (balances[101], balances[102]) == (39_900, 100_000)
+
+
+CHAINS = {
+    # The first account has nothing to spare, so no transfer gets the money that it passes on.
+    "each funds the next": (1000, lambda n: transfer(n, ("CW", 100, n), ("CD", 100, n + 1)), 0),
+    # Each account can spare one withdrawal, so every other batch finds it gone.
+    "each starves the next": (1100, lambda n: transfer(n, ("CW", 100, n), ("CW", 100, n + 1)), 0.5),
+    "with other batches between": (
+        1000,
+        lambda n: [
+            *transfer(2 * n, ("CQD", 5, n), ("CQD", 5, -1 - n)),
+            *transfer(2 * n + 1, ("CW", 105, n), ("CD", 100, n + 1)),
+        ],
+        0.5,
+    ),
+}
+
+
+@pytest.mark.parametrize("chain", CHAINS)
+def test_a_long_chain_takes_no_more_folds_and_twice_the_jumps(spark, bank, out, written, chain):
+    (balance, link, share_committed), passes = CHAINS[chain], {}
+    for length in (30, 1000):
+        written.clear()
+        accounts = [account(n, balance) for n in range(-length, length + 1)]
+        folder = bank(accounts=accounts, txn_feed=[row for n in range(length) for row in link(n)])
+        verdicts = [row[1] for row in assert_like_serial(spark, folder, f"{out}-{length}")]
+        assert sum(verdicts) == share_committed * len(verdicts)
+        assert (written["legs"], written["failures"], written["stretch"]) == (1, 3, 0)
+        passes[length] = written["pointers"]
+    assert passes[1000] <= 2 * passes[30]
+
+
+@pytest.mark.parametrize("batches", [600, 150], ids=["whole", "in stretches"])
+def test_transfers_to_and_fro_that_no_chain_explains(spark, bank, out, written, batches, request):
+    if batches < 600:
+        request.getfixturevalue("as_if_huge")
+    draw, feed = random.Random(1), []
+    for n in range(batches):
+        amount, (payer, payee) = draw.randrange(10_000, 50_000), draw.sample(range(3), 2)
+        legs = transfer(n, ("CW", amount, payer), ("CQD", amount, payee))
+        feed += [row | {"txn_ts": f"{2000 + n // 12}-{n % 12 + 1:02}-01"} for row in legs]
+    folder = bank(accounts=[account(n, 50_000) for n in range(3)], txn_feed=feed)
+    verdicts = [row[1] for row in assert_like_serial(spark, folder, out)]
+    assert 0.3 < sum(verdicts) / batches < 0.8
+    assert written["stretch"] and written["failures"] <= 8

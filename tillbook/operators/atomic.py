@@ -3,41 +3,56 @@
 The result is that of trying the batches one by one. A *leg* is the part of a batch that falls on
 one account. Each account tries its legs in order, and keeps those that pass and that no other
 account has vetoed. A leg that fails vetoes its batch; the accounts whose vetoes changed try again,
-until none does. The earliest batch that is still wrong is always put right, so this ends, after
-about as many passes as the longest chain in which one undone batch decides the next.
+until none does. The earliest batch that is still wrong is always put right, so this ends.
+
+The legs are written once, and a pass rewrites only the failures. Left alone, a chain in which each
+batch decides the next would take a pass per link. So when passes stop paying off, the next vetoes
+are taken from ``batch_forecasts``, which follows such chains to their ends.
 """
 
-from functools import partial
+import math
+from collections.abc import Callable
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_WITHDRAWAL, CHEQUE_DEPOSIT, is_type
 from tillbook.functions.money import total
 from tillbook.functions.rules import account_not_open, entry_rules, first_broken
-from tillbook.operators import ledger, steps
+from tillbook.operators import batch_forecasts, ledger, steps
+from tillbook.operators.batch_forecasts import BATCH_ORDER
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, first_rows, lookup, running_totals
+from tillbook.skew.walker import Step
 from tillbook.sources.scratch import materialise
 
-BATCH_ORDER = ("batch_at", "batch_id")
 ENTRY_ORDER = (*BATCH_ORDER, "entry_id")
 
+# A pass has stalled if it leaves more than this share of the misjudged legs that it found.
+_STALLED_SHARE = 0.5
+
+_LEG = ["batch_id", "account_id"]
+_LEG_READS = ("batch_id", "items", "shared", "vetoed")
+
 
 def screen_batches(
     entries: DataFrame, accounts: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Add when each entry's batch began, and the batch's ``flaw``.
+    """Add when each entry's batch began, whether accounts have ``shared`` in it, and its ``flaw``.
 
-    That is its first entry, if any, that fails whatever the balances, with the reason.
+    That is its first entry, if any, that fails whatever the balances, with the reason. Since such
+    a batch is undone whatever any account finds, it does not count as shared.
     """
     statuses = accounts.select("account_id", "status")
     reason = first_broken([*entry_rules(policy), account_not_open()]).alias("reason")
     flaw = F.when(reason.isNotNull(), F.struct(F.col("entry_id").alias("failed_entry_id"), reason))
+    shared = F.min(flaw).isNull() & (F.min("account_id") != F.max("account_id"))
     batches = (
         lookup(entries, statuses, "account_id", "left", row_id="entry_id")
         .groupBy("batch_id")
-        .agg(F.min("submitted_at").alias("batch_at"), F.min(flaw).alias("flaw"))
+        .agg(F.min("submitted_at"), shared, F.min(flaw))
+        .toDF("batch_id", "batch_at", "shared", "flaw")
     )
     return materialise(lookup(entries, batches, "batch_id", row_id="entry_id"), "batch-entries")
 
@@ -46,24 +61,8 @@ def judge_batches(
     screened: DataFrame, state: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Per batch of screened entries: ``committed``, or else ``failed_entry_id`` and ``reason``."""
-    step = partial(steps.try_leg, policy)
-    fold = Fold("account_id", BATCH_ORDER, step, ("items", "vetoed"), steps.LEG_RETURNS)
-    legs = materialise(_legs(screened, policy), "legs")
-    tried = materialise(fold.over(legs, state), "legs")
-    while True:
-        legs = materialise(_with_new_vetoes(tried), "legs")
-        if legs.where("misjudged").isEmpty():
-            break
-        misled = legs.where("misjudged").select("account_id").distinct()
-        again, settled = (
-            lookup(legs.drop("misjudged"), misled, "account_id", how, row_id="batch_id")
-            for how in ("left_semi", "left_anti")
-        )
-        again = fold.over(again.drop("failed_entry_id", "reason"), state, like=legs)
-        tried = materialise(settled.unionByName(again), "legs")
-
-    failure = F.struct("failed_entry_id", "reason").alias("flaw")
-    failures = tried.where(F.isnotnull("reason")).select("batch_id", failure)
+    failures = _settled_failures(materialise(_legs(screened, policy), "legs"), state, policy)
+    failures = failures.select("batch_id", F.struct("failed_entry_id", "reason").alias("flaw"))
     return (
         screened.select("batch_id", "flaw")
         .unionByName(failures)
@@ -84,7 +83,7 @@ def _legs(screened: DataFrame, policy: Policy) -> DataFrame:
     leg = ["batch_id", "account_id"]
     entries = ledger.with_periods(sound).select(
         *leg,
-        *("batch_at", "entry_id", "txn_type", "amount", "month"),
+        *("batch_at", "shared", "entry_id", "txn_type", "amount", "month"),
         F.when(is_type(CASH_WITHDRAWAL), F.col("day")).otherwise(0).alias("day"),
         F.isnotnull("flaw").alias("flawed"),
     )
@@ -96,25 +95,83 @@ def _legs(screened: DataFrame, policy: Policy) -> DataFrame:
     item = F.struct("entry_id", "txn_type", "amount", "month", "day", "entries")
     return (
         running_totals(relevant, leg, ["entry_id"], spells, like=screened)
-        .groupBy(*leg, "batch_at", "flawed", "spell", "txn_type", "month", "day")
+        .groupBy(*leg, "batch_at", "shared", "flawed", "spell", "txn_type", "month", "day")
         .agg(
             F.min("entry_id").alias("entry_id"),
             total("amount").alias("amount"),
             F.count("*").alias("entries"),
         )
-        .groupBy(*leg, "batch_at", "flawed")
+        .groupBy(*leg, "batch_at", "shared", "flawed")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
-        .withColumn("vetoed", F.col("flawed"))
     )
 
 
-def _with_new_vetoes(tried: DataFrame) -> DataFrame:
-    """Each leg with the veto of the others, and whether a wrong one made it ``misjudged``."""
-    failed = F.isnotnull("reason")
-    failures = tried.where(failed).groupBy("batch_id").agg(F.count("*").alias("failures"))
-    vetoed = F.col("flawed") | (F.coalesce("failures", F.lit(0)) > failed.cast("int"))
-    return (
-        lookup(tried, failures, "batch_id", "left", row_id="account_id")
-        .withColumns({"misjudged": ~failed & (vetoed != F.col("vetoed")), "vetoed": vetoed})
-        .drop("failures")
-    )
+def _settled_failures(legs: DataFrame, state: DataFrame, policy: Policy) -> DataFrame:
+    """The legs that fail when every account has heard all vetoes."""
+
+    def attempt(named: DataFrame, step: Callable, returns: str) -> DataFrame:
+        accounts = named.select("account_id").distinct()
+        theirs = lookup(legs, accounts, "account_id", "left_semi", row_id="batch_id")
+        told = lookup(theirs, vetoes, "batch_id", "left", row_id="account_id", like=legs)
+        told = told.withColumn("vetoed", F.col("flawed") | _is_vetoed("veto")).drop("veto")
+        starts = state.join(accounts, "account_id", "left_semi")
+        return _fold(materialise(told, "retried-legs"), starts, partial(step, policy), returns)
+
+    unheard = legs.withColumn("vetoed", F.col("flawed"))
+    tried = _fold(unheard, state, partial(steps.try_leg, policy), steps.LEG_RETURNS)
+    failures = materialise(_failures(tried), "failures")
+    vetoes = _vetoes(failures).limit(0)
+    groups = cache(partial(batch_forecasts.linked_accounts, legs))
+    found, stalls = math.inf, 0
+    while True:
+        heard = materialise(_vetoes(failures), "vetoes")
+        misjudged = _misjudged(legs, failures, vetoes, heard)
+        before, found = found, misjudged.count()
+        if not found:
+            return failures
+        if found > _STALLED_SHARE * before:
+            stalls += 1
+            if stalls % 2:
+                forecast = batch_forecasts.along_dependencies(legs, attempt)
+            else:
+                forecast = batch_forecasts.in_order(legs, misjudged, groups(), attempt, policy)
+            heard = _overruled(heard, materialise(forecast, "forecast"))
+            misjudged = _misjudged(legs, failures, vetoes, heard)
+        vetoes, misled = heard, misjudged.select("account_id").distinct()
+        standing = lookup(failures, misled, "account_id", "left_anti", row_id="batch_id")
+        again = _failures(attempt(misled, steps.try_leg, steps.LEG_RETURNS))
+        failures = materialise(standing.unionByName(again), "failures")
+
+
+def _fold(legs: DataFrame, state: DataFrame, step: Step, returns: str) -> DataFrame:
+    return Fold("account_id", BATCH_ORDER, step, _LEG_READS, returns).over(legs, state)
+
+
+def _failures(tried: DataFrame) -> DataFrame:
+    return tried.where(F.isnotnull("reason")).select(*_LEG, "shared", "failed_entry_id", "reason")
+
+
+def _vetoes(failures: DataFrame) -> DataFrame:
+    """A ``veto`` for each shared batch that fails, naming the account if it fails on just one."""
+    blamed = F.when(F.count("*") == 1, F.min("account_id")).alias("blamed")
+    return failures.where("shared").groupBy("batch_id").agg(F.struct(blamed).alias("veto"))
+
+
+def _is_vetoed(veto: str) -> Column:
+    """An account never vetoes itself, so that its leg is kept as soon as it passes."""
+    return F.isnotnull(veto) & ~F.col(veto)["blamed"].eqNullSafe(F.col("account_id"))
+
+
+def _overruled(vetoes: DataFrame, forecast: DataFrame) -> DataFrame:
+    foreseen = forecast.where("undone").select("batch_id", F.struct("blamed").alias("veto"))
+    return materialise(vetoes.join(forecast, "batch_id", "left_anti").union(foreseen), "vetoes")
+
+
+def _misjudged(legs: DataFrame, failures: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """The legs that pass, and were kept under the old vetoes but not the new, or the reverse."""
+    both = old.toDF("batch_id", "old").join(new.toDF("batch_id", "new"), "batch_id", "full")
+    changed = both.where(~F.col("old").eqNullSafe(F.col("new")))
+    shared = legs.where("shared").select(*_LEG, "batch_at")
+    affected = lookup(shared, changed, "batch_id", row_id="account_id")
+    wrong = affected.where(_is_vetoed("old") != _is_vetoed("new")).join(failures, _LEG, "left_anti")
+    return materialise(wrong.select(*shared.columns), "misjudged")

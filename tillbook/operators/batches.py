@@ -13,7 +13,7 @@ that share no account at risk, and a bounded stretch of every group is tried in
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from decimal import Decimal, localcontext
 from functools import reduce
 from itertools import groupby
@@ -63,6 +63,14 @@ def replay_batches(
     )
 
 
+def earliest_batches(legs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The legs of each ``group``'s first batches: as many whole ones as a task can try in order."""
+    sizes = legs.groupBy("group", *order).count()
+    counted = running_totals(sizes, ["group"], order, {"so_far": F.col("count")}, like=legs)
+    firsts = counted.where(F.col("so_far") <= STALLED_TASKS * task_rows(legs.sparkSession))
+    return lookup(legs, firsts.select("batch_id"), "batch_id", "left_semi", row_id="account_id")
+
+
 def _steps(entries: DataFrame, accounts: DataFrame, policy: Policy) -> DataFrame:
     """Each entry's ``change``, and whether it is ``sound`` apart from funds.
 
@@ -97,12 +105,11 @@ def _decide(steps: DataFrame) -> DataFrame:
     )
     doomed = steps.where(~F.col("sound")).select("batch_id", F.lit(False).alias("committed"))
     legs = _still_open(materialise(legs, "batch-legs"), doomed.distinct())
-    most_in_order = STALLED_TASKS * task_rows(steps.sparkSession)
     verdicts, open_legs, stalled = [], legs.count(), False
     while open_legs or not verdicts:
         # The first undecided batch has equal bounds, so every pass by bounds decides something.
         if stalled:
-            verdicts.append(_verdicts_in_order(_earliest(_in_groups(legs), most_in_order)))
+            verdicts.append(_verdicts_in_order(earliest_batches(_in_groups(legs), ["batch_id"])))
         else:
             verdicts.append(_verdicts_by_bounds(legs))
         legs = _still_open(legs, verdicts[-1])
@@ -155,14 +162,6 @@ def _in_groups(legs: DataFrame) -> DataFrame:
     return materialise(grouped.select(*_LEG, group), "batch-groups")
 
 
-def _earliest(legs: DataFrame, most: int) -> DataFrame:
-    """The legs of each group's first batches: as many whole ones as have at most ``most`` legs."""
-    sizes = legs.groupBy("group", "batch_id").count()
-    counted = running_totals(sizes, ["group"], ["batch_id"], {"so_far": F.col("count")}, like=legs)
-    firsts = counted.where(F.col("so_far") <= most).select("batch_id")
-    return lookup(legs, firsts, "batch_id", "left_semi", row_id="account_id")
-
-
 def _verdicts_in_order(legs: DataFrame) -> DataFrame:
     """Try each group's batches one by one. The caller has bounded them."""
     in_order = legs.repartition("group").sortWithinPartitions("group", "batch_id")

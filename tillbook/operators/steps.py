@@ -4,6 +4,7 @@ This is the only business logic that runs in Python. Whatever a column expressio
 judge has been judged before, and arrives as the row's ``defect``.
 """
 
+from collections.abc import Iterable
 from decimal import ROUND_HALF_UP, Decimal
 from types import SimpleNamespace
 from typing import NamedTuple
@@ -69,14 +70,21 @@ def post_entry(policy: Policy, state: State, entry) -> tuple:
 def try_leg(policy: Policy, state: State, leg) -> tuple:
     """Try a batch's entries on one account, and keep them unless one fails or it is vetoed."""
     trial = Trial(state)
-    for fields in leg.items:
+    if failure := first_failure(policy, trial, leg.items):
+        return failure
+    if not leg.vetoed:
+        trial.commit()
+    return None, None
+
+
+def first_failure(policy: Policy, trial: Trial, items: Iterable[dict]) -> tuple[int, str] | None:
+    """Post a leg's items to a trial until one fails, and return that one's id and the reason."""
+    for fields in items:
         item = SimpleNamespace(**fields)
         if reason := _entry_refusal(policy, trial, item):
             return item.entry_id, reason
         _post_and_charge(policy, trial, item, item.entries)
-    if not leg.vetoed:
-        trial.commit()
-    return None, None
+    return None
 
 
 def after_cheques(step: Step, state: State, row) -> tuple:

@@ -152,7 +152,7 @@ def post_atomic_batches(
         verdicts = atomic.judge_batches(screened, materialise(state, "state"), policy)
         verdicts = materialise(verdicts, "verdicts")
 
-        judged = lookup(screened.drop("flaw"), verdicts, "batch_id", row_id="entry_id")
+        judged = lookup(screened.drop("shared", "flaw"), verdicts, "batch_id", row_id="entry_id")
         release.append("refused_batches", judged.where(~F.col("committed")).drop("committed"))
         kept = materialise(judged.where("committed").select(*entries.columns, "batch_at"), "kept")
         decided = ledger.post_entries(kept, accounts, counted, atomic.ENTRY_ORDER, policy)

@@ -5,6 +5,7 @@ A state is a set of named numbers and texts. A name may come in parts, such as o
 
 from collections.abc import Iterable
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,8 @@ class State:
         self.values = values
         self.assumed = values.copy()
         self.overwritten: set[tuple[str, int]] = set()
+        # A step's own memory within one slice. It is not carried on, so only hints may rest on it.
+        self.notes: dict[str, Any] = {}
 
     def read(self, name: str, part: int = 0, default: Value = None) -> Value:
         place = (name, part)
@@ -91,6 +94,12 @@ class Trial:
         self._added[name, part] = self._added.get((name, part), 0) + change
         return self.tally(name, part)
 
+    def again(self, times: int) -> "Trial":
+        """A new trial that begins with these additions; ``times=-1`` takes committed ones back."""
+        trial = Trial(self._state)
+        trial._added = {place: times * change for place, change in self._added.items()}
+        return trial
+
     def commit(self) -> None:
         for (name, part), change in self._added.items():
             self._state.add(name, change, part)
