@@ -185,6 +185,34 @@ class SerialBank:
             decisions.append((request["amendment_id"], reason, *amounts, *after))
         return decisions
 
+    def amend_rows(self) -> list[tuple]:
+        """Per amendment of a logged row: its ids, reason, both amounts and the type afterwards."""
+        decisions, requests = [], self.once("txn_amendments", "amendment_id")
+        for request in sorted(requests, key=itemgetter("amended_at", "amendment_id")):
+            row = self.by_txn_id[request["txn_id"]]
+            before, reason = row["amount"], self.amendment_refusal(row, amended(row, request))
+            row.update({} if reason else amended(row, request))
+            ids = (request["amendment_id"], row["txn_id"])
+            decisions.append((*ids, reason, before, row["amount"], row["txn_type"]))
+        return decisions
+
+    def change_types(self) -> list[tuple]:
+        """Per change of type: its ids, the type before, the other such rows and the reason."""
+        decisions, requests = [], self.once("txn_amendments", "amendment_id")
+        for request in sorted(requests, key=itemgetter("amended_at", "amendment_id")):
+            row, new = self.by_txn_id.get(request["txn_id"]), request["new_txn_type"]
+            if row is None or new not in SIGNS:
+                continue
+            old, others, reason = row["txn_type"], None, None
+            if new != "CQD" and row["account_id"] is not None and row["txn_ts"]:
+                period = self.withdrawals_that_day(row) if new == "CW" else self.that_month(row)
+                others = sum(other["txn_type"] == new and other is not row for other in period)
+                reason = self.too_many(row | {"txn_type": new}) if old != new else None
+            row["txn_type"] = old if reason else new
+            ids = (request["amendment_id"], row["txn_id"], row["account_id"])
+            decisions.append((*ids, old, others, reason))
+        return decisions
+
     def clear_cheques(self) -> list[tuple]:
         """Per later notice: its ids, the amount, the outcome and both balances."""
         outcomes, decided, notices = [], set(), self.once("cheque_clearings", "clearing_id")

@@ -101,3 +101,32 @@ def test_fees_are_charged_and_refunded_once_under_their_day(spark, bank, out):
     assert corrections.post_amendments_with_fees(spark, folder, out).isEmpty()
     revisions = sorted(tuples(Books(spark, out).stored("fee_revisions")))
     assert revisions == [(2, 101, date(2024, 3, 5), 990), (3, 101, date(2024, 3, 5), -300)]
+
+
+def test_count_limits_on_changes_of_type_equal_a_serial_run(spark, any_bank):
+    decisions = corrections.amendment_limit_check(spark, any_bank)
+    assert_same_rows(tuples(decisions), SerialBank(any_bank).change_types())
+
+
+def test_a_fourth_withdrawal_is_held_back_until_a_place_is_free(spark, bank, out):
+    log = [txn(n, "CW" if n < 4 else None, 10, "2024-03-05") for n in range(1, 6)]
+    types = [(4, "cw "), (1, "CW"), (1, "CD"), (5, "cw"), (2, "XX"), (404, "CW"), (3, None)]
+    requests = [amendment(n, txn_id, None, new) for n, (txn_id, new) in enumerate(types)]
+    folder = bank(txn_log=log, txn_amendments=requests * 2)
+    decisions = corrections.amendment_limit_check(spark, folder, out)
+    assert by(decisions, "amendment_id", "txn_type_before", "other_rows", "reason") == {
+        0: (None, 3, "DAILY_WITHDRAWAL_COUNT"),
+        1: ("CW", 2, None),
+        2: ("CW", 0, None),
+        3: (None, 2, None),
+    }
+    corrections.amendment_limit_check(spark, folder, out)
+    books = Books(spark, out)
+    held_back = by(books.stored("over_limit_amendments"), "amendment_id", "new_txn_type", "reason")
+    assert held_back == {0: ("cw ", "DAILY_WITHDRAWAL_COUNT")}
+    screened = by(books.stored("screened_amendments"), "amendment_id", "txn_id", "new_txn_type")
+    assert screened == dict(enumerate(types[1:], 1))
+
+    applied = corrections.amend_transactions(spark, folder, out)
+    assert by(applied, "amendment_id").keys() == screened.keys()
+    assert [log_of(spark, out)[txn_id][0] for txn_id in (1, 4, 5)] == ["CD", None, "CW"]

@@ -6,25 +6,31 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.codes import is_teller
+from tillbook.functions.codes import TXN_TYPES, is_teller
 from tillbook.functions.money import signed_amount, total
 from tillbook.functions.rules import lacks_cheque_details
 from tillbook.operators import ledger, steps
 from tillbook.operators.changes import apply_updates, differs, last_changes
 from tillbook.operators.posting import BALANCES, move_balances
+from tillbook.operators.transitions import AMENDMENT_ORDER, starting_forms
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, lookup
+from tillbook.skew.fold import Foresight, Shortcut
 from tillbook.sources.scratch import materialise
 
-AMENDMENT_ORDER = ("amended_at", "amendment_id")
-
 
 def judge_amendments(
     amendments: DataFrame, log: DataFrame, users: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Try each row's amendments in turn, each on the row as the accepted ones left it."""
-    step = partial(steps.amend_row, policy)
-    fold = Fold("txn_id", AMENDMENT_ORDER, step, steps.AMENDMENT_READS, steps.AMENDMENT_RETURNS)
+    fold = Fold(
+        "txn_id",
+        AMENDMENT_ORDER,
+        partial(steps.amend_row, policy),
+        steps.AMENDMENT_READS,
+        steps.AMENDMENT_RETURNS,
+        foresight=Foresight(partial(starting_forms, policy=policy)),
+    )
     return fold.over(materialise(with_targets(amendments, log, users), "amendments")).select(
         *amendments.columns, "reason", "amount_before", "amount_after", "txn_type_after"
     )
@@ -38,12 +44,35 @@ def post_amendments(
     aimed = materialise(ledger.with_periods(aimed), "amendments")
     state = ledger.opening_state(tables["accounts"], tables["txn_log"], aimed)
     step, reads = partial(steps.post_amendment, policy), (*steps.AMENDMENT_READS, "day", "month")
-    fold = Fold("account_id", AMENDMENT_ORDER, step, reads, steps.REPOSTING_RETURNS)
+    # Where funds never run short, the rows' own rules give the true course from the start.
+    foresight = Foresight(partial(starting_forms, policy=policy), partial(step, check_funds=False))
+    returns, shortcut = steps.REPOSTING_RETURNS, Shortcut(step, reads)
+    fold = Fold("account_id", AMENDMENT_ORDER, step, reads, returns, shortcut, foresight)
     return fold.over(aimed, state).select(
         *amendments.columns, "account_id", "txn_ts", "reason", "adjustment", "fee_change", *BALANCES
     )
 
 
+def judge_type_changes(
+    amendments: DataFrame, log: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Try, in turn, the amendments that give a logged row a known type, against the count limits.
+
+    A row that leaves a type frees its place. ``other_rows`` is how many of the account's other rows
+    have the new type in that day or month, and null where no limit applies.
+    """
+    asked = amendments.where(F.col("new_txn_type").isin(*TXN_TYPES))
+    rows = named_rows(log, asked).select("txn_id", "account_id", "txn_ts", "txn_type")
+    aimed = ledger.with_periods(lookup(asked, rows, "txn_id", row_id="amendment_id"))
+    aimed = materialise(aimed, "amendments")
+    step, reads = partial(steps.change_type, policy), steps.RETYPING_READS
+    returns, shortcut = steps.RETYPING_RETURNS, Shortcut(step, reads)
+    fold = Fold("account_id", AMENDMENT_ORDER, step, reads, returns, shortcut)
+    return fold.over(aimed, ledger.tally_state(ledger.logged_tallies(log, aimed))).select(
+        "amendment_id", "txn_id", "account_id", "txn_type_before", "other_rows", "reason"
+    )
+
+
 def named_rows(log: DataFrame, amendments: DataFrame) -> DataFrame:
     """The rows of the log that some amendment names."""
     return log.join(amendments.select("txn_id").distinct(), "txn_id", "left_semi")

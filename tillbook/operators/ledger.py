@@ -76,7 +76,7 @@ def account_fold(
     """A fold of each account's writes that stays quick when a hot account lives at its floor."""
     step = partial(step, policy)
     condense = partial(contenders.condense, order=order, policy=policy, is_entry=is_entry)
-    shortcut = Shortcut(condense, partial(steps.after_cheques, step), (*reads, "carried"))
+    shortcut = Shortcut(partial(steps.after_cheques, step), (*reads, "carried"), condense)
     return Fold("account_id", order, step, reads, steps.POSTING_RETURNS, shortcut)
 
 

@@ -38,6 +38,8 @@ AMENDMENT_RETURNS = (
 REPOSTING_RETURNS = "reason string, " + ", ".join(
     f"{name} {WIDE_MONEY}" for name in ("adjustment", "fee_change", *BALANCES)
 )
+RETYPING_READS = ("account_id", "txn_id", "txn_type", "new_txn_type", "day", "month")
+RETYPING_RETURNS = "txn_type_before string, other_rows bigint, reason string"
 LEG_RETURNS = "failed_entry_id bigint, reason string"
 CLEARING_RETURNS = "outcome string, " + ", ".join(f"{name} {WIDE_MONEY}" for name in BALANCES)
 
@@ -49,7 +51,7 @@ _NO_FEE = Decimal(0)
 _CENT = Decimal("0.01")
 
 
-class _Form(NamedTuple):
+class Form(NamedTuple):
     """The two fields of a logged row that can be amended."""
 
     txn_type: str | None
@@ -59,6 +61,13 @@ class _Form(NamedTuple):
     def effect(self) -> Decimal | int:
         return _SIGNS.get(self.txn_type, 0) * (self.amount or 0)
 
+    def changed(self, change: "Form") -> "Form":
+        """The form with the fields that a change sets."""
+        return Form(
+            self.txn_type if change.txn_type is None else change.txn_type,
+            self.amount if change.amount is None else change.amount,
+        )
+
 
 def post_entry(policy: Policy, state: State, entry) -> tuple:
     """Judge one of an account's entries and, if it passes, post it and charge for it."""
@@ -106,17 +115,17 @@ def settle_cheque(state: State, notice) -> tuple:
     return CLEARED, state.add("cleared_balance", notice.amount), uncleared
 
 
-def post_amendment(policy: Policy, state: State, amendment) -> tuple:
+def post_amendment(policy: Policy, state: State, amendment, check_funds: bool = True) -> tuple:
     """Judge an amendment on its account's live balance, and post the difference and its fee."""
     if amendment.defect:
         return _outcome(state, amendment.defect)
     old, new = _forms(state, amendment)
     adjustment = new.effect - old.effect
-    if reason := _amendment_refusal(policy, amendment, old, new):
+    if reason := amendment_refusal(policy, amendment, old, new):
         return _outcome(state, reason)
     if state.read("status") != OPEN:
         return _outcome(state, "ACCOUNT_NOT_OPEN")
-    if new.txn_type == CASH_WITHDRAWAL and adjustment < 0:
+    if check_funds and new.txn_type == CASH_WITHDRAWAL and adjustment < 0:
         if _funds_refusal(policy, state, -adjustment):
             return _outcome(state, "BELOW_MINIMUM")
     return _outcome(state, None, adjustment, _repost(policy, state, amendment, old, new))
@@ -127,12 +136,43 @@ def amend_row(policy: Policy, state: State, amendment) -> tuple:
     if amendment.defect:
         return amendment.defect, None, None, None
     old, new = _forms(state, amendment)
-    if reason := _amendment_refusal(policy, amendment, old, new):
+    if reason := amendment_refusal(policy, amendment, old, new):
         return reason, old.amount, old.amount, old.txn_type
     _keep_form(state, amendment)
     return None, old.amount, new.amount, new.txn_type
 
 
+def amendment_refusal(policy: Policy, amendment, old: Form, new: Form) -> str | None:
+    """The first rule on the row itself that its new form would break, if any."""
+    if new.txn_type is not None and new.txn_type not in _SIGNS:
+        return "BAD_TYPE"
+    if new.amount is not None and new.amount < 0:
+        return "NEGATIVE_AMOUNT"
+    if new.txn_type == CHEQUE_DEPOSIT and amendment.lacks_cheque:
+        return "CHEQUE_DETAILS"
+    if amendment.by_teller and old.amount is not None:
+        if abs(new.amount - old.amount) > policy.teller_tolerance * old.amount:
+            return "TELLER_LIMIT"
+    return None
+
+
+def change_type(policy: Policy, state: State, amendment) -> tuple:
+    """Give a row a new type, unless its account has had its fill of that type in the period."""
+    old = state.read("txn_type", amendment.txn_id, amendment.txn_type)
+    new, others = amendment.new_txn_type, None
+    if amendment.account_id is not None and amendment.day is not None:
+        if new == CASH_WITHDRAWAL:
+            others = int(state.tally("withdrawals", amendment.day)) - (old == new)
+        elif new == CASH_DEPOSIT:
+            others = int(state.tally("deposits", amendment.month)) - (old == new)
+        if old != new and (reason := _count_refusal(policy, state, amendment, new)):
+            return old, others, reason
+        _use_allowance(state, amendment, old, None, times=-1)
+        _use_allowance(state, amendment, new, None)
+    state.put("txn_type", new, amendment.txn_id)
+    return old, others, None
+
+
 def apply_write(policy: Policy, state: State, write) -> tuple:
     """Apply one of an account's writes, of any kind."""
     if write.kind == TRANSACTION:
@@ -213,29 +253,13 @@ def _cash_fee(policy: Policy, withdrawn: Decimal | int) -> Decimal:
     return (chargeable * policy.withdrawal_fee_rate).quantize(_CENT, ROUND_HALF_UP)
 
 
-def _forms(state: State, amendment) -> tuple[_Form, _Form]:
+def _forms(state: State, amendment) -> tuple[Form, Form]:
     """The amended row as it stands, and as it would become."""
-    old = _Form(
+    old = Form(
         state.read("txn_type", amendment.txn_id, amendment.txn_type),
         state.read("amount", amendment.txn_id, amendment.amount),
     )
-    return old, _Form(
-        old.txn_type if amendment.new_txn_type is None else amendment.new_txn_type,
-        old.amount if amendment.new_amount is None else amendment.new_amount,
-    )
-
-
-def _amendment_refusal(policy: Policy, amendment, old: _Form, new: _Form) -> str | None:
-    if new.txn_type is not None and new.txn_type not in _SIGNS:
-        return "BAD_TYPE"
-    if new.amount is not None and new.amount < 0:
-        return "NEGATIVE_AMOUNT"
-    if new.txn_type == CHEQUE_DEPOSIT and amendment.lacks_cheque:
-        return "CHEQUE_DETAILS"
-    if amendment.by_teller and old.amount is not None:
-        if abs(new.amount - old.amount) > policy.teller_tolerance * old.amount:
-            return "TELLER_LIMIT"
-    return None
+    return old, old.changed(Form(amendment.new_txn_type, amendment.new_amount))
 
 
 def _keep_form(state: State, amendment) -> None:
@@ -251,7 +275,7 @@ def _amend_and_repost(policy: Policy, state: State, write) -> tuple:
     if state.read("status") != OPEN:
         return _outcome(state, "ACCOUNT_NOT_OPEN")
     old, new = _forms(state, write)
-    reason = _amendment_refusal(policy, write, old, new)
+    reason = amendment_refusal(policy, write, old, new)
     if reason is None and write.day is not None and new.txn_type != old.txn_type:
         reason = _count_refusal(policy, state, write, new.txn_type)
     if reason is None and new.effect < old.effect:
@@ -261,7 +285,7 @@ def _amend_and_repost(policy: Policy, state: State, write) -> tuple:
     return _outcome(state, None, _NO_FEE, _repost(policy, state, write, old, new))
 
 
-def _repost(policy: Policy, state: State, amendment, old: _Form, new: _Form) -> Decimal:
+def _repost(policy: Policy, state: State, amendment, old: Form, new: Form) -> Decimal:
     """Reverse a row's old form, post the new one, and return the change in its day's cash fee."""
     _keep_form(state, amendment)
     fee_change = _NO_FEE

@@ -13,7 +13,7 @@ from tillbook.plans.bookkeeping import Bookkeeper, bookkeeping
 from tillbook.plans.requests import pending_amendments, require_true_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
-from tillbook.sources.journals import AMENDED, UNPOSTED_CORRECTIONS
+from tillbook.sources.journals import AMENDED, OVER_LIMIT, UNPOSTED_CORRECTIONS
 
 
 def amend_transactions(
@@ -120,6 +120,31 @@ def post_amendments_with_fees(
     return decisions.select("amendment_id", "reason", "adjustment", "fee_change", *posting.BALANCES)
 
 
+def amendment_limit_check(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Refuse corrections whose new type would be one cash withdrawal or deposit too many.
+
+    Those go to ``over_limit_amendments`` with their reason, and no job applies them afterwards.
+    ``screened_amendments`` holds all the others as they were sent, which is what those jobs take.
+    """
+    books = Books.for_job(spark, input_dir, output_dir)
+    with books.release("amendment_limit_check") as release:
+        pending = pending_amendments(books)
+        judged = amendments.judge_type_changes(pending, books.read("txn_log"), policy)
+        decisions = release.replace("type_change_decisions", judged).read()
+        sent = books.stored("txn_amendments").dropDuplicates(["amendment_id"])
+        sent = sent.join(pending, "amendment_id", "left_semi")
+        refusals = decisions.select("amendment_id", "reason").dropna()
+        release.append(OVER_LIMIT, sent.join(refusals, "amendment_id"))
+        release.replace("screened_amendments", sent.join(refusals, "amendment_id", "left_anti"))
+    return decisions
+
+
 def teller_amendment_audit(
     spark: SparkSession, input_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

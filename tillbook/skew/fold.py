@@ -7,13 +7,13 @@ A hot key is cut into slices that are folded in parallel, each from a guess of t
 starts with. The slices report what they did to the state, a window adds those reports up into
 better guesses, and the slices that guessed wrong are folded again. When no guess changes, the
 result is exactly that of one serial fold. Where decisions don't hang on the exact balance, about
-three passes settle any number of slices. Where they do, a fold that can condense its rows takes its
-next guesses from those, and is settled as quickly. At worst, the slices settle one after another.
+three passes settle any number of slices. Where they do, a ``Foresight`` gives better first guesses
+and a ``Shortcut`` better later ones. At worst, the slices settle one after another.
 """
 
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import cloudpickle
@@ -40,6 +40,18 @@ _LOOK_AHEAD = 4
 _ENDING = f"overwritten boolean, end_number {WIDE_MONEY}, end_text string"
 
 
+@dataclass(frozen=True)
+class Foresight:
+    """A way to know some of the values that each slice starts with before folding any.
+
+    ``guess`` makes their state rows from the sliced rows and the key's name. A ``rehearsal`` is a
+    step that needs no other values to decide; one pass of it supplies the guesses for those.
+    """
+
+    guess: Callable[[DataFrame, str], DataFrame]
+    rehearsal: Step | None = None
+
+
 @dataclass(frozen=True)
 class Shortcut:
     """A way to follow a hot key from end to end in a few of its rows.
@@ -48,9 +60,9 @@ class Shortcut:
     them to about the same states. Those only serve as guesses, so they cannot change the result.
     """
 
-    condense: Callable[[DataFrame], DataFrame]
     step: Step
     reads: Sequence[str]
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
     # A key that keeps more rows than this is too long for one task, and gets no shortcut.
     most_rows: int = 2_000_000
 
@@ -69,6 +81,7 @@ class Fold:
     reads: Sequence[str]
     returns: str
     shortcut: Shortcut | None = None
+    foresight: Foresight | None = None
 
     def over(
         self, rows: DataFrame, state: DataFrame | None = None, like: DataFrame | None = None
@@ -98,12 +111,12 @@ class Fold:
     def _walker(self) -> Walker:
         return Walker((self.key, SLICE), self.step, self.reads)
 
-    def _settle(self, rows: DataFrame, first_guess: DataFrame) -> DataFrame:
+    def _settle(self, rows: DataFrame, origins: DataFrame) -> DataFrame:
         """Find the true starting state of every slice of the hot keys."""
         group = F.struct(self.key, SLICE)
         is_stale = group == F.col("_group")
         place_in_key = F.row_number().over(Window.partitionBy(self.key).orderBy(SLICE))
-        reports = materialise(self._report(rows, first_guess), "slice-reports")
+        reports = materialise(self._report(rows, self._first_guess(rows, origins)), "slice-reports")
         wrong_counts = []
         while True:
             guesses = self._next_guesses(reports)
@@ -120,7 +133,7 @@ class Fold:
             wrong = rows.sparkSession.createDataFrame(pinned, wrong.schema)
             stale = F.broadcast(wrong.where(F.col("_place") <= _reach(wrong_counts)))
             if self.shortcut and len(wrong_counts) == _PASSES_BEFORE_SHORTCUT:
-                reports = self._by_shortcut(rows, first_guess, reports, wrong)
+                reports = self._by_shortcut(rows, origins, reports, wrong)
                 continue
             again = self._report(
                 rows.join(stale, is_stale, "left_semi"),
@@ -129,6 +142,15 @@ class Fold:
             kept = reports.join(stale, is_stale, "left_anti")
             reports = materialise(kept.unionByName(again), "slice-reports")
 
+    def _first_guess(self, rows: DataFrame, origins: DataFrame) -> DataFrame:
+        if self.foresight is None:
+            return origins
+        guess = origins.unionByName(self.foresight.guess(rows, self.key))
+        if self.foresight.rehearsal is None:
+            return guess
+        reports = replace(self, step=self.foresight.rehearsal)._report(rows, guess)
+        return self._next_guesses(reports).drop("corrected")
+
     def _by_shortcut(
         self, rows: DataFrame, origins: DataFrame, reports: DataFrame, wrong: DataFrame
     ) -> DataFrame:

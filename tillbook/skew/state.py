@@ -3,7 +3,7 @@
 A state is a set of named numbers and texts. A name may come in parts, such as one count per day.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from decimal import Decimal
 from typing import Any
 
@@ -76,6 +76,21 @@ class State:
         self.overwritten.add((name, part))
 
 
+class Watched(State):
+    """A state's own values, each of which is reported as it stands when it is first used here."""
+
+    def __init__(self, state: State, report: Callable[[tuple[str, int], Value], None]):
+        super().__init__({})
+        self.values, self._report = state.values, report
+
+    def read(self, name: str, part: int = 0, default: Value = None) -> Value:
+        place = (name, part)
+        if place not in self.assumed:
+            self.assumed[place] = self.values.setdefault(place, default)
+            self._report(place, self.values[place])
+        return self.values[place]
+
+
 class Trial:
     """Additions to a state that are held back until they are committed."""
 

@@ -12,7 +12,7 @@ from typing import Any
 import pyarrow as pa
 
 from tillbook.functions.money import DECIMAL_DIGITS
-from tillbook.skew.state import NAME, STATE_COLUMNS, State, Value
+from tillbook.skew.state import NAME, STATE_COLUMNS, State, Value, Watched
 
 Batches = Iterable[pa.RecordBatch]
 Step = Callable[[State, Any], tuple]
@@ -44,18 +44,24 @@ class Walker:
                 lines.clear()
 
     def trace(self, column: str, schema: pa.Schema, batches: Batches) -> Batches:
-        """Each group's state values as they stand wherever ``column`` takes a new value."""
+        """Each group's state wherever ``column`` takes a new value.
+
+        That covers the values that the group started with, and those used before the next change.
+        """
         lines: list[tuple] = []
-        marks, reached = [*self._group_columns, column], None
+        marks, reached, watched = [*self._group_columns, column], None, None
         as_row = namedtuple("Row", self._reads)._make
 
+        def note(place: tuple, value: Value) -> None:
+            lines.append((*reached, *place, *_number_and_text(value)))
+
         def step(state: State, row: tuple) -> tuple:
-            nonlocal reached
+            nonlocal reached, watched
             if row[: len(marks)] != reached:
-                reached = row[: len(marks)]
-                for place, value in state.values.items():
-                    lines.append((*reached, *place, *_number_and_text(value)))
-            return self._step(state, as_row(row[len(marks) :]))
+                reached, watched = row[: len(marks)], Watched(state, note)
+                for place in state.assumed:
+                    watched.read(*place)
+            return self._step(watched, as_row(row[len(marks) :]))
 
         tracer = Walker(self._group_columns, step, [*marks, *self._reads])
         for _ in tracer._walk(batches, lambda group, state: None):
