@@ -1,6 +1,7 @@
 """Ways to look at and compare results."""
 
 import re
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -21,6 +22,8 @@ AS_IF_HUGE = {
     TASK_ROWS: "8",
 }
 
+_ONE_AT_A_TIME = threading.Lock()
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
@@ -44,7 +47,8 @@ def plan_of(rows: DataFrame) -> str:
 
 def rows_scanned(rows: DataFrame, table: str) -> int:
     """Run a query, and count the rows that come out of the files of one table."""
-    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+    static = {"spark.sql.adaptive.enabled": "false"}
+    with _ONE_AT_A_TIME, session_settings(rows.sparkSession, static):
         query = rows.select("*")
         query.collect()
     leaves = query._jdf.queryExecution().executedPlan().collectLeaves()

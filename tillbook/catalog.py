@@ -10,6 +10,7 @@ from tillbook.plans import (
     audits,
     branches,
     cheques,
+    closing,
     corrections,
     customers,
     feed,
@@ -31,7 +32,7 @@ from tillbook.streaming import log as log_streams
 Job = Callable[..., DataFrame]
 
 _MODULES = (
-    *(loading, feed, corrections, cheques, masters, replay, fees, statements, loans),
+    *(loading, feed, corrections, cheques, masters, replay, fees, closing, statements, loans),
     *(audits, search, views, branches, customers, products, report_pack, insight),
     *(feed_streams, log_streams),
 )

@@ -42,10 +42,14 @@ def statement_text(accounts: DataFrame, log: DataFrame, month: Period) -> DataFr
 
 
 def complete_statement_text(
-    accounts: DataFrame, log: DataFrame, month: Period, policy: Policy = DEFAULT_POLICY
+    accounts: DataFrame,
+    log: DataFrame,
+    month: Period,
+    opening: DataFrame | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """``statement_text`` with running and closing balances, and the days below the minimum."""
-    body = materialise(lines(accounts, log, month), "statement-lines")
+    body = materialise(lines(accounts, log, month, opening), "statement-lines")
     lowest = body.groupBy("account_id", day_of("txn_ts").alias("day")).agg(
         F.min("running_balance").alias("lowest")
     )
@@ -58,7 +62,7 @@ def complete_statement_text(
         F.array(line("Closing Balance :", money_text("closing_balance"))),
     )
     with_balance = line(_txn_line(), " " * 8, money_text("running_balance"))
-    figures = summaries(accounts, log, month).join(days, "account_id", "left")
+    figures = summaries(accounts, log, month, opening).join(days, "account_id", "left")
     return _printed(body, with_balance, figures, footer)
 
 

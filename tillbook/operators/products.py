@@ -1,4 +1,7 @@
-"""Product reports. A transaction belongs to the product of its account."""
+"""Product reports. A transaction belongs to the product of its account.
+
+Each takes the log, or a summary that adds up like it over the period in question.
+"""
 
 from datetime import date
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
 from tillbook.functions.money import or_zero, signed_amount
 from tillbook.functions.periods import Period, during, month_of, months_since
+from tillbook.operators.summary import weighted
 
 
 def most_accounts(products: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -24,12 +28,12 @@ def most_accounts(products: DataFrame, accounts: DataFrame) -> DataFrame:
 def monthly_counts(log: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """``txns`` per product and ``month`` with any. The log is reduced before it meets accounts."""
     return (
-        during(log, period)
+        during(weighted(log), period)
         .groupBy("account_id", month_of("txn_ts").alias("month"))
-        .count()
+        .agg(F.sum("txns").alias("txns"))
         .join(accounts, "account_id")
         .groupBy("product_id", "month")
-        .agg(F.sum("count").alias("txns"))
+        .agg(F.sum("txns").alias("txns"))
     )
 
 
@@ -110,10 +114,10 @@ def trend_lines(
 def flows(products: DataFrame, accounts: DataFrame, log: DataFrame, period: Period) -> DataFrame:
     """Every product's transactions in a period, and the money paid in, paid out and kept."""
     per_account = (
-        during(log, period)
+        during(weighted(log), period)
         .groupBy("account_id")
         .agg(
-            F.count("*").alias("txns"),
+            F.sum("txns").alias("txns"),
             F.sum(F.when(is_type(CASH_WITHDRAWAL), F.col("amount"))).alias("withdrawn"),
             F.sum(signed_amount()).alias("net"),
         )

@@ -1,6 +1,7 @@
 """Monthly statements for all accounts at once.
 
-Balances here are rebuilt from the log: an account stands at 0 before its first dated row.
+Balances here follow from the log: an account stands at 0 before its first dated row. Given the
+``opening`` balances of the accounts that have earlier rows, only the month itself is read.
 """
 
 from datetime import date, timedelta
@@ -26,17 +27,19 @@ def last_day(period: Period) -> date:
     return period.end.date() - timedelta(1)
 
 
-def summaries(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
+def summaries(
+    accounts: DataFrame, log: DataFrame, month: Period, opening: DataFrame | None = None
+) -> DataFrame:
     """Every account's header, counts by type, and balances at both ends of the month."""
     inside = month.covers("txn_ts")
     figures = (
-        during(log, Period(end=month.end))
+        _postings(log, month, opening)
         .groupBy("account_id")
         .agg(
             F.count_if(inside).alias("txn_count"),
             *counts_by_type(inside),
-            total(F.when(~inside, signed_amount())).alias("opening_balance"),
-            total(signed_amount()).alias("closing_balance"),
+            total(F.when(~inside, F.col("change"))).alias("opening_balance"),
+            total("change").alias("closing_balance"),
         )
     )
     period_end = F.lit(last_day(month))
@@ -52,9 +55,11 @@ def summaries(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
     )
 
 
-def lines(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
+def lines(
+    accounts: DataFrame, log: DataFrame, month: Period, opening: DataFrame | None = None
+) -> DataFrame:
     """The month's transactions, numbered within each account, with the balance after each."""
-    return _with_running_balance(accounts.select("account_id"), log, month).select(
+    return _with_running_balance(accounts.select("account_id"), log, month, opening).select(
         "account_id",
         "line_no",
         "txn_id",
@@ -67,12 +72,16 @@ def lines(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
 
 
 def days_below_minimum(
-    accounts: DataFrame, log: DataFrame, month: Period, policy: Policy = DEFAULT_POLICY
+    accounts: DataFrame,
+    log: DataFrame,
+    month: Period,
+    opening: DataFrame | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The days on which a line left an account under its product's minimum, even briefly."""
     bound = accounts.select("account_id", product_minimum(policy).alias("minimum")).dropna()
     return (
-        _with_running_balance(bound, log, month)
+        _with_running_balance(bound, log, month, opening)
         .where(F.col("running_balance") < F.col("minimum"))
         .groupBy("account_id", day_of("txn_ts").alias("txn_date"))
         .agg(F.count("*").alias("lines_below"), F.min("running_balance").alias("lowest_balance"))
@@ -80,7 +89,11 @@ def days_below_minimum(
 
 
 def daily_balance_figures(
-    accounts: DataFrame, log: DataFrame, month: Period, policy: Policy = DEFAULT_POLICY
+    accounts: DataFrame,
+    log: DataFrame,
+    month: Period,
+    opening: DataFrame | None = None,
+    policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Every account's mean and lowest end-of-day balance, and its days under the minimum.
 
@@ -91,9 +104,9 @@ def daily_balance_figures(
     month_days = (end - first).days
     by_day = Window.partitionBy("account_id").orderBy("day")
     spells = (
-        during(log, Period(end=month.end))
+        _postings(log, month, opening)
         .groupBy("account_id", F.greatest(day_of("txn_ts"), F.lit(first)).alias("day"))
-        .agg(F.sum(signed_amount()).alias("change"))
+        .agg(F.sum("change").alias("change"))
         .select(
             "account_id",
             F.sum("change").over(by_day).alias("balance"),
@@ -129,15 +142,24 @@ def numbered(txns: DataFrame, starts: DataFrame) -> DataFrame:
     return running.where((is_line == 1) & (F.col("has_start") == 1))
 
 
-def _with_running_balance(accounts: DataFrame, log: DataFrame, month: Period) -> DataFrame:
+def _postings(log: DataFrame, month: Period, opening: DataFrame | None) -> DataFrame:
+    """Each ``change`` in balance up to the end of the month. An opening balance has no date."""
+    if opening is None:
+        return during(log, Period(end=month.end)).withColumn("change", signed_amount())
+    txns = during(log, month).withColumn("change", signed_amount())
+    return txns.unionByName(opening.toDF("account_id", "change"), allowMissingColumns=True)
+
+
+def _with_running_balance(
+    accounts: DataFrame, log: DataFrame, month: Period, opening: DataFrame | None
+) -> DataFrame:
     """``numbered`` with a ``running_balance`` that starts from the balance brought forward."""
-    brought_forward = (
-        during(log, Period(end=month.start))
-        .groupBy("account_id")
-        .agg(total(signed_amount()).alias("running_balance"))
-    )
+    if opening is None:
+        earlier = during(log, Period(end=month.start))
+        opening = earlier.groupBy("account_id").agg(total(signed_amount()))
+    starts = accounts.join(opening.toDF("account_id", "running_balance"), "account_id", "left")
     txns = during(log, month).select(*LINE_COLUMNS, wide(signed_amount()).alias("running_balance"))
-    return numbered(txns, accounts.join(brought_forward, "account_id", "left"))
+    return numbered(txns, starts)
 
 
 def _days_where(condition: Column) -> Column:

@@ -29,10 +29,14 @@ def added(txns: DataFrame) -> DataFrame:
     return weighted(txns).select(*_FIELDS, *_FIGURES).withColumn("amount", wide(F.col("amount")))
 
 
+def taken_back(txns: DataFrame) -> DataFrame:
+    """The rows that cancel some transactions, or rows of a summary."""
+    return added(txns).withColumns({name: -F.col(name) for name in _FIGURES})
+
+
 def corrected(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that take back the old form of some transactions and add the new one."""
-    taken_back = added(before).withColumns({name: -F.col(name) for name in _FIGURES})
-    return added(after).unionByName(taken_back)
+    return added(after).unionByName(taken_back(before))
 
 
 def summarise(txns: DataFrame) -> DataFrame:

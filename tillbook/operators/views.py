@@ -1,10 +1,11 @@
-"""The five standing views of the books."""
+"""The five standing views of the books. Those by account take a summary in place of the log too."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import signed_amount, total
 from tillbook.functions.periods import Period, during
+from tillbook.operators.summary import weighted
 
 
 def details(accounts: DataFrame) -> DataFrame:
@@ -14,8 +15,8 @@ def details(accounts: DataFrame) -> DataFrame:
 
 def activity_totals(log: DataFrame) -> DataFrame:
     """Each account id's number of rows, latest time and net postings. Takes a stream too."""
-    return log.groupBy("account_id").agg(
-        F.count("*").alias("txn_count"),
+    return weighted(log).groupBy("account_id").agg(
+        F.sum("txns").alias("txn_count"),
         F.max("txn_ts").alias("last_txn_at"),
         total(signed_amount()).alias("net_amount"),
     )
@@ -48,5 +49,7 @@ def accounts_by_holder(accounts: DataFrame) -> DataFrame:
 
 def totals_by_type(log: DataFrame, period: Period, within: str) -> DataFrame:
     """The unsigned amounts of a period per type, within each account or branch."""
-    in_period = during(log, period)
-    return in_period.groupBy("txn_type", within).agg(total("amount").alias("total_amount"))
+    # In a summary, corrections may have taken back all of a group's rows, or all of its amounts.
+    total_amount = F.when(F.sum("amounts") > 0, total("amount")).alias("total_amount")
+    groups = during(weighted(log), period).groupBy("txn_type", within)
+    return groups.agg(total_amount, F.sum("txns").alias("txns")).where("txns > 0").drop("txns")

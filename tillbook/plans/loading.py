@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.codes import normalise_codes
 from tillbook.operators.audits import control_totals
+from tillbook.operators.summary import summarise
 from tillbook.sources.books import Books
-from tillbook.sources.journals import OutOfStepError, records_a_change
+from tillbook.sources.journals import LOG_SUMMARY, OutOfStepError, records_a_change
 from tillbook.sources.schemas import STORED_TABLES
 
 
@@ -16,7 +17,9 @@ def load_bank_tables(
 ) -> DataFrame:
     """Store the seven tables with normalised codes, and return control totals of the copies.
 
-    The log is stored by month, so that later jobs read only the months that they ask about.
+    The log is stored by month, so that later jobs read only the months that they ask about, and
+    summed up as ``log_summary``, so that reports over whole months need not read it at all.
+
     A missing column or a wrong type fails the job. A rerun replaces the copies, unless other jobs
     have changed them since: that would erase their work, so it raises ``OutOfStepError``.
     """
@@ -32,5 +35,6 @@ def load_bank_tables(
         for name, rows in delivered.items():
             source.verify(name)
             release.replace(name, normalise_codes(rows), by_month=name == "txn_log")
+        release.replace(LOG_SUMMARY, summarise(source.read("txn_log")), by_month=True)
     totals = (control_totals(name, books.stored(name), rows) for name, rows in delivered.items())
     return reduce(DataFrame.unionByName, totals)

@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.periods import Period
-from tillbook.operators import products
+from tillbook.operators import cohorts, products
+from tillbook.plans.history import summed_log
 from tillbook.policy import DEFAULT_AS_OF
 from tillbook.sources.books import Books
 
@@ -20,7 +21,8 @@ def top_product_by_activity(
     spark: SparkSession, input_dir: str, *, as_of: datetime = DEFAULT_AS_OF, months: int = 6
 ) -> DataFrame:
     """Find the product with the most transactions per month over the last rolling months."""
-    return products.most_active(*_inputs(spark, input_dir), Period.last(as_of, months=months))
+    period = Period.last(as_of, months=months)
+    return products.most_active(*_inputs(spark, input_dir, period), period)
 
 
 def rising_products(
@@ -42,7 +44,7 @@ def product_year_to_date(
 ) -> DataFrame:
     """Total what was paid into and out of each product since the start of the year."""
     year_so_far = Period(datetime(as_of.year, 1, 1), as_of)
-    return products.flows(*_inputs(spark, input_dir), year_so_far)
+    return products.flows(*_inputs(spark, input_dir, year_so_far), year_so_far)
 
 
 def account_opening_counts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -50,6 +52,15 @@ def account_opening_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return products.opening_counts(Books(spark, input_dir).read("accounts"))
 
 
-def _inputs(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+def opening_cohort_retention(
+    spark: SparkSession, input_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Follow each product's monthly intake: how many accounts transact, and how many still will."""
+    books = Books(spark, input_dir)
+    return cohorts.retention(books.read("accounts"), summed_log(books), as_of)
+
+
+def _inputs(spark: SparkSession, input_dir: str, period: Period = Period()) -> list[DataFrame]:
+    """The tables for a report over a period, or over any whole months."""
     books = Books(spark, input_dir)
-    return [books.read(name) for name in ("products", "accounts", "txn_log")]
+    return [books.read("products"), books.read("accounts"), summed_log(books, period)]

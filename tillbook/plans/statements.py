@@ -1,6 +1,7 @@
 """Statements of the calendar month before ``as_of``, for every account or for one.
 
-Each is published under its month, so a rerun replaces that month and no other.
+Each is published under its month, so a rerun replaces that month and no other. On books that have
+been loaded or closed, only that month of the log is read.
 """
 
 from datetime import datetime
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.periods import Period
 from tillbook.operators import documents, statements
+from tillbook.plans.history import brought_forward
 from tillbook.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from tillbook.sources.books import Books
 
@@ -28,7 +30,7 @@ def monthly_statements(
     """Summarise each account's month: header, counts by type, opening and closing balance."""
     books, month = Books.for_job(spark, input_dir, output_dir), Period.month(as_of, -1)
     with books.release("monthly_statements") as release:
-        summaries = statements.summaries(*_inputs(books, account_id), month)
+        summaries = statements.summaries(*_inputs(books, month, account_id))
         output = release.replace(_table("monthly_statements", month, account_id), summaries)
     return output.read()
 
@@ -44,7 +46,7 @@ def statement_lines(
     """List each account's numbered transactions of the month, with the running balance."""
     books, month = Books.for_job(spark, input_dir, output_dir), Period.month(as_of, -1)
     with books.release("statement_lines") as release:
-        lines = statements.lines(*_inputs(books, account_id), month)
+        lines = statements.lines(*_inputs(books, month, account_id))
         output = release.replace(_table("statement_lines", month, account_id), lines)
     return output.read()
 
@@ -65,7 +67,8 @@ def statement_documents(
     """
     books, month = Books.for_job(spark, input_dir, output_dir), Period.month(as_of, -1)
     with books.release("statement_documents") as release:
-        rendered = documents.statement_text(*_inputs(books, account_id), month)
+        accounts, log, *_ = _inputs(books, month, account_id)
+        rendered = documents.statement_text(accounts, log, month)
         text = release.replace(_table("statement_text", month, account_id), rendered).read()
         framed = documents.framed_statements(text, month, bank_name, closing_message)
         release.replace_text(_table("statement_documents", month, account_id), framed)
@@ -89,7 +92,7 @@ def complete_statement_documents(
     """
     books, month = Books.for_job(spark, input_dir, output_dir), Period.month(as_of, -1)
     with books.release("complete_statement_documents") as release:
-        rendered = documents.complete_statement_text(*_inputs(books, account_id), month, policy)
+        rendered = documents.complete_statement_text(*_inputs(books, month, account_id), policy)
         table = _table("complete_statement_text", month, account_id)
         text = release.replace(table, rendered).read()
         frame = (bank_name, closing_message, documents.COMPLETE_HEADING)
@@ -107,8 +110,8 @@ def below_minimum_dates(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """List the days of the month on which an account dipped below its product's minimum."""
-    inputs = _inputs(Books(spark, input_dir), account_id)
-    return statements.days_below_minimum(*inputs, Period.month(as_of, -1), policy)
+    inputs = _inputs(Books(spark, input_dir), Period.month(as_of, -1), account_id)
+    return statements.days_below_minimum(*inputs, policy)
 
 
 def average_daily_balances(
@@ -120,16 +123,20 @@ def average_daily_balances(
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Give each account's mean and lowest end-of-day balance, and its days under the minimum."""
-    inputs = _inputs(Books(spark, input_dir), account_id)
-    return statements.daily_balance_figures(*inputs, Period.month(as_of, -1), policy)
+    inputs = _inputs(Books(spark, input_dir), Period.month(as_of, -1), account_id)
+    return statements.daily_balance_figures(*inputs, policy)
 
 
-def _inputs(books: Books, account_id: int | None) -> list[DataFrame]:
-    """The accounts and the log, narrowed to one account if it is named."""
-    tables = [books.read("accounts"), books.read("txn_log")]
-    if account_id is None:
-        return tables
-    return [rows.where(F.col("account_id") == account_id) for rows in tables]
+def _inputs(books: Books, month: Period, account_id: int | None) -> tuple:
+    """The accounts, the log, the month and its opening balances, of one account if it is named."""
+
+    def narrowed(rows: DataFrame | None) -> DataFrame | None:
+        if rows is None or account_id is None:
+            return rows
+        return rows.where(F.col("account_id") == account_id)
+
+    accounts, log = (narrowed(books.read(name)) for name in ("accounts", "txn_log"))
+    return accounts, log, month, narrowed(brought_forward(books, month))
 
 
 def _table(kind: str, month: Period, account_id: int | None) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.periods import Period
 from tillbook.operators import views
+from tillbook.plans.history import summed_log
 from tillbook.policy import DEFAULT_AS_OF
 from tillbook.sources.books import Books
 
@@ -18,7 +19,7 @@ def account_details(spark: SparkSession, input_dir: str) -> DataFrame:
 def account_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each account's last transaction time and number of transactions."""
     books = Books(spark, input_dir)
-    return _named("account_activity", views.activity(books.read("accounts"), books.read("txn_log")))
+    return _named("account_activity", views.activity(books.read("accounts"), summed_log(books)))
 
 
 def branch_product_balances(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def current_month_totals(
     spark: SparkSession, input_dir: str, *, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Sum the current calendar month's amounts by type and account."""
-    log = Books(spark, input_dir).read("txn_log")
+    log = summed_log(Books(spark, input_dir), Period.month(as_of))
     totals = views.totals_by_type(log, Period.month(as_of), within="account_id")
     return _named("current_month_totals", totals)
 

@@ -37,6 +37,9 @@ CHARGED_AMENDMENTS = "charged_amendments"
 # Summaries of all changes to the log since it was loaded, and of those that the last close lacks.
 LOG_SUMMARY = "log_summary"
 SINCE_CLOSE = "changes_since_close"
+# Each account's closed months, and the latest of those months.
+MONTH_ENDS = "month_ends"
+CLOSED_THROUGH = "closed_through"
 
 # Tables that show that the stored tables have moved on from those that were delivered.
 _TRACES = (POSTED, LOGGED, AMENDED, CHANGED, CLOSURES, DELETED, NOTICES)
