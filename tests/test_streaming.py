@@ -16,6 +16,7 @@ from tillbook.catalog import sql_of
 from tillbook.sources.schemas import SchemaError
 from tillbook.streaming import feed, log
 from tillbook.streaming.runner import Pace
+from tillbook.streaming.seen import first_arrivals
 
 ONE_BY_ONE = Pace(files_per_delivery=1)
 
@@ -148,3 +149,29 @@ def test_entries_are_routed_to_three_outputs(spark, bank, out, job, prefix):
         "rejected": {3: "ACCOUNT_NOT_OPEN"},
         "high_value": {2: None},
     }
+
+
+def test_odd_ids_and_values_pass_once_and_unchanged(spark, bank, out):
+    ids = (-(2**63), -4097, -1, 0, 4095, 4096, 2**63 - 1)
+    odd = {"branch_id": ' É"\\\n', "txn_ts": "2024-03-10 02:30:00.000001"}
+    rows = [entry(n, "CD", "999999999999999.9999", user_id=n) | odd for n in ids]
+    rows.append(entry(7, None, "0.0001", user_id=None, branch_id=""))
+    folder = bank(txn_feed=None)
+    Sender(folder, "txn_feed", rows[::2] + rows * 2, files=3).send(3)
+    feed.stream_validate_and_route(spark, folder, out, pace=ONE_BY_ONE)
+    sent = arrow_table("txn_feed", rows)
+    routed = feed._routed(Books(spark, out), "screened").select(*sent.column_names)
+    assert_same_rows(tuples(routed), tuples(sent))
+
+
+def test_seen_ids_take_far_less_state_than_a_row_each(spark, tmp_path):
+    ids = spark.range(200_000).sample(0.5, seed=1)
+    ids.write.parquet(str(tmp_path / "ids"))
+    stream, sizes = spark.readStream.schema(ids.schema).parquet(str(tmp_path / "ids")), {}
+    for name, once in (("bitmaps", first_arrivals(stream, "id")), ("rows", stream.distinct())):
+        writer = once.writeStream.format("noop").trigger(availableNow=True)
+        writer.start(checkpointLocation=str(tmp_path / name)).awaitTermination()
+        files = (path for path in (tmp_path / name / "state").rglob("*") if path.is_file())
+        sizes[name] = sum(path.stat().st_size for path in files)
+    assert sizes["bitmaps"] < ids.count() / 2
+    assert 10 * sizes["bitmaps"] < sizes["rows"]

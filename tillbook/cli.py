@@ -7,7 +7,7 @@ import argparse
 import inspect
 import tomllib
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from typing import get_args
 
@@ -26,6 +26,11 @@ def load_policy(path: str) -> Policy:
         return Policy(**tomllib.load(file, parse_float=Decimal))
 
 
+def hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+_HINTS = {Policy: "TOML file of limits and fees", timedelta: "in hours; default: %(default)s"}
 _PARSERS = {
     str: str,
     int: int,
@@ -33,6 +38,7 @@ _PARSERS = {
     Decimal: Decimal,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    timedelta: hours,
     Policy: load_policy,
 }
 
@@ -89,7 +95,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in _PARSERS:
-        hint = "TOML file of limits and fees" if kind is Policy else "default: %(default)s"
+        hint = _HINTS.get(kind, "default: %(default)s")
         command.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=hint)
 
 

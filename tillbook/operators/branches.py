@@ -136,6 +136,14 @@ def by_distance(away: DataFrame, same_region: bool) -> DataFrame:
     return away.where(F.col("same_region") == same_region).drop("same_region")
 
 
+def daily_cash(txns: DataFrame) -> DataFrame:
+    """Each branch's ``txn_count`` per day, and as ``net_cash`` the cash paid in less that out."""
+    cash = F.when(is_type(CASH_DEPOSIT, CASH_WITHDRAWAL), signed_amount())
+    return txns.groupBy("branch_id", day_of("txn_ts").alias("txn_date")).agg(
+        F.count("*").alias("txn_count"), total_or_zero(cash).alias("net_cash")
+    )
+
+
 def daily_close(
     log: DataFrame, accounts: DataFrame, users: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_DEPOSIT, CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import activity_fee, excess, withdrawal_fee
-from tillbook.functions.money import or_zero, to_cents, wide
+from tillbook.functions.money import or_zero, to_cents, total_or_zero, wide
 from tillbook.functions.periods import day_of, month_of
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import first_rows
@@ -35,7 +35,7 @@ def activity_fees(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def monthly_counts(txns: DataFrame) -> DataFrame:
-    """Each account's ``txns`` and cash ``deposits`` per calendar month. Takes a stream too."""
+    """Each account's ``txns`` and cash ``deposits`` per calendar month."""
     return (
         txns.dropna(subset=["account_id", "txn_ts"])
         .groupBy("account_id", month_of("txn_ts").alias("month_start"))
@@ -63,23 +63,29 @@ def continue_months(
     )
 
 
-def daily_withdrawals(txns: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Each account's cash withdrawals per day, against both daily limits. Takes a stream too."""
-    withdrawn = or_zero(F.sum("amount"))
+def withdrawal_totals(txns: DataFrame) -> DataFrame:
+    """Each account's ``withdrawal_count`` per day, and the exact amount ``withdrawn``."""
     return (
         txns.where(is_type(CASH_WITHDRAWAL))
         .dropna(subset=["account_id", "txn_ts"])
         .groupBy("account_id", day_of("txn_ts").alias("txn_date"))
-        .agg(
-            F.count("*").alias("withdrawal_count"),
-            (F.count("*") > policy.withdrawals_per_day).alias("over_count_limit"),
-            wide(to_cents(withdrawn)).alias("total_withdrawn"),
-            withdrawal_fee(withdrawn, policy).alias("fee"),
-        )
+        .agg(F.count("*").alias("withdrawal_count"), total_or_zero("amount").alias("withdrawn"))
+    )
+
+
+def against_daily_limits(totals: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add to ``withdrawal_totals`` whether there were too many, the rounded total and its fee."""
+    return totals.withColumns(
+        {
+            "over_count_limit": F.col("withdrawal_count") > policy.withdrawals_per_day,
+            "total_withdrawn": wide(to_cents("withdrawn")),
+            "fee": withdrawal_fee(F.col("withdrawn"), policy),
+        }
     )
 
 
 def withdrawal_fees(log: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The days on which an account withdrew more cash than is free, with the fee."""
     beyond = F.col("total_withdrawn") > policy.free_cash_per_day
-    return daily_withdrawals(log, policy).where(beyond).drop("over_count_limit")
+    days = against_daily_limits(withdrawal_totals(log), policy)
+    return days.where(beyond).drop("over_count_limit", "withdrawn")

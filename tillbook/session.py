@@ -17,7 +17,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A single job can generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Streams remember every entry id, because a copy may arrive at any time. That outgrows a heap.
+    # A stream keeps state for every account or range of entry ids, which can outgrow a heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -1,19 +1,20 @@
 """Streams over the feed of incoming transactions.
 
 There is no watermark: entries are back-dated by months and copies may come at any time, and none
-may be lost or counted twice. The state therefore grows with the feed and belongs in RocksDB.
+may be lost or counted twice. ``seen`` remembers the ids, and ``days`` closes days without loss.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import both_fees
-from tillbook.functions.money import signed_amount
+from tillbook.functions.money import or_zero, signed_amount
 from tillbook.functions.rules import Rule
-from tillbook.operators import fee_lines, fees, ledger, posting, validation
+from tillbook.operators import branches, fee_lines, fees, ledger, posting, validation
 from tillbook.plans.bookkeeping import Bookkeeper
 from tillbook.plans.requests import require_true_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
@@ -21,7 +22,11 @@ from tillbook.sources.books import Books
 from tillbook.sources.journals import LOGGED, POSTED
 from tillbook.sources.release import Release
 from tillbook.sources.scratch import materialise
-from tillbook.streaming.runner import Pace, first_arrivals, keep_current, read_stream, run_stream
+from tillbook.streaming.days import DayClose
+from tillbook.streaming.runner import Pace, added_up, keep_current, read_stream, run_stream
+from tillbook.streaming.seen import first_arrivals
+
+_ACCOUNT_DAY = ["account_id", "txn_date"]
 
 
 def stream_validate_and_route(
@@ -109,17 +114,52 @@ def stream_daily_withdrawals(
     *,
     pace: Pace = Pace(),
     policy: Policy = DEFAULT_POLICY,
+    lateness: timedelta | None = None,
 ) -> DataFrame:
-    """Keep ``daily_withdrawals`` current: each account's cash per day, its limit and its fee."""
+    """Keep ``daily_withdrawals`` current: each account's cash per day, its limit and its fee.
+
+    With a ``lateness`` it keeps the tables of a ``DayClose`` under ``withdrawal_days`` instead, so
+    a delivery rewrites only the open days. The result, which takes in late entries, is the same.
+    """
     books = Books.for_job(spark, input_dir, output_dir)
+    if lateness is not None:
+        totals = _withdrawals_by_closing_days(books, lateness, pace)
+        return fees.against_daily_limits(totals, policy).drop("withdrawn")
 
-    def publish(release: Release, days: DataFrame) -> None:
-        keep_current(books, release, "daily_withdrawals", days, ["account_id", "txn_date"])
+    def publish(release: Release, entries: DataFrame) -> None:
+        totals = added_up(books, "daily_withdrawals", fees.withdrawal_totals(entries), _ACCOUNT_DAY)
+        release.replace("daily_withdrawals", fees.against_daily_limits(totals, policy))
 
     withdrawals = read_stream(books, "txn_feed", pace).where(is_type(CASH_WITHDRAWAL))
-    days = fees.daily_withdrawals(_once_each(withdrawals, "txn_type", "amount"), policy)
-    run_stream(books, "stream_daily_withdrawals", days, publish, pace, "update")
-    return books.stored("daily_withdrawals")
+    entries = _once_each(withdrawals, "txn_type", "amount")
+    run_stream(books, "stream_daily_withdrawals", entries, publish, pace)
+    return books.stored("daily_withdrawals").drop("withdrawn")
+
+
+def stream_day_close(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = Pace(),
+    lateness: timedelta = timedelta(hours=24),
+) -> DataFrame:
+    """Close each branch's day once the feed is past its cut-off, and set late entries aside.
+
+    The tables are those of a ``DayClose``, under ``branch_days``. Returns each day's count and net
+    cash, whether it is ``closed``, and the same two figures for its late entries.
+    """
+    books = Books.for_job(spark, input_dir, output_dir)
+    days = DayClose(books, "branch_days", "branch_id", branches.daily_cash, lateness)
+    days.run("stream_day_close", pace)
+    key, late_figures = ["branch_id", "txn_date"], ("late_count", "late_net_cash")
+    timely = days.stored("closed").unionByName(days.stored("open"))
+    late = branches.daily_cash(days.stored("late")).toDF(*key, *late_figures)
+    return timely.join(late, key, "full").select(
+        *key,
+        (F.col("txn_date") < days.first_open_day()).alias("closed"),
+        *(or_zero(name).alias(name) for name in ("txn_count", "net_cash", *late_figures)),
+    )
 
 
 def stream_monthly_limits(
@@ -137,16 +177,26 @@ def stream_monthly_limits(
         with books.release("stream_monthly_limits") as release:
             release.replace("monthly_limits_base", fees.monthly_counts(books.read("txn_log")))
 
-    def publish(release: Release, months: DataFrame) -> None:
+    def publish(release: Release, entries: DataFrame) -> None:
+        key = ["account_id", "month_start"]
+        months = added_up(books, "monthly_limits_counts", fees.monthly_counts(entries), key)
+        months = release.replace("monthly_limits_counts", months).read()
         limits = fees.continue_months(books.stored("monthly_limits_base"), months, policy)
-        keep_current(books, release, "monthly_limits", limits, ["account_id", "month_start"])
+        release.replace("monthly_limits", limits)
 
     entries = _once_each(read_stream(books, "txn_feed", pace), "txn_type")
-    months = fees.monthly_counts(entries)
-    run_stream(books, "stream_monthly_limits", months, publish, pace, "update")
+    run_stream(books, "stream_monthly_limits", entries, publish, pace)
     return books.stored("monthly_limits")
 
 
+def _withdrawals_by_closing_days(books: Books, lateness: timedelta, pace: Pace) -> DataFrame:
+    name, wanted = "withdrawal_days", is_type(CASH_WITHDRAWAL)
+    days = DayClose(books, name, "account_id", fees.withdrawal_totals, lateness, wanted)
+    days.run("stream_daily_withdrawals_closing", pace)
+    totals = fees.withdrawal_totals(days.stored("late")).unionByName(days.stored("open"))
+    return added_up(books, f"{name}/closed", totals, _ACCOUNT_DAY)
+
+
 def _tallies_so_far(books: Books, entries: DataFrame) -> DataFrame:
     """The tallies of earlier deliveries that these entries meet."""
     if not books.has("ledger_tallies"):

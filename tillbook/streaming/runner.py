@@ -1,12 +1,11 @@
 """Reading a table as a stream, and publishing each delivery exactly once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.codes import normalise_codes
 from tillbook.sources import schemas
@@ -44,19 +43,12 @@ def read_stream(books: Books, table: str, pace: Pace) -> DataFrame:
     return normalise_codes(reader.option("maxFileAge", "36500d").parquet(path))
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """Each non-null integer key's first row, however late its copies come.
-
-    A stream's ``dropDuplicates`` has no step before its shuffle, so a row that is resent in a loop
-    would send all its copies to one task. They are first thinned out where they are read.
-    """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+def added_up(books: Books, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A table of sums per key, if it has been published yet, with those of ``rows`` added."""
+    if not books.has(name):
+        return rows
+    sums = (F.sum(column).alias(column) for column in rows.columns if column not in key)
+    return rows.unionByName(books.stored(name).select(*rows.columns)).groupBy(*key).agg(*sums)
 
 
 def keep_current(
