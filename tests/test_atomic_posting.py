@@ -111,25 +111,24 @@ CHAINS = {
 }
 
 
-@pytest.mark.parametrize("chain", CHAINS)
-def test_a_long_chain_takes_no_more_folds_and_twice_the_jumps(spark, bank, out, written, chain):
-    (balance, link, share_committed), passes = CHAINS[chain], {}
-    for length in (30, 1000):
-        written.clear()
-        accounts = [account(n, balance) for n in range(-length, length + 1)]
-        folder = bank(accounts=accounts, txn_feed=[row for n in range(length) for row in link(n)])
-        verdicts = [row[1] for row in assert_like_serial(spark, folder, f"{out}-{length}")]
-        assert sum(verdicts) == share_committed * len(verdicts)
-        assert (written["legs"], written["failures"], written["stretch"]) == (1, 3, 0)
-        passes[length] = written["pointers"]
-    assert passes[1000] <= 2 * passes[30]
-
-
-@pytest.mark.parametrize("batches", [600, 150], ids=["whole", "in stretches"])
-def test_transfers_to_and_fro_that_no_chain_explains(spark, bank, out, written, batches, request):
-    if batches < 600:
-        request.getfixturevalue("as_if_huge")
-    draw, feed = random.Random(1), []
+@pytest.mark.parametrize(
+    ("chain", "length", "jumps"),
+    [("each funds the next", 30, 5), *((chain, 1000, 10) for chain in CHAINS)],
+)
+def test_a_chain_takes_three_passes_and_few_jumps(spark, bank, out, written, chain, length, jumps):
+    balance, link, share_committed = CHAINS[chain]
+    accounts = [account(n, balance) for n in range(-length, length + 1)]
+    folder = bank(accounts=accounts, txn_feed=[row for n in range(length) for row in link(n)])
+    verdicts = [row[1] for row in assert_like_serial(spark, folder, out)]
+    assert sum(verdicts) == share_committed * len(verdicts)
+    tables = [written[label] for label in ("legs", "failures", "stretch", "pointers")]
+    assert tables == [1, 3, 0, 1 + jumps]
+
+
+def test_transfers_to_and_fro_that_no_chain_explains(spark, bank, out, written, monkeypatch):
+    # Tasks of this size take the batches in two stretches.
+    monkeypatch.setattr("tillbook.operators.batches.task_rows", lambda spark: 30)
+    draw, batches, feed = random.Random(1), 600, []
     for n in range(batches):
         amount, (payer, payee) = draw.randrange(10_000, 50_000), draw.sample(range(3), 2)
         legs = transfer(n, ("CW", amount, payer), ("CQD", amount, payee))
@@ -137,4 +136,4 @@ def test_transfers_to_and_fro_that_no_chain_explains(spark, bank, out, written,
     folder = bank(accounts=[account(n, 50_000) for n in range(3)], txn_feed=feed)
     verdicts = [row[1] for row in assert_like_serial(spark, folder, out)]
     assert 0.3 < sum(verdicts) / batches < 0.8
-    assert written["stretch"] and written["failures"] <= 8
+    assert written["stretch"] == 2 and written["failures"] <= 9

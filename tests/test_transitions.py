@@ -77,7 +77,7 @@ def wandering_bank(bank, balance: int) -> str:
     [
         (corrections.amend_transactions, SerialBank.amend_rows, 0, 1),
         (corrections.post_amendments_with_fees, SerialBank.post_amendments, 10**12, 3),
-        (corrections.post_amendments_with_fees, SerialBank.post_amendments, 200_000, 5),
+        (corrections.post_amendments_with_fees, SerialBank.post_amendments, 20_000, 5),
     ],
     ids=["rows alone", "with fees", "short of funds"],
 )
@@ -87,7 +87,7 @@ def test_passes_stay_level_from_24_to_96_slices(
     folder = wandering_bank(bank, balance)
     expected = serial_run(SerialBank(folder))
     assert 200 < sum("TELLER_LIMIT" in row for row in expected) < 1000
-    assert any("BELOW_MINIMUM" in row for row in expected) == (balance == 200_000)
+    assert any("BELOW_MINIMUM" in row for row in expected) == (balance == 20_000)
     for slices in (24, 96):
         fold_passes.clear()
         partitions = {"spark.sql.shuffle.partitions": str(slices // SLICES_PER_PARTITION)}

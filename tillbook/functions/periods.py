@@ -32,6 +32,11 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def local_day(day: date) -> Column:
+    """A literal date. Unlike ``lit``, it takes any year, as a mistyped entry may have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def day_of(moment: str) -> Column:
     """The calendar day of a timestamp column."""
     return F.col(moment).cast("date")
@@ -111,9 +116,10 @@ def during(txns: DataFrame, period: Period) -> DataFrame:
     """The transactions of a period. Of a table stored by month, only those months are read."""
     if MONTH_COLUMN in txns.columns:
         if period.start is not None:
-            txns = txns.where(F.col(MONTH_COLUMN) >= period.start.date().replace(day=1))
+            txns = txns.where(F.col(MONTH_COLUMN) >= local_day(period.start.date().replace(day=1)))
         if period.end is not None:
-            txns = txns.where(F.col(MONTH_COLUMN) <= (period.end - timedelta.resolution).date())
+            last = (period.end - timedelta.resolution).date()
+            txns = txns.where(F.col(MONTH_COLUMN) <= local_day(last))
     return txns.where(period.covers("txn_ts"))
 
 
@@ -123,4 +129,5 @@ def during_months(txns: DataFrame, months: Collection[date]) -> DataFrame:
         return txns.limit(0)
     month = F.col(MONTH_COLUMN) if MONTH_COLUMN in txns.columns else month_of("txn_ts")
     # The range lets a table that isn't stored by month skip files by their statistics.
-    return during(txns, Period(datetime.combine(min(months), time()))).where(month.isin(*months))
+    since_first = during(txns, Period(datetime.combine(min(months), time())))
+    return since_first.where(month.isin(*map(local_day, months)))

@@ -16,6 +16,7 @@ from tillbook.operators.transitions import AMENDMENT_ORDER, starting_forms
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, lookup
 from tillbook.skew.fold import Foresight, Shortcut
+from tillbook.sources.schemas import TXN_COLUMNS, TXN_FIELDS
 from tillbook.sources.scratch import materialise
 
 
@@ -126,6 +127,18 @@ def amended_log(log: DataFrame, amendments: DataFrame) -> DataFrame:
     return apply_updates(log, updates, "txn_id")
 
 
+def before_and_after(log: DataFrame, amendments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The whole rows that amendments alter, in both forms, from one working table."""
+    others = (name for name in TXN_FIELDS if name not in ("account_id", "amount", "txn_type"))
+    images = materialise(changed_only(corrected_rows(amendments, log, *others)), "amended-rows")
+
+    def form(age: str) -> DataFrame:
+        names = {f"{age}_{name}": name for name in ("amount", "txn_type")}
+        return images.withColumnsRenamed(names).select(*TXN_COLUMNS)
+
+    return form("old"), form("new")
+
+
 def adjustment() -> Column:
     """What one of the ``corrected_rows`` does to its account's balance."""
     new, old = (signed_amount(f"{age}_txn_type", f"{age}_amount") for age in ("new", "old"))

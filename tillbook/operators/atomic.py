@@ -24,7 +24,6 @@ from tillbook.operators import batch_forecasts, ledger, steps
 from tillbook.operators.batch_forecasts import BATCH_ORDER
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, first_rows, lookup, running_totals
-from tillbook.skew.walker import Step
 from tillbook.sources.scratch import materialise
 
 ENTRY_ORDER = (*BATCH_ORDER, "entry_id")
@@ -109,22 +108,25 @@ def _legs(screened: DataFrame, policy: Policy) -> DataFrame:
 def _settled_failures(legs: DataFrame, state: DataFrame, policy: Policy) -> DataFrame:
     """The legs that fail when every account has heard all vetoes."""
 
+    def fold(told: DataFrame, starts: DataFrame, step: Callable, returns: str) -> DataFrame:
+        by_account = Fold("account_id", BATCH_ORDER, partial(step, policy), _LEG_READS, returns)
+        return by_account.over(told, starts, like=legs)
+
     def attempt(named: DataFrame, step: Callable, returns: str) -> DataFrame:
         accounts = named.select("account_id").distinct()
         theirs = lookup(legs, accounts, "account_id", "left_semi", row_id="batch_id")
         told = lookup(theirs, vetoes, "batch_id", "left", row_id="account_id", like=legs)
         told = told.withColumn("vetoed", F.col("flawed") | _is_vetoed("veto")).drop("veto")
-        starts = state.join(accounts, "account_id", "left_semi")
-        return _fold(materialise(told, "retried-legs"), starts, partial(step, policy), returns)
+        return fold(told, state.join(accounts, "account_id", "left_semi"), step, returns)
 
     unheard = legs.withColumn("vetoed", F.col("flawed"))
-    tried = _fold(unheard, state, partial(steps.try_leg, policy), steps.LEG_RETURNS)
+    tried = fold(unheard, state, steps.try_leg, steps.LEG_RETURNS)
     failures = materialise(_failures(tried), "failures")
     vetoes = _vetoes(failures).limit(0)
     groups = cache(partial(batch_forecasts.linked_accounts, legs))
     found, stalls = math.inf, 0
     while True:
-        heard = materialise(_vetoes(failures), "vetoes")
+        heard = _vetoes(failures)
         misjudged = _misjudged(legs, failures, vetoes, heard)
         before, found = found, misjudged.count()
         if not found:
@@ -143,10 +145,6 @@ def _settled_failures(legs: DataFrame, state: DataFrame, policy: Policy) -> Data
         failures = materialise(standing.unionByName(again), "failures")
 
 
-def _fold(legs: DataFrame, state: DataFrame, step: Step, returns: str) -> DataFrame:
-    return Fold("account_id", BATCH_ORDER, step, _LEG_READS, returns).over(legs, state)
-
-
 def _failures(tried: DataFrame) -> DataFrame:
     return tried.where(F.isnotnull("reason")).select(*_LEG, "shared", "failed_entry_id", "reason")
 
@@ -169,8 +167,9 @@ def _overruled(vetoes: DataFrame, forecast: DataFrame) -> DataFrame:
 
 def _misjudged(legs: DataFrame, failures: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """The legs that pass, and were kept under the old vetoes but not the new, or the reverse."""
-    both = old.toDF("batch_id", "old").join(new.toDF("batch_id", "new"), "batch_id", "full")
-    changed = both.where(~F.col("old").eqNullSafe(F.col("new")))
+    both = old.toDF("batch_id", "old").unionByName(new.toDF("batch_id", "new"), True)
+    paired = both.groupBy("batch_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    changed = paired.where(~F.col("old").eqNullSafe(F.col("new")))
     shared = legs.where("shared").select(*_LEG, "batch_at")
     affected = lookup(shared, changed, "batch_id", row_id="account_id")
     wrong = affected.where(_is_vetoed("old") != _is_vetoed("new")).join(failures, _LEG, "left_anti")

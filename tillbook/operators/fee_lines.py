@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.codes import CASH_WITHDRAWAL, is_type
 from tillbook.functions.fees import FEES, activity_fee, both_fees, withdrawal_fee
 from tillbook.functions.money import or_zero, total, total_or_zero, wide
-from tillbook.functions.periods import day_of, month_of
+from tillbook.functions.periods import day_of, local_day, month_of
 from tillbook.operators.posting import BALANCES, move_balances
 from tillbook.policy import DEFAULT_POLICY, Policy
 
@@ -67,8 +67,8 @@ def account_months(rows: DataFrame) -> DataFrame:
 
 def of_months(lines: DataFrame, months: Collection[date]) -> DataFrame:
     """The lines of the months that begin on these days. Files of only earlier lines are skipped."""
-    recent = lines.where(F.col("fee_date") >= min(months, default=date.max))
-    return recent.where(month_of("fee_date").isin(*months))
+    recent = lines.where(F.col("fee_date") >= local_day(min(months, default=date.max)))
+    return recent.where(month_of("fee_date").isin(*map(local_day, months)))
 
 
 def within(lines: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -41,14 +41,12 @@ def match_high_values(high_values: DataFrame, log: DataFrame) -> DataFrame:
 
     Among equal rows, the k-th of one table goes with the k-th of the other.
     """
-    # A struct compares null as equal to null, which is what "equal content" needs.
-    content = F.struct(*TXN_FIELDS).alias("content")
-    diverted = high_values.select(content, F.col("txn_id").alias("high_value_id"))
+    diverted = _by_content(high_values, "high_value_id")
 
     # Few log rows are as large as the smallest diverted one, so few reach the join.
     smallest = high_values.agg(F.min("amount")).scalar()
     large = log.where(F.isnull("amount") | (F.col("amount") >= smallest))
-    logged = large.select(content, F.col("txn_id").alias("log_txn_id"))
+    logged = _by_content(large, "log_txn_id")
     contents = diverted.select("content").distinct()
     candidates = lookup(logged, contents, "content", "left_semi", row_id="log_txn_id")
 
@@ -72,11 +70,13 @@ def revised_high_values(
     become one needs a copy. One that was a high value without a copy stays without.
     """
     large = is_high_value(policy)
-    old = before.select(F.struct(*TXN_FIELDS).alias("content")).distinct()
-    copies = high_values.withColumn("content", F.struct(*TXN_FIELDS))
-    copies = materialise(lookup(copies, old, "content", "left_semi", row_id="txn_id"), "copies")
-    matched = match_high_values(copies, before).where("in_log")
-    matched = materialise(matched.select("high_value_id", "log_txn_id"), "matches")
+    diverted, old = _by_content(high_values, "high_value_id"), _by_content(before, "log_txn_id")
+    contents = old.select("content").distinct()
+    copies = lookup(diverted, contents, "content", "left_semi", row_id="high_value_id")
+    copies = number_rows(copies, ["content"], ["high_value_id"], "copy", like=diverted)
+    originals = number_rows(old, ["content"], ["log_txn_id"], "copy")
+    matched = copies.join(originals, ["content", "copy"]).select("high_value_id", "log_txn_id")
+    matched = materialise(matched, "matches")
 
     untouched = high_values.join(matched, F.col("txn_id") == F.col("high_value_id"), "left_anti")
     has_copy = F.col("txn_id") == F.col("log_txn_id")
@@ -103,3 +103,8 @@ def double_entries(log: DataFrame) -> DataFrame:
             wide(signed_amount() * extra_copies).alias("overposted"),
         )
     )
+
+
+def _by_content(txns: DataFrame, id_name: str) -> DataFrame:
+    """A struct compares null as equal to null, which is what equal content needs."""
+    return txns.select(F.struct(*TXN_FIELDS).alias("content"), F.col("txn_id").alias(id_name))

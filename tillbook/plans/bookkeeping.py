@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import total, wide
-from tillbook.functions.periods import during_months, months_in
+from tillbook.functions.periods import during_months, local_day, months_in
 from tillbook.operators import amendments, fee_lines, posting, reconciliation, summary
 from tillbook.operators.changes import number_on
 from tillbook.operators.fee_lines import ACCOUNT_MONTH
@@ -38,7 +38,6 @@ from tillbook.sources.journals import (
     SINCE_CLOSE,
 )
 from tillbook.sources.release import Output, Release
-from tillbook.sources.schemas import TXN_COLUMNS
 from tillbook.sources.scratch import materialise
 
 _CHARGED_FIELDS = ("account_id", "txn_ts", "txn_type", "amount")
@@ -72,17 +71,15 @@ class Bookkeeper:
         """Merge amendments into the log, and into the high-value copies of their rows."""
         merge = partial(amendments.amended_log, amendments=applied)
         self.release.revise("txn_log", applied.select("txn_id"), merge)
-        before = amendments.named_rows(self.books.read("txn_log"), applied)
-        before = materialise(before.select(*TXN_COLUMNS), "amended-rows")
-        after = materialise(merge(before), "amended-rows")
+        before, after = amendments.before_and_after(self.books.read("txn_log"), applied)
         self._log_changes.append(summary.corrected(before, after))
 
         copies = self.books.read("high_value_txns")
         revised, risen = reconciliation.revised_high_values(copies, before, after, self._policy)
-        self.release.replace("high_value_txns", revised)
-        risen = materialise(risen.withColumnRenamed("txn_id", "log_txn_id"), "high-values")
         last_id = self.release.take_ids("high_value_txns", risen.count())
-        self.release.append("high_value_txns", number_on(risen, last_id, "txn_id", ["log_txn_id"]))
+        risen = risen.withColumnRenamed("txn_id", "log_txn_id")
+        added = number_on(risen, last_id, "txn_id", ["log_txn_id"]).drop("log_txn_id")
+        self.release.replace("high_value_txns", revised.unionByName(added))
 
     def move(self, rows: DataFrame, change: Column) -> None:
         """Add each row's ``change`` to both balances of its account. Fees go through ``charge``."""
@@ -103,8 +100,8 @@ class Bookkeeper:
 
     def settle_months(self, months: Collection[date]) -> Output:
         """Bring all accounts' fees for these months to what is due, and keep them so."""
-        listed = F.explode(F.lit(list(months)).cast("array<date>")).alias("month_start")
-        self._list_once(SETTLED_MONTHS, self.books.spark.range(1, numPartitions=1).select(listed))
+        listed = F.array(*map(local_day, months)).cast("array<date>")
+        self._list_once(SETTLED_MONTHS, self.books.spark.tvf.explode(listed).toDF("month_start"))
         return self._settle(months)
 
     def settle_for(self, txns: DataFrame) -> Output:
@@ -144,7 +141,8 @@ class Bookkeeper:
         if not settled:
             return
         causes = [] if changes is None else [changes]
-        causes += _no_longer_waiting(self.books, self.books.as_after(self.release))
+        if self.release.tables.keys() & {LOGGED, AMENDED, OVER_LIMIT}:
+            causes += _no_longer_waiting(self.books, self.books.as_after(self.release))
         if not causes:
             return
         touched = reduce(DataFrame.union, map(fee_lines.account_months, causes))

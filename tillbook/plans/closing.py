@@ -5,7 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import MONTH_COLUMN, Period, during, months_in, shift_months
+from tillbook.functions.periods import (
+    MONTH_COLUMN,
+    Period,
+    during,
+    local_day,
+    months_in,
+    shift_months,
+)
 from tillbook.operators import amendments, month_ends, summary
 from tillbook.plans.history import last_closed_month, summed_log
 from tillbook.plans.requests import pending_amendments, pending_entries
@@ -71,15 +78,16 @@ def _mark_closed(books: Books, release: Release, month: date, unlike_log: DataFr
 
 
 def _waiting_changes(books: Books) -> DataFrame:
-    """What the waiting entries and amendments would do to the log."""
-    pending = pending_amendments(books)
-    before = materialise(amendments.named_rows(books.read("txn_log"), pending), "amended-rows")
-    corrections = summary.corrected(before, amendments.amended_log(before, pending))
-    return summary.added(pending_entries(books, LOGGED)).unionByName(corrections)
+    """What the waiting requests would do to the log. Only amendments need it to be searched."""
+    entries, pending = summary.added(pending_entries(books, LOGGED)), pending_amendments(books)
+    if pending.isEmpty():
+        return entries
+    before, after = amendments.before_and_after(books.read("txn_log"), pending)
+    return entries.unionByName(summary.corrected(before, after))
 
 
 def _stored_months(books: Books, months: list[date]) -> DataFrame:
-    return books.read(MONTH_ENDS).where(F.col(MONTH_COLUMN).isin(months))
+    return books.read(MONTH_ENDS).where(F.col(MONTH_COLUMN).isin(*map(local_day, months)))
 
 
 def _new_months(

@@ -133,8 +133,8 @@ def amendment_limit_check(
     ``screened_amendments`` holds all the others as they were sent, which is what those jobs take.
     """
     books = Books.for_job(spark, input_dir, output_dir)
-    with books.release("amendment_limit_check") as release:
-        pending = pending_amendments(books)
+    with bookkeeping(books, "amendment_limit_check", policy) as keeper:
+        release, pending = keeper.release, pending_amendments(books)
         judged = amendments.judge_type_changes(pending, books.read("txn_log"), policy)
         decisions = release.replace("type_change_decisions", judged).read()
         sent = books.stored("txn_amendments").dropDuplicates(["amendment_id"])

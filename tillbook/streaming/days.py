@@ -13,7 +13,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import day_of, local_time
+from tillbook.functions.periods import day_of, local_day, local_time
 from tillbook.operators.posting import dated
 from tillbook.sources.books import Books, without_copies
 from tillbook.sources.release import Release
@@ -53,8 +53,9 @@ class DayClose:
     def stored(self, table: str) -> DataFrame:
         return self.books.stored(self._table(table))
 
-    def first_open_day(self) -> date:
-        return self._clock()[1]
+    def is_closed(self) -> Column:
+        """Whether the clock has reached the cut-off of ``txn_date``."""
+        return F.col("txn_date") < local_day(self._clock()[1])
 
     def _deliver(self, release: Release, delivery: DataFrame) -> None:
         clock, was_open = self._clock()
@@ -62,13 +63,13 @@ class DayClose:
         first_open = was_open
         if latest and (clock is None or latest > clock):
             first_open = max(was_open, (latest - self.lateness).date())
-            reading = (local_time(latest).alias("now"), F.lit(first_open).alias("first_open_day"))
+            reading = (local_time(latest).alias("now"), local_day(first_open).alias("first_open"))
             one_row = self.books.spark.range(1, numPartitions=1)
             release.replace(self._table("clock"), one_row.select(*reading))
 
         entries = materialise(self._first_arrivals(delivery, earliest, clock), "entries")
         open_when_sent = (F.col("submitted_at") - F.lit(self.lateness)).cast("date")
-        timely = day_of("txn_ts") >= F.greatest(open_when_sent, F.lit(was_open))
+        timely = day_of("txn_ts") >= F.greatest(open_when_sent, local_day(was_open))
         keyed = entries.where(F.isnotnull(self.key))
         release.append(self._table("quarantined"), entries.where(F.isnull(self.key)))
         release.append(self._table("late"), keyed.where(~timely))
@@ -76,9 +77,9 @@ class DayClose:
 
         days = self.totals(keyed.where(timely))
         days = added_up(self.books, self._table("open"), days, [self.key, "txn_date"])
-        days = materialise(days, "days")
-        release.append(self._table("closed"), days.where(F.col("txn_date") < first_open))
-        release.replace(self._table("open"), days.where(F.col("txn_date") >= first_open))
+        days, closes = materialise(days, "days"), F.col("txn_date") < local_day(first_open)
+        release.append(self._table("closed"), days.where(closes))
+        release.replace(self._table("open"), days.where(~closes))
 
     def _first_arrivals(
         self, delivery: DataFrame, earliest: datetime | None, clock: datetime | None

@@ -157,7 +157,7 @@ def stream_day_close(
     late = branches.daily_cash(days.stored("late")).toDF(*key, *late_figures)
     return timely.join(late, key, "full").select(
         *key,
-        (F.col("txn_date") < days.first_open_day()).alias("closed"),
+        days.is_closed().alias("closed"),
         *(or_zero(name).alias(name) for name in ("txn_count", "net_cash", *late_figures)),
     )
 

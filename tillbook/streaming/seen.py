@@ -33,7 +33,8 @@ def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     return (
         stream.select(F.col(key).cast("bigint").alias("id"), packed.alias("row"))
         .mapInArrow(thin_out, "id bigint, row string")
-        .groupBy(F.shiftright("id", _RANGE_BITS).alias("range"))
+        .withColumn("range", F.shiftright("id", _RANGE_BITS))
+        .groupBy("range")
         .applyInPandasWithState(
             _unseen, "row string", "seen binary", "append", GroupStateTimeout.NoTimeout
         )
