@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 from string import ascii_letters, ascii_lowercase
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.checks import by, plan_of, tuples
-from tests.llm.corpus import ODD_TEXTS, WORD, document_rows, documents, prose
+from tests.llm.corpus import ODD_TEXTS, WORD, document_rows, documents, prose, stored
+from tests.llm.plain_quality import fit_plainly, judge_plainly
 from tillbook.llm import queries
 from tillbook.llm.quality_rules import fit_references, jensen_shannon_distance, judge_documents
 
@@ -47,6 +49,52 @@ def test_the_table_is_measured_exactly_and_judged_like_its_labels(spark, tables,
     assert verdicts[0, True] <= 0.1 * verdicts[0, False]
 
 
+@pytest.fixture(scope="module")
+def table_rows(tables, texts) -> list[tuple]:
+    langs = stored(tables, "documents", "doc_id", "lang")
+    return [(doc_id, text, langs[doc_id]) for doc_id, text in texts.items()]
+
+
+@pytest.mark.parametrize("size", ["broadcast", "as_if_huge"])
+def test_references_distances_and_verdicts_equal_plain_python(spark, table_rows, size, request):
+    if size == "as_if_huge":
+        request.getfixturevalue(size)
+    retagged = [(-1 - n, text, [None, "fr", "rare"][n % 3]) for n, text, _ in table_rows[:27]]
+    shouted = [(-100 - n, text.upper(), "und") for n, text, _ in table_rows[:30]]
+    odd = [(-200 - n, text, None) for n, text in enumerate(ODD_TEXTS)]
+    rows = table_rows + retagged + shouted + odd
+    plain, fitted = fit_plainly(rows), fit_references(document_rows(spark, rows))
+    found = by(fitted, "lang", "documents", "typical", "reference")
+    assert found.keys() == plain.keys()
+    for lang, (count, typical, reference) in found.items():
+        assert (count, typical, reference["words"]) == plain[lang][:3]
+        assert reference["word_shares"] == pytest.approx(plain[lang].word_shares)
+        assert reference["class_shares"] == pytest.approx(plain[lang].class_shares)
+
+    judged = judge_documents(document_rows(spark, rows), fitted)
+    verdicts = by(judged, "doc_id", "kept", "reference_lang", "class_distance", "word_distance")
+    for doc_id, text, lang in rows:
+        fits, *rest = judge_plainly(text or "", lang, plain)
+        assert verdicts[doc_id] == pytest.approx((fits and not base_measures(text)[-1], *rest))
+
+
+def test_junk_under_a_tag_of_its_own_changes_no_other_verdict(spark, table_rows):
+    def kept(rows: list[tuple]) -> dict:
+        judged = judge_documents(document_rows(spark, rows))
+        return by(judged.where("doc_id >= 0"), "doc_id", "kept")
+
+    def plain_words(seed: int) -> str:
+        return " ".join(word for word in prose(seed, 400).split() if len(word) > 4)
+
+    rows = table_rows + [(10**6 + n, plain_words(n), "en") for n in range(5)]
+    before, draw = kept(rows), random.Random(1)
+    junk = [text for n, text, _ in rows if not before[n] and not base_measures(text)[-1]]
+    tagged = [(-1, text, f"junk{n}") for n in range(6) for text in draw.sample(junk, 12)]
+    tagged += [(-1, text, f"copies{n}") for n, text in enumerate(junk[::12]) for _ in range(12)]
+    tagged += [(-1, plain_words(100 + n), "lists") for n in range(12)]
+    assert len(junk) > 50 and kept(rows + tagged) == before
+
+
 def test_odd_and_very_long_texts(spark, references):
     fifth = "a b c d e " * 2 + prose(1, 40)
     odd = [*ODD_TEXTS, fifth, fifth.rpartition(" ")[0], prose(2, 60_000) + prose(2, 100)]

@@ -6,7 +6,11 @@ a language's commonest. Each is compared with the language's reference by Jensen
 the second. Short texts have noisy histograms, so a test applies only from a minimum length, and
 its limit is widened by what sampling alone would explain.
 
-Only built-in functions are used, and texts are never shuffled.
+A tag may be null or wrong, so a text that misses its reference gets one more test, against the
+language whose common words it clearly uses. Any tag can be put on junk, so only a language whose
+reference is *typical* of the whole corpus may vouch for texts of another.
+
+Only built-in functions are used. Texts are not shuffled while the references fit a broadcast.
 """
 
 import math
@@ -18,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.columns import boxed, let, once, or_empty, store, stores_result, total, unboxed
 from tillbook.skew import first_rows, lookup
+from tillbook.skew.joins import fits_broadcast
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -49,20 +54,19 @@ class QualityRules:
     common_words: int = 20
     # A language with fewer documents of comparable length has no reference.
     min_reference_documents: int = 10
-    # A text that doesn't fit its own language is tried against all others, this many at a time.
-    fallback_languages: int = 8
-
-    def __post_init__(self) -> None:
-        if self.fallback_languages < 1:
-            raise ValueError("Try at least one language at a time.")
+    # A reference is typical if it is within this share of both limits from the corpus's medians.
+    typical_share_of_limits: float = 0.5
+    # A tag counts as wrong if the text has over this many times as many common words of another.
+    mistagged_ratio: float = 2.0
 
 
 @stores_result("references")
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row per ``lang``: its number of ``documents`` and its ``reference`` histograms.
+    """Per ``lang``: its number of ``documents``, its ``reference`` and whether that is ``typical``.
 
     Every document counts. Both histograms are medians, so neither junk nor one text with a great
-    many copies drags them away from ordinary prose.
+    many copies drags them away from ordinary prose. Rows with a null play no part, and an empty
+    table has no references.
     """
     docs = docs.select("lang", "text").dropna()
     # Rounded shares have few distinct values, which keeps an exact median small.
@@ -85,7 +89,8 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
         F.array_append(common["share"], rest).alias("word_shares"),
     )
     both = classes.join(_common_words(docs, rules.common_words), "lang")
-    return both.select("lang", "documents", reference.alias("reference"))
+    fitted = store(both.select("lang", "documents", reference.alias("reference")), "fitted")
+    return _marked_typical(fitted, rules)
 
 
 def judge_documents(
@@ -95,9 +100,12 @@ def judge_documents(
 
     References are fitted on ``docs`` unless given. A document fails the base rules if it has too
     few words, as a null or empty text does, or too many in repeated windows. Otherwise it is kept
-    if it is near the reference of its language or, since the tag may be null or wrong, that of any
-    other language, the largest first. With no reference at all, the distances are null and it is
-    kept. Null and repeated ids are passed through.
+    if it is near the reference of its language or, if its tag has none or counts as wrong, that of
+    the typical language whose common words it uses most; ties go to the larger language. With no
+    reference to go by, the distances are null and it is kept.
+
+    A text of any length is measured whole. Null and repeated ids are passed through, other columns
+    are ignored, and an empty table gives no rows.
     """
     docs = docs.select("doc_id", "text", "lang")
     return _judged(docs, references, rules).select("doc_id", "verdict.*")
@@ -124,7 +132,7 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 
 def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
     references = fit_references(docs, rules) if references is None else references
-    blocks = _in_blocks(references, rules.fallback_languages)
+    docs, likeliest = _likeliest_language(docs, references.where("typical"))
     text, words, rare = or_empty("text"), F.col("words"), F.col("rare")
     profile = F.struct(
         _class_counts(text, rare).alias("classes"),
@@ -133,11 +141,10 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     )
     measured = (
         lookup(docs, references.select("lang", "reference"), "lang", "left", row_id="doc_id")
-        .withColumn("blocks", once(blocks.scalar()))
         .withColumn("words", once(_words(text)))
         .withColumn("rare", once(_rare_characters(text)))
         .withColumn("base", once(_base_measures(text, words, rare)))
-        .withColumn("fit", once(_best_fit(profile, F.col("reference"), F.col("blocks"), rules)))
+        .withColumn("fit", once(_best_fit(profile, F.col("reference"), likeliest, rules)))
     )
     base, fit = F.col("base"), F.col("fit")
     base_failed = (base["n_words"] < rules.min_words) | (
@@ -152,15 +159,58 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     return measured.withColumn("verdict", verdict)
 
 
-def _in_blocks(references: DataFrame, size: int) -> DataFrame:
-    """All references as one list of blocks, from the largest language to the smallest."""
+def _marked_typical(references: DataFrame, rules: QualityRules) -> DataFrame:
+    """Compare each reference's classes, and its share of common words, with the corpus's."""
+    reference, classes = F.col("reference"), len(CHARACTER_CLASSES) + 2
+    rest = F.element_at(reference["word_shares"], -1)
+    compared = (
+        (reference["class_shares"], classes, rules.max_class_distance),
+        (F.array(1 - rest, rest), 2, rules.max_word_distance),
+    )
+    marked = references.withColumn("typical", F.lit(True))
+    for shares, bins, limit in compared:
+        medians = (F.percentile(shares[place], 0.5, F.col("documents")) for place in range(bins))
+        marked = marked.withColumn("usual", once(references.agg(F.array(*medians)).scalar()))
+        distance = jensen_shannon_distance(shares, F.col("usual"))
+        near = distance <= rules.typical_share_of_limits * limit
+        marked = marked.withColumn("typical", F.col("typical") & near).drop("usual")
+    return marked
 
-    def cut(ordered: Column) -> Column:
-        starts = F.filter(F.transform(ordered, lambda _, place: place), lambda at: at % size == 0)
-        return F.transform(starts, lambda start: F.slice(ordered, start + 1, size))
 
-    ranked = F.struct((-F.col("documents")).alias("rank"), "lang", "reference")
-    return references.agg(let(F.sort_array(F.collect_list(ranked))["reference"], cut))
+def _likeliest_language(docs: DataFrame, references: DataFrame) -> tuple[DataFrame, Column]:
+    """The rows, and a column of them with the reference whose common words the text uses most.
+
+    References that fit a broadcast are tried only on the rows that turn out to need one. Any more
+    are joined to the words of all texts.
+    """
+    text, smaller = or_empty("text"), (-F.col("documents")).alias("smaller")
+    if fits_broadcast(references):
+
+        def tried(language: Column) -> Column:
+            hits = F.regexp_count(_lowered(text), _any_of(language["reference"]["words"]))
+            return F.struct((-hits).alias("fewer"), language.alias("language"))
+
+        languages = references.agg(F.collect_list(F.struct(smaller, "reference"))).scalar()
+        likeliest = F.array_min(F.transform("languages", tried))["language"]["reference"]
+        return docs.withColumn("languages", once(languages)), likeliest
+
+    docs = docs.withColumn("digest", F.sha2(text, 256))
+    texts = docs.select("digest", "text").dropDuplicates(["digest"])
+    uses = texts.select("digest", F.explode(_spellings(text)).alias("word"))
+    uses = store(uses.groupBy("digest", "word").count(), "word-uses")
+    common = references.select("lang", smaller, F.explode("reference.words").alias("word"))
+    chosen = (
+        lookup(uses, common, "word", row_id="digest")
+        .groupBy("digest", "smaller", "lang")
+        .agg((-F.sum("count")).alias("fewer"))
+        .groupBy("digest")
+        .agg(F.min(F.struct("fewer", "smaller", "lang"))["lang"].alias("guess"))
+    )
+    largest = references.agg(F.min(F.struct(smaller, "lang"))["lang"]).scalar()
+    guessed = lookup(docs, store(chosen, "guesses"), "digest", "left", row_id="doc_id")
+    guessed = guessed.withColumn("guess", F.coalesce("guess", largest))
+    of_guess = references.select("lang", "reference").toDF("guess", "likeliest")
+    return lookup(guessed, of_guess, "guess", "left", row_id="doc_id"), F.col("likeliest")
 
 
 def _words(text: Column) -> Column:
@@ -221,15 +271,21 @@ def _repeat_count(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
 
-def _best_fit(profile: Column, own: Column, blocks: Column, rules: QualityRules) -> Column:
-    """The best fit of those tried: the own reference, then block after block until one passes."""
+def _best_fit(profile: Column, own: Column, likeliest: Column, rules: QualityRules) -> Column:
+    """The fit to the own reference or, if that fails and the tag seems wrong, to the likeliest."""
 
     def choose(profile: Column) -> Column:
-        def improve(fit: Column, block: Column) -> Column:
-            others = F.array_min(F.transform(block, lambda other: _fit(profile, other, rules)))
-            return F.when(fit["excess"] <= 1, fit).otherwise(F.least(fit, others))
+        def hits(reference: Column) -> Column:
+            return F.regexp_count(profile["lowered"], _any_of(reference["words"]))
 
-        return F.aggregate(blocks, F.when(own.isNotNull(), _fit(profile, own, rules)), improve)
+        def second_try(other: Column) -> Column:
+            mistagged = own.isNull() | (hits(other) > rules.mistagged_ratio * hits(own))
+            return F.when(other.isNotNull() & mistagged, _fit(profile, other, rules))
+
+        def settle(fit: Column) -> Column:
+            return F.coalesce(F.when(fit["excess"] <= 1, fit), let(likeliest, second_try), fit)
+
+        return let(F.when(own.isNotNull(), _fit(profile, own, rules)), settle)
 
     return let(profile, choose)
 
@@ -277,14 +333,23 @@ def _lowered(text: Column) -> Column:
     return F.concat(F.lit(" "), F.lower(text))
 
 
+def _spellings(text: Column) -> Column:
+    """The letters that each word begins with, in lower case. There may be none."""
+    return F.regexp_extract_all(_lowered(text), F.lit(rf"\s(?:({_LETTER}++)|\S)"), 1)
+
+
+def _any_of(common: Column) -> Column:
+    """A pattern for the words of a ``_lowered`` text whose spelling is one of some common words."""
+    return F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(f")(?!{_LETTER})"))
+
+
 def _word_counts(lowered: Column, common: Column, n_words: Column) -> Column:
     """How often each common word occurs, whatever punctuation follows, and last all other words."""
-    pattern = F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(f")(?!{_LETTER})"))
 
     def counts(found: Column) -> Column:
         return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
 
-    return _with_rest(let(F.regexp_extract_all(lowered, pattern, 1), counts), n_words)
+    return _with_rest(let(F.regexp_extract_all(lowered, _any_of(common), 1), counts), n_words)
 
 
 def _with_rest(counts: Column, whole: Column) -> Column:
@@ -303,9 +368,7 @@ def _shares(counts: Column, digits: int | None = None) -> Column:
 def _common_words(docs: DataFrame, count: int) -> DataFrame:
     """Per language, as ``common``, the words that lead in most folds, with their median shares."""
     fold = F.pmod(F.xxhash64("text"), FOLDS).alias("fold")
-    # Every word matches, and those that don't begin with a letter give the empty word.
-    pattern = F.lit(rf"\s(?:({_LETTER}++)|\S)")
-    words = once(F.regexp_extract_all(_lowered(F.col("text")), pattern, 1)).alias("words")
+    words = once(_spellings(F.col("text"))).alias("words")
     uses = docs.select("lang", fold, words).select("lang", "fold", F.explode("words").alias("word"))
     counts = store(uses.groupBy("lang", "fold", "word").count(), "word-counts")
     totals = counts.groupBy("lang", "fold").agg(F.sum("count").alias("total"))
