@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from tests.checks import by, tuples
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents
-from tillbook.llm import queries
+from tillbook.llm import queries, secret_scan
 from tillbook.llm.key_formats import private_key
 from tillbook.llm.secret_scan import BASE_KINDS, find_spans, redact_secrets, scan_documents
 
@@ -55,6 +55,7 @@ OPENSSH = b"".join(
         ssh(ssh(b"ssh-ed25519", noise(32)), b"samesame" + noise(120)),
     ]
 )
+SSH_OPENING = b64(OPENSSH[:21])
 ARMOURED = f"-----BEGIN PRIVATE KEY-----\n{wrapped(PKCS8)}\n-----END PRIVATE KEY-----\n"
 
 
@@ -110,6 +111,32 @@ def test_a_key_is_found_to_its_last_character(kind, secret):
         assert confirmed(before + secret + after) == [(kind, secret)]
 
 
+@pytest.mark.parametrize("size", [50_000, 3_000_000])
+def test_a_key_may_have_any_size(size):
+    openssh = OPENSSH[: OPENSSH.index(b"samesame") - 4] + ssh(b"samesame" + noise(size))
+    body = der(2, b"\0") + ALGORITHM + b"\x04\x83" + size.to_bytes(3) + noise(size)
+    pkcs8 = b"\x30\x83" + len(body).to_bytes(3) + body
+    armoured = ARMOURED.replace(wrapped(PKCS8), b64(pkcs8)).encode()
+    keys = [("openssh_key", b64(openssh)), ("der_key", b64(pkcs8)), ("wrapped_key", b64(armoured))]
+    for kind, secret in [*keys, ("der_key", "0x" + pkcs8.hex())]:
+        assert confirmed(f"see {secret}, there") == [(kind, secret)]
+
+
+@pytest.mark.parametrize("word", ["Mary", "30", "MIL//wIBAA", "LS0tLS1CRUdJTiBB", SSH_OPENING])
+def test_the_bytes_decoded_grow_in_proportion_to_the_text(monkeypatch, word):
+    decoded, decode = Counter(), secret_scan._Decoded.__getitem__
+
+    def counted(data, part):
+        decoded[words] += len(range(*part.indices(len(data))))
+        return decode(data, part)
+
+    monkeypatch.setattr(secret_scan._Decoded, "__getitem__", counted)
+    for words in (10_000, 25_000, 40_000):
+        assert confirmed("A" * 40 + f" {word}" * words) == []
+    assert decoded[40_000] - decoded[25_000] == pytest.approx(decoded[25_000] - decoded[10_000])
+    assert 0 < decoded[40_000] <= 200 * 40_000
+
+
 def test_keys_in_armour_on_one_line_and_side_by_side():
     text = ARMOURED.replace("\n", "") + f" {b64(PKCS8)} {b64(RSA)}"
     assert confirmed(text) == [("der_key", b64(key)) for key in (PKCS8, PKCS8, RSA)]

@@ -2,6 +2,7 @@
 
 import json
 import re
+from typing import Protocol
 
 # DER tags, with one letter for each.
 _TAG_LETTERS = {
@@ -46,10 +47,18 @@ _SIGNATURE_SIZES = {
 }
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
+class Sliceable(Protocol):
+    """Bytes, or anything that yields them a slice at a time. The parsers ask only for headers."""
+
+    def __len__(self) -> int: ...
+
+    def __getitem__(self, part: slice, /) -> bytes: ...
+
+
+def private_key(data: Sliceable) -> tuple[str, int] | None:
     """The kind and size of the private key that ``data`` begins with, if it does."""
     try:
-        if data.startswith(_OPENSSH_MAGIC):
+        if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return "openssh_key", _openssh_end(data)
         outline, end = _der_outline(data, 0, len(data), _DEEPEST)
     except ValueError:
@@ -67,7 +76,7 @@ def is_signed_token(header: bytes, signature: bytes) -> bool:
     return len(signature) in _SIGNATURE_SIZES.get(str(algorithm), [])
 
 
-def _der_outline(data: bytes, start: int, limit: int, depth: int) -> tuple[str, int]:
+def _der_outline(data: Sliceable, start: int, limit: int, depth: int) -> tuple[str, int]:
     """The tags of the element at ``start``, and its end. Children must fill their parent."""
     if start + 2 > limit or depth == 0:
         raise ValueError("no room for an element")
@@ -82,7 +91,7 @@ def _der_outline(data: bytes, start: int, limit: int, depth: int) -> tuple[str,
         raise ValueError("an element overruns its parent")
     letter = _TAG_LETTERS.get(tag, "?")
     if not tag & _CONSTRUCTED:
-        return "v" if letter == "i" and length == 1 and data[start] <= 1 else letter, end
+        return "v" if letter == "i" and length == 1 and data[start:end] <= b"\1" else letter, end
     children = []
     while start < end:
         child, start = _der_outline(data, start, end, depth - 1)
@@ -90,24 +99,26 @@ def _der_outline(data: bytes, start: int, limit: int, depth: int) -> tuple[str,
     return f"{letter}({''.join(children)})", end
 
 
-def _openssh_end(data: bytes) -> int:
+def _openssh_end(data: Sliceable) -> int:
     """Walk cipher, key derivation, its options, one public key and the private section."""
-    cipher, place = _ssh_string(data, len(_OPENSSH_MAGIC))
+    cipher = options = _ssh_string(data, len(_OPENSSH_MAGIC))
     for _ in ("derivation", "options"):
-        _, place = _ssh_string(data, place)
-    key_count = int.from_bytes(data[place : place + 4])
-    public, place = _ssh_string(data, place + 4)
-    private, end = _ssh_string(data, place)
-    key_type, _ = _ssh_string(public, 0)
+        options = _ssh_string(data, options.stop)
+    key_count = int.from_bytes(data[options.stop : options.stop + 4])
+    public = _ssh_string(data, options.stop + 4)
+    key_type, private = _ssh_string(data, public.start), _ssh_string(data, public.stop)
     # Unless it is encrypted, the private section opens with the same check number twice.
-    checked = cipher != b"none" or private[:4] == private[4:8]
-    if key_count != 1 or not key_type or not private or not checked:
+    checks = data[private.start : min(private.start + 8, private.stop)]
+    encrypted = len(cipher) != 4 or data[cipher.start : cipher.stop] != b"none"
+    has_type = key_type and key_type.stop <= public.stop
+    if key_count != 1 or not has_type or not private or not (encrypted or checks[:4] == checks[4:]):
         raise ValueError("not a private key")
-    return end
+    return private.stop
 
 
-def _ssh_string(data: bytes, start: int) -> tuple[bytes, int]:
+def _ssh_string(data: Sliceable, start: int) -> range:
+    """Where the content lies of the string whose length stands at ``start``."""
     end = start + 4 + int.from_bytes(data[start : start + 4])
     if end > len(data):
         raise ValueError("a string overruns its container")
-    return data[start + 4 : end], end
+    return range(start + 4, end)

@@ -5,13 +5,15 @@ run of base64 or hex is a candidate, and is reported only if it decodes to somet
 structure of a private key or a signed token (see ``key_formats``). So certificates, public keys,
 images and random strings are left alone, and a key is found even without its armour.
 
-All work is per document: there is no shuffle.
+All work is per document: there is no shuffle. A candidate is decoded only where its own lengths
+lead the parser, so a key may have any size, and a false start costs a few bytes.
 """
 
 import base64
 import binascii
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -41,12 +43,13 @@ _BREAK = re.compile(r"(?:\r?\n|(?:\\r)?\\n)[ \t]*| ")
 _BASE64_RUN = re.compile(
     rf"(?:\\n|KEY-----)?([\w+/-]{{40,}}(?:(?:{_BREAK.pattern})[\w+/-]+)*+={{0,2}})", re.ASCII
 )
-_HEX_RUN = re.compile("(?:0x)?((?:[0-9A-Fa-f]{2}){20,}+)")
+_HEX_OPENING = re.compile("(?:0x)?(?=[0-9A-Fa-f]{40})")
+_HEX_DIGITS = re.compile("[0-9A-Fa-f]*")
 _TOKEN = re.compile(
     r"(?:(?<![\w-])|(?<=\\n))(e[wy][\w-]{10,})\.([\w-]*)\.([\w-]{40,})", re.ASCII
 )
-# The longest encoding that is tried as one key. A 16,384-bit RSA key takes under a third of it.
-_LONGEST_KEY = 1 << 16
+_ARMOUR = re.compile(rb"-----BEGIN [A-Z ]+-----([^-]+)-----END [A-Z ]+-----\r?\n?")
+_ARMOUR_DASHES = 20
 # How a DER sequence, an OpenSSH key and PEM armour begin in base64, and a DER sequence in hex.
 _KEY_OPENINGS = ("M", "b3BlbnNzaC1rZXk", "LS0tLS1CRUdJTi", "30", "0x30")
 
@@ -61,7 +64,8 @@ def scan_documents(docs: DataFrame) -> DataFrame:
 
     Places count code points from 0, and the end is exclusive. Spans are ordered by start and then
     as in ``KINDS``; those of different kinds may overlap. The span of an assignment is its value.
-    A null or empty text has no spans. Null and repeated ids are passed through.
+    A null or empty text has no spans, and a very long one is scanned whole. Null and repeated ids
+    are passed through, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", secret_spans(F.col("text")).alias("spans"))
 
@@ -133,29 +137,56 @@ def _key_spans(text: str) -> Iterator[Span]:
         place, left = 0, 0
         for line, start in zip(lines, starts):
             if left <= 0 and line.startswith(_KEY_OPENINGS):
-                kind, left = _leading_key(digits[place : place + _LONGEST_KEY]) or (None, 0)
+                kind, left = _leading_key(digits, place) or (None, 0)
                 opening = start
             if 0 < left <= len(line):
                 yield kind, opening, start + left
             place, left = place + len(line), left - len(line)
 
 
-def _leading_key(digits: str) -> tuple[str, int] | None:
-    """The kind of key that an encoded string begins with, and how many characters it takes."""
-    if run := _HEX_RUN.match(digits):
-        found = private_key(bytes.fromhex(run[1]))
-        return found and (found[0], run.start(1) + 2 * found[1])
-    data = _from_base64(digits)
+@dataclass(frozen=True)
+class _Decoded:
+    """The bytes that ``digits`` encode from ``start`` on. Only the slices asked for are decoded."""
+
+    digits: str
+    start: int
+    decode: Callable[[str], bytes]
+    # How many bytes four digits hold.
+    group_bytes: int
+
+    def __len__(self) -> int:
+        padding = self.digits[-2:].count("=")
+        return (len(self.digits) - padding - self.start) * self.group_bytes // 4
+
+    def __getitem__(self, part: slice) -> bytes:
+        first, end, _ = part.indices(len(self))
+        group, skipped = divmod(first, self.group_bytes)
+        stop = self.start + 4 * -(-end // self.group_bytes)
+        return self.decode(self.digits[self.start + 4 * group : stop])[skipped:][: end - first]
+
+
+def _leading_key(digits: str, start: int) -> tuple[str, int] | None:
+    """The kind of key whose encoding begins at a place, and how many characters it takes."""
+    if opening := _HEX_OPENING.match(digits, start):
+        kind, size = private_key(_Decoded(digits, opening.end(), bytes.fromhex, 2)) or (None, 0)
+        end = opening.end() + 2 * size
+        return kind and _HEX_DIGITS.fullmatch(digits, opening.end(), end) and (kind, end - start)
+    data = _Decoded(digits, start, _from_base64, 3)
     found = private_key(data) or _armoured_key(data)
     if not found:
         return None
     length = -(-4 * found[1] // 3)
-    return found[0], length + digits[length : length + 2].count("=")
+    return found[0], length + digits.count("=", start + length, start + length + 2)
 
 
-def _armoured_key(data: bytes) -> tuple[str, int] | None:
+def _armoured_key(data: _Decoded) -> tuple[str, int] | None:
     """A whole PEM file that was encoded once more, as in configuration files."""
-    armour = re.match(rb"-----BEGIN [A-Z ]+-----([^-]+)-----END [A-Z ]+-----\r?\n?", data)
+    if (head := data[:11]) != b"-----BEGIN ":
+        return None
+    # It declares no length, so it is decoded until its last dash and line break are in sight.
+    while head[:-2].count(b"-") < _ARMOUR_DASHES and len(head) < len(data):
+        head = data[: 2 * len(head)]
+    armour = _ARMOUR.match(head)
     if armour and private_key(_from_base64(b"".join(armour[1].split()).decode("latin-1"))):
         return "wrapped_key", armour.end()
     return None
