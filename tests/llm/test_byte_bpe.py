@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 
 from tests.checks import by, plan_of, tuples
-from tests.llm.corpus import ODD_TEXTS, document_rows, documents, frame, prose
+from tests.llm.corpus import ODD_TEXTS, document_rows, documents, frame, prose, with_clashes
 from tillbook.llm import queries
 from tillbook.llm.byte_bpe import SPLIT_PATTERN, decode_documents, encode_documents, load_ranks
 
@@ -65,6 +65,15 @@ def test_odd_texts_with_offsets(spark, tokenizer, other_library):
     assert decoded == {doc_id: text or "" for doc_id, text in enumerate(texts)}
 
 
+def test_ids_do_not_depend_on_the_next_row_when_spaces_merge(spark, tmp_path):
+    tokens = [*(bytes([value]) for value in range(256)), b"  "]
+    lines = (f"{base64.b64encode(token).decode()} {rank}\n" for rank, token in enumerate(tokens))
+    (tmp_path / "ranks").write_text("".join(lines))
+    docs = documents(spark, ["a  ", "b", "a  ", "", "c", "a  "]).coalesce(1).sort("doc_id")
+    ids = by(encode_documents(docs, load_ranks(str(tmp_path / "ranks"))), "doc_id", "ids")
+    assert ids[0] == ids[2] == ids[5] == [ord("a"), 256]
+
+
 def test_split_characters_and_unknown_ids(spark, tokenizer, other_library):
     ids = other_library.encode_ordinary("a𓀀")
     lists = [ids, ids[:-1], [ids[0], None, -1, 10**6], None]
@@ -75,7 +84,7 @@ def test_split_characters_and_unknown_ids(spark, tokenizer, other_library):
 
 
 def test_repeated_rows_null_ids_and_no_rows(spark, tokenizer):
-    nothing = document_rows(spark, [(None, None, None)] * 2)
+    nothing = with_clashes(document_rows(spark, [(None, None, None)] * 2), "ids", "decoded")
     encoded = encode_documents(nothing, tokenizer, round_trip=True)
     assert tuples(encoded) == [(None, [], [], [], b"")] * 2
     assert encode_documents(documents(spark, []), tokenizer).isEmpty()

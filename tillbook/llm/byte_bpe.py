@@ -70,7 +70,8 @@ def encode_documents(
 
     With ``offsets``, ``starts`` and ``ends`` give each token's code points, end exclusive; tokens
     that share a character all cover it. With ``round_trip``, ``decoded`` holds the bytes that the
-    ids decode to. A null text is empty. Null and repeated ids are passed through.
+    ids decode to. A null text is empty, and a very long one is encoded whole, in one row. Null and
+    repeated ids are passed through, other columns are ignored, and an empty table gives no rows.
     """
     cache = worker_cache(docs.sparkSession, tokenizer.to_str())
 
@@ -128,10 +129,11 @@ def _last_merge(token: str, ranks: dict[str, int]) -> tuple[str, str] | None:
 
 
 def _words(data: np.ndarray, text_offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that has no white space after it: a match always starts there."""
+    """Cut before each space that leads on to a word of its text: a match always starts there."""
     cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     cut[spaces[~_MAY_BE_BLANK[data[spaces + 1]]]] = True
+    cut[text_offsets - 1] = False
     cut[text_offsets] = True
     cuts = np.flatnonzero(cut)
     return binary_array(data, cuts), np.searchsorted(cuts, text_offsets)
