@@ -1,13 +1,24 @@
+import math
 import zlib
 from itertools import pairwise, product
+from string import ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.checks import by, tuples
-from tests.llm.corpus import ODD_TEXTS, document_rows, documents, frame, prose
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    frame,
+    lowered_words,
+    prose,
+    with_clashes,
+)
 from tillbook.llm import crf, queries
+from tillbook.llm.line_features import FEATURES
 from tillbook.llm.quality_classifier import Training, score_quality, train_classifier
 
 
@@ -20,6 +31,46 @@ def junk(seed: int, words: int) -> str:
     return prose(seed, words).replace(" ", "### ")
 
 
+def plain_features(line: str, earlier: list[str]) -> list[float]:
+    size, words = len(line.encode()), [word.encode() for word in lowered_words(line)]
+    marks = (".,;:", "!?", "#$%&*+<=>@\\^_`|~", "\"'()-/[]{}")
+    classes = (ascii_uppercase, digits, " \t\v\f\r", *marks)
+    count = max(len(words), 1)
+    return [
+        *(math.sqrt(sum(map(line.count, members)) / max(size, 1)) for members in classes),
+        sum(len(word) <= 3 for word in words) / count,
+        sum(left == right for left, right in pairwise(words)) / count,
+        (len(words) - len(set(words))) / count,
+        math.log1p(sum(map(len, words)) / count) / 2,
+        math.log1p(size) / 5,
+        not words,
+        bool(words) and words[-1].endswith(b"."),
+        bool(words) and line in earlier,
+    ]
+
+
+def plain_score(text: str | None, weights: np.ndarray) -> float:
+    """The share of characters in good lines, averaged over every labelling by its chance."""
+    lines = (text or "").split("\n")
+    own = [plain_features(line, lines[:number]) for number, line in enumerate(lines)]
+    around = zip(own, [own[0], *own], [*own[1:], own[-1]])
+    scores = [np.dot([*line, *before, *after, 1], weights[:-4]) for line, before, after in around]
+    sizes, chances, shares = [len(line) + 1 for line in lines], [], []
+    for labelling in product((0, 1), repeat=len(lines)):
+        pairs = sum(weights[-4:][2 * first + second] for first, second in pairwise(labelling))
+        chances.append(math.exp(np.dot(scores, labelling) + pairs))
+        shares.append(np.dot(sizes, labelling) / sum(sizes))
+    return np.average(shares, weights=chances)
+
+
+def test_whole_scores_equal_listing_every_labelling_of_plain_features(spark, texts):
+    short = [*ODD_TEXTS, *(text for text in texts.values() if text.count("\n") < 8)]
+    weights = np.random.default_rng(1).normal(scale=0.5, size=3 * len(FEATURES) + 1 + 4)
+    docs = with_clashes(documents(spark, short), "score", "line_scores")
+    expected = {doc_id: plain_score(text, weights) for doc_id, text in enumerate(short)}
+    assert by(score_quality(docs, weights), "doc_id", "score") == pytest.approx(expected, abs=1e-5)
+
+
 def test_held_out_accuracy(spark, tables, texts, quality):
     result = queries.quality_classifier(spark, tables)
     scored = by(result, *result.columns)
