@@ -34,12 +34,14 @@ UNKNOWN_LANGUAGE = "und"
 _ENDS_PIECE = byte_class(rb"[.,;:!?\n-\r]")
 _IN_WORD = byte_class(rb"[^ \t]") & ~_ENDS_PIECE
 
-_CHUNK_BYTES = 6 << 20
-_ROWS_AT_ONCE = 100_000
+_CHUNK_BYTES = 2 << 20
+_ROWS_AT_ONCE = 50_000
+# The edges take several times the room of their texts, and so get as many more tasks.
+_TASKS_PER_PARTITION = 4
 
-# A prefix is crowded if, in this share of the texts, it fills a quarter of a shuffle partition.
+# A prefix is crowded if, in this share of the texts, it would fill a quarter of a task.
 _SAMPLED_SHARE = 0.01
-_PREFIXES_PER_PARTITION = 4
+_PREFIXES_PER_TASK = 4
 
 _WEIGHTED = "lang string, phrase string, weight bigint"
 
@@ -156,12 +158,12 @@ def _route() -> Column:
 
 
 def _crowded_prefixes(sample: DataFrame, edge_words: int) -> DataFrame:
-    """The routes of a few prefixes per shuffle partition at most. They affect no count."""
+    """The routes of a few prefixes per task at most. They affect no count."""
     depth = F.explode(F.lit(list(range(1, edge_words))))
     sizes = _local_graphs(sample, edge_words).withColumn("depth", depth)
     sizes = store(sizes.groupBy("depth", _route().alias("crowded")).count(), "prefix-sizes")
     rows = sizes.where(F.col("depth") == 1).agg(F.sum("count")).scalar()
-    most = _PREFIXES_PER_PARTITION * shuffle_partitions(sample.sparkSession)
+    most = _PREFIXES_PER_TASK * _tasks(sample)
     # Stored, so that a task that is run again deals its rows as before.
     return store(sizes.where(F.col("count") * most > rows).select("crowded").distinct(), "crowded")
 
@@ -173,7 +175,12 @@ def _dealt_out(weighted: DataFrame, crowded: DataFrame, edge_words: int) -> Data
         dealt = dealt.join(F.broadcast(crowded), _route() == F.col("crowded"), "left")
         deeper = F.col("depth") + F.isnotnull("crowded").cast("int")
         dealt = dealt.withColumn("depth", deeper).drop("crowded")
-    return dealt.repartition(_route()).withColumn("route", _route()).sortWithinPartitions("route")
+    routed = dealt.repartition(_tasks(dealt), _route()).withColumn("route", _route())
+    return routed.sortWithinPartitions("route")
+
+
+def _tasks(rows: DataFrame) -> int:
+    return _TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def _count_by_flow(
