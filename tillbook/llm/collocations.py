@@ -7,7 +7,7 @@ chance. A phrase is as strong as its weakest cut.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import store, stores_result
@@ -17,6 +17,8 @@ from tillbook.skew import first_rows, lookup
 
 PERFECT_SCORE = 1_000_000
 
+# The fineness of the histogram of scores, which has 160 bands at most.
+_BANDS_PER_DOUBLING = 8
 # The most shortlists that one task merges.
 _SHORTLISTS_PER_TASK = 16
 
@@ -51,8 +53,8 @@ def mine_collocations(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """
     graph = build_graph(docs, mining.max_words, mining.min_count)
     scored = _weakest_cuts(store(_candidates(graph, mining), "candidates"), graph)
-    totals = graph.totals.withColumnRenamed("weight", "n")
-    return _strongest(scored, mining.top).join(totals, "lang").select(
+    strongest = _strongest(_within_reach(store(scored, "scores"), mining.top), mining.top)
+    return strongest.join(graph.totals.withColumnRenamed("weight", "n"), "lang").select(
         "lang",
         F.col("position").cast("bigint").alias("rank"),
         *("phrase", "a", "l", "r", "n", "score", "path_words"),
@@ -103,6 +105,15 @@ def _weakest_cuts(candidates: DataFrame, graph: Graph) -> DataFrame:
     return counted.groupBy(*phrase).agg(F.min(cut).alias("weakest")).select(*phrase, "weakest.*")
 
 
+def _within_reach(scored: DataFrame, top: int) -> DataFrame:
+    """Leave out the phrases that a histogram of their language's scores shows to rank too low."""
+    banded = scored.withColumn("band", F.floor(_BANDS_PER_DOUBLING * F.log2(F.col("score") + 1)))
+    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("count")
+    bands = banded.groupBy("lang", "band").count().withColumn("above", above)
+    reached = store(bands.where(F.col("above") < top).select("lang", "band"), "bands")
+    return lookup(banded, reached, ["lang", "band"], "left_semi", row_id="phrase")
+
+
 def _strongest(scored: DataFrame, top: int) -> DataFrame:
     """Each language's first phrases, by merging shortlists so that no task sorts a language."""
     order = [F.desc("score"), F.desc("a"), "phrase"]
