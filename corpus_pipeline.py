@@ -5,6 +5,9 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All
 but the last return the columns that they were given. Cheap filters come first, and secrets are
 masked after the cuts, since closing a gap can bring one about.
+
+Every stage takes texts of any length whole, makes an empty table of an empty one, and is not
+disturbed by further columns, whatever their names.
 """
 
 import argparse
@@ -22,27 +25,42 @@ from tillbook.llm.stages import run_stages
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repeat themselves or are unlike their language."""
+    """Drop the documents that are too short, repeat themselves or are unlike their language.
+
+    Null and empty texts are too short. A null language is guessed, and null ids and repeated rows
+    are judged like any others.
+    """
     return keep_good_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose five-word shingles are at least 80% alike."""
+    """Keep the smallest id of each group whose five-word shingles are at least 80% alike.
+
+    Null and wordless texts are like no other, and stay. So do rows without an id. Of rows that
+    share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every passage of 100 bytes or more that also occurs earlier."""
+    """Cut every passage of 100 bytes or more that also occurs earlier.
+
+    A document of which nothing is left goes, while null and empty texts stay as they are.
+    ``find_repeats`` says how null and repeated ids are ordered.
+    """
     return remove_repeats(docs)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and private keys."""
+    """Mask credentials and private keys. All rows stay, repeated ones too, and nulls stay null."""
     return redact_secrets(docs)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one end token. Rows with a null or repeated id each have their pieces.
+    """
     return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
