@@ -46,6 +46,7 @@ def format_chats(
     Repeated rows count once. Turns are ordered by ``turn``, null last, and ties by a digest of
     their content; gaps in the numbering don't matter. A null text is empty, a null role is
     ``missing_role``, and a row without ``conv_id`` belongs to no conversation and is left out.
+    Other columns are ignored, and an empty table gives no rows.
     """
     role, text = F.coalesce("role", F.lit(template.missing_role)), or_empty("text")
     turns = turns.where(F.col("conv_id").isNotNull()).select(

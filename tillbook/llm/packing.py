@@ -29,7 +29,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` (little-endian unsigned
     32-bit). A null or empty text is one piece holding ``end_id``. Every input row gives its own
-    pieces, even with a null or repeated id.
+    pieces, even with a null or repeated id. Other columns are ignored, and no rows give no pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     by_word = ignores_blanks(Tokenizer.from_str(definition))

@@ -83,7 +83,8 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """Per input row: ``doc_id``, ``score`` from 0 to 1, and each line's chance of being good.
 
     Only ``text`` decides. A line weighs its characters plus one for its end, so a null or empty
-    text scores what one blank line does. Null and repeated ids are passed through.
+    text scores what one blank line does, and every line of a very long one counts. Null and
+    repeated ids are passed through, and an empty table gives no rows.
     """
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,7 +61,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 100, bucket_limit: int = 1024
 def cut_repeats(docs: DataFrame, min_bytes: int = 100, bucket_limit: int = 1024) -> DataFrame:
     """Per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` and the ``kept`` bytes.
 
-    The spans are those of ``find_repeats``. They may begin or end inside a character.
+    The spans are those of ``find_repeats``. They may begin or end inside a character. A text of
+    any length is searched whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = _with_spans(docs.select("doc_id", "text"), min_bytes, bucket_limit)
     data, spans = or_empty("text").cast("binary"), F.col("spans")
