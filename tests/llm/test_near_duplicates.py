@@ -6,7 +6,7 @@ import pyarrow as pa
 
 from tests.checks import by, tuples
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, edited, lowered_words, prose
-from tillbook.llm import near_duplicates, queries, signatures
+from tillbook.llm import bucket_pairs, near_duplicates, queries, signatures
 from tillbook.llm.near_duplicates import group_near_duplicates
 from tillbook.llm.signatures import Similarity, min_max_values, shingle_hashes
 
@@ -78,6 +78,28 @@ def test_a_large_group_is_not_checked_pair_by_pair(spark, as_if_huge, monkeypatc
     assert sum(checked) < 2 * 300
 
 
+def test_comparisons_on_templated_pages_grow_in_proportion(spark, monkeypatch):
+    # Any two pages are two thirds alike. Some have a twin, and two are near the bare template.
+    counter, distance = spark.sparkContext.accumulator(0), bucket_pairs._distance
+    monkeypatch.setattr(bucket_pairs, "_distance", lambda *pair: counter.add(1) or distance(*pair))
+    template, comparisons = prose(0, 170), []
+    for count in (500, 2000):
+        pages = {n: f"{template} {prose(n, 30 if n in (7, 9) else 45)}" for n in range(1, count)}
+        pages |= {count + n: edited(pages[n], n, 1) for n in range(1, count, 50)} | {9999: template}
+        grouped = by(group_near_duplicates(documents(spark, pages)), "doc_id", "component_id")
+        assert grouped == {n: 7 if n in (9, 9999) else n % count for n in pages}
+        comparisons.append(counter.value - sum(comparisons))
+    assert 0 < comparisons[1] < 6 * comparisons[0]
+
+
+def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_MOST_STRANGERS", 3)
+    pages = [f"{prose(0, 164)} {prose(n, 17 + n % 12)}" for n in range(1, 100)]
+    pages += [f"{prose(1000, 164)} {prose(n, 21)}" for n in range(100, 130)]
+    pages += [f"{prose(1000, 164)} {prose(n, 20)}" for n in range(130, 132)]
+    assert_exact(spark, pages + [edited(page, 1, 3) for page in pages[::5]], block_bytes=4096)
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = [(2, "a b", "en"), (2, "a b", "en"), (None, "a b", None), (3, "A\nb", None)]
     grouped = Counter(tuples(group_near_duplicates(document_rows(spark, rows))))

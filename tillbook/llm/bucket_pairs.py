@@ -1,9 +1,10 @@
 """Searching buckets for pairs that may still join two components.
 
-A bucket is cut into blocks of bounded size, with each component's members together. Two blocks meet
-in one task unless both lie within the same component, so a huge group of near copies that is
-already connected costs next to nothing. In the task, sizes and parity sketches rule out pairs
-exactly: no pair above the threshold is lost, and hardly any below it gets through.
+A bucket is cut into blocks of bounded size, with the members of each *side* together: those
+that need not meet, such as a component. Two blocks meet in one task unless both lie within the same
+side, so a huge group of near copies that is already connected costs next to nothing. In the task,
+sizes and parity sketches rule out pairs exactly: no pair above the threshold is lost, and hardly
+any below it gets through.
 """
 
 from bisect import bisect_left, bisect_right
@@ -25,6 +26,7 @@ class _Member(NamedTuple):
     size: int
     doc_id: int
     component: int
+    side: int | None
     width: int
     sketch: int
     # The sketch folded to half its width, to be compared with those of somewhat smaller sets.
@@ -36,8 +38,8 @@ def plausible_pairs(
 ) -> DataFrame:
     """``bucket``, ``a``, ``b`` for members of different components that may be near duplicates.
 
-    ``members`` has ``bucket``, ``doc_id``, ``component``, ``n_shingles`` and ``sketch``. With
-    ``spanning``, a task leaves out pairs that its earlier ones connect, should those all hold.
+    ``members`` has ``bucket``, ``doc_id``, ``component``, ``side``, ``n_shingles`` and ``sketch``.
+    With ``spanning``, a task leaves out pairs that its earlier ones connect, should those all hold.
     """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,24 +58,26 @@ def plausible_pairs(
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Each block's ``members`` with the ``others`` of an earlier block, or null for itself."""
     weight = F.greatest(F.octet_length("sketch"), F.lit(_LEAST_WEIGHT))
-    member = F.struct("n_shingles", "doc_id", "component", "sketch")
+    member = F.struct("n_shingles", "doc_id", "component", "side", "sketch")
+    # In a struct, the null side equals itself and sorts first.
+    side = F.struct("side")
     blocks = (
-        running_totals(members, ["bucket"], ["component", "doc_id"], {"weight": weight})
+        running_totals(members, ["bucket"], ["side", "doc_id"], {"weight": weight})
         .groupBy("bucket", F.floor((F.col("weight") - weight) / block_bytes).alias("block"))
         .agg(
             F.collect_list(member).alias("members"),
-            F.max("component").alias("component"),
-            (F.min("component") < F.max("component")).alias("mixed"),
+            F.max(side).alias("last_side"),
+            (F.min(side) < F.max(side)).alias("mixed"),
         )
     )
     blocks = store(blocks, "bucket-blocks")
 
-    # A block within one component need not meet the blocks after the one where that begins.
-    beginnings = blocks.groupBy("bucket", "component").agg(F.min("block").alias("beginning"))
+    # A block within one side need not meet the blocks after the one where that begins.
+    beginnings = blocks.groupBy("bucket", "last_side").agg(F.min("block").alias("beginning"))
     last = F.least(F.col("block") - 1, F.when(~F.col("mixed"), F.col("beginning")))
     meetings = (
         blocks.where("block > 0")
-        .join(beginnings, ["bucket", "component"])
+        .join(beginnings, ["bucket", "last_side"])
         .select("bucket", "block", F.explode(F.sequence(F.lit(0), last)).alias("earlier"))
     )
     earlier = blocks.selectExpr("bucket", "block AS earlier", "members AS others")
@@ -103,7 +107,8 @@ def _pairs(
         near = sorted(
             (distance, other.doc_id, other.component)
             for other in right[start:end]
-            if other.component != one.component
+            if other.side != one.side
+            and other.component != one.component
             and (distance := _distance(one, other)) * (100 + percent)
             <= (one.size + other.size) * (100 - percent)
         )
@@ -115,11 +120,11 @@ def _pairs(
 
 def _members(rows: list[dict]) -> list[_Member]:
     members = []
-    for size, doc_id, component, sketch in map(dict.values, rows):
+    for size, doc_id, component, side, sketch in map(dict.values, rows):
         half = len(sketch) // 2
         folded = int.from_bytes(sketch[:half]) ^ int.from_bytes(sketch[half:])
         bits = int.from_bytes(sketch)
-        members.append(_Member(size, doc_id, component, len(sketch), bits, folded))
+        members.append(_Member(size, doc_id, component, side, len(sketch), bits, folded))
     return sorted(members)
 
 

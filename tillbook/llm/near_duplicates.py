@@ -7,7 +7,7 @@ all pairs of every bucket would give, but they are reached without listing those
 1. Each document is checked against one other: the smallest id that it shares most buckets with.
    That alone connects most groups, however large.
 2. Buckets that still span several components propose just enough pairs to connect what may belong
-   together.
+   together. In a crowded bucket, ``crowds`` first rules out most pairs without forming them.
 3. Only buckets where such a pair failed propose all their remaining plausible pairs.
 """
 
@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import chunks
 from tillbook.llm.bucket_pairs import plausible_pairs
 from tillbook.llm.columns import boxed, store, stores_result, unboxed
+from tillbook.llm.crowds import aloof_documents, crowded_buckets
 from tillbook.llm.signatures import SIGNATURE_SCHEMA, Similarity, sign
 from tillbook.skew import lookup
 from tillbook.skew.components import connected_components
 
 _CHUNK_BYTES = 1 << 20
+# Neither changes a result. A bucket is joined in parts of about this many members, and it is
+# crowded if more than this many lie outside its main component.
+_MEMBERS_PER_PART = 64
+_MOST_STRANGERS = 64
 
 
 @stores_result("near-duplicates")
@@ -36,6 +41,7 @@ def group_near_duplicates(
     A component holds all documents that a chain of links connects, and is named after its smallest
     id, which is the one kept. A null or wordless text is linked with nothing, and so is a row
     without an id. Rows that share an id are taken to be copies, and each gets that one's result.
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     ``block_bytes`` bounds the sketches that meet in a task, and never changes the result.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -71,13 +77,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 @stores_result("members")
 def _shared_buckets(signatures: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id`` and the bucket's smallest id as ``leader``, where it has several."""
+    """Each ``doc_id`` of each ``bucket`` with several, its ``size`` and first id as ``leader``."""
     banded = store(signatures.select("doc_id", F.explode("buckets").alias("bucket")), "bands")
     leaders = (
         banded.groupBy("bucket")
-        .agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-        .where("leader < last")
-        .drop("last")
+        .agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
+        .where("size > 1")
     )
     return lookup(banded, store(leaders, "leaders"), "bucket", row_id="doc_id")
 
@@ -97,7 +102,8 @@ def _connect(
     checked = _confirm(store(_likeliest_pairs(members), "pairs"), texts, similarity)
     components = connected_components(checked.where("linked"))
     for spanning in (True, False):
-        unsettled = store(_unsettled(members, components).join(sketches, "doc_id"), "unsettled")
+        sided = _with_sides(members, components, texts, similarity)
+        unsettled = store(_unsettled(sided).join(sketches, "doc_id"), "unsettled")
         proposed = plausible_pairs(unsettled, similarity.threshold_percent, block_bytes, spanning)
         proposed = store(proposed, "proposed-pairs")
         if proposed.isEmpty():
@@ -112,7 +118,8 @@ def _connect(
             doubtful = store(failed.select("bucket").distinct(), "doubtful-buckets")
             if doubtful.isEmpty():
                 break
-            members = lookup(members, doubtful, "bucket", "left_semi", row_id="doc_id")
+            sizes = members.select("bucket", "size").distinct()
+            members = _in_buckets(members, sizes.join(doubtful, "bucket"))
     return components
 
 
@@ -128,15 +135,41 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members, with their ``component``, of the buckets that span more than one."""
+def _with_sides(
+    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Add each member's ``component``, and a ``side`` whose other members it need not meet.
+
+    The side is the component, or null for all the aloof members of a crowded bucket.
+    """
     of_document = components.withColumnRenamed("node", "doc_id")
     labelled = members.join(of_document, "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "bucket", "size", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    spread = (F.min("component") < F.max("component")).alias("spread")
-    buckets = labelled.groupBy("bucket").agg(spread).where("spread").select("bucket")
-    return lookup(labelled, buckets, "bucket", "left_semi", row_id="doc_id", like=members)
+    crowded = store(crowded_buckets(labelled, _MOST_STRANGERS), "crowded-buckets")
+    if crowded.isEmpty():
+        return labelled.withColumn("side", F.col("component"))
+    crowd = store(_in_buckets(labelled, crowded), "crowds")
+    crowd_texts = crowd.select("doc_id", "component").distinct().join(texts, "doc_id")
+    aloof = crowd.join(aloof_documents(crowd_texts, similarity), "doc_id")
+    aloof = store(aloof.select("bucket", "doc_id", F.lit(True).alias("aloof")), "aloof")
+    side = F.when(F.isnull("aloof"), F.col("component"))
+    return labelled.join(aloof, ["bucket", "doc_id"], "left").withColumn("side", side).drop("aloof")
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that have more than one side."""
+    some_aloof = F.count("side").between(1, F.count("*") - 1)
+    spread = (some_aloof | (F.min("side") < F.max("side"))).alias("spread")
+    return _in_buckets(members, members.groupBy("bucket", "size").agg(spread).where("spread"))
+
+
+def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of some buckets. Both sides know the sizes, so a large one is salted to fit."""
+    parts = F.ceil(F.col("size") / _MEMBERS_PER_PART)
+    wanted = buckets.select("bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    salted = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
+    return salted.join(wanted, ["bucket", "part"], "left_semi").drop("part")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
