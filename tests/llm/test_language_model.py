@@ -8,10 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.checks import by
-from tests.llm.corpus import ODD_TEXTS, document_rows, documents, lowered_words, prose
+from tests.llm.corpus import ODD_TEXTS, document_rows, documents, lowered_words, prose, with_clashes
 from tillbook.llm import queries, trigram_shards
 from tillbook.llm.elias_fano import EliasFano
 from tillbook.llm.language_model import Settings, open_model, score_documents, train_model
+from tillbook.llm.parcels import Router
 
 BEGIN, END, UNSEEN = 1, 2, 3
 FIGURES = ("n_tokens", "n_known", "base_score", "score")
@@ -77,10 +78,12 @@ def test_the_table_is_scored_like_the_plain_model_and_context_helps(spark, table
     assert np.median([scored[n][3] - scored[n][2] for n in held_out]) > 0
 
 
-def test_many_shards_rare_words_a_hot_pair_and_odd_texts(spark, tmp_path):
+@pytest.mark.parametrize("fan_out", [256, 3], ids=["directly", "through two relays"])
+def test_many_shards_rare_words_a_hot_pair_and_odd_texts(spark, tmp_path, fan_out):
     training = [prose(n, 150) for n in range(40)] + ODD_TEXTS
     training += [" ".join(f"hot pair {word}" for word in prose(n, 100).split()) for n in range(20)]
-    settings, folder = Settings(named_words=150, tokens_per_shard=500), str(tmp_path / "a model")
+    settings = Settings(named_words=150, tokens_per_shard=500, fan_out=fan_out)
+    folder = str(tmp_path / "a model")
     train_model(documents(spark, training), settings, folder)
     model = open_model(spark, folder)
     texts = dict(enumerate([*training, prose(99, 30_000), prose(98, 50, "fr")]))
@@ -88,7 +91,7 @@ def test_many_shards_rare_words_a_hot_pair_and_odd_texts(spark, tmp_path):
     assert_figures(scored, PlainModel(training), texts)
 
     twice = document_rows(spark, [(n, training[0], None) for n in (1, 1, None)])
-    scores = by(score_documents(twice, model), "doc_id", "score")
+    scores = by(score_documents(with_clashes(twice, "score", "chunk"), model), "doc_id", "score")
     assert scores == pytest.approx({1: 2 * scored[0][3], None: scored[0][3]})
 
 
@@ -103,6 +106,16 @@ def test_words_outside_the_broadcast_keep_their_own_contexts(spark, as_if_huge):
     assert_figures(scored, PlainModel(training), texts)
 
 
+@pytest.mark.parametrize("shards", [100, 1000, 100_000, 20_000_000])
+def test_a_chunk_is_cut_into_few_parcels_however_many_shards_there_are(shards):
+    counts = trigram_shards.IdCounts.of(np.array([shards]), np.array([1000]))
+    router = Router(lambda: trigram_shards.Shards("", counts, 1000), Settings().fan_out)
+    ids = np.random.default_rng(1).integers(4, 1000, 200_000)
+    keys = trigram_shards.trigram_keys(ids, np.array([0, len(ids)]))
+    parcels = router.cut(*trigram_shards.sort_keys(keys))
+    assert len(parcels) <= 256 and sum(parcels["size"].to_pylist()) == len(ids) + 1
+
+
 def test_keys_tell_billions_of_words_apart():
     ids = np.random.default_rng(1).choice([4, 5, 2**21 + 4, 2**30 + 4, 2**31 - 1], 500).tolist()
     keys = trigram_shards.trigram_keys(np.array(ids), np.array([0, len(ids)]))

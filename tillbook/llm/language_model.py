@@ -6,13 +6,12 @@ adding a constant, with one slot for unseen words. Every training word has an id
 n-gram is pruned, so the probabilities sum to one but for quantisation.
 
 The n-grams are kept as Elias-Fano tries in shards (``trigram_shards``) that are never broadcast.
-Lookups are shuffled to the shards instead, in compressed parcels, and a task maps only the shards
-that its parcels ask for. The vocabulary is a table too: a bounded number of the commonest words
-are broadcast, and all others get their ids by a join.
+Lookups are shuffled to the shards instead, in compressed ``parcels``, and a task maps only the
+shards that its parcels ask for. The vocabulary is a table too: a bounded number of the commonest
+words are broadcast, and all others get their ids by a join.
 """
 
 import json
-import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby
@@ -31,10 +30,10 @@ from tillbook.llm.arrays import (
     lengths_of,
     list_array,
     offsets_of,
-    runs,
     sums_between,
 )
 from tillbook.llm.columns import shuffle_files_dropped, store, stores_result
+from tillbook.llm.parcels import PARCEL_SCHEMA, Router, bundles, contents, opened, parcels_of
 from tillbook.llm.trigram_shards import (
     BEGIN,
     END,
@@ -50,7 +49,6 @@ from tillbook.llm.trigram_shards import (
     pack_numbers,
     sort_keys,
     trigram_keys,
-    unpack,
     unpack_numbers,
 )
 from tillbook.skew import number_rows
@@ -58,12 +56,9 @@ from tillbook.sources.files import Files
 from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 _CHUNK_BYTES = 4 << 20
-_LOOKUP_KEYS = 1 << 19
 # Among the word counts, the one spelling that no word has stands for the end of a text.
 _END_WORD = ""
 
-# A parcel holds one chunk's keys for one shard, each with its count or its place in ``doc_ids``.
-_PARCEL_SCHEMA = "shard bigint, salt bigint, size bigint, keys binary, doc_ids array<bigint>"
 # A word's code is its id if it is named, and otherwise counts on from those through ``rare``.
 _CHUNK_SCHEMA = "doc_ids array<bigint>, lengths array<bigint>, codes binary, rare array<string>"
 
@@ -78,11 +73,15 @@ class Settings:
     smoothing: float = 0.1
     # This bounds the memory of a task, and never changes a score.
     tokens_per_shard: int = 1 << 20
+    # Nor does the most parcels that a chunk of text is cut into.
+    fan_out: int = 256
 
     def __post_init__(self) -> None:
         most = ID_MASK - FIRST_WORD
         if not 0 < self.named_words <= most or not 0 < self.discount < 1:
             raise ValueError(f"Name 1 to {most} words, and discount by less than 1.")
+        if self.fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
 
 
 @dataclass(frozen=True)
@@ -109,6 +108,11 @@ class TrigramModel:
     vocabulary: Broadcast[Vocabulary]
     tokens: int
 
+    def router(self) -> Router:
+        """The way to the shards, in a form that is small enough to go with every task."""
+        folder, shared, size = self.folder, self.vocabulary, self.settings.tokens_per_shard
+        return Router(lambda: Shards(folder, shared.value.counts, size), self.settings.fan_out)
+
 
 def train_model(
     docs: DataFrame, settings: Settings = Settings(), folder: str | None = None
@@ -118,7 +122,8 @@ def train_model(
     The model is stored in a new shared ``folder``, or else lasts as long as the application.
     Without any rows, it gives every token the probability one.
     """
-    spark, texts = docs.sparkSession, docs.select(F.lit(None).cast("bigint").alias("doc_id"), "text")
+    spark = docs.sparkSession
+    texts = docs.select(F.lit(None).cast("bigint").alias("doc_id"), "text")
     files = Files(spark, folder := folder or scratch_folder(spark, "trigrams"))
     with scratch_scope():
         _write_words(texts, folder)
@@ -143,6 +148,7 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     ``score`` is the log10 probability of the text, ``base_score`` that under the unigrams alone,
     and ``n_known`` counts the tokens seen in training. A null or empty text is one end token. Rows
     that share an id, or that lack one, are scored as separate texts and added up in one row.
+    A text of any length is scored whole, other columns are ignored, and no rows give no rows.
     """
     encoded = _encoded(docs.select(F.col("doc_id").cast("bigint"), "text"), model)
     terms = _unigram_terms(encoded, model).unionByName(_context_gains(encoded, model), True)
@@ -242,82 +248,39 @@ def _texts(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
             yield chunk["doc_ids"].flatten(), ids[codes], offsets
 
 
-def _parcels(
-    shards: Shards, keys: np.ndarray, values: np.ndarray, doc_ids: pa.Array | None = None
-) -> pa.RecordBatch:
-    """Sorted keys as parcels. A shard that gets many times its share gets as many salts."""
-    numbers, sizes, packed, owners = [], [], [], []
-    for shard, rows in shards.split(keys):
-        own, present = values[rows], pa.array([], pa.int64())
-        if doc_ids is not None:
-            used = np.bincount(own, minlength=len(doc_ids)) > 0
-            own, present = (np.cumsum(used) - 1)[own], doc_ids.filter(pa.array(used))
-        numbers.append(shard)
-        sizes.append(len(rows))
-        packed.append(pack(keys.take(rows, axis=1), own))
-        owners.append(present)
-    salts = np.maximum(np.array(sizes) * len(shards) // len(values), 1)
-    return pa.record_batch(
-        {
-            "shard": numbers,
-            "salt": np.array([zlib.crc32(parcel) for parcel in packed]) % salts,
-            "size": sizes,
-            "keys": packed,
-            "doc_ids": list_array(pa.concat_arrays(owners), offsets_of([*map(len, owners)])),
-        }
-    )
-
-
-def _by_shard(parcels: DataFrame, *keys: str) -> DataFrame:
-    return parcels.repartition("shard", *keys).sortWithinPartitions("shard")
-
-
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
-    """Each parcel's shard, with its keys and their values."""
-    for batch in batches:
-        for shard, size, keys in zip(batch["shard"], batch["size"], batch["keys"]):
-            yield shard.as_py(), unpack(keys.as_py(), size.as_py())
-
-
 def _shard_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """Each shard of a sorted partition, with its keys and their total counts."""
-    for shard, parcels in groupby(_opened(batches), itemgetter(0)):
-        yield shard, *add_up(contents for _, contents in parcels)
+    for shard, parcels in groupby(opened(batches), itemgetter(0)):
+        yield shard, *add_up(inside for _, inside in parcels)
 
 
 def _write_tries(encoded: DataFrame, model: TrigramModel) -> None:
     """Count trigrams by chunk, add them up by salt, and add those and their bigrams up by shard."""
-    vocabulary, folder, settings = model.vocabulary, model.folder, model.settings
-
-    def layout() -> Shards:
-        return Shards(folder, vocabulary.value.counts, settings.tokens_per_shard)
+    vocabulary, router, discount = model.vocabulary, model.router(), model.settings.discount
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = layout()
         for _, ids, offsets in _texts(batches, vocabulary.value):
             keys = trigram_keys(ids, offsets)
-            yield _parcels(shards, *add_up([(keys, np.ones_like(keys[1]))]))
+            yield router.cut(*add_up([(keys, np.ones_like(keys[1]))]))
 
     def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = layout()
         for _, keys, counts in _shard_counts(batches):
-            yield _parcels(shards, keys, counts)
-            yield _parcels(shards, *add_up([(bigram_keys(keys), counts)]))
+            yield parcels_of(router.layout(), keys, counts)
+            yield parcels_of(router.layout(), *add_up([(bigram_keys(keys), counts)]))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = layout()
         for shard, keys, counts in _shard_counts(batches):
-            shards.write(shard, keys, counts, settings.discount)
+            router.layout().write(shard, keys, counts, discount)
             yield pa.record_batch({"shard": [shard]})
 
     # Every shard gets a file, so that a missing one is an error and not an empty shard.
-    fields = {"salt": 0, "size": 0, "keys": pack(*add_up([])), "doc_ids": None}
-    empty = encoded.sparkSession.range(len(layout())).select(
+    fields = {"salt": 0, "size": 0, "keys": pack(*add_up([]))}
+    empty = encoded.sparkSession.range(len(router.layout())).select(
         F.col("id").alias("shard"), *(F.lit(value).alias(name) for name, value in fields.items())
     )
-    counted = encoded.mapInArrow(count, _PARCEL_SCHEMA)
-    combined = _by_shard(counted, "salt").mapInArrow(combine, _PARCEL_SCHEMA)
-    store(_by_shard(combined.unionByName(empty)).mapInArrow(write, "shard bigint"), "shards")
+    counted = router.deliver(encoded.mapInArrow(count, PARCEL_SCHEMA))
+    combined = counted.mapInArrow(combine, PARCEL_SCHEMA).select(*empty.columns).union(empty)
+    store(router.by_shard(combined).mapInArrow(write, "shard bigint"), "shards")
 
 
 def _unigram_terms(encoded: DataFrame, model: TrigramModel) -> DataFrame:
@@ -344,21 +307,16 @@ def _unigram_terms(encoded: DataFrame, model: TrigramModel) -> DataFrame:
 
 def _context_gains(encoded: DataFrame, model: TrigramModel) -> DataFrame:
     """Rows that add up to the ``gain``: log10 of how much likelier the contexts make a text."""
-    vocabulary, folder, settings = model.vocabulary, model.folder, model.settings
+    vocabulary, router = model.vocabulary, model.router()
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = Shards(folder, vocabulary.value.counts, settings.tokens_per_shard)
         for doc_ids, ids, offsets in _texts(batches, vocabulary.value):
             keys, order = sort_keys(trigram_keys(ids, offsets))
             owners = np.repeat(np.arange(len(doc_ids)), np.diff(offsets) + 1)[order]
-            parcels = _parcels(shards, keys, owners, doc_ids)
-            yield parcels.append_column("chunk", pa.repeat(doc_ids[0], parcels.num_rows))
+            yield router.cut(keys, owners, doc_ids)
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = Shards(folder, vocabulary.value.counts, settings.tokens_per_shard)
-        for batch in batches:
-            for rows in runs(offsets_of(batch["size"].to_numpy())[:-1] // _LOOKUP_KEYS):
-                yield _answer(batch[rows], shards, vocabulary.value)
+        return (_answer(bundle, router.layout(), vocabulary.value) for bundle in bundles(batches))
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -368,9 +326,8 @@ def _context_gains(encoded: DataFrame, model: TrigramModel) -> DataFrame:
             yield from sums.rename_columns({"gain_sum": "gain"}).to_batches()
 
     # Answers go back as parcels too: as rows, a text would have one for every shard that it asks.
-    parcels = encoded.mapInArrow(ask, f"{_PARCEL_SCHEMA}, chunk bigint")
     return (
-        _by_shard(parcels, "salt")
+        router.deliver(encoded.mapInArrow(ask, PARCEL_SCHEMA))
         .mapInArrow(answer, "chunk bigint, doc_ids array<bigint>, gains array<double>")
         .repartition("chunk")
         .sortWithinPartitions("chunk")
@@ -379,11 +336,7 @@ def _context_gains(encoded: DataFrame, model: TrigramModel) -> DataFrame:
 
 
 def _answer(parcels: pa.RecordBatch, shards: Shards, vocabulary: Vocabulary) -> pa.RecordBatch:
-    _, opened = zip(*_opened([parcels]))
-    keys, owners = map(np.hstack, zip(*opened))
-    firsts = offsets_of(lengths_of(parcels["doc_ids"]))
-    owners += np.repeat(firsts[:-1], parcels["size"].to_numpy())
-
+    (keys, owners), firsts = contents(parcels), offsets_of(lengths_of(parcels["doc_ids"]))
     trigrams, trigram_of = distinct_keys(keys)
     bigrams, bigram_of = distinct_keys(bigram_keys(trigrams))
     unigrams = vocabulary.unigrams(bigrams[1])

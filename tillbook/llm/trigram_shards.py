@@ -141,13 +141,17 @@ class Shards:
     def __len__(self) -> int:
         return int(self.counts.token_offsets[-1]) // self.tokens_per_shard + 1
 
-    def split(self, keys: np.ndarray) -> Iterable[tuple[int, np.ndarray]]:
-        """Each shard that some keys belong to, with the places of those keys in their order."""
+    def split(self, keys: np.ndarray, width: int = 1) -> Iterable[tuple[int, np.ndarray]]:
+        """Each shard that some keys belong to, with the places of those keys in their order.
+
+        With a ``width``, the first of each group of that many shards stands for them all.
+        """
         last, pointers = _grouped(keys[0] >> ID_BITS)
         starts, lengths = np.repeat(self.counts.stretches(last), np.diff(pointers), axis=1)
         draw = (scramble((keys[0] & ID_MASK).view(np.uint64)) >> 11) / 2.0**53
         places = starts + (draw * lengths).astype(np.int64)
-        shards = (places // self.tokens_per_shard).astype(np.min_scalar_type(len(self)))
+        shards = places // (self.tokens_per_shard * width) * width
+        shards = shards.astype(np.min_scalar_type(len(self)))
         order = np.argsort(shards, kind="stable")
         return ((int(shards[order[rows.start]]), order[rows]) for rows in runs(shards[order]))
 
