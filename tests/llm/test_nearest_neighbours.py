@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.checks import tuples
-from tests.llm.corpus import frame, stored
+from tests.llm.corpus import frame, stored, with_clashes
 from tillbook.llm import nearest_neighbours, queries
 from tillbook.llm.nearest_neighbours import Codes, build_index, search
 
@@ -14,6 +14,10 @@ def vectors(spark, rows):
     return frame(spark, list(rows), vec_id=pa.int64(), embedding=pa.list_(pa.float32()))
 
 
+def asking(ids: np.ndarray, matrix: np.ndarray):
+    return nearest_neighbours._Queries(ids, matrix[ids], np.full(len(ids), np.nan), Codes())
+
+
 def assert_near_exhaustive(found: list[tuple], by_id: dict, query_ids: list, k: int) -> None:
     ids, matrix = list(by_id), np.array(list(by_id.values()), np.float32).astype(float)
     hits = 0
@@ -40,19 +44,29 @@ def test_many_blocks_with_uneven_lengths_an_offset_and_a_hot_vector(spark):
     matrix = draw.normal(size=(900, 24)) * draw.lognormal(size=(900, 1)) + 2
     matrix[::3] = 4 * matrix[0]
     by_id = dict(enumerate(matrix.tolist()))
-    rows = vectors(spark, by_id.items())
-    index = build_index(rows, Codes(block_values=24 * 150))
+    rows = with_clashes(vectors(spark, by_id.items()), "block", "dimension", "score")
+    index = build_index(rows, Codes(block_values=24 * 75, batch_values=24 * 100))
     found = tuples(search(index, rows.where("vec_id % 5 = 0"), 10))
     assert_near_exhaustive(found, by_id, list(by_id)[::5], 10)
 
 
+def test_recall_over_several_waves_and_where_every_product_is_negative(spark):
+    matrix = np.random.default_rng(4).normal(size=(20_000, 64))
+    matrix[:, 0] = np.where(np.arange(20_000) == 0, -50, np.abs(matrix[:, 0]) + 1)
+    by_id = dict(enumerate(matrix.tolist()))
+    rows = vectors(spark, by_id.items())
+    index = build_index(rows, Codes(block_values=64 * 1000))
+    found = tuples(search(index, rows.where("vec_id % 200 = 0"), 20))
+    assert_near_exhaustive(found, by_id, list(by_id)[::200], 20)
+
+
 def test_bounds_spare_most_exact_products(spark):
     matrix = np.random.default_rng(2).normal(size=(4000, 64))
     index = build_index(vectors(spark, enumerate(matrix.tolist())))
     block, reranked = nearest_neighbours._Block(index.rows.toArrow(), index.codes, 21), []
     exact = block._exact
     block._exact = lambda *arguments: reranked.append(len(arguments[2])) or exact(*arguments)
-    block.nearest(np.arange(50), matrix[:50], 20, skip_own_id=True)
+    block.nearest(asking(np.arange(50), matrix), 20, skip_own_id=True)
     assert sum(reranked) < 0.1 * 50 * 4000
 
 
@@ -63,8 +77,7 @@ def test_copies_that_cannot_win_are_not_reranked(spark):
     block, reranked = nearest_neighbours._Block(index.rows.toArrow(), index.codes, 4), []
     exact = block._exact
     block._exact = lambda *arguments: reranked.append(len(arguments[2])) or exact(*arguments)
-    asked = np.array([3, 2997])
-    _, neighbours, _ = block.nearest(asked, matrix[asked], 3, skip_own_id=True)
+    _, neighbours, _ = block.nearest(asking(np.array([3, 2997]), matrix), 3, skip_own_id=True)
     assert neighbours.tolist() == [0, 6, 9, 0, 3, 6]
     assert sum(reranked) < 50
 

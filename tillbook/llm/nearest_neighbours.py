@@ -1,32 +1,53 @@
 """Inner-product search over randomly rotated one-bit codes.
 
-The method is RaBitQ (Gao and Long, SIGMOD 2024). A vector's offset from its block's centre is
-rotated at random, and only the signs are kept. With two scalars per vector, those bits give an
-unbiased estimate of any inner product and a bound on its error. Exact products are computed for the
-best estimates, and then only for vectors whose upper bound reaches the k-th best of those.
-
-Vectors and queries are both cut into blocks of bounded size. Each block of queries meets each
-block of the index in one task, which returns k rows per query; nothing is broadcast. Ties go to the
-smaller id, so of a vector's copies only the first few can win, and only those are searched.
+The method follows RaBitQ (Gao and Long, SIGMOD 2024). A vector's offset from its block's centre is
+rotated at random, and only the signs are kept, packed into words. Queries are coded alike. The bits
+in which two codes differ, corrected by a scalar from each side, give an estimate of the inner
+product and a bound on its error. Exact products are computed only for vectors whose upper bound
+reaches the k-th best product that is known so far.
+
+The index is searched where it is stored, and never shuffled. Queries are broadcast in batches of
+bounded size. A batch meets the blocks in growing waves, and each wave returns only what beats the
+results of the earlier ones. Ties go to the smaller id, so of a vector's copies only the first few
+in a block can win, and only those are searched.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import ranges
-from tillbook.llm.columns import store
+from tillbook.llm.columns import shuffle_files_dropped, store, stores_result
 from tillbook.session import shuffle_partitions
 from tillbook.skew import first_rows
+from tillbook.sources.scratch import scratch_folder
 
-_INDEX_ARRAYS = ("ids", "vectors", "centre", "codes", "scales", "errors", "earlier_copies")
+_INDEX_ARRAYS = ("ids", "vectors", "centre", "words", "lengths", "cosines", "earlier_copies")
 _INDEX_SCHEMA = "dimension int, block bigint, " + ", ".join(f"{a} binary" for a in _INDEX_ARRAYS)
-# How many estimates, or factors of exact products, a task holds at a time.
-_WORKING_VALUES = 1 << 20
+_FOUND = "query_id bigint, vec_id bigint, score double"
+
+# How many estimates a task holds at a time, and how many values it works on to stay in the cache.
+_WORKING_VALUES = 1 << 19
+_CACHED_VALUES = 1 << 16
+# The blocks that have been searched after a wave, as a multiple of those before it.
+_WAVE_GROWTH = 8
+
+
+class Coded(NamedTuple):
+    """Vectors as bits: a row for each word of the codes, and two scalars for each vector."""
+
+    words: np.ndarray
+    lengths: np.ndarray
+    # The cosine between a vector and its code.
+    cosines: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -36,16 +57,25 @@ class Codes:
     # Shorter vectors are padded to this many dimensions: the error falls with its square root.
     min_bits: int = 512
     # The error bound in standard deviations. A true neighbour is missed only if it exceeds this.
-    confidence: float = 3.0
-    # The components of all vectors in a block, which bounds the memory of a task.
+    confidence: float = 2.25
+    # The components of all vectors in a block, and of all queries in a broadcast.
     block_values: int = 1 << 19
+    batch_values: int = 1 << 22
     seed: int = 1
 
-    def rotation(self, dimension: int) -> np.ndarray:
-        """Orthonormal rows that take a vector to as many dimensions as its code has bits."""
-        bits = -(-max(dimension, self.min_bits) // 8) * 8
-        gaussian = np.random.RandomState(self.seed).standard_normal((bits, dimension))
-        return np.linalg.qr(gaussian)[0].T.astype(np.float32)
+    def encode(self, vectors: np.ndarray) -> Coded:
+        """Rotate rows into as many dimensions as a code has bits, and keep the signs."""
+        bits = -(-max(vectors.shape[1], self.min_bits) // 64) * 64
+        gaussian = np.random.RandomState(self.seed).standard_normal((bits, vectors.shape[1]))
+        rotation, lengths = np.linalg.qr(gaussian)[0].T, np.linalg.norm(vectors, axis=1)
+        words, sums = np.empty((len(vectors), bits // 64), np.uint64), np.empty(len(vectors))
+        for part in _parts(len(vectors), _WORKING_VALUES // bits):
+            rotated = vectors[part] @ rotation
+            words[part] = np.packbits(rotated > 0, axis=1).view(np.uint64)
+            sums[part] = np.abs(rotated).sum(axis=1) / math.sqrt(bits)
+        # A vector at the centre has no direction.
+        cosines = np.divide(sums, lengths, out=np.ones_like(sums), where=lengths > 0)
+        return Coded(words.T.copy(), lengths, cosines)
 
 
 @dataclass(frozen=True)
@@ -62,120 +92,177 @@ def build_index(vectors: DataFrame, codes: Codes = Codes()) -> VectorIndex:
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or has a null or
     non-finite component. Rows that share an id count once, with the least of their vectors.
+    Other columns are ignored, and an empty table gives an empty index.
     """
 
     def encode(block: pa.Table) -> pa.Table:
         ids, originals = _matrix(block)
         centre = originals.mean(axis=0)
-        directions, lengths = _directions(originals - centre)
-        rotated = directions @ codes.rotation(len(centre))
-        bits = rotated.shape[1]
-        # The cosine between a direction and its code. A vector at the centre has no direction.
-        cosines = np.where(lengths > 0, np.abs(rotated).sum(axis=1) / math.sqrt(bits), 1.0)
-        tangents = np.sqrt(np.maximum(1 - cosines**2, 0)) / cosines
-        scales = lengths / cosines / math.sqrt(bits)
-        errors = lengths * tangents / math.sqrt(bits - 1)
-        signs = np.packbits(rotated > 0)
-        arrays = (ids, originals, centre, signs, scales, errors, _earlier_copies(originals))
+        coded = codes.encode(originals - centre)
+        arrays = (ids, originals, centre, *coded, _earlier_copies(originals))
         packed = {name: [array.tobytes()] for name, array in zip(_INDEX_ARRAYS, arrays)}
         return pa.table({"dimension": block["dimension"][:1], "block": block["block"][:1]} | packed)
 
-    blocked, blocks = _in_blocks(vectors, codes, "block")
+    spark, (blocked, blocks) = vectors.sparkSession, _in_blocks(vectors, codes.block_values)
+    # Blocks are small for the work of searching them, so their files must not be merged by size.
+    blocked = blocked.repartition(max(shuffle_partitions(spark), blocks), "block")
     rows = blocked.groupBy("dimension", "block").applyInArrow(encode, _INDEX_SCHEMA)
-    return VectorIndex(store(rows, "vector-index"), blocks, codes)
+    # With a folder of its own, even a small wave is spread evenly over the tasks.
+    rows = rows.withColumn("wave", F.length(F.conv("block", 10, _WAVE_GROWTH)))
+    path = f"{scratch_folder(spark, 'vector-index')}/rows"
+    with shuffle_files_dropped(spark):
+        rows.write.partitionBy("wave").parquet(path)
+    return VectorIndex(spark.read.schema(rows.schema).parquet(path), blocks, codes)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int, skip_own_id: bool = True) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries are rows like those of ``build_index``, under the same rules, and meet only vectors of
-    their own length. Scores are exact, in double precision, and ties go to the smaller id.
+    their own length. Scores are exact, in double precision, and ties go to the smaller id. Without
+    queries or vectors there are no rows.
     """
-
-    def search_block(block: pa.Table, asked: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if block.num_rows and asked.num_rows:
-            searcher, (ids, vectors) = _Block(block, codes, k + skip_own_id), _matrix(asked)
-            step = max(_WORKING_VALUES // len(searcher.ids), 1)
-            for start in range(0, len(ids), step):
-                part = slice(start, start + step)
-                found.append(searcher.nearest(ids[part], vectors[part], k, skip_own_id))
-        return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
-
-    codes = index.codes
-    asked, query_blocks = _in_blocks(queries, codes, "query_block")
-    tile = ("dimension", "block", "query_block")
-    # Tiles are small for the work that they take, so their partitions must not be merged by size.
-    partitions = shuffle_partitions(queries.sparkSession)
-    left = index.rows.withColumn("query_block", _each_of(query_blocks))
-    right = asked.withColumn("block", _each_of(index.blocks))
-    left, right = (side.repartition(partitions, *tile).groupBy(*tile) for side in (left, right))
-    found = left.cogroup(right).applyInArrow(
-        search_block, "query_id bigint, vec_id bigint, score double"
+    asked, batches = _in_blocks(queries, index.codes.batch_values)
+    asked = store(asked, "queries")
+    found = (
+        _search_batch(asked.where(F.col("block") == batch), index, k, skip_own_id)
+        for batch in range(batches)
     )
-    best = first_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    ranked = reduce(DataFrame.unionByName, found)
+    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+
+
+@stores_result("neighbours")
+def _search_batch(asked: DataFrame, index: VectorIndex, k: int, skip_own_id: bool) -> DataFrame:
+    spark, codes, wave = asked.sparkSession, index.codes, 0
+    best = spark.createDataFrame([], f"{_FOUND}, position int").limit(0)
+    while wave == 0 or _WAVE_GROWTH**wave < index.blocks:
+        floors = best.where(F.col("position") == k).selectExpr("query_id AS vec_id", "score")
+        shared = spark.sparkContext.broadcast(asked.join(floors, "vec_id", "left").toArrow())
+
+        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _scan(batches, shared.value, codes, k, skip_own_id)
+
+        wave += 1
+        found = index.rows.where(F.col("wave") == wave).mapInArrow(scan, _FOUND)
+        both = best.drop("position").unionByName(found)
+        best = store(first_rows(both, ["query_id"], [F.desc("score"), "vec_id"], k), "best")
+        shared.destroy()
+    return best
+
+
+class _Queries:
+    """Queries of one dimension, each with the score that a vector must reach, or NaN."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, floors: np.ndarray, codes: Codes):
+        self.ids, self.vectors, self.floors = ids, vectors, floors
+        self.coded = codes.encode(vectors)
+
+
+def _scan(
+    batches: Iterable[pa.RecordBatch], asked: pa.Table, codes: Codes, k: int, skip_own_id: bool
+) -> Iterator[pa.RecordBatch]:
+    @cache
+    def queries_of(dimension: int) -> _Queries | None:
+        rows = asked.filter(pc.field("dimension") == dimension).sort_by("vec_id")
+        return _Queries(*_matrix(rows), rows["score"].to_numpy(), codes) if len(rows) else None
+
+    for batch in batches:
+        for row, dimension in enumerate(batch["dimension"].to_pylist()):
+            if queries := queries_of(dimension):
+                block = _Block(batch.slice(row, 1), codes, k + skip_own_id)
+                found = block.nearest(queries, k, skip_own_id)
+                yield pa.record_batch(found, ["query_id", "vec_id", "score"])
 
 
 class _Block:
     """One block of the index, opened for searches that need at most ``copies`` of any vector."""
 
-    def __init__(self, row: pa.Table, codes: Codes, copies: int):
+    def __init__(self, row: pa.RecordBatch, codes: Codes, copies: int):
         def array(name: str, dtype: type = np.float64) -> np.ndarray:
-            return np.frombuffer(row[name][0].as_py(), dtype)
+            return np.frombuffer(row[name][0].as_buffer(), dtype)
 
         may_win = array("earlier_copies", np.int32) < copies
-        self.ids = array("ids", np.int64)[may_win]
+        self._ids, self._centre = array("ids", np.int64)[may_win], array("centre")
         self._vectors = array("vectors").reshape(len(may_win), -1)[may_win]
-        self._centre, self._scales = array("centre"), array("scales")[may_win]
-        self._bounds = array("errors")[may_win] * codes.confidence
-        self._rotation = codes.rotation(len(self._centre))
-        bits = np.unpackbits(array("codes", np.uint8)).reshape(len(may_win), -1)[may_win]
-        self._signs = np.where(bits, np.float32(1), np.float32(-1))
-
-    def nearest(
-        self, ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, vector id and exact score of each query's best ``k`` in this block."""
-        directions, lengths = _directions(queries)
-        # Estimates are of a query's direction times a vector's offset from the centre.
-        estimates = (directions @ self._rotation @ self._signs.T) * self._scales
-        wanted = min(k + skip_own_id, len(self.ids))
-        tried = min(2 * wanted, len(self.ids))
-        best = np.argpartition(estimates, -tried, axis=1)[:, -tried:]
-        askers = np.repeat(np.arange(len(ids)), tried)
-        scores = self._exact(queries, askers, best.ravel()).reshape(best.shape)
-        to_beat = (np.sort(scores, axis=1)[:, -wanted] - queries @ self._centre) / lengths
-
-        chosen = estimates + self._bounds >= to_beat[:, None] - self._rounding()
-        chosen[askers, best.ravel()] = True
-        askers, places = np.nonzero(chosen)
-        if skip_own_id:
-            other = ids[askers] != self.ids[places]
-            askers, places = askers[other], places[other]
-        scores = self._exact(queries, askers, places)
+        words = array("words", np.uint64).reshape(-1, len(may_win)).compress(may_win, axis=1)
+        self._coded = Coded(words, array("lengths")[may_win], array("cosines")[may_win])
+        self._confidence = codes.confidence
+
+    def nearest(self, queries: _Queries, k: int, skip_own_id: bool) -> list[np.ndarray]:
+        """Query id, vector id and exact score of each query's best ``k`` that reach its floor."""
+        parts = _parts(len(queries.ids), _WORKING_VALUES // len(self._ids))
+        found = (self._nearest(queries, part, k, skip_own_id) for part in parts)
+        return [np.concatenate(column) for column in zip(*found)]
+
+    def _nearest(self, queries: _Queries, part: slice, k: int, skip_own_id: bool) -> tuple:
+        ids, vectors, floors = queries.ids[part], queries.vectors[part], queries.floors[part]
+        coded = Coded(*(values[..., part] for values in queries.coded))
+        longest = self._coded.lengths.max() or 1.0
+        ceilings = self._ceilings(coded, longest)
+        if np.isnan(floors).any():
+            floors = np.fmax(floors, self._first_floors(vectors, ceilings, k + skip_own_id))
+
+        # The slack matters where vectors equal the centre, and so have no bound.
+        slack = 1e-12 * np.linalg.norm(self._centre)
+        needed = ((floors - vectors @ self._centre) / coded.lengths - slack) / longest
+        # Bits measure an angle and not its sine. These hold for any vector up to the longest.
+        angles = np.where(needed > 0, np.arcsin(np.clip(needed, 0, 1)), needed * math.pi / 2)
+        needed = np.maximum(angles, -4).astype(np.float32)
+        askers, places = divmod(np.flatnonzero(ceilings >= needed[:, None]), len(self._ids))
+        scores = self._exact(vectors, askers, places)
+        kept = (scores >= floors[askers]) & ~(skip_own_id & (ids[askers] == self._ids[places]))
+        askers, places, scores = askers[kept], places[kept], scores[kept]
         # Ids ascend within the block, so a stable sort leaves ties to the smaller one.
         order = np.lexsort((-scores, askers))
         order = order[ranges(0, np.bincount(askers)) < k]
-        return ids[askers[order]], self.ids[places[order]], scores[order]
-
-    def _rounding(self) -> float:
-        """Slack for rounding, which matters where vectors equal the centre and have no bound."""
-        return 1e-12 * float(np.linalg.norm(self._centre))
+        return ids[askers[order]], self._ids[places[order]], scores[order]
+
+    def _ceilings(self, queries: Coded, unit: float) -> np.ndarray:
+        """Per query and vector, in units: the most that the direction times the offset may be."""
+        bits = 64 * len(queries.words)
+        agreement = np.float32(bits / 2) - _differing_bits(queries.words, self._coded.words)
+        agreement *= (2 / bits / queries.cosines).astype(np.float32)[:, None]
+        # The error grows as either code fits its vector less well.
+        fit = queries.cosines * self._coded.cosines.min()
+        errors = np.sqrt(np.maximum(1 - fit**2, 0) / (bits - 1)) / queries.cosines
+        agreement += (self._confidence * errors).astype(np.float32)[:, None]
+        agreement *= (self._coded.lengths / self._coded.cosines / unit).astype(np.float32)
+        return agreement
+
+    def _first_floors(self, queries: np.ndarray, ceilings: np.ndarray, wanted: int) -> np.ndarray:
+        """A score that so many of the most promising vectors reach. Those lose their ceilings."""
+        tried = min(3 * wanted, len(self._ids))
+        places = np.argpartition(ceilings, -tried, axis=1)[:, -tried:].ravel()
+        askers = np.repeat(np.arange(len(queries)), tried)
+        ceilings[askers, places] = np.inf
+        scores = self._exact(queries, askers, places).reshape(-1, tried)
+        return np.sort(scores, axis=1)[:, -min(wanted, tried)]
 
     def _exact(self, queries: np.ndarray, askers: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Products summed from left to right, so that equal vectors always get equal scores."""
+        """Products summed row by row, so that equal vectors always get equal scores."""
         scores = np.empty(len(places))
-        step = max(_WORKING_VALUES // queries.shape[1], 1)
-        for start in range(0, len(places), step):
-            part = slice(start, start + step)
-            products = queries[askers[part]] * self._vectors[places[part]]
-            scores[part] = np.cumsum(products, axis=1, out=products)[:, -1]
+        for part in _parts(len(places), _CACHED_VALUES // queries.shape[1]):
+            pairs = (queries.take(askers[part], axis=0), self._vectors.take(places[part], axis=0))
+            scores[part] = np.einsum("ij,ij->i", *pairs)
         return scores
 
 
-def _in_blocks(vectors: DataFrame, codes: Codes, name: str) -> tuple[DataFrame, int]:
-    """The usable vectors with their ``dimension`` and their block, and the number of blocks."""
+def _differing_bits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Hamming distance of each code on the left from each on the right."""
+    counts = np.zeros((left.shape[1], right.shape[1]), np.min_scalar_type(64 * len(left)))
+    for part in _parts(len(counts), _CACHED_VALUES // right.shape[1]):
+        for own, others in zip(left, right):
+            counts[part] += np.bitwise_count(own[part, None] ^ others)
+    return counts
+
+
+def _parts(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + max(size, 1)) for start in range(0, count, max(size, 1)))
+
+
+def _in_blocks(vectors: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+    """The usable vectors with their ``dimension`` and their ``block``, and the number of blocks."""
     vector = F.col("embedding")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = (
@@ -186,12 +273,8 @@ def _in_blocks(vectors: DataFrame, codes: Codes, name: str) -> tuple[DataFrame,
         .withColumn("dimension", F.size(vector))
     )
     values = vectors.agg(F.sum(F.array_size(vector))).first()[0]
-    blocks = math.ceil((values or 1) / codes.block_values)
-    return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), blocks)), blocks
-
-
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(blocks - 1)))
+    blocks = math.ceil((values or 1) / block_values)
+    return usable.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks)), blocks
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -208,8 +291,3 @@ def _earlier_copies(vectors: np.ndarray) -> np.ndarray:
     earlier = np.empty(len(vectors), np.int32)
     earlier[np.argsort(group, kind="stable")] = ranges(0, sizes)
     return earlier
-
-
-def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.linalg.norm(vectors, axis=1)
-    return (vectors / np.where(lengths > 0, lengths, 1)[:, None]).astype(np.float32), lengths
