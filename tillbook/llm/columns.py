@@ -22,6 +22,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_compiled(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column as with ``once``, but computed by generated code and not interpreted."""
+    return rows.withColumn(name, value).withColumn(name, once(F.col(name)))
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

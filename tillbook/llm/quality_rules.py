@@ -15,17 +15,29 @@ Only built-in functions are used. Texts are not shuffled while the references fi
 
 import math
 from dataclasses import dataclass
-from string import ascii_lowercase
+from unicodedata import category
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import boxed, let, once, or_empty, store, stores_result, total, unboxed
+from tillbook.llm.columns import (
+    boxed,
+    let,
+    once,
+    or_empty,
+    store,
+    stores_result,
+    total,
+    unboxed,
+    with_compiled,
+)
 from tillbook.skew import first_rows, lookup
 from tillbook.skew.joins import fits_broadcast
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
+# So few repeated windows are quicker to look for than to sort with their places. Both are exact.
+_FEW_REPEATS = 32
 # Beside these there are spaces, and one class for all other letters.
 CHARACTER_CLASSES = {
     "capital": r"\p{Lu}",
@@ -34,6 +46,7 @@ CHARACTER_CLASSES = {
     "symbol": r"[^\p{L}\p{M}\p{N}\s.,]",
 }
 _LETTER = r"[\p{L}\p{M}]"
+_SMALL_LETTERS = "".join(letter for letter in map(chr, range(256)) if category(letter) == "Ll")
 # Word shares are the median over this many parts of the corpus, which copies never straddle.
 FOLDS = 3
 
@@ -132,20 +145,25 @@ def jensen_shannon_distance(left: Column, right: Column) -> Column:
 
 def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
     references = fit_references(docs, rules) if references is None else references
-    docs, likeliest = _likeliest_language(docs, references.where("typical"))
     text, words, rare = or_empty("text"), F.col("words"), F.col("rare")
+    docs, likeliest = _likeliest_language(docs, references.where("typical"))
+    measured = lookup(docs, references.select("lang", "reference"), "lang", "left", row_id="doc_id")
     profile = F.struct(
         _class_counts(text, rare).alias("classes"),
         F.size(words).alias("n_words"),
         _lowered(text).alias("lowered"),
     )
-    measured = (
-        lookup(docs, references.select("lang", "reference"), "lang", "left", row_id="doc_id")
-        .withColumn("words", once(_words(text)))
-        .withColumn("rare", once(_rare_characters(text)))
-        .withColumn("base", once(_base_measures(text, words, rare)))
-        .withColumn("fit", once(_best_fit(profile, F.col("reference"), likeliest, rules)))
-    )
+    steps = {
+        "words": _words(text),
+        "rare": _rare_characters(text),
+        "windows": _windows(words),
+        "repeats": _repeat_count(F.col("windows")),
+        "base": _base_measures(text, words, rare),
+        "profile": profile,
+        "fit": _best_fit(F.col("profile"), F.col("reference"), likeliest, rules),
+    }
+    for name, value in steps.items():
+        measured = with_compiled(measured, name, value)
     base, fit = F.col("base"), F.col("fit")
     base_failed = (base["n_words"] < rules.min_words) | (
         100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"]
@@ -178,7 +196,7 @@ def _marked_typical(references: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _likeliest_language(docs: DataFrame, references: DataFrame) -> tuple[DataFrame, Column]:
-    """The rows, and a column of them with the reference whose common words the text uses most.
+    """The rows, and a column for the ``reference`` whose words have most ``hits`` in the profile.
 
     References that fit a broadcast are tried only on the rows that turn out to need one. Any more
     are joined to the words of all texts.
@@ -187,11 +205,12 @@ def _likeliest_language(docs: DataFrame, references: DataFrame) -> tuple[DataFra
     if fits_broadcast(references):
 
         def tried(language: Column) -> Column:
-            hits = F.regexp_count(_lowered(text), _any_of(language["reference"]["words"]))
-            return F.struct((-hits).alias("fewer"), language.alias("language"))
+            hits = F.regexp_count("profile.lowered", _any_of(language["reference"]["words"]))
+            order = F.struct((-hits).alias("fewer"), language.alias("language")).alias("order")
+            return F.struct(order, language["reference"].alias("reference"), hits.alias("hits"))
 
         languages = references.agg(F.collect_list(F.struct(smaller, "reference"))).scalar()
-        likeliest = F.array_min(F.transform("languages", tried))["language"]["reference"]
+        likeliest = F.array_min(F.transform("languages", tried))
         return docs.withColumn("languages", once(languages)), likeliest
 
     docs = docs.withColumn("digest", F.sha2(text, 256))
@@ -204,13 +223,16 @@ def _likeliest_language(docs: DataFrame, references: DataFrame) -> tuple[DataFra
         .groupBy("digest", "smaller", "lang")
         .agg((-F.sum("count")).alias("fewer"))
         .groupBy("digest")
-        .agg(F.min(F.struct("fewer", "smaller", "lang"))["lang"].alias("guess"))
+        .agg(F.min(F.struct("fewer", "smaller", "lang")).alias("best"))
+        .select("digest", F.col("best.lang").alias("guess"), (-F.col("best.fewer")).alias("hits"))
     )
     largest = references.agg(F.min(F.struct(smaller, "lang"))["lang"]).scalar()
     guessed = lookup(docs, store(chosen, "guesses"), "digest", "left", row_id="doc_id")
     guessed = guessed.withColumn("guess", F.coalesce("guess", largest))
     of_guess = references.select("lang", "reference").toDF("guess", "likeliest")
-    return lookup(guessed, of_guess, "guess", "left", row_id="doc_id"), F.col("likeliest")
+    hits = F.coalesce("hits", F.lit(0)).alias("hits")
+    likeliest = F.when(F.isnotnull("guess"), F.struct(F.col("likeliest").alias("reference"), hits))
+    return lookup(guessed, of_guess, "guess", "left", row_id="doc_id"), likeliest
 
 
 def _words(text: Column) -> Column:
@@ -219,34 +241,45 @@ def _words(text: Column) -> Column:
 
 
 def _rare_characters(text: Column) -> Column:
-    """Most characters are a-z or spaces, so others are counted in the short text without those."""
+    """Most characters are small letters or spaces, so the others are counted without those."""
     # Spelled out, the class is one table lookup; with a range it is a chain of tests.
-    return F.regexp_replace(text, f"[ {ascii_lowercase}]+", "")
+    return F.regexp_replace(text, f"[ {_SMALL_LETTERS}]+", "")
 
 
 def _base_measures(text: Column, words: Column, rare: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    windows = let(F.transform(words, lambda word: F.xxhash64(word)), _windows)
     counts = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
+        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(rare, F.lit(SYMBOLS)),
         "n_dup_lines": let(lines, _repeat_count),
-        "n_repeat_words": let(windows, _words_in_repeats),
+        "n_repeat_words": _words_in_repeats(F.col("windows"), F.col("repeats")),
     }
     return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
-def _windows(hashes: Column) -> Column:
-    """A 64-bit hash of each window, from those of the words."""
-    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (REPEAT_WINDOW - 1), F.lit(0)))
-    steps = range(REPEAT_WINDOW)
-    return F.transform(firsts, lambda _, place: F.xxhash64(*(hashes[place + n] for n in steps)))
+def _windows(words: Column) -> Column:
+    """A 64-bit hash of each window, from those of the pairs of words that cover it."""
 
+    def from_pairs(pairs: Column) -> Column:
+        firsts = F.slice(pairs, 1, F.greatest(F.size(pairs) - (REPEAT_WINDOW - 1), F.lit(0)))
+        steps = (*range(2, REPEAT_WINDOW - 2, 2), REPEAT_WINDOW - 2)
+        return F.transform(firsts, lambda own, at: F.xxhash64(own, *(pairs[at + n] for n in steps)))
 
-def _words_in_repeats(windows: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    return let(F.zip_with(words, following, lambda one, other: F.xxhash64(one, other)), from_pairs)
+
+
+def _words_in_repeats(windows: Column, repeats: Column) -> Column:
     """Sorting brings equal windows together, so even a very long text takes n log n steps."""
 
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda window, rank: window == F.get(ordered, rank + 1))
+
+    def places_of(wanted: Column) -> Column:
+        places = F.transform(windows, lambda one, at: F.when(F.array_contains(wanted, one), at))
+        return F.array_compact(places)
+
     def repeated_places(ordered: Column) -> Column:
         def has_twin(item: Column, rank: Column) -> Column:
             before, after = (F.get(ordered, rank + step)["window"] for step in (-1, 1))
@@ -263,8 +296,10 @@ def _words_in_repeats(windows: Column) -> Column:
     numbered = F.transform(
         windows, lambda window, place: F.struct(window.alias("window"), place.alias("place"))
     )
-    count = let(let(F.sort_array(numbered), repeated_places), covered)
-    return F.when(_repeat_count(windows) > 0, count).otherwise(0)
+    few = let(let(F.sort_array(windows), twins), places_of)
+    many = let(F.sort_array(numbered), repeated_places)
+    places = F.when(repeats <= _FEW_REPEATS, few).otherwise(many)
+    return F.when(repeats > 0, let(places, covered)).otherwise(0)
 
 
 def _repeat_count(values: Column) -> Column:
@@ -274,26 +309,26 @@ def _repeat_count(values: Column) -> Column:
 def _best_fit(profile: Column, own: Column, likeliest: Column, rules: QualityRules) -> Column:
     """The fit to the own reference or, if that fails and the tag seems wrong, to the likeliest."""
 
-    def choose(profile: Column) -> Column:
-        def hits(reference: Column) -> Column:
-            return F.regexp_count(profile["lowered"], _any_of(reference["words"]))
-
+    def settle(fit: Column) -> Column:
         def second_try(other: Column) -> Column:
-            mistagged = own.isNull() | (hits(other) > rules.mistagged_ratio * hits(own))
-            return F.when(other.isNotNull() & mistagged, _fit(profile, other, rules))
-
-        def settle(fit: Column) -> Column:
-            return F.coalesce(F.when(fit["excess"] <= 1, fit), let(likeliest, second_try), fit)
+            mistagged = fit.isNull() | (other["hits"] > rules.mistagged_ratio * fit["hits"])
+            return F.when(other.isNotNull() & mistagged, _fit(profile, other["reference"], rules))
 
-        return let(F.when(own.isNotNull(), _fit(profile, own, rules)), settle)
+        return F.coalesce(F.when(fit["excess"] <= 1, fit), let(likeliest, second_try), fit)
 
-    return let(profile, choose)
+    return let(F.when(own.isNotNull(), _fit(profile, own, rules)), settle)
 
 
 def _fit(profile: Column, reference: Column, rules: QualityRules) -> Column:
     """Both distances, led by the larger one's ``excess``: its multiple of the limit."""
+    counts = _word_counts(profile["lowered"], reference["words"], profile["n_words"])
+    return let(counts, lambda counts: _fit_of_counts(profile, counts, reference, rules))
+
+
+def _fit_of_counts(
+    profile: Column, word_counts: Column, reference: Column, rules: QualityRules
+) -> Column:
     chars, words = total(profile["classes"]), profile["n_words"]
-    word_counts = _word_counts(profile["lowered"], reference["words"], words)
     of_classes = jensen_shannon_distance(profile["classes"], reference["class_shares"])
     of_words = jensen_shannon_distance(word_counts, reference["word_shares"])
     distances = F.array(
@@ -316,6 +351,7 @@ def _fit(profile: Column, reference: Column, rules: QualityRules) -> Column:
             reference["lang"].alias("reference_lang"),
             pair[0].alias("class_distance"),
             pair[1].alias("word_distance"),
+            (words - F.element_at(word_counts, -1)).alias("hits"),
         )
 
     return let(distances, report)
@@ -346,10 +382,15 @@ def _any_of(common: Column) -> Column:
 def _word_counts(lowered: Column, common: Column, n_words: Column) -> Column:
     """How often each common word occurs, whatever punctuation follows, and last all other words."""
 
-    def counts(found: Column) -> Column:
-        return F.transform(common, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+    def counts(listed: Column) -> Column:
+        def count(word: Column) -> Column:
+            shorter = F.replace(listed, F.concat(F.lit("<"), word, F.lit(">")), word)
+            return F.shiftright(F.octet_length(listed) - F.octet_length(shorter), 1)
+
+        return F.transform(common, count)
 
-    return _with_rest(let(F.regexp_extract_all(lowered, _any_of(common), 1), counts), n_words)
+    found = F.array_join(F.regexp_extract_all(lowered, _any_of(common), 1), "><")
+    return _with_rest(let(F.concat(F.lit("<"), found, F.lit(">")), counts), n_words)
 
 
 def _with_rest(counts: Column, whole: Column) -> Column:
