@@ -56,6 +56,8 @@ from tillbook.sources.files import Files
 from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 _CHUNK_BYTES = 4 << 20
+# The two largest shuffles are made in this many waves, each freeing its files before the next.
+_WAVES = 2
 # Among the word counts, the one spelling that no word has stands for the end of a text.
 _END_WORD = ""
 
@@ -129,7 +131,7 @@ def train_model(
         _write_words(texts, folder)
     model = _from_word_counts(spark, files.qualified(folder), settings)
     with scratch_scope():
-        _write_tries(_encoded(texts, model), model)
+        _write_tries(_counted_ngrams(texts, model), model)
     # Written last, so that a model whose training was cut short cannot be opened.
     files.create_text(f"{folder}/settings.json", json.dumps(asdict(settings)))
     return model
@@ -151,7 +153,9 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     A text of any length is scored whole, other columns are ignored, and no rows give no rows.
     """
     encoded = _encoded(docs.select(F.col("doc_id").cast("bigint"), "text"), model)
-    terms = _unigram_terms(encoded, model).unionByName(_context_gains(encoded, model), True)
+    terms = _unigram_terms(encoded, model)
+    for wave in _in_waves(encoded, "chunk"):
+        terms = terms.unionByName(store(_context_gains(wave, model), "gains"), True)
     score = F.least(F.col("base_score") + F.col("gain"), F.lit(0.0))
     return _added_up(terms).withColumn("score", score).drop("gain")
 
@@ -254,9 +258,10 @@ def _shard_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         yield shard, *add_up(inside for _, inside in parcels)
 
 
-def _write_tries(encoded: DataFrame, model: TrigramModel) -> None:
-    """Count trigrams by chunk, add them up by salt, and add those and their bigrams up by shard."""
-    vocabulary, router, discount = model.vocabulary, model.router(), model.settings.discount
+@stores_result("ngram-counts")
+def _counted_ngrams(texts: DataFrame, model: TrigramModel) -> DataFrame:
+    """Parcels of trigrams, counted by chunk and added up by salt, and of their bigrams."""
+    vocabulary, router = model.vocabulary, model.router()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, ids, offsets in _texts(batches, vocabulary.value):
@@ -268,6 +273,13 @@ def _write_tries(encoded: DataFrame, model: TrigramModel) -> None:
             yield parcels_of(router.layout(), keys, counts)
             yield parcels_of(router.layout(), *add_up([(bigram_keys(keys), counts)]))
 
+    counted = router.deliver(_encoded(texts, model).mapInArrow(count, PARCEL_SCHEMA))
+    return counted.mapInArrow(combine, PARCEL_SCHEMA)
+
+
+def _write_tries(counted: DataFrame, model: TrigramModel) -> None:
+    router, discount = model.router(), model.settings.discount
+
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, keys, counts in _shard_counts(batches):
             router.layout().write(shard, keys, counts, discount)
@@ -275,12 +287,15 @@ def _write_tries(encoded: DataFrame, model: TrigramModel) -> None:
 
     # Every shard gets a file, so that a missing one is an error and not an empty shard.
     fields = {"salt": 0, "size": 0, "keys": pack(*add_up([]))}
-    empty = encoded.sparkSession.range(len(router.layout())).select(
+    empty = counted.sparkSession.range(len(router.layout())).select(
         F.col("id").alias("shard"), *(F.lit(value).alias(name) for name, value in fields.items())
     )
-    counted = router.deliver(encoded.mapInArrow(count, PARCEL_SCHEMA))
-    combined = counted.mapInArrow(combine, PARCEL_SCHEMA).select(*empty.columns).union(empty)
-    store(router.by_shard(combined).mapInArrow(write, "shard bigint"), "shards")
+    for wave in _in_waves(counted.select(*empty.columns).union(empty), "shard"):
+        store(router.by_shard(wave).mapInArrow(write, "shard bigint"), "shards")
+
+
+def _in_waves(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    return (rows.where(F.pmod(F.xxhash64(key), _WAVES) == wave) for wave in range(_WAVES))
 
 
 def _unigram_terms(encoded: DataFrame, model: TrigramModel) -> DataFrame:
