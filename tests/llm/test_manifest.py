@@ -1,6 +1,6 @@
 import re
-import zlib
 from collections import defaultdict
+from collections.abc import Callable
 from hashlib import sha256
 from pathlib import Path
 
@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.checks import assert_same_rows, by, plan_of, tuples
 from tests.llm.corpus import ODD_TEXTS, frame, with_clashes
@@ -75,17 +76,22 @@ def dataset(sizes: dict) -> list[tuple]:
     return [(n * 7919 % 10_007 - 3000, name, "en", n, f"text {n}") for n, name in enumerate(names)]
 
 
-def test_the_table_and_its_tampered_copy(spark, tables):
+def expected_checks(table: pa.Table, copied: Callable[[tuple], tuple]) -> dict:
     expected = {}
-    rows = tuples(pq.read_table(f"{tables}/documents.parquet", columns=list(LEAF_FIELDS)))
-    for row, subroot, root, proof in plain_manifest(rows):
-        tampered = zlib.crc32(str(row[0]).encode()) % 2 == 0
-        reached = leaf((*row[:4], row[4].replace("\n", "")) if tampered else row)
+    for row, subroot, root, proof in plain_manifest(tuples(table.select(LEAF_FIELDS))):
+        reached = leaf(copied(row))
         for before, after in proof:
             reached = digest(*before, reached, *after)
         siblings = digest(*(node for before, after in proof for node in before + after))
         expected[row[0]] = (leaf(row), subroot, root, siblings, reached, reached == root)
-    result = queries.dataset_manifest(spark, tables)
+    return expected
+
+
+def test_the_table_and_a_copy_that_is_all_tagged_english(spark, tables):
+    table = pq.read_table(f"{tables}/documents.parquet")
+    expected = expected_checks(table, lambda row: (*row[:2], "en", *row[3:]))
+    docs = queries.read_table(spark, tables, "documents")
+    result = queries.checked_copy(docs, docs.withColumn("lang", F.lit("en")))
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     assert by(result, *result.columns) == expected
     assert {verified for *_, verified in expected.values()} == {True, False}

@@ -144,11 +144,9 @@ def phrase_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
     return mine_collocations(read_table(spark, input_dir, "documents")).drop("path_words")
 
 
-def dataset_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Commit to all documents, and check a copy in which half of them lost their line breaks."""
-    docs = read_table(spark, input_dir, "documents")
-    text = F.when(_in_fold(0, of=2), F.replace("text", F.lit("\n"))).otherwise(F.col("text"))
-    return verify_documents(build_manifest(docs), docs.withColumn("text", text)).select(
+def checked_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Commit to all documents and check a copy against that, with a digest for each proof."""
+    return verify_documents(build_manifest(docs), copy).select(
         *("doc_id", "leaf", "subroot", "root"),
         F.sha2(F.array_join(siblings(F.col("proof")), ""), 256).alias("proof_sha256"),
         *("folded_root", "verified"),
