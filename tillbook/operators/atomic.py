@@ -79,28 +79,27 @@ def _legs(screened: DataFrame, policy: Policy) -> DataFrame:
     per month.
     """
     sound = screened.where(F.isnull("flaw") | (F.col("entry_id") < F.col("flaw.failed_entry_id")))
-    leg = ["batch_id", "account_id"]
     entries = ledger.with_periods(sound).select(
-        *leg,
+        *_LEG,
         *("batch_at", "shared", "entry_id", "txn_type", "amount", "month"),
         F.when(is_type(CASH_WITHDRAWAL), F.col("day")).otherwise(0).alias("day"),
         F.isnotnull("flaw").alias("flawed"),
     )
     is_cheque = is_type(CHEQUE_DEPOSIT)
     most = max(policy.withdrawals_per_day, policy.deposits_per_month) + 1
-    cash = first_rows(entries.where(~is_cheque), [*leg, "month", "day"], ["entry_id"], most)
+    cash = first_rows(entries.where(~is_cheque), [*_LEG, "month", "day"], ["entry_id"], most)
     relevant = cash.drop("position").unionByName(entries.where(is_cheque))
     spells = {"spell": (~is_cheque).cast("int")}
     item = F.struct("entry_id", "txn_type", "amount", "month", "day", "entries")
     return (
-        running_totals(relevant, leg, ["entry_id"], spells, like=screened)
-        .groupBy(*leg, "batch_at", "shared", "flawed", "spell", "txn_type", "month", "day")
+        running_totals(relevant, _LEG, ["entry_id"], spells, like=screened)
+        .groupBy(*_LEG, "batch_at", "shared", "flawed", "spell", "txn_type", "month", "day")
         .agg(
             F.min("entry_id").alias("entry_id"),
             total("amount").alias("amount"),
             F.count("*").alias("entries"),
         )
-        .groupBy(*leg, "batch_at", "shared", "flawed")
+        .groupBy(*_LEG, "batch_at", "shared", "flawed")
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
     )
 

@@ -117,7 +117,8 @@ def replay_atomic_batches(
     books = Books.for_job(spark, input_dir, output_dir)
     require_true_balances(books)
     with bookkeeping(books, "replay_atomic_batches", policy) as keeper:
-        release, entries = keeper.release, materialise(pending_entries(books, POSTED), "entries")
+        release = keeper.release
+        entries = materialise(pending_entries(books, POSTED), "entries")
         release.append(POSTED, entries.select("entry_id"))
         replayed = batches.replay_batches(entries, books.read("accounts"), policy)
         verdicts = release.append("replayed_batches", replayed).read()
@@ -144,7 +145,8 @@ def post_atomic_batches(
     """
     books = Books.for_job(spark, input_dir, output_dir)
     with bookkeeping(books, "post_atomic_batches", policy) as keeper:
-        release, entries, accounts = keeper.release, unjudged_entries(books), books.read("accounts")
+        release = keeper.release
+        entries, accounts = unjudged_entries(books), books.read("accounts")
         release.share(LOGGED, release.append(POSTED, entries.select("entry_id")))
         screened = atomic.screen_batches(entries, accounts, policy)
         counted = materialise(ledger.logged_tallies(books.read("txn_log"), entries), "tallies")
