@@ -13,12 +13,12 @@ WITH members AS (
     WHERE txn_ts < '2024-04-01'
 ), judged AS (
     SELECT *,
-           EXISTS (FROM activity a WHERE a.account_id = m.account_id AND a.month = m.month) AS active,
+           EXISTS (FROM activity a WHERE a.account_id = m.account_id AND a.month = m.month) AS seen,
            EXISTS (FROM activity a WHERE a.account_id = m.account_id AND a.month >= m.month) AS kept
     FROM member_months m
 )
 SELECT product_id, cohort_month, date_diff('month', cohort_month, month)::INTEGER AS age_months,
-       count(*) AS cohort_size, count(*) FILTER (active) AS active_accounts,
+       count(*) AS cohort_size, count(*) FILTER (seen) AS active_accounts,
        count(*) FILTER (kept) AS retained_accounts, retained_accounts / cohort_size AS retention
 FROM judged
 GROUP BY product_id, cohort_month, month
