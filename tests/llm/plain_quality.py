@@ -82,8 +82,8 @@ def fit_plainly(rows: list[tuple]) -> dict[str, Reference]:
     return fitted
 
 
-def judge_plainly(text: str, lang: str | None, references: dict[str, Reference]) -> tuple:
-    """Whether a text fits, the language that it was last tried against, and both distances."""
+def judge_plainly(text: str, lang: str | None, references: dict, base_failed: bool) -> tuple:
+    """Whether a text is kept, the language that it was last tried against, and both distances."""
     used = spellings(text)
 
     def hits(lang: str) -> list[int]:
@@ -102,6 +102,8 @@ def judge_plainly(text: str, lang: str | None, references: dict[str, Reference])
         return fits, lang, *distances
 
     own = fit(lang) if lang in references else None
+    if base_failed:
+        return False, *(own[1:] if own else [None] * 3)
     typical = [(-sum(hits(n)), -r.documents, n) for n, r in references.items() if r.typical]
     if typical and (own is None or (not own[0] and -min(typical)[0] > 2 * sum(hits(lang)))):
         return fit(min(typical)[2])

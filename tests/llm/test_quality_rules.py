@@ -74,8 +74,8 @@ def test_references_distances_and_verdicts_equal_plain_python(spark, table_rows,
     judged = judge_documents(document_rows(spark, rows), fitted)
     verdicts = by(judged, "doc_id", "kept", "reference_lang", "class_distance", "word_distance")
     for doc_id, text, lang in rows:
-        fits, *rest = judge_plainly(text or "", lang, plain)
-        assert verdicts[doc_id] == pytest.approx((fits and not base_measures(text)[-1], *rest))
+        expected = judge_plainly(text or "", lang, plain, base_measures(text)[-1])
+        assert verdicts[doc_id] == pytest.approx(expected)
 
 
 def test_junk_under_a_tag_of_its_own_changes_no_other_verdict(spark, table_rows):

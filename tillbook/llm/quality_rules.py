@@ -37,7 +37,7 @@ from tillbook.skew.joins import fits_broadcast
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 # So few repeated windows are quicker to look for than to sort with their places. Both are exact.
-_FEW_REPEATS = 32
+_FEW_REPEATS = 64
 # Beside these there are spaces, and one class for all other letters.
 CHARACTER_CLASSES = {
     "capital": r"\p{Lu}",
@@ -148,8 +148,15 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
     text, words, rare = or_empty("text"), F.col("words"), F.col("rare")
     docs, likeliest = _likeliest_language(docs, references.where("typical"))
     measured = lookup(docs, references.select("lang", "reference"), "lang", "left", row_id="doc_id")
+    base, fit = F.col("base"), F.col("fit")
+    base_failed = (base["n_words"] < rules.min_words) | (
+        100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"]
+    )
+    # No other language could save a text that has failed the base rules.
+    likeliest = F.when(~base_failed, likeliest)
+    spaces = (F.length(text) - base["word_chars"]).cast("int")
     profile = F.struct(
-        _class_counts(text, rare).alias("classes"),
+        _class_counts(text, rare, spaces).alias("classes"),
         F.size(words).alias("n_words"),
         _lowered(text).alias("lowered"),
     )
@@ -157,17 +164,13 @@ def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules)
         "words": _words(text),
         "rare": _rare_characters(text),
         "windows": _windows(words),
-        "repeats": _repeat_count(F.col("windows")),
+        "in_order": F.when(_repeat_count(F.col("windows")) > 0, F.sort_array("windows")),
         "base": _base_measures(text, words, rare),
         "profile": profile,
         "fit": _best_fit(F.col("profile"), F.col("reference"), likeliest, rules),
     }
     for name, value in steps.items():
         measured = with_compiled(measured, name, value)
-    base, fit = F.col("base"), F.col("fit")
-    base_failed = (base["n_words"] < rules.min_words) | (
-        100 * base["n_repeat_words"] > rules.max_repeat_percent * base["n_words"]
-    )
     verdict = F.struct(
         "base.*",
         base_failed.alias("base_failed"),
@@ -253,7 +256,7 @@ def _base_measures(text: Column, words: Column, rare: Column) -> Column:
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(rare, F.lit(SYMBOLS)),
         "n_dup_lines": let(lines, _repeat_count),
-        "n_repeat_words": _words_in_repeats(F.col("windows"), F.col("repeats")),
+        "n_repeat_words": _words_in_repeats(F.col("windows"), F.col("in_order")),
     }
     return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
@@ -270,15 +273,16 @@ def _windows(words: Column) -> Column:
     return let(F.zip_with(words, following, lambda one, other: F.xxhash64(one, other)), from_pairs)
 
 
-def _words_in_repeats(windows: Column, repeats: Column) -> Column:
+def _words_in_repeats(windows: Column, in_order: Column) -> Column:
     """Sorting brings equal windows together, so even a very long text takes n log n steps."""
 
     def twins(ordered: Column) -> Column:
-        return F.filter(ordered, lambda window, rank: window == F.get(ordered, rank + 1))
+        return F.array_distinct(F.filter(ordered, lambda one, at: one == F.get(ordered, at + 1)))
 
     def places_of(wanted: Column) -> Column:
         places = F.transform(windows, lambda one, at: F.when(F.array_contains(wanted, one), at))
-        return F.array_compact(places)
+        few = F.when(F.size(wanted) <= _FEW_REPEATS, F.array_compact(places))
+        return few.otherwise(let(F.sort_array(numbered), repeated_places))
 
     def repeated_places(ordered: Column) -> Column:
         def has_twin(item: Column, rank: Column) -> Column:
@@ -296,10 +300,8 @@ def _words_in_repeats(windows: Column, repeats: Column) -> Column:
     numbered = F.transform(
         windows, lambda window, place: F.struct(window.alias("window"), place.alias("place"))
     )
-    few = let(let(F.sort_array(windows), twins), places_of)
-    many = let(F.sort_array(numbered), repeated_places)
-    places = F.when(repeats <= _FEW_REPEATS, few).otherwise(many)
-    return F.when(repeats > 0, let(places, covered)).otherwise(0)
+    places = let(twins(in_order), places_of)
+    return F.when(in_order.isNotNull(), let(places, covered)).otherwise(0)
 
 
 def _repeat_count(values: Column) -> Column:
@@ -357,9 +359,10 @@ def _fit_of_counts(
     return let(distances, report)
 
 
-def _class_counts(text: Column, rare: Column) -> Column:
-    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
-    spaces += F.regexp_count(rare, F.lit(r"\s"))
+def _class_counts(text: Column, rare: Column, spaces: Column | None = None) -> Column:
+    if spaces is None:
+        spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        spaces += F.regexp_count(rare, F.lit(r"\s"))
     counts = (F.regexp_count(rare, F.lit(pattern)) for pattern in CHARACTER_CLASSES.values())
     return _with_rest(F.array(*counts, spaces), F.length(text))
 
@@ -376,7 +379,10 @@ def _spellings(text: Column) -> Column:
 
 def _any_of(common: Column) -> Column:
     """A pattern for the words of a ``_lowered`` text whose spelling is one of some common words."""
-    return F.concat(F.lit(r"\s("), F.array_join(common, "|"), F.lit(f")(?!{_LETTER})"))
+    # Most words are ruled out by their length before any alternative is tried.
+    too_long = F.array_max(F.transform(common, lambda word: F.length(word))) + 1
+    layout = rf"\s(?![a-z]{{%d}})(%s)(?!{_LETTER})"
+    return F.format_string(layout, too_long, F.array_join(common, "|"))
 
 
 def _word_counts(lowered: Column, common: Column, n_words: Column) -> Column:
