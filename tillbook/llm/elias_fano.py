@@ -57,14 +57,15 @@ class EliasFano:
         ends = self._select(high, False) - high
 
         # Values with the same high bits are told apart by a binary search of their low bits.
-        limits = ends.copy()
-        active = np.flatnonzero(places < limits)
+        active = np.flatnonzero(places < ends)
+        first, left, wanted = (values.take(active) for values in (places, ends - places, low))
         while len(active):
-            middle = (places[active] + limits[active]) >> 1
-            below = self._low(middle) < low[active]
-            places[active[below]] = middle[below] + 1
-            limits[active[~below]] = middle[~below]
-            active = active[places[active] < limits[active]]
+            half = left >> 1
+            below = self._low(first + half) < wanted
+            first += (left - half) * below
+            places[active] = first
+            unsure = np.flatnonzero(half > 0)
+            active, first, left, wanted = (v.take(unsure) for v in (active, first, half, wanted))
         return places, (places < ends) & (self._low(places) == low)
 
     def to_arrays(self) -> list[np.ndarray]:

@@ -38,6 +38,7 @@ from tillbook.llm.trigram_shards import (
     BEGIN,
     END,
     FIRST_WORD,
+    ID_BITS,
     ID_MASK,
     UNSEEN,
     IdCounts,
@@ -229,11 +230,12 @@ def _encoded(docs: DataFrame, model: TrigramModel) -> DataFrame:
     # Stored, so that the words and the chunks that they go back to agree on the numbering.
     coded = docs.mapInArrow(encode, _CHUNK_SCHEMA)
     coded = store(coded.withColumn("chunk", F.monotonically_increasing_id()), "word-codes")
+    place_and_id = F.shiftleft(F.col("place").cast("bigint"), ID_BITS) + F.col("id")
     found = (
         coded.select("chunk", F.posexplode("rare").alias("place", "word"))
-        .join(model.word_counts.where(F.col("id") >= first_rare), "word")
+        .join(model.word_counts.where(F.col("id") >= first_rare).hint("shuffle_hash"), "word")
         .groupBy("chunk")
-        .agg(F.collect_list(F.struct("place", "id")).alias("found"))
+        .agg(F.collect_list(place_and_id).alias("found"))
     )
     return coded.drop("rare").join(found, "chunk", "left")
 
@@ -244,11 +246,12 @@ def _texts(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterato
     for batch in batches:
         for row in range(batch.num_rows):
             chunk = batch.slice(row, 1)
-            offsets, found = offsets_of(chunk["lengths"].flatten()), chunk["found"].flatten()
+            offsets = offsets_of(chunk["lengths"].flatten())
+            found = chunk["found"].flatten().to_numpy()
             (codes,) = unpack_numbers(chunk["codes"][0].as_py(), 1, offsets[-1])
             ids = np.arange(codes.max(initial=0) + 1)
             ids[first_rare:] = UNSEEN
-            ids[first_rare + found.field("place").to_numpy()] = found.field("id").to_numpy()
+            ids[first_rare + (found >> ID_BITS)] = found & ID_MASK
             yield chunk["doc_ids"].flatten(), ids[codes], offsets
 
 

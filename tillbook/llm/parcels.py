@@ -27,6 +27,7 @@ PARCEL_SCHEMA = (
 )
 
 _BUNDLE_KEYS = 1 << 19
+_SHARDS_PER_TASK = 4
 _MOST_TASKS = 1 << 20
 
 
@@ -52,8 +53,8 @@ class Router:
         return self.by_shard(parcels)
 
     def by_shard(self, parcels: DataFrame) -> DataFrame:
-        """A task for each shard. A salt sends a parcel that many tasks further."""
-        tasks = min(len(self.layout()), _MOST_TASKS)
+        """A task for every few shards. A salt sends a parcel that many tasks further."""
+        tasks = min(-(-len(self.layout()) // _SHARDS_PER_TASK), _MOST_TASKS)
         task = ((F.col("shard") + F.col("salt")) % tasks).cast("int")
         return parcels.repartitionById(tasks, task).sortWithinPartitions("shard")
 
