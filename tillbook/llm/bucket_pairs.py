@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import store
@@ -20,6 +20,8 @@ from tillbook.skew import lookup, running_totals
 
 # A member weighs at least this many bytes in a block, which bounds the number of members too.
 _LEAST_WEIGHT = 512
+# A bucket is salted by its known size into parts of about this many members.
+_MEMBERS_PER_PART = 64
 
 
 class _Member(NamedTuple):
@@ -55,6 +57,20 @@ def plausible_pairs(
     return _tiles(members, block_bytes).mapInArrow(search, "bucket bigint, a bigint, b bigint")
 
 
+def in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of some buckets. Both have the ``size`` of each ``bucket``."""
+    wanted = buckets.select("bucket", F.explode(F.sequence(F.lit(0), _parts() - 1)).alias("part"))
+    return _salted(members).join(wanted, ["bucket", "part"], "left_semi").drop("part")
+
+
+def _parts() -> Column:
+    return F.ceil(F.col("size") / _MEMBERS_PER_PART)
+
+
+def _salted(members: DataFrame) -> DataFrame:
+    return members.withColumn("part", F.pmod(F.xxhash64("doc_id"), _parts()))
+
+
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Each block's ``members`` with the ``others`` of an earlier block, or null for itself."""
     weight = F.greatest(F.octet_length("sketch"), F.lit(_LEAST_WEIGHT))

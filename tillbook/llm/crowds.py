@@ -2,8 +2,8 @@
 
 Pages made from one template share buckets without being near duplicates. What tells them apart is
 their rarest shingles, and so this is a prefix filter (Xiao, Wang, Lin and Yu, WWW 2008) at its
-rarest end: the shingles that no other component in any crowd has. At a threshold ``t``, two sets
-that each keep more than ``(1 - t) / (1 + t)`` of themselves apart like that cannot be linked.
+rarest end: the shingles that no text of another component in the crowds has. At a threshold ``t``,
+two sets that each keep over ``(1 - t) / (1 + t)`` of themselves apart like that cannot be linked.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,18 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import chunks
+from tillbook.llm.bucket_pairs import in_buckets
 from tillbook.llm.signatures import Similarity, shingle_hashes
 
 _CHUNK_BYTES = 1 << 20
 
 
-def crowded_buckets(members: DataFrame, most_strangers: int) -> DataFrame:
-    """Each ``bucket``, with its ``size``, that has too many members outside its main component."""
-    large = members.where(F.col("size") > most_strangers)
-    components = large.groupBy("bucket", "size", "component").count()
-    strangers = (F.sum("count") - F.max("count")).alias("strangers")
-    buckets = components.groupBy("bucket", "size").agg(strangers)
-    return buckets.where(F.col("strangers") > most_strangers).drop("strangers")
+def crowd_of(members: DataFrame, most_components: int) -> DataFrame:
+    """The first and last ``doc_id`` of each ``component``, in the buckets that hold too many.
+
+    Only these are examined, so that a huge group of near copies adds two texts. Any other member
+    goes on to meet everyone in its buckets.
+    """
+    components = (
+        members.where(F.col("size") > most_components)
+        .groupBy("bucket", "size", "component")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    )
+    crowded = components.groupBy("bucket", "size").count().where(F.col("count") > most_components)
+    ends = F.explode(F.array("doc_id", "last")).alias("doc_id")
+    return in_buckets(components, crowded).select(ends, "component").distinct()
 
 
 def aloof_documents(crowd: DataFrame, similarity: Similarity) -> DataFrame:

@@ -18,17 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import chunks
-from tillbook.llm.bucket_pairs import plausible_pairs
+from tillbook.llm.bucket_pairs import in_buckets, plausible_pairs
 from tillbook.llm.columns import boxed, store, stores_result, unboxed
-from tillbook.llm.crowds import aloof_documents, crowded_buckets
+from tillbook.llm.crowds import aloof_documents, crowd_of
 from tillbook.llm.signatures import SIGNATURE_SCHEMA, Similarity, sign
 from tillbook.skew import lookup
 from tillbook.skew.components import connected_components
 
 _CHUNK_BYTES = 1 << 20
-# Neither changes a result. A bucket is joined in parts of about this many members, and it is
-# crowded if more than this many lie outside its main component.
-_MEMBERS_PER_PART = 64
+# A bucket with more components than this is crowded. That changes no result.
 _MOST_STRANGERS = 64
 
 
@@ -119,7 +117,7 @@ def _connect(
             if doubtful.isEmpty():
                 break
             sizes = members.select("bucket", "size").distinct()
-            members = _in_buckets(members, sizes.join(doubtful, "bucket"))
+            members = in_buckets(members, sizes.join(doubtful, "bucket"))
     return components
 
 
@@ -140,36 +138,26 @@ def _with_sides(
 ) -> DataFrame:
     """Add each member's ``component``, and a ``side`` whose other members it need not meet.
 
-    The side is the component, or null for all the aloof members of a crowded bucket.
+    The side is the component, or null for all the aloof members of crowds.
     """
     of_document = components.withColumnRenamed("node", "doc_id")
     labelled = members.join(of_document, "doc_id", "left").select(
         "bucket", "size", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    crowded = store(crowded_buckets(labelled, _MOST_STRANGERS), "crowded-buckets")
-    if crowded.isEmpty():
+    crowd = store(crowd_of(labelled, _MOST_STRANGERS), "crowds")
+    if crowd.isEmpty():
         return labelled.withColumn("side", F.col("component"))
-    crowd = store(_in_buckets(labelled, crowded), "crowds")
-    crowd_texts = crowd.select("doc_id", "component").distinct().join(texts, "doc_id")
-    aloof = crowd.join(aloof_documents(crowd_texts, similarity), "doc_id")
-    aloof = store(aloof.select("bucket", "doc_id", F.lit(True).alias("aloof")), "aloof")
+    aloof = aloof_documents(crowd.join(texts, "doc_id"), similarity)
+    aloof = store(aloof.withColumn("aloof", F.lit(True)), "aloof")
     side = F.when(F.isnull("aloof"), F.col("component"))
-    return labelled.join(aloof, ["bucket", "doc_id"], "left").withColumn("side", side).drop("aloof")
+    return labelled.join(aloof, "doc_id", "left").withColumn("side", side).drop("aloof")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of the buckets that have more than one side."""
     some_aloof = F.count("side").between(1, F.count("*") - 1)
     spread = (some_aloof | (F.min("side") < F.max("side"))).alias("spread")
-    return _in_buckets(members, members.groupBy("bucket", "size").agg(spread).where("spread"))
-
-
-def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The members of some buckets. Both sides know the sizes, so a large one is salted to fit."""
-    parts = F.ceil(F.col("size") / _MEMBERS_PER_PART)
-    wanted = buckets.select("bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    salted = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts))
-    return salted.join(wanted, ["bucket", "part"], "left_semi").drop("part")
+    return in_buckets(members, members.groupBy("bucket", "size").agg(spread).where("spread"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
