@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import store
@@ -40,8 +40,9 @@ def plausible_pairs(
 ) -> DataFrame:
     """``bucket``, ``a``, ``b`` for members of different components that may be near duplicates.
 
-    ``members`` has ``bucket``, ``doc_id``, ``component``, ``side``, ``n_shingles`` and ``sketch``.
-    With ``spanning``, a task leaves out pairs that its earlier ones connect, should those all hold.
+    ``members`` has ``bucket``, its ``size``, ``doc_id``, ``component``, ``side``, ``n_shingles``
+    and ``sketch``. With ``spanning``, a task leaves out pairs that its earlier ones connect, should
+    those all hold.
     """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,15 +72,25 @@ def _salted(members: DataFrame) -> DataFrame:
     return members.withColumn("part", F.pmod(F.xxhash64("doc_id"), _parts()))
 
 
+def _in_blocks(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Add each member's ``block``. Only the weights of a bucket's parts meet in one task."""
+    weight = F.greatest(F.octet_length("sketch"), F.lit(_LEAST_WEIGHT))
+    placed, cell = _salted(members).withColumn("cell", F.struct("side", "part")), ["bucket", "cell"]
+    weights = store(placed.groupBy(*cell).agg(F.sum(weight).alias("weight")), "cell-weights")
+    ends = running_totals(weights, ["bucket"], ["cell"], {"end": F.col("weight")})
+    from_here = F.sum(weight).over(Window.partitionBy(*cell).orderBy(F.desc("doc_id")))
+    block = F.floor((F.col("end") - from_here) / block_bytes)
+    return placed.join(ends, cell).withColumn("block", block)
+
+
 def _tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Each block's ``members`` with the ``others`` of an earlier block, or null for itself."""
-    weight = F.greatest(F.octet_length("sketch"), F.lit(_LEAST_WEIGHT))
     member = F.struct("n_shingles", "doc_id", "component", "side", "sketch")
     # In a struct, the null side equals itself and sorts first.
     side = F.struct("side")
     blocks = (
-        running_totals(members, ["bucket"], ["side", "doc_id"], {"weight": weight})
-        .groupBy("bucket", F.floor((F.col("weight") - weight) / block_bytes).alias("block"))
+        _in_blocks(members, block_bytes)
+        .groupBy("bucket", "block")
         .agg(
             F.collect_list(member).alias("members"),
             F.max(side).alias("last_side"),
