@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.arrays import offsets_of
+from tillbook.llm.arrays import changes, offsets_of
 
 MISSING = -1
 
@@ -52,9 +52,12 @@ class EliasFano:
         """The place of the first value not below each target, and whether it equals the target."""
         high = np.minimum(targets >> self.low_bits, int(self.zeros[-1]) - 1)
         low = targets & ((1 << self.low_bits) - 1)
+        # Neighbouring targets often have the same high bits, which are then looked up once.
+        firsts = np.flatnonzero(changes(high))
+        high, sharing = high.take(firsts), np.diff(firsts, append=len(high))
         before = np.maximum(high - 1, 0)
-        places = np.where(high > 0, self._select(before, False) - before, 0)
-        ends = self._select(high, False) - high
+        places = np.where(high > 0, self._select(before, False) - before, 0).repeat(sharing)
+        ends = (self._select(high, False) - high).repeat(sharing)
 
         # Values with the same high bits are told apart by a binary search of their low bits.
         active = np.flatnonzero(places < ends)

@@ -14,7 +14,7 @@ words are broadcast, and all others get their ids by a join.
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import groupby
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -57,6 +57,7 @@ from tillbook.sources.files import Files
 from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 _CHUNK_BYTES = 4 << 20
+_CHUNKS_PER_SEARCH = 4
 # The two largest shuffles are made in this many waves, each freeing its files before the next.
 _WAVES = 2
 # Among the word counts, the one spelling that no word has stands for the end of a text.
@@ -212,9 +213,7 @@ def _encoded(docs: DataFrame, model: TrigramModel) -> DataFrame:
     vocabulary, first_rare = model.vocabulary, FIRST_WORD + len(model.vocabulary.value.named)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            distinct, places, offsets = coded_words(chunk["text"])
-            named = pc.index_in(distinct, vocabulary.value.named)
+        for chunk, (distinct, places, offsets), named in _worded(batches, vocabulary.value):
             codes = named.fill_null(-1).to_numpy().astype(np.int64) + FIRST_WORD
             rare = np.flatnonzero(codes < FIRST_WORD)
             codes[rare] = first_rare + np.arange(len(rare))
@@ -240,6 +239,19 @@ def _encoded(docs: DataFrame, model: TrigramModel) -> DataFrame:
     return coded.drop("rare").join(found, "chunk", "left")
 
 
+def _worded(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple]:
+    """Each chunk, its ``coded_words``, and the places of the distinct ones among the named.
+
+    Arrow hashes all named words for every search, so several chunks are searched for together.
+    """
+    coded = ((chunk, coded_words(chunk["text"])) for chunk in chunks(batches, _CHUNK_BYTES))
+    while group := list(islice(coded, _CHUNKS_PER_SEARCH)):
+        distinct = [words[0] for _, words in group]
+        named = pc.index_in(pa.concat_arrays(distinct), vocabulary.named)
+        for (chunk, words), (start, end) in zip(group, pairwise(offsets_of([*map(len, distinct)]))):
+            yield chunk, words, named[start:end]
+
+
 def _texts(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple]:
     """Each encoded chunk's document ids, its word ids, and the offsets that part those by text."""
     first_rare = FIRST_WORD + len(vocabulary.named)
@@ -308,8 +320,10 @@ def _unigram_terms(encoded: DataFrame, model: TrigramModel) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary.value
         end_known, end_log = words.counts.take(END) > 0, np.log10(words.unigrams(END))
+        of_named = np.log10(words.unigrams(np.arange(FIRST_WORD + len(words.named))))
         for doc_ids, ids, offsets in _texts(batches, words):
-            logs = np.log10(words.unigrams(ids))
+            logs, rare = of_named.take(ids, mode="clip"), np.flatnonzero(ids >= len(of_named))
+            logs[rare] = np.log10(words.unigrams(ids[rare]))
             yield pa.record_batch(
                 {
                     "doc_id": doc_ids,

@@ -26,6 +26,7 @@ ID_MASK = (1 << ID_BITS) - 1
 _CODE_SCALE = 36
 _PROBABILITIES = 2.0 ** -((np.arange(256) / _CODE_SCALE) ** 2)
 _MERGE_KEYS = 1 << 20
+_LONG_RUN = 100
 _LOOKUP_KEYS = 1 << 16
 
 
@@ -43,7 +44,9 @@ def bigram_keys(keys: np.ndarray) -> np.ndarray:
 
 def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The keys in order, and the place that each had."""
-    order = np.argsort(keys[0])
+    # Most keys come as a few sorted parcels, which a stable sort only has to merge.
+    in_long_runs = _LONG_RUN * np.count_nonzero(keys[0][1:] < keys[0][:-1]) < keys.shape[1]
+    order = np.argsort(keys[0], stable=bool(in_long_runs))
     # Unlike the context itself, its rank leaves room for the word in one integer.
     ranks = np.cumsum(changes(keys[0][order]))
     order = order[np.argsort(ranks << ID_BITS | keys[1][order], kind="stable")]
@@ -61,8 +64,9 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def pack_numbers(numbers: np.ndarray) -> bytes:
     """Rows of 64-bit integers, compressed byte plane by byte plane. Planes of zeros take a flag."""
     used = np.bitwise_or.reduce(numbers, axis=1).view(np.uint8).reshape(-1, 8) > 0
-    planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)[used]
-    return used.tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    octets = numbers.view(np.uint8)
+    planes = b"".join(octets[row, plane::8].copy().data for row, plane in np.argwhere(used))
+    return used.tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack_numbers(packed: bytes, rows: int, size: int) -> np.ndarray:
