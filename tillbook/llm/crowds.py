@@ -13,11 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.arrays import chunks
+from tillbook.llm.arrays import changes, chunks
 from tillbook.llm.bucket_pairs import in_buckets
 from tillbook.llm.signatures import Similarity, shingle_hashes
 
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 2 << 20
+_HOLDER = "struct<component: bigint, doc_id: bigint, size: bigint>"
 
 
 def crowd_of(members: DataFrame, most_components: int) -> DataFrame:
@@ -43,29 +44,32 @@ def aloof_documents(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """
 
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            hashes, offsets = shingle_hashes(chunk["text"], similarity.shingle_words)
-            sizes = np.diff(offsets)
-            owners = chunk.select(["doc_id", "component"]).append_column("size", pa.array(sizes))
-            rows = owners.take(np.repeat(np.arange(len(sizes)), sizes))
-            yield rows.append_column("shingle", pa.array(hashes.view(np.int64)))
+        return (_holders(chunk, similarity) for chunk in chunks(batches, _CHUNK_BYTES))
 
-    schema = "doc_id bigint, component bigint, size bigint, shingle bigint"
     # Only a shingle's first and last holder get the credit, so no list of holders is needed.
-    holders = F.array_distinct(
-        F.array(
-            F.struct(F.min("doc_id").alias("doc_id"), F.min_by("size", "doc_id").alias("size")),
-            F.struct(F.max("doc_id").alias("doc_id"), F.max_by("size", "doc_id").alias("size")),
-        )
-    )
-    percent = similarity.threshold_percent
+    first, last, percent = F.min("first"), F.max("last"), similarity.threshold_percent
+    exclusive = first["component"] == last["component"]
+    holders = F.when(exclusive, F.array_distinct(F.array(first, last)))
     return (
-        crowd.mapInArrow(list_shingles, schema)
+        crowd.mapInArrow(list_shingles, f"shingle bigint, first {_HOLDER}, last {_HOLDER}")
         .groupBy("shingle")
-        .agg(F.when(F.min("component") == F.max("component"), holders).alias("holders"))
+        .agg(holders.alias("holders"))
         .select(F.inline("holders"))
         .groupBy("doc_id", "size")
         .count()
         .where(F.col("count") * (100 + percent) > F.col("size") * (100 - percent))
         .select("doc_id")
     )
+
+
+def _holders(chunk: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """Each shingle of a chunk once, with its ``first`` and ``last`` holder by component and id."""
+    chunk = chunk.sort_by([("component", "ascending"), ("doc_id", "ascending")])
+    hashes, offsets = shingle_hashes(chunk["text"], similarity.shingle_words)
+    sizes, order = np.diff(offsets), np.argsort(hashes, stable=True)
+    rows = np.repeat(np.arange(len(sizes)), sizes)[order]
+    texts = chunk.select(["component", "doc_id"]).append_column("size", pa.array(sizes))
+    opens = changes(hashes[order])
+    first, last = (texts.to_struct_array().take(rows[end]) for end in (opens, np.roll(opens, -1)))
+    shingles = hashes[order[opens]].view(np.int64)
+    return pa.record_batch({"shingle": shingles, "first": first, "last": last})
