@@ -14,27 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import changes, chunks
-from tillbook.llm.bucket_pairs import in_buckets
 from tillbook.llm.signatures import Similarity, shingle_hashes
 
 _CHUNK_BYTES = 2 << 20
 _HOLDER = "struct<component: bigint, doc_id: bigint, size: bigint>"
 
 
-def crowd_of(members: DataFrame, most_components: int) -> DataFrame:
-    """The first and last ``doc_id`` of each ``component``, in the buckets that hold too many.
+def crowd_of(members: DataFrame, most_members: int) -> DataFrame:
+    """The first and last ``doc_id`` that each ``component`` has in buckets of a greater ``size``.
 
     Only these are examined, so that a huge group of near copies adds two texts. Any other member
     goes on to meet everyone in its buckets.
     """
-    components = (
-        members.where(F.col("size") > most_components)
-        .groupBy("bucket", "size", "component")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    )
-    crowded = components.groupBy("bucket", "size").count().where(F.col("count") > most_components)
-    ends = F.explode(F.array("doc_id", "last")).alias("doc_id")
-    return in_buckets(components, crowded).select(ends, "component").distinct()
+    ends = F.array_distinct(F.array(F.min("doc_id"), F.max("doc_id"))).alias("ends")
+    components = members.where(F.col("size") > most_members).groupBy("component").agg(ends)
+    return components.select(F.explode("ends").alias("doc_id"), "component")
 
 
 def aloof_documents(crowd: DataFrame, similarity: Similarity) -> DataFrame:

@@ -26,7 +26,7 @@ from tillbook.skew import lookup
 from tillbook.skew.components import connected_components
 
 _CHUNK_BYTES = 1 << 20
-# A bucket with more components than this is crowded. That changes no result.
+# A bucket with more members than this is crowded. That changes no result.
 _MOST_STRANGERS = 64
 
 
