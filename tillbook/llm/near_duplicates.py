@@ -99,8 +99,11 @@ def _connect(
 
     checked = _confirm(store(_likeliest_pairs(members), "pairs"), texts, similarity)
     components = connected_components(checked.where("linked"))
+    # Components only merge, so a text that is aloof now stays so.
+    crowd = store(crowd_of(_labelled(members, components), _MOST_STRANGERS), "crowds")
+    aloof = store(aloof_documents(crowd.join(texts, "doc_id"), similarity), "aloof")
     for spanning in (True, False):
-        sided = _with_sides(members, components, texts, similarity)
+        sided = _with_sides(_labelled(members, components), aloof)
         unsettled = store(_unsettled(sided).join(sketches, "doc_id"), "unsettled")
         proposed = plausible_pairs(unsettled, similarity.threshold_percent, block_bytes, spanning)
         proposed = store(proposed, "proposed-pairs")
@@ -117,7 +120,7 @@ def _connect(
             if doubtful.isEmpty():
                 break
             sizes = members.select("bucket", "size").distinct()
-            members = in_buckets(members, sizes.join(doubtful, "bucket"))
+            members = store(in_buckets(members, sizes.join(doubtful, "bucket")), "members")
     return components
 
 
@@ -133,24 +136,17 @@ def _likeliest_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_sides(
-    members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Add each member's ``component``, and a ``side`` whose other members it need not meet.
-
-    The side is the component, or null for all the aloof members of crowds.
-    """
+def _labelled(members: DataFrame, components: DataFrame) -> DataFrame:
     of_document = components.withColumnRenamed("node", "doc_id")
-    labelled = members.join(of_document, "doc_id", "left").select(
+    return members.join(of_document, "doc_id", "left").select(
         "bucket", "size", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    crowd = store(crowd_of(labelled, _MOST_STRANGERS), "crowds")
-    if crowd.isEmpty():
-        return labelled.withColumn("side", F.col("component"))
-    aloof = aloof_documents(crowd.join(texts, "doc_id"), similarity)
-    aloof = store(aloof.withColumn("aloof", F.lit(True)), "aloof")
-    side = F.when(F.isnull("aloof"), F.col("component"))
-    return labelled.join(aloof, "doc_id", "left").withColumn("side", side).drop("aloof")
+
+
+def _with_sides(members: DataFrame, aloof: DataFrame) -> DataFrame:
+    """Add a ``side`` whose members need not meet: the component, or null for all aloof texts."""
+    marked = members.join(aloof.withColumn("aloof", F.lit(True)), "doc_id", "left")
+    return marked.withColumn("side", F.when(F.isnull("aloof"), F.col("component"))).drop("aloof")
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
