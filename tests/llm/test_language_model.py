@@ -11,7 +11,13 @@ from tests.checks import by
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, lowered_words, prose, with_clashes
 from tillbook.llm import queries, trigram_shards
 from tillbook.llm.elias_fano import EliasFano
-from tillbook.llm.language_model import Settings, open_model, score_documents, train_model
+from tillbook.llm.language_model import (
+    Settings,
+    open_model,
+    score_documents,
+    train_and_score,
+    train_model,
+)
 from tillbook.llm.parcels import Router
 
 BEGIN, END, UNSEEN = 1, 2, 3
@@ -95,6 +101,21 @@ def test_many_shards_rare_words_a_hot_pair_and_odd_texts(spark, tmp_path, fan_ou
     assert scores == pytest.approx({1: 2 * scored[0][3], None: scored[0][3]})
 
 
+@pytest.mark.parametrize("unseen", [[], [prose(98, 50, "fr"), None]], ids=["none", "two"])
+def test_training_and_scoring_in_one_go_leaves_held_out_texts_unlearned(spark, tmp_path, unseen):
+    training = [prose(n, 150) for n in range(20)] + ODD_TEXTS
+    held_out, folder = dict(enumerate(unseen, len(training))), str(tmp_path / "model")
+    model, scores = train_and_score(
+        with_clashes(documents(spark, training), "score", "chunk"),
+        documents(spark, held_out),
+        Settings(named_words=150, tokens_per_shard=2000),
+        folder,
+    )
+    plain = PlainModel(training)
+    assert_figures(by(scores, "doc_id", *FIGURES), plain, dict(enumerate(training)) | held_out)
+    assert open_model(spark, folder).tokens == model.tokens == plain.counts.total()
+
+
 def test_words_outside_the_broadcast_keep_their_own_contexts(spark, as_if_huge):
     # The phrases are made up for the test, the last one as gibberish.
     texts = dict(enumerate(["quartz vixen jumps", "jumps vixen quartz", "xqz zzk qqv"]))

@@ -58,8 +58,9 @@ from tillbook.sources.scratch import scratch_folder, scratch_scope
 
 _CHUNK_BYTES = 4 << 20
 _CHUNKS_PER_SEARCH = 4
-# The two largest shuffles are made in this many waves, each freeing its files before the next.
-_WAVES = 2
+# The two largest shuffles are made in waves, each freeing its files before the next.
+_TRIE_WAVES = 4
+_SCORING_WAVES = 2
 # Among the word counts, the one spelling that no word has stands for the end of a text.
 _END_WORD = ""
 
@@ -126,19 +127,30 @@ def train_model(
     The model is stored in a new shared ``folder``, or else lasts as long as the application.
     Without any rows, it gives every token the probability one.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.lit(None).cast("bigint").alias("doc_id"), "text")
-    files = Files(spark, folder := folder or scratch_folder(spark, "trigrams"))
-    with scratch_scope():
-        _write_words(texts, folder)
-    model = _from_word_counts(spark, files.qualified(folder), settings)
+    model = _learn_words(texts, settings, folder)
     with scratch_scope():
-        _write_tries(_counted_ngrams(texts, model), model)
-    # Written last, so that a model whose training was cut short cannot be opened.
-    files.create_text(f"{folder}/settings.json", json.dumps(asdict(settings)))
+        _learn_ngrams(_encoded(texts, model), model)
     return model
 
 
+def train_and_score(
+    training: DataFrame,
+    held_out: DataFrame,
+    settings: Settings = Settings(),
+    folder: str | None = None,
+) -> tuple[TrigramModel, DataFrame]:
+    """``train_model`` on the first table, and ``score_documents`` on the rows of both.
+
+    The results and the odd cases are those of the two functions, but a training text is turned
+    into word ids once and not twice.
+    """
+    model = _learn_words(training.select("text"), settings, folder)
+    learned = _encoded(training, model)
+    _learn_ngrams(learned, model)
+    return model, _scores(learned.unionByName(_encoded(held_out, model)), model)
+
+
 def open_model(spark: SparkSession, folder: str) -> TrigramModel:
     """The model that ``train_model`` stored in a folder."""
     files = Files(spark, folder)
@@ -154,9 +166,29 @@ def score_documents(docs: DataFrame, model: TrigramModel) -> DataFrame:
     that share an id, or that lack one, are scored as separate texts and added up in one row.
     A text of any length is scored whole, other columns are ignored, and no rows give no rows.
     """
-    encoded = _encoded(docs.select(F.col("doc_id").cast("bigint"), "text"), model)
+    return _scores(_encoded(docs, model), model)
+
+
+def _learn_words(texts: DataFrame, settings: Settings, folder: str | None) -> TrigramModel:
+    """A model that has its vocabulary, and as yet no n-grams."""
+    spark = texts.sparkSession
+    files = Files(spark, folder := folder or scratch_folder(spark, "trigrams"))
+    with scratch_scope():
+        _write_words(texts, folder)
+    return _from_word_counts(spark, files.qualified(folder), settings)
+
+
+def _learn_ngrams(encoded: DataFrame, model: TrigramModel) -> None:
+    with scratch_scope():
+        _write_tries(_counted_ngrams(encoded, model), model)
+    # Written last, so that a model whose training was cut short cannot be opened.
+    files = Files(encoded.sparkSession, model.folder)
+    files.create_text(f"{model.folder}/settings.json", json.dumps(asdict(model.settings)))
+
+
+def _scores(encoded: DataFrame, model: TrigramModel) -> DataFrame:
     terms = _unigram_terms(encoded, model)
-    for wave in _in_waves(encoded, "chunk"):
+    for wave in _in_waves(encoded, "chunk", _SCORING_WAVES):
         terms = terms.unionByName(store(_context_gains(wave, model), "gains"), True)
     score = F.least(F.col("base_score") + F.col("gain"), F.lit(0.0))
     return _added_up(terms).withColumn("score", score).drop("gain")
@@ -227,7 +259,7 @@ def _encoded(docs: DataFrame, model: TrigramModel) -> DataFrame:
             )
 
     # Stored, so that the words and the chunks that they go back to agree on the numbering.
-    coded = docs.mapInArrow(encode, _CHUNK_SCHEMA)
+    coded = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, _CHUNK_SCHEMA)
     coded = store(coded.withColumn("chunk", F.monotonically_increasing_id()), "word-codes")
     place_and_id = F.shiftleft(F.col("place").cast("bigint"), ID_BITS) + F.col("id")
     found = (
@@ -274,7 +306,7 @@ def _shard_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 @stores_result("ngram-counts")
-def _counted_ngrams(texts: DataFrame, model: TrigramModel) -> DataFrame:
+def _counted_ngrams(encoded: DataFrame, model: TrigramModel) -> DataFrame:
     """Parcels of trigrams, counted by chunk and added up by salt, and of their bigrams."""
     vocabulary, router = model.vocabulary, model.router()
 
@@ -288,7 +320,7 @@ def _counted_ngrams(texts: DataFrame, model: TrigramModel) -> DataFrame:
             yield parcels_of(router.layout(), keys, counts)
             yield parcels_of(router.layout(), *add_up([(bigram_keys(keys), counts)]))
 
-    counted = router.deliver(_encoded(texts, model).mapInArrow(count, PARCEL_SCHEMA))
+    counted = router.deliver(encoded.mapInArrow(count, PARCEL_SCHEMA))
     return counted.mapInArrow(combine, PARCEL_SCHEMA)
 
 
@@ -305,12 +337,12 @@ def _write_tries(counted: DataFrame, model: TrigramModel) -> None:
     empty = counted.sparkSession.range(len(router.layout())).select(
         F.col("id").alias("shard"), *(F.lit(value).alias(name) for name, value in fields.items())
     )
-    for wave in _in_waves(counted.select(*empty.columns).union(empty), "shard"):
+    for wave in _in_waves(counted.select(*empty.columns).union(empty), "shard", _TRIE_WAVES):
         store(router.by_shard(wave).mapInArrow(write, "shard bigint"), "shards")
 
 
-def _in_waves(rows: DataFrame, key: str) -> Iterator[DataFrame]:
-    return (rows.where(F.pmod(F.xxhash64(key), _WAVES) == wave) for wave in range(_WAVES))
+def _in_waves(rows: DataFrame, key: str, waves: int) -> Iterator[DataFrame]:
+    return (rows.where(F.pmod(F.xxhash64(key), waves) == wave) for wave in range(waves))
 
 
 def _unigram_terms(encoded: DataFrame, model: TrigramModel) -> DataFrame:

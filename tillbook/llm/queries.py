@@ -14,7 +14,7 @@ from tillbook.llm.byte_bpe import encode_documents, load_ranks
 from tillbook.llm.chat_snapshots import format_chats
 from tillbook.llm.collocations import mine_collocations
 from tillbook.llm.decontamination import find_contamination
-from tillbook.llm.language_model import score_documents, train_model
+from tillbook.llm.language_model import train_and_score
 from tillbook.llm.manifest import build_manifest, verify_documents
 from tillbook.llm.merkle_trees import siblings
 from tillbook.llm.near_duplicates import group_near_duplicates
@@ -65,8 +65,8 @@ def language_model_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score every document by a trigram model that nine tenths of them trained."""
     docs = read_table(spark, input_dir, "documents")
     held_out = _in_fold(0, of=10)
-    model = train_model(docs.where(~held_out))
-    return score_documents(docs, model).select(
+    model, scores = train_and_score(docs.where(~held_out), docs.where(held_out))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         *("n_tokens", "n_known"),
