@@ -59,14 +59,14 @@ SSH_OPENING = b64(OPENSSH[:21])
 ARMOURED = f"-----BEGIN PRIVATE KEY-----\n{wrapped(PKCS8)}\n-----END PRIVATE KEY-----\n"
 
 
-def base_spans(text: str | None) -> list[tuple]:
+def base_spans(text: str | None, with_names: bool = False) -> list[tuple]:
     patterns = [
         (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
         ("AKIA[A-Z0-9]+", 0, 20),
         ("[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if with_names else group))
         for kind, (pattern, group, shortest) in zip(BASE_KINDS, patterns)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -81,7 +81,7 @@ def confirmed(text: str) -> list[tuple]:
 def test_the_table(spark, tables, texts):
     expected = {}
     for doc_id, text in texts.items():
-        spans = base_spans(text)
+        spans = base_spans(text, with_names=True)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         expected[doc_id] = (*counts, sha256(listed.encode()).hexdigest(), listed)
@@ -89,6 +89,21 @@ def test_the_table(spark, tables, texts):
     assert by(result, *result.columns) == expected
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    listings = {
+        f'😀 Token = "{"0f" * 12}"': (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"my_APIKEY:AKIA{'Z' * 16}": (1, 1, 0, "assign:3:30,access:10:30"),
+        "password=short secret':abcdef": (1, 0, 0, "assign:15:29"),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(listings)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.secret_scan(spark, str(tmp_path))
+    assert by(result, *result.columns) == {
+        doc_id: (*counts, sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (*counts, listed) in enumerate(listings.values())
+    }
+
+
 @pytest.mark.parametrize(
     ("kind", "secret"),
     [

@@ -85,7 +85,7 @@ def secret_scan(spark: SparkSession, input_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return scan_documents(read_table(spark, input_dir, "documents")).select(
+    return scan_documents(read_table(spark, input_dir, "documents"), with_names=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),

@@ -59,15 +59,17 @@ _ANY_SIGN = rf"(?i:{_SECRET_NAMES})[\"']? *[:=]|AKIA|[0-9a-f]{{24}}|[\w+/-]{{40}
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
-def scan_documents(docs: DataFrame) -> DataFrame:
+def scan_documents(docs: DataFrame, with_names: bool = False) -> DataFrame:
     """One row per input row: ``doc_id`` and ``spans``, a list of ``kind``, ``start``, ``end``.
 
     Places count code points from 0, and the end is exclusive. Spans are ordered by start and then
-    as in ``KINDS``; those of different kinds may overlap. The span of an assignment is its value.
+    as in ``KINDS``; those of different kinds may overlap. The span of an assignment is its value,
+    or ``with_names`` the whole match, from the name to the end of the value.
+
     A null or empty text has no spans, and a very long one is scanned whole. Null and repeated ids
     are passed through, other columns are ignored, and an empty table gives no rows.
     """
-    return docs.select("doc_id", secret_spans(F.col("text")).alias("spans"))
+    return docs.select("doc_id", secret_spans(F.col("text"), with_names).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
@@ -89,22 +91,22 @@ def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     return unboxed(boxed(docs, "text").select("row", text), F.col("text"))
 
 
-def secret_spans(text: Column) -> Column:
+def secret_spans(text: Column, with_names: bool = False) -> Column:
     """The spans of a text column, as ``scan_documents`` gives them."""
 
     @F.arrow_udf("array<struct<kind: string, start: int, end: int>>")
     def scan(texts: pa.Array) -> pa.Array:
         spans: list[list[Span]] = [[]] * len(texts)
         for row, text in _suspects(texts):
-            spans[row] = find_spans(text)
+            spans[row] = find_spans(text, with_names)
         return pa.array(spans, _SPANS)
 
     return scan(text)
 
 
-def find_spans(text: str) -> list[Span]:
+def find_spans(text: str, with_names: bool = False) -> list[Span]:
     """The secrets of one text, in order."""
-    spans = [*_pattern_spans(text), *_key_spans(text), *_token_spans(text)]
+    spans = [*_pattern_spans(text, with_names), *_key_spans(text), *_token_spans(text)]
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -114,10 +116,10 @@ def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
     return ((row, texts[row].as_py()) for row in rows)
 
 
-def _pattern_spans(text: str) -> Iterator[Span]:
+def _pattern_spans(text: str, with_names: bool) -> Iterator[Span]:
     for match in _ASSIGNMENT.finditer(text):
         if len(match[2]) >= _SHORTEST_ASSIGNED:
-            yield "assign", *match.span(2)
+            yield "assign", *match.span(0 if with_names else 2)
     yield from (("access", *match.span()) for match in _ACCESS_KEY.finditer(text))
     yield from (("hex", *match.span()) for match in _HEX.finditer(text))
 
