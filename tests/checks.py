@@ -61,6 +61,21 @@ def rows_scanned(rows: DataFrame, table: str) -> int:
     )
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run a query, and count the rows that all of its shuffles take in."""
+
+    def under(node) -> int:
+        children, written = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(under(children.apply(number)) for number in range(children.size()))
+
+    static = {"spark.sql.adaptive.enabled": "false"}
+    with _ONE_AT_A_TIME, session_settings(rows.sparkSession, static):
+        query = rows.select("*")
+        query.collect()
+    return under(query._jdf.queryExecution().executedPlan())
+
+
 def scalable(rows: DataFrame) -> DataFrame:
     """Fail on a plan that pairs all rows or calls Python once per row."""
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))

@@ -16,6 +16,7 @@ from tillbook.operators.transitions import AMENDMENT_ORDER, starting_forms
 from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, lookup
 from tillbook.skew.fold import Foresight, Shortcut
+from tillbook.skew.sieve import sieved, sift
 from tillbook.sources.schemas import TXN_COLUMNS, TXN_FIELDS
 from tillbook.sources.scratch import materialise
 
@@ -76,7 +77,8 @@ def judge_type_changes(
 
 def named_rows(log: DataFrame, amendments: DataFrame) -> DataFrame:
     """The rows of the log that some amendment names."""
-    return log.join(amendments.select("txn_id").distinct(), "txn_id", "left_semi")
+    named = amendments.select("txn_id").distinct()
+    return sieved(log, amendments, ["txn_id"]).join(named, "txn_id", "left_semi")
 
 
 def with_targets(amendments: DataFrame, log: DataFrame, users: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def corrected_rows(amendments: DataFrame, log: DataFrame, *extra: str) -> DataFr
     For each of the two fields, the last correction that sets it wins.
     """
     latest = last_changes(amendments, "txn_id", AMENDMENT_ORDER, "new_amount", "new_txn_type")
-    return log.join(latest, "txn_id").select(
+    return sieved(log, amendments, ["txn_id"]).join(latest, "txn_id").select(
         "txn_id",
         "account_id",
         *extra,
@@ -124,7 +126,8 @@ def amended_log(log: DataFrame, amendments: DataFrame) -> DataFrame:
     """The log with the amendments merged in, and every other value as it was."""
     latest = last_changes(amendments, "txn_id", AMENDMENT_ORDER, "new_amount", "new_txn_type")
     updates = latest.withColumnsRenamed({"new_amount": "amount", "new_txn_type": "txn_type"})
-    return apply_updates(log, updates, "txn_id")
+    candidates, untouched = sift(log, amendments, ["txn_id"])
+    return untouched.unionByName(apply_updates(candidates, updates, "txn_id"))
 
 
 def before_and_after(log: DataFrame, amendments: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -28,6 +28,7 @@ from tillbook.policy import DEFAULT_POLICY, Policy
 from tillbook.skew import Fold, lookup
 from tillbook.skew.fold import Shortcut
 from tillbook.skew.joins import narrowed_to
+from tillbook.skew.sieve import sieved
 from tillbook.skew.state import NUMBER, state_rows, state_value
 
 TIME_ORDER = ("txn_ts", "entry_id")
@@ -110,7 +111,8 @@ def opening_state(
 
 def logged_tallies(log: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``tallies`` of the log that these entries, or amendments, can come up against."""
-    return needed_by(tallies(bearing_on(log, entries)), entries)
+    candidates = sieved(_tallied_under(bearing_on(log, entries)), _needed(entries), TALLY_KEY)
+    return needed_by(_added_up(candidates), entries)
 
 
 def bearing_on(log: DataFrame, entries: DataFrame) -> DataFrame:
@@ -132,17 +134,7 @@ def tallies(txns: DataFrame) -> DataFrame:
     There is a row per account and ``period``. A month's has ``txns`` and ``deposits``, and a day's
     has ``withdrawals`` and ``withdrawn``.
     """
-    is_month = F.col("period") == F.col("month")
-    return (
-        _per_period(with_periods(txns), is_type(CASH_WITHDRAWAL))
-        .groupBy(*TALLY_KEY)
-        .agg(
-            F.count_if(is_month).alias("txns"),
-            F.count_if(is_month & is_type(CASH_DEPOSIT)).alias("deposits"),
-            F.count_if(~is_month).alias("withdrawals"),
-            total_or_zero(F.when(~is_month, F.col("amount"))).alias("withdrawn"),
-        )
-    )
+    return _added_up(_tallied_under(txns))
 
 
 def tallies_after(counted: DataFrame, txns: DataFrame) -> DataFrame:
@@ -159,11 +151,7 @@ def tally_state(counted: DataFrame) -> DataFrame:
 
 def needed_by(counted: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of ``tallies`` that transactions, or amendments to them, can come up against."""
-    may_withdraw = is_type(CASH_WITHDRAWAL)
-    if "new_txn_type" in rows.columns:
-        may_withdraw |= F.col("new_txn_type") == CASH_WITHDRAWAL
-    needed = _per_period(with_periods(rows), may_withdraw).select(*TALLY_KEY).distinct()
-    return counted.join(needed, list(TALLY_KEY), "left_semi")
+    return counted.join(_needed(rows), list(TALLY_KEY), "left_semi")
 
 
 def with_periods(txns: DataFrame) -> DataFrame:
@@ -172,6 +160,27 @@ def with_periods(txns: DataFrame) -> DataFrame:
     return txns.withColumns({"month": month, "day": month + F.dayofmonth("txn_ts")})
 
 
+def _tallied_under(txns: DataFrame) -> DataFrame:
+    return _per_period(with_periods(txns), is_type(CASH_WITHDRAWAL))
+
+
+def _added_up(per_period: DataFrame) -> DataFrame:
+    is_month = F.col("period") == F.col("month")
+    return per_period.groupBy(*TALLY_KEY).agg(
+        F.count_if(is_month).alias("txns"),
+        F.count_if(is_month & is_type(CASH_DEPOSIT)).alias("deposits"),
+        F.count_if(~is_month).alias("withdrawals"),
+        total_or_zero(F.when(~is_month, F.col("amount"))).alias("withdrawn"),
+    )
+
+
+def _needed(rows: DataFrame) -> DataFrame:
+    may_withdraw = is_type(CASH_WITHDRAWAL)
+    if "new_txn_type" in rows.columns:
+        may_withdraw |= F.col("new_txn_type") == CASH_WITHDRAWAL
+    return _per_period(with_periods(rows), may_withdraw).select(*TALLY_KEY).distinct()
+
+
 def _per_period(txns: DataFrame, with_day: Column) -> DataFrame:
     """A row for each transaction's month, and one for its day if asked."""
     periods = F.when(with_day, F.array("month", "day")).otherwise(F.array("month"))
