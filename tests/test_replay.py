@@ -1,17 +1,22 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.bank import MANAGER, account, amendment, entry, opening, txn, update
-from tests.checks import assert_same_rows, by, tuples
+from tests.checks import assert_same_rows, by, rows_shuffled, session_settings, tuples
 from tests.serial import SerialBank
 from tests.test_ledger import life_at_the_floor
 from tillbook import Books
+from tillbook.operators.deletes import judge_deletes
+from tillbook.operators.timeline import judge_writes
 from tillbook.plans import replay
 from tillbook.plans.audits import high_value_reconciliation, orphan_reference_audit
 from tillbook.plans.corrections import post_amendments_with_fees
 from tillbook.plans.fees import month_end_fee_run
 from tillbook.plans.replay import replay_all_writes
+from tillbook.session import shuffle_partitions
+from tillbook.skew.slices import TASK_ROWS
 from tillbook.sources.schemas import ACCOUNT_COLUMNS, TXN_FIELDS
 
 
@@ -112,6 +117,28 @@ def test_a_hot_account_at_its_floor_among_other_writes(spark, bank, as_if_huge,
     assert len(fold_passes) <= 5
 
 
+def test_many_writes_are_not_merged_into_a_few_long_tasks(spark, bank):
+    books = Books(spark, bank(txn_feed=[entry(n, "CD", 5, account_id=n) for n in range(5000)]))
+    requests = map(books.read, ("txn_feed", "txn_amendments", "account_changes"))
+    with session_settings(spark, {TASK_ROWS: "1"}):
+        judged = judge_writes(*requests, books.read_all())
+    tasks = by(judged.withColumn("task", F.spark_partition_id()), "write_id", "task")
+    assert (len(tasks), len(set(tasks.values()))) == (5000, shuffle_partitions(spark))
+
+
+def test_deletions_shuffle_only_the_accounts_that_they_name(spark, bank):
+    folder = bank(
+        accounts=[account(n) for n in range(5001)],
+        txn_log=[txn(n, "CD", 5, "2024-03-01", n) for n in range(5000)],
+        delete_requests=[{"request_id": n, "account_id": n} for n in (7, 5000, 5001)],
+    )
+    books = Books(spark, folder)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = judge_deletes(books.read("delete_requests"), books.read_all(), atomic=False)
+        assert 0 < rows_shuffled(judged) < 100
+    assert by(judged, "request_id", "outcome") == {7: "IN_USE", 5000: "DELETED", 5001: "NOT_FOUND"}
+
+
 @pytest.mark.parametrize("job", [replay_all_writes, post_amendments_with_fees])
 def test_high_value_copies_follow_their_rows(spark, bank, out, job):
     amounts = {1: (60000, 70000), 2: (60000, None), 3: (40000, 50001), 4: (80000, 50000)}

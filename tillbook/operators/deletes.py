@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.codes import CODE_COLUMNS, normal_code
 from tillbook.skew import lookup
+from tillbook.skew.joins import fits_broadcast
+from tillbook.skew.sieve import sieved
 from tillbook.sources.schemas import DEPENDENTS, TABLES, key_of
 from tillbook.sources.scratch import materialise
 
@@ -50,6 +52,9 @@ def _judge_keys(requests: DataFrame, master: str, tables: Mapping[str, DataFrame
     named = requests.select("request_id", key).dropna().distinct()
     users = (tables[name].select(key, F.lit(False).alias("own")) for name in DEPENDENTS[master])
     mentions = reduce(DataFrame.union, users, tables[master].select(key, F.lit(True).alias("own")))
+    # The mentions of a small master add up to few rows in each task anyway.
+    if not fits_broadcast(tables[master]):
+        mentions = sieved(mentions, requests, [key])
     standing = (
         mentions.groupBy(key)
         .agg(F.max("own").alias("found"), (~F.min("own")).alias("used"))

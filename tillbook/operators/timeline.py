@@ -5,12 +5,12 @@ and allowances that later entries find, and a closure is judged by the balances
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.fees import FEES
 from tillbook.functions.money import storable
 from tillbook.functions.rules import entry_rules, first_broken
 from tillbook.operators import ledger, steps
@@ -20,6 +20,7 @@ from tillbook.operators.changes import with_unknown_key
 from tillbook.operators.posting import BALANCES
 from tillbook.operators.steps import AMENDMENT, KINDS, OPENING, TRANSACTION, UPDATE
 from tillbook.policy import DEFAULT_POLICY, Policy
+from tillbook.skew.slices import short_tasks
 from tillbook.skew.state import state_value
 from tillbook.sources.scratch import materialise
 
@@ -50,16 +51,8 @@ def judge_writes(
     state = ledger.opening_state(accounts, log, writes, *particulars)
     is_entry = F.col("kind") == TRANSACTION
     fold = ledger.account_fold(steps.apply_write, steps.WRITE_READS, WRITE_ORDER, policy, is_entry)
-    return fold.over(writes, state).select(
-        "kind",
-        "write_id",
-        "written_at",
-        "account_id",
-        "txn_ts",
-        "reason",
-        *FEES,
-        *BALANCES,
-    )
+    keeps = ("kind", "write_id", "written_at", "account_id", "txn_ts")
+    return replace(fold, keeps=keeps, tasks=short_tasks(writes)).over(writes, state)
 
 
 def accepted(requests: DataFrame, request_id: str, decisions: DataFrame, *kinds: str) -> DataFrame:

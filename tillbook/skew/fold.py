@@ -82,6 +82,10 @@ class Fold:
     returns: str
     shortcut: Shortcut | None = None
     foresight: Foresight | None = None
+    # The columns of the rows that come back beside the step's; by default all.
+    keeps: Sequence[str] | None = None
+    # How many tasks make the last pass, over all rows; by default Spark decides.
+    tasks: int | None = None
 
     def over(
         self, rows: DataFrame, state: DataFrame | None = None, like: DataFrame | None = None
@@ -196,10 +200,11 @@ class Fold:
 
     def _decide(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
         """Fold every slice and return its rows with their outcomes."""
-        kept, added = rows.drop(SLICE).schema, StructType.fromDDL(self.returns)
+        kept = (rows.drop(SLICE) if self.keeps is None else rows.select(*self.keeps)).schema
+        added = StructType.fromDDL(self.returns)
         decide = partial(self._walker.decide, kept.names, to_arrow_schema(added))
         schema = StructType([*kept, *added]).toNullable()
-        return self._in_order(rows, starts).mapInArrow(decide, schema)
+        return self._in_order(rows, starts, tasks=self.tasks).mapInArrow(decide, schema)
 
     def _report(self, rows: DataFrame, starts: DataFrame) -> DataFrame:
         """Fold every slice and return each value as it assumed it and as it left it."""
@@ -208,14 +213,14 @@ class Fold:
         report = partial(self._walker.report, to_arrow_schema(schema))
         return self._in_order(rows, starts).mapInArrow(report, schema)
 
-    def _in_order(self, rows: DataFrame, starts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def _in_order(
+        self, rows: DataFrame, starts: DataFrame, by: Sequence[str] = (), tasks: int | None = None
+    ) -> DataFrame:
         """Bring each slice or group together: its starting state, then its rows in order."""
         group = by or (self.key, SLICE)
-        return (
-            rows.unionByName(starts, allowMissingColumns=True)
-            .repartition(*group)
-            .sortWithinPartitions(*group, F.isnull(NAME), *self.order)
-        )
+        both = rows.unionByName(starts, allowMissingColumns=True)
+        dealt = both.repartition(tasks, *group) if tasks else both.repartition(*group)
+        return dealt.sortWithinPartitions(*group, F.isnull(NAME), *self.order)
 
 
 def _reach(wrong_counts: list[int]) -> int:

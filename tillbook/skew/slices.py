@@ -117,6 +117,19 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, str(DEFAULT_TASK_ROWS)))
 
 
+def short_tasks(rows: DataFrame) -> int | None:
+    """How many tasks should share costly work on stored rows, or ``None`` if the rows are few.
+
+    Spark merges partitions by their bytes, often into one task more than there are cores. Where a
+    row is costly, the other cores then stand idle for as long as that task takes.
+    """
+    spark = rows.sparkSession
+    worthwhile = estimated_bytes(rows) // (task_rows(spark) * BYTES_PER_ROW)
+    if worthwhile < 2 * spark.sparkContext.defaultParallelism:
+        return None
+    return min(worthwhile, shuffle_partitions(spark))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a size: from the files for a scan, and far too large after a join."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -107,7 +107,9 @@ def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
 def _values(column: pa.Array) -> list:
     """Going through NumPy is much faster, but would turn integers with nulls into floats."""
     if column.null_count and pa.types.is_integer(column.type):
-        return column.to_pylist()
+        values = column.fill_null(0).to_numpy().astype(object)
+        values[column.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
     return column.to_numpy(zero_copy_only=False).tolist()
 
 
